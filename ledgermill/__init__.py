@@ -4,5 +4,3 @@
 and stored tables, ``plans`` restartable batch jobs, ``streaming`` their incremental forms,
 ``models`` the learned jobs, and ``queries`` ready-made runs over a folder of input tables.
 """
-
-__version__ = "0.1.0"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import matches_wholly
+from ledgermill.functions.text import literal, matches_wholly
 
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
@@ -59,7 +59,7 @@ def quarter_label(day: Column | str) -> Column:
 
 def day_name(day: Column | str) -> Column:
     """``Monday`` to ``Sunday``."""
-    return F.get(F.lit(list(DAY_NAMES)), F.weekday(day))
+    return F.get(literal(DAY_NAMES), F.weekday(day))
 
 
 def is_weekend(day: Column | str) -> Column:
@@ -69,13 +69,13 @@ def is_weekend(day: Column | str) -> Column:
 
 def month_number(name: Column) -> Column:
     """1 to 12 for a name that fits ``MONTH_PATTERN``."""
-    short_names = F.lit([month[:3] for month in MONTH_NAMES])
+    short_names = literal([month[:3] for month in MONTH_NAMES])
     return F.array_position(short_names, F.substring(name, 1, 3)).cast("int")
 
 
 def month_name(number: Column) -> Column:
     """The lower-case name of month 1 to 12; null for any other number."""
-    return F.get(F.lit(list(MONTH_NAMES)), number - 1)
+    return F.get(literal(MONTH_NAMES), number - 1)
 
 
 def _parse_as(text: Column, date_format: str) -> Column:

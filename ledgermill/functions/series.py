@@ -53,7 +53,8 @@ def growth(series: Column) -> Column:
     def change(amount: Column, index: Column) -> Column:
         before = F.get(series, index - 1)
         relative = divide_half_even(amount - before, before, GROWTH_PLACES)
-        return F.when(before != 0, relative).otherwise(0).cast(GROWTH)
+        no_base = (index == 0) | (before == 0)
+        return F.when(no_base, 0).when(amount == 0, -1).otherwise(relative).cast(GROWTH)
 
     return F.transform(series, change)
 

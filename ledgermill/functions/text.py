@@ -1,16 +1,13 @@
 """Unicode-aware text cleaning and keyword tests."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 SPACE = r"\p{IsWhite_Space}"
+NON_SPACE = r"\P{IsWhite_Space}"
 _CASED = r"[\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
 
 # Longer keyword lists are looped over as an array, which keeps the generated code small.
@@ -19,7 +16,7 @@ _MAX_SEPARATE_TESTS = 32
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; ``trim`` only removes plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){NON_SPACE}(?:.*{NON_SPACE})?", 0)
 
 
 def or_empty(text: Column) -> Column:
@@ -60,6 +57,11 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
+def literal(value: object, data_type: str = "array<string>") -> Column:
+    """A list or dict as one constant. ``lit`` would call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def extract(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the leftmost match, or null without a match."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
@@ -82,7 +84,9 @@ def _any_keyword(
     test: Callable[[Column, Column], Column], text: Column, keywords: Sequence[str]
 ) -> Column:
     if len(keywords) > _MAX_SEPARATE_TESTS:
-        return F.exists(F.lit(list(keywords)), lambda keyword: test(text, keyword))
+        listed = literal(keywords)
+        # The outer lambda binds the text, which would otherwise be computed for every keyword.
+        return F.exists(F.array(text), lambda bound: F.exists(listed, lambda one: test(bound, one)))
     tests = [test(text, F.lit(keyword)) for keyword in keywords] or [F.lit(False)]
     # The greatest of booleans is their "or", as one flat expression instead of a deep chain.
     return F.greatest(*tests) if len(tests) > 1 else tests[0]

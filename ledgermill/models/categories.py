@@ -1,15 +1,15 @@
 """Category suggestions from a decision list (Yarowsky, ACL 1994).
 
-A description is mostly boilerplate around one telling name, so the single most reliable clue decides
-rather than a sum over all. The model is a table of clues that a person can read, it is trained by
-counting and applied by a join, and so its vocabulary can be of any size.
+A description is mostly boilerplate around one telling name, so the single most reliable clue
+decides rather than a sum over all. The model is a table of clues that a person can read. It is
+trained by counting and applied by a join, so its vocabulary can be of any size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio
-from ledgermill.relational import named
+from ledgermill.relational import named, splittable_join
 from ledgermill.rules import OTHER
 
 # Counter-examples assumed for every clue, so that one seen only once is not trusted fully.
@@ -21,26 +21,27 @@ _ANY_ROW = "*"
 
 def train(labelled: DataFrame) -> DataFrame:
     """One row per clue: its most frequent ``category`` and the ``confidence`` that it deserves."""
-    votes = labelled.select(F.explode(_clues()).alias("clue"), "category").groupBy("clue", "category")
     count = F.col("count")
+    wordings = labelled.groupBy(_wording(), "category").count().select("*", _clue())
+    votes = wordings.groupBy("clue", "category").agg(F.sum(count).alias("count"))
     verdict = named(
         category=F.min_by("category", F.struct(-count, "category")),
         confidence=F.max(count) / (F.sum(count) + _DOUBT),
     )
-    return votes.count().groupBy("clue").agg(*verdict)
+    return votes.groupBy("clue").agg(*verdict)
 
 
 def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """The category of each row's most reliable clue. An empty model suggests nothing."""
-    clues = rows.select(
-        "txn_id", F.col("category").alias("stored_category"), F.explode(_clues()).alias("clue")
-    )
+    """The category of each row's most reliable clue. An empty model suggests nothing.
+
+    Each distinct wording is scored once, however many rows share it.
+    """
+    worded = rows.select("txn_id", F.col("category").alias("stored_category"), _wording())
     best = F.max(F.struct("confidence", F.col("category").alias("suggested_category")))
-    return (
-        clues.join(model, "clue")
-        .groupBy("txn_id", "stored_category")
-        .agg(best.alias("best"))
-        .select("txn_id", "stored_category", "best.suggested_category", "best.confidence")
+    clues = worded.select("wording").distinct().select("wording", _clue())
+    scores = clues.join(model, "clue").groupBy("wording").agg(best.alias("best"))
+    return splittable_join(worded, scores, ["wording"]).select(
+        "txn_id", "stored_category", "best.suggested_category", "best.confidence"
     )
 
 
@@ -52,9 +53,13 @@ def accuracy(suggestions: DataFrame) -> DataFrame:
     return labelled.rollup("stored_category").agg(*figures)
 
 
-def _clues() -> Column:
-    """The words and the whole fields of a description, without digits, which are mostly serials."""
-    text = F.regexp_replace(F.upper("description"), r"[^\p{L}\p{M}/]+", " ")
-    words = F.split(F.replace(text, F.lit("/"), F.lit(" ")), " ")
-    fields = F.split(F.concat(F.lit(f"{_ANY_ROW}/"), text), "/")
-    return F.array_remove(F.array_union(words, fields), "")
+def _wording() -> Column:
+    """The letters and slashes of a description; its digits are mostly serial numbers."""
+    return F.regexp_replace(F.upper("description"), r"[^\p{L}\p{M}/]+", " ").alias("wording")
+
+
+def _clue() -> Column:
+    """One row for each word and each whole field of a wording."""
+    words = F.split("wording", "[ /]")
+    fields = F.split(F.concat(F.lit(f"{_ANY_ROW}/"), "wording"), "/")
+    return F.explode(F.array_remove(F.array_union(words, fields), "")).alias("clue")

@@ -1,13 +1,16 @@
 """Segments of accounts with a similar mix of spending, found with k-means."""
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio, total
+from ledgermill.functions.text import literal
 from ledgermill.relational import named
 from ledgermill.sources.scratch import Scratch
 
@@ -19,7 +22,7 @@ class Segmentation(NamedTuple):
     segments: DataFrame
 
 
-def segment_accounts(ledger: DataFrame, count: int = 5, starts: int = 3) -> Segmentation:
+def segment_accounts(ledger: DataFrame, count: int = 5, starts: int = 4) -> Segmentation:
     """Put the accounts that spend anything into at most ``count`` segments.
 
     An account's profile is each category's fraction of its positive debits. K-means runs from
@@ -40,7 +43,7 @@ def segment_accounts(ledger: DataFrame, count: int = 5, starts: int = 3) -> Segm
     accounts = members.join(F.broadcast(segments), "segment_no").select(
         "account_id", "total_spent", "segment_no", distance.alias("centre_distance")
     )
-    mean_profile = F.map_from_arrays(F.lit(categories).cast("array<string>"), "centre")
+    mean_profile = F.map_from_arrays(literal(categories), "centre")
     return Segmentation(accounts, segments.withColumn("mean_profile", mean_profile).drop("centre"))
 
 
@@ -53,7 +56,7 @@ def _profiles(debits: DataFrame, categories: list[str]) -> DataFrame:
         .agg(*named(total_spent=total("spent"), spent=spent))
     )
     profile = F.transform(
-        F.lit(categories).cast("array<string>"),
+        literal(categories),
         lambda name: F.coalesce(ratio(F.col("spent")[name], F.col("total_spent")), F.lit(0.0)),
     )
     return accounts.select("account_id", "total_spent", profile.alias("profile"))
@@ -61,9 +64,15 @@ def _profiles(debits: DataFrame, categories: list[str]) -> DataFrame:
 
 def _cluster(profiles: DataFrame, count: int, starts: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=count, maxIter=50, tol=1e-3, predictionCol="segment_no")
-    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+    @inheritable_thread_target(profiles.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_no")
+        return k_means.fit(points)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points)
 
 
 def _one_segment(profiles: DataFrame) -> DataFrame:

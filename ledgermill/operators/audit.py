@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import classify, dates
 from ledgermill.functions.money import TOTAL, total
+from ledgermill.functions.text import literal
 from ledgermill.keys import POSITION, STATEMENT
 from ledgermill.operators.corrections import original_lines
 from ledgermill.relational import named
@@ -26,7 +27,7 @@ def reconcile_balances(ledger: DataFrame) -> DataFrame:
     """Check each statement against its running balance; reloaded copies are left out.
 
     A line breaks the chain if the balance before it is not the previous line's balance. A run of
-    lines is summed up by its opening and closing balance and its breaks, and neighbouring runs merge
+    lines is summed up by its opening and closing balance and its breaks. Neighbouring runs merge
     into longer ones block by block, so that no task has to sort a very long statement.
     """
     runs = original_lines(ledger).select(
@@ -76,7 +77,7 @@ def keyword_coverage(ledger: DataFrame, settings: Settings) -> DataFrame:
         F.when((F.startswith if rule.is_prefix else F.contains)(text, F.lit(rule.keyword)), str(no))
         for no, rule in enumerate(rules)
     )
-    categories = F.lit([rule.category for rule in rules])
+    categories = literal([rule.category for rule in rules])
     matches = (
         ledger.withColumn("text", F.upper("description"))
         .groupBy(F.concat_ws(",", *hits).alias("hits"))

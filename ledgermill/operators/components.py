@@ -47,7 +47,6 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
         links.select(F.explode(F.array(node, neighbour)).alias("source"), node, neighbour)
         .groupBy("source")
         .agg(F.min(F.least(*ranked))["end"].alias("target"))
-        .where("source != target")
     )
 
 

@@ -59,7 +59,7 @@ def with_edits(ledger: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def decide_categories(ledger: DataFrame, winners: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``new_category`` and ``decided_by``: an edit, else a keyword rule, else what is stored."""
+    """Add ``new_category`` and ``decided_by``: an edit, else a rule, else what is stored."""
     by_rule = classify.category(F.upper("description"), settings)
     options = ledger.join(winners.select("txn_id", "label"), "txn_id", "left").withColumn(
         "by_rule", by_rule

@@ -9,13 +9,13 @@ from ledgermill.functions import classify, counterparty, dates
 from ledgermill.functions.counterparty import Description
 from ledgermill.functions.money import amount_range
 from ledgermill.functions.text import first_match
-from ledgermill.relational import keep_where
+from ledgermill.relational import keep_where, record
 from ledgermill.rules import Settings
 
 COUNTERPARTY_FIELDS = (
-    "details_kind", "details_source", "send_to", "transaction_id", "recipient_name",
-    "recipient_bank", "banking_type", "atm_name", "terminal_id", "reference_id", "atm_location",
-    "cheque_number", "cheque_bank",
+    "details_source", "send_to", "transaction_id", "recipient_name", "recipient_bank",
+    "banking_type", "atm_name", "terminal_id", "reference_id", "atm_location", "cheque_number",
+    "cheque_bank",
 )
 
 # No form of description has a use for more fields than these.
@@ -25,28 +25,25 @@ _WORKING_COLUMNS = ("_text", "_fields", "_kind")
 
 def enrich(lines: DataFrame, settings: Settings) -> DataFrame:
     """Add calendar fields, flags, size, method, category and counterparty, without a shuffle."""
-    text = F.upper("description")
-    labels = {
-        "is_recurring": classify.is_recurring(text, settings),
-        "payment_method": classify.payment_method(text),
-        "transaction_category": classify.category(text, settings),
+    lines, line = _with_description(lines)
+    from_description = {
+        "is_recurring": classify.is_recurring(line.text, settings),
+        "payment_method": classify.payment_method(line.text),
+        "transaction_category": classify.category(line.text, settings),
+        "counterparty": _counterparty(line, settings.personal_keywords),
     }
-    derived = lines.withColumns(calendar_columns() | amount_columns() | labels)
-    return with_counterparty(derived, settings.personal_keywords)
+    derived = calendar_columns() | amount_columns() | from_description
+    return lines.withColumns(derived).drop(*_WORKING_COLUMNS)
 
 
 def with_counterparty(lines: DataFrame, personal_keywords: Sequence[str]) -> DataFrame:
-    """Add the nested ``counterparty``, which is null if the description names none.
+    """Add only the nested ``counterparty``, which is null if the description names none.
 
     A field that the line's kind lacks is null, while a field that is there but empty stays empty.
     """
     lines, line = _with_description(lines)
-    nested = F.when(F.isnotnull("details_kind"), F.struct(*COUNTERPARTY_FIELDS))
-    return (
-        lines.withColumns(_details_of_any_kind(line, personal_keywords))
-        .withColumn("counterparty", nested)
-        .drop(*_WORKING_COLUMNS, *COUNTERPARTY_FIELDS)
-    )
+    described = lines.withColumn("counterparty", _counterparty(line, personal_keywords))
+    return described.drop(*_WORKING_COLUMNS)
 
 
 def flatten_counterparty(transactions: DataFrame) -> DataFrame:
@@ -129,7 +126,7 @@ def _is_broken_atm(line: Description) -> Column:
     return F.col("_kind").eqNullSafe("atm") & ~counterparty.atm_is_complete(line)
 
 
-def _details_of_any_kind(line: Description, personal_keywords: Sequence[str]) -> dict[str, Column]:
+def _counterparty(line: Description, personal_keywords: Sequence[str]) -> Column:
     kind = F.col("_kind")
     shapes = (
         (kind == "upi", counterparty.upi_fields(line, personal_keywords)),
@@ -141,4 +138,14 @@ def _details_of_any_kind(line: Description, personal_keywords: Sequence[str]) ->
         name: first_match((applies, fields[name]) for applies, fields in shapes if name in fields)
         for name in COUNTERPARTY_FIELDS
     }
-    return details | {"details_kind": F.when(~_is_broken_atm(line), kind)}
+    is_named = kind.isNotNull() & ~_is_broken_atm(line)
+    return F.when(is_named, record(details_kind=_unfused(kind), **details))
+
+
+def _unfused(value: Column) -> Column:
+    """The same value, passed through a lambda so that its projection is compiled on its own.
+
+    Whole-stage code generation would fuse the record into one method that is too large for the JVM
+    to optimize, and that runs at half the speed.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]

@@ -36,7 +36,7 @@ def in_folder(files: DataFrame, folder: str) -> DataFrame:
 
 
 def statements_in(files: DataFrame, folder: str) -> DataFrame:
-    """The files of one drop folder that have the statement ending, each with its ``document_id``."""
+    """The files of one drop folder with the statement ending, each with its ``document_id``."""
     name = F.col("file_name")
     statements = in_folder(files, folder).where(file_names.is_statement(name))
     return statements.withColumn("document_id", file_names.stem(name))
@@ -66,10 +66,10 @@ def unlock(
 ) -> DataFrame:
     """Try the owner's passwords on each file, and name the files that open.
 
-    ``status`` is ``open``, ``unlocked``, ``no_password`` or ``unreadable``. Passwords reach the task
-    that tries them and go no further. ``document_id`` is the standard name plus a digest of the
-    source file's identity, so files with the same standard name are all kept, and no id depends on
-    which other files have arrived.
+    ``status`` is ``open``, ``unlocked``, ``no_password`` or ``unreadable``. Passwords reach the
+    task that tries them and go no further. ``document_id`` is the standard name plus a digest of
+    the source file's identity, so files with the same standard name are all kept, and no id depends
+    on which other files have arrived.
     """
     candidates = files.join(passwords, "account_id", "left").select(
         *SOURCE_FILE, "file_bytes", F.split(or_empty(F.col("pdf_passwords")), ",")

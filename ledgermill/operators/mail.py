@@ -44,7 +44,7 @@ def flat_attachments(messages: DataFrame) -> DataFrame:
 
 
 def mime_attachments(outlines: DataFrame, bodies: DataFrame) -> DataFrame:
-    """One row per part that names an attachment, with either its ``file_bytes`` or a ``problem``."""
+    """One row per part that names an attachment, with its ``file_bytes`` or a ``problem``."""
     parts = outlines.select("*", F.inline("attachments")).drop("attachments")
     contents = bodies.where("body_data != ''").select(*_BODY, F.col("body_data").alias("encoded"))
     return _decode(splittable_join(parts, contents.distinct(), _BODY, "left"), url_safe=True)

@@ -31,27 +31,26 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(aggregates)``, plus ``median_<amount>`` for each amount column.
 
-    Keys and amounts must not be null. With keys, this runs one job at once to size the groups.
+    Keys and amounts must not be null. The groups are counted at once, and the rows are read up to
+    three times, so rows that are costly to derive should be staged first.
     """
     if not keys:
         return side_by_side(keys, rows.agg(*aggregates), _histogram_medians(rows, keys, amounts))
-    listed = [_list_median(amount).alias(f"median_{amount}") for amount in amounts]
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_list_rows).select(*keys)
-    large = stage(large)
+    sizes = rows.groupBy(*keys).agg((F.count("*") > max_list_rows).alias("is_large"))
+    large = stage(sizes.where("is_large"))
     if large.isEmpty():
-        return rows.groupBy(*keys).agg(*aggregates, *listed)
-    small_rows = splittable_join(rows, large, keys, "left_anti")
-    large_rows = splittable_join(rows, large, keys, "left_semi")
-    large_groups = side_by_side(
+        return rows.groupBy(*keys).agg(*aggregates, *_list_medians(amounts, F.lit(True)))
+    sized = splittable_join(rows, large, keys, "left")
+    return side_by_side(
         keys,
-        large_rows.groupBy(*keys).agg(*aggregates),
-        _histogram_medians(large_rows, keys, amounts),
+        sized.groupBy(*keys).agg(*aggregates, *_list_medians(amounts, F.isnull("is_large"))),
+        _histogram_medians(sized.where("is_large"), keys, amounts),
     )
-    return small_rows.groupBy(*keys).agg(*aggregates, *listed).unionByName(large_groups)
 
 
-def _list_median(amount: str) -> Column:
-    return series.median(F.collect_list(amount)).cast(MEDIAN)
+def _list_medians(amounts: Sequence[str], is_small: Column) -> list[Column]:
+    lists = {amount: F.collect_list(F.when(is_small, F.col(amount))) for amount in amounts}
+    return [series.median(lists[amount]).cast(MEDIAN).alias(f"median_{amount}") for amount in lists]
 
 
 def _histogram_medians(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -61,7 +60,7 @@ def _histogram_medians(rows: DataFrame, keys: Sequence[str], amounts: Sequence[s
     measures = F.array(*(record(measure=amount, value=F.col(amount)) for amount in amounts))
     band = F.floor(F.signum(value) * F.log1p(F.abs(value) * 100) * _BANDS_PER_LOG_UNIT)
     tallies = rows.select(*keys, F.inline(measures)).groupBy(*group, value).count()
-    tallies = tallies.withColumn("band", band)
+    tallies = stage(tallies.withColumn("band", band))
 
     whole = Window.partitionBy(*group)
     middle_bands = (

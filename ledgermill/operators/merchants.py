@@ -18,16 +18,21 @@ from ledgermill.rules import Settings
 
 TOP_MERCHANTS = 10
 
+# All that is read of a visit here. Statistics and profiles read it several times, so it pays to
+# stage these columns instead of parsing the descriptions again.
+VISIT_COLUMNS = ("account_id", "merchant_name", "txn_date", "debit", "category", "payment_method")
+
 # How often a merchant is visited, each label with the mean gap in days at which the next begins.
 VISIT_FREQUENCIES = (("regular", 14), ("occasional", 30))
 RAREST_FREQUENCY = "rare"
 
 
 def merchant_rows(ledger: DataFrame, settings: Settings) -> DataFrame:
-    """The UPI lines whose counterparty is a merchant, refunds included, with ``merchant_name``."""
+    """The UPI lines with a merchant, refunds included, with its name and the payment method."""
     payments = upi_lines(ledger, settings.personal_keywords)
     with_merchants = keep_where(payments, F.col("send_to") == MERCHANT)
-    return with_merchants.select(*ledger.columns, F.col("recipient_name").alias("merchant_name"))
+    visits = with_merchants.select(*ledger.columns, F.col("recipient_name").alias("merchant_name"))
+    return visits.withColumn("payment_method", classify.payment_method(F.upper("description")))
 
 
 def merchant_stats(visits: DataFrame, by: Sequence[str] = ACCOUNT, **more: Column) -> DataFrame:
@@ -88,8 +93,8 @@ def merchant_profiles(
     """The largest merchants' spend, consistency, best and worst month, rhythm and habits."""
     rhythm = _rhythm()
     habits = {
-        "categories_used": _distinct_labels(F.col("category")),
-        "payment_methods_used": _distinct_labels(classify.payment_method(F.upper("description"))),
+        "categories_used": _distinct_labels("category"),
+        "payment_methods_used": _distinct_labels("payment_method"),
     }
     largest = _largest_by_month(visits, by, count)
     stats = merchant_stats(visits, by, **rhythm, **habits)
@@ -151,5 +156,5 @@ def _rhythm() -> dict[str, Column]:
     }
 
 
-def _distinct_labels(label: Column) -> Column:
+def _distinct_labels(label: str) -> Column:
     return F.array_join(F.sort_array(F.collect_set(label)), ",")

@@ -5,6 +5,7 @@ all mail once per level. So each payload is walked once, inside the task that re
 """
 
 import json
+import sys
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -29,8 +30,8 @@ def outline(messages: DataFrame) -> DataFrame:
 
 def _outline_message(payload: str | None, *envelope) -> Iterator[tuple]:
     try:
-        root = json.loads(payload or "")
-    except (ValueError, RecursionError):
+        root = _parse(payload or "")
+    except ValueError:
         root = None
     attachments = [
         (number, depth, attachment_id)
@@ -41,6 +42,20 @@ def _outline_message(payload: str | None, *envelope) -> Iterator[tuple]:
     yield (*envelope, isinstance(root, dict), subject, date_header, attachments)
 
 
+def _parse(payload: str) -> object:
+    try:
+        return json.loads(payload)
+    except RecursionError:
+        # The C decoder has a fixed limit on nesting; that of the Python decoder can be lifted.
+        decoder, limit = json.JSONDecoder(), sys.getrecursionlimit()
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        sys.setrecursionlimit(limit + 2 * len(payload))
+        try:
+            return decoder.decode(payload)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _walk(root: object) -> Iterator[tuple[object, int]]:
     pending = [(root, 0)]
     while pending:

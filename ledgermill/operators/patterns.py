@@ -13,6 +13,7 @@ from ledgermill.functions.text import strip
 from ledgermill.operators.corrections import original_lines
 from ledgermill.relational import keep_where, named, splittable_join
 from ledgermill.rules import PERSONAL, Settings
+from ledgermill.sources.scratch import stage
 
 
 def monthly_payments(
@@ -62,7 +63,9 @@ def unusual_debits(
     Personal payments and reloaded copies are left out.
     """
     day = ("account_id", "category", "txn_date")
-    debits = original_lines(ledger).where((F.col("debit") > 0) & (F.col("category") != PERSONAL))
+    own = ("txn_id", "account_id", "txn_date", "category", "debit")
+    is_spending = (F.col("debit") > 0) & (F.col("category") != PERSONAL)
+    debits = stage(original_lines(ledger).where(is_spending).select(*own))
     before = (
         Window.partitionBy("account_id", "category")
         .orderBy(F.unix_date("txn_date"))
@@ -80,5 +83,5 @@ def unusual_debits(
         splittable_join(debits, suspect_days, day)
         .where(F.col("debit") * count > spent * factor)
         .withColumn("history_mean", ratio(spent, count))
-        .select("txn_id", "account_id", "txn_date", "category", "debit", count, "history_mean")
+        .select(*own, count, "history_mean")
     )

@@ -1,68 +1,89 @@
-"""Plain-language questions, read and answered in bulk.
+"""Reading plain-language questions as saved requests, in bulk.
 
-Phrases for the period, category, minimum and grouping are picked out with column expressions, and
-the questions then run as ordinary saved requests. A question with words left over is not answered,
-because an ignored word could be a condition, and the figure would be wrong without saying so.
+Column expressions pick out the minimum and the dates, and look up the remaining phrases. A question
+with a word left over is not run, because that word could be a condition, and the figure would be
+wrong without saying so.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import dates
-from ledgermill.functions.money import AMOUNT, TOTAL, ratio, total
-from ledgermill.functions.text import SPACE, extract, first_match, or_empty
-from ledgermill.operators import requests
+from ledgermill.functions.money import AMOUNT
+from ledgermill.functions.text import SPACE, extract, first_match, literal, or_empty
+from ledgermill.operators.requests import AGGREGATE, FIND
 from ledgermill.relational import named, record
 from ledgermill.rules import CATEGORIES
 
-CURRENCY = "₹"
-
 # Everyday words for a category, besides its own name.
 _SYNONYMS = {
     "GROCERY": ("groceries",),
     "TRANSPORT": ("transportation", "travel"),
     "HEALTHCARE": ("health", "medical", "medicine"),
     "RESTAURANTS": ("restaurant", "eating out"),
-    "FRUITS_VEGETABLES": ("fruits?", "vegetables"),
+    "FRUITS_VEGETABLES": ("fruit", "fruits", "vegetables"),
     "INTEREST_INCOME": ("interest",),
-    "LOAN_PAYMENT": ("loans?", "emi"),
+    "LOAN_PAYMENT": ("loan", "loans", "emi"),
     "CREDIT_CARD_PAYMENT": ("credit card",),
-    "SUBSCRIPTION_SERVICES": ("subscriptions?",),
+    "SUBSCRIPTION_SERVICES": ("subscription", "subscriptions"),
     "UTILITY_BILLS": ("utilities",),
-    "FOODS_DRINKS": ("foods? and drinks?",),
-}
-_CATEGORY_WORDS = {
-    label: "|".join((label.lower().replace("_", " "), *_SYNONYMS.get(label, ())))
-    for label in CATEGORIES
+    "FOODS_DRINKS": ("food and drink", "food and drinks"),
 }
-_GROUP_WORDS = {
-    "category": "(?:by|per) category",
-    "month_year": "(?:by|per) month|monthly",
-    "day_of_week": "(?:by|per) (?:day of the week|weekday|day)",
+
+# What a question can say, and for each value the phrases that say it.
+_SLOTS = {
+    "category": {
+        label: (label.lower().replace("_", " "), *_SYNONYMS.get(label, ())) for label in CATEGORIES
+    },
+    "kind": {AGGREGATE: ("total", "add up", "sum", "how much", "average", "what did i spend")},
+    "measure": {"turnover": ("money in as well", "in and out", "turnover")},
+    "grouping": {
+        "category": ("by category", "per category"),
+        "month_year": ("by month", "per month", "monthly"),
+        "day_of_week": ("by day", "by weekday", "by day of the week"),
+    },
+    "period": {
+        "after": ("after", "since the end of"),
+        "since": ("since",),
+        "until": ("until", "up to"),
+        "before": ("before",),
+        "months to": ("months to",),
+        "last months": ("last months", "past months"),
+        "last month": ("last month",),
+        "this month": ("this month",),
+        "last year": ("last year",),
+        "this year": ("this year",),
+        "lately": ("lately", "recently"),
+    },
 }
-_AGGREGATE_WORDS = "total|add up|sum|how much|average|what did i spend"
-_TURNOVER_WORDS = "money in as well|in and out|turnover"
-_MINIMUM = r"(?:(?:from )?₹ ?(?=\S+ (?:up|or more)\b)|at least (?:₹ ?)?)([0-9.]+)(?: up| or more)?"
+_FILLER = (
+    "list", "show", "pull up", "get", "find", "what", "which", "is", "was", "were", "are", "did",
+    "do", "i", "me", "my", "please", "the", "all", "anything", "everything", "ever", "went",
+    "spend", "spent", "spending", "spendings", "expense", "expenses", "payment", "payments",
+    "transaction", "transactions", "record", "records", "amount", "on", "in", "for", "of",
+    "during", "back through", "from", "between", "and", "to",
+)
+_KNOWN = sorted(
+    {*_FILLER, *(text for slot in _SLOTS.values() for texts in slot.values() for text in texts)},
+    key=lambda text: (-len(text), text),
+)
 _NUMBER_WORDS = (
     "one", "two", "three", "four", "five", "six",
     "seven", "eight", "nine", "ten", "eleven", "twelve",
 )
-_COUNT = "|".join((*_NUMBER_WORDS, "[0-9]{1,3}"))
-_DAY = "([0-9]{1,2})(?:st|nd|rd|th)?"
-_YEAR = "((?:19|20)[0-9]{2})"
-_MENTION = rf"\b(?:(?:{_DAY} )?({dates.MONTH_PATTERN})(?: {_DAY}\b)?(?: {_YEAR})?|{_YEAR})\b"
-_MONTHS_TO = f"({_COUNT}) months to"
-_LAST_MONTHS = f"(?:last|past) ({_COUNT}) months"
-_OPEN_ENDS = "since the end of|after|since|up to|until|before"
-_RELATIVE = "(?:last|this) (?:month|year)|yesterday|today|lately|recently"
 _RECENT_DAYS = 30
-_FILLER = (
-    "list|show|pull up|get|find|what|which|is|was|were|are|did|do|i|me|my|please|the|all|anything"
-    "|everything|ever|went|spend|spent|spendings?|expenses?|payments?|transactions?|records?"
-    "|amount|on|in|for|of|during|back through|from|between|and|to"
-)
+
+_NUMBER_MARKS = r"(?<=[0-9])(?:,(?=[0-9]{2,3}\b)|(?:st|nd|rd|th)\b)"
+_PUNCTUATION = rf"(?:[{SPACE},;:?!_]|\.(?![0-9]))++"
+_MINIMUM = r"(?:₹ ?(?=\S+ (?:up|or more)\b)|at least (?:₹ ?)?)([0-9.]+)(?: up(?! to)| or more)?"
+_MONTH_COUNT = rf"\b({'|'.join(_NUMBER_WORDS)}|[0-9]{{1,3}}) (?=months\b)"
+_YEAR = "(?:19|20)[0-9]{2}"
+_DAY = r"\b[0-9]{1,2}\b"
+_MENTION = rf"\b(?:(?:{_DAY} )?(?:{dates.MONTH_PATTERN})(?: {_DAY})?(?: {_YEAR})?|{_YEAR})\b"
+_PHRASE = rf"(?:{'|'.join(text for text in _KNOWN if ' ' in text)})\b|\S+"
 
 
 def interpret(questions: DataFrame, today: date) -> DataFrame:
@@ -70,158 +91,95 @@ def interpret(questions: DataFrame, today: date) -> DataFrame:
 
     ``today`` anchors phrases such as "last month", and a month without a year.
     """
-    lowered = F.regexp_replace(F.lower(or_empty(F.col("question"))), "(?<=[0-9]),(?=[0-9])", "")
-    cleaned = F.regexp_replace(lowered, rf"(?:[{SPACE},;:?!_]|\.(?![0-9]))++", " ")
     text = F.col("text")
-    categories = (F.when(_says(words), label) for label, words in _CATEGORY_WORDS.items())
+    lowered = F.regexp_replace(F.lower(or_empty(F.col("question"))), _NUMBER_MARKS, "")
+    rest = F.regexp_replace(text, f"{_MONTH_COUNT}|{_MENTION}", "")
+    mentions = F.regexp_extract_all(text, F.lit(_MENTION), 0)
+    found = {
+        "month_count": extract(text, _MONTH_COUNT),
+        "spans": F.transform(F.transform(mentions, lambda said: _in_digits(said, today)), _span),
+        "phrases": F.regexp_extract_all(rest, F.lit(_PHRASE), 0),
+    }
     slots = (
-        questions.select("request_id", "account_id", "question", F.trim(cleaned).alias("text"))
+        questions.select("request_id", "account_id", "question")
+        .withColumn("text", F.trim(F.regexp_replace(lowered, _PUNCTUATION, " ")))
         .withColumn("minimum", extract(text, _MINIMUM))
         .withColumn("text", F.regexp_replace(text, _MINIMUM, ""))
-        .withColumn("mentions", F.regexp_extract_all(text, F.lit(_MENTION), 0))
-        .withColumn("spans", F.transform("mentions", lambda mention: _span(mention, today)))
-        .withColumn("categories", F.array_compact(F.array(*categories)))
-        .withColumns({"period": _period(today), "unknown": _unknown_words()})
+        .withColumns(found)
+        .withColumns({name: _values(slot) for name, slot in _SLOTS.items()})
+        .withColumns({"days": _days(today), "min_debit": F.col("minimum").try_cast(AMOUNT)})
     )
     criteria = record(
-        date_from=F.col("period.first").cast("string"),
-        date_to=F.col("period.last").cast("string"),
-        category=F.get("categories", 0),
-        min_debit=F.col("minimum").try_cast(AMOUNT),
+        date_from=F.col("days.first").cast("string"),
+        date_to=F.col("days.last").cast("string"),
+        category=F.get("category", 0),
+        min_debit=F.col("min_debit"),
     )
     request = named(
-        request_kind=F.when(_says(_AGGREGATE_WORDS), requests.AGGREGATE).otherwise(requests.FIND),
+        request_kind=F.coalesce(F.get("kind", 0), F.lit(FIND)),
         criteria=criteria,
-        group_field=first_match((_says(words), field) for field, words in _GROUP_WORDS.items()),
-        measure_name=F.when(_says(_TURNOVER_WORDS), "turnover").otherwise("debit"),
+        group_field=F.get("grouping", 0),
+        measure_name=F.coalesce(F.get("measure", 0), F.lit("debit")),
         doubt=_doubt(),
     )
     return slots.select("request_id", "account_id", "question", *request)
 
 
-def answer(interpreted: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per question: how it was read, its ``status``, its figures and a worded ``answer``."""
-    groups = requests.aggregate_results(interpreted.where("doubt IS NULL"), ledger)
-    figures = named(
-        transaction_count=F.sum("transaction_count"),
-        total_amount=total("total_amount"),
-        parts=F.sort_array(F.collect_list(F.struct("group_value", "total_amount"))),
-    )
-    status = (
-        F.when(F.isnotnull("doubt"), "not_understood")
-        .when(F.isnull("transaction_count"), "no_match")
-        .otherwise("answered")
-    )
-    nothing = F.when(F.isnull("doubt"), 0)
-    outcome = named(
-        status=status,
-        transaction_count=F.coalesce("transaction_count", nothing),
-        total_amount=F.coalesce("total_amount", nothing).cast(TOTAL),
-        answer=F.coalesce("doubt", _wording()),
-    )
-    reading = ("request_kind", "criteria.*", "group_field", "measure_name")
-    answered = interpreted.join(groups.groupBy("request_id").agg(*figures), "request_id", "left")
-    return answered.select("request_id", "account_id", "question", *reading, *outcome)
-
-
-def _says(words: str) -> Column:
-    return F.regexp_like("text", F.lit(rf"\b(?:{words})\b"))
+def _values(slot: Mapping[str, Sequence[str]]) -> Column:
+    by_phrase = {text: value for value, texts in slot.items() for text in texts}
+    meanings = literal(by_phrase, "map<string,string>")
+    return F.array_distinct(F.array_compact(F.transform("phrases", lambda text: meanings[text])))
 
 
-def _days(first: Column | None, last: Column | None) -> Column:
-    return record(first=first, last=last)
+def _in_digits(mention: Column, today: date) -> Column:
+    """``2025``, ``2025-4`` or ``2025-4-1``. A month without a year is the latest such month."""
+    day = F.regexp_extract(mention, _DAY, 0).try_cast("int")
+    month = F.nullifzero(dates.month_number(F.regexp_extract(mention, "[a-z]+", 0)))
+    year = F.regexp_extract(mention, _YEAR, 0).try_cast("int")
+    latest_year = today.year - (month > today.month).cast("int")
+    return F.concat_ws("-", F.coalesce(year, latest_year), month, day)
 
 
-def _span(mention: Column, today: date) -> Column:
-    """The first and last day of a mentioned day, month or year; null for a day that is none."""
+def _span(digits: Column) -> Column:
+    """The first and last day of a year, month or day; null for a day that does not exist."""
+    first, parts = digits.try_cast("date"), F.size(F.split(digits, "-"))
+    last_month = F.add_months(first, F.when(parts == 1, 11).otherwise(0))
+    return record(first=first, last=F.when(parts == 3, first).otherwise(F.last_day(last_month)))
 
-    def number(*groups: int) -> Column:
-        return F.coalesce(*(extract(mention, _MENTION, group) for group in groups)).cast("int")
 
-    day, month = number(1, 3), dates.month_number(extract(mention, _MENTION, 2))
-    year = F.coalesce(number(4, 5), today.year - (month > today.month).cast("int"))
-    first = F.concat_ws("-", year, month, day).try_cast("date")
-    period_end = F.last_day(F.add_months(first, F.when(F.isnull(month), 11).otherwise(0)))
-    return _days(first, F.when(F.isnull(day), period_end).otherwise(first))
-
-
-def _period(today: date) -> Column:
+def _days(today: date) -> Column:
     now = F.lit(today)
     first, last = F.array_min("spans.first"), F.array_max("spans.last")
+    is_range = F.size("spans") > 1
     this_month, this_year = F.trunc(now, "month"), F.trunc(now, "year")
+    in_words = F.array_position(literal(_NUMBER_WORDS), F.col("month_count"))
+    months = F.coalesce(F.col("month_count").try_cast("int"), in_words.cast("int"))
     periods = {
-        "since the end of|after": _days(F.date_add(last, 1), None),
-        "since": _days(first, F.when(F.size("spans") > 1, last)),
-        "up to|until": _days(F.when(F.size("spans") > 1, first), last),
-        "before": _days(None, F.date_sub(first, 1)),
-        _MONTHS_TO: _days(F.add_months(F.date_add(last, 1), -_count(_MONTHS_TO)), last),
-        _LAST_MONTHS: _days(F.add_months(F.date_add(now, 1), -_count(_LAST_MONTHS)), now),
-        "last month": _days(F.add_months(this_month, -1), F.date_sub(this_month, 1)),
-        "this month": _days(this_month, now),
-        "last year": _days(F.add_months(this_year, -12), F.date_sub(this_year, 1)),
-        "this year": _days(this_year, now),
-        "yesterday": _days(F.date_sub(now, 1), F.date_sub(now, 1)),
-        "today": _days(now, now),
-        "lately|recently": _days(F.date_sub(now, _RECENT_DAYS - 1), now),
+        "after": (F.date_add(last, 1), None),
+        "since": (first, F.when(is_range, last)),
+        "until": (F.when(is_range, first), last),
+        "before": (None, F.date_sub(first, 1)),
+        "months to": (F.add_months(F.date_add(last, 1), -months), last),
+        "last months": (F.add_months(F.date_add(now, 1), -months), now),
+        "last month": (F.add_months(this_month, -1), F.date_sub(this_month, 1)),
+        "this month": (this_month, now),
+        "last year": (F.add_months(this_year, -12), F.date_sub(this_year, 1)),
+        "this year": (this_year, now),
+        "lately": (F.date_sub(now, _RECENT_DAYS - 1), now),
     }
-    return first_match(((_says(words), days) for words, days in periods.items()), _days(first, last))
-
-
-def _count(phrase: str) -> Column:
-    word = extract(F.col("text"), rf"\b{phrase}")
-    in_words = F.array_position(F.lit(list(_NUMBER_WORDS)), word)
-    return F.coalesce(word.try_cast("int"), in_words.cast("int"))
-
-
-def _unknown_words() -> Column:
-    known = (
-        _MONTHS_TO, _LAST_MONTHS, _MENTION, _OPEN_ENDS, _RELATIVE, _TURNOVER_WORDS, _AGGREGATE_WORDS,
-        *_GROUP_WORDS.values(), *_CATEGORY_WORDS.values(), _FILLER,
-    )
-    rest = F.regexp_replace("text", rf"\b(?:{'|'.join(known)})\b", "")
-    return F.trim(F.regexp_replace(rest, " +", " "))
+    said = F.get("period", 0)
+    cases = ((said == name, record(first=a, last=b)) for name, (a, b) in periods.items())
+    return first_match(cases, record(first=first, last=last))
 
 
 def _doubt() -> Column:
-    period_phrases = F.regexp_count("text", F.lit(rf"\b(?:{_RELATIVE}|{_LAST_MONTHS})\b"))
-    mentions = F.size("spans")
+    unknown = F.array_join(F.array_except("phrases", literal(_KNOWN)), " ")
+    crowded = F.expr("greatest(size(category), size(grouping), size(period), size(spans) - 1) > 1")
     doubts = (
         (F.expr("text = '' AND minimum IS NULL"), "There is no question to answer."),
-        (F.col("unknown") != "", F.format_string('I did not understand "%s".', "unknown")),
-        (F.size("categories") > 1, "Please ask about one category at a time."),
-        (period_phrases * 2 + mentions > 2, "Please ask about one period at a time."),
+        (unknown != "", F.format_string('I did not understand "%s".', unknown)),
+        (crowded, "Please ask about one category, grouping and period at a time."),
         (F.exists("spans.first", F.isnull), "There is no such day."),
-        (F.expr(f"minimum IS NOT NULL AND try_cast(minimum AS {AMOUNT}) IS NULL"), "No such amount."),
+        (F.expr("minimum IS NOT NULL AND min_debit IS NULL"), "There is no such amount."),
     )
     return first_match(doubts)
-
-
-def _money(amount: Column) -> Column:
-    return F.concat(F.lit(CURRENCY), F.format_number(amount, 2))
-
-
-def _wording() -> Column:
-    """A sentence that repeats the conditions, so that a misread question shows."""
-    count, amount = F.col("transaction_count"), F.col("total_amount")
-    conditions = (
-        F.concat(F.lit(" for "), F.lower(F.replace("criteria.category", F.lit("_"), F.lit(" ")))),
-        F.concat(F.lit(" of "), _money(F.col("criteria.min_debit")), F.lit(" or more")),
-        F.concat(F.lit(" from "), "criteria.date_from"),
-        F.concat(F.lit(" up to "), "criteria.date_to"),
-    )
-    scope = F.concat_ws("", *conditions)
-    parts = F.transform(
-        "parts", lambda part: F.concat_ws(" ", part["group_value"], _money(part["total_amount"]))
-    )
-    breakdown = F.format_string(" That is %s.", F.array_join(parts, "; "))
-    found = F.format_string(
-        "You %s %s in %d %s%s, %s on average.%s",
-        F.when(F.col("measure_name") == "turnover", "moved").otherwise("spent"),
-        _money(amount),
-        count,
-        F.when(count == 1, "transaction").otherwise("transactions"),
-        scope,
-        _money(ratio(amount, count)),
-        F.when(F.isnotnull("group_field"), breakdown).otherwise(""),
-    )
-    return F.when(count > 0, found).otherwise(F.format_string("No transactions found%s.", scope))

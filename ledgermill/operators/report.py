@@ -3,20 +3,30 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.keys import ACCOUNT
 from ledgermill.operators import merchants, summaries, trends
-from ledgermill.relational import named, record, side_by_side
+from ledgermill.relational import named, record, stack
 
 ANALYSIS_ID_FORMAT = "%Y%m%d_%H%M%S"
 
 _TEMPORAL = ("period_summary", "weekday_analysis")
-_CATEGORICAL = (
-    "category_breakdown", "top_expenses", "category_trends", "net_trends", "category_summary",
-    "financial_overview", "rank_categories", "merchant_profiles", "merchant_concentration",
-)
+
+# Sections that are a single record. All others are lists, ordered by these fields if at all.
+_RECORDS = ("overview_stats", "financial_overview")
+_ORDER = {
+    "period_summary": ("period_kind", "period_name"),
+    "weekday_analysis": ("day_group",),
+    "category_breakdown": ("rank_no",),
+    "top_expenses": ("rank_no",),
+    "category_trends": ("flow", "category"),
+    "net_trends": ("category",),
+    "category_summary": ("category",),
+    "rank_categories": ("flow", "rank_no"),
+    "merchant_profiles": ("rank_no",),
+}
 
 
 def spending_report(
@@ -32,43 +42,32 @@ def spending_report(
     ``merchants.merchant_rows``. Several sections read each, so a job does well to stage them. Every
     list is bounded by the calendar, the categories or a top-k, never by the size of the book.
     """
-    profiles = trends.trend_profiles(categories, by)
-    lists = {
-        "period_summary": (summaries.period_summary(ledger, by), ("period_kind", "period_name")),
-        "weekday_analysis": (summaries.weekday_summary(ledger, by), ("day_group",)),
-        "category_breakdown": (summaries.category_breakdown(ledger, by), ("rank_no",)),
-        "top_expenses": (summaries.top_expenses(ledger, by), ("rank_no",)),
-        "category_trends": (profiles, ("flow", "category")),
-        "net_trends": (trends.net_profiles(categories, by), ("category",)),
-        "category_summary": (trends.category_summary(categories, by), ("category",)),
-        "rank_categories": (trends.top_categories(profiles, by), ("flow", "rank_no")),
-        "merchant_profiles": (merchants.merchant_profiles(visits, by), ("rank_no",)),
-        "merchant_concentration": (merchants.concentration(visits, by), ("top_5_share",)),
-    }
-    records = {
+    sections = {
         "overview_stats": summaries.overview(ledger, by),
+        "period_summary": summaries.period_summary(ledger, by),
+        "weekday_analysis": summaries.weekday_summary(ledger, by),
+        "category_breakdown": summaries.category_breakdown(ledger, by),
+        "top_expenses": summaries.top_expenses(ledger, by),
+        "category_trends": trends.trend_profiles(categories, by),
+        "net_trends": trends.net_profiles(categories, by),
+        "category_summary": trends.category_summary(categories, by),
         "financial_overview": trends.financial_overview(categories, by),
+        "rank_categories": trends.top_categories(categories, by),
+        "merchant_profiles": merchants.merchant_profiles(visits, by),
+        "merchant_concentration": merchants.concentration(visits, by),
     }
-    sections = side_by_side(
-        by,
-        *(_as_list(rows, by, order, name) for name, (rows, order) in lists.items()),
-        *(_as_record(rows, by, name) for name, rows in records.items()),
-    )
-    period = record(
-        start=F.col("overview_stats.period_start"), end=F.col("overview_stats.period_end")
-    )
-    return (
-        sections.where("overview_stats IS NOT NULL")
-        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
-        .select(
-            *by,
-            F.lit(run_time.strftime(ANALYSIS_ID_FORMAT)).alias("analysis_id"),
-            period.alias("time_period"),
-            "overview_stats",
-            F.struct(*_TEMPORAL).alias("temporal_analysis"),
-            F.struct(*_CATEGORICAL).alias("categorical_analysis"),
-        )
+    items = stack(*(_as_items(rows, by, name) for name, rows in sections.items()))
+    categorical = [name for name in sections if name not in ("overview_stats", *_TEMPORAL)]
+    overview = F.col("overview_stats")
+    members = named(
+        analysis_id=F.lit(run_time.strftime(ANALYSIS_ID_FORMAT)),
+        time_period=record(start=overview["period_start"], end=overview["period_end"]),
+        overview_stats=overview,
+        temporal_analysis=F.struct(*_TEMPORAL),
+        categorical_analysis=F.struct(*categorical),
     )
+    books = items.groupBy(*by).agg(*(_gather(name).alias(name) for name in sections))
+    return books.where(overview.isNotNull()).select(*by, *members)
 
 
 def headlines(reports: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -90,14 +89,17 @@ def headlines(reports: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     return reports.select(*by, "analysis_id", *totals, *figures)
 
 
-def _as_record(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+def _as_items(rows: DataFrame, by: Sequence[str], section: str) -> DataFrame:
     fields = [column for column in rows.columns if column not in by]
-    return rows.select(*by, F.struct(*fields).alias(name))
+    return rows.select(*by, F.struct(*fields).alias(section))
 
 
-def _as_list(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def _gather(section: str) -> Column:
+    if section in _RECORDS:
+        return F.first(section, ignorenulls=True)
+    if section not in _ORDER:
+        return F.collect_list(section)
     # Items may hold maps, which have no order of their own, so only the named fields are compared.
-    first, second = (", ".join(f"{item}.{field}" for field in order) for item in "ab")
+    first, second = (", ".join(f"{item}.{field}" for field in _ORDER[section]) for item in "ab")
     comparison = f"(a, b) -> int(({first}) > ({second})) - int(({first}) < ({second}))"
-    items = F.expr(f"array_sort(collect_list({name}), {comparison})")
-    return _as_record(rows, by, name).groupBy(*by).agg(items.alias(name))
+    return F.expr(f"array_sort(collect_list({section}), {comparison})")

@@ -59,7 +59,7 @@ def aggregate_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     field = F.col("group_field")
     group_value = (
         F.when(field == "category", F.col("category"))
-        .when(field == "month_year", F.col("month_year"))
+        .when(field == "month_year", dates.month_label("txn_date"))
         .when(field == "day_of_week", dates.day_name("txn_date"))
         .otherwise("all")
     )
@@ -89,26 +89,33 @@ def _threshold_reached(requests: DataFrame) -> Column:
 
 
 def _matches(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pair requests with the rows that they ask for. Dates compare as text, so any day will do."""
-    rows = rows.withColumns(
-        {"month_year": dates.month_label("txn_date"), "day": F.col("txn_date").cast("string")}
+    """Pair requests with the rows that they ask for.
+
+    Dates compare as numbers ``YYYYMMDD``, so a bound need not be a real day.
+    """
+    rows = rows.selectExpr(
+        "*",
+        "year(txn_date) * 100 + month(txn_date) AS month_no",
+        "month_no * 100 + day(txn_date) AS day_no",
+        "upper(category) AS label",
     )
-    searches = requests.select(
+    searches = requests.selectExpr(
         "request_id",
         "account_id",
         "group_field",
         "measure_name",
         "criteria.min_debit",
-        F.coalesce("criteria.date_from", F.lit("0000-00-00")).alias("date_from"),
-        F.coalesce("criteria.date_to", F.lit("9999-99-99")).alias("date_to"),
-        F.upper("criteria.category").alias("wanted_category"),
+        "coalesce(try_cast(replace(criteria.date_from, '-') AS int), 0) AS first_day",
+        "coalesce(try_cast(replace(criteria.date_to, '-') AS int), 99999999) AS last_day",
+        "upper(criteria.category) AS wanted_label",
+    )
+    months = rows.select("account_id", "month_no").distinct()
+    monthly_searches = searches.join(months, "account_id").where(
+        "month_no BETWEEN first_day DIV 100 AND last_day DIV 100"
     )
-    monthly_searches = searches.join(
-        rows.select("account_id", "month_year").distinct(), "account_id"
-    ).where("month_year BETWEEN left(date_from, 7) AND left(date_to, 7)")
     return (
-        rows.join(monthly_searches, ["account_id", "month_year"])
-        .where("day BETWEEN date_from AND date_to")
+        rows.join(monthly_searches, ["account_id", "month_no"])
+        .where("day_no BETWEEN first_day AND last_day")
+        .where("wanted_label IS NULL OR wanted_label = label")
         .where("min_debit IS NULL OR debit >= min_debit")
-        .where("wanted_category IS NULL OR wanted_category = upper(category)")
     )

@@ -33,8 +33,8 @@ def find_in_range(
 ) -> DataFrame:
     """The rows within all given bounds, which are inclusive and reach the file scan.
 
-    A date bound is ``YYYY-MM-DD`` and need not be a real day: ``2025-06-31`` ends a range on June 30
-    or starts one on July 1. A ledger that is partitioned by month skips the other months.
+    A date bound is ``YYYY-MM-DD`` and need not be a real day: ``2025-06-31`` ends a range on
+    June 30 or starts one on July 1. A ledger partitioned by month skips the other months.
     """
     day = F.col("txn_date")
     by_month = "month_year" in ledger.columns
@@ -72,7 +72,7 @@ def largest_movements(ledger: DataFrame, count: int, by: Sequence[str] = WHOLE_B
 def attach_related(
     rows: DataFrame, related: DataFrame, key: str, name: str, item: Column, order: Sequence[str]
 ) -> DataFrame:
-    """Add the column ``name``: each distinct related row with the same key as an ``item``, in order.
+    """Add the column ``name``: each distinct related row of the key as an ``item``, in order.
 
     The list is empty, never null, for a row without any.
     """

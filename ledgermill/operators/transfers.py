@@ -18,17 +18,22 @@ EARNED_CATEGORIES = ("SALARY", "INTEREST_INCOME")
 _REFERENCE_NO = r"\A[^/]*+/[^/]*+/(?!0{12})([0-9]{12})(?:/|\z)"
 
 
-def match_transfers(ledger: DataFrame, max_days: int = MAX_DAYS_IN_TRANSIT) -> DataFrame:
-    """Pair each debit with the one credit that has its reference number and amount.
+def numbered_lines(ledger: DataFrame) -> DataFrame:
+    """What the functions below read: each line once, with its ``reference_no`` if it has one."""
+    numbered = ledger.withColumn("reference_no", extract(F.col("description"), _REFERENCE_NO))
+    return original_lines(numbered).select(
+        "txn_id", "account_id", "txn_date", "debit", "credit", "category", "reference_no"
+    )
+
+
+def match_transfers(lines: DataFrame, max_days: int = MAX_DAYS_IN_TRANSIT) -> DataFrame:
+    """Pair each debit with the one credit that has its number and amount.
 
     Rows are counted per number and amount instead of being joined, so a number that very many rows
-    share is found ambiguous without forming a single pair. Reloaded copies are left out.
+    share is found ambiguous without forming a single pair.
     """
-    numbered = ledger.withColumn("reference_no", extract(F.col("description"), _REFERENCE_NO))
-    legs = (
-        original_lines(numbered)
-        .withColumn("amount", F.greatest("debit", "credit"))
-        .where("reference_no IS NOT NULL AND amount > 0 AND least(debit, credit) = 0")
+    legs = lines.withColumn("amount", F.greatest("debit", "credit")).where(
+        "reference_no IS NOT NULL AND amount > 0 AND least(debit, credit) = 0"
     )
     figures = {}
     for leg, side in (("out", "debit"), ("in", "credit")):
@@ -47,7 +52,7 @@ def match_transfers(ledger: DataFrame, max_days: int = MAX_DAYS_IN_TRANSIT) -> D
     )
 
 
-def income_sources(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
+def income_sources(lines: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each account's monthly credits, split into transferred, earned and other."""
     arrivals = transfers.select(F.col("in_txn_id").alias("txn_id"), F.lit(True).alias("is_matched"))
     source = (
@@ -60,8 +65,7 @@ def income_sources(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
         for name in ("earned", "transferred", "other")
     }
     return (
-        original_lines(ledger)
-        .where("credit > 0")
+        lines.where("credit > 0")
         .join(arrivals, "txn_id", "left")
         .groupBy("account_id", dates.month_label("txn_date").alias("month_year"))
         .agg(*named(**sums, total_credit=total("credit")))

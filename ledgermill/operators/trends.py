@@ -2,7 +2,7 @@
 
 ``category_series`` reads the ledger once and leaves one row of month arrays per book and category.
 All other functions start from those rows and need no further shuffle. The ledger is summed by month
-before anything is gathered by book, so a book brings at most categories times months rows to a task.
+before it is gathered by book, so a book brings at most categories times months rows to a task.
 """
 
 from collections.abc import Sequence
@@ -26,18 +26,18 @@ def fill_months(
     ``months`` lists the labels of all months that the book has, and each amount becomes an array
     along them with 0 for the gaps. A month in which the whole book is silent is skipped.
     """
-    book_months = F.sort_array(F.collect_set("month").over(Window.partitionBy(*by)))
+    cells = cells.withColumn("month", dates.month_label("month"))
+    book_months = F.collect_set("month").over(Window.partitionBy(*by))
     by_month = {
         amount: F.map_from_entries(F.collect_list(F.struct("month", amount))) for amount in amounts
     }
     keyed = (
         cells.withColumn("months", book_months)
         .groupBy(*by, key)
-        .agg(*named(months=F.first("months"), **by_month, **more))
+        .agg(*named(months=F.sort_array(F.first("months")), **by_month, **more))
     )
     months = F.col("months")
-    filled = {amount: series.zero_filled(months, F.col(amount)) for amount in amounts}
-    return keyed.withColumns({**filled, "months": F.transform(months, dates.month_label)})
+    return keyed.withColumns({name: series.zero_filled(months, F.col(name)) for name in amounts})
 
 
 def category_series(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -78,20 +78,7 @@ def monthly_growth(categories: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFr
 
 def trend_profiles(categories: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """Level, peaks, direction, volatility and growth of every active flow of every category."""
-    months, amounts = F.col("months"), F.col("amounts")
-    profile = named(
-        average_monthly=ratio(F.col("total_amount"), F.size(months)),
-        peak_month=series.peak_month(months, amounts),
-        peak_amount=F.array_max(amounts),
-        lowest_month=series.lowest_month(months, amounts),
-        lowest_amount=F.array_min(amounts),
-        trend_direction=series.direction(amounts),
-        volatility=series.volatility(amounts),
-        growth_rate=series.growth_rate(amounts),
-        recent_3_month_avg=series.mean(series.recent(amounts)),
-        monthly_amounts=F.map_from_arrays(months, amounts),
-    )
-    return _active_flows(categories).select(*by, "flow", "category", "total_amount", *profile)
+    return _active_flows(categories).select(*by, "flow", "category", *_profile())
 
 
 def banded_directions(categories: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -108,9 +95,11 @@ def banded_directions(categories: DataFrame, by: Sequence[str] = ACCOUNT) -> Dat
     return _active_flows(categories).select(*by, "flow", "category", *ends)
 
 
-def top_categories(profiles: DataFrame, by: Sequence[str] = ACCOUNT, count: int = 3) -> DataFrame:
+def top_categories(categories: DataFrame, by: Sequence[str] = ACCOUNT, count: int = 3) -> DataFrame:
     """The trend profiles with the highest totals of each flow."""
-    return top_per_group(profiles, [*by, "flow"], [F.desc("total_amount"), "category"], count)
+    order = [F.desc("total_amount"), "category"]
+    largest = top_per_group(_active_flows(categories), [*by, "flow"], order, count)
+    return largest.select(*by, "flow", "rank_no", "category", *_profile())
 
 
 def monthly_net(categories: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -201,6 +190,23 @@ def unfold(rows: DataFrame, keys: Sequence[str], **arrays: Column) -> DataFrame:
     return aligned.select(*keys, F.inline(F.arrays_zip("month_year", *arrays)))
 
 
+def _profile() -> list[Column]:
+    months, amounts, total_amount = F.col("months"), F.col("amounts"), F.col("total_amount")
+    return named(
+        total_amount=total_amount,
+        average_monthly=ratio(total_amount, F.size(months)),
+        peak_month=series.peak_month(months, amounts),
+        peak_amount=F.array_max(amounts),
+        lowest_month=series.lowest_month(months, amounts),
+        lowest_amount=F.array_min(amounts),
+        trend_direction=series.direction(amounts),
+        volatility=series.volatility(amounts),
+        growth_rate=series.growth_rate(amounts),
+        recent_3_month_avg=series.mean(series.recent(amounts)),
+        monthly_amounts=F.map_from_arrays(months, amounts),
+    )
+
+
 def _active_flows(categories: DataFrame) -> DataFrame:
     flows = (
         record(

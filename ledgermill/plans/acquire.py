@@ -28,11 +28,11 @@ def download_attachments(
     taken = [names.select(*mail.LANDED_FILE) for names in (landed, existing) if names is not None]
     with Scratch(warehouse.spark) as scratch:
         attachments = scratch.stage(mail.statement_attachments(messages, routes))
-        unseen = missing_from(landed, attachments, mail.ATTACHMENT)
-        claimed = scratch.stage(mail.claim_file_names(unseen, stack(*taken)))
-        skipped = claimed.where("problem IS NOT NULL")
-        warehouse.skipped_attachments.append_new(skipped, mail.ATTACHMENT)
-        warehouse.landed_files.append(claimed.where("problem IS NULL"))
+        unseen = missing_from(landed, attachments.drop("file_bytes"), mail.ATTACHMENT)
+        claims = scratch.stage(mail.claim_file_names(unseen, stack(*taken)))
+        losers, winners = claims.where("problem IS NOT NULL"), claims.where("problem IS NULL")
+        warehouse.skipped_attachments.append_new(losers, mail.ATTACHMENT)
+        warehouse.landed_files.append(attachments.join(winners, list(mail.ATTACHMENT), "left_semi"))
 
 
 def unlock_statements(

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import classify, dates
 from ledgermill.keys import LINE, STATEMENT
-from ledgermill.operators import corrections
-from ledgermill.operators.parsing import VALUES
+from ledgermill.operators import corrections, parsing
 from ledgermill.relational import missing_from, splittable_join, stack
-from ledgermill.rules import Settings
+from ledgermill.rules import IngestRules, Settings
 from ledgermill.sources.scratch import Scratch, stage
 from ledgermill.sources.warehouse import Warehouse
 
-_CONTENT = (*LINE, *VALUES, "category")
+_CONTENT = (*LINE, *parsing.VALUES, "category")
 _ID_BUCKETS = 65_536
 
 
@@ -27,10 +26,11 @@ def import_entries(entries: DataFrame, warehouse: Warehouse) -> None:
     warehouse.entries.append_new(_with_month(entries), ["txn_id"])
 
 
-def label_lines(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Parsed lines with the ``category`` that the keyword rules give them."""
-    labelled = lines.withColumn("category", classify.category(F.upper("description"), settings))
-    return labelled.select(*_CONTENT)
+def prepare_lines(rows: DataFrame, rules: IngestRules) -> DataFrame:
+    """Parse extracted cell rows and label them by the keyword rules, as a staged batch of lines."""
+    lines = parsing.accepted_lines(parsing.judge_rows(rows, rules))
+    category = classify.category(F.upper("description"), rules.settings)
+    return stage(lines.withColumn("category", category).select(*_CONTENT))
 
 
 def append_lines(lines: DataFrame, warehouse: Warehouse) -> int:
@@ -55,13 +55,13 @@ def replace_statements(lines: DataFrame, warehouse: Warehouse) -> None:
         changed = scratch.stage(_changed_statements(entries, lines))
         outgoing = scratch.stage(splittable_join(entries, changed, STATEMENT, "left_semi"))
         incoming = splittable_join(lines, changed, STATEMENT, "left_semi")
-        new_entries = _as_entries(incoming, _highest_id(warehouse))
+        added = _as_entries(incoming, _highest_id(warehouse))
         warehouse.replaced_entries.append_new(outgoing, ["txn_id"])
-        _rewrite_months(warehouse, outgoing, lambda rows: stack(_without(rows, outgoing), new_entries))
+        _rewrite_months(warehouse, outgoing, lambda rows: stack(_without(rows, outgoing), added))
 
 
 def remove_reloaded_copies(warehouse: Warehouse) -> None:
-    """Keep the first copy of every line; ``removed_copies`` maps each removed id to the kept one."""
+    """Keep the first copy of every line; ``removed_copies`` maps each removed id to it."""
     copies = corrections.reloaded_copies(warehouse.entries.read())
     with Scratch(warehouse.spark) as scratch:
         copies = scratch.stage(copies.select("txn_id", "kept_txn_id", "month_year"))
@@ -124,7 +124,7 @@ def _as_entries(lines: DataFrame, after_id: int) -> DataFrame:
         "txn_id": depth * _ID_BUCKETS + bucket + (after_id + 1),
         "loaded_at": F.current_timestamp(),
     }
-    return _with_month(lines).withColumns(stamps)
+    return _with_month(lines.select(*_CONTENT)).withColumns(stamps)
 
 
 def _changed_statements(entries: DataFrame, lines: DataFrame) -> DataFrame:

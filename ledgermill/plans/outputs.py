@@ -1,12 +1,13 @@
 """What owners get out of the ledger: reports, answers to their searches, and exports."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import dates
-from ledgermill.operators import merchants, report, requests, search, trends
+from ledgermill.operators import answers, merchants, questions, report, requests, search, trends
+from ledgermill.relational import use_all_cores
 from ledgermill.rules import Settings
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
@@ -23,12 +24,11 @@ def write_reports(
     date_to: str | None = None,
 ) -> DataFrame:
     """Publish one JSON document for each account with rows in the range, and read them back."""
-    rows = search.find_in_range(ledger, date_from, date_to).select(
-        "txn_id", "account_id", "txn_date", "description", "debit", "credit", "category"
-    )
+    rows = search.find_in_range(ledger, date_from, date_to)
+    categories = trends.category_series(rows)
+    visits = merchants.merchant_rows(rows, settings).select(*merchants.VISIT_COLUMNS)
     with Scratch(warehouse.spark) as scratch:
-        categories = scratch.stage(trends.category_series(rows))
-        visits = scratch.stage(merchants.merchant_rows(rows, settings))
+        categories, visits = scratch.stage(categories), scratch.stage(visits)
         reports = report.spending_report(rows, categories, visits, run_time)
         return warehouse.publish("spending_reports", reports, file_format="json")
 
@@ -47,6 +47,20 @@ def answer_requests(
     return warehouse.publish(f"{kind}_results", results.sortWithinPartitions("request_id"))
 
 
+def answer_questions(
+    asked: DataFrame, ledger: DataFrame, warehouse: Warehouse, today: date
+) -> DataFrame:
+    """Publish a worded answer to each question, and read the answers back.
+
+    For questions that ask for a list, the rows found are published as ``question_listings``.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        interpreted = scratch.stage(questions.interpret(use_all_cores(asked), today))
+        listings = interpreted.where((F.col("request_kind") == requests.FIND) & F.isnull("doubt"))
+        warehouse.publish("question_listings", requests.find_results(listings, ledger))
+        return warehouse.publish("question_answers", answers.answer(interpreted, ledger))
+
+
 def export_json(ledger: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the ledger as JSON, once by month and once combined, and read both back."""
     by_month = ledger.withColumn("month_year", dates.month_label("txn_date"))

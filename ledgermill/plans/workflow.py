@@ -39,7 +39,7 @@ def landed_as_locked(warehouse: Warehouse) -> DataFrame:
 
 
 def failed_files(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Every file that did not reach the ledger, with the ``stage`` that stopped it and the reason."""
+    """Every file that did not reach the ledger, with the ``stage`` that stopped it and why."""
     downloads = warehouse.skipped_attachments.read().selectExpr(
         "account_id", "file_name", "'download' AS stage", "problem AS reason"
     )

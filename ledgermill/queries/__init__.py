@@ -1,6 +1,6 @@
 """Ready-made runs of the operators and jobs.
 
-Each public function takes ``(spark, data_dir)``, reads the input tables in that folder and returns a
-DataFrame. Those that store something use a temporary warehouse. Where a result can be stated in
+Each public function takes ``(spark, data_dir)``, reads the input tables in that folder and returns
+a DataFrame. Those that store something use a temporary warehouse. Where a result can be stated in
 SQL, ``sql/<name>.sql`` states it for DuckDB, as an independent check.
 """

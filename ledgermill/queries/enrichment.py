@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import classify
 from ledgermill.operators import enrich
+from ledgermill.relational import use_all_cores
 from ledgermill.sources.config import load_settings
 from ledgermill.sources.tables import read_ledger
 
@@ -50,7 +51,8 @@ def cheque_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterparty_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """All counterparty fields of each transaction, whatever its kind; null if it names none."""
-    records = enrich.enrich(read_ledger(spark, data_dir), load_settings(spark, data_dir))
+    personal_keywords = load_settings(spark, data_dir).personal_keywords
+    records = enrich.with_counterparty(read_ledger(spark, data_dir), personal_keywords)
     return records.select("txn_id", "counterparty.*")
 
 
@@ -58,5 +60,5 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is derived from each transaction's date, description and amounts."""
     inputs = ("txn_date", "description", "debit", "credit")
     lines = read_ledger(spark, data_dir).select("txn_id", "account_id", *inputs)
-    records = enrich.enrich(lines, load_settings(spark, data_dir))
+    records = enrich.enrich(use_all_cores(lines), load_settings(spark, data_dir))
     return enrich.flatten_counterparty(records).drop(*inputs)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import audit, patterns, transfers
 from ledgermill.sources.config import load_settings
+from ledgermill.sources.scratch import stage
 from ledgermill.sources.tables import read_ledger
 
 
@@ -24,19 +25,20 @@ def keyword_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits paired with the credits that mirror them."""
-    return transfers.match_transfers(read_ledger(spark, data_dir))
+    return transfers.match_transfers(transfers.numbered_lines(read_ledger(spark, data_dir)))
 
 
 def income_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly credits, with real income apart from transfers and refunds."""
-    ledger = read_ledger(spark, data_dir)
-    return transfers.income_sources(ledger, transfers.match_transfers(ledger))
+    lines = stage(transfers.numbered_lines(read_ledger(spark, data_dir)))
+    return transfers.income_sources(lines, transfers.match_transfers(lines))
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that pass money among each other, such as households."""
     ledger = read_ledger(spark, data_dir)
-    return transfers.linked_accounts(ledger, transfers.match_transfers(ledger))
+    pairs = transfers.match_transfers(transfers.numbered_lines(ledger))
+    return transfers.linked_accounts(ledger, pairs)
 
 
 def detect_monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's expected spending per category in July, August and September 2025."""
-    return learning.forecast_spend(read_ledger(spark, data_dir), _CUTOFF, Warehouse.temporary(spark))
+    ledger = read_ledger(spark, data_dir)
+    return learning.forecast_spend(ledger, _CUTOFF, Warehouse.temporary(spark))
 
 
 def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import total
 from ledgermill.keys import STATEMENT
-from ledgermill.operators import corrections, parsing
+from ledgermill.operators import corrections
 from ledgermill.plans import maintenance, totals
 from ledgermill.relational import named, side_by_side
 from ledgermill.sources.config import load_ingest_rules, load_settings
-from ledgermill.sources.scratch import stage
 from ledgermill.sources.tables import read_ledger, read_table
 from ledgermill.sources.warehouse import Warehouse
 
@@ -38,7 +37,11 @@ def replace_reissued_statements(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse, lines = _with_ledger(spark, data_dir), _new_lines(spark, data_dir)
     before = warehouse.entries.read()
     maintenance.replace_statements(lines, warehouse)
-    content = {"line_count": F.count("*"), "debit_sum": total("debit"), "credit_sum": total("credit")}
+    content = {
+        "line_count": F.count("*"),
+        "debit_sum": total("debit"),
+        "credit_sum": total("credit"),
+    }
     statements = side_by_side(
         STATEMENT,
         before.groupBy(*STATEMENT).agg(F.count("*").alias("stored")),
@@ -97,5 +100,4 @@ def _with_ledger(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = load_ingest_rules(spark, data_dir)
-    judged = parsing.judge_rows(read_table(spark, data_dir, "raw_rows"), rules)
-    return stage(maintenance.label_lines(parsing.accepted_lines(judged), rules.settings))
+    return maintenance.prepare_lines(read_table(spark, data_dir, "raw_rows"), rules)

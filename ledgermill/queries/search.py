@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions import classify
-from ledgermill.operators import enrich, questions, requests, search, summaries
+from ledgermill.operators import enrich, requests, search, summaries
 from ledgermill.plans import outputs
 from ledgermill.relational import stack
 from ledgermill.sources.config import load_settings
-from ledgermill.sources.scratch import stage
 from ledgermill.sources.tables import read_ledger, read_table
 from ledgermill.sources.warehouse import Warehouse
 
@@ -108,7 +107,7 @@ def answer_expense_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
     today = ledger.agg(F.max("txn_date")).first()[0] or date.today()
     asked = read_table(spark, data_dir, "search_requests")
-    return questions.answer(stage(questions.interpret(asked, today)), ledger)
+    return outputs.answer_questions(asked, ledger, Warehouse.temporary(spark), today)
 
 
 def _answer_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -58,7 +58,7 @@ def financial_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's three largest income and expense categories with their trends."""
-    largest = trends.top_categories(trends.trend_profiles(_series(spark, data_dir)))
+    largest = trends.top_categories(_series(spark, data_dir))
     trend = ("total_amount", "average_monthly", "peak_month", "trend_direction", "growth_rate")
     return largest.select("account_id", "flow", "rank_no", "category", *trend)
 

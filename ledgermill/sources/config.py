@@ -7,7 +7,7 @@ behind a check of their size, and become literals in the plan, so rules apply wi
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import WHITE_SPACE, or_empty, strip
+from ledgermill.functions.text import or_empty, strip
 from ledgermill.rules import DEFAULT_LEDGER_NAME, HEADER_FIELDS, IngestRules, MailRoute, Settings
 from ledgermill.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def load_settings(spark: SparkSession, data_dir: str) -> Settings:
     table = read_table(spark, data_dir, "app_settings")
     rows = load_small(table.withColumn("entries", _entries()), "app_settings")
     values = {row.setting_name: row.setting_value for row in rows if row.setting_value is not None}
-    in_development = values.get("ENV", "").strip(WHITE_SPACE).lower() == "dev"
+    in_development = values.get("ENV", "").strip().lower() == "dev"
     name = values.get("COLLECTION_NAME", DEFAULT_LEDGER_NAME)
     return Settings(
         lists={row.setting_name: tuple(row.entries) for row in rows},

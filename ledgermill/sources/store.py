@@ -7,6 +7,7 @@ deleted. A table takes one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from ledgermill.relational import first_per_key, missing_from
 from ledgermill.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 _VERSION = "version"
 _CONTENTS_FILE = "_contents.json"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
@@ -44,6 +47,7 @@ class StoredTable:
         self._partition_by = partition_by
         self._format = file_format
         self._options = _JSON_OPTIONS if file_format == "json" else {}
+        self._seen_version = 0
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change this DataFrame."""
@@ -75,6 +79,10 @@ class StoredTable:
         folders = self._contents().folders
         self._publish(rows, [name for name in folders if not name.endswith(dropped)])
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small writes as one."""
+        self.replace(self.read())
+
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long")
         if not folders:
@@ -85,13 +93,14 @@ class StoredTable:
     def _publish(self, rows: DataFrame, kept: list[str], batch: str | None = None) -> None:
         rows = self._conform(rows)
         before = self._contents()
-        version = f"{_VERSION}={max(self._versions(), default=0) + 1}"
+        version = f"{_VERSION}={self._last_version() + 1}"
         after = _Contents(
             folders=kept + self._write(rows, version),
             batches=before.batches if batch is None else [*before.batches, batch],
         )
         if after != before:
             self.folder.write_text(f"{version}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
+            _log.info("Published %s/%s", self.folder.path, version)
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         path, column = f"{self.folder.path}/{version}", self._partition_by
@@ -113,12 +122,18 @@ class StoredTable:
                 raise TypeError(f"{self.folder.path}: {column.name} must be {wanted}, is {found}")
         return rows.select(*self.schema.names)
 
-    def _versions(self) -> list[int]:
-        names = (name.partition("=") for name in self.folder.names())
-        return [int(number) for prefix, _, number in names if prefix == _VERSION]
+    def _last_version(self) -> int:
+        """The highest version begun. The folder is listed once, as a stream's history gets long."""
+        if not self._seen_version:
+            names = (name.partition("=") for name in self.folder.names())
+            numbers = (int(number) for prefix, _, number in names if prefix == _VERSION)
+            self._seen_version = max(numbers, default=0)
+        while self.folder.holds(f"{_VERSION}={self._seen_version + 1}"):
+            self._seen_version += 1
+        return self._seen_version
 
     def _contents(self) -> _Contents:
-        for version in sorted(self._versions(), reverse=True):
+        for version in range(self._last_version(), 0, -1):
             name = f"{_VERSION}={version}/{_CONTENTS_FILE}"
             if self.folder.holds(name):
                 return _Contents(**json.loads(self.folder.read_text(name)))
@@ -156,4 +171,4 @@ class KeyedTable(StoredTable):
         """Insert or update rows, at most one for each key."""
         self.append(rows, batch)
         if len(self._contents().folders) >= self._max_layers:
-            self.replace(self.read())
+            self.compact()

@@ -68,8 +68,8 @@ class Warehouse:
     @cached_property
     def unlock_log(self) -> KeyedTable:
         """The latest attempt on each locked file, with its old and new name."""
-        schema = f"""{_UNLOCKED},
-            status string, password_no int, renamed string, body_sha256 string, name_clash boolean"""
+        schema = f"""{_UNLOCKED}, status string, password_no int,
+            renamed string, body_sha256 string, name_clash boolean"""
         return self._keyed("unlock_log", schema, "file_id", "account_id", "file_name")
 
     def ingest_target(self, settings: Settings) -> IngestTarget:
@@ -151,14 +151,11 @@ class Warehouse:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Store a result in place of the previous one of that name, and read it back."""
-        table = StoredTable(self.spark, self.result_path(name), rows.schema, partition_by, file_format)
+        path = f"{self.root}/results/{name}"
+        table = StoredTable(self.spark, path, rows.schema, partition_by, file_format)
         table.replace(rows)
         return table.read()
 
-    def result_path(self, name: str) -> str:
-        """Where a published result is kept."""
-        return f"{self.root}/results/{name}"
-
     def progress_path(self, stream_name: str) -> str:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/progress/{quote(stream_name, safe='')}"

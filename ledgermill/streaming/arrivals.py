@@ -63,7 +63,7 @@ def ingest_statements(
 
 
 def track_edits(edits: DataFrame, ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``winning_edits`` current. An edit must beat the stored winner, however late it comes."""
+    """Keep ``winning_edits`` current. An old edit that comes late loses to the stored one."""
 
     def merge(batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:

@@ -1,8 +1,8 @@
 """Aggregates of a ledger stream.
 
 Spark's state store counts each row exactly once, and there is no watermark because a statement may
-be any age. Each micro-batch upserts the full new value of the keys that it changed, so repeating the
-upsert is harmless.
+be any age. Each micro-batch upserts the full new value of the keys that it changed, so repeating
+the upsert is harmless.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,9 @@ def track_category_totals(entries: DataFrame, warehouse: Warehouse) -> DataStrea
     return for_each_batch(totals, warehouse.category_totals.upsert, progress).outputMode("update")
 
 
-def track_balances(entries: DataFrame, settings: Settings, warehouse: Warehouse) -> DataStreamWriter:
+def track_balances(
+    entries: DataFrame, settings: Settings, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep ``latest_balances`` current. The latest row is decided by its date, not its arrival."""
     bank = classify.bank_name("document_id", settings).alias("bank_name")
     latest = F.max(F.struct("txn_date", *POSITION, "txn_id", "balance"))

@@ -1,26 +1,42 @@
-"""Comparing results, and running SQL in DuckDB over the input tables."""
+"""Building small tables, comparing results, and running SQL in DuckDB over the input tables."""
 
 import math
 from collections.abc import Iterable, Mapping
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgermill.sources.tables import SCHEMAS
 
 Rows = list[dict]
 
 
-def rows_of(frame: DataFrame) -> Rows:
-    return frame.toArrow().to_pylist()
+def arrow_table(schema: str, rows: list) -> pa.Table:
+    """Rows given as tuples or as dicts; a dict may have other keys or lack some."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(rows, row_type))])
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
+    """A DataFrame with the given schema, or with that of the input table of this name."""
+    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+
+
+def pick(rows: Iterable[Mapping], *columns: str) -> Rows:
+    return [{name: row.get(name) for name in columns} for row in rows]
+
+
+def rows_of(result: DataFrame) -> Rows:
+    return result.toArrow().to_pylist()
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of all rows, in a fixed order."""
-    rows = frame.select(*columns).collect() if columns else frame.collect()
+    rows = result.select(*columns).collect() if columns else result.collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
@@ -31,12 +47,10 @@ def stored_rows(data_dir: str, table: str) -> Rows:
 def run_sql(sql: str, data_dir: str, **replacements: pa.Table) -> Rows:
     """Run SQL with each input table as a view; a replacement takes its table's place."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if table in replacements:
-                connection.register(table, replacements[table])
-            elif path.exists():
-                connection.register(table, pq.read_table(path))
+        for table in SCHEMAS.keys() - replacements.keys():
+            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        for name, rows in replacements.items():
+            connection.register(name, rows)
         result = connection.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
@@ -52,9 +66,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: Iterable[M
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan; after the frame has been collected, the plan that really ran."""
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result has been collected, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _sort_key(row: Mapping) -> list[str]:
