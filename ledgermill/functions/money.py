@@ -69,7 +69,7 @@ def divide_half_even(numerator: Column, denominator: Column, places: int) -> Col
     dividend, divisor = F.abs(numerator) * 10**places, F.abs(denominator)
     remainder = dividend % (divisor * 2)
     step = F.when(remainder * 2 <= divisor, 0).when(remainder * 2 < divisor * 3, 1).otherwise(2)
-    units = ((dividend - remainder) / divisor).cast("decimal(31,0)") + step
+    units = ((dividend - remainder) / divisor).cast("decimal(32,0)") + step
     unit = Decimal(1).scaleb(-places)
     return units * F.when((numerator < 0) == (denominator < 0), unit).otherwise(-unit)
 

@@ -46,7 +46,8 @@ _SLOTS = {
         "day_of_week": ("by day", "by weekday", "by day of the week"),
     },
     "period": {
-        "after": ("after", "since the end of"),
+        "after": ("after",),
+        "since the end": ("since the end of",),
         "since": ("since",),
         "until": ("until", "up to"),
         "before": ("before",),
@@ -156,6 +157,8 @@ def _days(today: date) -> Column:
     months = F.coalesce(F.col("month_count").try_cast("int"), in_words.cast("int"))
     periods = {
         "after": (F.date_add(last, 1), None),
+        # As in saved requests, a month ends on its 31st; a shorter month is over by then.
+        "since the end": (F.date_add(last, (F.day(last) < 31).cast("int")), None),
         "since": (first, F.when(is_range, last)),
         "until": (F.when(is_range, first), last),
         "before": (None, F.date_sub(first, 1)),

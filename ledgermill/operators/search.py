@@ -40,11 +40,11 @@ def find_in_range(
     by_month = "month_year" in ledger.columns
     if date_from is not None:
         nearest = _nearest_day(date_from)
-        ledger = ledger.where(day >= nearest if str(nearest) >= date_from else day > nearest)
+        ledger = ledger.where(day >= nearest if nearest >= date_from else day > nearest)
         ledger = ledger.where(F.col("month_year") >= date_from[:7]) if by_month else ledger
     if date_to is not None:
         nearest = _nearest_day(date_to)
-        ledger = ledger.where(day <= nearest if str(nearest) <= date_to else day < nearest)
+        ledger = ledger.where(day <= nearest if nearest <= date_to else day < nearest)
         ledger = ledger.where(F.col("month_year") <= date_to[:7]) if by_month else ledger
     if min_debit is not None:
         ledger = ledger.where(F.col("debit") >= min_debit)
@@ -81,13 +81,13 @@ def attach_related(
     return rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _nearest_day(bound: str) -> date:
+def _nearest_day(bound: str) -> str:
     """A real day such that no other real day sorts between it and the bound."""
     if not re.fullmatch(DATE_BOUND, bound):
         raise ValueError(f"A date bound must be written YYYY-MM-DD, not {bound!r}")
     year, month, day = map(int, bound.split("-"))
     if year == 0 or month == 0:
-        return date(max(year, 1), 1, 1)
-    if month > 12:
-        return date(year, 12, 31)
-    return date(year, month, min(max(day, 1), calendar.monthrange(year, month)[1]))
+        year, month, day = max(year, 1), 1, 1
+    elif month > 12:
+        month, day = 12, 31
+    return date(year, month, min(max(day, 1), calendar.monthrange(year, month)[1])).isoformat()

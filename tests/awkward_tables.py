@@ -52,7 +52,9 @@ LAYOUTS = {
             "serial": ["No"],
         }
     },
-    "SOUTH": {"header": {"date": ["Day 1"], "description": ["Text"], "debit": ["Out"], "credit": []}},
+    "SOUTH": {
+        "header": {"date": ["Day 1"], "description": ["Text"], "debit": ["Out"], "credit": []}
+    },
     "EAST": {"date_formats": []},
 }
 
@@ -214,11 +216,13 @@ def _ledger(chance: random.Random) -> list[dict]:
 
 def _statement_pages() -> list[list]:
     first = [["Your statement"], ["1-4-2025", "early", "1", "", "1"], None, [], [None, " \xa0"]]
-    first += [["No", "Date", "Txn(cid:9)Date:", "DETAILS\n", "Out", "Paid - In", "Balance (₹)", "?"]]
+    header = ["No", "Date", "Txn(cid:9)Date:", "DETAILS\n", "Out", "Paid - In", "Balance (₹)", "?"]
+    texts = (*DESCRIPTIONS, " a\nb ", None)
     body = [["1", "x", day, "text", "1", "", "1"] for day in DATE_CELLS]
     body += [["1", "x", "1-4-2025", "text", amount, "", "1"] for amount in AMOUNT_CELLS]
-    body += [["1", "x", "2-5-2025", text, "150", "", "1"] for text in (*DESCRIPTIONS, " a\nb ", None)]
-    return [first, body, [HEADER, ["1", "x", "1-4-2025"], ["1", "x", "1-4-2025", "short", "1"]]]
+    body += [["1", "x", "2-5-2025", text, "150", "", "1"] for text in texts]
+    last = [HEADER, ["1", "x", "1-4-2025"], ["1", "x", "1-4-2025", "short", "1"]]
+    return [[*first, header], body, last]
 
 
 def _raw_rows(chance: random.Random) -> list[tuple]:
@@ -238,7 +242,7 @@ def _files() -> list[tuple]:
     broken_pages = ["{", "", "[[1]]", '[[["a", 1]]]', '[[["\\ud800"]]]', "[]", "[[]]"]
     sound = statement("5", "5")
     files = [
-        (1, "unlocked", "northbank_full.v2.pdf", container([tables[0], *broken_pages, *tables[1:]])),
+        (1, "unlocked", "northbank.v2.pdf", container([tables[0], *broken_pages, *tables[1:]])),
         (1, "unlocked", "northbank_statement_april_2025.pdf", sound),
         (1, "unlocked", "north_cut.pdf", sound[:-6]),
         (1, "unlocked", "north_latin.pdf", b"%PDF-STMT\nopen\n" + zlib.compress(b"\xff")),
@@ -300,8 +304,9 @@ def _mime_mail() -> tuple[list[tuple], list[tuple]]:
     deep = part("a")
     for _ in range(150):
         deep = part("", deep)
+    branch = part("", part("missing", part("a")), part("bad"))
     payloads = [
-        payload("tree", part("", part("missing", part("a")), part("bad")), part("empty"), part("b")),
+        payload("tree", branch, part("empty"), part("b")),
         payload("tree", part("b")),
         payload("deep: 04/25", deep),
         payload("only the root"),
@@ -310,7 +315,8 @@ def _mime_mail() -> tuple[list[tuple], list[tuple]]:
         "[]",
         None,
     ]
-    messages = [(seq, 1, f"m{seq}", "post@north.example", text) for seq, text in enumerate(payloads)]
+    sender = "post@north.example"
+    messages = [(seq, 1, f"m{seq}", sender, text) for seq, text in enumerate(payloads)]
     contents = {
         "a": base64.urlsafe_b64encode(statement("11", password=" sésame")).decode(),
         "b": "-_-_\n",

@@ -224,7 +224,8 @@ def _parts(node: dict, depth: int = 1):
 
 
 def _mime(folder: str):
-    bodies = {tuple(row.values())[:3]: row["body_data"] for row in stored_rows(folder, "mail_bodies")}
+    body_rows = stored_rows(folder, "mail_bodies")
+    bodies = {tuple(row.values())[:3]: row["body_data"] for row in body_rows}
     for message in _distinct_messages(folder, "mail_mime"):
         try:
             root = dict(json.loads(message["payload"]))
@@ -327,8 +328,9 @@ def _renamed(file: dict, find_period) -> dict:
 
 
 def _unlocked(folder: str, files: Rows) -> Rows:
-    lists = dict(row.values() for row in stored_rows(folder, "account_passwords"))
-    return [file | _attempt(file, (lists.get(file["account_id"]) or "").split(",")) for file in files]
+    owners = stored_rows(folder, "account_passwords")
+    lists = {row["account_id"]: (row["pdf_passwords"] or "").split(",") for row in owners}
+    return [file | _attempt(file, lists.get(file["account_id"], [""])) for file in files]
 
 
 def _attempt(file: dict, passwords: list[str]) -> dict:

@@ -1,11 +1,13 @@
 """One Spark session for all tests, the shared tables, and a small set of awkward ones."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from ledgermill.session import build_session
 from ledgermill.sources.config import load_ingest_rules
+from ledgermill.sources.folders import Folder
 from ledgermill.sources.warehouse import Warehouse
 from tests import awkward_tables
 
@@ -46,3 +48,24 @@ def rules(spark, awkward_dir):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a job dies after writing a table's files, before it publishes them."""
+
+    @contextmanager
+    def stopping(table_name):
+        write_text = Folder.write_text
+
+        def write_or_stop(folder, name, text):
+            if folder.path.endswith(f"/{table_name}"):
+                raise OSError("stopped for the test")
+            write_text(folder, name, text)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "write_text", write_or_stop)
+            with pytest.raises(Exception, match="stopped for the test"):
+                yield
+
+    return stopping
