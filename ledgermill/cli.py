@@ -25,6 +25,8 @@ from ledgermill.sources.warehouse import Warehouse
 from ledgermill.streaming import arrivals, running_totals
 from ledgermill.streaming.inbox import drain, read_inbox
 
+_SHOWN_ROWS = 25
+
 
 class Run:
     """The options of one command, and the inputs that they name."""
@@ -55,7 +57,11 @@ class Run:
     def rules(self) -> IngestRules:
         """Settings and layouts, with the date formats that the settings list."""
         rules = config.load_ingest_rules(self.spark, self.options.data)
-        return dataclasses.replace(rules, date_formats=rules.settings.date_formats)
+        return dataclasses.replace(
+            rules,
+            date_formats=rules.settings.date_formats,
+            keep_broken_atm=getattr(self.options, "keep_broken_atm", False),
+        )
 
     @cached_property
     def routes(self) -> list[MailRoute]:
@@ -72,7 +78,8 @@ def download(run: Run) -> None:
     """Land the statement attachments of the mail exports."""
     existing = files.in_folder(run.table("statement_files"), files.LOCKED)
     messages = read_mail(run.spark, run.options.data)
-    acquire.download_attachments(messages, run.routes, run.warehouse, existing)
+    only_pdfs = run.options.only_pdfs
+    acquire.download_attachments(messages, run.routes, run.warehouse, existing, only_pdfs)
     run.warehouse.skipped_attachments.read().groupBy("problem").count().show()
 
 
@@ -152,10 +159,14 @@ def learn(run: Run) -> None:
     cutoff = run.options.today or date.today()
     if run.options.model == "categories":
         learning.suggest_categories(run.ledger(), cutoff, run.warehouse)
+        summary = "suggestion_accuracy"
     elif run.options.model == "forecast":
         learning.forecast_spend(run.ledger(), cutoff, run.warehouse)
+        summary = "forecast_error"
     else:
         learning.segment_accounts(run.ledger(), run.warehouse)
+        summary = "segment_profiles"
+    run.warehouse.result(summary).show(_SHOWN_ROWS, truncate=False)
 
 
 def stream(run: Run) -> None:
@@ -170,7 +181,7 @@ def stream(run: Run) -> None:
 def query(run: Run) -> None:
     """Run a ready-made query on the input tables, publish its result and show the first rows."""
     result = all_queries()[run.options.name](run.spark, run.options.data)
-    run.warehouse.publish(run.options.name, result).show(truncate=40)
+    run.warehouse.publish(run.options.name, result).show(_SHOWN_ROWS, truncate=40)
 
 
 def _new_lines(run: Run) -> DataFrame:
@@ -218,6 +229,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder for the stored tables and results"},
     "--bank": {"default": config.ALL_BANKS, "help": "one bank of the mail routes, or all"},
     "--pdf": {"action": "store_true", "help": "the statement files are real PDFs"},
+    "--only-pdfs": {"action": "store_true", "help": "skip logos and other attached files"},
+    "--keep-broken-atm": {"action": "store_true", "help": "accept withdrawals that lack fields"},
     "--source": {
         "default": "warehouse",
         "help": "warehouse (the unlocked files), files, cells, or a root of drop folders",
@@ -239,10 +252,10 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
-    "download": (download, ["--bank"]),
+    "download": (download, ["--bank", "--only-pdfs"]),
     "unlock": (unlock, ["--pdf"]),
-    "ingest": (ingest_statements, ["--source", "--pdf"]),
-    "run": (mail_to_ledger, ["--bank", "--pdf"]),
+    "ingest": (ingest_statements, ["--source", "--pdf", "--keep-broken-atm"]),
+    "run": (mail_to_ledger, ["--bank", "--pdf", "--keep-broken-atm"]),
     "report": (report, ["--ledger", "--from", "--to", "--run-time"]),
     "answer": (answer, ["kind", "--ledger", "--today"]),
     "export": (export, ["--ledger"]),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.money import ratio, total
 from ledgermill.functions.text import literal
 from ledgermill.relational import named
+from ledgermill.sources.config import load_small
 from ledgermill.sources.scratch import Scratch
 
 
@@ -30,7 +31,8 @@ def segment_accounts(ledger: DataFrame, count: int = 5, starts: int = 4) -> Segm
     """
     scratch = Scratch(ledger.sparkSession)
     debits = ledger.where("debit > 0")
-    categories = sorted(row.category for row in debits.select("category").distinct().collect())
+    labels = load_small(debits.select("category").distinct(), "The list of categories")
+    categories = sorted(row.category for row in labels)
     profiles = scratch.stage(_profiles(debits, categories))
     members = _cluster(profiles, count, starts) if categories else _one_segment(profiles)
 
@@ -55,9 +57,10 @@ def _profiles(debits: DataFrame, categories: list[str]) -> DataFrame:
         .groupBy("account_id")
         .agg(*named(total_spent=total("spent"), spent=spent))
     )
+    # Whole cents are exact as doubles, so equal fractions give identical profiles.
+    by_name, all_cents = F.col("spent"), F.col("total_spent") * 100
     profile = F.transform(
-        literal(categories),
-        lambda name: F.coalesce(ratio(F.col("spent")[name], F.col("total_spent")), F.lit(0.0)),
+        literal(categories), lambda name: ratio(F.zeroifnull(by_name[name]) * 100, all_cents)
     )
     return accounts.select("account_id", "total_spent", profile.alias("profile"))
 

@@ -40,7 +40,7 @@ def check_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     edited = ledger.join(edits.select("txn_id").distinct(), "txn_id", "left_semi")
     known = edited.select("txn_id", F.lit(True).alias("is_known"))
     reasons = ((F.isnull("label"), "unknown_label"), (F.isnull("is_known"), "unknown_transaction"))
-    checked = label_edits(edits).join(known, "txn_id", "left")
+    checked = splittable_join(label_edits(edits), known, ["txn_id"], "left")
     return checked.withColumn("reason", first_match(reasons)).drop("is_known")
 
 

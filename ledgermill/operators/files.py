@@ -48,11 +48,16 @@ def with_content_summary(files: DataFrame) -> DataFrame:
         {
             "size_bytes": F.octet_length("file_bytes").cast("bigint"),
             "content_sha256": F.sha2("file_bytes", 256),
-            "is_pdf": F.startswith("file_bytes", F.lit(b"%PDF")),
+            "is_pdf": is_pdf(),
         }
     )
 
 
+def is_pdf() -> Column:
+    """Whether ``file_bytes`` starts with the PDF signature."""
+    return F.startswith("file_bytes", F.lit(b"%PDF"))
+
+
 def with_standard_names(
     files: DataFrame, rule: Callable[[Column], Column] = file_names.standard_name
 ) -> DataFrame:

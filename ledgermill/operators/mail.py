@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import file_names
 from ledgermill.functions.text import decode_base64, or_empty
 from ledgermill.operators import mime
+from ledgermill.operators.files import is_pdf
 from ledgermill.relational import missing_from, splittable_join
 from ledgermill.rules import MailRoute
 from ledgermill.sources.tables import Mail
@@ -58,6 +59,11 @@ def statement_attachments(mail: Mail, routes: Sequence[MailRoute]) -> DataFrame:
     return flat.select(*columns).unionByName(nested.select(*columns))
 
 
+def refuse_other_files(attachments: DataFrame) -> DataFrame:
+    """Give a ``problem`` to all but PDFs, so that a logo cannot take a statement's name."""
+    return attachments.withColumn("problem", F.coalesce("problem", F.when(~is_pdf(), "not_pdf")))
+
+
 def claim_file_names(attachments: DataFrame, taken_names: DataFrame) -> DataFrame:
     """Give each free name to its first decoded attachment; all others get a ``problem``.
 

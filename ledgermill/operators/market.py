@@ -12,7 +12,9 @@ from ledgermill.sources.scratch import stage
 
 # Shorter names differ in one letter too often by chance to be taken for misspellings.
 MIN_ALIAS_LENGTH = 8
+
 _DIGEST_LENGTH = 64
+_BLOCK_LENGTH = 512
 
 
 def leaderboard(visits: DataFrame, count: int = 10) -> DataFrame:
@@ -68,14 +70,15 @@ def uncategorized_merchants(visits: DataFrame, settings: Settings) -> DataFrame:
 def alias_groups(visits: DataFrame, min_length: int = MIN_ALIAS_LENGTH) -> DataFrame:
     """Group names that a chain of one-character edits connects, under the most frequent of them."""
     figures = named(transaction_count=F.count("*"), spent=F.sum("debit"))
-    names = stage(visits.groupBy("merchant_name").agg(*figures))
-    grouped = with_components(names, "merchant_name", _one_edit_links(names, min_length))
+    names = visits.groupBy("merchant_name").agg(*figures)
+    names = stage(names.withColumn("node", _short_key(F.col("merchant_name"))))
+    grouped = with_components(names, "node", _one_edit_links(names, min_length))
     most_frequent = F.struct(-F.col("transaction_count"), "merchant_name")
     groups = grouped.groupBy("component").agg(
         F.min_by("merchant_name", most_frequent).alias("canonical_name"),
         *named(group_size=F.count("*"), group_spent=total("spent")),
     )
-    return splittable_join(grouped, groups, ["component"]).drop("component", "spent")
+    return splittable_join(grouped, groups, ["component"]).drop("component", "node", "spent")
 
 
 def _previous_ranks(merchants: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -105,18 +108,24 @@ def _one_edit_links(names: DataFrame, min_length: int) -> DataFrame:
     pattern's first name connects them all. A pattern has at most one name per character of the
     alphabet, so no group of the window can grow with the data.
     """
-    name, place = F.col("merchant_name"), F.col("place")
-    patterns = (
-        names.where(F.length(name) >= min_length)
-        .select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("place"))
+    # A long name is cut into blocks first, and all outside the blank's block becomes one digest.
+    # Otherwise the work would be the square of its length.
+    blocks = (
+        names.where(F.length("merchant_name") >= min_length)
         .withColumn("covered", F.explode(F.lit([0, 1])))
-        .where(place + F.col("covered") <= F.length(name))
-        .select(name, place, _short_key(F.overlay(name, F.lit(""), place + 1, "covered")))
+        .withColumn("last_place", F.expr("length(merchant_name) - covered"))
+        .withColumn("start", F.expr(f"explode(sequence(0, last_place, {_BLOCK_LENGTH}))"))
+        .withColumn("width", F.col("covered") + (_BLOCK_LENGTH - 1))
+        .withColumn("inside", F.expr("substring(merchant_name, start + 1, width)"))
+        .withColumn("outside", _short_key(F.expr("overlay(merchant_name, '', start + 1, width)")))
     )
-    first = F.min(name).over(Window.partitionBy("place", "rest"))
-    return patterns.select(name.alias("node"), first.alias("neighbour"))
+    places = F.expr(f"sequence(start, least(last_place, start + {_BLOCK_LENGTH - 1}))")
+    rest = _short_key(F.expr("overlay(inside, '', place - start + 1, covered)"))
+    patterns = blocks.withColumn("place", F.explode(places)).withColumn("rest", rest)
+    first = F.min("node").over(Window.partitionBy("place", "outside", "rest"))
+    return patterns.select("node", first.alias("neighbour"))
 
 
 def _short_key(text: Column) -> Column:
-    """The text, or its digest if that is shorter, so a long name does not shuffle its square."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256)).alias("rest")
+    """The text, or its digest if that is shorter."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))

@@ -17,9 +17,9 @@ from ledgermill.sources.scratch import stage
 MAX_LIST_ROWS = 100_000
 MEDIAN = "decimal(19,3)"
 
-# Bands grow with the logarithm of the amount, so there are fewer than 340,000 in all, and each
-# spans a four-thousandth of its value.
-_BANDS_PER_LOG_UNIT = 4096
+# Bands grow with the logarithm of the amount, so there are fewer than 90,000 in all, and each
+# spans a thousandth of its value.
+_BANDS_PER_LOG_UNIT = 1024
 
 
 def aggregate_with_medians(

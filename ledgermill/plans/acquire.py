@@ -18,16 +18,19 @@ def download_attachments(
     routes: Sequence[MailRoute],
     warehouse: Warehouse,
     existing: DataFrame | None = None,
+    only_pdfs: bool = False,
 ) -> None:
     """Land the routed attachments, once for each account and file name.
 
     Names that were landed before or are in ``existing`` are skipped. Skipped and undecodable
     attachments go to ``skipped_attachments``. Nothing is overwritten, and a rerun adds nothing.
+    A message's first attachment gets the name whatever it contains, unless ``only_pdfs`` is set.
     """
     landed = warehouse.landed_files.read()
     taken = [names.select(*mail.LANDED_FILE) for names in (landed, existing) if names is not None]
+    found = mail.statement_attachments(messages, routes)
     with Scratch(warehouse.spark) as scratch:
-        attachments = scratch.stage(mail.statement_attachments(messages, routes))
+        attachments = scratch.stage(mail.refuse_other_files(found) if only_pdfs else found)
         unseen = missing_from(landed, attachments.drop("file_bytes"), mail.ATTACHMENT)
         claims = scratch.stage(mail.claim_file_names(unseen, stack(*taken)))
         losers, winners = claims.where("problem IS NOT NULL"), claims.where("problem IS NULL")

@@ -110,11 +110,13 @@ class IngestRules:
     """All that is needed to read statements.
 
     ``layouts`` maps a bank's layout key to its fields, and each field to lower-case header aliases.
+    ``keep_broken_atm`` accepts a cash withdrawal that lacks fields, without a counterparty.
     """
 
     settings: Settings
     layouts: Mapping[str, Mapping[str, Sequence[str]]]
     date_formats: Sequence[str] = STANDARD_DATE_FORMATS
+    keep_broken_atm: bool = False
 
 
 class MailRoute(NamedTuple):

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not optimize longer methods, so Spark should split them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One ingest batch generates more classes than the default cache holds for the next batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Months never close, so streaming state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

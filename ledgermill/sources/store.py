@@ -28,6 +28,7 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNu
 class _Contents(NamedTuple):
     folders: list[str]
     batches: list[str]
+    layout: dict
 
 
 class StoredTable:
@@ -49,6 +50,15 @@ class StoredTable:
         self._options = _JSON_OPTIONS if file_format == "json" else {}
         self._seen_version = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """A table that has been written before, with the layout that its writer declared."""
+        layout = cls(spark, path, StructType())._contents().layout
+        if not layout:
+            raise FileNotFoundError(f"Nothing has been published at {path}")
+        schema = StructType.fromJson(layout["schema"])
+        return cls(spark, path, schema, layout["partition_by"], layout["format"])
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change this DataFrame."""
         return self._scan(self._contents().folders).select(*self.schema.names)
@@ -97,10 +107,14 @@ class StoredTable:
         after = _Contents(
             folders=kept + self._write(rows, version),
             batches=before.batches if batch is None else [*before.batches, batch],
+            layout={
+                "format": self._format,
+                "partition_by": self._partition_by,
+                "schema": self.schema.jsonValue(),
+            },
         )
-        if after != before:
-            self.folder.write_text(f"{version}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
-            _log.info("Published %s/%s", self.folder.path, version)
+        self.folder.write_text(f"{version}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
+        _log.info("Published %s/%s", self.folder.path, version)
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         path, column = f"{self.folder.path}/{version}", self._partition_by
@@ -137,7 +151,7 @@ class StoredTable:
             name = f"{_VERSION}={version}/{_CONTENTS_FILE}"
             if self.folder.holds(name):
                 return _Contents(**json.loads(self.folder.read_text(name)))
-        return _Contents([], [])
+        return _Contents([], [], {})
 
 
 class KeyedTable(StoredTable):

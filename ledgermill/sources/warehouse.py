@@ -151,15 +151,22 @@ class Warehouse:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Store a result in place of the previous one of that name, and read it back."""
-        path = f"{self.root}/results/{name}"
+        path = self._result_path(name)
         table = StoredTable(self.spark, path, rows.schema, partition_by, file_format)
         table.replace(rows)
         return table.read()
 
+    def result(self, name: str) -> DataFrame:
+        """The result that was last published under this name."""
+        return StoredTable.open(self.spark, self._result_path(name)).read()
+
     def progress_path(self, stream_name: str) -> str:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/progress/{quote(stream_name, safe='')}"
 
+    def _result_path(self, name: str) -> str:
+        return f"{self.root}/results/{name}"
+
     def _table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 

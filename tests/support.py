@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgermill.sources.tables import SCHEMAS
-from ledgermill.sources.warehouse import Warehouse
 
 Rows = list[dict]
 
@@ -45,11 +44,6 @@ def stored_rows(data_dir: str, table: str) -> Rows:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def published(warehouse: Warehouse, name: str) -> DataFrame:
-    """A result that a job has published once, read as plain Parquet."""
-    return warehouse.spark.read.parquet(f"{warehouse.root}/results/{name}").drop("version")
-
-
 def run_sql(sql: str, data_dir: str, **replacements: pa.Table) -> Rows:
     """Run SQL with each input table as a view; a replacement takes its table's place."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 """Download, unlock and ingest: what they set aside, and that they can be stopped and repeated."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,15 @@ def test_workflow_survives_a_stop_in_every_stage(spark, awkward_dir, rules, ware
     }
 
 
+def test_a_logo_need_not_take_the_name_of_a_statement(spark, awkward_dir, warehouse):
+    messages, routes = read_mail(spark, awkward_dir), load_routes(spark, awkward_dir, "east")
+    acquire.download_attachments(messages, routes, warehouse, only_pdfs=True)
+    tables = (warehouse.landed_files, warehouse.skipped_attachments)
+    landed, skipped = (table.read().where("file_name LIKE '%logo%'") for table in tables)
+    assert tuples(landed, "attachment_no") == [(2,)]
+    assert tuples(skipped, "attachment_no", "problem") == [(1, "not_pdf")]
+
+
 def test_unlock_retries_failures_and_stores_no_password(spark, warehouse):
     # The passwords are made up for the test.
     locked = statement_files(
@@ -77,6 +87,14 @@ def test_cell_rows_are_counted_and_ingested_once(spark, rules, warehouse):
         ]
 
 
+def test_a_withdrawal_that_lacks_fields_can_be_kept(spark, rules, warehouse):
+    page = [HEADER, ["1-4-2025", "ATM-CASH", "1", "", "3"]]
+    rows = frame(spark, "raw_rows", cell_rows("north", page))
+    ingest.ingest_cell_rows(rows, replace(rules, keep_broken_atm=True), warehouse)
+    stored = ingest.read_as_ledger(warehouse, rules.settings)
+    assert tuples(stored, "payment_method", "counterparty") == [("ATM", None)]
+
+
 def test_conflicting_cells_stop_the_batch_before_anything_is_stored(spark, rules, warehouse):
     rows = cell_rows("north", [HEADER, LINE]) + cell_rows("north", [HEADER, [*LINE, "more"]])
     with pytest.raises(ValueError, match="2 positions gave 3 rows"):

@@ -14,7 +14,7 @@ from ledgermill.queries.catalog import sql_for
 from ledgermill.queries.merchants import approx_distinct_merchants
 from ledgermill.queries.summaries import approx_debit_quantiles
 from tests.awkward_tables import entry
-from tests.support import frame, published, rows_of, run_sql, stored_rows, tuples
+from tests.support import frame, rows_of, run_sql, stored_rows, tuples
 
 CUTOFF = date(2025, 7, 1)
 
@@ -74,7 +74,7 @@ def test_the_saved_model_scores_any_text_and_ignores_later_labels(spark, warehou
     found = categories.suggest(frame(spark, "ledger_entries", later), model)
     suggested = [category for _, category in tuples(found, "txn_id", "suggested_category")]
     assert suggested == ["GROCERY", "GROCERY", "RENT"]
-    accuracy = published(warehouse, "suggestion_accuracy")
+    accuracy = warehouse.result("suggestion_accuracy")
     assert tuples(accuracy) == [("SALARY", 10, 0, 0), (None, 10, 0, 0)]
 
 
@@ -103,7 +103,7 @@ def test_forecasts_need_three_months_and_never_look_ahead(spark, warehouse):
     ]
     forecasts = learning.forecast_spend(frame(spark, "ledger_entries", rows), CUTOFF, warehouse)
     assert tuples(forecasts) == [(1, "RENT", f"2025-0{month}", 3, 0, 10) for month in (7, 8, 9)]
-    errors = published(warehouse, "forecast_error").where("category IS NULL")
+    errors = warehouse.result("forecast_error").where("category IS NULL")
     assert tuples(errors, "forecast_count", "forecast_error", "last_month_error") == [(1, 490, 500)]
 
 

@@ -11,7 +11,7 @@ from ledgermill.plans import outputs
 from ledgermill.queries.catalog import sql_for
 from ledgermill.queries.search import answer_expense_questions
 from tests.awkward_tables import entry
-from tests.support import frame, published, rows_of, run_sql, stored_rows, tuples
+from tests.support import frame, rows_of, run_sql, stored_rows, tuples
 
 TODAY = date(2025, 5, 20)
 
@@ -32,7 +32,9 @@ def test_conditions(spark):
         "from ₹2024.5 up, ever": (None, None, None, Decimal("2024.5")),
         "at least 5 up to 15 July 2025": (None, "2025-07-15", None, 5),
         "the six months to February 2024": ("2023-09-01", "2024-02-29", None, None),
-        "since the end of December 2024": ("2025-01-01", None, None, None),
+        "since the end of December 2024": ("2024-12-31", None, None, None),
+        "since the end of February 2025": ("2025-03-01", None, None, None),
+        "after December 2024": ("2025-01-01", None, None, None),
         "Food_Delivery in the last 3 months": ("2025-02-21", "2025-05-20", "FOOD_DELIVERY", None),
         "before 2025": (None, "2024-12-31", None, None),
     }
@@ -63,7 +65,7 @@ def test_answers(spark, warehouse):
     ledger = frame(spark, "ledger_entries", rows)
     answers = outputs.answer_questions(asked(spark, expected), ledger, warehouse, TODAY)
     assert dict(answers.select("question", "answer").collect()) == expected
-    assert tuples(published(warehouse, "question_listings"), "request_id", "txn_id") == [(2, 2)]
+    assert tuples(warehouse.result("question_listings"), "request_id", "txn_id") == [(2, 2)]
 
 
 def test_the_text_alone_finds_what_the_saved_criteria_find(spark, shared_dir):

@@ -14,7 +14,7 @@ from ledgermill.queries.summaries import spending_report
 from ledgermill.sources.tables import read_ledger, read_table
 from tests.awkward_tables import entry
 from tests.brute_force import over_entries
-from tests.support import assert_same_rows, frame, pick, published, rows_of, stored_rows, tuples
+from tests.support import assert_same_rows, frame, pick, rows_of, stored_rows, tuples
 
 SECTIONS = (
     "overview_stats", "period_summary", "weekday_analysis", "category_breakdown", "top_expenses",
@@ -105,13 +105,15 @@ def test_whole_book_worked_out_by_hand(spark, rules):
 def test_a_new_export_takes_the_place_of_the_old(spark, warehouse):
     for row in (entry(1, "2025-01-01"), entry(2, "2025-02-01")):
         exports = outputs.export_json(frame(spark, "ledger_entries", [row]), warehouse)
-    assert [tuples(rows, "txn_id") for rows in exports.values()] == [[(2,)], [(2,)]]
+    for kind, rows in exports.items():
+        assert tuples(rows, "txn_id") == [(2,)]
+        assert tuples(warehouse.result(f"{kind}_export")) == tuples(rows)
 
 
 def test_refused_requests_are_published_with_reasons(spark, awkward_dir, warehouse):
     saved = read_table(spark, awkward_dir, "search_requests")
     outputs.answer_requests(saved, "aggregate", read_ledger(spark, awkward_dir), warehouse)
-    refused = published(warehouse, "refused_aggregate_requests")
+    refused = warehouse.result("refused_aggregate_requests")
     assert {reason for (reason,) in tuples(refused, "refusal")} == {
         "unknown_kind",
         "bad_date_from",

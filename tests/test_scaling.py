@@ -4,12 +4,12 @@ import random
 import statistics
 from collections import defaultdict
 from decimal import Decimal
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.operators import enrich, parsing, requests, search, summaries, trends
+from ledgermill.operators import enrich, market, parsing, requests, search, summaries, trends
 from ledgermill.operators.components import with_components
 from ledgermill.operators.medians import aggregate_with_medians
 from ledgermill.plans import maintenance
@@ -66,6 +66,18 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert set(map(frozenset, found.values())) == set(connected_groups(range(1200), links).values())
 
 
+def test_long_names_are_linked_wherever_the_edit_lies(spark):
+    chance, names = random.Random(5), {}
+    for length, place in product((511, 512, 513, 1025), (0, 510, 511, 512, 1024)):
+        base = "".join(chance.choices("abé", k=length))
+        head, tail = base[:place], base[place:]
+        edited = {f"{head}X{tail}", f"{head}Y{tail[1:]}", head + tail[1:]} - {base}
+        names |= {base: base, f"ZZ{base}Z": f"ZZ{base}Z", chance.choice(sorted(edited)): base}
+    rows = [(name, Decimal(1)) for name in (*names, *names.values())]
+    groups = market.alias_groups(frame(spark, "merchant_name string, debit decimal(18,2)", rows))
+    assert dict(tuples(groups, "merchant_name", "canonical_name")) == names
+
+
 def test_requests_with_very_many_minimums_stay_exact(spark, awkward_dir):
     common = {"account_id": 1, "request_kind": "aggregate"}
     rows = [common | {"request_id": n, "criteria": {"min_debit": Decimal(n)}} for n in range(200)]
