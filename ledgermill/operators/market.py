@@ -87,10 +87,8 @@ def _previous_ranks(merchants: DataFrame, leaders: DataFrame) -> DataFrame:
         F.add_months("month", 1).alias("month"), "merchant_name", standing.alias("standing")
     )
     # Both broadcasts hold a few rows per calendar month, whatever the size of the ledger.
-    marks = (
-        earlier.join(F.broadcast(leaders), ["month", "merchant_name"], "left_semi")
-        .withColumnRenamed("standing", "mark")
-    )
+    leaders_before = earlier.join(F.broadcast(leaders), ["month", "merchant_name"], "left_semi")
+    marks = leaders_before.withColumnRenamed("standing", "mark")
     return (
         earlier.drop("merchant_name")
         .join(F.broadcast(marks), "month")

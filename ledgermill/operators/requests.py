@@ -1,4 +1,4 @@
-"""Owners' saved searches, all answered in one pass over the ledger.
+"""Owners' saved searches, all answered together by one join with the ledger.
 
 A request meets only the months of its account that its dates touch: it is copied to each of them
 and joined on account and month. That spreads a large account over many tasks, and spares a narrow
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgermill.functions import dates
 from ledgermill.functions.money import AMOUNT, ratio, total
 from ledgermill.functions.text import first_match, matches_wholly
+from ledgermill.keys import ACCOUNT
 from ledgermill.operators.search import DATE_BOUND
-from ledgermill.relational import named
+from ledgermill.relational import named, prefilter
 
 FIND = "find"
 AGGREGATE = "aggregate"
@@ -44,7 +45,8 @@ def accepted(checked: DataFrame, kind: str) -> DataFrame:
 def find_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row for each request and ledger row that meets all of its criteria."""
     values = ("txn_date", "description", "debit", "credit", "category")
-    return _matches(requests, ledger).select("request_id", "txn_id", "account_id", *values)
+    found = _matches(requests, prefilter(ledger, requests, ACCOUNT))
+    return found.select("request_id", "txn_id", "account_id", *values)
 
 
 def aggregate_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -53,9 +55,11 @@ def aggregate_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     The ledger is first summed as far as no request can tell its rows apart, so the many requests
     of a large account meet its daily subtotals instead of its rows.
     """
-    subtotals = ledger.groupBy(
-        "account_id", "txn_date", "category", _threshold_reached(requests).alias("level")
-    ).agg(*named(row_count=F.count("*"), debit_sum=F.sum("debit"), credit_sum=F.sum("credit")))
+    subtotals = (
+        prefilter(ledger, requests, ACCOUNT)
+        .groupBy("account_id", "txn_date", "category", _threshold_reached(requests).alias("level"))
+        .agg(*named(row_count=F.count("*"), debit_sum=F.sum("debit"), credit_sum=F.sum("credit")))
+    )
     field = F.col("group_field")
     group_value = (
         F.when(field == "category", F.col("category"))

@@ -50,7 +50,8 @@ def unlock_statements(
     ``existing`` holds names that the accounts' unlocked folders already have. Files that opened in
     an earlier run are left alone; those that failed are tried again, since passwords change.
     """
-    done = warehouse.unlock_log.read().where("document_id IS NOT NULL")
+    logged = warehouse.unlock_log.read(only=locked.select("account_id"))
+    done = logged.where("document_id IS NOT NULL")
     earlier = done.selectExpr("account_id", "new_name AS file_name")
     taken = earlier if existing is None else stack(earlier, existing.select(*earlier.columns))
     with Scratch(warehouse.spark) as scratch:

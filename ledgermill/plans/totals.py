@@ -19,7 +19,7 @@ def merge_batch(entries: DataFrame, batch_no: int, warehouse: Warehouse) -> bool
     if table.has_batch(str(batch_no)):
         return False
     added = monthly_totals(entries).withColumn("last_batch", F.lit(batch_no))
-    stored = table.read().join(entries.select("account_id").distinct(), "account_id", "left_semi")
+    stored = table.read(only=entries.select("account_id"))
     figures = named(
         transaction_count=F.sum("transaction_count"),
         debit_sum=total("debit_sum"),

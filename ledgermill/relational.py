@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
@@ -50,6 +52,20 @@ def missing_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return batch.join(known, list(key), "left_anti")
 
 
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Spare a later join the rows whose key is not wanted, where that takes no shuffle.
+
+    The wanted keys are counted at once. Up to ``max_keys`` are broadcast as eight-byte hashes;
+    with more, all rows stay. Either way the later join decides the result.
+    """
+    hashes = wanted.select(F.xxhash64(*key).alias("_wanted")).distinct()
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without computing them again.
 

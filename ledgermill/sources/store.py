@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.relational import first_per_key, missing_from
+from ledgermill.relational import first_per_key, missing_from, splittable_join
 from ledgermill.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
@@ -173,10 +173,16 @@ class KeyedTable(StoredTable):
         self.key = key
         self._max_layers = max_layers
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or only of those that match a row of ``only``.
+
+        ``only`` holds some or all of the key's columns. It is applied before the layers are merged,
+        so that a small batch does not shuffle the whole table.
+        """
         folders = self._contents().folders
         rows = self._scan(folders)
+        if only is not None:
+            rows = splittable_join(rows, only.distinct(), only.columns, "left_semi")
         if len(folders) > 1:
             rows = first_per_key(rows, self.key, [F.desc(_VERSION)])
         return rows.select(*self.schema.names)

@@ -15,7 +15,7 @@ from ledgermill.operators import corrections, files
 from ledgermill.operators.mail import FLAT, MIME
 from ledgermill.plans.acquire import download_attachments
 from ledgermill.plans.ingest import ingest_files
-from ledgermill.relational import stack
+from ledgermill.relational import prefilter, stack
 from ledgermill.rules import IngestRules, MailRoute
 from ledgermill.sources.formats import CONTAINER, StatementFormat
 from ledgermill.sources.scratch import Scratch
@@ -40,7 +40,8 @@ def land_attachments(
             batch.where(F.col("export") == provider).select(*stream.columns)
             for provider, stream in streams.items()
         )
-        download_attachments(Mail(flat, mime, messages.bodies), routes, warehouse, existing)
+        bodies = prefilter(messages.bodies, mime, ["account_id", "message_id"])
+        download_attachments(Mail(flat, mime, bodies), routes, warehouse, existing)
 
     streams = {FLAT: messages.flat, MIME: messages.mime}
     both = stack(*(rows.withColumn("export", F.lit(name)) for name, rows in streams.items()))
@@ -70,8 +71,7 @@ def track_edits(edits: DataFrame, ledger: DataFrame, warehouse: Warehouse) -> Da
             checked = scratch.stage(corrections.check_edits(batch, ledger))
             warehouse.rejected_edits.append_new(checked.where("reason IS NOT NULL"), ["edit_id"])
             valid = checked.where("reason IS NULL")
-            edited = valid.select("txn_id").distinct()
-            holders = warehouse.winning_edits.read().join(edited, "txn_id", "left_semi")
+            holders = warehouse.winning_edits.read(only=valid.select("txn_id"))
             warehouse.winning_edits.upsert(corrections.winning_edits(stack(holders, valid)))
 
     return for_each_batch(edits, merge, warehouse.progress_path("edits"))

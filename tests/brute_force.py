@@ -113,13 +113,16 @@ def ingest_stats(folder: str) -> Rows:
 
 
 def stream_statement_ingest(folder: str) -> Rows:
-    sql = """
-        SELECT account_id, document_id, bank_name, count(*) AS transaction_count,
-               sum(debit) AS debit_sum, sum(credit) AS credit_sum,
-               min(txn_date) AS first_date, max(txn_date) AS last_date,
-               count(*) FILTER (transaction_category = 'OTHER') AS uncategorized_count
-        FROM lines GROUP BY ALL"""
-    return run_sql(sql, folder, lines=pa.Table.from_pylist(ingest_statement_files(folder)))
+    groups = _totals(ingest_statement_files(folder), "account_id", "document_id", "bank_name")
+    return [
+        {
+            **totals,
+            "first_date": min(line["txn_date"] for line in lines),
+            "last_date": max(line["txn_date"] for line in lines),
+            "uncategorized_count": sum(line["transaction_category"] == "OTHER" for line in lines),
+        }
+        for totals, lines in groups
+    ]
 
 
 def mail_to_ledger(folder: str) -> Rows:
@@ -129,12 +132,11 @@ def mail_to_ledger(folder: str) -> Rows:
         if "new_name" in file
         for row in _cells(file | {"document_id": f"{file['new_name'][:-4]}_{number}"})
     ]
-    sql = """
-        SELECT account_id, bank_name, month_year, transaction_category,
-               count(DISTINCT document_id) AS statement_count, count(*) AS transaction_count,
-               sum(debit) AS debit_sum, sum(credit) AS credit_sum
-        FROM lines GROUP BY ALL"""
-    return run_sql(sql, folder, lines=pa.Table.from_pylist(_ingested(folder, rows)))
+    keys = ("account_id", "bank_name", "month_year", "transaction_category")
+    return [
+        totals | {"statement_count": len({line["document_id"] for line in lines})}
+        for totals, lines in _totals(_ingested(folder, rows), *keys)
+    ]
 
 
 def category_trends_all_accounts(folder: str) -> Rows:
@@ -177,6 +179,15 @@ def connected_groups(nodes, links) -> dict:
     return groups
 
 
+def _totals(all_lines: Rows, *keys: str):
+    groups = defaultdict(list)
+    for line in all_lines:
+        groups[tuple(line[key] for key in keys)].append(line)
+    for values, lines in groups.items():
+        sums = {f"{side}_sum": sum(line[side] for line in lines) for side in ("debit", "credit")}
+        yield dict(zip(keys, values), transaction_count=len(lines), **sums), lines
+
+
 def _one_edit_apart(first: str, second: str) -> bool:
     while first and second and first[0] == second[0]:
         first, second = first[1:], second[1:]

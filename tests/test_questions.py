@@ -3,6 +3,7 @@
 The questions written here are made up for the tests.
 """
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -69,8 +70,8 @@ def test_answers(spark, warehouse):
 
 
 def test_the_text_alone_finds_what_the_saved_criteria_find(spark, shared_dir):
-    sql = f"SELECT request_id, count(*) AS n FROM ({sql_for('request_matches')}) GROUP BY ALL"
-    expected = {row["request_id"]: row["n"] for row in run_sql(sql, shared_dir)}
+    matches = run_sql(sql_for("request_matches"), shared_dir)
+    expected = Counter(row["request_id"] for row in matches)
     answers = rows_of(answer_expense_questions(spark, shared_dir))
     assert len(answers) == len(stored_rows(shared_dir, "search_requests"))
     judged = [row for row in answers if row["question"] and row["request_id"] in expected]

@@ -14,7 +14,8 @@ from ledgermill.operators.components import with_components
 from ledgermill.operators.medians import aggregate_with_medians
 from ledgermill.plans import maintenance
 from ledgermill.queries.catalog import sql_for
-from ledgermill.relational import splittable_join
+from ledgermill.relational import missing_from, prefilter, splittable_join
+from ledgermill.sources.store import KeyedTable
 from ledgermill.sources.tables import read_ledger
 from tests.awkward_tables import HEADER, cell_rows
 from tests.brute_force import connected_groups
@@ -95,6 +96,23 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, large_data_s
     assert "skew=true" in plan_of(joined)
 
 
+def test_keys_are_broadcast_only_up_to_a_checked_number(spark):
+    rows, wanted = spark.range(100), spark.range(10)
+    assert prefilter(rows, wanted, ["id"], max_keys=10).count() == 10
+    assert prefilter(rows, wanted, ["id"], max_keys=9) is rows
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, tmp_path):
+    table, batch = KeyedTable(spark, str(tmp_path), "id bigint", ["id"]), spark.range(99, 101)
+    table.upsert(spark.range(100))
+    missing = missing_from(table.read(), batch, ["id"])
+    assert "Exchange hashpartitioning" not in plan_of(missing) and tuples(missing) == [(100,)]
+    table.upsert(spark.range(100))
+    found = table.read(only=batch)
+    below_the_shuffle = plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_the_shuffle and tuples(found) == [(99,)]
+
+
 def test_one_long_statement_is_parsed_by_many_tasks(spark, rules, large_data_settings):
     page = [HEADER, *[["1-4-2025", "POS", "1", "", "3"]] * 20_000]
     judged = parsing.judge_rows(frame(spark, "raw_rows", cell_rows("north", page)), rules)
