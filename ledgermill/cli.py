@@ -248,7 +248,7 @@ _OPTIONS = {
     "batch": {"type": int},
     "model": {"choices": ("categories", "forecast", "segments")},
     "job": {"choices": _STREAMS},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
@@ -272,15 +272,24 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    options.action(Run(spark or build_session(), options))
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgermill")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, option_names) in _COMMANDS.items():
         purpose = inspect.getdoc(action)
-        command = commands.add_parser(name, help=purpose, description=purpose)
+        command = commands.add_parser(
+            name, help=purpose, description=purpose, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.set_defaults(action=action)
         for option in ("--data", "--warehouse", *option_names):
             command.add_argument(option, **_OPTIONS[option])
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    options.action(Run(spark or build_session(), options))
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(function)}" for name, function in all_queries().items()
+    )
+    return parser

@@ -64,7 +64,7 @@ def literal(value: object, data_type: str = "array<string>") -> Column:
 
 def extract(text: Column, pattern: str, group: int = 1) -> Column:
     """A group of the leftmost match, or null without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def decode_base64(encoded: Column, url_safe: bool = False) -> Column:

@@ -60,7 +60,7 @@ def unusual_debits(
 ) -> DataFrame:
     """Debits above ``factor`` times the account's mean debit in that category on the days before.
 
-    Personal payments and reloaded copies are left out.
+    Personal payments and reloaded copies are left out. The rest is read twice, so it is staged.
     """
     day = ("account_id", "category", "txn_date")
     own = ("txn_id", "account_id", "txn_date", "category", "debit")

@@ -44,7 +44,9 @@ def answer_requests(
     concerned = (F.col("request_kind") == kind) | (F.col("refusal") == requests.UNKNOWN_KIND)
     warehouse.publish(f"refused_{kind}_requests", checked.where(concerned & F.isnotnull("refusal")))
     results = _ANSWERS[kind](requests.accepted(checked, kind), ledger)
-    return warehouse.publish(f"{kind}_results", results.sortWithinPartitions("request_id"))
+    # A request's rows lie together, so that fetching them skips most of the other data.
+    per_request = results.hint("rebalance", "request_id").sortWithinPartitions("request_id")
+    return warehouse.publish(f"{kind}_results", per_request)
 
 
 def answer_questions(
