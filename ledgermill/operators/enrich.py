@@ -75,20 +75,20 @@ def amount_columns() -> dict[str, Column]:
 
 def upi_lines(lines: DataFrame, personal_keywords: Sequence[str] = ()) -> DataFrame:
     """The UPI payments, with their details as plain columns."""
-    lines, line = _of_kind(lines, "upi")
+    lines, line = _with_description(lines, only="upi")
     details = counterparty.upi_fields(line, personal_keywords)
     return lines.withColumns(details).drop(*_WORKING_COLUMNS)
 
 
 def transfer_lines(lines: DataFrame) -> DataFrame:
     """The bank transfers, with their details as plain columns."""
-    lines, line = _of_kind(lines, "transfer")
+    lines, line = _with_description(lines, only="transfer")
     return lines.withColumns(counterparty.transfer_fields(line)).drop(*_WORKING_COLUMNS)
 
 
 def atm_lines(lines: DataFrame) -> DataFrame:
     """The cash withdrawals. Those that lack fields stay, with null details."""
-    lines, line = _of_kind(lines, "atm")
+    lines, line = _with_description(lines, only="atm")
     complete = counterparty.atm_is_complete(line)
     fields = counterparty.atm_fields(line)
     details = {name: F.when(complete, value) for name, value in fields.items()}
@@ -97,7 +97,7 @@ def atm_lines(lines: DataFrame) -> DataFrame:
 
 def cheque_lines(lines: DataFrame) -> DataFrame:
     """The cheques, with their details as plain columns."""
-    lines, line = _of_kind(lines, "cheque")
+    lines, line = _with_description(lines, only="cheque")
     return lines.withColumns(counterparty.cheque_fields(line)).drop(*_WORKING_COLUMNS)
 
 
@@ -107,19 +107,14 @@ def flag_broken_atm_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_broken_atm", _is_broken_atm(line)).drop(*_WORKING_COLUMNS)
 
 
-def _with_description(lines: DataFrame) -> tuple[DataFrame, Description]:
-    """Upper-case and split the description once, for the many expressions that read it."""
+def _with_description(lines: DataFrame, only: str | None = None) -> tuple[DataFrame, Description]:
+    """Upper-case and split the description once, of all lines or only of those of one kind."""
     line = Description(F.col("_text"), F.col("_fields"))
-    parts = {
-        "_fields": F.split(line.text, "/", _FIELDS_READ + 1),
-        "_kind": counterparty.line_kind(line.text),
-    }
-    return lines.withColumn("_text", F.upper("description")).withColumns(parts), line
-
-
-def _of_kind(lines: DataFrame, kind: str) -> tuple[DataFrame, Description]:
-    lines, line = _with_description(lines)
-    return keep_where(lines, F.col("_kind") == kind), line
+    lines = lines.withColumn("_text", F.upper("description"))
+    lines = lines.withColumn("_kind", counterparty.line_kind(line.text))
+    if only:
+        lines = keep_where(lines, F.col("_kind") == only)
+    return lines.withColumn("_fields", F.split(line.text, "/", _FIELDS_READ + 1)), line
 
 
 def _is_broken_atm(line: Description) -> Column:

@@ -14,7 +14,9 @@ from ledgermill.functions import series
 from ledgermill.relational import record, side_by_side, splittable_join
 from ledgermill.sources.scratch import stage
 
-MAX_LIST_ROWS = 100_000
+# A task keeps the lists of up to 128 groups in memory before it falls back to sorting.
+MAX_LIST_ROWS = 20_000
+
 MEDIAN = "decimal(19,3)"
 
 # Bands grow with the logarithm of the amount, so there are fewer than 90,000 in all, and each

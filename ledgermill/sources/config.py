@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.text import or_empty, strip
-from ledgermill.relational import stack
 from ledgermill.rules import DEFAULT_LEDGER_NAME, HEADER_FIELDS, IngestRules, MailRoute, Settings
 from ledgermill.sources.tables import read_table
 
@@ -50,16 +49,15 @@ def layout_problems(layouts: DataFrame) -> DataFrame:
 
 def load_settings(spark: SparkSession, data_dir: str) -> Settings:
     """Load the keyword lists and the ledger's name, which gains ``_dev`` in development."""
-    table = read_table(spark, data_dir, "app_settings")
-    single = table.where(F.col("setting_name").isin(*SINGLE_VALUE_SETTINGS)).dropna()
-    rows = load_small(stack(keyword_rules(table), single), "app_settings")
-    values = {row.setting_name: row.setting_value for row in rows if row.keyword is None}
+    is_single = F.col("setting_name").isin(*SINGLE_VALUE_SETTINGS)
+    entries = F.posexplode(F.when(is_single, F.array("setting_value")).otherwise(_entries()))
+    table = read_table(spark, data_dir, "app_settings").select("setting_name", entries).dropna()
     lists: dict[str, list[str]] = {}
-    for row in sorted((row for row in rows if row.keyword), key=lambda row: row.list_pos):
-        lists.setdefault(row.setting_name, []).append(row.keyword)
-    in_development = values.get("ENV", "").strip().lower() == "dev"
-    name = values.get("COLLECTION_NAME", DEFAULT_LEDGER_NAME)
-    return Settings(lists, f"{name}_dev" if in_development else name)
+    for setting_name, _, entry in sorted(load_small(table, "app_settings")):
+        lists.setdefault(setting_name, []).append(entry)
+    (environment,) = lists.pop("ENV", [""])
+    (name,) = lists.pop("COLLECTION_NAME", [DEFAULT_LEDGER_NAME])
+    return Settings(lists, f"{name}_dev" if environment.strip().lower() == "dev" else name)
 
 
 def load_ingest_rules(spark: SparkSession, data_dir: str) -> IngestRules:
@@ -82,7 +80,7 @@ def load_routes(spark: SparkSession, data_dir: str, bank: str = ALL_BANKS) -> li
 
 def load_small(table: DataFrame, name: str) -> list[Row]:
     """All rows of a configuration table; one that is too large to be configuration is refused."""
-    rows = table.coalesce(1).take(MAX_CONFIG_ROWS + 1)
+    rows = table.take(MAX_CONFIG_ROWS + 1)
     if len(rows) > MAX_CONFIG_ROWS:
         raise ValueError(f"{name} has more than {MAX_CONFIG_ROWS} entries")
     return rows

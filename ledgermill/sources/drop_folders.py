@@ -55,7 +55,9 @@ def account_folder(root: str, account_id: int) -> str:
 
 
 def _resolve(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root if ":/" in root else posixpath.abspath(root))
+    """Arrow's file system for a path as Spark spells it, and the path within it."""
+    uri = root.replace("s3a://", "s3://", 1) if ":/" in root else posixpath.abspath(root)
+    return fs.FileSystem.from_uri(uri)
 
 
 def _write_file(
