@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import classify, dates
 from ledgermill.functions.money import ratio, total
 from ledgermill.operators.components import with_components
-from ledgermill.relational import keep_where, named, splittable_join, top_per_group
+from ledgermill.relational import keep_where, named, splittable_join, top_per_group, use_all_cores
 from ledgermill.rules import OTHER, Settings
 from ledgermill.sources.scratch import stage
 
@@ -72,7 +72,7 @@ def alias_groups(visits: DataFrame, min_length: int = MIN_ALIAS_LENGTH) -> DataF
     figures = named(transaction_count=F.count("*"), spent=F.sum("debit"))
     names = visits.groupBy("merchant_name").agg(*figures)
     names = stage(names.withColumn("node", _short_key(F.col("merchant_name"))))
-    grouped = with_components(names, "node", _one_edit_links(names, min_length))
+    grouped = with_components(names, "node", _one_edit_links(use_all_cores(names), min_length))
     most_frequent = F.struct(-F.col("transaction_count"), "merchant_name")
     groups = grouped.groupBy("component").agg(
         F.min_by("merchant_name", most_frequent).alias("canonical_name"),

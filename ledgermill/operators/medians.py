@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import series
-from ledgermill.relational import record, side_by_side, splittable_join
+from ledgermill.relational import MAX_BROADCAST_KEYS, record, side_by_side
 from ledgermill.sources.scratch import stage
 
 # A task keeps the lists of up to 128 groups in memory before it falls back to sorting.
@@ -38,11 +38,16 @@ def aggregate_with_medians(
     """
     if not keys:
         return side_by_side(keys, rows.agg(*aggregates), _histogram_medians(rows, keys, amounts))
-    sizes = rows.groupBy(*keys).agg((F.count("*") > max_list_rows).alias("is_large"))
+    # Groups are told apart by hash. A collision only sends a small group the other exact way.
+    hashed = rows.withColumn("group_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("group_hash").agg((F.count("*") > max_list_rows).alias("is_large"))
     large = stage(sizes.where("is_large"))
-    if large.isEmpty():
+    large_count = large.count()
+    if not large_count:
         return rows.groupBy(*keys).agg(*aggregates, *_list_medians(amounts, F.lit(True)))
-    sized = splittable_join(rows, large, keys, "left")
+    if large_count <= MAX_BROADCAST_KEYS:
+        large = F.broadcast(large)
+    sized = hashed.join(large, "group_hash", "left")
     return side_by_side(
         keys,
         sized.groupBy(*keys).agg(*aggregates, *_list_medians(amounts, F.isnull("is_large"))),
