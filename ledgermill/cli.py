@@ -14,10 +14,10 @@ from ledgermill.operators import files, requests
 from ledgermill.plans import acquire, ingest, learning, maintenance, outputs, totals, workflow
 from ledgermill.queries.catalog import all_queries
 from ledgermill.relational import stack
-from ledgermill.rules import IngestRules, MailRoute
+from ledgermill.rules import IngestRules, MailRoute, Settings
 from ledgermill.session import build_session
 from ledgermill.sources import config
-from ledgermill.sources.drop_folders import read_drop_folders
+from ledgermill.sources.drop_folders import read_drop_folders, read_owner_folder
 from ledgermill.sources.formats import CONTAINER, PdfFormat, StatementFormat
 from ledgermill.sources.scratch import stage
 from ledgermill.sources.tables import Mail, read_mail, read_table
@@ -48,19 +48,24 @@ class Run:
     def ledger(self) -> DataFrame:
         """The ledger chosen with ``--ledger``."""
         if self.options.ledger == "ingested":
-            return ingest.read_as_ledger(self.warehouse, self.rules.settings)
+            return ingest.read_as_ledger(self.warehouse, self.settings)
         if self.options.ledger == "maintained":
             return self.warehouse.entries.read()
         return self.table("ledger_entries")
 
+    @cached_property
+    def settings(self) -> Settings:
+        """The keyword lists and the ledger's name."""
+        return config.load_settings(self.spark, self.options.data)
+
     @cached_property
     def rules(self) -> IngestRules:
         """Settings and layouts, with the date formats that the settings list."""
-        rules = config.load_ingest_rules(self.spark, self.options.data)
+        rules = config.load_ingest_rules(self.spark, self.options.data, self.options.layouts)
         return dataclasses.replace(
             rules,
             date_formats=rules.settings.date_formats,
-            keep_broken_atm=getattr(self.options, "keep_broken_atm", False),
+            keep_broken_atm=self.options.keep_broken_atm,
         )
 
     @cached_property
@@ -106,6 +111,8 @@ def ingest_statements(run: Run) -> None:
         statements = run.warehouse.unlocked_files.read()
     elif run.options.source == "files":
         statements = files.statements_in(run.table("statement_files"), files.UNLOCKED)
+    elif run.options.account is not None:
+        statements = stage(read_owner_folder(run.spark, run.options.source, run.options.account))
     else:
         statements = stage(read_drop_folders(run.spark, run.options.source))
     print(ingest.ingest_files(statements, run.rules, run.warehouse, run.file_format))
@@ -118,7 +125,7 @@ def mail_to_ledger(run: Run) -> None:
         messages, run.routes, passwords, run.rules, run.warehouse, run.file_format
     )
     print(counts)
-    failures = workflow.failed_files(run.warehouse, run.rules.settings)
+    failures = workflow.failed_files(run.warehouse, run.settings)
     failures.groupBy("stage", "reason").count().show()
 
 
@@ -126,7 +133,7 @@ def report(run: Run) -> None:
     """Write each account's spending report as JSON."""
     period = (run.options.date_from, run.options.date_to)
     run_time = run.options.run_time or datetime.now(UTC)
-    outputs.write_reports(run.ledger(), run.rules.settings, run.warehouse, run_time, *period)
+    outputs.write_reports(run.ledger(), run.settings, run.warehouse, run_time, *period)
 
 
 def answer(run: Run) -> None:
@@ -191,14 +198,14 @@ def _new_lines(run: Run) -> DataFrame:
 _MAINTENANCE = {
     "import": lambda run: maintenance.import_entries(run.table("ledger_entries"), run.warehouse),
     "post": lambda run: maintenance.append_lines(
-        ingest.read_as_ledger(run.warehouse, run.rules.settings), run.warehouse
+        ingest.read_as_ledger(run.warehouse, run.settings), run.warehouse
     ),
     "append": lambda run: maintenance.append_lines(_new_lines(run), run.warehouse),
     "replace": lambda run: maintenance.replace_statements(_new_lines(run), run.warehouse),
     "dedupe": lambda run: maintenance.remove_reloaded_copies(run.warehouse),
     "edits": lambda run: maintenance.apply_edits(run.table("category_edits"), run.warehouse),
     "recategorize": lambda run: maintenance.recategorize(
-        run.table("category_edits"), run.rules.settings, run.warehouse
+        run.table("category_edits"), run.settings, run.warehouse
     ),
     "compact": lambda run: run.warehouse.entries.compact(),
 }
@@ -220,7 +227,7 @@ _STREAMS = {
         run.arriving("ledger_entries"), run.warehouse
     ),
     "balances": lambda run: running_totals.track_balances(
-        run.arriving("ledger_entries"), run.rules.settings, run.warehouse
+        run.arriving("ledger_entries"), run.settings, run.warehouse
     ),
 }
 
@@ -235,6 +242,8 @@ _OPTIONS = {
         "default": "warehouse",
         "help": "warehouse (the unlocked files), files, cells, or a root of drop folders",
     },
+    "--account": {"type": int, "help": "the source is one plain folder of this account's files"},
+    "--layouts": {"metavar": "FILE", "help": "JSON layouts by bank, in place of bank_layouts"},
     "--ledger": {"choices": ("input", "ingested", "maintained"), "default": "input"},
     "--from": {"dest": "date_from", "metavar": "YYYY-MM-DD"},
     "--to": {"dest": "date_to", "metavar": "YYYY-MM-DD"},
@@ -251,11 +260,13 @@ _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
 
+_READING = ("--pdf", "--layouts", "--keep-broken-atm")
+
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "download": (download, ["--bank", "--only-pdfs"]),
     "unlock": (unlock, ["--pdf"]),
-    "ingest": (ingest_statements, ["--source", "--pdf", "--keep-broken-atm"]),
-    "run": (mail_to_ledger, ["--bank", "--pdf", "--keep-broken-atm"]),
+    "ingest": (ingest_statements, ["--source", "--account", *_READING]),
+    "run": (mail_to_ledger, ["--bank", *_READING]),
     "report": (report, ["--ledger", "--from", "--to", "--run-time"]),
     "answer": (answer, ["kind", "--ledger", "--today"]),
     "export": (export, ["--ledger"]),
@@ -264,7 +275,7 @@ _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "learn": (learn, ["model", "--ledger", "--today"]),
     "stream": (
         stream,
-        ["job", "--inbox", "--every", "--max-batch-bytes", "--bank", "--ledger", "--pdf"],
+        ["job", "--inbox", "--every", "--max-batch-bytes", "--bank", "--ledger", *_READING],
     ),
     "query": (query, ["name"]),
 }

@@ -60,10 +60,22 @@ def load_settings(spark: SparkSession, data_dir: str) -> Settings:
     return Settings(lists, f"{name}_dev" if environment.strip().lower() == "dev" else name)
 
 
-def load_ingest_rules(spark: SparkSession, data_dir: str) -> IngestRules:
-    """Load the settings together with the banks' header aliases."""
+def read_layout_file(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON file that maps each bank's key to its layout, in the shape of ``bank_layouts``."""
+    by_bank = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
+    document = spark.read.text(path, wholetext=True)
+    return document.select(F.explode(by_bank).alias("bank_key", "layout_json"))
+
+
+def load_ingest_rules(
+    spark: SparkSession, data_dir: str, layout_file: str | None = None
+) -> IngestRules:
+    """Load the settings together with the header aliases, from ``bank_layouts`` or from a file."""
+    if layout_file:
+        aliases = _alias_rows(read_layout_file(spark, layout_file))
+    else:
+        aliases = _alias_rows(read_table(spark, data_dir, "bank_layouts"))
     layouts: dict[str, dict[str, list[str]]] = {}
-    aliases = _alias_rows(read_table(spark, data_dir, "bank_layouts"))
     for bank_key, field_name, alias in load_small(aliases, "bank_layouts"):
         layouts.setdefault(bank_key, {}).setdefault(field_name, []).append(alias)
     return IngestRules(load_settings(spark, data_dir), layouts)

@@ -19,6 +19,9 @@ from ledgermill.tasks import FILES_PER_BATCH, flat_map
 
 SHARDS = 1024
 
+_FOLDERS = "account_id bigint, folder string"
+_FILES = "account_id bigint, file_name string, file_bytes binary"
+
 
 def write_drop_folders(files: DataFrame, root: str) -> int:
     """Write each row's bytes into its account's folder, and return the number of files.
@@ -32,21 +35,16 @@ def write_drop_folders(files: DataFrame, root: str) -> int:
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The statements in all accounts' folders: owner, name, ``document_id`` and bytes.
-
-    Only names are listed per shard. They are then dealt out evenly, so that many tasks read the
-    files of a large account.
-    """
+    """The statements in all accounts' folders: owner, name, ``document_id`` and bytes."""
     system, base = _resolve(root)
-    names = "account_id bigint, file_name string"
-    listing = flat_map(spark.range(SHARDS), partial(_list_shard, system, base), names)
-    name = F.col("file_name")
-    wanted = listing.where(file_names.is_statement(name)).repartition(
-        spark.sparkContext.defaultParallelism, "account_id", name
-    )
-    read = partial(_read_file, system, base)
-    files = flat_map(wanted, read, f"{names}, file_bytes binary", FILES_PER_BATCH)
-    return files.withColumn("document_id", file_names.stem(name))
+    folders = flat_map(spark.range(SHARDS), partial(_list_shard, system, base), _FOLDERS)
+    return _read_statements(system, folders)
+
+
+def read_owner_folder(spark: SparkSession, folder: str, account_id: int) -> DataFrame:
+    """The same for one plain folder, whose statements all belong to one account."""
+    system, path = _resolve(folder)
+    return _read_statements(system, spark.createDataFrame([(account_id, path)], _FOLDERS))
 
 
 def account_folder(root: str, account_id: int) -> str:
@@ -54,6 +52,15 @@ def account_folder(root: str, account_id: int) -> str:
     return f"{root}/shard={account_id % SHARDS}/account_id={account_id}"
 
 
+def _read_statements(system: fs.FileSystem, folders: DataFrame) -> DataFrame:
+    """List only names per folder and deal them out, so that many tasks read a large account."""
+    name, cores = F.col("file_name"), folders.sparkSession.sparkContext.defaultParallelism
+    listing = flat_map(folders, partial(_list_folder, system), f"{_FOLDERS}, file_name string")
+    wanted = listing.where(file_names.is_statement(name)).repartition(cores, "folder", name)
+    files = flat_map(wanted, partial(_read_file, system), _FILES, FILES_PER_BATCH)
+    return files.withColumn("document_id", file_names.stem(name))
+
+
 def _resolve(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Spark spells it, and the path within it."""
     uri = root.replace("s3a://", "s3://", 1) if ":/" in root else posixpath.abspath(root)
@@ -77,10 +84,14 @@ def _list_shard(system: fs.FileSystem, base: str, shard: int) -> Iterator[tuple]
     for folder in system.get_file_info(accounts):
         label, _, account_id = folder.base_name.partition("=")
         if label == "account_id":
-            entries = system.get_file_info(fs.FileSelector(folder.path))
-            yield from ((int(account_id), entry.base_name) for entry in entries if entry.is_file)
+            yield int(account_id), folder.path
+
+
+def _list_folder(system: fs.FileSystem, account_id: int, folder: str) -> Iterator[tuple]:
+    entries = system.get_file_info(fs.FileSelector(folder))
+    return ((account_id, folder, entry.base_name) for entry in entries if entry.is_file)
 
 
-def _read_file(system: fs.FileSystem, base: str, account_id: int, name: str) -> Iterator[tuple]:
-    with system.open_input_file(f"{account_folder(base, account_id)}/{name}") as stream:
+def _read_file(system: fs.FileSystem, account_id: int, folder: str, name: str) -> Iterator[tuple]:
+    with system.open_input_file(f"{folder}/{name}") as stream:
         yield account_id, name, stream.read()

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from ledgermill.cli import main
-from tests.support import stored_rows
+from tests.awkward_tables import LAYOUTS, statement
+from tests.support import stored_rows, tuples
 
 
 @pytest.fixture
@@ -30,6 +31,18 @@ def test_from_mail_to_a_report(command, warehouse, rules):
     assert sum(document["overview_stats"]["total_transactions"] for document in documents) == count
 
 
+def test_one_owners_folder_with_a_layout_file(command, tmp_path, warehouse, rules):
+    layouts = tmp_path / "banks.json"
+    layouts.write_text(json.dumps({"WEST": LAYOUTS["NORTH"]}, indent=2))
+    (tmp_path / "west_april.pdf").write_bytes(statement("4", "6"))
+    command(f"ingest --source {tmp_path} --account 9 --layouts {layouts}")
+    stored = warehouse.ingest_target(rules.settings).transactions.read()
+    assert tuples(stored, "account_id", "bank_name", "debit") == [
+        (9, "WEST BANK", 4),
+        (9, "WEST BANK", 6),
+    ]
+
+
 def test_a_stream_reads_its_inbox(command, awkward_dir, tmp_path, warehouse):
     (tmp_path / "ledger_entries").mkdir()
     shutil.copy(f"{awkward_dir}/ledger_entries.parquet", tmp_path / "ledger_entries")
