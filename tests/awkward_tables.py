@@ -62,7 +62,8 @@ DESCRIPTIONS = (
     "", " ", "/", "UPI/", "upi/p2m", "UPI/P2M/101/fresh mart/x/north bank", "UPI/P2M/102/ASHA RAO",
     "UPI/P2A/103/FRESH MART QUICKBITE", "REV/UPI/104", "UPI/P2MKIN/1/SHOP", "UPI/P2P/105/ravi",
     "UPI/P2M/106/\xa0d'vello basket\t//é bank", "UPI/P2M/107/24x7 süßwaren", "UPI/P2M/1/ /",
-    "UPI/P2M/108/Café Zulmira", "UPI/P2M/109/CAFÉ ZULMIRA", "UPI/P2M/110/Cafe Zulmira",
+    "UPI/P2M/108/Café Zulmira", "UPI/P2M/109/CAFE\N{COMBINING ACUTE ACCENT} ZULMIRA",
+    "UPI/P2M/110/Cafe Zulmira",
     "UPI/P2M/111/चाय घर", "UPI/P2M/112/kirvano  mart", "UPI/P2M/113/KIRVANO MART",
     "UPI/P2M/114/KIRVANO MAR", "UPI/P2M/115/KIRVANO M😀R", "UPI/P2M/116/CITY CABS",
     "NEFT/MB/105/ACME SALARY/SOUTH BANK", "IMPS/IB", "rtgs/ MB/7/a.b.c", "NEFT CHARGES",
