@@ -2,7 +2,8 @@
 
 In each step every node moves to whichever of itself and its neighbours has the lowest hash, and the
 links follow. The graph shrinks by a constant factor on average, so even a long chain takes a
-logarithmic number of steps. No task ever holds a component or all neighbours of a node.
+logarithmic number of steps. Each hash serves two steps in a row, which finishes a star of any size.
+No task ever holds a component or all neighbours of a node.
 """
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,16 @@ from ledgermill.relational import record, splittable_join
 from ledgermill.sources.scratch import Scratch
 
 
-def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
+def with_components(nodes: DataFrame, key: str, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``component``, which is equal for exactly those rows that a chain of links connects.
 
     ``links`` holds values of ``key`` in the columns ``node`` and ``neighbour``, in any direction.
     A component is named after one of its members. The steps run at once, and each is written to
-    the shared checkpoint folder, so a lost executor costs one step at most.
+    ``scratch``, so a lost executor costs one step at most.
     """
-    scratch = Scratch(nodes.sparkSession)
     steps: list[DataFrame] = []
     while not (links := scratch.stage(_tidy(links))).isEmpty():
-        moves = scratch.stage(_moves(links, seed=len(steps)))
+        moves = scratch.stage(_moves(links, seed=len(steps) // 2))
         links = _follow(_follow(links, "node", moves), "neighbour", moves)
         steps.append(moves)
 

@@ -8,7 +8,7 @@ from ledgermill.functions.money import ratio, total
 from ledgermill.operators.components import with_components
 from ledgermill.relational import keep_where, named, splittable_join, top_per_group, use_all_cores
 from ledgermill.rules import OTHER, Settings
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch
 
 # Shorter names differ in one letter too often by chance to be taken for misspellings.
 MIN_ALIAS_LENGTH = 8
@@ -17,7 +17,7 @@ _DIGEST_LENGTH = 64
 _BLOCK_LENGTH = 512
 
 
-def leaderboard(visits: DataFrame, count: int = 10) -> DataFrame:
+def leaderboard(visits: DataFrame, scratch: Scratch, count: int = 10) -> DataFrame:
     """Each month's largest merchants, with their reach, share and rank in the month before.
 
     No month is ever sorted whole: an earlier rank, however low, is the number of merchants that
@@ -29,7 +29,7 @@ def leaderboard(visits: DataFrame, count: int = 10) -> DataFrame:
         transaction_count=F.count("*"),
         account_count=F.count_distinct("account_id"),
     )
-    merchants = stage(visits.groupBy(month, "merchant_name").agg(*figures))
+    merchants = scratch.stage(visits.groupBy(month, "merchant_name").agg(*figures))
     leaders = top_per_group(merchants, ["month"], [F.desc("total_spent"), "merchant_name"], count)
     months = merchants.groupBy("month").agg(F.sum("total_spent").alias("month_spent"))
     return (
@@ -48,11 +48,11 @@ def leaderboard(visits: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def uncategorized_merchants(visits: DataFrame, settings: Settings) -> DataFrame:
+def uncategorized_merchants(visits: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
     """Named merchants that no keyword catches, with the label that owners mostly gave them."""
     labelled = visits.withColumn("by_rule", classify.category(F.upper("description"), settings))
     missed = keep_where(labelled, (F.col("by_rule") == OTHER) & (F.col("merchant_name") != ""))
-    missed = stage(missed.select("merchant_name", "account_id", "category", "debit"))
+    missed = scratch.stage(missed.select("merchant_name", "account_id", "category", "debit"))
     figures = named(
         transaction_count=F.count("*"),
         account_count=F.count_distinct("account_id"),
@@ -67,12 +67,15 @@ def uncategorized_merchants(visits: DataFrame, settings: Settings) -> DataFrame:
     return merchants.join(usual, "merchant_name", "left").fillna({"usual_count": 0})
 
 
-def alias_groups(visits: DataFrame, min_length: int = MIN_ALIAS_LENGTH) -> DataFrame:
+def alias_groups(
+    visits: DataFrame, scratch: Scratch, min_length: int = MIN_ALIAS_LENGTH
+) -> DataFrame:
     """Group names that a chain of one-character edits connects, under the most frequent of them."""
     figures = named(transaction_count=F.count("*"), spent=F.sum("debit"))
     names = visits.groupBy("merchant_name").agg(*figures)
-    names = stage(names.withColumn("node", _short_key(F.col("merchant_name"))))
-    grouped = with_components(names, "node", _one_edit_links(use_all_cores(names), min_length))
+    names = scratch.stage(names.withColumn("node", _short_key(F.col("merchant_name"))))
+    links = _one_edit_links(use_all_cores(names), min_length)
+    grouped = with_components(names, "node", links, scratch)
     most_frequent = F.struct(-F.col("transaction_count"), "merchant_name")
     groups = grouped.groupBy("component").agg(
         F.min_by("merchant_name", most_frequent).alias("canonical_name"),

@@ -9,7 +9,7 @@ from ledgermill.functions.text import extract
 from ledgermill.operators.components import with_components
 from ledgermill.operators.corrections import original_lines
 from ledgermill.relational import named, splittable_join, stack
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch
 
 MAX_DAYS_IN_TRANSIT = 3
 EARNED_CATEGORIES = ("SALARY", "INTEREST_INCOME")
@@ -73,18 +73,18 @@ def income_sources(lines: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
-def linked_accounts(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
+def linked_accounts(ledger: DataFrame, transfers: DataFrame, scratch: Scratch) -> DataFrame:
     """Group the accounts that a chain of transfers connects, and sum what moves within a group."""
     routes = transfers.groupBy(
         F.col("out_account_id").alias("node"), F.col("in_account_id").alias("neighbour")
     )
-    links = stage(routes.agg(F.sum("amount").alias("sent")))
+    links = scratch.stage(routes.agg(F.sum("amount").alias("sent")))
     accounts = (
         stack(ledger.select("account_id"), links.select(F.col("node").alias("account_id"), "sent"))
         .groupBy("account_id")
         .agg(F.sum("sent").alias("sent"))
     )
-    members = with_components(accounts, "account_id", links)
+    members = with_components(accounts, "account_id", links, scratch)
     groups = members.groupBy("component").agg(
         *named(group_id=F.min("account_id"), group_size=F.count("*"), internal_amount=total("sent"))
     )

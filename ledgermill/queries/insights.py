@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import audit, patterns, transfers
 from ledgermill.sources.config import load_settings
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch, stage
 from ledgermill.sources.tables import read_ledger
 
 
@@ -38,7 +38,7 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that pass money among each other, such as households."""
     ledger = read_ledger(spark, data_dir)
     pairs = transfers.match_transfers(transfers.numbered_lines(ledger))
-    return transfers.linked_accounts(ledger, pairs)
+    return transfers.linked_accounts(ledger, pairs, Scratch(spark))
 
 
 def detect_monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import estimates, market, merchants
 from ledgermill.sources.config import load_settings
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch, stage
 from ledgermill.sources.tables import read_ledger
 
 
@@ -41,19 +41,19 @@ def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten largest merchants across all accounts, with their reach and movement."""
-    return market.leaderboard(_visits(spark, data_dir))
+    return market.leaderboard(_visits(spark, data_dir), Scratch(spark))
 
 
 def uncategorized_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants that no keyword catches, as candidates for new keywords."""
     settings = load_settings(spark, data_dir)
     visits = merchants.merchant_rows(read_ledger(spark, data_dir), settings)
-    return market.uncategorized_merchants(visits, settings)
+    return market.uncategorized_merchants(visits, settings, Scratch(spark))
 
 
 def merchant_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt and cut-off merchant names, grouped under one canonical name."""
-    return market.alias_groups(_visits(spark, data_dir))
+    return market.alias_groups(_visits(spark, data_dir), Scratch(spark))
 
 
 def approx_distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions import file_names
+from ledgermill.sources.folders import task_file_system
 from ledgermill.tasks import FILES_PER_BATCH, flat_map
 
 SHARDS = 1024
@@ -31,19 +32,20 @@ def write_drop_folders(files: DataFrame, root: str) -> int:
     """
     possible = files.where(file_names.is_possible(F.col("file_name")))
     contents = possible.select("account_id", "file_name", "file_bytes")
-    return flat_map(contents, partial(_write_file, *_resolve(root)), "path string").count()
+    write = partial(_write_file, *task_file_system(root))
+    return flat_map(contents, write, "path string").count()
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """The statements in all accounts' folders: owner, name, ``document_id`` and bytes."""
-    system, base = _resolve(root)
+    system, base = task_file_system(root)
     folders = flat_map(spark.range(SHARDS), partial(_list_shard, system, base), _FOLDERS)
     return _read_statements(system, folders)
 
 
 def read_owner_folder(spark: SparkSession, folder: str, account_id: int) -> DataFrame:
     """The same for one plain folder, whose statements all belong to one account."""
-    system, path = _resolve(folder)
+    system, path = task_file_system(folder)
     return _read_statements(system, spark.createDataFrame([(account_id, path)], _FOLDERS))
 
 
@@ -61,12 +63,6 @@ def _read_statements(system: fs.FileSystem, folders: DataFrame) -> DataFrame:
     return files.withColumn("document_id", file_names.stem(name))
 
 
-def _resolve(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark spells it, and the path within it."""
-    uri = root.replace("s3a://", "s3://", 1) if ":/" in root else posixpath.abspath(root)
-    return fs.FileSystem.from_uri(uri)
-
-
 def _write_file(
     system: fs.FileSystem, base: str, account_id: int, file_name: str, content: bytes
 ) -> Iterator[tuple]:

@@ -1,8 +1,17 @@
 """A few file operations on any file system that Spark can write to."""
 
+import posixpath
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that tasks can use for a path as Spark spells it, and the path within it."""
+    uri = path.replace("s3a://", "s3://", 1) if ":/" in path else posixpath.abspath(path)
+    return fs.FileSystem.from_uri(uri)
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 

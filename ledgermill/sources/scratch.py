@@ -1,23 +1,21 @@
-"""Working space in the cluster's shared checkpoint folder."""
+"""Working space in a folder that the whole cluster shares."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.sources.folders import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermill-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, where it has none, a folder in its SQL warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
 
 
 class Scratch(Folder):
@@ -43,11 +41,17 @@ class Scratch(Folder):
         """Compute rows once into a written table and read them back.
 
         This cuts the lineage, survives the loss of executors, lets each consumer read only its own
-        columns, and tells the planner the true size.
+        columns, and tells the planner the true size. The shuffle files behind the table are of no
+        further use, so Spark is told to free them at once.
         """
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        spark, path = rows.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,13 +29,42 @@ def flat_map(
     Data crosses in Arrow batches. Output leaves in batches of ``batch_size`` however much one input
     row yields; use ``FILES_PER_BATCH`` when output rows hold whole files.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        inputs = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return (result for row in inputs for result in step(*row))
+
+    return map_batches(rows, run, schema, batch_size)
+
+
+def map_batches(
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
+    schema: str,
+    batch_size: int = ROWS_PER_BATCH,
+) -> DataFrame:
+    """The same for a ``step`` that is called once per task, with all its Arrow batches in order."""
     output = StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(output))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = (result for row in inputs for result in step(*row))
+        results = step(batches)
         while chunk := list(islice(results, batch_size)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return rows.mapInArrow(run, output)
+
+
+def array_function(
+    step: Callable[[pa.Array], Iterable[pa.Array]], returns: str
+) -> Callable[[Column | str], Column]:
+    """A column function that hands ``step`` whole Arrow arrays.
+
+    For each it yields as many values of type ``returns``, in as many parts as it likes.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from step(batch)
+
+    return F.arrow_udf(run, returns)

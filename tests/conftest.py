@@ -8,13 +8,15 @@ import pytest
 from ledgermill.session import build_session
 from ledgermill.sources.config import load_ingest_rules
 from ledgermill.sources.folders import Folder
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
@@ -26,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def shared_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,6 +49,12 @@ def rules(spark, awkward_dir):
     return load_ingest_rules(spark, awkward_dir)
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as folder:
+        yield folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

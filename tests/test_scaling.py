@@ -56,18 +56,18 @@ def test_medians_are_exact_by_list_by_histogram_and_mixed(spark, max_list_rows):
     assert tuples(found) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark):
+def test_components_of_a_long_chain_a_star_and_random_links(spark, scratch):
     chance = random.Random(4)
     links = list(pairwise(chance.sample(range(600), 600)))
     links += [(600, leaf) for leaf in range(600, 800)]
     links += [(chance.randrange(800, 1200), chance.randrange(800, 1200)) for _ in range(220)]
     link_rows, found = frame(spark, "node long, neighbour long", links), defaultdict(set)
-    for node, component in with_components(spark.range(1200), "id", link_rows).collect():
+    for node, component in with_components(spark.range(1200), "id", link_rows, scratch).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(connected_groups(range(1200), links).values())
 
 
-def test_long_names_are_linked_wherever_the_edit_lies(spark):
+def test_long_names_are_linked_wherever_the_edit_lies(spark, scratch):
     chance, names = random.Random(5), {}
     for length, place in product((511, 512, 513, 1025), (0, 510, 511, 512, 1024)):
         base = "".join(chance.choices("abé", k=length))
@@ -75,7 +75,8 @@ def test_long_names_are_linked_wherever_the_edit_lies(spark):
         edited = {f"{head}X{tail}", f"{head}Y{tail[1:]}", head + tail[1:]} - {base}
         names |= {base: base, f"ZZ{base}Z": f"ZZ{base}Z", chance.choice(sorted(edited)): base}
     rows = [(name, Decimal(1)) for name in (*names, *names.values())]
-    groups = market.alias_groups(frame(spark, "merchant_name string, debit decimal(18,2)", rows))
+    visits = frame(spark, "merchant_name string, debit decimal(18,2)", rows)
+    groups = market.alias_groups(visits, scratch)
     assert dict(tuples(groups, "merchant_name", "canonical_name")) == names
 
 

@@ -83,10 +83,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert not scratch.holds("") and neighbour.holds("")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_scratch_lies_in_the_sql_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
+    assert shared_folder(session) == "hdfs:///warehouse/scratch"
+    settings["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(session) == "hdfs:///shared"
 
 
 def test_a_ledger_name_cannot_leave_the_warehouse(warehouse, rules):
