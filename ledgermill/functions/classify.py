@@ -1,11 +1,10 @@
 """Keyword classifiers. They take upper-cased text and match without word boundaries."""
 
-from itertools import groupby
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import contains_any, first_match, starts_with_any
+from ledgermill.functions.keywords import found_keywords, has_keyword
+from ledgermill.functions.text import contains_any, first_match, literal
 from ledgermill.rules import OTHER, PAYMENT_METHODS, UNKNOWN_BANK, Settings
 
 
@@ -15,27 +14,36 @@ def payment_method(text: Column) -> Column:
     return first_match(cases, OTHER)
 
 
+def matching_rules(text: Column, settings: Settings) -> Column:
+    """The places in ``settings.category_rules`` of all rules that the text matches."""
+    anywhere, at_start = {}, {}
+    for number, rule in enumerate(settings.category_rules):
+        (at_start if rule.is_prefix else anywhere)[number] = rule.keyword
+    return F.concat(found_keywords(text, anywhere), found_keywords(text, at_start, at_start=True))
+
+
+def category_of_rule(number: Column, settings: Settings) -> Column:
+    """The category that the rule at this place stands for."""
+    return F.get(literal([rule.category for rule in settings.category_rules]), number)
+
+
 def category(text: Column, settings: Settings) -> Column:
     """The first category with a keyword in the text; order of rules beats place in the text."""
-    cases = []
-    for (label, is_prefix), rules in groupby(
-        settings.category_rules, key=lambda rule: (rule.category, rule.is_prefix)
-    ):
-        test = starts_with_any if is_prefix else contains_any
-        cases.append((test(text, [rule.keyword for rule in rules]), label))
-    return first_match(cases, OTHER)
+    first_rule = F.array_min(matching_rules(text, settings))
+    return F.coalesce(category_of_rule(first_rule, settings), F.lit(OTHER))
 
 
 def is_recurring(text: Column, settings: Settings) -> Column:
     """Whether the text has a keyword of a recurring payment; dates play no part."""
-    return contains_any(text, settings.recurring_keywords)
+    return has_keyword(text, settings.recurring_keywords)
 
 
 def bank_name(document_id: Column | str, settings: Settings) -> Column:
     """The last configured bank that a statement's id names before its first underscore."""
     prefix = F.upper(F.substring_index(document_id, "_", 1))
-    cases = ((prefix.contains(bank), f"{bank} BANK") for bank in reversed(settings.banks))
-    return first_match(cases, UNKNOWN_BANK)
+    last = F.array_max(found_keywords(prefix, dict(enumerate(settings.banks))))
+    names = literal([f"{bank} BANK" for bank in settings.banks])
+    return F.coalesce(F.get(names, last), F.lit(UNKNOWN_BANK))
 
 
 def layout_key(bank: Column) -> Column:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgermill.functions.keywords import has_keyword
 from ledgermill.functions.text import (
     SPACE,
     contains_any,
@@ -55,8 +56,8 @@ def upi_fields(line: Description, personal_keywords: Sequence[str]) -> dict[str,
     code, name = line.field(1), line.field(3)
     to_person = (
         code.startswith(UPI_PERSON_CODE)
-        | contains_any(name, personal_keywords)
-        | contains_any(code, personal_keywords)
+        | has_keyword(name, personal_keywords)
+        | has_keyword(code, personal_keywords)
     )
     to_merchant = starts_with_any(code, UPI_MERCHANT_CODES)
     return {

@@ -20,14 +20,34 @@ MONTH_PATTERN = "|".join((*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAM
 # The date forms that statements use unless others are asked for.
 STANDARD_DATE_FORMATS = ("%d/%m/%Y", "%d-%m-%Y")
 
-# Each supported strptime directive, with the text it accepts and its Spark datetime pattern.
+# The strptime directives that name a part of a day: the text that each accepts, with one group,
+# and the Spark datetime pattern of that group.
 _DIRECTIVES = {
-    "%d": ("[0-9]{1,2}", "d"),
-    "%m": ("[0-9]{1,2}", "M"),
-    "%b": ("[A-Za-z]{3}", "MMM"),
-    "%B": ("[A-Za-z]{3,9}", "MMMM"),
-    "%y": ("[0-9]{2}", "yy"),
-    "%Y": ("(?!0000)[0-9]{4}", "yyyy"),
+    "%d": ("(3[01]|[12][0-9]|0?[1-9])", "d"),
+    "%j": ("([0-9]{1,3})", "D"),
+    "%m": ("(1[0-2]|0?[1-9])", "M"),
+    "%b": (f"(?=([A-Za-z]{{3}}))(?i:{MONTH_PATTERN})", "MMM"),
+    "%y": ("([0-9]{2})", "yy"),
+    "%Y": ("(?!0000)([0-9]{4})", "yyyy"),
+}
+# Those whose text must be there but does not change the day.
+_PASSED_OVER = {
+    "%a": f"(?i:{'|'.join((*DAY_NAMES, *(name[:3] for name in DAY_NAMES)))})",
+    "%w": "[0-6]",
+    "%H": "2[0-3]|[01]?[0-9]",
+    "%I": "1[0-2]|0?[1-9]",
+    "%M": "[0-5]?[0-9]",
+    "%S": "60|[0-5]?[0-9]",
+    "%p": "(?i:am|pm)",
+    "%z": "Z|[+-][0-9]{2}:?[0-9]{2}",
+    "%%": "%",
+    " ": r"\s*",
+}
+# Those that stand for others.
+_SHORTHANDS = {
+    "%e": "%d", "%B": "%b", "%h": "%b", "%A": "%a", "%n": " ", "%t": " ", "%D": "%m/%d/%y",
+    "%x": "%m/%d/%y", "%F": "%Y-%m-%d", "%R": "%H:%M", "%T": "%H:%M:%S", "%X": "%H:%M:%S",
+    "%r": "%I:%M:%S %p", "%c": "%a %b %d %H:%M:%S %Y",
 }
 _LAST_TWO_DIGIT_YEAR = 2068
 
@@ -79,14 +99,23 @@ def month_name(number: Column) -> Column:
 
 
 def _parse_as(text: Column, date_format: str) -> Column:
-    shape, pattern = "", ""
-    for piece in re.findall(r"%.?|[^%]+", date_format):
-        if piece.startswith("%") and piece not in _DIRECTIVES:
+    """Match the whole format, then hand only the parts of the day to Spark's parser."""
+    spelled_out = re.sub("%.", lambda found: _SHORTHANDS.get(found[0], found[0]), date_format)
+    shape, symbols = "", []
+    for piece in re.findall(r"%.?|[^%]", spelled_out):
+        if piece in _DIRECTIVES:
+            accepted, symbol = _DIRECTIVES[piece]
+            shape += accepted
+            symbols.append(symbol)
+        elif piece in _PASSED_OVER:
+            shape += f"(?:{_PASSED_OVER[piece]})"
+        elif piece.startswith("%"):
             raise ValueError(f"Unsupported directive {piece!r} in date format {date_format!r}")
-        literal = (re.escape(piece), "'" + piece.replace("'", "''") + "'")
-        accepted, symbol = _DIRECTIVES.get(piece, literal)
-        shape, pattern = shape + accepted, pattern + symbol
-    day = F.when(matches_wholly(text, shape), F.try_to_date(text, pattern))
-    if "%y" in date_format:
+        else:
+            shape += re.escape(piece)
+    groups = " ".join(f"${number + 1}" for number in range(len(symbols)))
+    parts = F.when(matches_wholly(text, shape), F.regexp_replace(text, rf"\A{shape}\z", groups))
+    day = F.try_to_date(parts, " ".join(symbols))
+    if "yy" in symbols:
         return F.when(F.year(day) > _LAST_TWO_DIGIT_YEAR, F.add_months(day, -1200)).otherwise(day)
     return day

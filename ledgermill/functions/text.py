@@ -1,7 +1,9 @@
 """Unicode-aware text cleaning and keyword tests."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +12,6 @@ SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 _CASED = r"[\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}]"
 
-# Longer keyword lists are looped over as an array, which keeps the generated code small.
-_MAX_SEPARATE_TESTS = 32
-
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; ``trim`` only removes plain spaces."""
@@ -39,14 +38,14 @@ def matches_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def contains_any(text: Column, keywords: Sequence[str]) -> Column:
-    """Whether the text contains one of the keywords as plain text."""
-    return _any_keyword(F.contains, text, keywords)
+def contains_any(text: Column, marks: Sequence[str]) -> Column:
+    """Whether the text contains one of a few fixed marks; ``keywords`` serves configured lists."""
+    return reduce(or_, map(text.contains, marks))
 
 
-def starts_with_any(text: Column, keywords: Sequence[str]) -> Column:
-    """Whether the text starts with one of the keywords."""
-    return _any_keyword(F.startswith, text, keywords)
+def starts_with_any(text: Column, marks: Sequence[str]) -> Column:
+    """Whether the text starts with one of a few fixed marks."""
+    return reduce(or_, map(text.startswith, marks))
 
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
@@ -78,15 +77,3 @@ def decode_base64(encoded: Column, url_safe: bool = False) -> Column:
     if url_safe:
         joined = F.replace(F.replace(joined, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
     return F.when(valid, F.unbase64(joined))
-
-
-def _any_keyword(
-    test: Callable[[Column, Column], Column], text: Column, keywords: Sequence[str]
-) -> Column:
-    if len(keywords) > _MAX_SEPARATE_TESTS:
-        listed = literal(keywords)
-        # The outer lambda binds the text, which would otherwise be computed for every keyword.
-        return F.exists(F.array(text), lambda bound: F.exists(listed, lambda one: test(bound, one)))
-    tests = [test(text, F.lit(keyword)) for keyword in keywords] or [F.lit(False)]
-    # The greatest of booleans is their "or", as one flat expression instead of a deep chain.
-    return F.greatest(*tests) if len(tests) > 1 else tests[0]

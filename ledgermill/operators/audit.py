@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import classify, dates
 from ledgermill.functions.money import TOTAL, total
-from ledgermill.functions.text import literal
 from ledgermill.keys import POSITION, STATEMENT
 from ledgermill.operators.corrections import original_lines
 from ledgermill.relational import named
@@ -72,23 +71,16 @@ def keyword_coverage(ledger: DataFrame, settings: Settings) -> DataFrame:
     are taken apart by keyword.
     """
     rules = settings.category_rules
-    text = F.col("text")
-    hits = (
-        F.when((F.startswith if rule.is_prefix else F.contains)(text, F.lit(rule.keyword)), str(no))
-        for no, rule in enumerate(rules)
-    )
-    categories = literal([rule.category for rule in rules])
+    hits = F.sort_array(F.array_distinct(classify.matching_rules(F.upper("description"), settings)))
     matches = (
-        ledger.withColumn("text", F.upper("description"))
-        .groupBy(F.concat_ws(",", *hits).alias("hits"))
+        ledger.groupBy(hits.alias("hits"))
         .agg(*named(row_count=F.count("*"), debit=F.sum("debit")))
-        .withColumn("hits", F.split("hits", ",").try_cast("array<int>"))
-        .withColumn("winner", F.get(categories, F.array_min("hits")))
+        .withColumn("winner", classify.category_of_rule(F.array_min("hits"), settings))
         .withColumn("rule_no", F.explode_outer("hits"))
     )
     numbered = [{"rule_no": no, **rule._asdict()} for no, rule in enumerate(rules)]
     keywords = ledger.sparkSession.createDataFrame(pa.Table.from_pylist(numbered))
-    won = F.get(categories, "rule_no") == F.col("winner")
+    won = classify.category_of_rule(F.col("rule_no"), settings) == F.col("winner")
     counts = matches.groupBy("rule_no").agg(
         F.sum("row_count").alias("match_count"),
         F.sum(F.when(won, F.col("row_count"))).alias("win_count"),

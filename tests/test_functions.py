@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.functions import classify, dates, file_names, money, text
+from ledgermill.functions.keywords import found_keywords
 from ledgermill.operators.enrich import enrich
 from ledgermill.operators.headers import normalize_header
 from ledgermill.rules import Settings
@@ -84,8 +85,30 @@ def test_dates_in_other_formats(check):
             "1/4/2025": None,
         },
     )
-    with pytest.raises(ValueError, match="%H"):
-        dates.parse_date(F.lit(""), ["%d %H"])
+    check(
+        lambda given: dates.parse_date(given, ["%d%m%Y", "%a %F %R", "%Y/%j"]),
+        {
+            "01042025": date(2025, 4, 1),
+            "Tue 2025-04-01 23:59": date(2025, 4, 1),
+            "Tue 2025-04-01 24:00": None,
+            "2024/060": date(2024, 2, 29),
+        },
+    )
+    with pytest.raises(ValueError, match="%Q"):
+        dates.parse_date(F.lit(""), ["%d %Q"])
+
+
+@pytest.mark.parametrize("at_start", [False, True])
+def test_all_keywords_are_found_even_where_they_overlap(check, at_start):
+    listed = dict(enumerate(filter(None, (word[:3] for word in random_texts("ab.\\😀 ", 40)))))
+    found = str.startswith if at_start else str.__contains__
+    check(
+        lambda given: F.sort_array(F.array_distinct(found_keywords(given, listed, at_start))),
+        {
+            value: [number for number, keyword in listed.items() if found(value, keyword)]
+            for value in random_texts("ab.\\😀 \n")
+        },
+    )
 
 
 def test_header_cells(check):
