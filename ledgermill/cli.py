@@ -10,16 +10,28 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.operators import files, requests
-from ledgermill.plans import acquire, ingest, learning, maintenance, outputs, totals, workflow
+from ledgermill.keys import ACCOUNT, WHOLE_BOOK
+from ledgermill.operators import criteria, files, requests
+from ledgermill.plans import (
+    acquire,
+    folder_workflow,
+    ingest,
+    inspection,
+    learning,
+    maintenance,
+    outputs,
+    searches,
+    totals,
+    workflow,
+)
 from ledgermill.queries.catalog import all_queries
 from ledgermill.relational import stack
 from ledgermill.rules import IngestRules, MailRoute, Settings
 from ledgermill.session import build_session
 from ledgermill.sources import config
-from ledgermill.sources.drop_folders import read_drop_folders, read_owner_folder
+from ledgermill.sources.drop_folders import DropFolders
 from ledgermill.sources.formats import CONTAINER, PdfFormat, StatementFormat
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import Mail, read_mail, read_table
 from ledgermill.sources.warehouse import Warehouse
 from ledgermill.streaming import arrivals, running_totals
@@ -31,9 +43,10 @@ _SHOWN_ROWS = 25
 class Run:
     """The options of one command, and the inputs that they name."""
 
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+    def __init__(self, spark: SparkSession, options: argparse.Namespace, scratch: Scratch):
         self.spark = spark
         self.options = options
+        self.scratch = scratch
         self.warehouse = Warehouse(spark, options.warehouse)
 
     def table(self, name: str) -> DataFrame:
@@ -60,13 +73,13 @@ class Run:
 
     @cached_property
     def rules(self) -> IngestRules:
-        """Settings and layouts, with the date formats that the settings list."""
+        """Settings and layouts."""
         rules = config.load_ingest_rules(self.spark, self.options.data, self.options.layouts)
-        return dataclasses.replace(
-            rules,
-            date_formats=rules.settings.date_formats,
-            keep_broken_atm=self.options.keep_broken_atm,
-        )
+        return dataclasses.replace(rules, keep_broken_atm=self.options.keep_broken_atm)
+
+    def folders(self, root: str) -> DropFolders:
+        """Real folders: those of all accounts, or the plain folder of ``--account``."""
+        return DropFolders(root, self.options.account)
 
     @cached_property
     def routes(self) -> list[MailRoute]:
@@ -80,42 +93,45 @@ class Run:
 
 
 def download(run: Run) -> None:
-    """Land the statement attachments of the mail exports."""
-    existing = files.in_folder(run.table("statement_files"), files.LOCKED)
-    messages = read_mail(run.spark, run.options.data)
-    only_pdfs = run.options.only_pdfs
-    acquire.download_attachments(messages, run.routes, run.warehouse, existing, only_pdfs)
+    """Land the statement attachments of the mail exports; with --locked, save them as files too."""
+    messages, only_pdfs = read_mail(run.spark, run.options.data), run.options.only_pdfs
+    if run.options.locked:
+        locked = run.folders(run.options.locked)
+        folder_workflow.download(messages, run.routes, locked, run.warehouse, only_pdfs)
+    else:
+        existing = files.in_folder(run.table("statement_files"), files.LOCKED)
+        acquire.download_attachments(messages, run.routes, run.warehouse, existing, only_pdfs)
     run.warehouse.skipped_attachments.read().groupBy("problem").count().show()
 
 
 def unlock(run: Run) -> None:
-    """Unlock the landed files and those in the locked drop folders."""
-    dropped = run.table("statement_files")
-    landed = workflow.landed_as_locked(run.warehouse)
-    acquire.unlock_statements(
-        stack(landed, files.statements_in(dropped, files.LOCKED)),
-        run.table("account_passwords"),
-        run.warehouse,
-        files.in_folder(dropped, files.UNLOCKED),
-        run.file_format,
-    )
+    """Unlock the landed files and the table's; or real files, from --locked into --unlocked."""
+    passwords, roots = run.table("account_passwords"), (run.options.locked, run.options.unlocked)
+    if all(roots):
+        folder_workflow.unlock(*map(run.folders, roots), passwords, run.warehouse, run.file_format)
+    elif any(roots):
+        raise SystemExit("Give both --locked and --unlocked, or neither")
+    else:
+        dropped, landed = run.table("statement_files"), workflow.landed_as_locked(run.warehouse)
+        locked = stack(landed, files.statements_in(dropped, files.LOCKED))
+        existing = files.in_folder(dropped, files.UNLOCKED)
+        acquire.unlock_statements(locked, passwords, run.warehouse, existing, run.file_format)
     run.warehouse.unlock_log.read().groupBy("status").count().show()
 
 
 def ingest_statements(run: Run) -> None:
     """Turn statements into enriched transactions."""
-    if run.options.source == "cells":
-        print(ingest.ingest_cell_rows(run.table("raw_rows"), run.rules, run.warehouse))
-        return
-    if run.options.source == "warehouse":
-        statements = run.warehouse.unlocked_files.read()
-    elif run.options.source == "files":
+    source, reading = run.options.source, (run.rules, run.warehouse, run.file_format)
+    if source == "cells":
+        counts = ingest.ingest_cell_rows(run.table("raw_rows"), run.rules, run.warehouse)
+    elif source == "warehouse":
+        counts = ingest.ingest_files(run.warehouse.unlocked_files.read(), *reading)
+    elif source == "files":
         statements = files.statements_in(run.table("statement_files"), files.UNLOCKED)
-    elif run.options.account is not None:
-        statements = stage(read_owner_folder(run.spark, run.options.source, run.options.account))
+        counts = ingest.ingest_files(statements, *reading)
     else:
-        statements = stage(read_drop_folders(run.spark, run.options.source))
-    print(ingest.ingest_files(statements, run.rules, run.warehouse, run.file_format))
+        counts = folder_workflow.ingest_folders(run.folders(source), *reading)
+    print(counts)
 
 
 def mail_to_ledger(run: Run) -> None:
@@ -125,24 +141,50 @@ def mail_to_ledger(run: Run) -> None:
         messages, run.routes, passwords, run.rules, run.warehouse, run.file_format
     )
     print(counts)
-    failures = workflow.failed_files(run.warehouse, run.settings)
-    failures.groupBy("stage", "reason").count().show()
+    failures(run)
+
+
+def failures(run: Run) -> None:
+    """Publish every file that did not reach the ledger, with the stage that stopped it and why."""
+    failed = workflow.failed_files(run.warehouse, run.settings)
+    run.warehouse.publish("failed_files", failed).groupBy("stage", "reason").count().show()
+
+
+def inspect_input(run: Run) -> None:
+    """Publish which attachments or cell rows would be set aside, without landing anything."""
+    if run.options.input == "cells":
+        outcomes = inspection.judge_cell_rows(run.table("raw_rows"), run.rules, run.warehouse)
+        outcomes.groupBy("outcome").count().show()
+    else:
+        flat, mime, bodies = read_mail(run.spark, run.options.data)
+        inspection.list_flat_attachments(flat, run.warehouse)
+        inspection.list_mime_attachments(mime, bodies, run.warehouse)
 
 
 def report(run: Run) -> None:
-    """Write each account's spending report as JSON."""
+    """Write each account's spending report as JSON, or one report for all accounts."""
     period = (run.options.date_from, run.options.date_to)
     run_time = run.options.run_time or datetime.now(UTC)
-    outputs.write_reports(run.ledger(), run.settings, run.warehouse, run_time, *period)
+    by = WHOLE_BOOK if run.options.whole_book else ACCOUNT
+    outputs.write_reports(run.ledger(), run.settings, run.warehouse, run_time, *period, by)
 
 
 def answer(run: Run) -> None:
     """Answer the owners' saved requests, or their questions in plain language."""
-    saved, ledger = run.table("search_requests"), run.ledger()
-    if run.options.kind == "questions":
-        outputs.answer_questions(saved, ledger, run.warehouse, run.options.today or date.today())
+    kind, ledger = run.options.kind, run.ledger()
+    if kind == "questions":
+        asked = run.table("expense_questions")
+        searches.answer_questions(asked, ledger, run.settings, run.warehouse, run.options.today)
     else:
-        outputs.answer_requests(saved, run.options.kind, ledger, run.warehouse)
+        searches.answer_requests(run.table("search_requests"), kind, ledger, run.warehouse)
+
+
+def search(run: Run) -> None:
+    """Run searches from a file with one JSON object of criteria, order and limit per line."""
+    fields = {"question_id": "bigint", "account_id": "bigint", **criteria.CRITERIA}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    wanted = run.spark.read.json(run.options.file, schema, mode="FAILFAST")
+    searches.run_searches(wanted, run.ledger(), run.settings, run.warehouse).show(_SHOWN_ROWS)
 
 
 def export(run: Run) -> None:
@@ -192,7 +234,7 @@ def query(run: Run) -> None:
 
 
 def _new_lines(run: Run) -> DataFrame:
-    return maintenance.prepare_lines(run.table("raw_rows"), run.rules)
+    return maintenance.prepare_lines(run.table("raw_rows"), run.rules, run.scratch)
 
 
 _MAINTENANCE = {
@@ -203,9 +245,11 @@ _MAINTENANCE = {
     "append": lambda run: maintenance.append_lines(_new_lines(run), run.warehouse),
     "replace": lambda run: maintenance.replace_statements(_new_lines(run), run.warehouse),
     "dedupe": lambda run: maintenance.remove_reloaded_copies(run.warehouse),
-    "edits": lambda run: maintenance.apply_edits(run.table("category_edits"), run.warehouse),
+    "edits": lambda run: maintenance.apply_edits(
+        run.table("category_edits"), run.warehouse, run.scratch
+    ),
     "recategorize": lambda run: maintenance.recategorize(
-        run.table("category_edits"), run.settings, run.warehouse
+        run.table("category_edits"), run.settings, run.warehouse, run.scratch
     ),
     "compact": lambda run: run.warehouse.entries.compact(),
 }
@@ -242,7 +286,10 @@ _OPTIONS = {
         "default": "warehouse",
         "help": "warehouse (the unlocked files), files, cells, or a root of drop folders",
     },
-    "--account": {"type": int, "help": "the source is one plain folder of this account's files"},
+    "--account": {"type": int, "help": "the folders are plain ones with this account's files"},
+    "--locked": {"metavar": "FOLDER", "help": "where the files lie as they were downloaded"},
+    "--unlocked": {"metavar": "FOLDER", "help": "where to save the renamed, open files"},
+    "--whole-book": {"action": "store_true", "help": "take all accounts as one"},
     "--layouts": {"metavar": "FILE", "help": "JSON layouts by bank, in place of bank_layouts"},
     "--ledger": {"choices": ("input", "ingested", "maintained"), "default": "input"},
     "--from": {"dest": "date_from", "metavar": "YYYY-MM-DD"},
@@ -253,6 +300,8 @@ _OPTIONS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'"},
     "--max-batch-bytes": {"type": int, "help": "the most input for one micro-batch"},
     "kind": {"choices": (requests.FIND, requests.AGGREGATE, "questions")},
+    "input": {"choices": ("attachments", "cells")},
+    "file": {"help": "the searches"},
     "task": {"choices": _MAINTENANCE},
     "batch": {"type": int},
     "model": {"choices": ("categories", "forecast", "segments")},
@@ -263,14 +312,17 @@ _OPTIONS = {
 _READING = ("--pdf", "--layouts", "--keep-broken-atm")
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
-    "download": (download, ["--bank", "--only-pdfs"]),
-    "unlock": (unlock, ["--pdf"]),
+    "download": (download, ["--bank", "--only-pdfs", "--locked", "--account"]),
+    "unlock": (unlock, ["--pdf", "--locked", "--unlocked", "--account"]),
     "ingest": (ingest_statements, ["--source", "--account", *_READING]),
     "run": (mail_to_ledger, ["--bank", *_READING]),
-    "report": (report, ["--ledger", "--from", "--to", "--run-time"]),
+    "failures": (failures, []),
+    "inspect": (inspect_input, ["input", *_READING]),
+    "report": (report, ["--ledger", "--from", "--to", "--run-time", "--whole-book"]),
+    "search": (search, ["file", "--ledger"]),
     "answer": (answer, ["kind", "--ledger", "--today"]),
     "export": (export, ["--ledger"]),
-    "maintain": (maintain, ["task"]),
+    "maintain": (maintain, ["task", *_READING]),
     "totals": (add_to_totals, ["batch"]),
     "learn": (learn, ["model", "--ledger", "--today"]),
     "stream": (
@@ -286,7 +338,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.action(Run(spark or build_session(), options))
+    spark = spark or build_session()
+    with Scratch(spark) as scratch:
+        options.action(Run(spark, options, scratch))
 
 
 def _parser() -> argparse.ArgumentParser:

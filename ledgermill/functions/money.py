@@ -40,6 +40,11 @@ def amount_range(debit: Column, credit: Column) -> Column:
     return first_match(((amount < limit, name) for name, limit in AMOUNT_RANGES), LARGEST_RANGE)
 
 
+def size_band(amount: Column, per_log_unit: int) -> Column:
+    """A whole number that rises with the amount, by one for each equal step of its logarithm."""
+    return F.floor(F.signum(amount) * F.log1p(F.abs(amount) * 100) * per_log_unit)
+
+
 def turnover() -> Column:
     """The money that a ledger row moves in either direction."""
     return F.col("debit") + F.col("credit")

@@ -2,6 +2,7 @@
 
 ACCOUNT = ("account_id",)
 STATEMENT = (*ACCOUNT, "document_id")
+STATEMENT_FILE = (*STATEMENT, "file_id", "content_sha256")
 POSITION = ("page_no", "table_no", "row_no")
 LINE = (*STATEMENT, *POSITION)
 

@@ -9,24 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio
-from ledgermill.relational import named, splittable_join
+from ledgermill.relational import named, splittable_join, stack
 from ledgermill.rules import OTHER
 
 # Counter-examples assumed for every clue, so that one seen only once is not trusted fully.
 _DOUBT = 0.5
 
-# A clue that every row has. It stands for the commonest category, when nothing else is known.
+# In training every row has this clue. It gives the commonest category, for rows with no other.
 _ANY_ROW = "*"
 
+# So many of the most frequent clues, such as "UPI", are broadcast instead of being join keys.
+_FREQUENT_CLUES, _FREQUENT_CLUE_BYTES = 20_000, 128
+
 
 def train(labelled: DataFrame) -> DataFrame:
-    """One row per clue: its most frequent ``category`` and the ``confidence`` that it deserves."""
+    """One row per clue: its usual ``category``, the ``confidence`` in that, and its ``support``."""
     count = F.col("count")
-    wordings = labelled.groupBy(_wording(), "category").count().select("*", _clue())
-    votes = wordings.groupBy("clue", "category").agg(F.sum(count).alias("count"))
+    wordings = labelled.groupBy(_wording(), "category").count()
+    clues = wordings.withColumn("clue", F.explode(F.array_append(_clues(), _ANY_ROW)))
+    votes = clues.groupBy("clue", "category").agg(F.sum(count).alias("count"))
     verdict = named(
         category=F.min_by("category", F.struct(-count, "category")),
         confidence=F.max(count) / (F.sum(count) + _DOUBT),
+        support=F.sum(count),
     )
     return votes.groupBy("clue").agg(*verdict)
 
@@ -38,11 +43,21 @@ def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
     """
     worded = rows.select("txn_id", F.col("category").alias("stored_category"), _wording())
     best = F.max(F.struct("confidence", F.col("category").alias("suggested_category")))
-    clues = worded.select("wording").distinct().select("wording", _clue())
-    scores = clues.join(model, "clue").groupBy("wording").agg(best.alias("best"))
-    return splittable_join(worded, scores, ["wording"]).select(
-        "txn_id", "stored_category", "best.suggested_category", "best.confidence"
+    clues = worded.select("wording").distinct().withColumn("clue", F.explode(_clues()))
+    short = model.where(F.octet_length("clue") <= _FREQUENT_CLUE_BYTES)
+    frequent = F.broadcast(short.orderBy(F.desc("support"), "clue").limit(_FREQUENT_CLUES))
+    rare = clues.join(frequent, "clue", "left_anti")
+    known = stack(clues.join(frequent, "clue"), rare.join(model, "clue"))
+    scores = known.groupBy("wording").agg(best.alias("best"))
+
+    commonest = model.where(F.col("clue") == _ANY_ROW).select("category", "confidence").first()
+    category, confidence = commonest or (None, None)
+    verdict = named(
+        suggested_category=F.coalesce("best.suggested_category", F.lit(category)),
+        confidence=F.coalesce("best.confidence", F.lit(confidence)),
     )
+    scored = splittable_join(worded, scores, ["wording"], "left" if commonest else "inner")
+    return scored.select("txn_id", "stored_category", *verdict)
 
 
 def accuracy(suggestions: DataFrame) -> DataFrame:
@@ -58,8 +73,6 @@ def _wording() -> Column:
     return F.regexp_replace(F.upper("description"), r"[^\p{L}\p{M}/]+", " ").alias("wording")
 
 
-def _clue() -> Column:
-    """One row for each word and each whole field of a wording."""
-    words = F.split("wording", "[ /]")
-    fields = F.split(F.concat(F.lit(f"{_ANY_ROW}/"), "wording"), "/")
-    return F.explode(F.array_remove(F.array_union(words, fields), "")).alias("clue")
+def _clues() -> Column:
+    """Each word and each whole field of a wording."""
+    return F.array_remove(F.array_union(F.split("wording", "[ /]"), F.split("wording", "/")), "")

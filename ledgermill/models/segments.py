@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.money import ratio, total
 from ledgermill.functions.text import literal
 from ledgermill.relational import named
-from ledgermill.sources.config import load_small
+from ledgermill.rules import OTHER
 from ledgermill.sources.scratch import Scratch
 
 
@@ -23,17 +23,23 @@ class Segmentation(NamedTuple):
     segments: DataFrame
 
 
-def segment_accounts(ledger: DataFrame, count: int = 5, starts: int = 4) -> Segmentation:
+def segment_accounts(
+    ledger: DataFrame, scratch: Scratch, count: int = 5, starts: int = 4, max_categories: int = 1000
+) -> Segmentation:
     """Put the accounts that spend anything into at most ``count`` segments.
 
     An account's profile is each category's fraction of its positive debits. K-means runs from
-    several seeded starts, and the tightest result is kept.
+    several seeded starts, and the tightest result is kept. A profile has a place for each of the
+    ``max_categories`` with the most spending; any further labels share that of ``OTHER``.
     """
-    scratch = Scratch(ledger.sparkSession)
     debits = ledger.where("debit > 0")
-    labels = load_small(debits.select("category").distinct(), "The list of categories")
-    categories = sorted(row.category for row in labels)
-    profiles = scratch.stage(_profiles(debits, categories))
+    spending = debits.groupBy("category").agg(F.sum("debit").alias("spent"))
+    labels = spending.orderBy(F.desc("spent"), "category").take(max_categories + 1)
+    categories = sorted(
+        {row.category if place < max_categories else OTHER for place, row in enumerate(labels)}
+    )
+    placed = F.when(F.col("category").isin(categories), F.col("category")).otherwise(OTHER)
+    profiles = scratch.stage(_profiles(debits.withColumn("category", placed), categories))
     members = _cluster(profiles, count, starts) if categories else _one_segment(profiles)
 
     centre = F.array(*(F.avg(F.get("profile", index)) for index in range(len(categories))))

@@ -1,23 +1,46 @@
-"""Running interpreted questions, and putting their figures into words."""
+"""Putting the figures of interpreted questions into words."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions import dates
 from ledgermill.functions.money import TOTAL, ratio, total
-from ledgermill.operators.requests import aggregate_results
-from ledgermill.relational import named
+from ledgermill.functions.text import first_match, literal, or_empty
+from ledgermill.operators.questions import MONTHLY_AVERAGE
+from ledgermill.relational import named, side_by_side, top_per_group
 
 CURRENCY = "₹"
+SPOKEN_GROUPS = 24
 
+_VERBS = {"debit": "spent", "credit": "received", "turnover": "moved"}
 
-def answer(interpreted: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per question: how it was read, its ``status``, its figures and the ``answer``."""
-    groups = aggregate_results(interpreted.where("doubt IS NULL"), ledger)
+
+def group_totals(found: DataFrame) -> DataFrame:
+    """Count and total of each question's rows, for each value of its ``group_field``."""
+    values = {
+        "category": F.col("category"),
+        "month_year": dates.month_label("txn_date"),
+        "day_of_week": dates.day_name("txn_date"),
+        "recipient_name": or_empty(F.col("recipient_name")),
+    }
+    group = first_match(((F.col("group_field") == name, values[name]) for name in values), "all")
+    figures = named(transaction_count=F.count("*"), total_amount=total("amount"))
+    return found.groupBy("question_id", group.alias("group_value")).agg(*figures)
+
+
+def answer(interpreted: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per question: how it was read, its ``status``, its figures and the ``answer``.
+
+    The sentence names the largest of the ``group_totals``, and says how many more there are.
+    """
     figures = named(
         transaction_count=F.sum("transaction_count"),
         total_amount=total("total_amount"),
-        parts=F.sort_array(F.collect_list(F.struct("total_amount", "group_value")), asc=False),
+        group_count=F.count("*"),
     )
+    key, order = ["question_id"], [F.desc("total_amount"), "group_value"]
+    parts = F.sort_array(F.collect_list(F.struct("rank_no", "group_value", "total_amount")))
+    spoken = top_per_group(groups, key, order, SPOKEN_GROUPS).groupBy(key).agg(parts.alias("parts"))
     status = (
         F.when(F.isnotnull("doubt"), "not_understood")
         .when(F.isnull("transaction_count"), "no_match")
@@ -25,43 +48,72 @@ def answer(interpreted: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     nothing = F.when(F.isnull("doubt"), 0)
     outcome = named(
+        conditions=F.when(F.isnull("doubt"), F.trim(_conditions())),
         status=status,
         transaction_count=F.coalesce("transaction_count", nothing),
         total_amount=F.coalesce("total_amount", nothing).cast(TOTAL),
         answer=F.coalesce("doubt", _sentence()),
     )
-    reading = ("request_kind", "criteria.*", "group_field", "measure_name")
-    answered = interpreted.join(groups.groupBy("request_id").agg(*figures), "request_id", "left")
-    return answered.select("request_id", "account_id", "question", *reading, *outcome)
+    summed = side_by_side(key, groups.groupBy(key).agg(*figures), spoken)
+    reading = ("account_id", "question", "purpose", "measure_name", "group_field")
+    return interpreted.join(summed, key, "left").select(*key, *reading, *outcome)
 
 
 def _sentence() -> Column:
     """The figures together with the conditions, so that a misread question shows."""
     count, amount = F.col("transaction_count"), F.col("total_amount")
-    conditions = F.concat_ws(
-        "",
-        F.concat(F.lit(" for "), F.lower(F.replace("criteria.category", F.lit("_"), F.lit(" ")))),
-        F.concat(F.lit(" of "), _money(F.col("criteria.min_debit")), F.lit(" or more")),
-        F.concat(F.lit(" from "), "criteria.date_from"),
-        F.concat(F.lit(" up to "), "criteria.date_to"),
-    )
-    parts = F.transform(
-        "parts", lambda part: F.concat_ws(" ", part["group_value"], _money(part["total_amount"]))
+    months = F.aggregate(
+        "spans",
+        F.lit(0.0),
+        lambda so_far, span: so_far + F.months_between(F.date_add(span.last, 1), span.first),
     )
-    breakdown = F.format_string(" Largest first: %s.", F.array_join(parts, "; "))
+    mean = F.when(
+        F.col("purpose") == MONTHLY_AVERAGE, _said(_money(ratio(amount, months)), " a month")
+    ).otherwise(_said(_money(ratio(amount, count)), " each"))
+    parts = F.transform("parts", lambda own: _said(own.group_value, " ", _money(own.total_amount)))
+    unspoken = _said("; and ", F.nullifzero(F.col("group_count") - F.size("parts")), " more")
+    breakdown = _said(" Largest first: ", F.array_join(parts, "; "), or_empty(unspoken), ".")
     found = F.format_string(
         "You %s %s in %d %s%s, %s on average.%s",
-        F.when(F.col("measure_name") == "turnover", "moved").otherwise("spent"),
+        literal(_VERBS, "map<string,string>")[F.col("measure_name")],
         _money(amount),
         count,
         F.when(count == 1, "transaction").otherwise("transactions"),
-        conditions,
-        _money(ratio(amount, count)),
+        _conditions(),
+        mean,
         F.when(F.isnotnull("group_field"), breakdown).otherwise(""),
     )
-    not_found = F.format_string("No transactions found%s.", conditions)
-    return F.when(count > 0, found).otherwise(not_found)
+    return F.when(count > 0, found).otherwise(_said("No transactions found", _conditions(), "."))
+
+
+def _conditions() -> Column:
+    def in_words(label: str) -> Column:
+        return F.lower(F.translate(label, "_", " "))
+
+    def days(span: Column) -> Column:
+        between = F.concat_ws("", _said(" from ", span.first), _said(" up to ", span.last))
+        return F.when(span.first == span.last, _said(" on ", span.first)).otherwise(between)
+
+    return F.concat_ws(
+        "",
+        _said(" for ", in_words("category")),
+        _said(' mentioning "', F.lower("keyword"), '"'),
+        _said(" paid by ", in_words("payment_method")),
+        _said(" paid to ", F.col("recipient_name")),
+        _said(" of ", in_words("amount_range"), " amounts"),
+        _said(" of ", _money(F.col("min_amount")), " or more"),
+        F.when(F.col("is_weekend"), " on weekends").when(~F.col("is_weekend"), " on weekdays"),
+        F.array_join(F.transform("spans", days), " and"),
+        F.when(F.col("is_recurring"), " (recurring only)"),
+        F.when(F.col("is_credit"), " (credits only)"),
+        _said(" (the ", F.col("row_limit"), " ", F.col("sort_order"), ")"),
+    )
+
+
+def _said(*parts: Column | str) -> Column:
+    """Words and values in a row; null if a value is."""
+    return F.concat(*(F.lit(part).cast("string") for part in parts))
 
 
 def _money(amount: Column) -> Column:
-    return F.concat(F.lit(CURRENCY), F.format_number(amount, 2))
+    return _said(CURRENCY, F.format_number(amount, 2))

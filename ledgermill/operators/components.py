@@ -6,22 +6,34 @@ logarithmic number of steps. Each hash serves two steps in a row, which finishes
 No task ever holds a component or all neighbours of a node.
 """
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.relational import record, splittable_join
 from ledgermill.sources.scratch import Scratch
+from ledgermill.tasks import map_batches
 
 
-def with_components(nodes: DataFrame, key: str, links: DataFrame, scratch: Scratch) -> DataFrame:
+def with_components(
+    nodes: DataFrame, key: str, links: DataFrame, scratch: Scratch, links_per_task: int = 0
+) -> DataFrame:
     """Add ``component``, which is equal for exactly those rows that a chain of links connects.
 
     ``links`` holds values of ``key`` in the columns ``node`` and ``neighbour``, in any direction.
     A component is named after one of its members. The steps run at once, and each is written to
-    ``scratch``, so a lost executor costs one step at most.
+    ``scratch``, so a lost executor costs one step at most. The links are counted before each step;
+    once ``links_per_task`` or fewer are left, a union-find in one task saves the remaining steps.
     """
     steps: list[DataFrame] = []
-    while not (links := scratch.stage(_tidy(links))).isEmpty():
+    while count := (links := scratch.stage(_tidy(links))).count():
+        if count <= links_per_task:
+            kind = dict(links.dtypes)["node"]
+            last = map_batches(links.coalesce(1), _union_find, f"source {kind}, target {kind}")
+            steps.append(scratch.stage(last))
+            break
         moves = scratch.stage(_moves(links, seed=len(steps) // 2))
         links = _follow(_follow(links, "node", moves), "neighbour", moves)
         steps.append(moves)
@@ -50,6 +62,20 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    parent = {}
+
+    def root(node: Hashable) -> Hashable:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node], node = parent[above], above
+        return node
+
+    for batch in batches:
+        for node, neighbour in zip(*batch.to_pydict().values()):
+            parent[root(neighbour)] = root(node)
+    return ((node, root(node)) for node in parent)
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     lookup = moves.select(F.col("source").alias(column), F.col("target").alias("_moved"))
     followed = splittable_join(rows, lookup, [column], "left")

@@ -4,12 +4,13 @@ import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import file_names
 from ledgermill.functions.text import or_empty
-from ledgermill.relational import splittable_join, stack
+from ledgermill.keys import STATEMENT, STATEMENT_FILE
+from ledgermill.relational import named, side_by_side, splittable_join, stack
 from ledgermill.sources.formats import CONTAINER, StatementFormat, describe
 from ledgermill.sources.tables import LINE_COLUMNS
 from ledgermill.tasks import FILES_PER_BATCH, flat_map
@@ -67,16 +68,21 @@ def with_standard_names(
 
 
 def unlock(
-    files: DataFrame, passwords: DataFrame, file_format: StatementFormat = CONTAINER
+    files: DataFrame,
+    pending: DataFrame,
+    passwords: DataFrame,
+    file_format: StatementFormat = CONTAINER,
 ) -> DataFrame:
-    """Try the owner's passwords on each file, and name the files that open.
+    """Try the owner's passwords on each file that ``pending`` lists, and name the files that open.
 
     ``status`` is ``open``, ``unlocked``, ``no_password`` or ``unreadable``. Passwords reach the
     task that tries them and go no further. ``document_id`` is the standard name plus a digest of
     the source file's identity, so files with the same standard name are all kept, and no id depends
     on which other files have arrived.
     """
-    candidates = files.join(passwords, "account_id", "left").select(
+    # The bytes join last, so that they cross at most one shuffle.
+    trials = pending.select(*SOURCE_FILE).join(passwords, "account_id", "left")
+    candidates = files.join(trials, list(SOURCE_FILE)).select(
         *SOURCE_FILE, "file_bytes", F.split(or_empty(F.col("pdf_passwords")), ",")
     )
     attempts = flat_map(candidates, partial(_unlock_file, file_format), _ATTEMPTS, FILES_PER_BATCH)
@@ -97,6 +103,36 @@ def flag_name_clashes(attempts: DataFrame, taken_names: DataFrame) -> DataFrame:
     return splittable_join(attempts, uses.agg((F.count("*") > 1).alias("name_clash")), key, "left")
 
 
+def with_identity(statements: DataFrame) -> DataFrame:
+    """Add what tells files of one name apart: ``content_sha256``, and ``file_id`` (0 if none)."""
+    file_id = F.col("file_id") if "file_id" in statements.columns else F.lit(0).cast("bigint")
+    return statements.withColumns({"file_id": file_id, "content_sha256": F.sha2("file_bytes", 256)})
+
+
+def settle_names(arrived: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+    """Decide which of an account's files with one name counts, on their identities alone.
+
+    The lowest ``file_id`` does, whenever it arrives. Among equal ids a file that has given
+    transactions stays; else the lowest digest of those that arrived wins. Returned are the winners
+    that are still to be read, and the new losers with ``lost_name``. A loser that was read before
+    ``is_displaced``.
+    """
+    entries = arrived.select(*STATEMENT_FILE, F.lit(True).alias("has_arrived"))
+    if logged is None:
+        logged = entries.limit(0).selectExpr("*", "false AS lost_name", "0 AS transaction_count")
+    history = named(had_lost=F.col("lost_name"), is_done=F.col("transaction_count") > 0)
+    contenders = side_by_side(STATEMENT_FILE, entries, logged.select(*STATEMENT_FILE, *history))
+
+    is_done, had_lost = F.col("is_done").eqNullSafe(True), F.col("had_lost")
+    order = ("file_id", is_done.desc(), F.desc("has_arrived"), "content_sha256")
+    loses = F.row_number().over(Window.partitionBy(*STATEMENT).orderBy(*order)) > 1
+    lost = F.col("lost_name")
+    is_news = F.when(lost, ~had_lost.eqNullSafe(True)).otherwise(F.col("has_arrived") & ~is_done)
+    is_displaced = (lost & had_lost.isNotNull()).alias("is_displaced")
+    decided = contenders.withColumn("lost_name", loses)
+    return decided.where(is_news).select(*STATEMENT_FILE, lost, is_displaced)
+
+
 def extract_cell_rows(statements: DataFrame, file_format: StatementFormat = CONTAINER) -> DataFrame:
     """Each table row of each file with its position, and a row for each bad page or file."""
     files = statements.select("account_id", "document_id", "file_bytes")

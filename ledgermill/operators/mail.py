@@ -9,8 +9,9 @@ from ledgermill.functions import file_names
 from ledgermill.functions.text import decode_base64, or_empty
 from ledgermill.operators import mime
 from ledgermill.operators.files import is_pdf
-from ledgermill.relational import missing_from, splittable_join
+from ledgermill.relational import missing_from, prefilter, splittable_join, stack
 from ledgermill.rules import MailRoute
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import Mail
 
 # The two providers, in the order in which their attachments claim a file name.
@@ -35,33 +36,56 @@ def routed_messages(mail: Mail, routes: Sequence[MailRoute]) -> DataFrame:
 def flat_attachments(messages: DataFrame) -> DataFrame:
     """One row per attached file, with either its ``file_bytes`` or a ``problem``.
 
-    Other columns of the messages are kept. Repeated messages count once.
+    Other columns of the messages are kept, and so are repeated messages: copies are cheaper to drop
+    once the bytes are out of the way.
     """
     entries = messages.select("*", F.posexplode("attachments").alias("index", "entry"))
     files = entries.where(F.col("entry.odata_type") == FILE_ATTACHMENT).withColumns(
         {"attachment_no": F.col("index") + 1, "encoded": F.col("entry.content_bytes")}
     )
-    return _decode(files.drop("attachments", "index", "entry"), url_safe=False).distinct()
+    return _decode(files.drop("attachments", "index", "entry"), url_safe=False)
 
 
-def mime_attachments(outlines: DataFrame, bodies: DataFrame) -> DataFrame:
-    """One row per part that names an attachment, with its ``file_bytes`` or a ``problem``."""
-    parts = outlines.select("*", F.inline("attachments")).drop("attachments")
+def decoded_bodies(bodies: DataFrame) -> DataFrame:
+    """The MIME bodies that are not empty, copies included, with ``file_bytes`` or a ``problem``."""
     contents = bodies.where("body_data != ''").select(*_BODY, F.col("body_data").alias("encoded"))
-    return _decode(splittable_join(parts, contents.distinct(), _BODY, "left"), url_safe=True)
+    return _decode(contents, url_safe=True)
+
+
+def mime_attachments(outlines: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row per part that names an attachment, with what is known of its body, or a ``problem``.
 
+    ``contents`` are ``decoded_bodies``, with a summary or an id in place of the bytes.
+    """
+    parts = outlines.select("*", F.inline("attachments")).drop("attachments")
+    known = contents.dropDuplicates(list(_BODY)).withColumn("is_known", F.lit(True))
+    problem = F.when(F.col("is_known"), F.col("problem")).otherwise("no_content")
+    attachments = splittable_join(parts, known, _BODY, "left")
+    return attachments.withColumn("problem", problem).drop("is_known")
 
-def statement_attachments(mail: Mail, routes: Sequence[MailRoute]) -> DataFrame:
-    """Every attachment of every routed message. Those of one message share its file name."""
-    columns = (*LANDED_FILE, *ATTACHMENT, "file_bytes", "problem")
-    flat = flat_attachments(_route_flat(mail.flat, routes))
-    nested = mime_attachments(_route_mime(mail.mime, routes), mail.bodies)
-    return flat.select(*columns).unionByName(nested.select(*columns))
 
+def statement_attachments(
+    mail: Mail, routes: Sequence[MailRoute], scratch: Scratch, only_pdfs: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Every attachment of every routed message, and apart from them their contents.
 
-def refuse_other_files(attachments: DataFrame) -> DataFrame:
-    """Give a ``problem`` to all but PDFs, so that a logo cannot take a statement's name."""
-    return attachments.withColumn("problem", F.coalesce("problem", F.when(~is_pdf(), "not_pdf")))
+    The two share a ``content_id``. Contents are decoded where they are read and staged without a
+    shuffle, so that all decisions are made on narrow rows. Attachments of one message share its
+    file name; with ``only_pdfs`` all but PDFs get a ``problem``, so a logo cannot take that name.
+    """
+    outlines = scratch.stage(_route_mime(mail.mime, routes))
+    bodies = decoded_bodies(prefilter(mail.bodies, outlines, ["account_id", "message_id"]))
+    described = (*LANDED_FILE, *ATTACHMENT, "problem")
+    flat = flat_attachments(_route_flat(mail.flat, routes)).select(*described, "file_bytes")
+    problem = F.coalesce("problem", F.when(F.lit(only_pdfs) & ~is_pdf(), "not_pdf"))
+    marks = {"problem": problem, "content_id": F.monotonically_increasing_id()}
+    contents = scratch.stage(stack(flat, bodies).withColumns(marks))
+
+    is_flat = F.isnotnull("provider")
+    attached = contents.where(is_flat).select(*described, "content_id")
+    nested = mime_attachments(outlines, contents.where(~is_flat).select(*_BODY, *marks))
+    attachments = stack(attached.dropDuplicates(list(ATTACHMENT)), nested.select(*attached.columns))
+    return attachments, contents.select("content_id", "file_bytes")
 
 
 def claim_file_names(attachments: DataFrame, taken_names: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import series
+from ledgermill.functions.money import size_band
 from ledgermill.relational import MAX_BROADCAST_KEYS, record, side_by_side
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch
 
 # A task keeps the lists of up to 128 groups in memory before it falls back to sorting.
 MAX_LIST_ROWS = 20_000
@@ -29,29 +30,34 @@ def aggregate_with_medians(
     keys: Sequence[str],
     amounts: Sequence[str],
     aggregates: Sequence[Column],
+    scratch: Scratch,
+    counts: DataFrame | None = None,
     max_list_rows: int = MAX_LIST_ROWS,
 ) -> DataFrame:
     """``rows.groupBy(keys).agg(aggregates)``, plus ``median_<amount>`` for each amount column.
 
-    Keys and amounts must not be null. The groups are counted at once, and the rows are read up to
-    three times, so rows that are costly to derive should be staged first.
+    Keys and amounts must not be null. The groups are counted at once, from the rows or from
+    ``counts``, subtotals of them with a ``transaction_count``. Large groups cost one more pass.
     """
     if not keys:
-        return side_by_side(keys, rows.agg(*aggregates), _histogram_medians(rows, keys, amounts))
+        medians = _histogram_medians(rows, keys, amounts, scratch)
+        return side_by_side(keys, rows.agg(*aggregates), medians)
+    if counts is None:
+        counts = rows.withColumn("transaction_count", F.lit(1))
     # Groups are told apart by hash. A collision only sends a small group the other exact way.
-    hashed = rows.withColumn("group_hash", F.xxhash64(*keys))
-    sizes = hashed.groupBy("group_hash").agg((F.count("*") > max_list_rows).alias("is_large"))
-    large = stage(sizes.where("is_large"))
+    group_hash = F.xxhash64(*keys).alias("group_hash")
+    is_large = (F.sum("transaction_count") > max_list_rows).alias("is_large")
+    large = scratch.stage(counts.groupBy(group_hash).agg(is_large).where("is_large"))
     large_count = large.count()
     if not large_count:
         return rows.groupBy(*keys).agg(*aggregates, *_list_medians(amounts, F.lit(True)))
     if large_count <= MAX_BROADCAST_KEYS:
         large = F.broadcast(large)
-    sized = hashed.join(large, "group_hash", "left")
+    sized = rows.select("*", group_hash).join(large, "group_hash", "left")
     return side_by_side(
         keys,
         sized.groupBy(*keys).agg(*aggregates, *_list_medians(amounts, F.isnull("is_large"))),
-        _histogram_medians(sized.where("is_large"), keys, amounts),
+        _histogram_medians(sized.where("is_large"), keys, amounts, scratch),
     )
 
 
@@ -60,14 +66,15 @@ def _list_medians(amounts: Sequence[str], is_small: Column) -> list[Column]:
     return [series.median(lists[amount]).cast(MEDIAN).alias(f"median_{amount}") for amount in lists]
 
 
-def _histogram_medians(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def _histogram_medians(
+    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """Find the bands that hold the two middle places, then the values at those places."""
     group = [*keys, "measure"]
     value, count = F.col("value"), F.col("count")
     measures = F.array(*(record(measure=amount, value=F.col(amount)) for amount in amounts))
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value) * 100) * _BANDS_PER_LOG_UNIT)
     tallies = rows.select(*keys, F.inline(measures)).groupBy(*group, value).count()
-    tallies = stage(tallies.withColumn("band", band))
+    tallies = scratch.stage(tallies.withColumn("band", size_band(value, _BANDS_PER_LOG_UNIT)))
 
     whole = Window.partitionBy(*group)
     middle_bands = (

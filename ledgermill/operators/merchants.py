@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import classify, dates, series
@@ -13,10 +13,13 @@ from ledgermill.keys import ACCOUNT
 from ledgermill.operators.enrich import upi_lines
 from ledgermill.operators.medians import aggregate_with_medians
 from ledgermill.operators.trends import fill_months, unfold
-from ledgermill.relational import keep_where, named, side_by_side, stack, top_per_group
+from ledgermill.relational import keep_where, named, side_by_side, splittable_join, top_per_group
 from ledgermill.rules import Settings
+from ledgermill.sources.scratch import Scratch
 
 TOP_MERCHANTS = 10
+# A book's merchants compete in this many heats, whose winners meet in one task.
+_HEATS = 256
 
 # All that is read of a visit here. Statistics and profiles read it several times, so it pays to
 # stage these columns instead of parsing the descriptions again.
@@ -35,8 +38,17 @@ def merchant_rows(ledger: DataFrame, settings: Settings) -> DataFrame:
     return visits.withColumn("payment_method", classify.payment_method(F.upper("description")))
 
 
-def merchant_stats(visits: DataFrame, by: Sequence[str] = ACCOUNT, **more: Column) -> DataFrame:
-    """The distribution of debits at each merchant, to two places, with any further aggregates."""
+def merchant_stats(
+    visits: DataFrame,
+    scratch: Scratch,
+    by: Sequence[str] = ACCOUNT,
+    counts: DataFrame | None = None,
+    **more: Column,
+) -> DataFrame:
+    """The distribution of debits at each merchant, to two places, with any further aggregates.
+
+    Each merchant's ``transaction_count``, given as ``counts``, saves one pass over the visits.
+    """
     count = F.count("*")
     level = {
         "transaction_count": count,
@@ -49,7 +61,8 @@ def merchant_stats(visits: DataFrame, by: Sequence[str] = ACCOUNT, **more: Colum
         "transaction_volatility": F.stddev_samp("debit").try_cast(AMOUNT),
     }
     keys = [*by, "merchant_name"]
-    stats = aggregate_with_medians(visits, keys, ["debit"], named(**level, **spread, **more))
+    figures = named(**level, **spread, **more)
+    stats = aggregate_with_medians(visits, keys, ["debit"], figures, scratch, counts)
     median = F.bround("median_debit", 2).cast(AMOUNT).alias("median_transaction")
     return stats.select(*keys, *level, median, *spread, *more)
 
@@ -88,18 +101,22 @@ def top_merchant_months(
 
 
 def merchant_profiles(
-    visits: DataFrame, by: Sequence[str] = ACCOUNT, count: int = TOP_MERCHANTS
+    visits: DataFrame, scratch: Scratch, by: Sequence[str] = ACCOUNT, count: int = TOP_MERCHANTS
 ) -> DataFrame:
-    """The largest merchants' spend, consistency, best and worst month, rhythm and habits."""
+    """The largest merchants' spend, consistency, best and worst month, rhythm and habits.
+
+    The largest are found first, so medians and habits are worked out for those alone.
+    """
     rhythm = _rhythm()
     habits = {
         "categories_used": _distinct_labels("category"),
         "payment_methods_used": _distinct_labels("payment_method"),
     }
-    largest = _largest_by_month(visits, by, count)
-    stats = merchant_stats(visits, by, **rhythm, **habits)
+    keys, largest = [*by, "merchant_name"], scratch.stage(_largest_by_month(visits, by, count))
+    own_visits = splittable_join(visits, largest.select(*keys), keys, "left_semi")
+    stats = merchant_stats(own_visits, scratch, by, largest, **rhythm, **habits)
     months, spent = F.col("months"), F.col("spent")
-    return largest.join(stats, [*by, "merchant_name"]).select(
+    return largest.select(*keys, "rank_no", months, spent).join(stats, keys).select(
         *by,
         "rank_no",
         "merchant_name",
@@ -124,23 +141,29 @@ def _largest(merchants: DataFrame, by: Sequence[str], count: int) -> DataFrame:
 
 
 def _largest_by_month(visits: DataFrame, by: Sequence[str], count: int) -> DataFrame:
-    """The largest merchants with their rank and their ``spent`` series.
+    """The largest merchants with their rank, count and ``spent`` series, in one pass.
 
-    Smaller merchants only contribute their months, as rows without a name, so a book with very
-    many merchants still brings few rows to the task that fills its series.
+    A merchant that loses its heat only contributes its months, as a row without a name, so a book
+    with very many merchants still brings few rows to the task that fills its series.
     """
-    month = dates.month_start("txn_date").alias("month")
-    cells = visits.groupBy(*by, "merchant_name", month).agg(total("debit").alias("spent"))
-    merchants = cells.groupBy(*by, "merchant_name").agg(
-        *named(total_spent=F.sum("spent"), cells=F.collect_list(F.struct("month", "spent")))
-    )
-    largest = _largest(merchants, by, count)
-    kept = stack(
-        largest.select(*by, "merchant_name", "rank_no", F.inline("cells")),
-        cells.select(*by, "month").distinct(),
+    name, month = F.col("merchant_name"), dates.month_start("txn_date").alias("month")
+    heat, order = [*by, "heat"], [F.desc("total_spent"), name]
+    added = {"transaction_count": F.sum("transaction_count")}
+    finalists = (
+        visits.groupBy(*by, name, month)
+        .agg(*named(spent=total("debit"), transaction_count=F.count("*")))
+        .withColumn("heat", F.pmod(F.xxhash64(name), _HEATS))
+        .repartition(*heat)
+        .withColumn("total_spent", F.sum("spent").over(Window.partitionBy(*heat, name)))
+        .withColumn("place", F.dense_rank().over(Window.partitionBy(*heat).orderBy(*order)))
+        .groupBy(*heat, F.when(F.col("place") <= count, name).alias("merchant_name"), "month")
+        .agg(*named(spent=total("spent"), **added))
+        .withColumn("entrant", F.struct("heat", name))
     )
-    filled = fill_months(kept, by, "merchant_name", ["spent"], rank_no=F.min("rank_no"))
-    return filled.where("rank_no IS NOT NULL")
+    filled = fill_months(finalists, by, "entrant", ["spent"], total_spent=total("spent"), **added)
+    entrants = filled.withColumn("merchant_name", F.col("entrant.merchant_name"))
+    ranked = top_per_group(entrants, by, [name.isNull(), *order], count)
+    return ranked.where(name.isNotNull()).drop("entrant")
 
 
 def _rhythm() -> dict[str, Column]:

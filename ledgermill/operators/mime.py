@@ -25,7 +25,7 @@ def outline(messages: DataFrame) -> DataFrame:
     All parts below the root are numbered from 1 in pre-order, whether they name an attachment or
     not; the root itself never counts.
     """
-    return flat_map(messages.select("payload", *_ENVELOPE).distinct(), _outline_message, _OUTLINE)
+    return flat_map(messages.select("payload", *_ENVELOPE), _outline_message, _OUTLINE).distinct()
 
 
 def _outline_message(payload: str | None, *envelope) -> Iterator[tuple]:

@@ -13,7 +13,7 @@ from ledgermill.functions.text import strip
 from ledgermill.operators.corrections import original_lines
 from ledgermill.relational import keep_where, named, splittable_join
 from ledgermill.rules import PERSONAL, Settings
-from ledgermill.sources.scratch import stage
+from ledgermill.sources.scratch import Scratch
 
 
 def monthly_payments(
@@ -56,7 +56,11 @@ def monthly_payments(
 
 
 def unusual_debits(
-    ledger: DataFrame, history_days: int = 90, min_history: int = 5, factor: int = 5
+    ledger: DataFrame,
+    scratch: Scratch,
+    history_days: int = 90,
+    min_history: int = 5,
+    factor: int = 5,
 ) -> DataFrame:
     """Debits above ``factor`` times the account's mean debit in that category on the days before.
 
@@ -65,7 +69,7 @@ def unusual_debits(
     day = ("account_id", "category", "txn_date")
     own = ("txn_id", "account_id", "txn_date", "category", "debit")
     is_spending = (F.col("debit") > 0) & (F.col("category") != PERSONAL)
-    debits = stage(original_lines(ledger).where(is_spending).select(*own))
+    debits = scratch.stage(original_lines(ledger).where(is_spending).select(*own))
     before = (
         Window.partitionBy("account_id", "category")
         .orderBy(F.unix_date("txn_date"))

@@ -1,188 +1,163 @@
-"""Reading plain-language questions as saved requests, in bulk.
+"""Reading plain-language questions as searches, in bulk and with column expressions alone.
 
-Column expressions pick out the minimum and the dates, and look up the remaining phrases. A question
-with a word left over is not run, because that word could be a condition, and the figure would be
-wrong without saying so.
+A question is an opening, a subject and a period, with clauses such as "paid by UPI" or "the 5
+largest". The clauses are picked out first, and what is left must be wholly understood. Otherwise
+the question is refused, since a word left over could be a condition that changes the figure.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import dates
-from ledgermill.functions.money import AMOUNT
-from ledgermill.functions.text import SPACE, extract, first_match, literal, or_empty
-from ledgermill.operators.requests import AGGREGATE, FIND
-from ledgermill.relational import named, record
-from ledgermill.rules import CATEGORIES
+from ledgermill.functions import dates, periods
+from ledgermill.functions.money import AMOUNT_RANGES, LARGEST_RANGE, TOTAL
+from ledgermill.functions.text import SPACE, first_match, literal, or_empty
+from ledgermill.operators.criteria import CRITERIA, SORT_ORDERS
+from ledgermill.rules import CATEGORIES, EARNED_CATEGORIES, OTHER, PAYMENT_METHODS
+
+LIST, SUM, MONTHLY_AVERAGE = "list", "sum", "monthly_average"
+
+# What a question can ask for, and the openings that ask for it.
+_OPENINGS = {
+    LIST: ("list", "list all", "pull up", "show", "show me", "get", "find"),
+    SUM: (
+        "how much", "how much went on", "how much did i spend on", "how much did i spend", "add up",
+        "total", "total for", "total spent on", "sum of", "average", "what did i spend",
+        "what did i spend on", "what is the total spending on", "what was my total for",
+    ),
+    MONTHLY_AVERAGE: ("average monthly", "monthly average", "monthly average of"),
+}
+_PURPOSES = {opening: purpose for purpose, openings in _OPENINGS.items() for opening in openings}
 
 # Everyday words for a category, besides its own name.
 _SYNONYMS = {
     "GROCERY": ("groceries",),
-    "TRANSPORT": ("transportation", "travel"),
-    "HEALTHCARE": ("health", "medical", "medicine"),
-    "RESTAURANTS": ("restaurant", "eating out"),
-    "FRUITS_VEGETABLES": ("fruit", "fruits", "vegetables"),
+    "TRANSPORT": ("transportation",),
+    "HEALTHCARE": ("health care",),
+    "RESTAURANTS": ("eating out",),
+    "FRUITS_VEGETABLES": ("fruits and vegetables",),
     "INTEREST_INCOME": ("interest",),
-    "LOAN_PAYMENT": ("loan", "loans", "emi"),
-    "CREDIT_CARD_PAYMENT": ("credit card",),
-    "SUBSCRIPTION_SERVICES": ("subscription", "subscriptions"),
+    "LOAN_PAYMENT": ("loans",),
+    "SUBSCRIPTION_SERVICES": ("subscriptions",),
     "UTILITY_BILLS": ("utilities",),
     "FOODS_DRINKS": ("food and drink", "food and drinks"),
 }
-
-# What a question can say, and for each value the phrases that say it.
-_SLOTS = {
-    "category": {
-        label: (label.lower().replace("_", " "), *_SYNONYMS.get(label, ())) for label in CATEGORIES
-    },
-    "kind": {AGGREGATE: ("total", "add up", "sum", "how much", "average", "what did i spend")},
-    "measure": {"turnover": ("money in as well", "in and out", "turnover")},
-    "grouping": {
-        "category": ("by category", "per category"),
-        "month_year": ("by month", "per month", "monthly"),
-        "day_of_week": ("by day", "by weekday", "by day of the week"),
-    },
-    "period": {
-        "after": ("after",),
-        "since the end": ("since the end of",),
-        "since": ("since",),
-        "until": ("until", "up to"),
-        "before": ("before",),
-        "months to": ("months to",),
-        "last months": ("last months", "past months"),
-        "last month": ("last month",),
-        "this month": ("this month",),
-        "last year": ("last year",),
-        "this year": ("this year",),
-        "lately": ("lately", "recently"),
-    },
+_CATEGORY_NAMES = {
+    name.upper(): label
+    for label in CATEGORIES
+    for name in (label, label.replace("_", " "), *_SYNONYMS.get(label, ()))
 }
-_FILLER = (
-    "list", "show", "pull up", "get", "find", "what", "which", "is", "was", "were", "are", "did",
-    "do", "i", "me", "my", "please", "the", "all", "anything", "everything", "ever", "went",
-    "spend", "spent", "spending", "spendings", "expense", "expenses", "payment", "payments",
-    "transaction", "transactions", "record", "records", "amount", "on", "in", "for", "of",
-    "during", "back through", "from", "between", "and", "to",
-)
-_KNOWN = sorted(
-    {*_FILLER, *(text for slot in _SLOTS.values() for texts in slot.values() for text in texts)},
-    key=lambda text: (-len(text), text),
-)
-_NUMBER_WORDS = (
-    "one", "two", "three", "four", "five", "six",
-    "seven", "eight", "nine", "ten", "eleven", "twelve",
+_GROUP_FIELDS = {
+    "CATEGORY": "category", "MONTH": "month_year", "DAY": "day_of_week", "SHOP": "recipient_name",
+}
+_METHODS = "|".join([*dict(PAYMENT_METHODS), OTHER]).replace("_", " ")
+_SIZES = "|".join([*dict(AMOUNT_RANGES), LARGEST_RANGE]).replace("_", " ")
+
+# Each clause's first group is its value. A name runs to the next comma, so it is taken out first.
+_RECIPIENT = r"(?i),? ?\bpaid to ([^,]*[^, ])"
+_CLAUSES = {
+    "methods": f"paid by ({_METHODS})",
+    "days": "on (weekends|weekdays)",
+    "sizes": f"({_SIZES}) amounts",
+    "marks": "(recurring only|credits only|money in as well|did i (?:get|receive|earn))",
+    "minimums": r"(?:from ₹(?=\S+ up)|at least ₹?)([0-9]++(?:[,.][0-9]++)*+)(?: up(?! to))?",
+    "rankings": f"(?:the|my) ([0-9]+ (?:{'|'.join(SORT_ORDERS)}))",
+    "groupings": f"(?:by|per) ({'|'.join(_GROUP_FIELDS)})",
+}
+_OPENING = "|".join(sorted(_PURPOSES, key=len, reverse=True))
+_SENTENCE = f"(?i)^({_OPENING})?(?: |^|$)(.*?) ?((?<![^ ])(?:{periods.PERIOD}))?$"
+_AROUND_A_SUBJECT = r"(?i)^((all|my|the)( |$))+|(^| )(payments|spend|spendings?|expenses)$"
+_EVERYTHING = "(?i)^((any|every)thing|transactions?|records?|payments|expenses|(amount )?spent)?$"
+# A subject with one of these is more likely a condition that is not understood than a shop's name.
+_CONDITION = (
+    r"(?i)[,₹]|\b(except|excluding|without|not|but|and|or|above|below|over|under|than|by|per|since"
+    r"|last|past|next|ago|before|after|during|today|yesterday|(day|week|month|quarter|year)s?"
+    rf"|weekly|monthly|yearly|average|{'|'.join(SORT_ORDERS)}|{'|'.join(dates.MONTH_NAMES)}"
+    r"|(19|20)[0-9]{2}|q[1-4]|did)\b| (in|on|of|for|from|to)$"
 )
-_RECENT_DAYS = 30
-
-_NUMBER_MARKS = r"(?<=[0-9])(?:,(?=[0-9]{2,3}\b)|(?:st|nd|rd|th)\b)"
-_PUNCTUATION = rf"(?:[{SPACE},;:?!_]|\.(?![0-9]))++"
-_MINIMUM = r"(?:₹ ?(?=\S+ (?:up|or more)\b)|at least (?:₹ ?)?)([0-9.]+)(?: up(?! to)| or more)?"
-_MONTH_COUNT = rf"\b({'|'.join(_NUMBER_WORDS)}|[0-9]{{1,3}}) (?=months\b)"
-_YEAR = "(?:19|20)[0-9]{2}"
-_DAY = r"\b[0-9]{1,2}\b"
-_MENTION = rf"\b(?:(?:{_DAY} )?(?:{dates.MONTH_PATTERN})(?: {_DAY})?(?: {_YEAR})?|{_YEAR})\b"
-_PHRASE = rf"(?:{'|'.join(text for text in _KNOWN if ' ' in text)})\b|\S+"
 
 
-def interpret(questions: DataFrame, today: date) -> DataFrame:
-    """Turn each ``question`` into the columns of a saved request, or say in ``doubt`` why not.
+def interpret(questions: DataFrame) -> DataFrame:
+    """Turn each ``question`` into a search with a ``purpose``, or say in ``doubt`` why not.
 
-    ``today`` anchors phrases such as "last month", and a month without a year.
+    The day ``asked_on`` anchors phrases such as "last month". A subject is a category, or else
+    words to look for in the description. Amounts are debits; they are credits for salary, interest,
+    "credits only" and "did I get"; and both together with "money in as well".
     """
-    text = F.col("text")
-    lowered = F.regexp_replace(F.lower(or_empty(F.col("question"))), _NUMBER_MARKS, "")
-    rest = F.regexp_replace(text, f"{_MONTH_COUNT}|{_MENTION}", "")
-    mentions = F.regexp_extract_all(text, F.lit(_MENTION), 0)
-    found = {
-        "month_count": extract(text, _MONTH_COUNT),
-        "spans": F.transform(F.transform(mentions, lambda said: _in_digits(said, today)), _span),
-        "phrases": F.regexp_extract_all(rest, F.lit(_PHRASE), 0),
-    }
-    slots = (
-        questions.select("request_id", "account_id", "question")
-        .withColumn("text", F.trim(F.regexp_replace(lowered, _PUNCTUATION, " ")))
-        .withColumn("minimum", extract(text, _MINIMUM))
-        .withColumn("text", F.regexp_replace(text, _MINIMUM, ""))
-        .withColumns(found)
-        .withColumns({name: _values(slot) for name, slot in _SLOTS.items()})
-        .withColumns({"days": _days(today), "min_debit": F.col("minimum").try_cast(AMOUNT)})
-    )
-    criteria = record(
-        date_from=F.col("days.first").cast("string"),
-        date_to=F.col("days.last").cast("string"),
-        category=F.get("category", 0),
-        min_debit=F.col("min_debit"),
+    text, sentence, subject = F.col("text"), F.col("sentence"), F.col("subject")
+    spaced = F.regexp_replace(F.upper(or_empty(F.col("question"))), f"{SPACE}+", " ")
+    found = {name: _values(text, rf"(?i)\b{pattern}\b") for name, pattern in _CLAUSES.items()}
+    rest = F.regexp_replace(text, rf"(?i),? ?\b(?:{'|'.join(_CLAUSES.values())})\b", "")
+    read = (
+        questions.select("question_id", "account_id", "question", "asked_on")
+        .withColumn("text", F.regexp_replace(spaced, "^ |[ ?]+$", ""))
+        .withColumns({"is_blank": text == "", "recipients": _values(text, _RECIPIENT)})
+        .withColumn("text", F.regexp_replace(text, _RECIPIENT, ""))
+        .withColumns({**found, "sentence": F.btrim(rest, F.lit(" ,"))})
+        .withColumn("opening", F.lower(F.regexp_extract(sentence, _SENTENCE, 1)))
+        .withColumn("subject", F.regexp_extract(sentence, _SENTENCE, 2))
+        .withColumn("subject", F.regexp_replace(subject, _AROUND_A_SUBJECT, ""))
+        .withColumn("period", F.lower(F.regexp_extract(sentence, _SENTENCE, 3)))
+        .transform(periods.with_spans, F.col("period"), F.col("asked_on"))
+        .withColumn("category", _meaning(_CATEGORY_NAMES, subject))
+        .withColumn("purpose", F.coalesce(_meaning(_PURPOSES, F.col("opening")), F.lit(SUM)))
+        .withColumns(_criteria())
     )
-    request = named(
-        request_kind=F.coalesce(F.get("kind", 0), F.lit(FIND)),
-        criteria=criteria,
-        group_field=F.get("grouping", 0),
-        measure_name=F.coalesce(F.get("measure", 0), F.lit("debit")),
-        doubt=_doubt(),
+    own = ("question_id", "account_id", "question", "purpose")
+    return read.select(*own, *CRITERIA, _doubt().alias("doubt"))
+
+
+def _values(text: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
+def _meaning(meanings: dict[str, str], words: Column) -> Column:
+    return literal(meanings, "map<string,string>")[words]
+
+
+def _criteria() -> dict[str, Column]:
+    def label(clause: str) -> Column:
+        return F.translate(F.get(clause, 0), " ", "_")
+
+    subject, category = F.col("subject"), F.col("category")
+    marks, ranking = F.array_join("marks", ","), F.split(F.lower(F.get("rankings", 0)), " ")
+    measures = (
+        (marks.contains("MONEY IN"), "turnover"),
+        (marks.rlike("CREDITS|DID I") | category.isin(*EARNED_CATEGORIES), "credit"),
     )
-    return slots.select("request_id", "account_id", "question", *request)
-
-
-def _values(slot: Mapping[str, Sequence[str]]) -> Column:
-    by_phrase = {text: value for value, texts in slot.items() for text in texts}
-    meanings = literal(by_phrase, "map<string,string>")
-    return F.array_distinct(F.array_compact(F.transform("phrases", lambda text: meanings[text])))
-
-
-def _in_digits(mention: Column, today: date) -> Column:
-    """``2025``, ``2025-4`` or ``2025-4-1``. A month without a year is the latest such month."""
-    day = F.regexp_extract(mention, _DAY, 0).try_cast("int")
-    month = F.nullifzero(dates.month_number(F.regexp_extract(mention, "[a-z]+", 0)))
-    year = F.regexp_extract(mention, _YEAR, 0).try_cast("int")
-    latest_year = today.year - (month > today.month).cast("int")
-    return F.concat_ws("-", F.coalesce(year, latest_year), month, day)
-
-
-def _span(digits: Column) -> Column:
-    """The first and last day of a year, month or day; null for a day that does not exist."""
-    first, parts = digits.try_cast("date"), F.size(F.split(digits, "-"))
-    last_month = F.add_months(first, F.when(parts == 1, 11).otherwise(0))
-    return record(first=first, last=F.when(parts == 3, first).otherwise(F.last_day(last_month)))
-
-
-def _days(today: date) -> Column:
-    now = F.lit(today)
-    first, last = F.array_min("spans.first"), F.array_max("spans.last")
-    is_range = F.size("spans") > 1
-    this_month, this_year = F.trunc(now, "month"), F.trunc(now, "year")
-    in_words = F.array_position(literal(_NUMBER_WORDS), F.col("month_count"))
-    months = F.coalesce(F.col("month_count").try_cast("int"), in_words.cast("int"))
-    periods = {
-        "after": (F.date_add(last, 1), None),
-        # As in saved requests, a month ends on its 31st; a shorter month is over by then.
-        "since the end": (F.date_add(last, (F.day(last) < 31).cast("int")), None),
-        "since": (first, F.when(is_range, last)),
-        "until": (F.when(is_range, first), last),
-        "before": (None, F.date_sub(first, 1)),
-        "months to": (F.add_months(F.date_add(last, 1), -months), last),
-        "last months": (F.add_months(F.date_add(now, 1), -months), now),
-        "last month": (F.add_months(this_month, -1), F.date_sub(this_month, 1)),
-        "this month": (this_month, now),
-        "last year": (F.add_months(this_year, -12), F.date_sub(this_year, 1)),
-        "this year": (this_year, now),
-        "lately": (F.date_sub(now, _RECENT_DAYS - 1), now),
+    minimums = F.transform("minimums", lambda said: F.replace(said, F.lit(",")).try_cast(TOTAL))
+    return {
+        "keyword": F.when(category.isNull() & ~subject.rlike(_EVERYTHING), subject),
+        "payment_method": label("methods"),
+        "recipient_name": F.get("recipients", 0),
+        "is_weekend": F.get("days", 0) == "WEEKENDS",
+        "amount_range": label("sizes"),
+        "is_recurring": F.when(marks.contains("RECURRING"), True),
+        "is_credit": F.when(marks.contains("CREDITS"), True),
+        "measure_name": first_match(measures, "debit"),
+        "min_amount": F.when(F.forall(minimums, F.isnotnull), F.array_max(minimums)),
+        "sort_order": F.get(ranking, 1),
+        "row_limit": F.get(ranking, 0).try_cast("bigint"),
+        "group_field": _meaning(_GROUP_FIELDS, F.get("groupings", 0)),
     }
-    said = F.get("period", 0)
-    cases = ((said == name, record(first=a, last=b)) for name, (a, b) in periods.items())
-    return first_match(cases, record(first=first, last=last))
 
 
 def _doubt() -> Column:
-    unknown = F.array_join(F.array_except("phrases", literal(_KNOWN)), " ")
-    crowded = F.expr("greatest(size(category), size(grouping), size(period), size(spans) - 1) > 1")
+    subject = F.col("subject")
+    is_unclear = F.isnotnull("keyword") & (
+        (F.col("opening") == "") | (F.col("period") == "") | subject.rlike(_CONDITION)
+    )
+    name_has_period = (F.col("period") == "") & F.col("recipient_name").rlike(
+        f"(?i) (?:{periods.PERIOD})$"
+    )
+    single = ("recipients", "methods", "days", "sizes", "rankings", "groupings")
+    is_open = F.exists("spans", lambda span: span.first.isNull() | span.last.isNull())
     doubts = (
-        (F.expr("text = '' AND minimum IS NULL"), "There is no question to answer."),
-        (unknown != "", F.format_string('I did not understand "%s".', unknown)),
-        (crowded, "Please ask about one category, grouping and period at a time."),
-        (F.exists("spans.first", F.isnull), "There is no such day."),
-        (F.expr("minimum IS NOT NULL AND min_debit IS NULL"), "There is no such amount."),
+        (F.col("is_blank"), "There is no question to answer."),
+        (is_unclear, F.format_string('I did not understand "%s".', F.lower(subject))),
+        (name_has_period, "Please name the period before the recipient."),
+        (F.greatest(*map(F.size, single)) > 1, "Please give each kind of condition only once."),
+        (F.isnotnull("period_doubt"), F.col("period_doubt")),
+        ((F.size("minimums") > 0) & F.isnull("min_amount"), "There is no such amount."),
+        ((F.col("purpose") == MONTHLY_AVERAGE) & is_open, "Please name the months to average."),
     )
     return first_match(doubts)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ledgermill.keys import ACCOUNT
 from ledgermill.operators import merchants, summaries, trends
 from ledgermill.relational import named, record, stack
+from ledgermill.rules import Settings
+from ledgermill.sources.scratch import Scratch
 
 ANALYSIS_ID_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -31,29 +33,33 @@ _ORDER = {
 
 def spending_report(
     ledger: DataFrame,
-    categories: DataFrame,
-    visits: DataFrame,
+    settings: Settings,
     run_time: datetime,
+    scratch: Scratch,
     by: Sequence[str] = ACCOUNT,
 ) -> DataFrame:
     """One nested row per book.
 
-    ``categories`` and ``visits`` are the ledger's ``trends.category_series`` and
-    ``merchants.merchant_rows``. Several sections read each, so a job does well to stage them. Every
-    list is bounded by the calendar, the categories or a top-k, never by the size of the book.
+    The ledger is scanned four times: for subtotals, which serve eight sections; for merchant
+    visits; for the overview; and for the top expenses. The medians of a very large book take a
+    fifth. Every list is bounded by the calendar, the categories or a top-k.
     """
+    subtotals = scratch.stage(summaries.calendar_subtotals(ledger, by))
+    categories = scratch.stage(trends.category_series(subtotals, by))
+    payments = merchants.merchant_rows(ledger, settings)
+    visits = scratch.stage(payments.select(*merchants.VISIT_COLUMNS))
     sections = {
-        "overview_stats": summaries.overview(ledger, by),
-        "period_summary": summaries.period_summary(ledger, by),
-        "weekday_analysis": summaries.weekday_summary(ledger, by),
-        "category_breakdown": summaries.category_breakdown(ledger, by),
+        "overview_stats": summaries.overview(ledger, scratch, by, subtotals),
+        "period_summary": summaries.period_summary(subtotals, by),
+        "weekday_analysis": summaries.weekday_summary(subtotals, by),
+        "category_breakdown": summaries.category_breakdown(subtotals, by),
         "top_expenses": summaries.top_expenses(ledger, by),
         "category_trends": trends.trend_profiles(categories, by),
         "net_trends": trends.net_profiles(categories, by),
         "category_summary": trends.category_summary(categories, by),
         "financial_overview": trends.financial_overview(categories, by),
         "rank_categories": trends.top_categories(categories, by),
-        "merchant_profiles": merchants.merchant_profiles(visits, by),
+        "merchant_profiles": merchants.merchant_profiles(visits, scratch, by),
         "merchant_concentration": merchants.concentration(visits, by),
     }
     items = stack(*(_as_items(rows, by, name) for name, rows in sections.items()))
@@ -74,15 +80,22 @@ def headlines(reports: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """The main figures of each report as plain columns, and all of it as ``report_json``."""
     overview = (
         "period_start", "period_end", "total_transactions", "total_spent", "total_received",
+        "median_debit",
     )
-    sections = F.col("categorical_analysis")
-    merchant_count = F.get(sections["merchant_concentration"], 0)["total_unique_merchants"]
+    sections, days = F.col("categorical_analysis"), F.col("temporal_analysis.weekday_analysis")
+    weekend = F.get(F.filter(days, lambda group: group["day_group"] == "weekend"), 0)
+    market, profiles = F.get(sections["merchant_concentration"], 0), sections["merchant_profiles"]
     document = F.struct(*(column for column in reports.columns if column not in by))
     figures = named(
+        weekend_spent=F.zeroifnull(weekend["debit_sum"]),
         savings_rate=sections["financial_overview"]["savings_rate"],
         top_expense_category=sections["financial_overview"]["top_expense_category"],
-        total_unique_merchants=F.coalesce(merchant_count, F.lit(0)),
-        top_merchant=F.get(sections["merchant_profiles"], 0)["merchant_name"],
+        total_unique_merchants=F.zeroifnull(market["total_unique_merchants"]),
+        top_10_share=market["top_10_share"],
+        top_expense_ids=sections["top_expenses"]["txn_id"],
+        top_merchant=F.get(profiles["merchant_name"], 0),
+        top_merchants=profiles["merchant_name"],
+        top_merchant_medians=profiles["median_transaction"],
         report_json=F.to_json(document, {"ignoreNullFields": "false"}),
     )
     totals = (f"overview_stats.{name}" for name in overview)

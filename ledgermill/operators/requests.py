@@ -1,19 +1,16 @@
-"""Owners' saved searches, all answered together by one join with the ledger.
+"""Owners' saved searches, all answered together by one join with the ledger."""
 
-A request meets only the months of its account that its dates touch: it is copied to each of them
-and joined on account and month. That spreads a large account over many tasks, and spares a narrow
-request the rest of the account's history.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import dates
-from ledgermill.functions.money import AMOUNT, ratio, total
+from ledgermill.functions.money import ratio, total
 from ledgermill.functions.text import first_match, matches_wholly
 from ledgermill.keys import ACCOUNT
+from ledgermill.operators.pairing import pair_with_rows
 from ledgermill.operators.search import DATE_BOUND
-from ledgermill.relational import named, prefilter
+from ledgermill.relational import named, prefilter, splittable_join
+from ledgermill.sources.scratch import Scratch
 
 FIND = "find"
 AGGREGATE = "aggregate"
@@ -21,8 +18,6 @@ UNKNOWN_KIND = "unknown_kind"
 GROUP_FIELDS = ("category", "month_year", "day_of_week")
 MEASURES = ("debit", "turnover")
 
-_MAX_THRESHOLDS = 64
-
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add ``refusal``: why a request cannot be answered, or null if it can."""
@@ -44,20 +39,23 @@ def accepted(checked: DataFrame, kind: str) -> DataFrame:
 
 def find_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row for each request and ledger row that meets all of its criteria."""
-    values = ("txn_date", "description", "debit", "credit", "category")
-    found = _matches(requests, prefilter(ledger, requests, ACCOUNT))
-    return found.select("request_id", "txn_id", "account_id", *values)
+    values = ("txn_id", "account_id", "txn_date", "description", "debit", "credit", "category")
+    found = _matches(requests, prefilter(ledger, requests, ACCOUNT).select(*values))
+    return found.select("request_id", *values)
 
 
-def aggregate_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+def aggregate_results(requests: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame:
     """Count, total and average for each request and value of its ``group_field``.
 
-    The ledger is first summed as far as no request can tell its rows apart, so the many requests
-    of a large account meet its daily subtotals instead of its rows.
+    An account's rows are first summed as far as none of its requests can tell them apart: by day,
+    category, and the highest of its minimums that the debit reaches. So the many requests of a
+    large account meet its daily subtotals instead of its rows.
     """
-    subtotals = (
-        prefilter(ledger, requests, ACCOUNT)
-        .groupBy("account_id", "txn_date", "category", _threshold_reached(requests).alias("level"))
+    minimums = requests.groupBy(*ACCOUNT).agg(F.collect_set("criteria.min_debit").alias("minimums"))
+    level = F.array_max(F.filter("minimums", lambda minimum: minimum <= F.col("debit")))
+    subtotals = scratch.stage(
+        splittable_join(prefilter(ledger, requests, ACCOUNT), minimums, ACCOUNT)
+        .groupBy("account_id", "txn_date", "category", level.alias("level"))
         .agg(*named(row_count=F.count("*"), debit_sum=F.sum("debit"), credit_sum=F.sum("credit")))
     )
     field = F.col("group_field")
@@ -79,47 +77,16 @@ def aggregate_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _threshold_reached(requests: DataFrame) -> Column:
-    """The highest ``min_debit`` that a row's debit reaches, or null if it reaches none.
-
-    With too many different minimums the debit stands for itself, which is just as exact.
-    """
-    minimums = requests.select("criteria.min_debit").dropna().distinct().take(_MAX_THRESHOLDS + 1)
-    debit = F.col("debit")
-    if len(minimums) > _MAX_THRESHOLDS:
-        return debit
-    descending = sorted((row.min_debit for row in minimums), reverse=True)
-    return first_match((debit >= minimum, minimum) for minimum in descending).cast(AMOUNT)
-
-
 def _matches(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pair requests with the rows that they ask for.
-
-    Dates compare as numbers ``YYYYMMDD``, so a bound need not be a real day.
-    """
-    rows = rows.selectExpr(
-        "*",
-        "year(txn_date) * 100 + month(txn_date) AS month_no",
-        "month_no * 100 + day(txn_date) AS day_no",
-        "upper(category) AS label",
-    )
+    """Pair requests with the rows that they ask for. A date bound need not be a real day."""
     searches = requests.selectExpr(
         "request_id",
         "account_id",
         "group_field",
         "measure_name",
         "criteria.min_debit",
-        "coalesce(try_cast(replace(criteria.date_from, '-') AS int), 0) AS first_day",
-        "coalesce(try_cast(replace(criteria.date_to, '-') AS int), 99999999) AS last_day",
-        "upper(criteria.category) AS wanted_label",
-    )
-    months = rows.select("account_id", "month_no").distinct()
-    monthly_searches = searches.join(months, "account_id").where(
-        "month_no BETWEEN first_day DIV 100 AND last_day DIV 100"
-    )
-    return (
-        rows.join(monthly_searches, ["account_id", "month_no"])
-        .where("day_no BETWEEN first_day AND last_day")
-        .where("wanted_label IS NULL OR wanted_label = label")
-        .where("min_debit IS NULL OR debit >= min_debit")
+        "try_cast(replace(criteria.date_from, '-') AS int) AS first_day",
+        "try_cast(replace(criteria.date_to, '-') AS int) AS last_day",
+        "criteria.category AS wanted_category",
     )
+    return pair_with_rows(searches, rows).where("min_debit IS NULL OR debit >= min_debit")

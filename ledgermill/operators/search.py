@@ -18,7 +18,13 @@ DATE_BOUND = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def find_equal(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """The rows with all these values. A name may be dotted, and a null field equals nothing."""
+    """The rows with all these values. A name may be dotted, and a null field equals nothing.
+
+    A ``month_year`` also becomes bounds on ``txn_date``, which reach the file scan.
+    """
+    month = values.get("month_year")
+    if "txn_date" in rows.columns and re.fullmatch(DATE_BOUND, f"{month}-01"):
+        rows = find_in_range(rows, f"{month}-01", f"{month}-31")
     for name, value in values.items():
         rows = rows.where(F.col(name) == value)
     return rows

@@ -15,13 +15,51 @@ from ledgermill.keys import ACCOUNT
 from ledgermill.operators.medians import aggregate_with_medians
 from ledgermill.relational import named, record, top_per_group
 from ledgermill.rules import PERSONAL, Settings
+from ledgermill.sources.scratch import Scratch
 
 SIDES = ("debit", "credit")
 FLOWS = {"expense": "debit", "income": "credit"}
 
 
-def overview(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Period, row count, totals, and the distribution of debits and credits with exact medians."""
+def subtotals(ledger: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key: the row count, the first day, and each side's sum, maximum and positive amounts.
+
+    The input is ledger rows, or finer subtotals of them.
+    """
+    if "transaction_count" not in ledger.columns:
+        single = {"transaction_count": F.lit(1)}
+        for side in SIDES:
+            amount = F.col(side)
+            single |= {f"{side}_sum": amount, f"{side}_max": amount}
+            single[f"{side}_count"] = (amount > 0).cast("int")
+        ledger = ledger.withColumns(single)
+    figures = {"transaction_count": F.sum("transaction_count"), "txn_date": F.min("txn_date")}
+    for side in SIDES:
+        for name, merge in (("sum", total), ("max", F.max), ("count", F.sum)):
+            figures[f"{side}_{name}"] = merge(f"{side}_{name}")
+    return ledger.groupBy(*keys).agg(*named(**figures))
+
+
+def calendar_subtotals(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Subtotals by category, month and day of the week.
+
+    They can take the ledger's place in ``period_summary``, ``weekday_summary``,
+    ``category_breakdown`` and ``trends.category_series``, so one scan serves them all.
+    """
+    month, weekday = dates.month_start("txn_date"), F.weekday("txn_date")
+    return subtotals(ledger, *by, "category", *named(month=month, weekday=weekday))
+
+
+def overview(
+    ledger: DataFrame,
+    scratch: Scratch,
+    by: Sequence[str] = ACCOUNT,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Period, row count, totals, and the distribution of debits and credits with exact medians.
+
+    The ledger's subtotals, given as ``counts``, save one pass over it.
+    """
     figures = {
         "period_start": F.min("txn_date"),
         "period_end": F.max("txn_date"),
@@ -38,7 +76,7 @@ def overview(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
         }
         figures |= {f"average_{side}": mean(side), **spread}
         columns += [f"average_{side}", F.col(f"median_{side}").cast("double"), *spread]
-    stats = aggregate_with_medians(ledger, by, SIDES, named(**figures))
+    stats = aggregate_with_medians(ledger, by, SIDES, named(**figures), scratch, counts)
     return stats.where("total_transactions > 0").select(*columns)
 
 
@@ -73,15 +111,16 @@ def period_summary(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
         record(period_kind="quarter", period_name=F.concat(year, dates.quarter_label("unit"))),
         record(period_kind="month", period_name=dates.month_label("unit")),
     )
-    months = _subtotals(ledger, by, dates.month_start("txn_date")).select("*", F.inline(periods))
-    return _add_up(months, [*by, "period_kind", "period_name"]).withColumn("net_amount", _net())
+    months = subtotals(ledger, *by, dates.month_start("txn_date").alias("unit"))
+    spread = months.select("*", F.inline(periods))
+    return _add_up(spread, [*by, "period_kind", "period_name"]).withColumn("net_amount", _net())
 
 
 def weekday_summary(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """Totals and means for each day of the week, and for ``weekend`` against ``weekday``."""
     day = F.col("unit")
     part_of_week = F.when(day.isin("Saturday", "Sunday"), "weekend").otherwise("weekday")
-    days = _subtotals(ledger, by, dates.day_name("txn_date"))
+    days = subtotals(ledger, *by, dates.day_name("txn_date").alias("unit"))
     groups = days.withColumn("day_group", F.explode(F.array(day, part_of_week)))
     return _add_up(groups, [*by, "day_group"]).drop("debit_max", "credit_max")
 
@@ -110,8 +149,9 @@ def monthly_totals(ledger: DataFrame, by: Sequence[str] = ACCOUNT, **more: Colum
 
 def category_breakdown(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """All categories, ranked by total debit."""
-    categories = ledger.groupBy(*by, "category").agg(
-        *named(transaction_count=F.count("*"), debit_sum=total("debit"), debit_mean=mean("debit"))
+    count, spent = F.col("transaction_count"), F.col("debit_sum")
+    categories = subtotals(ledger, *by, "category").select(
+        *by, "category", count, spent, ratio(spent, count).alias("debit_mean")
     )
     order = Window.partitionBy(*by).orderBy(F.desc("debit_sum"), "category")
     return categories.withColumn("rank_no", F.row_number().over(order))
@@ -147,15 +187,7 @@ def recurring_spend(
     return months.select(*by, "month_year", *figures, share)
 
 
-def _subtotals(ledger: DataFrame, by: Sequence[str], unit: Column) -> DataFrame:
-    """Add up the finest unit first, so that only subtotals are copied into the wider groups."""
-    figures = {"transaction_count": F.count("*")}
-    for side in SIDES:
-        figures |= {f"{side}_sum": F.sum(side), f"{side}_max": F.max(side)}
-    return ledger.groupBy(*by, unit.alias("unit")).agg(*named(**figures))
-
-
-def _add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     count = F.sum("transaction_count")
     figures = {"transaction_count": count}
     for side in SIDES:
@@ -165,7 +197,7 @@ def _add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
             f"{side}_mean": ratio(amount, count),
             f"{side}_max": F.max(f"{side}_max"),
         }
-    return subtotals.groupBy(*keys).agg(*named(**figures))
+    return parts.groupBy(*keys).agg(*named(**figures))
 
 
 def _net() -> Column:

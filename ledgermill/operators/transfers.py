@@ -9,10 +9,10 @@ from ledgermill.functions.text import extract
 from ledgermill.operators.components import with_components
 from ledgermill.operators.corrections import original_lines
 from ledgermill.relational import named, splittable_join, stack
+from ledgermill.rules import EARNED_CATEGORIES
 from ledgermill.sources.scratch import Scratch
 
 MAX_DAYS_IN_TRANSIT = 3
-EARNED_CATEGORIES = ("SALARY", "INTEREST_INCOME")
 
 # A description's third field, if it is twelve digits that are not all zeros.
 _REFERENCE_NO = r"\A[^/]*+/[^/]*+/(?!0{12})([0-9]{12})(?:/|\z)"

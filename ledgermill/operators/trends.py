@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import dates, series
 from ledgermill.functions.money import TOTAL, by_sign, ratio, total
 from ledgermill.keys import ACCOUNT
-from ledgermill.operators.summaries import FLOWS
+from ledgermill.operators.summaries import FLOWS, subtotals
 from ledgermill.relational import named, record, top_per_group
 from ledgermill.rules import PERSONAL
 
@@ -48,12 +48,13 @@ def category_series(ledger: DataFrame, by: Sequence[str] = ACCOUNT) -> DataFrame
     book has such a row in some category.
     """
     counted = F.col("category") != PERSONAL
-    sums = {flow: F.sum(side) for flow, side in FLOWS.items()}
+    sums = {flow: F.col(f"{side}_sum") for flow, side in FLOWS.items()}
     counts = {
-        f"{flow}_count": F.count_if(counted & (F.col(side) > 0)) for flow, side in FLOWS.items()
+        f"{flow}_count": F.when(counted, F.col(f"{side}_count")).otherwise(0)
+        for flow, side in FLOWS.items()
     }
-    month = dates.month_start("txn_date").alias("month")
-    cells = ledger.groupBy(*by, "category", month).agg(*named(**sums, **counts))
+    months = subtotals(ledger, *by, "category", dates.month_start("txn_date").alias("month"))
+    cells = months.select(*by, "category", "month", *named(**sums, **counts))
     figures = {name: F.sum(name) for name in counts}
     figures |= {f"{flow}_total": total(flow) for flow in FLOWS}
     book = Window.partitionBy(*by)

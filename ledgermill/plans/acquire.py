@@ -28,14 +28,13 @@ def download_attachments(
     """
     landed = warehouse.landed_files.read()
     taken = [names.select(*mail.LANDED_FILE) for names in (landed, existing) if names is not None]
-    found = mail.statement_attachments(messages, routes)
     with Scratch(warehouse.spark) as scratch:
-        attachments = scratch.stage(mail.refuse_other_files(found) if only_pdfs else found)
-        unseen = missing_from(landed, attachments.drop("file_bytes"), mail.ATTACHMENT)
+        attachments, contents = mail.statement_attachments(messages, routes, scratch, only_pdfs)
+        unseen = missing_from(landed, attachments, mail.ATTACHMENT)
         claims = scratch.stage(mail.claim_file_names(unseen, stack(*taken)))
         losers, winners = claims.where("problem IS NOT NULL"), claims.where("problem IS NULL")
         warehouse.skipped_attachments.append_new(losers, mail.ATTACHMENT)
-        warehouse.landed_files.append(attachments.join(winners, list(mail.ATTACHMENT), "left_semi"))
+        warehouse.landed_files.append(contents.join(winners, "content_id"))
 
 
 def unlock_statements(
@@ -52,12 +51,15 @@ def unlock_statements(
     """
     logged = warehouse.unlock_log.read(only=locked.select("account_id"))
     done = logged.where("document_id IS NOT NULL")
-    earlier = done.selectExpr("account_id", "new_name AS file_name")
-    taken = earlier if existing is None else stack(earlier, existing.select(*earlier.columns))
+    flagged = done.where("name_clash").selectExpr("account_id", "new_name AS file_name")
+    taken = flagged if existing is None else stack(flagged, existing.select(*flagged.columns))
     with Scratch(warehouse.spark) as scratch:
-        pending = missing_from(done, locked, files.SOURCE_FILE)
-        attempts = scratch.stage(files.unlock(pending, passwords, file_format))
+        pending = missing_from(done, locked.select(*files.SOURCE_FILE), files.SOURCE_FILE)
+        attempts = scratch.stage(files.unlock(locked, pending, passwords, file_format))
         opened = attempts.where("document_id IS NOT NULL")
         warehouse.unlocked_files.append_new(opened, files.SOURCE_FILE)
+        # A newcomer makes a clash for the earlier holder of its name too.
+        holders = done.where("NOT name_clash").join(opened, ["account_id", "new_name"], "left_semi")
+        changed = stack(attempts.drop("file_bytes"), holders.drop("name_clash"))
         # The log comes last, because it is what marks a file as done.
-        warehouse.unlock_log.upsert(files.flag_name_clashes(attempts, taken))
+        warehouse.unlock_log.upsert(files.flag_name_clashes(changed, taken))

@@ -36,6 +36,7 @@ def forecast_spend(ledger: DataFrame, first_month: date, warehouse: Warehouse) -
 
 def segment_accounts(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Segment the accounts, and publish each segment's size and mean as ``segment_profiles``."""
-    segmentation = segments.segment_accounts(ledger)
-    warehouse.publish("segment_profiles", segmentation.segments)
-    return warehouse.publish("account_segments", segmentation.accounts)
+    with Scratch(warehouse.spark) as scratch:
+        segmentation = segments.segment_accounts(ledger, scratch)
+        warehouse.publish("segment_profiles", segmentation.segments)
+        return warehouse.publish("account_segments", segmentation.accounts)

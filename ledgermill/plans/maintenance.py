@@ -14,7 +14,7 @@ from ledgermill.keys import LINE, STATEMENT
 from ledgermill.operators import corrections, parsing
 from ledgermill.relational import missing_from, splittable_join, stack
 from ledgermill.rules import IngestRules, Settings
-from ledgermill.sources.scratch import Scratch, stage
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 
 _CONTENT = (*LINE, *parsing.VALUES, "category")
@@ -26,11 +26,11 @@ def import_entries(entries: DataFrame, warehouse: Warehouse) -> None:
     warehouse.entries.append_new(_with_month(entries), ["txn_id"])
 
 
-def prepare_lines(rows: DataFrame, rules: IngestRules) -> DataFrame:
+def prepare_lines(rows: DataFrame, rules: IngestRules, scratch: Scratch) -> DataFrame:
     """Parse extracted cell rows and label them by the keyword rules, as a staged batch of lines."""
     lines = parsing.accepted_lines(parsing.judge_rows(rows, rules))
     category = classify.category(F.upper("description"), rules.settings)
-    return stage(lines.withColumn("category", category).select(*_CONTENT))
+    return scratch.stage(lines.withColumn("category", category).select(*_CONTENT))
 
 
 def append_lines(lines: DataFrame, warehouse: Warehouse) -> int:
@@ -69,24 +69,25 @@ def remove_reloaded_copies(warehouse: Warehouse) -> None:
         _rewrite_months(warehouse, copies, lambda rows: _without(rows, copies))
 
 
-def apply_edits(edits: DataFrame, warehouse: Warehouse) -> DataFrame:
+def apply_edits(edits: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """Give each edited row its latest valid label, and set invalid edits aside.
 
     ``edits`` is the whole history of edits. Returns the winning edits, each with the
     ``old_category`` that its row had.
     """
     entries = warehouse.entries.read()
-    with Scratch(warehouse.spark) as scratch:
-        checked = scratch.stage(corrections.check_edits(edits, entries))
-        warehouse.rejected_edits.append_new(checked.where("reason IS NOT NULL"), ["edit_id"])
-        stored = entries.selectExpr("txn_id", "month_year", "category AS old_category")
-        winners = corrections.winning_edits(checked.where("reason IS NULL"))
-        winners = stage(winners.join(stored, "txn_id"))
+    checked = scratch.stage(corrections.check_edits(edits, entries))
+    warehouse.rejected_edits.append_new(checked.where("reason IS NOT NULL"), ["edit_id"])
+    stored = entries.selectExpr("txn_id", "month_year", "category AS old_category")
+    winners = corrections.winning_edits(checked.where("reason IS NULL"))
+    winners = scratch.stage(winners.join(stored, "txn_id"))
     _relabel(warehouse, winners.where("label != old_category"))
     return winners
 
 
-def recategorize(edits: DataFrame, settings: Settings, warehouse: Warehouse) -> DataFrame:
+def recategorize(
+    edits: DataFrame, settings: Settings, warehouse: Warehouse, scratch: Scratch
+) -> DataFrame:
     """Apply the current keyword lists to the whole ledger, except where owners have decided.
 
     Changed rows are logged in ``category_changes``. Returns the decision for every row.
@@ -94,7 +95,7 @@ def recategorize(edits: DataFrame, settings: Settings, warehouse: Warehouse) ->
     entries = warehouse.entries.read()
     winners = corrections.winning_edits(corrections.label_edits(edits).where("label IS NOT NULL"))
     decided = corrections.decide_categories(entries, winners, settings)
-    decisions = stage(
+    decisions = scratch.stage(
         decided.withColumnRenamed("category", "old_category").select(
             *warehouse.category_changes.schema.names, "account_id", "month_year", "debit"
         )

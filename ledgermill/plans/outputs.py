@@ -1,19 +1,17 @@
-"""What owners get out of the ledger: reports, answers to their searches, and exports."""
+"""JSON for readers outside the library: spending reports, and exports of the ledger."""
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermill.functions import dates
-from ledgermill.operators import answers, merchants, questions, report, requests, search, trends
-from ledgermill.relational import use_all_cores
+from ledgermill.keys import ACCOUNT
+from ledgermill.operators import report, search
 from ledgermill.rules import Settings
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 
-_ANSWERS = {requests.FIND: requests.find_results, requests.AGGREGATE: requests.aggregate_results}
-
 
 def write_reports(
     ledger: DataFrame,
@@ -22,51 +20,23 @@ def write_reports(
     run_time: datetime,
     date_from: str | None = None,
     date_to: str | None = None,
+    by: Sequence[str] = ACCOUNT,
 ) -> DataFrame:
-    """Publish one JSON document for each account with rows in the range, and read them back."""
-    rows = search.find_in_range(ledger, date_from, date_to)
-    categories = trends.category_series(rows)
-    visits = merchants.merchant_rows(rows, settings).select(*merchants.VISIT_COLUMNS)
-    with Scratch(warehouse.spark) as scratch:
-        categories, visits = scratch.stage(categories), scratch.stage(visits)
-        reports = report.spending_report(rows, categories, visits, run_time)
-        return warehouse.publish("spending_reports", reports, file_format="json")
-
-
-def answer_requests(
-    saved: DataFrame, kind: str, ledger: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Publish the results of all saved requests of one kind, and read them back.
+    """Export one JSON document for each account with rows in the range, and read them back.
 
-    Refused requests of that kind and requests of no known kind are published beside them.
-    """
-    checked = requests.check_requests(saved)
-    concerned = (F.col("request_kind") == kind) | (F.col("refusal") == requests.UNKNOWN_KIND)
-    warehouse.publish(f"refused_{kind}_requests", checked.where(concerned & F.isnotnull("refusal")))
-    results = _ANSWERS[kind](requests.accepted(checked, kind), ledger)
-    # A request's rows lie together, so that fetching them skips most of the other data.
-    per_request = results.hint("rebalance", "request_id").sortWithinPartitions("request_id")
-    return warehouse.publish(f"{kind}_results", per_request)
-
-
-def answer_questions(
-    asked: DataFrame, ledger: DataFrame, warehouse: Warehouse, today: date
-) -> DataFrame:
-    """Publish a worded answer to each question, and read the answers back.
-
-    For questions that ask for a list, the rows found are published as ``question_listings``.
+    They replace ``spending_reports``. With ``by=WHOLE_BOOK``, one document for all accounts
+    together replaces ``whole_book_report``.
     """
+    rows = search.find_in_range(ledger, date_from, date_to)
     with Scratch(warehouse.spark) as scratch:
-        interpreted = scratch.stage(questions.interpret(use_all_cores(asked), today))
-        listings = interpreted.where((F.col("request_kind") == requests.FIND) & F.isnull("doubt"))
-        warehouse.publish("question_listings", requests.find_results(listings, ledger))
-        return warehouse.publish("question_answers", answers.answer(interpreted, ledger))
+        reports = report.spending_report(rows, settings, run_time, scratch, by)
+        return warehouse.export("spending_reports" if by else "whole_book_report", reports)
 
 
 def export_json(ledger: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the ledger as JSON, once by month and once combined, and read both back."""
+    """Export the ledger, once with a folder per month and once combined, and read both back."""
     by_month = ledger.withColumn("month_year", dates.month_label("txn_date"))
     return {
-        "monthly": warehouse.publish("monthly_export", by_month, "month_year", "json"),
-        "combined": warehouse.publish("combined_export", ledger, file_format="json"),
+        "monthly": warehouse.export("monthly", by_month, "month_year"),
+        "combined": warehouse.export("combined", ledger),
     }

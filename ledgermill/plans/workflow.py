@@ -56,7 +56,7 @@ def failed_files(warehouse: Warehouse, settings: Settings) -> DataFrame:
             "account_id",
             "concat(document_id, '.pdf') AS file_name",
             "'ingest' AS stage",
-            "IF(is_bad_file, 'bad_file', 'no_transactions') AS reason",
+            "IF(lost_name, 'lost_name', IF(is_bad_file, 'bad_file', 'no_transactions')) AS reason",
         )
     )
-    return stack(downloads, unlocks, ingests)
+    return stack(downloads, unlocks, ingests, warehouse.set_aside_files.read())

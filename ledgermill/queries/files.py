@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.functions import file_names
 from ledgermill.operators import files
-from ledgermill.plans import acquire
-from ledgermill.sources.drop_folders import read_drop_folders, write_drop_folders
+from ledgermill.plans import acquire, folder_workflow
+from ledgermill.sources.drop_folders import DropFolders
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_table
 from ledgermill.sources.warehouse import Warehouse
@@ -15,9 +15,9 @@ _RENAME_LOG = ("file_id", "file_name", "new_name", "renamed")
 
 def scan_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unlocked files into one folder per account, and list the statements found there."""
-    root = Scratch(spark).path
-    write_drop_folders(files.in_folder(_all_files(spark, data_dir), files.UNLOCKED), root)
-    found = files.with_content_summary(read_drop_folders(spark, root))
+    folders, warehouse = DropFolders(Scratch(spark).path), Warehouse.temporary(spark)
+    folder_workflow.lay_out(_all_files(spark, data_dir), files.UNLOCKED, folders, warehouse)
+    found = files.with_content_summary(folders.statements(folders.names(spark)))
     return found.select("account_id", "file_name", "document_id", "size_bytes", "content_sha256")
 
 

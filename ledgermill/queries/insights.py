@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.operators import audit, patterns, transfers
+from ledgermill.operators import audit, balances, patterns, transfers
 from ledgermill.sources.config import load_settings
-from ledgermill.sources.scratch import Scratch, stage
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_ledger
 
 
@@ -18,6 +18,11 @@ def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.coverage_gaps(read_ledger(spark, data_dir), load_settings(spark, data_dir))
 
 
+def monthly_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's average, lowest and closing balance per month, across all its banks."""
+    return balances.monthly_balances(read_ledger(spark, data_dir), load_settings(spark, data_dir))
+
+
 def keyword_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category keyword matches and decides, to find dead and shadowed rules."""
     return audit.keyword_coverage(read_ledger(spark, data_dir), load_settings(spark, data_dir))
@@ -30,7 +35,7 @@ def match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly credits, with real income apart from transfers and refunds."""
-    lines = stage(transfers.numbered_lines(read_ledger(spark, data_dir)))
+    lines = Scratch(spark).stage(transfers.numbered_lines(read_ledger(spark, data_dir)))
     return transfers.income_sources(lines, transfers.match_transfers(lines))
 
 
@@ -48,4 +53,4 @@ def detect_monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits far above what the account recently spent in the same category."""
-    return patterns.unusual_debits(read_ledger(spark, data_dir))
+    return patterns.unusual_debits(read_ledger(spark, data_dir), Scratch(spark))

@@ -1,18 +1,14 @@
 """Mail exports and their attachments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgermill.operators import files, mail, mime
-from ledgermill.plans import acquire
-from ledgermill.relational import stack
+from ledgermill.operators import files, mail
+from ledgermill.plans import acquire, inspection
 from ledgermill.sources.config import load_routes
-from ledgermill.sources.scratch import stage
 from ledgermill.sources.tables import read_mail, read_table
 from ledgermill.sources.warehouse import Warehouse
 
 _CONTENT = ("size_bytes", "content_sha256")
-_ATTACHMENT = ("message_seq", "attachment_no", "account_id")
 
 
 def route_statement_mail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +26,13 @@ def attachment_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_flat_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and digest of each file attached to flat mail; undecodable ones are set aside."""
     messages = read_table(spark, data_dir, "mail_flat")
-    decoded = mail.flat_attachments(messages.select("message_seq", "account_id", "attachments"))
-    return _sound_attachments(decoded).select(*_ATTACHMENT, *_CONTENT, "is_pdf")
+    return inspection.list_flat_attachments(messages, Warehouse.temporary(spark))
 
 
 def explode_mime_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and digest of each MIME attachment; broken payloads and bodies are set aside."""
-    outlines = stage(mime.outline(read_table(spark, data_dir, "mail_mime")))
-    decoded = mail.mime_attachments(outlines, read_table(spark, data_dir, "mail_bodies"))
-    broken = outlines.where("NOT is_valid").withColumn("problem", F.lit("bad_payload"))
-    sound = _sound_attachments(stack(decoded, broken))
-    return sound.select(*_ATTACHMENT, "attachment_id", "depth", *_CONTENT, "is_pdf")
+    _, messages, bodies = read_mail(spark, data_dir)
+    return inspection.list_mime_attachments(messages, bodies, Warehouse.temporary(spark))
 
 
 def download_statement_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +43,3 @@ def download_statement_attachments(spark: SparkSession, data_dir: str) -> DataFr
     acquire.download_attachments(read_mail(spark, data_dir), routes, warehouse, existing)
     landed = files.with_content_summary(warehouse.landed_files.read())
     return landed.select("account_id", "file_name", "bank", "message_seq", *_CONTENT)
-
-
-def _sound_attachments(decoded: DataFrame) -> DataFrame:
-    summaries = stage(files.with_content_summary(decoded).drop("file_bytes"))
-    problems = summaries.where("problem IS NOT NULL").select(*_ATTACHMENT, "problem")
-    Warehouse.temporary(decoded.sparkSession).publish("undecodable_attachments", problems)
-    return summaries.where("problem IS NULL")

@@ -12,6 +12,7 @@ from ledgermill.operators import corrections
 from ledgermill.plans import maintenance, totals
 from ledgermill.relational import named, side_by_side
 from ledgermill.sources.config import load_ingest_rules, load_settings
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_ledger, read_table
 from ledgermill.sources.warehouse import Warehouse
 
@@ -69,7 +70,8 @@ def dedupe_reloaded_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_category_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge owners' corrections into the ledger, and list the edited rows before and after."""
     warehouse = _with_ledger(spark, data_dir)
-    winners = maintenance.apply_edits(read_table(spark, data_dir, "category_edits"), warehouse)
+    edits = read_table(spark, data_dir, "category_edits")
+    winners = maintenance.apply_edits(edits, warehouse, Scratch(spark))
     return winners.join(warehouse.entries.read(), "txn_id").select(
         "txn_id", "account_id", "old_category", "category", "edit_id", "valid_edit_count"
     )
@@ -78,7 +80,8 @@ def apply_category_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def recategorize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill categories from the current keywords, respecting edits, and show what moved."""
     edits, settings = read_table(spark, data_dir, "category_edits"), load_settings(spark, data_dir)
-    decisions = maintenance.recategorize(edits, settings, _with_ledger(spark, data_dir))
+    warehouse = _with_ledger(spark, data_dir)
+    decisions = maintenance.recategorize(edits, settings, warehouse, Scratch(spark))
     return corrections.category_moves(decisions)
 
 
@@ -100,4 +103,4 @@ def _with_ledger(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = load_ingest_rules(spark, data_dir)
-    return maintenance.prepare_lines(read_table(spark, data_dir, "raw_rows"), rules)
+    return maintenance.prepare_lines(read_table(spark, data_dir, "raw_rows"), rules, Scratch(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import estimates, market, merchants
 from ledgermill.sources.config import load_settings
-from ledgermill.sources.scratch import Scratch, stage
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_ledger
 
 
@@ -16,12 +16,12 @@ def merchant_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account spends at each merchant."""
-    return merchants.merchant_stats(_staged_visits(spark, data_dir))
+    return merchants.merchant_stats(*_staged_visits(spark, data_dir))
 
 
 def merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, consistency, months, rhythm and habits at each account's ten largest merchants."""
-    return merchants.merchant_profiles(_staged_visits(spark, data_dir)).drop("monthly_spending")
+    return merchants.merchant_profiles(*_staged_visits(spark, data_dir)).drop("monthly_spending")
 
 
 def top_merchant_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ def approx_distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.distinct_merchants(_visits(spark, data_dir))
 
 
-def _staged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(_visits(spark, data_dir).select(*merchants.VISIT_COLUMNS))
+def _staged_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scratch]:
+    scratch = Scratch(spark)
+    return scratch.stage(_visits(spark, data_dir).select(*merchants.VISIT_COLUMNS)), scratch
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.keys import LINE, STATEMENT
+from ledgermill.keys import STATEMENT
 from ledgermill.operators import headers, parsing
+from ledgermill.plans import inspection
 from ledgermill.rules import IngestRules
 from ledgermill.sources import config
-from ledgermill.sources.scratch import stage
 from ledgermill.sources.tables import read_table
 from ledgermill.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
+_LOGGED_PROBLEMS = 1000
 
 
 def load_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,9 @@ def load_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_bank_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All banks' header aliases. A layout that is invalid or lacks a field is logged."""
+    """All banks' header aliases. The first layouts that are invalid or lack a field are logged."""
     layouts = read_table(spark, data_dir, "bank_layouts")
-    for bank, problem, missing in config.load_small(config.layout_problems(layouts), "layouts"):
+    for bank, problem, missing in config.layout_problems(layouts).take(_LOGGED_PROBLEMS):
         _log.warning("Layout %s: %s, no alias for %s", bank, problem, ", ".join(missing))
     return config.header_aliases(layouts)
 
@@ -46,9 +47,7 @@ def unmatched_header_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every extracted row. Rejected rows are stored with their cells."""
-    judged = stage(parsing.judge_rows(*_rows_and_rules(spark, data_dir)))
-    Warehouse.temporary(spark).publish("rejected_rows", parsing.rejected_rows(judged))
-    return judged.select(*LINE, "outcome")
+    return inspection.judge_cell_rows(*_rows_and_rules(spark, data_dir), Warehouse.temporary(spark))
 
 
 def parse_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import classify
 from ledgermill.operators import enrich, requests, search, summaries
-from ledgermill.plans import outputs
+from ledgermill.plans import searches
 from ledgermill.relational import stack
+from ledgermill.rules import Settings
 from ledgermill.sources.config import load_settings
 from ledgermill.sources.tables import read_ledger, read_table
 from ledgermill.sources.warehouse import Warehouse
@@ -102,14 +103,30 @@ def run_aggregate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer_requests(spark, data_dir, requests.AGGREGATE)
 
 
+def run_ranked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that owners' questions ask to list, each in its own order, to its limit."""
+    asked = read_table(spark, data_dir, "expense_questions")
+    return searches.run_listing_questions(asked, *_job_inputs(spark, data_dir))
+
+
 def answer_expense_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A worded answer to each owner's question, read from its text alone, as of the last entry."""
-    ledger = read_ledger(spark, data_dir)
-    today = ledger.agg(F.max("txn_date")).first()[0] or date.today()
-    asked = read_table(spark, data_dir, "search_requests")
-    return outputs.answer_questions(asked, ledger, Warehouse.temporary(spark), today)
+    """A worded answer to each saved request's question, as of its account's last entry."""
+    saved = read_table(spark, data_dir, "search_requests")
+    asked = saved.selectExpr("request_id AS question_id", "account_id", "question")
+    answers = searches.answer_questions(asked, *_job_inputs(spark, data_dir))
+    return answers.withColumnRenamed("question_id", "request_id")
+
+
+def answer_timed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A worded answer to each question that an owner typed, as of the day of asking."""
+    asked = read_table(spark, data_dir, "expense_questions")
+    return searches.answer_questions(asked, *_job_inputs(spark, data_dir))
+
+
+def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Settings, Warehouse]:
+    return read_ledger(spark, data_dir), load_settings(spark, data_dir), Warehouse.temporary(spark)
 
 
 def _answer_requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     saved, ledger = read_table(spark, data_dir, "search_requests"), read_ledger(spark, data_dir)
-    return outputs.answer_requests(saved, kind, ledger, Warehouse.temporary(spark))
+    return searches.answer_requests(saved, kind, ledger, Warehouse.temporary(spark))

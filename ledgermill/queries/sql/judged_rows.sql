@@ -1,5 +1,5 @@
 -- Every distinct extracted row with its typed values and its outcome.
--- uses: detect_statement_headers
+-- uses: detect_statement_headers, load_keyword_rules
 WITH bound AS (
   SELECT DISTINCT r.account_id, r.document_id, r.page_no, r.table_no, r.row_no, cells, has_layout,
          h.page_no IS NOT NULL
@@ -17,14 +17,28 @@ WITH bound AS (
          [if(coalesce(cells[i + 1], '') = '', '0', replace(stripped[i + 1], ',', ''))
           FOR i IN indexes] AS numbers
   FROM bound
+), formats AS (
+  -- Only the directives %d, %m and %Y are stated here.
+  SELECT list_pos, regexp_extract_all(keyword, '%.') AS directives,
+         replace(regexp_replace(replace(keyword, '.', '\.'), '%[dm]', '([0-9]{1,2})', 'g'),
+                 '%Y', '([0-9]{4})') AS pattern
+  FROM (SELECT list_pos, keyword FROM load_keyword_rules WHERE setting_name = 'DATE_FORMAT'
+        UNION ALL
+        SELECT * FROM (VALUES (1, '%d/%m/%Y'), (2, '%d-%m-%Y'))
+        WHERE 'DATE_FORMAT' NOT IN (SELECT setting_name FROM load_keyword_rules))
+), readings AS (
+  SELECT date_text, list_pos,
+         list_select(string_split(regexp_replace(date_text, pattern, '\1 \2 \3'), ' '),
+                     [list_position(directives, d) FOR d IN ['%Y', '%m', '%d']]) AS parts
+  FROM (SELECT DISTINCT date_text FROM picked) JOIN formats ON regexp_full_match(date_text, pattern)
+), days AS (
+  SELECT date_text, arg_min(try_cast(array_to_string(parts, '-') AS DATE), list_pos) AS txn_date
+  FROM readings WHERE parts[1] != '0000' GROUP BY date_text
 ), typed AS (
   SELECT *, upper(description) AS text,
-         CASE WHEN regexp_full_match(date_text, '\d\d?(/\d\d?/|-\d\d?-)\d{4}')
-               AND NOT ends_with(date_text, '0000')
-              THEN try_strptime(date_text, ['%d/%m/%Y', '%d-%m-%Y'])::DATE END AS txn_date,
          [CASE WHEN regexp_full_match(n, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                THEN try_cast(n AS DECIMAL(18, 2)) END FOR n IN numbers] AS amounts
-  FROM picked
+  FROM picked LEFT JOIN days USING (date_text)
 )
 SELECT account_id, document_id, page_no, table_no, row_no, txn_date, description,
        amounts[1] AS debit, amounts[2] AS credit, amounts[3] AS balance,

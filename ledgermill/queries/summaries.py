@@ -1,30 +1,32 @@
 """Summaries of each account, the spending report that gathers them, and exports."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.keys import WHOLE_BOOK
+from ledgermill.keys import ACCOUNT, WHOLE_BOOK
 from ledgermill.operators import estimates, report, summaries
 from ledgermill.plans import outputs
 from ledgermill.relational import side_by_side, stack
 from ledgermill.sources.config import load_settings
+from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_ledger
 from ledgermill.sources.warehouse import Warehouse
 
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's period, row count and distribution of debits and credits."""
-    return summaries.overview(read_ledger(spark, data_dir))
+    return summaries.overview(read_ledger(spark, data_dir), Scratch(spark))
 
 
 def overview_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same overview for all accounts as one book, with exact medians."""
     ledger = read_ledger(spark, data_dir)
     accounts = ledger.agg(F.count_distinct("account_id").alias("account_count"))
-    book = side_by_side(WHOLE_BOOK, accounts, summaries.overview(ledger, WHOLE_BOOK))
-    return book.where("account_count > 0")
+    overview = summaries.overview(ledger, Scratch(spark), WHOLE_BOOK)
+    return side_by_side(WHOLE_BOOK, accounts, overview).where("account_count > 0")
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +72,14 @@ def approx_debit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each account's report for the first half of 2025, and list its headlines and JSON."""
-    reports = outputs.write_reports(
-        read_ledger(spark, data_dir),
-        load_settings(spark, data_dir),
-        Warehouse.temporary(spark),
-        run_time=datetime.now(UTC),
-        date_from="2025-01-01",
-        date_to="2025-06-31",
-    )
-    return report.headlines(reports)
+    details = ("median_debit", "weekend_spent", "top_10_share")
+    lists = ("top_expense_ids", "top_merchants", "top_merchant_medians")
+    return _half_year_headlines(spark, data_dir, ACCOUNT).drop(*details, *lists)
+
+
+def spending_report_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write that report for all accounts as one book, and list its headlines and JSON."""
+    return _half_year_headlines(spark, data_dir, WHOLE_BOOK).drop("top_merchant")
 
 
 def export_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +88,16 @@ def export_transactions_json(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stack(*(rows.withColumn("export_kind", F.lit(kind)) for kind, rows in exports.items()))
     by = ("export_kind", "account_id")
     return summaries.monthly_totals(rows, by, description_chars=F.sum(F.length("description")))
+
+
+def _half_year_headlines(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
+    reports = outputs.write_reports(
+        read_ledger(spark, data_dir),
+        load_settings(spark, data_dir),
+        Warehouse.temporary(spark),
+        run_time=datetime.now(UTC),
+        date_from="2025-01-01",
+        date_to="2025-06-31",
+        by=by,
+    )
+    return report.headlines(reports, by)

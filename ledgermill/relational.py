@@ -28,6 +28,27 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_group(rows, key, order, 1).drop("rank_no")
 
 
+def rank_in_blocks(
+    rows: DataFrame, key: Sequence[str], block: Column, order: Sequence[Column | str], limit: str
+) -> DataFrame:
+    """Number each key's rows in ``rank_no``, up to the key's value of the column ``limit``, if any.
+
+    ``block`` must rise with ``order``. Blocks are counted first and then sorted each on its own, so
+    a large group never meets in one task. Blocks beyond the limit are not sorted at all.
+    """
+    rows, size = rows.withColumn("_block", block), F.col("_size")
+    blocks = (
+        rows.groupBy(*key, "_block")
+        .agg(*named(_size=F.count("*"), _limit=F.max(limit)))
+        .withColumn("_before", F.sum(size).over(Window.partitionBy(*key).orderBy("_block")) - size)
+        .where("_limit IS NULL OR _before < _limit")
+    )
+    within = F.row_number().over(Window.partitionBy(*key, "_block").orderBy(*order))
+    ranked = rows.join(blocks, [*key, "_block"]).withColumn("rank_no", F.col("_before") + within)
+    kept = ranked.where("_limit IS NULL OR rank_no <= _limit")
+    return kept.drop("_block", "_size", "_limit", "_before")
+
+
 def splittable_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -50,6 +50,14 @@ FIXED_KEYWORDS = {"SALARY": ("SALARY",)}
 PREFIX_SETTINGS = ("EMI_LIST",)
 
 CATEGORIES = (*dict.fromkeys(category for category, _ in CATEGORY_SETTINGS), OTHER)
+# Categories of money that comes in.
+EARNED_CATEGORIES = ("SALARY", "INTEREST_INCOME")
+
+# All settings that the library reads.
+SETTING_NAMES = (
+    *(name for _, name in CATEGORY_SETTINGS),
+    "MY_BANKS", "RECURRING_PAYMENTS", "DATE_FORMAT", "COLLECTION_NAME", "ENV",
+)
 
 # The columns that a statement's header must name.
 HEADER_FIELDS = ("date", "description", "debit", "credit", "balance")
@@ -115,7 +123,6 @@ class IngestRules:
 
     settings: Settings
     layouts: Mapping[str, Mapping[str, Sequence[str]]]
-    date_formats: Sequence[str] = STANDARD_DATE_FORMATS
     keep_broken_atm: bool = False
 
 

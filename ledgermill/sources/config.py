@@ -1,18 +1,27 @@
 """Settings, bank layouts and mail routes.
 
-These tables describe the installation and do not grow with the accounts. They are loaded once,
-behind a check of their size, and become literals in the plan, so rules apply without any join.
+These tables describe the installation and do not grow with the accounts. Only some of their rows
+are loaded: the 25 settings that the library knows, the layouts of the banks that those name, and a
+checked number of routes. They become constants in the plan, so rules apply without any join.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import or_empty, strip
-from ledgermill.rules import DEFAULT_LEDGER_NAME, HEADER_FIELDS, IngestRules, MailRoute, Settings
+from ledgermill.functions.text import literal, or_empty, strip
+from ledgermill.rules import (
+    DEFAULT_LEDGER_NAME,
+    HEADER_FIELDS,
+    SETTING_NAMES,
+    UNKNOWN_BANK,
+    IngestRules,
+    MailRoute,
+    Settings,
+)
 from ledgermill.sources.tables import read_table
 
 ALL_BANKS = "all"
-MAX_CONFIG_ROWS = 50_000
+MAX_ROUTES = 50_000
 
 # Settings that hold a single value, and lists that keep their case.
 SINGLE_VALUE_SETTINGS = ("ENV", "COLLECTION_NAME", "COMBINED_FILE")
@@ -49,15 +58,13 @@ def layout_problems(layouts: DataFrame) -> DataFrame:
 
 def load_settings(spark: SparkSession, data_dir: str) -> Settings:
     """Load the keyword lists and the ledger's name, which gains ``_dev`` in development."""
-    is_single = F.col("setting_name").isin(*SINGLE_VALUE_SETTINGS)
-    entries = F.posexplode(F.when(is_single, F.array("setting_value")).otherwise(_entries()))
-    table = read_table(spark, data_dir, "app_settings").select("setting_name", entries).dropna()
-    lists: dict[str, list[str]] = {}
-    for setting_name, _, entry in sorted(load_small(table, "app_settings")):
-        lists.setdefault(setting_name, []).append(entry)
+    name, value = F.col("setting_name"), F.col("setting_value")
+    entries = F.when(name.isin(*SINGLE_VALUE_SETTINGS), F.array(value)).otherwise(_entries())
+    known = read_table(spark, data_dir, "app_settings").dropna().where(name.isin(*SETTING_NAMES))
+    lists = dict(known.select(name, entries).collect())
     (environment,) = lists.pop("ENV", [""])
-    (name,) = lists.pop("COLLECTION_NAME", [DEFAULT_LEDGER_NAME])
-    return Settings(lists, f"{name}_dev" if environment.strip().lower() == "dev" else name)
+    (ledger,) = lists.pop("COLLECTION_NAME", [DEFAULT_LEDGER_NAME])
+    return Settings(lists, f"{ledger}_dev" if environment.strip().lower() == "dev" else ledger)
 
 
 def read_layout_file(spark: SparkSession, path: str) -> DataFrame:
@@ -72,32 +79,31 @@ def load_ingest_rules(
 ) -> IngestRules:
     """Load the settings together with the header aliases, from ``bank_layouts`` or from a file."""
     if layout_file:
-        aliases = _alias_rows(read_layout_file(spark, layout_file))
+        table = read_layout_file(spark, layout_file)
     else:
-        aliases = _alias_rows(read_table(spark, data_dir, "bank_layouts"))
+        table = read_table(spark, data_dir, "bank_layouts")
+    settings = load_settings(spark, data_dir)
+    keys = literal([name.split(" ")[0].upper() for name in (*settings.banks, UNKNOWN_BANK)])
+    in_use = table.where(F.array_contains(keys, F.col("bank_key")))
     layouts: dict[str, dict[str, list[str]]] = {}
-    for bank_key, field_name, alias in load_small(aliases, "bank_layouts"):
+    for bank_key, field_name, alias in _alias_rows(in_use).collect():
         layouts.setdefault(bank_key, {}).setdefault(field_name, []).append(alias)
-    return IngestRules(load_settings(spark, data_dir), layouts)
+    return IngestRules(settings, layouts)
 
 
 def load_routes(spark: SparkSession, data_dir: str, bank: str = ALL_BANKS) -> list[MailRoute]:
     """Load the mail routes of one bank, named in any case, or of all."""
-    rows = load_small(read_table(spark, data_dir, "mail_routes"), "mail_routes")
-    routes = [MailRoute(*row) for row in rows if bank.lower() in (ALL_BANKS, row.bank.lower())]
+    table = read_table(spark, data_dir, "mail_routes")
+    if bank.lower() != ALL_BANKS:
+        table = table.where(F.lower("bank") == bank.lower())
+    routes = [MailRoute(*row) for row in table.take(MAX_ROUTES + 1)]
+    if len(routes) > MAX_ROUTES:
+        raise ValueError(f"mail_routes has more than {MAX_ROUTES} banks; download bank by bank")
     if not routes and bank.lower() != ALL_BANKS:
         raise ValueError(f"No mail route for bank {bank!r}")
     return routes
 
 
-def load_small(table: DataFrame, name: str) -> list[Row]:
-    """All rows of a configuration table; one that is too large to be configuration is refused."""
-    rows = table.take(MAX_CONFIG_ROWS + 1)
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{name} has more than {MAX_CONFIG_ROWS} entries")
-    return rows
-
-
 def _entries() -> Column:
     value = or_empty(F.col("setting_value"))
     cased = F.when(F.col("setting_name").isin(*CASED_SETTINGS), value).otherwise(F.upper(value))

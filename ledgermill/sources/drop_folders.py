@@ -1,14 +1,12 @@
-"""Statement files as real files: ``<root>/shard=<n>/account_id=<id>/<file name>``.
+"""Statement files as real files, in one folder per account.
 
 Spark's ``binaryFile`` source skips empty files and names that start with ``_`` or ``.``, and cannot
 open names with a colon, all of which owners' files have. So tasks list and read the folders
-themselves, through Arrow's file systems. Shards keep any one listing of accounts short.
+themselves, through Arrow's file systems.
 """
 
-import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,74 +18,80 @@ from ledgermill.tasks import FILES_PER_BATCH, flat_map
 
 SHARDS = 1024
 
-_FOLDERS = "account_id bigint, folder string"
-_FILES = "account_id bigint, file_name string, file_bytes binary"
+_NAMES = "account_id bigint, file_name string"
 
 
-def write_drop_folders(files: DataFrame, root: str) -> int:
-    """Write each row's bytes into its account's folder, and return the number of files.
+class DropFolders:
+    """The folders ``<root>/shard=<n>/account_id=<id>``; shards keep any one listing short.
 
-    Names that no file can have are left out. A file appears under its name only when it is whole,
-    so a task may be lost and repeated.
+    With an ``owner``, the root itself is that one account's folder.
     """
-    possible = files.where(file_names.is_possible(F.col("file_name")))
-    contents = possible.select("account_id", "file_name", "file_bytes")
-    write = partial(_write_file, *task_file_system(root))
-    return flat_map(contents, write, "path string").count()
 
-
-def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The statements in all accounts' folders: owner, name, ``document_id`` and bytes."""
-    system, base = task_file_system(root)
-    folders = flat_map(spark.range(SHARDS), partial(_list_shard, system, base), _FOLDERS)
-    return _read_statements(system, folders)
-
-
-def read_owner_folder(spark: SparkSession, folder: str, account_id: int) -> DataFrame:
-    """The same for one plain folder, whose statements all belong to one account."""
-    system, path = task_file_system(folder)
-    return _read_statements(system, spark.createDataFrame([(account_id, path)], _FOLDERS))
-
-
-def account_folder(root: str, account_id: int) -> str:
-    """Where an account's files lie."""
-    return f"{root}/shard={account_id % SHARDS}/account_id={account_id}"
-
-
-def _read_statements(system: fs.FileSystem, folders: DataFrame) -> DataFrame:
-    """List only names per folder and deal them out, so that many tasks read a large account."""
-    name, cores = F.col("file_name"), folders.sparkSession.sparkContext.defaultParallelism
-    listing = flat_map(folders, partial(_list_folder, system), f"{_FOLDERS}, file_name string")
-    wanted = listing.where(file_names.is_statement(name)).repartition(cores, "folder", name)
-    files = flat_map(wanted, partial(_read_file, system), _FILES, FILES_PER_BATCH)
-    return files.withColumn("document_id", file_names.stem(name))
-
-
-def _write_file(
-    system: fs.FileSystem, base: str, account_id: int, file_name: str, content: bytes
-) -> Iterator[tuple]:
-    folder = account_folder(base, account_id)
-    draft, path = f"{folder}/{uuid.uuid4().hex}.draft", f"{folder}/{file_name}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, path)
-    yield (path,)
-
-
-def _list_shard(system: fs.FileSystem, base: str, shard: int) -> Iterator[tuple]:
-    accounts = fs.FileSelector(f"{base}/shard={shard}", allow_not_found=True)
-    for folder in system.get_file_info(accounts):
-        label, _, account_id = folder.base_name.partition("=")
-        if label == "account_id":
-            yield int(account_id), folder.path
-
-
-def _list_folder(system: fs.FileSystem, account_id: int, folder: str) -> Iterator[tuple]:
-    entries = system.get_file_info(fs.FileSelector(folder))
-    return ((account_id, folder, entry.base_name) for entry in entries if entry.is_file)
-
-
-def _read_file(system: fs.FileSystem, account_id: int, folder: str, name: str) -> Iterator[tuple]:
-    with system.open_input_file(f"{folder}/{name}") as stream:
-        yield account_id, name, stream.read()
+    def __init__(self, root: str, owner: int | None = None):
+        self._system, self._root = task_file_system(str(root))
+        self._owner = owner
+
+    def folder_of(self, account_id: int) -> str:
+        """Where an account's files lie."""
+        if self._owner is not None:
+            return self._root
+        return f"{self._root}/shard={account_id % SHARDS}/account_id={account_id}"
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows of the accounts that have their place here."""
+        return rows if self._owner is None else rows.where(F.col("account_id") == self._owner)
+
+    def names(self, spark: SparkSession) -> DataFrame:
+        """The ``account_id`` and ``file_name`` of every file, as of when it is computed."""
+        return flat_map(spark.range(SHARDS if self._owner is None else 1), self._list, _NAMES)
+
+    def statements(self, names: DataFrame) -> DataFrame:
+        """The listed files with the statement ending, with their bytes and ``document_id``.
+
+        Only names are dealt out, so that many tasks read a large account.
+        """
+        name, cores = F.col("file_name"), names.sparkSession.sparkContext.defaultParallelism
+        wanted = names.where(file_names.is_statement(name)).select("account_id", name)
+        dealt = wanted.repartition(cores, "account_id", name)
+        files = flat_map(dealt, self._read, f"{_NAMES}, file_bytes binary", FILES_PER_BATCH)
+        return files.withColumn("document_id", file_names.stem(name))
+
+    def save(self, files: DataFrame) -> int:
+        """Write each row's bytes into its account's folder, and return the number of new files.
+
+        Names that no file can have are left out, and nothing is overwritten. A file appears under
+        its name only when it is whole, so a task may be lost and repeated.
+        """
+        possible = self.own(files).where(file_names.is_possible(F.col("file_name")))
+        contents = possible.select("account_id", "file_name", "file_bytes")
+        return flat_map(contents, self._write, _NAMES).count()
+
+    def _list(self, shard: int) -> Iterator[tuple]:
+        for account_id in self._accounts(shard):
+            for entry in self._entries(self.folder_of(account_id)):
+                if entry.is_file:
+                    yield account_id, entry.base_name
+
+    def _accounts(self, shard: int) -> list[int]:
+        if self._owner is not None:
+            return [self._owner]
+        names = (entry.base_name for entry in self._entries(f"{self._root}/shard={shard}"))
+        return [int(name.partition("=")[2]) for name in names if name.startswith("account_id=")]
+
+    def _entries(self, folder: str) -> list[fs.FileInfo]:
+        return self._system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+    def _read(self, account_id: int, name: str) -> Iterator[tuple]:
+        with self._system.open_input_file(f"{self.folder_of(account_id)}/{name}") as stream:
+            yield account_id, name, stream.read()
+
+    def _write(self, account_id: int, name: str, content: bytes) -> Iterator[tuple]:
+        folder = self.folder_of(account_id)
+        draft, path = f"{folder}/{uuid.uuid4().hex}.draft", f"{folder}/{name}"
+        if self._system.get_file_info(path).type != fs.FileType.NotFound:
+            return
+        self._system.create_dir(folder)
+        with self._system.open_output_stream(draft) as stream:
+            stream.write(content)
+        self._system.move(draft, path)
+        yield account_id, name

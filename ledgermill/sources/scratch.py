@@ -52,8 +52,3 @@ class Scratch(Folder):
         finally:
             spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Stage rows for the rest of the application; see ``Scratch.stage``."""
-    return Scratch(rows.sparkSession).stage(rows)

@@ -8,21 +8,24 @@ deleted. A table takes one writer at a time.
 
 import json
 import logging
+import re
 from collections.abc import Collection, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.relational import first_per_key, missing_from, splittable_join
+from ledgermill.relational import first_per_key, missing_from, splittable_join, stack
 from ledgermill.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
+MAX_LAYERS = 16
+
 _VERSION = "version"
 _CONTENTS_FILE = "_contents.json"
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
 class _Contents(NamedTuple):
@@ -32,7 +35,7 @@ class _Contents(NamedTuple):
 
 
 class StoredTable:
-    """A Parquet or JSON table with a declared schema, optionally partitioned by one column."""
+    """A Parquet table with a declared schema, optionally partitioned by one column."""
 
     def __init__(
         self,
@@ -40,14 +43,11 @@ class StoredTable:
         path: str,
         schema: str | StructType,
         partition_by: str | None = None,
-        file_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
-        self._format = file_format
-        self._options = _JSON_OPTIONS if file_format == "json" else {}
         self._seen_version = 0
 
     @classmethod
@@ -57,7 +57,7 @@ class StoredTable:
         if not layout:
             raise FileNotFoundError(f"Nothing has been published at {path}")
         schema = StructType.fromJson(layout["schema"])
-        return cls(spark, path, schema, layout["partition_by"], layout["format"])
+        return cls(spark, path, schema, layout["partition_by"])
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change this DataFrame."""
@@ -71,13 +71,22 @@ class StoredTable:
         """Whether a write with this batch label has completed."""
         return batch in self._contents().batches
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. The label, if given, is recorded in the same step as the rows."""
-        self._publish(rows, self._contents().folders, batch)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Once many writes have piled up, the latest are rewritten together with them."""
+        folders = self._contents().folders
+        if folded := _latest_small_writes(folders):
+            rows = stack(self._conform(rows), self._scan(folded))
+        self._publish(rows, [name for name in folders if name not in folded])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, which makes a rerun harmless."""
-        self.append(missing_from(self.read(), rows, key))
+        """Add the rows whose key is not stored yet, which makes a rerun harmless.
+
+        Usually none is stored. That is checked on the keys alone, and spares the rows a shuffle.
+        """
+        stored = self.read()
+        if self.paths() and not stored.join(rows, list(key), "left_semi").isEmpty():
+            rows = missing_from(stored, rows, key)
+        self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
@@ -97,8 +106,8 @@ class StoredTable:
         schema = StructType(list(self.schema)).add(_VERSION, "long")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).options(basePath=self.folder.path, **self._options)
-        return reader.format(self._format).load([f"{self.folder.path}/{name}" for name in folders])
+        reader = self.spark.read.schema(schema).options(basePath=self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
 
     def _publish(self, rows: DataFrame, kept: list[str], batch: str | None = None) -> None:
         rows = self._conform(rows)
@@ -107,11 +116,7 @@ class StoredTable:
         after = _Contents(
             folders=kept + self._write(rows, version),
             batches=before.batches if batch is None else [*before.batches, batch],
-            layout={
-                "format": self._format,
-                "partition_by": self._partition_by,
-                "schema": self.schema.jsonValue(),
-            },
+            layout={"partition_by": self._partition_by, "schema": self.schema.jsonValue()},
         )
         self.folder.write_text(f"{version}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
         _log.info("Published %s/%s", self.folder.path, version)
@@ -119,11 +124,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         path, column = f"{self.folder.path}/{version}", self._partition_by
         if column is None:
-            rows.write.save(path, self._format, **self._options)
+            rows.write.parquet(path)
             return [version]
         # Rebalancing gathers a partition's rows into few files, yet splits a large partition.
         rows = rows.hint("rebalance", column)
-        rows.write.save(path, self._format, partitionBy=column, **self._options)
+        rows.write.parquet(path, partitionBy=column)
         names = self.folder.names(version)
         return [f"{version}/{name}" for name in names if name.startswith(f"{column}=")]
 
@@ -167,7 +172,7 @@ class KeyedTable(StoredTable):
         path: str,
         schema: str | StructType,
         key: Sequence[str],
-        max_layers: int = 16,
+        max_layers: int = MAX_LAYERS,
     ):
         super().__init__(spark, path, schema)
         self.key = key
@@ -188,7 +193,21 @@ class KeyedTable(StoredTable):
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Insert or update rows, at most one for each key."""
-        self.append(rows, batch)
+        """Insert or update rows, one for each key. A batch label is recorded in the same step."""
+        self._publish(rows, self._contents().folders, batch)
         if len(self._contents().folders) >= self._max_layers:
             self.compact()
+
+
+def _latest_small_writes(folders: list[str]) -> list[str]:
+    """None while there is room; else all from the first that holds no more appends than the rest.
+
+    An old, large write is thus left alone until as much again has come after it.
+    """
+    version_of = {name: int(re.match(rf"{_VERSION}=(\d+)", name)[1]) for name in folders}
+    versions = sorted(set(version_of.values()))
+    if len(versions) < MAX_LAYERS:
+        return []
+    small = (own for before, own in pairwise([0, *versions]) if own - before <= versions[-1] - own)
+    first = next(small, versions[-2])
+    return [name for name in folders if version_of[name] >= first]

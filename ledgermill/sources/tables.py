@@ -30,6 +30,8 @@ SCHEMAS = {
         criteria struct<
             date_from: string, date_to: string, category: string, min_debit: decimal(18,2)>,
         group_field string, measure_name string""",
+    "expense_questions": """
+        question_id bigint, account_id bigint, asked_at timestamp, question string""",
     "app_settings": "setting_name string, setting_value string",
     "bank_layouts": "bank_key string, layout_json string",
     "mail_routes": "bank string, provider string, sender string, subject_query string",

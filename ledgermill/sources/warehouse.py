@@ -1,17 +1,21 @@
 """All tables that the jobs keep, under one root folder."""
 
+import uuid
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.keys import STATEMENT
+from ledgermill.keys import STATEMENT_FILE
 from ledgermill.rules import Settings
+from ledgermill.sources.folders import Folder
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.store import KeyedTable, StoredTable
 from ledgermill.sources.tables import LINE_COLUMNS, SCHEMAS, VALUE_COLUMNS
 
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
 _ATTACHMENT = """
     account_id bigint, file_name string,
     provider string, message_seq bigint, attachment_no int, bank string"""
@@ -31,10 +35,14 @@ _MONTH_TOTALS = "transaction_count bigint, debit_sum decimal(28,2), credit_sum d
 
 
 class IngestTarget(NamedTuple):
-    """What ingest writes under one ledger name."""
+    """What ingest writes under one ledger name.
+
+    ``statement_months`` notes where a statement's rows are about to be stored, before they are.
+    """
 
     transactions: StoredTable
     rejected_rows: StoredTable
+    statement_months: StoredTable
     ingest_log: KeyedTable
 
 
@@ -72,16 +80,31 @@ class Warehouse:
             renamed string, body_sha256 string, name_clash boolean"""
         return self._keyed("unlock_log", schema, "file_id", "account_id", "file_name")
 
+    @cached_property
+    def saved_files(self) -> StoredTable:
+        """The rename log of real folders: a locked file's old, standard and saved name."""
+        schema = """file_id bigint, account_id bigint, file_name string,
+            new_name string, renamed string, saved_name string"""
+        return self._table("saved_files", schema)
+
+    @cached_property
+    def set_aside_files(self) -> StoredTable:
+        """Files that could not be saved in a real folder, with the stage and the reason."""
+        schema = "account_id bigint, file_name string, stage string, reason string"
+        return self._table("set_aside_files", schema)
+
     def ingest_target(self, settings: Settings) -> IngestTarget:
         """The configured ledger's tables. Writers and readers both come through here."""
         folder = f"ledger_{quote(settings.ledger_name, safe='')}"
         rejected = f"{LINE_COLUMNS}, cells array<string>, reason string, error string"
-        log = """account_id bigint, document_id string,
-            is_bad_file boolean, failed_pages bigint, transaction_count bigint"""
+        months = "account_id bigint, document_id string, month_year string"
+        log = """account_id bigint, document_id string, file_id bigint, content_sha256 string,
+            lost_name boolean, is_bad_file boolean, failed_pages bigint, transaction_count bigint"""
         return IngestTarget(
             self._table(f"{folder}/transactions", _TRANSACTION, "month_year"),
             self._table(f"{folder}/rejected_rows", rejected),
-            self._keyed(f"{folder}/ingest_log", log, *STATEMENT),
+            self._table(f"{folder}/statement_months", months),
+            self._keyed(f"{folder}/ingest_log", log, *STATEMENT_FILE),
         )
 
     @cached_property
@@ -141,21 +164,31 @@ class Warehouse:
     @cached_property
     def category_model(self) -> StoredTable:
         """The learned clues that suggest categories."""
-        return self._table("category_model", "clue string, category string, confidence double")
-
-    def publish(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> DataFrame:
+        schema = "clue string, category string, confidence double, support bigint"
+        return self._table("category_model", schema)
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result in place of the previous one of that name, and read it back."""
-        path = self._result_path(name)
-        table = StoredTable(self.spark, path, rows.schema, partition_by, file_format)
+        table = StoredTable(self.spark, self._result_path(name), rows.schema)
         table.replace(rows)
         return table.read()
 
+    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``exports/<name>`` a plain JSON folder of just these rows, and read it back.
+
+        The rows are written beside it first, so a failed write changes nothing. The previous export
+        is not deleted but kept in ``export_history``.
+        """
+        folder, current = Folder(self.spark, self.root), f"exports/{name}"
+        run = f"export_history/{name}/{uuid.uuid4().hex}"
+        spread = rows.hint("rebalance", partition_by) if partition_by else rows
+        spread.write.save(f"{self.root}/{run}/draft", "json", partitionBy=partition_by, **_JSON)
+        folder.create("exports")
+        if folder.holds(current):
+            folder.rename(current, f"{run}/replaced")
+        folder.rename(f"{run}/draft", current)
+        return self.spark.read.load(f"{self.root}/{current}", "json", rows.schema, **_JSON)
+
     def result(self, name: str) -> DataFrame:
         """The result that was last published under this name."""
         return StoredTable.open(self.spark, self._result_path(name)).read()

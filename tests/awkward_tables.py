@@ -35,7 +35,7 @@ SETTINGS = {
     "PERSONAL_TYPE": "asha rao,kin",
     "RECURRING_PAYMENTS": "homefin,flat rent",
     "MY_BANKS": "north, south rural,east,west",
-    "DATE_FORMAT": "%d/%m/%Y, %d-%m-%Y",
+    "DATE_FORMAT": "%d/%m/%Y, %d-%m-%Y,%Y.%m.%d",
     "COLLECTION_NAME": "my/book",
     "ENV": " DEV\t",
     "COMBINED_FILE": "a,b",
@@ -80,7 +80,7 @@ DOCUMENTS = ("northbank_a", "NorthEast", "south ruralbank_b", "other_north")
 DATE_CELLS = (
     "1-4-2025", "01/04/2025", "\xa031-12-2024\n", "29/02/2024", "29/02/2025", "31-06-2025",
     "1-4/2025", "1-4-25", "001-4-2025", "1-4-20255", "1-1-0000", "2025-04-01", "١-4-2025",
-    "Total", "", None,
+    "2025.4.30", "2025.4.31", "Total", "", None,
 )
 AMOUNT_CELLS = (
     "1,23,456.70", "", None, "-5", "+.5", "7.", "1.005", "-1.005", "1e3", "25E-3", " 8\n", ",1,",
@@ -164,6 +164,7 @@ def all_tables() -> dict[str, list]:
         "mail_bodies": bodies,
         "category_edits": _edits(chance),
         "search_requests": _requests(chance),
+        "expense_questions": _questions(chance),
     }
 
 
@@ -362,3 +363,30 @@ def _requests(chance: random.Random) -> list[tuple]:
             )
         )
     return requests
+
+
+def _questions(chance: random.Random) -> list[tuple]:
+    openings = ("List", "List all", "pull  up", " Show me", "Total", "What did I spend on")
+    subjects = ("anything", "amount spent", "groceries", "salary payments", "süßwaren", "100%")
+    periods = (
+        "ever", "ever", "lately", "last month", "in 2025", "in June", "in December last year",
+        "from November to April 2025", "in April 2025 and April 2025", "on April 1 and 5 2025",
+        "on 31 April 2025", "up to 1 April 2025", "in the six months to April 2025",
+        "since the end of March 2025", "back through April 2025", "in the last months",
+    )
+    clauses = (
+        ("paid by UPI", "paid by bank transfer", "paid by other", "paid to café zulmira"),
+        ("on weekends", "on weekdays", "very large amounts", "large amounts", "small amounts"),
+        ("recurring only", "credits only", "from ₹100 up", "money in as well", "by shop"),
+        ("the 3 largest", "the 40 smallest", "the 1 latest", "the 2 earliest", "the 0 largest"),
+    )
+    texts = [None, " ", "hello", "thanks, that helps"]
+    for _ in range(300):
+        said = [" ".join(map(chance.choice, (openings, subjects, periods)))]
+        said += map(chance.choice, chance.sample(clauses, chance.randrange(4)))
+        texts.append(chance.choice((str, str.upper))(", ".join(said)) + chance.choice(("", "? ")))
+    times = (NOON, NOON, None, datetime(2025, 5, 31, 23, 59, tzinfo=UTC))
+    return [
+        (question_id, chance.choice((1, 1, 2, 999)), chance.choice(times), text)
+        for question_id, text in enumerate(texts)
+    ]

@@ -10,6 +10,7 @@ import json
 import re
 import zlib
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 
 import pyarrow as pa
@@ -17,10 +18,12 @@ import pyarrow as pa
 from ledgermill.keys import LINE
 from ledgermill.queries.catalog import sql_for
 from ledgermill.sources.tables import SCHEMAS
+from tests import plain_answers
 from tests.support import Rows, arrow_table, pick, run_sql, stored_rows
 
 MONTHS = [name.lower() for name in calendar.month_name[1:]]
 CONTENT = ("size_bytes", "content_sha256")
+ZERO = Decimal("0.00")
 MESSAGE = ("provider", "message_seq", "bank", "account_id")
 
 
@@ -139,6 +142,51 @@ def mail_to_ledger(folder: str) -> Rows:
     ]
 
 
+def statement_folders_to_ledger(folder: str) -> Rows:
+    def possible(files: Rows, origin: str) -> Rows:
+        return [
+            file | {"origin": origin, "source_name": file["file_name"]}
+            for file in files
+            if "/" not in file["file_name"] and len(file["file_name"].encode()) <= 255
+        ]
+
+    mailed = possible(_landed(folder, taken=_names_in(folder, "locked")), "mail")
+    opened = _unlocked(folder, mailed + possible(_statements(folder, "locked"), "locked"))
+    files = [file for file in opened if "new_name" in file]
+    files += [
+        file | {"new_name": file["file_name"]}
+        for file in possible(_statements(folder, "unlocked"), "unlocked")
+    ]
+    for number, file in enumerate(files):
+        file |= _content(file["file_bytes"]) | {"document_id": f"{file['new_name'][:-4]}_{number}"}
+    lines = _ingested(folder, [row for file in files for row in _cells(file)])
+    sums = {totals["document_id"]: totals for totals, _ in _totals(lines, "document_id")}
+    nothing = {"transaction_count": 0, "debit_sum": ZERO, "credit_sum": ZERO}
+    traced = [file | sums.get(file["document_id"], nothing) for file in files]
+    return pick(traced, "account_id", "origin", "source_name", "new_name", CONTENT[1], *nothing)
+
+
+def run_ranked_searches(folder: str) -> Rows:
+    columns = ("txn_id", "account_id", "txn_date", "description", "category", "amount")
+    return [
+        {"question_id": question["question_id"], "rank_no": rank_no, **row}
+        for question, is_list, rows in plain_answers.found_rows(folder)
+        if is_list and rows
+        for rank_no, row in enumerate(pick(rows, *columns, "payment_method", "recipient_name"), 1)
+    ]
+
+
+def answer_timed_questions(folder: str) -> Rows:
+    return [
+        {
+            "question_id": question["question_id"],
+            "transaction_count": None if rows is None else len(rows),
+            "total_amount": None if rows is None else sum((r["amount"] for r in rows), ZERO),
+        }
+        for question, _, rows in plain_answers.found_rows(folder)
+    ]
+
+
 def category_trends_all_accounts(folder: str) -> Rows:
     entries = [row | {"account_id": 0} for row in stored_rows(folder, "ledger_entries")]
     trends = over_entries("category_trends", folder, entries)

@@ -25,7 +25,7 @@ def test_from_mail_to_a_report(command, warehouse, rules):
     command("report --ledger ingested --from 2025-04-01 --run-time 2025-07-01T08:00")
     count = warehouse.ingest_target(rules.settings).transactions.read().count()
     assert warehouse.entries.read().count() == count > 0
-    parts = Path(warehouse.root, "results", "spending_reports").glob("*/part-*.json")
+    parts = Path(warehouse.root, "exports", "spending_reports").glob("part-*.json")
     documents = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert {document["analysis_id"] for document in documents} == {"20250701_080000"}
     assert sum(document["overview_stats"]["total_transactions"] for document in documents) == count
@@ -43,6 +43,57 @@ def test_one_owners_folder_with_a_layout_file(command, tmp_path, warehouse, rule
     ]
 
 
+def test_from_a_folder_of_locked_files_to_the_ledger(command, tmp_path, warehouse, rules, stop_at):
+    locked, unlocked = tmp_path / "locked", tmp_path / "unlocked"
+    unlock = f"unlock --locked {locked} --unlocked {unlocked} --account 1"
+    locked.mkdir()
+    # The passwords are made up for the test.
+    (locked / "north_May 2025.pdf").write_bytes(statement("4", password="old"))
+    (locked / "north_June 2025.pdf").write_bytes(statement("5", password="forgotten"))
+    with stop_at("saved_files"):
+        command(unlock)
+    command(unlock)
+    standard = unlocked / "northbank_statement_may_2025.pdf"
+    assert list(unlocked.iterdir()) == [standard]
+
+    (locked / "north_2025-05.pdf").write_bytes(statement("6", password="old"))
+    command(unlock)
+    (newcomer,) = set(unlocked.iterdir()) - {standard}
+    assert (standard.read_bytes(), newcomer.read_bytes()) == (statement("4"), statement("6"))
+    assert tuples(warehouse.unlock_log.read(), "name_clash") == [(True,), (True,), (None,)]
+
+    command(f"ingest --source {unlocked} --account 1")
+    standard.write_bytes(statement("99"))
+    command(f"ingest --source {unlocked} --account 1")
+    stored = warehouse.ingest_target(rules.settings).transactions.read()
+    assert tuples(stored, "bank_name", "debit") == [("NORTH BANK", 4), ("NORTH BANK", 6)]
+    command("failures")
+    assert tuples(warehouse.result("failed_files")) == [
+        (1, "north_June 2025.pdf", "unlock", "no_password"),
+        (1, standard.name, "ingest", "lost_name"),
+    ]
+
+
+def test_attachments_are_saved_as_files_and_never_overwritten(command, tmp_path):
+    locked = tmp_path / "locked"
+    locked.mkdir()
+    (locked / "east__.pdf").write_bytes(b"mine")
+    for _ in range(2):
+        command(f"download --bank east --locked {locked} --account 2")
+        assert {file.name: file.read_bytes() for file in locked.iterdir()} == {
+            "east__.pdf": b"mine",
+            "east_statement (100%)_2025-05-02.pdf": statement("7", "8", password="old"),
+        }
+
+
+def test_searches_from_a_file(command, tmp_path, warehouse):
+    wanted = {"question_id": 1, "account_id": 30, "sort_order": "largest", "row_limit": 2}
+    wanted["spans"] = [{"last": "2025-04-30"}]
+    (tmp_path / "searches.json").write_text(json.dumps(wanted))
+    command(f"search {tmp_path / 'searches.json'}")
+    assert tuples(warehouse.result("search_results"), "rank_no", "amount") == [(1, 504), (2, 503)]
+
+
 def test_a_stream_reads_its_inbox(command, awkward_dir, tmp_path, warehouse):
     (tmp_path / "ledger_entries").mkdir()
     shutil.copy(f"{awkward_dir}/ledger_entries.parquet", tmp_path / "ledger_entries")

@@ -7,7 +7,7 @@ import pytest
 
 from ledgermill.keys import POSITION
 from ledgermill.operators import files, mime
-from ledgermill.plans import acquire, ingest, workflow
+from ledgermill.plans import acquire, ingest, inspection, workflow
 from ledgermill.sources.config import load_routes
 from ledgermill.sources.formats import Page
 from ledgermill.sources.tables import read_mail, read_table
@@ -27,7 +27,7 @@ def statement_files(spark, folder, **contents):
 def test_workflow_survives_a_stop_in_every_stage(spark, awkward_dir, rules, warehouse, stop_at):
     inputs = (read_mail(spark, awkward_dir), load_routes(spark, awkward_dir))
     inputs += (read_table(spark, awkward_dir, "account_passwords"), rules, warehouse)
-    for table_name in ("landed_files", "unlock_log", "ingest_log"):
+    for table_name in ("landed_files", "unlock_log", "transactions", "ingest_log"):
         with stop_at(table_name):
             workflow.mail_to_ledger(*inputs)
     workflow.mail_to_ledger(*inputs)
@@ -66,7 +66,7 @@ def test_unlock_retries_failures_and_stores_no_password(spark, warehouse):
         acquire.unlock_statements(locked, passwords, warehouse)
     log, stored = warehouse.unlock_log.read(), warehouse.unlocked_files.read()
     assert tuples(log, "status", "password_no", "name_clash") == [
-        ("open", None, False),
+        ("open", None, True),
         ("unlocked", 2, True),
     ]
     assert tuples(stored, "file_id", "file_bytes") == [(0, statement("1")), (1, statement("2"))]
@@ -126,6 +126,41 @@ def test_bad_files_pages_and_rows_lose_only_their_own_lines(spark, rules, wareho
     assert ingest.ingest_files(statements, rules, warehouse).rows == 0
 
 
+@pytest.mark.parametrize("batches", [[(1, 2)], [(2, 1)], [(1,), (2,)], [(2,), (1,), (2, 1)]])
+def test_of_two_files_with_one_name_the_lower_id_counts_however_they_arrive(
+    spark, rules, warehouse, batches
+):
+    contents = {1: statement("1", "2"), 2: statement("3", "4", "5", "6", "7")}
+    for batch in batches:
+        rows = [(key, 1, "unlocked", "north.pdf", contents[key], NOON) for key in batch]
+        arrived = files.statements_in(frame(spark, "statement_files", rows), "unlocked")
+        ingest.ingest_files(arrived, rules, warehouse)
+    target = warehouse.ingest_target(rules.settings)
+    assert tuples(target.transactions.read(), "debit") == [(1,), (2,)]
+    assert tuples(ingest.ingest_stats(target.ingest_log.read())) == [(1, 2, 2, 0, 0, 1, 2)]
+    failed = workflow.failed_files(warehouse, rules.settings)
+    assert tuples(failed) == [(1, "north.pdf", "ingest", "lost_name")]
+
+
+def test_dry_runs_publish_what_would_be_set_aside(spark, awkward_dir, rules, warehouse):
+    flat, nested, bodies = read_mail(spark, awkward_dir)
+    inspection.list_flat_attachments(flat, warehouse)
+    assert tuples(warehouse.result("undecodable_flat_attachments")) == [
+        (4, 1, 1, "no_content"),
+        *((4, number, 1, "bad_base64") for number in range(2, 7)),
+    ]
+    inspection.list_mime_attachments(nested, bodies, warehouse)
+    assert tuples(warehouse.result("undecodable_mime_attachments"), "message_seq", "problem") == [
+        (0, "bad_base64"),
+        *[(0, "no_content")] * 2,
+        *((number, "bad_payload") for number in (5, 6, 7)),
+    ]
+    rows = frame(spark, "raw_rows", cell_rows("north", [HEADER, LINE]))
+    inspection.judge_cell_rows(rows, rules, warehouse)
+    rejected = warehouse.result("rejected_rows")
+    assert tuples(rejected, "cells", "reason") == [(HEADER, "before_header")]
+
+
 def test_the_file_format_can_be_exchanged(spark):
     class OneCellPerWord:
         errors = (UnicodeError,)

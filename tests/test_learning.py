@@ -122,8 +122,8 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir):
     assert (own**2).sum() <= 0.65 * ((profiles - profiles.mean()).values ** 2).sum()
 
 
-def test_equal_profiles_share_a_segment(spark):
+def test_equal_profiles_share_a_segment(spark, scratch):
     rows = [entry(n, debit=n, account_id=n) for n in (1, 2, 3)]
-    found = segments.segment_accounts(frame(spark, "ledger_entries", rows))
+    found = segments.segment_accounts(frame(spark, "ledger_entries", rows), scratch)
     assert tuples(found.accounts, "segment_no", "centre_distance") == [(0, 0)] * 3
     assert tuples(found.segments) == [(0, 3, {"OTHER": 1})]

@@ -63,10 +63,12 @@ def test_removed_copies_point_to_the_row_that_stays(book, stop_at):
     assert tuples(book.removed_copies.read()) == [(4, 2)]
 
 
-def test_invalid_edits_are_set_aside(spark, book, stop_at):
+def test_invalid_edits_are_set_aside(spark, book, stop_at, scratch):
     rows = [(1, 2, " shopping", NOON), (2, 2, "FUEL", NOON), (3, 77, "RENT", NOON)]
     edits = frame(spark, "category_edits", rows * 2)
-    run_with_a_stop_and_a_repeat(lambda: maintenance.apply_edits(edits, book), book, stop_at)
+    run_with_a_stop_and_a_repeat(
+        lambda: maintenance.apply_edits(edits, book, scratch), book, stop_at
+    )
     categories = [category for _, category in tuples(book.entries.read(), "txn_id", "category")]
     assert categories == ["OTHER", "SHOPPING", "RENT", "OTHER"]
     assert tuples(book.rejected_edits.read(), "edit_id", "reason") == [
@@ -75,10 +77,10 @@ def test_invalid_edits_are_set_aside(spark, book, stop_at):
     ]
 
 
-def test_a_backfill_logs_what_it_changed(spark, rules, book, stop_at):
+def test_a_backfill_logs_what_it_changed(spark, rules, book, stop_at, scratch):
     edits = frame(spark, "category_edits", [(1, 2, "RENT", NOON)])
     run_with_a_stop_and_a_repeat(
-        lambda: maintenance.recategorize(edits, rules.settings, book), book, stop_at
+        lambda: maintenance.recategorize(edits, rules.settings, book, scratch), book, stop_at
     )
     categories = [category for _, category in tuples(book.entries.read(), "txn_id", "category")]
     assert categories == ["GROCERY", "RENT", "RENT", "OTHER"]

@@ -6,7 +6,7 @@ import pytest
 
 from ledgermill.queries.catalog import all_queries, has_sql, sql_for
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, pick, rows_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
@@ -21,6 +21,7 @@ CHECKED_ELSEWHERE = {
     "segment_accounts",
     "answer_expense_questions",
     "spending_report",
+    "spending_report_all_accounts",
 }
 LEDGER_NAMES = {"shared_dir": "household_book_dev", "awkward_dir": "my/book_dev"}
 
@@ -67,6 +68,10 @@ def test_query_equals_brute_force(request, results, name, tables):
         assert {row.pop("target_name") for row in rows} == {LEDGER_NAMES[tables]}
     if name == "unlock_statements":
         take_out_document_ids(rows)
+    if name == "statement_folders_to_ledger":
+        take_out_saved_names(rows)
+    if name == "answer_timed_questions":
+        rows = pick(rows, "question_id", "transaction_count", "total_amount")
     assert_same_rows(rows, getattr(brute_force, name)(request.getfixturevalue(tables)))
 
 
@@ -85,3 +90,10 @@ def take_out_document_ids(log):
     opened = [row for row in log if row["new_name"]]
     assert all(row["document_id"].startswith(row["new_name"][:-4]) for row in opened)
     assert len({row.pop("document_id") for row in log} - {None}) == len(opened)
+
+
+def take_out_saved_names(files):
+    """Every new name is in use; a file that lost it to another may have any free name."""
+    saved = {(row["account_id"], row.pop("saved_name")) for row in files}
+    assert len(saved) == len(files)
+    assert {(row["account_id"], row["new_name"]) for row in files} <= saved

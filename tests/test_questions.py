@@ -1,72 +1,154 @@
-"""Plain-language questions, against the owners' saved criteria and against answers by hand.
+"""Plain-language questions and searches, against answers by hand and the owners' saved criteria.
 
 The questions written here are made up for the tests.
 """
 
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from ledgermill.operators import questions
-from ledgermill.plans import outputs
+from ledgermill.plans import searches
 from ledgermill.queries.catalog import sql_for
 from ledgermill.queries.search import answer_expense_questions
 from tests.awkward_tables import entry
 from tests.support import frame, rows_of, run_sql, stored_rows, tuples
 
 TODAY = date(2025, 5, 20)
+ASKED = "question_id bigint, account_id bigint, question string, asked_on date"
 
 
 def asked(spark, texts):
-    rows = [{"request_id": n, "account_id": 1, "question": text} for n, text in enumerate(texts)]
-    return frame(spark, "search_requests", rows)
+    return frame(spark, ASKED, [(number, 1, text, TODAY) for number, text in enumerate(texts)])
+
+
+@pytest.fixture
+def ledger(spark):
+    mart = {"category": "GROCERY", "description": "UPI/P2M/1/FRESH MART"}
+    rows = [
+        entry(1, "2024-01-15", 100, **mart),
+        entry(2, "2024-03-31", 200, **mart),
+        entry(3, "2024-04-10", 900, category="GROCERY"),
+        entry(4, "2024-06-28", 100, 5000, category="SALARY"),
+        entry(5, "2025-01-31", 10, **mart),
+        entry(6, "2025-02-03", 20, category="GROCERY"),
+        entry(7, "2025-03-31", 40, category="GROCERY"),
+        entry(8, "2025-05-01", 7, description="FLAT RENT"),
+        entry(9, "2025-05-02", 7, 3),
+        entry(10, "2025-05-03", 50, description="POS 18% FUEL"),
+        entry(11, "2025-05-02", 999, account_id=2),
+    ]
+    return frame(spark, "ledger_entries", rows)
 
 
-def test_conditions(spark):
+def test_periods(spark):
     expected = {
-        "Show my grocery spendings of April 2025": ("2025-04-01", "2025-04-30", "GROCERY", None),
-        "How much went on groceries last month?": ("2025-04-01", "2025-04-30", "GROCERY", None),
-        "Find the payments of April 1st": ("2025-04-01", "2025-04-01", None, None),
-        "Sum of expenses in June": ("2024-06-01", "2024-06-30", None, None),
-        "rent between Nov 2023 and 3 Feb, 2024": ("2023-11-01", "2024-02-03", "RENT", None),
-        "loans in 2024, at least ₹2,000": ("2024-01-01", "2024-12-31", "LOAN_PAYMENT", 2000),
-        "from ₹2024.5 up, ever": (None, None, None, Decimal("2024.5")),
-        "at least 5 up to 15 July 2025": (None, "2025-07-15", None, 5),
-        "the six months to February 2024": ("2023-09-01", "2024-02-29", None, None),
-        "since the end of December 2024": ("2024-12-31", None, None, None),
-        "since the end of February 2025": ("2025-03-01", None, None, None),
-        "after December 2024": ("2025-01-01", None, None, None),
-        "Food_Delivery in the last 3 months": ("2025-02-21", "2025-05-20", "FOOD_DELIVERY", None),
-        "before 2025": (None, "2024-12-31", None, None),
+        "Show my grocery spendings of April 2025": "2025-04-01..2025-04-30",
+        "How much went on groceries last month?": "2025-04-01..2025-04-30",
+        "Find the payments of April 1st": "2025-04-01..2025-04-01",
+        "Sum of expenses in June": "2024-06-01..2024-06-30",
+        "Total in May": "2025-05-01..2025-05-31",
+        "rent between Nov 2023 and 3 Feb, 2024": "2023-11-01..2024-02-03",
+        "loans in 2024, at least ₹2,000": "2024-01-01..2024-12-31",
+        "from ₹2024.5 up, ever": "..",
+        "at least 5 up to 15 July 2025": "..2025-07-15",
+        "the six months to February 2024": "2023-09-01..2024-02-29",
+        "since the end of March 2025": "2025-04-01..",
+        "since the end of April 2025": "2025-05-01..",
+        "back through March 2025": "2025-03-01..",
+        "after December 2024": "2025-01-01..",
+        "Food_Delivery in the last 3 months": "2025-02-21..2025-05-20",
+        "before 2025": "..2024-12-31",
+        "rent this year": "2025-01-01..2025-05-20",
+        "rent last year": "2024-01-01..2024-12-31",
+        "List anything lately": "2025-04-21..2025-05-20",
+        "Total from November to February 2025": "2024-11-01..2025-02-28",
+        "Total from November 2023 to February": "2023-11-01..2024-02-29",
+        "List anything on 3 and 9 May 2024": "2024-05-03..2024-05-03 2024-05-09..2024-05-09",
+        "List anything from May 3 to 9": "2025-05-03..2025-05-09",
     }
-    read = questions.interpret(asked(spark, expected), TODAY).collect()
-    assert {row.question: row.doubt or row.criteria for row in read} == expected
 
+    def days(row):
+        return row.doubt or " ".join(f"{first or ''}..{last or ''}" for first, last in row.spans)
+
+    read = questions.interpret(asked(spark, expected)).collect()
+    assert {row.question: days(row) for row in read} == expected
+    assert {row.min_amount for row in read} == {None, 2000, Decimal("2024.5"), 5}
 
-def test_answers(spark, warehouse):
+
+def test_what_is_not_understood_is_refused(spark):
     expected = {
-        "What was my total for grocery in April 2025?": "You spent ₹1,250.00 in 2 "
-        "transactions for grocery from 2025-04-01 up to 2025-04-30, ₹625.00 on average.",
-        "Add up anything, money in as well, by month": "You moved ₹1,290.00 in 3 transactions, "
-        "₹430.00 on average. Largest first: 2025-04 ₹1,250.00; 2025-05 ₹40.00.",
-        "List anything, from ₹500 up": "You spent ₹1,000.00 in 1 transaction of ₹500.00 or more, "
-        "₹1,000.00 on average.",
-        "rent this year": "No transactions found for rent from 2025-01-01 up to 2025-05-20.",
-        "total except rent": 'I did not understand "except".',
-        "rent and salary": "Please ask about one category, grouping and period at a time.",
+        "total grocery in the last months": "Please say how many months.",
+        "total except rent in 2024": 'I did not understand "except rent".',
+        "Total rent and salary ever": 'I did not understand "rent and salary".',
+        "Total grocery last week": 'I did not understand "grocery last week".',
+        "List rent ever, in euros": 'I did not understand "rent ever, in euros".',
+        "hello": 'I did not understand "hello".',
+        "Total paid to Fresh Mart in April": "Please name the period before the recipient.",
+        "List rent ever, on weekends, on weekdays": "Please give each kind of condition only once.",
         "on 31 June 2025": "There is no such day.",
-        "at least 99999999999999999999": "There is no such amount.",
+        "from May 2025 to April 2025": "The period ends before it begins.",
+        f"at least {'9' * 30}": "There is no such amount.",
+        "average monthly rent ever": "Please name the months to average.",
         None: "There is no question to answer.",
     }
-    rows = [
-        entry(1, "2025-04-01", 250, category="GROCERY"),
-        entry(2, "2025-04-30", 1000, category="GROCERY"),
-        entry(3, "2025-05-01", 0, 40),
+    read = questions.interpret(asked(spark, expected))
+    assert dict(read.select("question", "doubt").collect()) == expected
+
+
+def test_answers(spark, ledger, rules, warehouse):
+    figures = {
+        "Total grocery from January to March 2024": (2, 300),
+        "Total grocery in April last year": (1, 900),
+        "Total grocery in January 2025 and March 2025": (2, 50),
+        "get record for may 1 and 2 2025": (2, 14),
+        "Total UPI payments in 2024": (2, 300),
+        "Total spent on weekends": (2, 250),
+        "Add up anything ever, paid to fresh mart, the 2 smallest": (2, 110),
+        "Add up anything ever, paid by card payment": (1, 50),
+        "Add up anything ever, recurring only": (1, 7),
+        "Add up anything in 2025, credits only": (1, 3),
+        "Add up anything ever, medium amounts, from ₹200 up": (2, 1100),
+        "total for 18% lately": (1, 50),
+    }
+    sentences = {
+        "How much salary did I get in 2024?": "You received ₹5,000.00 in 1 transaction for salary "
+        "from 2024-01-01 up to 2024-12-31, ₹5,000.00 each on average.",
+        "average monthly grocery spending in 2024": "You spent ₹1,200.00 in 3 transactions for "
+        "grocery from 2024-01-01 up to 2024-12-31, ₹100.00 a month on average.",
+        "Add up anything since March, money in as well, by month": "You moved ₹107.00 in 4 "
+        "transactions from 2025-03-01, ₹26.75 each on average. "
+        "Largest first: 2025-05 ₹67.00; 2025-03 ₹40.00.",
+        "rent this year": "No transactions found for rent from 2025-01-01 up to 2025-05-20.",
+    }
+    typed = asked(spark, figures | sentences)
+    answers = searches.answer_questions(typed, ledger, rules.settings, warehouse, TODAY)
+    found = {row.question: row for row in answers.collect()}
+    for question, expected in figures.items():
+        assert (found[question].transaction_count, found[question].total_amount) == expected
+    assert {key: found[key].answer for key in sentences} == sentences
+    listed = warehouse.result("question_listings")
+    assert tuples(listed, "question_id", "rank_no", "txn_id") == [(3, 1, 8), (3, 2, 9)]
+
+
+def test_searches_given_as_data(spark, ledger, rules, warehouse):
+    schema = """question_id bigint, account_id bigint, sort_order string, row_limit int,
+        is_credit boolean, spans array<struct<first: date, last: date>>"""
+    overlapping = [(date(2025, 5, 2), None), (date(2025, 5, 1), date(2025, 5, 2))]
+    wanted = [
+        (1, 1, "largest", 3, None, None),
+        (2, 1, "smallest", 2, False, None),
+        (3, 1, "latest", None, None, overlapping),
+        (4, 1, "best", 1, None, None),
     ]
-    ledger = frame(spark, "ledger_entries", rows)
-    answers = outputs.answer_questions(asked(spark, expected), ledger, warehouse, TODAY)
-    assert dict(answers.select("question", "answer").collect()) == expected
-    assert tuples(warehouse.result("question_listings"), "request_id", "txn_id") == [(2, 2)]
+    found = searches.run_searches(frame(spark, schema, wanted), ledger, rules.settings, warehouse)
+    ranked = [(key, txn_id) for key, _, txn_id in tuples(found, "question_id", "rank_no", "txn_id")]
+    assert ranked == [(1, 3), (1, 2), (1, 1), (2, 8), (2, 5), (3, 10), (3, 9), (3, 8)]
+    refused = warehouse.result("refused_searches")
+    assert tuples(refused, "question_id", "doubt") == [(4, "There is no such order.")]
 
 
 def test_the_text_alone_finds_what_the_saved_criteria_find(spark, shared_dir):
@@ -77,4 +159,8 @@ def test_the_text_alone_finds_what_the_saved_criteria_find(spark, shared_dir):
     judged = [row for row in answers if row["question"] and row["request_id"] in expected]
     understood = [row for row in judged if row["status"] != "not_understood"]
     assert len(understood) > 0.95 * len(judged)
-    assert all(row["transaction_count"] == expected[row["request_id"]] for row in understood)
+    # Saved criteria start "since the end of" on a 31st, and hold even a salary's minimum to debits.
+    differs = re.compile("since +the +end|(salary|interest).*₹", re.IGNORECASE)
+    comparable = [row for row in understood if not differs.search(row["question"])]
+    assert len(comparable) > 0.8 * len(understood)
+    assert all(row["transaction_count"] == expected[row["request_id"]] for row in comparable)

@@ -4,13 +4,14 @@ import json
 import re
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgermill.keys import WHOLE_BOOK
-from ledgermill.operators import merchants, report, trends
-from ledgermill.plans import outputs
-from ledgermill.queries.summaries import spending_report
+from ledgermill.operators import report
+from ledgermill.plans import outputs, searches
+from ledgermill.queries.summaries import spending_report, spending_report_all_accounts
 from ledgermill.sources.tables import read_ledger, read_table
 from tests.awkward_tables import entry
 from tests.brute_force import over_entries
@@ -69,7 +70,7 @@ def test_headlines_repeat_the_document(reports):
         assert str(row["period_end"]) == sections["time_period"]["end"]
 
 
-def test_whole_book_worked_out_by_hand(spark, rules):
+def test_whole_book_worked_out_by_hand(spark, rules, scratch):
     mart, cabs = "UPI/P2M/1/FRESH MART", "UPI/P2M/2/CITY CABS"
     rows = [
         entry(1, "2025-01-05", 100, category="GROCERY", description=mart),
@@ -80,9 +81,8 @@ def test_whole_book_worked_out_by_hand(spark, rules):
         entry(6, "2025-04-06", 50, category="TRANSPORT", description=cabs),
     ]
     ledger = frame(spark, "ledger_entries", rows)
-    categories = trends.category_series(ledger, WHOLE_BOOK)
-    visits = merchants.merchant_rows(ledger, rules.settings)
-    nested = report.spending_report(ledger, categories, visits, datetime(2025, 7, 1), WHOLE_BOOK)
+    run_time = datetime(2025, 7, 1)
+    nested = report.spending_report(ledger, rules.settings, run_time, scratch, WHOLE_BOOK)
     (row,) = rows_of(report.headlines(nested, WHOLE_BOOK))
     sections = sections_of(row)
 
@@ -102,17 +102,39 @@ def test_whole_book_worked_out_by_hand(spark, rules):
     assert second["monthly_spending"] == {"2025-01": 0, "2025-02": 0, "2025-04": 50}
 
 
+def test_the_report_of_all_accounts_is_that_of_one_account_with_all_rows(spark, awkward_dir):
+    ledger = stored_rows(awkward_dir, "ledger_entries")
+    rows = [row | {"account_id": 0} for row in ledger if "2025" < str(row["txn_date"]) < "2025-07"]
+
+    def column(query, name):
+        found = over_entries(query, awkward_dir, rows)
+        return [row[name] for row in sorted(found, key=lambda row: row.get("rank_no"))]
+
+    (book,) = rows_of(spending_report_all_accounts(spark, awkward_dir))
+    assert book["total_transactions"] == len(rows)
+    assert book["weekend_spent"] == sum(r["debit"] for r in rows if r["txn_date"].weekday() > 4)
+    assert [book["median_debit"]] == column("overview_stats", "median_debit")
+    assert [book["top_10_share"]] == pytest.approx(column("merchant_concentration", "top_10_share"))
+    assert book["top_expense_ids"] == column("top_expenses", "txn_id")
+    assert book["top_merchants"] == column("merchant_profiles", "merchant_name")
+    assert book["top_merchant_medians"] == column("merchant_profiles", "median_transaction")
+    assert set(SECTIONS) <= sections_of(book).keys()
+
+
 def test_a_new_export_takes_the_place_of_the_old(spark, warehouse):
-    for row in (entry(1, "2025-01-01"), entry(2, "2025-02-01")):
-        exports = outputs.export_json(frame(spark, "ledger_entries", [row]), warehouse)
-    for kind, rows in exports.items():
-        assert tuples(rows, "txn_id") == [(2,)]
-        assert tuples(warehouse.result(f"{kind}_export")) == tuples(rows)
+    for days in (["2025-01-01", "2025-02-01"], ["2025-02-02", "2025-03-01"]):
+        rows = [entry(number, day) for number, day in enumerate(days)]
+        outputs.export_json(frame(spark, "ledger_entries", rows), warehouse)
+    for kind in ("monthly", "combined"):
+        plain = spark.read.json(f"{warehouse.root}/exports/{kind}")
+        assert tuples(plain, "txn_date") == [("2025-02-02",), ("2025-03-01",)]
+    months = Path(warehouse.root, "exports", "monthly").glob("*/")
+    assert sorted(month.name for month in months) == ["month_year=2025-02", "month_year=2025-03"]
 
 
 def test_refused_requests_are_published_with_reasons(spark, awkward_dir, warehouse):
     saved = read_table(spark, awkward_dir, "search_requests")
-    outputs.answer_requests(saved, "aggregate", read_ledger(spark, awkward_dir), warehouse)
+    searches.answer_requests(saved, "aggregate", read_ledger(spark, awkward_dir), warehouse)
     refused = warehouse.result("refused_aggregate_requests")
     assert {reason for (reason,) in tuples(refused, "refusal")} == {
         "unknown_kind",

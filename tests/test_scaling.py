@@ -1,23 +1,29 @@
 """The techniques that matter at scale: their results against brute force, and their plans."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgermill.operators import enrich, market, parsing, requests, search, summaries, trends
+from ledgermill.operators import enrich, files, market, parsing, requests, search, summaries, trends
 from ledgermill.operators.components import with_components
 from ledgermill.operators.medians import aggregate_with_medians
-from ledgermill.plans import maintenance
-from ledgermill.queries.catalog import sql_for
+from ledgermill.plans import acquire, ingest, maintenance, outputs, workflow
+from ledgermill.queries.catalog import all_queries, sql_for
 from ledgermill.relational import missing_from, prefilter, splittable_join
+from ledgermill.sources.config import load_routes
+from ledgermill.sources.folders import Folder
+from ledgermill.sources.scratch import shared_folder
 from ledgermill.sources.store import KeyedTable
-from ledgermill.sources.tables import read_ledger
-from tests.awkward_tables import HEADER, cell_rows
+from ledgermill.sources.tables import read_ledger, read_mail, read_table
+from tests.awkward_tables import HEADER, NOON, cell_rows, entry, statement
 from tests.brute_force import connected_groups
 from tests.support import assert_same_rows, frame, plan_of, run_sql, stored_rows, tuples
 
@@ -41,8 +47,37 @@ def large_data_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written during the test, as a list that the test may clear."""
+    frames = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            frames.append(writer._df)
+            write(writer, *arguments, **options)
+
+        return note_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return frames
+
+
+def shuffles(frames):
+    """The keys and the columns of each planned shuffle, as text."""
+    pending = [rows._jdf.queryExecution().executedPlan() for rows in frames]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        if node.nodeName() == "Exchange":
+            yield node.outputPartitioning().toString(), node.output().mkString(" ")
+        pending += map(node.children().apply, range(node.children().size()))
+
+
 @pytest.mark.parametrize("max_list_rows", [0, 3, 10_000])
-def test_medians_are_exact_by_list_by_histogram_and_mixed(spark, max_list_rows):
+def test_medians_are_exact_by_list_by_histogram_and_mixed(spark, scratch, max_list_rows):
     chance, groups = random.Random(3), defaultdict(list)
     for key in range(120):
         centre = chance.choice((0, 0, 10**5, -(10**9), 10**18 - 10**4))
@@ -51,18 +86,20 @@ def test_medians_are_exact_by_list_by_histogram_and_mixed(spark, max_list_rows):
             groups[key].append(Decimal(centre + chance.randrange(-spread, spread)).scaleb(-2))
     values = [(key, amount) for key, amounts in groups.items() for amount in amounts]
     rows, count = frame(spark, "key int, amount decimal(18,2)", values), F.count("*").alias("n")
-    found = aggregate_with_medians(rows, ["key"], ["amount"], [count], max_list_rows)
+    found = aggregate_with_medians(rows, ["key"], ["amount"], [count], scratch, None, max_list_rows)
     expected = [(key, len(amounts), statistics.median(amounts)) for key, amounts in groups.items()]
     assert tuples(found) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark, scratch):
+@pytest.mark.parametrize("links_per_task", [0, 400])
+def test_components_of_a_long_chain_a_star_and_random_links(spark, scratch, links_per_task):
     chance = random.Random(4)
     links = list(pairwise(chance.sample(range(600), 600)))
     links += [(600, leaf) for leaf in range(600, 800)]
     links += [(chance.randrange(800, 1200), chance.randrange(800, 1200)) for _ in range(220)]
     link_rows, found = frame(spark, "node long, neighbour long", links), defaultdict(set)
-    for node, component in with_components(spark.range(1200), "id", link_rows, scratch).collect():
+    labelled = with_components(spark.range(1200), "id", link_rows, scratch, links_per_task)
+    for node, component in labelled.collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(connected_groups(range(1200), links).values())
 
@@ -80,12 +117,12 @@ def test_long_names_are_linked_wherever_the_edit_lies(spark, scratch):
     assert dict(tuples(groups, "merchant_name", "canonical_name")) == names
 
 
-def test_requests_with_very_many_minimums_stay_exact(spark, awkward_dir):
+def test_requests_with_very_many_minimums_stay_exact(spark, awkward_dir, scratch):
     common = {"account_id": 1, "request_kind": "aggregate"}
     rows = [common | {"request_id": n, "criteria": {"min_debit": Decimal(n)}} for n in range(200)]
     saved = frame(spark, "search_requests", rows)
     assert_same_rows(
-        requests.aggregate_results(saved, read_ledger(spark, awkward_dir)),
+        requests.aggregate_results(saved, read_ledger(spark, awkward_dir), scratch),
         run_sql(sql_for("run_aggregate_requests"), awkward_dir, search_requests=saved.toArrow()),
     )
 
@@ -154,3 +191,66 @@ def test_trends_read_the_ledger_once_and_join_nothing(spark, awkward_dir):
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(summaries.top_expenses(read_ledger(spark, awkward_dir)))
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
+def test_file_contents_cross_one_shuffle_per_stage_and_are_never_a_key(
+    spark, awkward_dir, rules, warehouse, written, large_data_settings
+):
+    def check_and_forget():
+        payload = re.compile(r"\b(file_bytes|encoded|payload|body_data)#")
+        keys, columns = zip(*shuffles(written))
+        assert not any(map(payload.search, keys))
+        assert len(list(filter(payload.search, columns))) == 1
+        written.clear()
+
+    routes = load_routes(spark, awkward_dir)
+    acquire.download_attachments(read_mail(spark, awkward_dir), routes, warehouse)
+    check_and_forget()
+    passwords = read_table(spark, awkward_dir, "account_passwords")
+    acquire.unlock_statements(workflow.landed_as_locked(warehouse), passwords, warehouse)
+    check_and_forget()
+    ingest.ingest_files(warehouse.unlocked_files.read(), rules, warehouse)
+    check_and_forget()
+
+
+def test_new_statements_are_added_without_reading_the_ledger(spark, rules, warehouse, written):
+    for number in (1, 2):
+        row = (number, 1, "unlocked", f"north_{number}.pdf", statement("5"), NOON)
+        arrived = files.statements_in(frame(spark, "statement_files", [row]), "unlocked")
+        ingest.ingest_files(arrived, rules, warehouse)
+    paths = [path for rows in written for path in rows.inputFiles()]
+    assert not [path for path in paths if re.search("/(transactions|rejected_rows)/", path)]
+    assert warehouse.ingest_target(rules.settings).transactions.read().count() == 2
+
+
+def test_the_report_scans_the_ledger_four_times_and_leaves_no_scratch_behind(
+    spark, awkward_dir, rules, warehouse, written
+):
+    shared = Folder(spark, shared_folder(spark))
+    ledger, before = read_ledger(spark, awkward_dir), shared.names()
+    outputs.write_reports(ledger, rules.settings, warehouse, datetime(2025, 7, 1), "2025-01-01")
+    # Only the ledger is read with the date bound.
+    plans = "\n".join(map(plan_of, written))
+    assert len(re.findall(r"FileScan .*DataFilters: .*txn_date.*Format:", plans)) == 4
+    assert shared.names() == before
+
+
+def test_merchant_months_scan_the_ledger_and_split_each_description_once(spark, awkward_dir):
+    plan = plan_of(all_queries()["top_merchant_months"](spark, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("split(_text")) == (1, 1)
+
+
+def test_a_month_reaches_the_scan_as_date_bounds(spark, awkward_dir):
+    ledger = read_ledger(spark, awkward_dir).withColumns(enrich.calendar_columns())
+    plan = plan_of(search.find_equal(ledger, {"month_year": "2025-04"}))
+    assert "GreaterThanOrEqual(txn_date,2025-04-01), LessThanOrEqual(txn_date,2025-0" in plan
+
+
+def test_the_many_requests_of_one_account_spread_over_tasks(spark, large_data_settings):
+    rows = [{"request_id": number, "account_id": 1} for number in range(2000)]
+    saved = frame(spark, "search_requests", rows)
+    one_day = frame(spark, "ledger_entries", [entry(0)])
+    ledger = one_day.withColumn("txn_id", F.expr("explode(sequence(1L, 16000L))"))
+    sizes = requests.find_results(saved, ledger).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in sizes.collect()]
+    assert sum(counts) == 2000 * 16_000 and max(counts) < sum(counts) / 3

@@ -3,17 +3,20 @@
 import sys
 from contextlib import nullcontext
 from datetime import UTC, datetime
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
+from ledgermill.operators.enrich import enrich
 from ledgermill.sources import config
-from ledgermill.sources.formats import Page, PdfFormat
+from ledgermill.sources.formats import CONTAINER, Page, PdfFormat
 from ledgermill.sources.scratch import Scratch, shared_folder
-from ledgermill.sources.store import KeyedTable, StoredTable
-from ledgermill.sources.tables import SCHEMAS, read_table
-from tests.awkward_tables import DESCRIPTIONS, entry
+from ledgermill.sources.store import MAX_LAYERS, KeyedTable, StoredTable
+from ledgermill.sources.tables import read_table
+from tests.awkward_tables import DESCRIPTIONS, container, entry, write
 from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "id int, part string"
@@ -39,6 +42,13 @@ def test_replacing_a_partition_leaves_other_files_and_earlier_readers_alone(spar
     assert tuples(before) == [(1, "a"), (2, "b")]
 
 
+def test_the_folder_list_stays_short_over_many_appends(spark, table):
+    for number in range(3, 53):
+        table.append(spark.range(1, numPartitions=1).selectExpr(f"{number} AS id", "'a' AS part"))
+        assert len(table.paths()) <= MAX_LAYERS + 1
+    assert tuples(table.read(), "id") == [(number,) for number in range(1, 53)]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(table.read().selectExpr("int(1 / (id - 2)) AS id", "part"))
@@ -63,16 +73,14 @@ def test_upserts_keep_the_newest_row_and_are_folded(spark, tmp_path):
     assert keyed.has_batch("1") and not keyed.has_batch("5")
 
 
-def test_json_round_trip_loses_nothing(spark, tmp_path):
+def test_json_round_trip_loses_nothing(spark, warehouse):
     extreme = {
         "debit": "9999999999999999.99",
         "credit": "-0.01",
         "loaded_at": datetime(2025, 1, 2, 3, 4, 5, 678901, UTC),
     }
     rows = [entry(n, description=text, **extreme) for n, text in enumerate(DESCRIPTIONS)]
-    export = StoredTable(spark, str(tmp_path), SCHEMAS["ledger_entries"], file_format="json")
-    export.replace(frame(spark, "ledger_entries", rows))
-    assert_same_rows(export.read(), rows)
+    assert_same_rows(warehouse.export("all", frame(spark, "ledger_entries", rows)), rows)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -112,9 +120,23 @@ def test_routes_of_one_bank(spark, awkward_dir):
         config.load_routes(spark, awkward_dir, "nowhere")
 
 
-def test_oversized_configuration_is_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        config.load_small(spark.range(config.MAX_CONFIG_ROWS + 1), "settings")
+def test_keyword_lists_may_be_of_any_length(spark, tmp_path):
+    shops = ",".join(f"shop {number}." for number in range(60_000))
+    lists = {"GROCERY": shops, "RENT": "shop", "RECURRING_PAYMENTS": shops, "MY_BANKS": "north"}
+    settings = config.load_settings(spark, write(tmp_path, {"app_settings": list(lists.items())}))
+    rows = [entry(n, description=f"POS/Shop {n}.") for n in (0, 59_999, 60_000)]
+    enriched = enrich(frame(spark, "ledger_entries", rows).repartition(1), settings)
+    assert tuples(enriched, "txn_id", "transaction_category", "is_recurring") == [
+        (0, "GROCERY", True),
+        (59_999, "GROCERY", True),
+        (60_000, "RENT", False),
+    ]
+
+
+def test_a_long_container_is_read_page_by_page():
+    rows = [[sha256(str(number).encode()).hexdigest(), "é"] for number in range(2100)]
+    pages = [[rows[start : start + 700]] for start in (0, 700, 1400)]
+    assert [page.tables for page in CONTAINER.pages(container(pages))] == pages
 
 
 def test_pdf_format_with_stand_ins_for_its_libraries(monkeypatch):
@@ -135,6 +157,11 @@ def test_pdf_format_with_stand_ins_for_its_libraries(monkeypatch):
     sound, broken = reader.pages(b"")
     assert sound == Page([[["a"]]]) and broken.error.startswith("AttributeError")
 
+    pages.append(SimpleNamespace(extract_tables=Mock(side_effect=MemoryError)))
+    with pytest.raises(MemoryError):
+        reader.pages(b"")
+    assert not issubclass(MemoryError, reader.errors)
+
 
 def test_pdf_format_says_what_is_missing(monkeypatch):
     monkeypatch.setitem(sys.modules, "pdfplumber", None)
