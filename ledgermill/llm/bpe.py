@@ -67,7 +67,7 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
 
 
 class TreeEncoder:
-    """Encodes by halving and joining. What it remembers is bounded, and made anew in each worker."""
+    """Encodes by halving and joining. What it remembers is bounded, and local to a worker."""
 
     def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN):
         self._ranks, self._spelling = dict(ranks), _spellings(ranks)
@@ -103,7 +103,7 @@ class TreeEncoder:
                 return head + window + tail
 
     def merge(self, data: bytes) -> Tokens:
-        """Plain BPE: merge the neighbours with the lowest rank, the leftmost first, until none can."""
+        """Plain BPE: keep merging the neighbours with the lowest rank, the leftmost first."""
         size, ranks = len(data), self._ranks
         end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
         pairs = ((ranks.get(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))

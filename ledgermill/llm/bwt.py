@@ -1,13 +1,13 @@
 """Sorting all suffixes of a collection of short strings, column by column.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino (WABI 2012). Step j inserts every string's
-suffix of length j, which takes one symbol per string, into the collection's Burrows-Wheeler
-transform (BWT), and updates the longest common prefixes (LCP) of neighbours. Both live in a file that
-each step reads once and writes once, front to back.
-
-If suffix S has symbol c before it, then cS follows all suffixes that start with a smaller symbol, and
-one more for each earlier c in the BWT. It shares with its neighbour one symbol more than the least
-LCP since the previous c.
+This is the construction of Bauer, Cox, Rosone and Sciortino (WABI 2012). Step j inserts every
+string's suffix of length j, which takes one symbol per string, into the collection's
+Burrows-Wheeler transform (BWT), and updates the longest common prefixes (LCP) of neighbours. Both
+live in a file that each step reads once and writes once, front to back.
+
+If suffix S has symbol c before it, then cS follows all suffixes that start with a smaller symbol,
+and one more for each earlier c in the BWT. It shares with its neighbour one symbol more than the
+least LCP since the previous c.
 """
 
 import uuid
@@ -84,7 +84,7 @@ class _TransformFile:
     def rewrite(
         self, changes: Changes, positions: np.ndarray, symbols: np.ndarray, strings: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Copy the file with new symbols merged in. Yield each chunk, its new places and strings."""
+        """Merge new symbols into a copy of the file. Yield chunks with what is new in them."""
         old_path, self._path = self._path, f"{self._folder}/{uuid.uuid4().hex}"
         self.size += len(positions)
         reading = self._files.open_input_stream(old_path) if old_path else nullcontext()
@@ -120,7 +120,7 @@ class _TransformFile:
 
 
 def _next_changes(chunks: Iterator[tuple[np.ndarray, ...]], string_count: int) -> Changes:
-    """Follow one step's chunks, and work out where the next longer suffixes go and what they share."""
+    """From one step's chunks: where the next longer suffixes go, and what they share."""
     seen = np.zeros(START, np.int64)
     least_since = np.full(START, -1, np.int16)
     parts = [tuple(np.empty(0, kind) for kind in (np.uint8, np.int64, np.uint8, np.int32))]

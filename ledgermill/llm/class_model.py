@@ -91,7 +91,8 @@ def train_class_model(
     class_of_unit = exchange_clustering(bigrams, classes)
 
     class_of = array_function(lambda terms: [pa.array(class_of_unit[units.of(terms)])], "bigint")
-    sizes = dict(vocabulary.select(class_of("term").alias("kind")).groupBy("kind").count().collect())
+    classified = vocabulary.select(class_of("term").alias("kind"))
+    sizes = dict(classified.groupBy("kind").count().collect())
     words_in_class = np.array([sizes.get(kind, 0) for kind in range(classes)])
     class_bigrams = by_class(bigrams, class_of_unit, classes)
     return ClassModel(vocabulary, units, class_of_unit, class_bigrams, words_in_class)

@@ -1,10 +1,11 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
-An item is *contained* in a document to the share of its word shingles that the document has. MinHash
-measures overlap against the union, in which a short item vanishes beside a long document. So items
-are partitioned by size (as in Zhu et al., VLDB 2016), and each partition sees documents as windows
-of its own size. That turns the containment threshold into a least chance of equal minima, from which
-the partition's number of hash functions follows. Every candidate is then checked on real shingles.
+An item is *contained* in a document to the share of its word shingles that the document has.
+MinHash measures overlap against the union, in which a short item vanishes beside a long document.
+So items are partitioned by size (as in Zhu et al., VLDB 2016), and each partition sees documents as
+windows of its own size. That turns the containment threshold into a least chance of equal minima,
+from which the partition's number of hash functions follows. Every candidate is then checked on real
+shingles.
 """
 
 import math
@@ -121,7 +122,8 @@ class SizePartition:
 
     def collisions(self, function: int, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a place in ``minima`` and an item with that minimum under this function."""
-        first, end = (self.minima[function].searchsorted(minima, side) for side in ("left", "right"))
+        own = self.minima[function]
+        first, end = own.searchsorted(minima, "left"), own.searchsorted(minima, "right")
         places = np.repeat(np.arange(len(minima)), end - first)
         return places, self.items[function][arrays.ranges(first, end - first)]
 

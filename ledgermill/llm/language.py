@@ -2,8 +2,8 @@
 
 A document is a bag of short phrases, each written in one language. A phrase's likelihood in a
 language comes from that language's byte trigrams. Expectation-maximisation estimates the share of
-every language in the document; languages then join the answer in order of share, for as long as each
-raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, TACL 2014).
+every language in the document; languages then join the answer in order of share, for as long as
+each raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, TACL 2014).
 """
 
 import string

@@ -60,7 +60,7 @@ def sum_over_terms(
     scratch: Scratch,
     frequent_terms: int = FREQUENT_TERMS,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the columns ``described``, and the lexicon's values summed.
+    """One row per input row: ``doc_id``, the columns ``described``, and the sums of the values.
 
     The values are the lexicon's columns other than ``term`` and ``count``. A term that it lacks
     adds 0. Rows with a null or repeated ``doc_id`` stay apart.
@@ -96,7 +96,8 @@ def _sum_frequent(
 ) -> Iterator[pa.RecordBatch]:
     """Add up the values of the frequent terms, and list the frequencies of the others."""
     absent = frequent.num_rows
-    values = {name: np.append(frequent[name], 0) for name in frequent.column_names if name != "term"}
+    names = frequent.drop_columns("term").column_names
+    values = {name: np.append(frequent[name], 0) for name in names}
     for block in blocks(batches, _BLOCK_BYTES):
         term_lists = split(block["text"])
         terms, bounds = term_lists.flatten(), arrays.list_bounds(term_lists)

@@ -5,7 +5,6 @@ only on texts that have its keyword. Detections overlap: "CC BY-NC 4.0" also hol
 that lies within another of the same or a higher priority is suppressed.
 """
 
-import json
 from collections.abc import Sequence
 from importlib import resources
 from string import ascii_lowercase, ascii_uppercase
@@ -14,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.text import literal
 from ledgermill.llm.text import whole_text
 from ledgermill.relational import named
 
@@ -26,7 +26,7 @@ _DOCUMENT = ["doc_id", "text_hash", "n_words", "copies"]
 
 
 class Rule(NamedTuple):
-    """A signature. A ``base`` rule's places are counted and labelled even where it is suppressed."""
+    """A signature. A ``base`` rule's places are counted and labelled even if suppressed."""
 
     kind: str
     label: str
@@ -64,7 +64,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     ``n_base`` counts the places of base rules; ``first_word`` and ``last_word`` are the first and
     last of their starts, else null; ``base_labels`` names them. ``labels`` adds those of all other
     detections that are not suppressed; both are sorted and joined by commas. ``score`` is the
-    highest confidence among those. A null or empty text has no words, empty labels and a score of 0.
+    highest confidence among those. A null or empty text has no words, no labels and a score of 0.
     """
     is_base = F.col("base") & F.col("first_word").isNotNull()
     stands = ~F.col("suppressed") & (F.col("confidence") > 0)
@@ -97,7 +97,7 @@ def _detections(docs: DataFrame, rules: Sequence[Rule] | None) -> DataFrame:
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
     )
     rules = standard_rules() if rules is None else rules
-    keywords = _literal(sorted({rule.keyword for rule in rules}), "array<string>")
+    keywords = literal(sorted({rule.keyword for rule in rules}))
     gated = worded.withColumn("keywords", F.array_intersect("words", keywords))
 
     # As "<0>all<1>rights<2>reserved<3>", a match begins and ends with its own place.
@@ -143,12 +143,7 @@ def _rule_table(rules: Sequence[Rule]) -> Column:
     for number, rule in enumerate(sorted(rules, key=lambda rule: kinds.index(rule.kind))):
         between_marks = rule.pattern.replace(r"\S", "[^<>]").replace(" ", r"(?:<\d+>)")
         pattern = rf"<(?=(\d+>(?:{between_marks})<\d+)>)"
-        confidence = CONFIDENCE[rule.kind]
-        table.append({**rule._asdict(), "number": number, "pattern": pattern, "confidence": confidence})
+        derived = {"number": number, "pattern": pattern, "confidence": CONFIDENCE[rule.kind]}
+        table.append(rule._asdict() | derived)
     fields = "kind: string, label: string, keyword: string, pattern: string, base: boolean"
-    return _literal(table, f"array<struct<{fields}, number: int, confidence: double>>")
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """One constant in the plan, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return literal(table, f"array<struct<{fields}, number: int, confidence: double>>")

@@ -21,7 +21,7 @@ from ledgermill.llm.text import Words, per_text
 PASSAGE_WORDS = 32
 ACCEPTED_FROM = 0.5
 
-# A passage is described by its shape, not its vocabulary, so the model carries over to any language.
+# A passage is described by its shape, not its vocabulary, so the model suits any language.
 _BYTE_KINDS = (
     *(group.encode() for group in (string.ascii_lowercase, string.ascii_uppercase, string.digits)),
     *(character.encode() for character in " \n" + string.punctuation),
@@ -67,9 +67,9 @@ def train_quality_model(
     """Learn ``labels.quality`` (1 is good, 0 is not) from the texts with the same ``doc_id``.
 
     The network is fitted on a bounded sample: the ``max_documents`` labelled documents with the
-    lowest hash of their id, each with at most ``max_passages`` passages from all over its text. Rows
-    with a null id or label are left out; a repeated id counts once, with its lowest label and text.
-    Without any labelled document, the model scores everything 0.5.
+    lowest hash of their id, each with at most ``max_passages`` passages from all over its text.
+    Rows with a null id or label are left out; a repeated id counts once, with its lowest label and
+    text. Without any labelled document, the model scores everything 0.5.
     """
     chosen = (
         labels.groupBy("doc_id")

@@ -20,6 +20,22 @@ from ledgermill.llm.tables import read_corpus_table
 from ledgermill.relational import named, use_all_cores
 from ledgermill.sources.scratch import Scratch
 
+# What ``nearest_vectors`` returns, stated for DuckDB.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND c.vec_id != q.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, learned from the two thirds that are not held out."""

@@ -1,12 +1,13 @@
 """Removing text that an earlier document already has, by suffix sorting.
 
-A byte goes if it is covered by a *window*, a string of a fixed length, that also starts in a document
-with a smaller id. Equal windows are neighbours among the sorted suffixes, which ``bwt`` builds column
-by column. That takes one step per byte of the longest string and is sequential, so Spark first cuts
-the corpus into many independent collections of short strings, without losing any match:
-
-1. A window's *anchor* is the least hash of its substrings of about half its length, so equal windows
-   have equal anchors. A run of windows with one anchor is a *piece*.
+A byte goes if it is covered by a *window*, a string of a fixed length, that also starts in a
+document with a smaller id. Equal windows are neighbours among the sorted suffixes, which ``bwt``
+builds column by column. That takes one step per byte of the longest string and is sequential, so
+Spark first cuts the corpus into many independent collections of short strings, without losing any
+match:
+
+1. A window's *anchor* is the least hash of its substrings of about half its length, so equal
+   windows have equal anchors. A run of windows with one anchor is a *piece*.
 2. Only pieces whose anchor occurs in two documents can match. They are shuffled by anchor.
 3. A task sorts the suffixes of its distinct pieces, and reads off each window's first document.
 
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgermill.llm import arrays, bwt
 from ledgermill.llm.selection import without_ids
 from ledgermill.llm.text import BLOCK_BYTES, block_slices, blocks, whole_text
-from ledgermill.relational import keep_where, splittable_join, stack
+from ledgermill.relational import keep_where, named, splittable_join, stack
 from ledgermill.sources.folders import task_file_system
 from ledgermill.sources.scratch import Scratch
 from ledgermill.tasks import ROWS_PER_BATCH, array_function
@@ -74,7 +75,7 @@ def find_repeats(
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash"), whole_text().alias("text")
+        F.col("doc_id").cast("bigint"), *named(text_hash=F.hash("text"), text=whole_text())
     )
     with Scratch(spark) as work:
         copies = work.stage(_later_copies(texts, search.window))
@@ -92,7 +93,8 @@ def find_repeats(
         )
         spans = stack(sorted_out, pieces.where("piece IS NULL"), copies)
         gathered = spans.groupBy(_ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        return scratch.stage(gathered.withColumn("spans", array_function(_merge, _SPAN_LIST)("spans")))
+        merged = array_function(_merge, _SPAN_LIST)("spans")
+        return scratch.stage(gathered.withColumn("spans", merged))
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -124,7 +126,8 @@ def trim_documents(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         spans.isNull().alias("untouched"),
     )
     columns = [F.col(name) if name == "text" else F.col("others")[name] for name in docs.columns]
-    return keep_where(trimmed, F.expr("untouched OR text != ''")).select(columns).toDF(*docs.columns)
+    remaining = keep_where(trimmed, F.expr("untouched OR text != ''"))
+    return remaining.select(columns).toDF(*docs.columns)
 
 
 class Pieces(NamedTuple):
@@ -224,7 +227,7 @@ def _count_anchors(
 
 
 def _shared_pieces(texts: DataFrame, shared: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Pieces to compare. A null ``piece`` is known to repeat; a null ``anchor`` is a lone window."""
+    """Pieces to compare. A null ``piece`` surely repeats; a null ``anchor`` is a lone window."""
     # An anchor has a row for each of its documents, which bounds how many can pass this mark.
     hot_from = max(search.hot_documents, shared.count() // MAX_HOT_ANCHORS + 1)
     hot = shared.where(F.col("documents") >= hot_from).select("anchor").distinct().toArrow()
@@ -273,7 +276,8 @@ def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
     lengths = ends - starts
     longest = lengths.max(initial=1)
     lines = sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
-    return arrays.as_binaries(lines[np.arange(longest) < lengths[:, None]], arrays.bounds_of(lengths))
+    own_bytes = lines[np.arange(longest) < lengths[:, None]]
+    return arrays.as_binaries(own_bytes, arrays.bounds_of(lengths))
 
 
 def _piece_rows(
@@ -302,7 +306,8 @@ def _repeated_spans(
     """The runs of windows in pieces that an earlier document has too."""
     for pieces in _collections(batches, search.collection_pieces):
         ids, encoded = pieces["doc_id"].to_numpy(), pieces["piece"].dictionary_encode()
-        string_of, (data, bounds) = encoded.indices.to_numpy(), arrays.flat_bytes(encoded.dictionary)
+        string_of = encoded.indices.to_numpy()
+        data, bounds = arrays.flat_bytes(encoded.dictionary)
         first_of_string = np.full(len(bounds) - 1, ids.max())
         np.minimum.at(first_of_string, string_of, ids)
 
@@ -348,7 +353,7 @@ def _merge(span_lists: pa.ListArray) -> Iterator[pa.Array]:
 
 
 def _with_spans(docs: DataFrame, repeats: DataFrame) -> tuple[DataFrame, Column]:
-    same_row = (docs["doc_id"] == repeats["doc_id"]) & (F.hash(docs["text"]) == repeats["text_hash"])
+    same_row = [docs["doc_id"] == repeats["doc_id"], F.hash(docs["text"]) == repeats["text_hash"]]
     return docs.join(repeats, same_row, "left"), repeats["spans"]
 
 

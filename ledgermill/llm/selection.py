@@ -9,12 +9,12 @@ MAX_BROADCAST_NUMBERS = 1_000_000
 
 
 def held_out(folds: int) -> Column:
-    """Whether a ``doc_id`` falls in the one fold that no model learns from. A null id never does."""
+    """Whether a ``doc_id`` is in the one fold that no model learns from. A null id never is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The rows whose numeric key is not one of those in ``dropped``; null is a value like any other.
+    """The rows whose numeric key is not in ``dropped``; null is a value like any other.
 
     The keys are counted. Few enough are broadcast, which leaves the texts where they are.
     """

@@ -84,7 +84,7 @@ class Words:
         return np.diff(np.cumsum(mixed)[np.cumsum(parts) - 1], prepend=np.uint64(0))
 
     def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the shingles of ``shingle_set``, in order and with repeats; and their bounds."""
+        """The shingles of ``shingle_set`` as hashes, in order with repeats; and their bounds."""
         words, gap = np.diff(self.bounds), width - 1
         firsts = self.bounds[:-1] + gap * np.arange(len(words))
         spaced = np.zeros(self.bounds[-1] + gap * len(words), np.uint64)

@@ -42,7 +42,8 @@ def count_tokens(
     split = PreTokenizer(json.loads(definition)).split
     pieces = array_function(PieceCounter(definition).count, "bigint")
     with Scratch(docs.sparkSession) as work:
-        counted = work.stage(lexicon.count_terms(docs, split).withColumn("n_tokens", pieces("term")))
+        distinct = lexicon.count_terms(docs, split)
+        counted = work.stage(distinct.withColumn("n_tokens", pieces("term")))
         sums = lexicon.sum_over_terms(
             docs, split, counted, _byte_counts, "n_bytes bigint", work, frequent_terms
         )
@@ -89,7 +90,8 @@ class PieceCounter:
 
     def count(self, pre_tokens: pa.Array) -> Iterator[pa.Array]:
         """The number of pieces of each."""
-        encoded = self._tokenizer.encode_batch_fast(pre_tokens.to_pylist(), add_special_tokens=False)
+        strings = pre_tokens.to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         yield pa.array(map(len, encoded), pa.int64())
 
     @cached_property

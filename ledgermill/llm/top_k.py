@@ -1,9 +1,9 @@
 """Exact top-k inner product search by no-random-access aggregation (Fagin, Lotem and Naor, 2003).
 
 Each dimension is a list of the candidates, sorted by falling magnitude. The lists are read from the
-top, all to the same depth. What has been read of a candidate, plus or minus the most that the unread
-entries could add, bounds its score. A query stops once no outsider's upper bound reaches the k-th
-best lower bound; the rest of the lists then only completes the winners' scores.
+top, all to the same depth. What has been read of a candidate, plus or minus the most that the
+unread entries could add, bounds its score. A query stops once no outsider's upper bound reaches the
+k-th best lower bound; the rest of the lists then only completes the winners' scores.
 
 Spark pairs each block of queries with each shard of candidates, and merges the shards' winners.
 """
