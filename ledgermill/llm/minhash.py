@@ -7,13 +7,12 @@ few numbers, so a similarity can be estimated with bit counts from 64 bytes a do
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from ledgermill.llm import arrays
 from ledgermill.llm.text import SHINGLE_WORDS, Words, per_text
@@ -49,7 +48,7 @@ class MinHash:
         agreement = (self.percent / 100) ** self.band_rows
         return _lower_quantile(self.minima // self.band_rows, agreement, self.miss_chance)
 
-    @property
+    @cached_property
     def least_estimate(self) -> float:
         """Linked documents have an estimated similarity above this."""
         by_chance = 2.0**-self.bits
@@ -57,24 +56,25 @@ class MinHash:
         return self._corrected(_lower_quantile(self.minima, agreement, self.miss_chance) - 0.5)
 
     def sketch(self, text: Column | str) -> Column:
-        """A struct: the set's size ``n_shingles`` and ``digest``, its ``bands``, and its ``bits``."""
+        """A struct: the set's ``n_shingles`` and ``digest``, its ``bands`` and its ``bits``."""
         return per_text(self._sketch_texts, _SKETCH, text)
 
-    def estimate(self, left: Column, right: Column) -> Column:
-        """The similarity that two documents' ``bits`` suggest."""
-        words = self.minima // 64
-        differences = [left[at].bitwiseXOR(right[at]) for at in range(self.bits * words)]
-        unequal = sum(
-            F.bit_count(reduce(Column.bitwiseOR, differences[word::words])) for word in range(words)
-        )
+    def estimate(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The similarities that one document's ``bits`` suggest with those of others."""
+        planes = (own ^ others).view(np.uint64).reshape(-1, self.bits, self.minima // 64)
+        unequal = np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1)
         return self._corrected(self.minima - unequal)
 
+    def may_link(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether those estimates are high enough to be worth an exact check."""
+        return self.estimate(own, others) > self.least_estimate
+
     def links(self, left: set, right: set) -> bool:
         """Whether two full shingle sets are near copies."""
         shared = len(left & right)
         return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
 
-    def _corrected(self, equal: float | Column) -> float | Column:
+    def _corrected(self, equal: float | np.ndarray) -> float | np.ndarray:
         """Different minima also agree in their low bits now and then; take that share out."""
         by_chance = 2.0**-self.bits
         return (equal / self.minima - by_chance) / (1 - by_chance)
@@ -100,7 +100,8 @@ class MinHash:
         """Set by hash function. Each minimum is scrambled with its function, low bits included."""
         values, seeds = shingles.astype(np.uint32), arrays.odd_constants(self.minima)
         minima, hashed = np.empty((self.minima, len(bounds) - 1), np.uint32), np.empty_like(values)
-        for row, mask, factor in zip(minima, (seeds >> 32).astype(np.uint32), seeds.astype(np.uint32)):
+        masks, factors = (seeds >> 32).astype(np.uint32), seeds.astype(np.uint32)
+        for row, mask, factor in zip(minima, masks, factors):
             np.multiply(np.bitwise_xor(values, mask, out=hashed), factor, out=hashed)
             np.minimum.reduceat(hashed, bounds[:-1], out=row)
         return arrays.mix(minima.T + seeds)
@@ -108,5 +109,6 @@ class MinHash:
 
 def _lower_quantile(trials: int, chance: float, tail: float) -> int:
     """The most successes that a binomial count falls short of with a chance of at most ``tail``."""
-    masses = (math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
+    failure = 1 - chance
+    masses = (math.comb(trials, n) * chance**n * failure ** (trials - n) for n in range(trials))
     return sum(total <= tail for total in accumulate(masses))

@@ -1,28 +1,27 @@
 """Groups of near copies: the connected components of exactly confirmed MinHash links.
 
-Documents with equal shingle sets are first reduced to one. The others are candidates if they share a
-*bucket*, that is a band key. A bucket's pairs are never listed:
+Documents with equal shingle sets are first reduced to one. The others are candidates if they share
+*buckets*, that is band keys. A bucket's pairs are never listed:
 
-1. Its most central document, the *pivot*, probes all its members. That is linear, and settles nearly
-   all of a group of copies, however large.
-2. Members left outside the pivot's component probe all members of other components, so that no link
-   is lost which would join two components.
+1. Each candidate is compared with its *hub*, the most central document in any of its buckets, and
+   joins it if they are linked. That is linear, and settles most of a group of copies of any size.
+2. In each bucket, the members left outside the most central one's group *visit* all the others, so
+   no link is lost that would join two components. For that, a hub's candidates are dealt into
+   *cells* of bounded size, and a visitor goes to each cell once.
 
-A probe estimates similarity from b-bit signatures, and the partners that pass are confirmed on full
-shingle sets. For both, candidates are dealt into *cells* of bounded size, alike ones together. A
-prober visits a cell once, with a list of partners, so a large bucket spreads over many tasks.
+Every comparison estimates the similarity from b-bit signatures, and confirms it on full sets.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, pairwise
+from functools import cache, partial
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm import arrays
 from ledgermill.llm.minhash import MinHash
 from ledgermill.llm.selection import without_ids
 from ledgermill.llm.text import blocks, shingle_set, whole_text
@@ -35,6 +34,8 @@ CELL_SHINGLES = 200_000
 
 # What a document weighs in a cell besides its shingles; it bounds the documents per cell.
 _DOCUMENT_SHINGLES = 200
+_LINKS_PER_TASK = 200_000
+_ROW = ["doc_id", "text_hash"]
 
 
 def group_near_copies(
@@ -55,27 +56,24 @@ def group_near_copies(
             F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
         )
         sketched = texts.withColumn("sketch", minhash.sketch("text"))
-        sketches = work.stage(sketched.select("doc_id", "text_hash", "sketch.*"))
+        sketches = work.stage(sketched.select(*_ROW, "sketch.*"))
         stand_ins = work.stage(_stand_ins(sketches))
-        own_stand_in = stand_ins.where("doc_id = stand_in").select("doc_id", "text_hash")
-        originals = sketches.join(own_stand_in, ["doc_id", "text_hash"])
-        originals = work.stage(originals.dropDuplicates(["doc_id", "text_hash"]).drop("digest"))
+        originals = sketches.join(stand_ins.where("doc_id = stand_in"), _ROW, "left_semi")
+        candidates = _candidates(originals, texts, minhash, work)
 
-        candidates = _candidates(originals, texts, minhash, cell_shingles, work)
-        labels = candidates.select("doc_id", F.col("doc_id").alias("component_id"))
-        for probes in ("doc_id = pivot.doc_id", "component_id != pivot.component_id"):
-            visits = _visits(candidates.join(labels, "doc_id"), F.expr(probes), minhash)
-            labels = _merged(labels, _confirmed_links(visits, candidates, minhash), work)
+        placed = work.stage(_join_hubs(candidates, minhash))
+        visited = _visit_cells(candidates, placed, minhash, cell_shingles)
+        links = stack(visited, placed.selectExpr("doc_id AS node", "group AS neighbour"))
+        grouped = with_components(placed.select("doc_id"), "doc_id", links, work, _LINKS_PER_TASK)
+        names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        labels = splittable_join(grouped, names, ["component"])
 
         by_stand_in = labels.withColumnRenamed("doc_id", "stand_in")
         components = stand_ins.drop("text_hash").join(by_stand_in, "stand_in", "left")
         component = F.coalesce("component_id", "stand_in", "doc_id")
-        result = sketches.join(components, "doc_id", "left").select(
-            "doc_id",
-            "n_shingles",
-            *named(component_id=component, kept=F.col("doc_id").eqNullSafe(component)),
-        )
-        return scratch.stage(result)
+        verdict = named(component_id=component, kept=F.col("doc_id").eqNullSafe(component))
+        result = sketches.join(components, "doc_id", "left")
+        return scratch.stage(result.select("doc_id", "n_shingles", *verdict))
 
 
 def drop_near_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -88,116 +86,114 @@ def _stand_ins(sketches: DataFrame) -> DataFrame:
     worded = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").drop("bands", "bits")
     documents = first_per_key(worded, ["doc_id"], [F.desc("n_shingles"), "text_hash"])
     firsts = documents.groupBy("digest").agg(F.min("doc_id").alias("stand_in"))
-    return splittable_join(documents, firsts, ["digest"]).select("doc_id", "text_hash", "stand_in")
+    return splittable_join(documents, firsts, ["digest"]).select(*_ROW, "stand_in")
 
 
 def _candidates(
-    originals: DataFrame, texts: DataFrame, minhash: MinHash, cell_shingles: int, work: Scratch
+    originals: DataFrame, texts: DataFrame, minhash: MinHash, work: Scratch
 ) -> DataFrame:
-    """The documents that share enough buckets to have any link, with their cells and texts."""
+    """The documents that share enough ``buckets`` to have any link, with their bits and texts."""
     entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(*named(size=F.count("*"), first_id=F.min("doc_id")))
-    shared = splittable_join(entries, buckets.where("size > 1"), ["bucket"])
-    figures = named(buckets=F.collect_list("bucket"), centrality=F.sum("size"), hub=F.min("first_id"))
-    crowded = shared.groupBy("doc_id").agg(*figures).where(F.size("buckets") >= minhash.least_bands)
-    crowded = work.stage(crowded.join(originals.drop("bands"), "doc_id"))
-
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES)
-    hubs = crowded.groupBy("hub").agg(F.ceil(weight / cell_shingles).alias("cells"))
-    cell = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "cells"))
-    placed = splittable_join(crowded, hubs, ["hub"]).withColumn("cell", cell)
-    own_texts = prefilter(texts, crowded, ["doc_id"]).dropDuplicates(["doc_id", "text_hash"])
-    return work.stage(
-        placed.join(own_texts, ["doc_id", "text_hash"]).select(
-            "doc_id", "buckets", "centrality", "bits", "cell", whole_text().alias("text")
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    figures = named(buckets=F.collect_set("bucket"), centrality=F.sum("count"))
+    shared = splittable_join(entries, sizes, ["bucket"]).groupBy("doc_id").agg(*figures)
+    crowded = work.stage(shared.where(F.size("buckets") >= minhash.least_bands))
+
+    described = crowded.join(originals.drop("bands", "digest"), "doc_id")
+    with_texts = described.join(prefilter(texts, crowded, ["doc_id"]).dropDuplicates(_ROW), _ROW)
+    return work.stage(with_texts.dropDuplicates(_ROW).withColumn("text", whole_text()))
+
+
+def _members(candidates: DataFrame, *columns: str) -> DataFrame:
+    """A row for each of a candidate's buckets. The greatest ``standing`` is the most central."""
+    standing = F.struct("centrality", F.bitwise_not("doc_id"), "doc_id", *columns).alias("standing")
+    return candidates.select("doc_id", *columns, standing, F.explode("buckets").alias("bucket"))
+
+
+def _join_hubs(candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each candidate's ``hub``, and its ``group``: the hub if they are linked, else itself."""
+    members = _members(candidates)
+    centres = members.groupBy("bucket").agg(F.max("standing").alias("centre"))
+    hub = F.max("centre")["doc_id"].alias("hub")
+    hubs = splittable_join(members, centres, ["bucket"]).groupBy("doc_id").agg(hub)
+    of_hub = candidates.selectExpr("doc_id AS hub", "bits AS hub_bits", "text AS hub_text")
+    pairs = candidates.select("doc_id", "bits", "text").join(hubs, "doc_id").join(of_hub, "hub")
+    compare = partial(_compare_with_hubs, minhash)
+    return map_batches(pairs, compare, "doc_id bigint, hub bigint, group bigint")
+
+
+def _compare_with_hubs(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    shingles = partial(shingle_set, width=minhash.width)
+    for row in _rows(batches):
+        is_linked = (
+            row["hub"] != row["doc_id"]
+            and minhash.may_link(np.array(row["bits"]), np.array(row["hub_bits"]))
+            and minhash.links(shingles(row["text"]), shingles(row["hub_text"]))
         )
-    )
+        yield row["doc_id"], row["hub"], row["hub" if is_linked else "doc_id"]
 
 
-def _visits(candidates: DataFrame, probes: Column, minhash: MinHash) -> DataFrame:
-    """For each prober and cell, the ``partners`` there that its signature resembles."""
-    members = candidates.drop("text").withColumn("bucket", F.explode("buckets"))
-    standing = F.struct("centrality", F.bitwise_not("doc_id"), "doc_id", "component_id")
-    pivots = (
-        members.groupBy("bucket")
-        .agg(*named(pivot=F.max(standing), mixed=F.min("component_id") < F.max("component_id")))
-        .where("mixed")
-    )
-    member = F.struct("doc_id", "component_id", "bits", probes.alias("probes"))
-    parts = (
-        splittable_join(members, pivots, ["bucket"])
-        .groupBy("bucket", "cell")
-        .agg(F.collect_list(member).alias("members"))
-    )
-    probers = parts.select("bucket", F.explode_outer("members").alias("prober")).where("prober.probes")
-
-    def resembles(other: Column) -> Column:
-        prober = F.col("prober")
-        return (
-            (other.component_id != prober.component_id)
-            & (~other.probes | (other.doc_id < prober.doc_id))
-            & (minhash.estimate(prober.bits, other.bits) > minhash.least_estimate)
-        )
+def _visit_cells(
+    candidates: DataFrame, placed: DataFrame, minhash: MinHash, cell_shingles: int
+) -> DataFrame:
+    """Links between groups: at most one for each visit and group that it reaches."""
+    candidates = candidates.join(placed, "doc_id")
+    members = _members(candidates, "hub", "group")
+    figures = named(centre=F.max("standing"), is_mixed=F.min("group") < F.max("group"))
+    mixed = members.groupBy("bucket").agg(*figures).where("is_mixed")
+    contested = splittable_join(members, mixed, ["bucket"])
+
+    # Alike documents meet in many buckets, so a visitor's trips are put together from all of them.
+    outsiders = contested.where("group != centre.group").withColumnRenamed("hub", "home")
+    hubs = contested.select("bucket", "hub").distinct()
+    away = outsiders.join(hubs, "bucket").where("hub != home")
+    trips = away.select("doc_id", "hub").union(outsiders.select("doc_id", "home")).distinct()
 
-    partners = F.transform(
-        F.filter("members", resembles), lambda other: other.dropFields("bits", "probes")
-    )
-    # Alike documents meet in many buckets, so a visit is put together from all of them.
-    return (
-        probers.join(parts, "bucket")
-        .select("cell", "prober.doc_id", "prober.component_id", partners.alias("partners"))
-        .groupBy("cell", "doc_id", "component_id")
-        .agg(F.flatten(F.collect_list("partners")).alias("partners"))
-        .where(F.size("partners") > 0)
+    weight = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES)
+    cells = candidates.groupBy("hub").agg(F.ceil(weight / cell_shingles).alias("cells"))
+    carried = candidates.select("doc_id", "hub", "group", "bits", "text")
+    everyone = stack(
+        carried.withColumn("visits", F.lit(False)),
+        carried.drop("hub").join(trips, "doc_id").withColumn("visits", F.lit(True)),
     )
-
-
-def _confirmed_links(visits: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between components: at most one for each visit and component that it reaches."""
-    residents = candidates.select("cell", "doc_id", "text")
-    visitors = visits.join(candidates.select("doc_id", "text"), "doc_id")
+    own_cell = F.array(F.pmod(F.xxhash64("doc_id"), "cells"))
+    places = F.when(F.col("visits"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(own_cell)
     meetings = (
-        stack(residents, visitors)
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.col("partners").isNotNull())
+        splittable_join(everyone, cells, ["hub"])
+        .withColumn("cell", F.explode(places))
+        .repartition("hub", "cell")
+        .sortWithinPartitions("hub", "cell", "visits")
     )
-    return map_batches(meetings, partial(_confirm, minhash), "node bigint, neighbour bigint")
-
-
-def _confirm(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-    """Hold one cell's texts at a time, and let its visitors stream past."""
-    for _, rows in groupby(_meetings(batches), itemgetter(0)):
-        texts, sets = {}, {}
-        for _, doc_id, text, component_id, partners in rows:
-            if not partners:
-                texts[doc_id] = text
-                continue
-            own, reached = shingle_set(text, minhash.width), set()
-            for partner, other_component in partners.items():
-                if other_component in reached:
-                    continue
-                if partner not in sets:
-                    sets[partner] = shingle_set(texts[partner], minhash.width)
-                if minhash.links(own, sets[partner]):
-                    reached.add(other_component)
-                    yield component_id, other_component
-
-
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Plain rows, with the partners as a mapping from their ids to their components."""
-    for block in blocks(batches):
-        ids, components = (field.to_numpy() for field in block["partners"].flatten().flatten())
-        partners = (
-            dict(zip(ids[start:end].tolist(), components[start:end].tolist()))
-            for start, end in pairwise(arrays.list_bounds(block["partners"]))
-        )
-        plain = (block[name].to_pylist() for name in ("cell", "doc_id", "text", "component_id"))
-        yield from zip(*plain, partners)
-
-
-def _merged(labels: DataFrame, links: DataFrame, work: Scratch) -> DataFrame:
-    """The labels once linked components have become one, named after its smallest id."""
-    grouped = with_components(labels, "component_id", links, work)
-    names = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    renamed = splittable_join(grouped, names, ["component"])
-    return work.stage(renamed.select("doc_id", F.col("smallest").alias("component_id")))
+    return map_batches(meetings, partial(_meet, minhash), "node bigint, neighbour bigint")
+
+
+def _meet(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    """Hold one cell's residents at a time, and let its visitors stream past."""
+    for _, everyone in groupby(_rows(batches), itemgetter("hub", "cell")):
+        residents = []
+        for visits, rows in groupby(everyone, itemgetter("visits")):
+            if not visits:
+                residents = list(rows)
+            elif residents:
+                yield from _links_in_cell(minhash, residents, rows)
+
+
+def _links_in_cell(
+    minhash: MinHash, residents: list[dict], visitors: Iterator[dict]
+) -> Iterator[tuple[int, int]]:
+    bits, groups = (np.array([row[name] for row in residents]) for name in ("bits", "group"))
+    shingles_of = cache(lambda place: shingle_set(residents[place]["text"], minhash.width))
+    for visitor in visitors:
+        resembles = minhash.may_link(np.array(visitor["bits"]), bits)
+        is_partner = resembles & (groups != visitor["group"])
+        if not is_partner.any():
+            continue
+        own, reached = shingle_set(visitor["text"], minhash.width), set()
+        for place, group in zip(np.flatnonzero(is_partner).tolist(), groups[is_partner].tolist()):
+            if group not in reached and minhash.links(own, shingles_of(place)):
+                reached.add(group)
+                yield visitor["group"], group
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for block in blocks(batches) for row in block.to_pylist())
