@@ -46,6 +46,7 @@ _CATEGORY_NAMES = {
     for label in CATEGORIES
     for name in (label, label.replace("_", " "), *_SYNONYMS.get(label, ()))
 }
+_CATEGORY = "|".join(_CATEGORY_NAMES)
 _GROUP_FIELDS = {
     "CATEGORY": "category", "MONTH": "month_year", "DAY": "day_of_week", "SHOP": "recipient_name",
 }
@@ -69,10 +70,11 @@ _AROUND_A_SUBJECT = r"(?i)^((all|my|the)( |$))+|(^| )(payments|spend|spendings?|
 _EVERYTHING = "(?i)^((any|every)thing|transactions?|records?|payments|expenses|(amount )?spent)?$"
 # A subject with one of these is more likely a condition that is not understood than a shop's name.
 _CONDITION = (
-    r"(?i)[,₹]|\b(except|excluding|without|not|but|and|or|above|below|over|under|than|by|per|since"
+    r"(?i)[,₹]|\b(except|excluding|without|not|but|or|above|below|over|under|than|by|per|since"
     r"|last|past|next|ago|before|after|during|today|yesterday|(day|week|month|quarter|year)s?"
     rf"|weekly|monthly|yearly|average|{'|'.join(SORT_ORDERS)}|{'|'.join(dates.MONTH_NAMES)}"
     r"|(19|20)[0-9]{2}|q[1-4]|did)\b| (in|on|of|for|from|to)$"
+    rf"|^({_CATEGORY}) and | and ({_CATEGORY})$"
 )
 
 

@@ -168,23 +168,21 @@ def statement_folders_to_ledger(folder: str) -> Rows:
 
 def run_ranked_searches(folder: str) -> Rows:
     columns = ("txn_id", "account_id", "txn_date", "description", "category", "amount")
+    asked = stored_rows(folder, "expense_questions")
     return [
         {"question_id": question["question_id"], "rank_no": rank_no, **row}
-        for question, is_list, rows in plain_answers.found_rows(folder)
+        for question, is_list, rows in plain_answers.found_rows(folder, asked)
         if is_list and rows
         for rank_no, row in enumerate(pick(rows, *columns, "payment_method", "recipient_name"), 1)
     ]
 
 
+def answer_expense_questions(folder: str) -> Rows:
+    return _answers(folder, "search_requests", "request_id")
+
+
 def answer_timed_questions(folder: str) -> Rows:
-    return [
-        {
-            "question_id": question["question_id"],
-            "transaction_count": None if rows is None else len(rows),
-            "total_amount": None if rows is None else sum((r["amount"] for r in rows), ZERO),
-        }
-        for question, _, rows in plain_answers.found_rows(folder)
-    ]
+    return _answers(folder, "expense_questions", "question_id")
 
 
 def category_trends_all_accounts(folder: str) -> Rows:
@@ -227,6 +225,17 @@ def connected_groups(nodes, links) -> dict:
     return groups
 
 
+def _answers(folder: str, table: str, key: str) -> Rows:
+    return [
+        {
+            key: question[key],
+            "transaction_count": None if rows is None else len(rows),
+            "total_amount": None if rows is None else sum((row["amount"] for row in rows), ZERO),
+        }
+        for question, _, rows in plain_answers.found_rows(folder, stored_rows(folder, table))
+    ]
+
+
 def _totals(all_lines: Rows, *keys: str):
     groups = defaultdict(list)
     for line in all_lines:

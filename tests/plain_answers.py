@@ -22,14 +22,14 @@ HEAD = re.compile(
 )
 
 
-def found_rows(folder: str) -> Iterator[tuple[dict, bool, Rows | None]]:
+def found_rows(folder: str, questions: Rows) -> Iterator[tuple[dict, bool, Rows | None]]:
     """Each question, whether it asks for a list, and its rows in order; ``None`` if refused."""
     derived = {row["txn_id"]: row for row in run_sql(sql_for("enrich_transactions"), folder)}
     by_account = defaultdict(list)
     for row in stored_rows(folder, "ledger_entries"):
         by_account[row["account_id"]].append(derived[row["txn_id"]] | row)
-    for question in stored_rows(folder, "expense_questions"):
-        rows, asked_at = by_account[question["account_id"]], question["asked_at"]
+    for question in questions:
+        rows, asked_at = by_account[question["account_id"]], question.get("asked_at")
         last_day = max((row["txn_date"] for row in rows), default=date.today())
         text = " ".join((question["question"] or "").upper().split()).rstrip("? ")
         head, *clauses = (part.strip() for part in text.split(","))

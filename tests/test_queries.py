@@ -12,14 +12,13 @@ QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
 
-# Queries without one right result; test_learning, test_questions and test_report cover them.
+# Queries without one right result; test_learning and test_report cover them.
 CHECKED_ELSEWHERE = {
     "approx_debit_quantiles",
     "approx_distinct_merchants",
     "suggest_categories",
     "forecast_monthly_spend",
     "segment_accounts",
-    "answer_expense_questions",
     "spending_report",
     "spending_report_all_accounts",
 }
@@ -70,8 +69,8 @@ def test_query_equals_brute_force(request, results, name, tables):
         take_out_document_ids(rows)
     if name == "statement_folders_to_ledger":
         take_out_saved_names(rows)
-    if name == "answer_timed_questions":
-        rows = pick(rows, "question_id", "transaction_count", "total_amount")
+    if name.startswith("answer_"):
+        rows = pick(rows, next(iter(rows[0])), "transaction_count", "total_amount")
     assert_same_rows(rows, getattr(brute_force, name)(request.getfixturevalue(tables)))
 
 

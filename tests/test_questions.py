@@ -3,7 +3,6 @@
 The questions written here are made up for the tests.
 """
 
-import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -159,8 +158,12 @@ def test_the_text_alone_finds_what_the_saved_criteria_find(spark, shared_dir):
     judged = [row for row in answers if row["question"] and row["request_id"] in expected]
     understood = [row for row in judged if row["status"] != "not_understood"]
     assert len(understood) > 0.95 * len(judged)
-    # Saved criteria start "since the end of" on a 31st, and hold even a salary's minimum to debits.
-    differs = re.compile("since +the +end|(salary|interest).*₹", re.IGNORECASE)
-    comparable = [row for row in understood if not differs.search(row["question"])]
+    # Saved criteria start "since the end of" on a 31st, and hold every minimum to the debit.
+    comparable = [
+        row
+        for row in understood
+        if "since the end" not in row["question"].lower()
+        and (row["measure_name"] == "debit" or "₹" not in row["question"])
+    ]
     assert len(comparable) > 0.8 * len(understood)
     assert all(row["transaction_count"] == expected[row["request_id"]] for row in comparable)
