@@ -134,13 +134,4 @@ def _counterparty(line: Description, personal_keywords: Sequence[str]) -> Column
         for name in COUNTERPARTY_FIELDS
     }
     is_named = kind.isNotNull() & ~_is_broken_atm(line)
-    return F.when(is_named, record(details_kind=_unfused(kind), **details))
-
-
-def _unfused(value: Column) -> Column:
-    """The same value, passed through a lambda so that its projection is compiled on its own.
-
-    Whole-stage code generation would fuse the record into one method that is too large for the JVM
-    to optimize, and that runs at half the speed.
-    """
-    return F.transform(F.array(value), lambda same: same)[0]
+    return F.when(is_named, record(details_kind=kind, **details))

@@ -15,7 +15,7 @@ _RENAME_LOG = ("file_id", "file_name", "new_name", "renamed")
 
 def scan_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unlocked files into one folder per account, and list the statements found there."""
-    folders, warehouse = DropFolders(Scratch(spark).path), Warehouse.temporary(spark)
+    folders, warehouse = DropFolders(Scratch(spark).uri), Warehouse.temporary(spark)
     folder_workflow.lay_out(_all_files(spark, data_dir), files.UNLOCKED, folders, warehouse)
     found = files.with_content_summary(folders.statements(folders.names(spark)))
     return found.select("account_id", "file_name", "document_id", "size_bytes", "content_sha256")

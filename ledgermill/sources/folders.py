@@ -21,6 +21,11 @@ class Folder:
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._new_path(self.path).getFileSystem(configuration)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, as tasks need it for ``task_file_system``."""
+        return self._files.makeQualified(self._at()).toUri().toString()
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder at this relative path."""
         return self._files.exists(self._at(name))
