@@ -17,7 +17,8 @@ from ledgermill.llm import (
 )
 from ledgermill.llm.selection import held_out
 from ledgermill.llm.tables import read_corpus_table
-from ledgermill.relational import named, use_all_cores
+from ledgermill.llm.text import ready_for_python
+from ledgermill.relational import named
 from ledgermill.sources.scratch import Scratch
 
 # What ``nearest_vectors`` returns, stated for DuckDB.
@@ -39,9 +40,9 @@ QUALIFY rank <= 10
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, learned from the two thirds that are not held out."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     profiles = language.learn_languages(docs.where(~held_out(3)))
-    return _with_fold(language.identify_languages(use_all_cores(docs), profiles), 3)
+    return _with_fold(language.identify_languages(docs, profiles), 3)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of the two thirds that are not held out."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     model = quality.train_quality_model(docs, labels.where(~held_out(3)))
-    return _with_fold(quality.score_quality(use_all_cores(docs), model), 3)
+    return _with_fold(quality.score_quality(docs, model), 3)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return ready_for_python(read_corpus_table(spark, data_dir, "documents"))
 
 
 def _with_fold(result: DataFrame, folds: int) -> DataFrame:

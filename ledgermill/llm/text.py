@@ -6,16 +6,19 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm import arrays
+from ledgermill.relational import use_all_cores
 from ledgermill.tasks import array_function
 
 BLOCK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 SPACE = ord(" ")
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def word_rule(separators: str) -> bytes:
     """A byte translation that makes A-Z small and turns the given ASCII characters into spaces."""
@@ -32,6 +35,18 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def ready_for_python(docs: DataFrame) -> DataFrame:
+    """Start a job on texts: use all cores, and have the session send them in small Arrow batches.
+
+    Spark's default is 64 MB, which both the JVM and each worker hold several times, outside the
+    heap. A session that has chosen its own size keeps it.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return use_all_cores(docs)
+
+
 def block_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most ``limit``; a larger row is a run of its own."""
     bounds, start = arrays.bounds_of(sizes), 0
