@@ -7,7 +7,7 @@ frequencies.
 
 import json
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from ledgermill.llm import lexicon
 from ledgermill.llm.bpe import SPLIT_PATTERN
@@ -57,12 +58,13 @@ class PreTokenizer:
         cutter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
         if (
             definition.get("normalizer")
+            or "merges" not in definition["model"]
             or cutter.get("type") != "ByteLevel"
             or cutter.get("add_prefix_space")
             or not cutter.get("use_regex", True)
             or any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip"))
         ):
-            raise ValueError("Only plain byte-level tokenizers can be counted by pre-token")
+            raise ValueError("Only plain byte-level BPE can be counted by pre-token")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._pattern = regex.compile(SPLIT_PATTERN)
@@ -90,13 +92,17 @@ class PieceCounter:
 
     def count(self, pre_tokens: pa.Array) -> Iterator[pa.Array]:
         """The number of pieces of each."""
-        strings = pre_tokens.to_pylist()
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        yield pa.array(map(len, encoded), pa.int64())
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        yield pa.array([len(encode(string)) for string in pre_tokens.to_pylist()], pa.int64())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        model = json.loads(self._definition)["model"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges, whole_words = list(map(tuple, pairs)), model.get("ignore_merges", False)
         tokenizer = Tokenizer.from_str(self._definition)
+        # No pre-token comes twice, and a model's cache would outlive it in the worker.
+        tokenizer.model = BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=whole_words)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         tokenizer.pre_tokenizer.use_regex = False
