@@ -40,7 +40,7 @@ from ledgermill.tasks import ROWS_PER_BATCH, array_function
 MAX_HOT_ANCHORS = 1 << 20
 
 _ROW = ["doc_id", "text_hash"]
-_PIECES = "doc_id bigint, text_hash int, start int, end int, anchor bigint, piece binary"
+_PIECES = "doc_id bigint, text_hash int, length int, anchor bigint, piece binary, starts array<int>"
 _SPANS = "doc_id bigint, text_hash int, start int, end int"
 _SPAN_LIST = "array<struct<start: int, end: int>>"
 _COUNTING_BLOCK_BYTES, _HASHING_CHUNK = 1 << 23, 1 << 15
@@ -84,14 +84,16 @@ def find_repeats(
             shared = counting.stage(_shared_anchors(originals, search))
             pieces = work.stage(_shared_pieces(originals, shared, search))
         compare = partial(_repeated_spans, search, *task_file_system(work.path))
+        key = F.coalesce("anchor", F.xxhash64("piece"))
         sorted_out = (
             pieces.where("piece IS NOT NULL")
-            .select(*_ROW, "start", F.coalesce("anchor", F.xxhash64("piece")).alias("key"), "piece")
+            .select(*_ROW, "starts", "piece", key.alias("key"))
             .repartition("key")
             .sortWithinPartitions("key")
             .mapInArrow(compare, _SPANS)
         )
-        spans = stack(sorted_out, pieces.where("piece IS NULL"), copies)
+        known = pieces.where("piece IS NULL").withColumn("start", F.explode("starts"))
+        spans = stack(sorted_out, known.withColumn("end", F.expr("start + length")), copies)
         gathered = spans.groupBy(_ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         merged = array_function(_merge, _SPAN_LIST)("spans")
         return scratch.stage(gathered.withColumn("spans", merged))
@@ -247,7 +249,7 @@ def _cut_shared(
         pieces = pieces.where(arrays.among(pieces.anchors, wanted))
         is_hot = arrays.among(pieces.anchors, hot)
         cold = pieces.where(~is_hot)
-        yield _piece_rows(block, bounds, *cold, _substrings(data, cold.starts, cold.ends))
+        yield from _piece_rows(block, bounds, cold, _substrings(data, cold.starts, cold.ends))
 
         if len(first_with) > _REMEMBERED_STRINGS:
             first_with.clear()
@@ -255,8 +257,8 @@ def _cut_shared(
         windows = _split_hot(data.tobytes(), ids, pieces.where(is_hot), search.window, first_with)
         while some := list(islice(windows, ROWS_PER_BATCH)):
             *places, strings = zip(*some)
-            no_anchors, strings = pa.nulls(len(some), pa.int64()), pa.array(strings, pa.binary())
-            yield _piece_rows(block, bounds, *map(np.array, places), no_anchors, strings)
+            lone = Pieces(*map(np.array, places), anchors=pa.nulls(len(some), pa.int64()))
+            yield from _piece_rows(block, bounds, lone, pa.array(strings, pa.binary()))
 
 
 def _split_hot(
@@ -281,23 +283,18 @@ def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
 
 
 def _piece_rows(
-    block: pa.RecordBatch,
-    bounds: np.ndarray,
-    rows: np.ndarray,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    anchors: np.ndarray | pa.Array,
-    strings: pa.Array,
-) -> pa.RecordBatch:
-    spans = _span_columns(block, rows, starts - bounds[rows], ends - bounds[rows])
-    return pa.record_batch({**spans, "anchor": anchors, "piece": strings})
-
-
-def _span_columns(
-    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> dict:
-    places = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-    return {name: batch[name].take(rows) for name in _ROW} | places
+    block: pa.RecordBatch, bounds: np.ndarray, pieces: Pieces, strings: pa.Array
+) -> list[pa.RecordBatch]:
+    """One row for all places at which a document has the same piece."""
+    key = {
+        **{name: block[name].take(pieces.rows) for name in _ROW},
+        "length": (pieces.ends - pieces.starts).astype(np.int32),
+        "anchor": pieces.anchors,
+        "piece": strings,
+    }
+    places = pa.table(key | {"start": (pieces.starts - bounds[pieces.rows]).astype(np.int32)})
+    gathered = places.group_by(list(key), use_threads=False).aggregate([("start", "list")])
+    return gathered.rename_columns([*key, "starts"]).to_batches()
 
 
 def _repeated_spans(
@@ -305,26 +302,47 @@ def _repeated_spans(
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows in pieces that an earlier document has too."""
     for pieces in _collections(batches, search.collection_pieces):
-        ids, encoded = pieces["doc_id"].to_numpy(), pieces["piece"].dictionary_encode()
-        string_of = encoded.indices.to_numpy()
-        data, bounds = arrays.flat_bytes(encoded.dictionary)
-        first_of_string = np.full(len(bounds) - 1, ids.max())
-        np.minimum.at(first_of_string, string_of, ids)
-
-        suffixes, lcps = bwt.sort_suffixes(data, bounds, search.window, files, folder)
-        first_id = np.repeat(first_of_string, np.diff(bounds))
-        equal_windows = np.append(np.flatnonzero(lcps < search.window), len(suffixes))
-        least = np.minimum.reduceat(first_id[suffixes], equal_windows[:-1])
-        first_id[suffixes] = np.repeat(least, np.diff(equal_windows))
-
-        windows = np.diff(bounds)[string_of] - search.window + 1
-        row, offset = arrays.owners(arrays.bounds_of(windows)), arrays.ranges(0, windows)
-        repeated = first_id[bounds[string_of][row] + offset] < ids[row]
+        first_ids, bounds = _first_ids(pieces, search.window, files, folder)
+        row, offset = arrays.owners(bounds), arrays.ranges(0, np.diff(bounds))
+        repeated = first_ids < pieces["doc_id"].to_numpy()[row]
         joins_previous = repeated & np.roll(repeated, 1) & (offset > 0)
         firsts, lasts = repeated & ~joins_previous, repeated & ~np.roll(joins_previous, -1)
-        origins = pieces["start"].to_numpy()[row[firsts]]
-        starts, ends = origins + offset[firsts], origins + offset[lasts] + search.window
-        yield pa.record_batch(_span_columns(pieces, row[firsts], starts, ends))
+
+        runs = pieces.select([*_ROW, "starts"]).take(row[firsts])
+        run = arrays.owners(arrays.list_bounds(runs["starts"]))
+        origins = runs["starts"].flatten().to_numpy()
+        places = {
+            "start": (origins + offset[firsts][run]).astype(np.int32),
+            "end": (origins + offset[lasts][run] + search.window).astype(np.int32),
+        }
+        yield pa.record_batch({name: runs[name].take(run) for name in _ROW} | places)
+
+
+def _first_ids(
+    pieces: pa.RecordBatch, window: int, files: fs.FileSystem, folder: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of each piece the first document that has it, and the pieces' bounds."""
+    ids, encoded = pieces["doc_id"].to_numpy(), pieces["piece"].dictionary_encode()
+    string_of = encoded.indices.to_numpy()
+    data, bounds = arrays.flat_bytes(encoded.dictionary)
+    lengths = np.diff(bounds)
+    first_of_string, key_of_string = np.full((2, len(lengths)), ids.max())
+    np.minimum.at(first_of_string, string_of, ids)
+    key_of_string[string_of] = pieces["key"].to_numpy()
+    first_id = np.repeat(first_of_string, lengths)
+
+    # A string that is alone with its key shares no window with another, wherever it would sort.
+    opens_key = arrays.run_starts(key_of_string)
+    has_rivals = ~(opens_key & np.roll(opens_key, -1))
+    places = np.flatnonzero(np.repeat(has_rivals, lengths))
+    collection = data[places], arrays.bounds_of(lengths[has_rivals])
+    suffixes, lcps = bwt.sort_suffixes(*collection, window, files, folder)
+    equal_windows = np.append(np.flatnonzero(lcps < window), len(suffixes))
+    least = np.minimum.reduceat(first_id[places[suffixes]], equal_windows[:-1])
+    first_id[places[suffixes]] = np.repeat(least, np.diff(equal_windows))
+
+    windows = lengths[string_of] - window + 1
+    return first_id[arrays.ranges(bounds[string_of], windows)], arrays.bounds_of(windows)
 
 
 def _collections(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
