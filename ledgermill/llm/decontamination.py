@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -134,11 +135,10 @@ class ItemIndex:
     def __init__(self, items: pa.Table, rule: Containment):
         self.rule = rule
         self.ids, self.texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
-        shingles, bounds = Words(self.texts, BETWEEN_PUNCTUATION).shingle_hashes(rule.width)
         by_window: dict[int, dict[int, np.ndarray]] = {}
-        for item in np.flatnonzero(np.diff(bounds)):
-            own = arrays.distinct(shingles[bounds[item] : bounds[item + 1]])
-            by_window.setdefault(1 << (len(own) - 1).bit_length(), {})[item] = own
+        for item, own in enumerate(_hashed_sets(items, rule.width)):
+            if len(own):
+                by_window.setdefault(1 << (len(own) - 1).bit_length(), {})[item] = own
         self.partitions = [SizePartition(size, by_window[size], rule) for size in sorted(by_window)]
 
         # Nearly all windows miss; one look at this table spares them the binary search.
@@ -170,6 +170,12 @@ class ItemIndex:
         return found
 
 
+def _hashed_sets(items: pa.Table, width: int) -> Iterator[np.ndarray]:
+    for block in blocks(items.to_batches()):
+        shingles, bounds = Words(block["text"], BETWEEN_PUNCTUATION).shingle_hashes(width)
+        yield from (arrays.distinct(shingles[start:end]) for start, end in pairwise(bounds))
+
+
 def _search(index: ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     shingles = partial(shingle_set, width=index.rule.width, rule=BETWEEN_PUNCTUATION)
     for block in blocks(batches):
