@@ -83,7 +83,7 @@ def find_repeats(
         with Scratch(spark) as counting:
             shared = counting.stage(_shared_anchors(originals, search))
             pieces = work.stage(_shared_pieces(originals, shared, search))
-        compare = partial(_repeated_spans, search, *task_file_system(work.path))
+        compare = partial(_repeated_spans, search, *task_file_system(work.uri))
         key = F.coalesce("anchor", F.xxhash64("piece"))
         sorted_out = (
             pieces.where("piece IS NOT NULL")
@@ -254,7 +254,8 @@ def _cut_shared(
         if len(first_with) > _REMEMBERED_STRINGS:
             first_with.clear()
         ids = block["doc_id"].to_pylist()
-        windows = _split_hot(data.tobytes(), ids, pieces.where(is_hot), search.window, first_with)
+        split = _split_hot(data.tobytes(), ids, pieces.where(is_hot), search.window, first_with)
+        windows = _join_known(split)
         while some := list(islice(windows, ROWS_PER_BATCH)):
             *places, strings = zip(*some)
             lone = Pieces(*map(np.array, places), anchors=pa.nulls(len(some), pa.int64()))
@@ -274,6 +275,22 @@ def _split_hot(
             yield row, place, place + window, None if is_known else string
 
 
+def _join_known(parts: Iterator[tuple]) -> Iterator[tuple]:
+    """Make one span of each run of overlapping parts that are known to repeat."""
+    span = None
+    for row, start, end, string in parts:
+        if string is not None:
+            yield row, start, end, string
+        elif span and span[0] == row and start <= span[2]:
+            span = row, span[1], end, None
+        else:
+            if span:
+                yield span
+            span = row, start, end, None
+    if span:
+        yield span
+
+
 def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     lengths = ends - starts
     longest = lengths.max(initial=1)
