@@ -7,15 +7,17 @@ far more often than whole words, so most of the work is remembered.
 A join need only look near the seam. If a merge ever crossed the border between two neighbouring
 tokens, it would also do so with those two alone, since merges elsewhere do not change the order of
 theirs. So a sequence is the encoding of its bytes exactly if each neighbouring pair encodes to
-itself. The join re-encodes a window around the seam, and widens it until that holds at both ends.
+itself. The join re-encodes a window around the seam, which doubles to the left and takes in token
+after token to the right until that holds at both ends.
 """
 
 import base64
 import os
-from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, lru_cache, partial
+import sys
+from array import array
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from functools import cached_property, partial
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from ledgermill.tasks import array_function
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LEAF_BYTES = 6
-_REMEMBERED, _REMEMBERED_LENGTH = 1 << 17, 64
+_REMEMBERED_PIECES, _REMEMBERED_PARTS, _REMEMBERED_BYTES = 600_000, 150_000, 192
 _FAN_IN, _BLOCK_TOKENS = 64, 1 << 19
 
 Ranks = Mapping[bytes, int]
@@ -63,7 +65,18 @@ def encode(text: Column | str, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Co
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that token ids stand for; null for a null list, or a null or unknown id in it."""
-    return array_function(partial(_decode, pa.array(_spellings(ranks), pa.binary())), "binary")(ids)
+    return array_function(partial(_decode, pa.array(_spellings(ranks))), "binary")(ids)
+
+
+def round_trip(text: Column | str, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of a text's ``ids`` and the bytes ``decoded`` from them, both from one worker."""
+    encoder, spellings = TreeEncoder(ranks, pattern), pa.array(_spellings(ranks))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_texts(texts)
+        return arrays.as_structs(ids=ids, decoded=pa.concat_arrays(list(_decode(spellings, ids))))
+
+    return per_text(there_and_back, "ids array<int>, decoded binary", text)
 
 
 class TreeEncoder:
@@ -76,13 +89,14 @@ class TreeEncoder:
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """No merge crosses from one match of the pattern to the next, so these just concatenate."""
         pieces = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        ids = [np.fromiter(chain.from_iterable(map(self._piece, own)), np.int32) for own in pieces]
-        return arrays.as_lists(np.concatenate(ids), arrays.bounds_of([len(own) for own in ids]))
+        packed = [b"".join(map(self._pieces.__getitem__, own)) for own in pieces]
+        bounds = arrays.bounds_of([len(own) // 4 for own in packed])
+        return arrays.as_lists(np.frombuffer(b"".join(packed), np.int32), bounds)
 
     def reduce(self, data: bytes) -> Tokens:
         """The same as ``merge``, from the encodings of the two halves."""
         if len(data) <= LEAF_BYTES:
-            return self._window(data)
+            return self._windows[data]
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
@@ -90,17 +104,19 @@ class TreeEncoder:
         """The encoding of the bytes of two encodings, one after the other."""
         if self._stay_apart(left, right):
             return left + right
-        before = after = 1
-        while True:
-            head, tail = left[:-before], right[after:]
-            spelled = b"".join([self._spelling[token] for token in left[-before:] + right[:after]])
-            window = self._window(spelled)
-            if not self._stay_apart(head, window):
-                before *= 2
-            elif not self._stay_apart(window, tail):
-                after *= 2
-            else:
-                return head + window + tail
+        joined = list(left)
+        for taken, token in enumerate(right, start=1):
+            reach = 1
+            while True:
+                spelled = b"".join([self._spelling[own] for own in (*joined[-reach:], token)])
+                window = self._windows[spelled]
+                if self._stay_apart(joined[-reach - 1 : -reach], window):
+                    break
+                reach *= 2
+            joined[-reach:] = window
+            if self._stay_apart(window, right[taken : taken + 1]):
+                break
+        return (*joined, *right[taken:])
 
     def merge(self, data: bytes) -> Tokens:
         """Plain BPE: keep merging the neighbours with the lowest rank, the leftmost first."""
@@ -119,29 +135,45 @@ class TreeEncoder:
                 heappush(queue, (rank, start, end, end_of[end]))
         return tuple(ranks[data[start:end]] for start, end in enumerate(end_of) if end)
 
-    def _stay_apart(self, left: Tokens, right: Tokens) -> bool:
-        if not left or not right:
-            return True
-        last, first = left[-1], right[0]
-        return self._window(self._spelling[last] + self._spelling[first]) == (last, first)
+    def _stay_apart(self, left: Sequence[int], right: Sequence[int]) -> bool:
+        return not left or not right or self._seams[left[-1] * len(self._spelling) + right[0]]
+
+    def _is_seam(self, pair: int) -> bool:
+        tokens = last, first = divmod(pair, len(self._spelling))
+        return self._windows[self._spelling[last] + self._spelling[first]] == tokens
 
-    def _encode_piece(self, piece: str) -> Tokens:
+    def _packed_ids(self, piece: str) -> bytes:
         data = piece.encode()
-        return (self._ranks[data],) if data in self._ranks else self.reduce(data)
+        tokens = (self._ranks[data],) if data in self._ranks else self.reduce(data)
+        return array("i", tokens).tobytes()
 
     @cached_property
-    def _piece(self) -> Callable[[str], Tokens]:
-        return _remembering(self._encode_piece)
+    def _pieces(self) -> "_Memo":
+        return _Memo(self._packed_ids, _REMEMBERED_PIECES)
 
     @cached_property
-    def _window(self) -> Callable[[bytes], Tokens]:
-        return _remembering(self.merge)
+    def _windows(self) -> "_Memo":
+        return _Memo(self.merge, _REMEMBERED_PARTS)
+
+    @cached_property
+    def _seams(self) -> "_Memo":
+        return _Memo(self._is_seam, _REMEMBERED_PARTS)
+
+
+class _Memo(dict):
+    """A function's results for small arguments. When it is full, it starts afresh."""
 
+    def __init__(self, compute: Callable, capacity: int):
+        super().__init__()
+        self._compute, self._capacity = compute, capacity
 
-def _remembering(compute: Callable) -> Callable:
-    """Cache the latest results for short arguments."""
-    cached = lru_cache(_REMEMBERED)(compute)
-    return lambda piece: cached(piece) if len(piece) <= _REMEMBERED_LENGTH else compute(piece)
+    def __missing__(self, argument: Hashable) -> object:
+        result = self._compute(argument)
+        if len(self) >= self._capacity:
+            self.clear()
+        if sys.getsizeof(argument) <= _REMEMBERED_BYTES:
+            self[argument] = result
+        return result
 
 
 def _spellings(ranks: Ranks) -> list[bytes | None]:

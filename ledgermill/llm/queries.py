@@ -99,13 +99,13 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     ranks = bpe.read_ranks(bpe.tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    coded = _documents(spark, data_dir).withColumn("trip", bpe.round_trip("text", ranks))
     digests = named(
-        n_tokens=F.size("ids").cast("bigint"),
-        ids_sha256=F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        decoded_sha256=F.sha2(bpe.decode("ids", ranks), 256),
+        n_tokens=F.size("trip.ids").cast("bigint"),
+        ids_sha256=F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("array<string>")), 256),
+        decoded_sha256=F.sha2("trip.decoded", 256),
     )
-    return encoded.select("doc_id", *digests)
+    return coded.select("doc_id", *digests)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
