@@ -4,21 +4,25 @@ Each stage takes what the one before it kept. Its result is written as Parquet t
 folder and read back, so a lost executor never costs more than the stage at hand.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm import bpe, decontamination, near_duplicates, quality, repeats
 from ledgermill.llm.selection import held_out
 from ledgermill.llm.tables import read_corpus_table
-from ledgermill.llm.text import whole_text
-from ledgermill.relational import use_all_cores
+from ledgermill.llm.text import ready_for_python, whole_text
+from ledgermill.relational import named
+from ledgermill.session import build_session
 from ledgermill.sources.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Without any labelled document, all stay."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out(3))
-    return quality.keep_good(use_all_cores(docs), quality.train_quality_model(docs, labels))
+    docs = ready_for_python(docs)
+    return quality.keep_good(docs, quality.train_quality_model(docs, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and whether they decode to the text again."""
     ranks = bpe.read_ranks(bpe.tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", "text", bpe.encode("text", ranks).alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (bpe.decode("token_ids", ranks) == whole_text().cast("binary")).alias("round_trip"),
+    trip = bpe.round_trip("text", ranks).alias("trip")
+    outcome = named(
+        token_ids=F.col("trip.ids"),
+        n_tokens=F.size("trip.ids").cast("bigint"),
+        round_trip=F.col("trip.decoded") == whole_text().cast("binary"),
     )
+    return ready_for_python(docs).select("doc_id", "text", trip).select("doc_id", *outcome)
 
 
 STAGES = [
@@ -62,10 +66,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last one's result."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last result."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as work:
         for _, stage in cleaning:
             docs = work.stage(stage(spark, docs, sf_dir))
         return Scratch(spark).stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
