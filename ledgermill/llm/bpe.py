@@ -22,16 +22,13 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 
 from ledgermill.llm import arrays
+from ledgermill.llm.pre_tokens import SPLIT_PATTERN, Split, splitter
 from ledgermill.llm.text import block_slices, per_text
 from ledgermill.tasks import array_function
 
-# How byte-level vocabularies of the GPT-2 family cut a text before any merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 LEAF_BYTES = 6
 _REMEMBERED_PIECES, _REMEMBERED_PARTS, _REMEMBERED_BYTES = 600_000, 150_000, 192
 _FAN_IN, _BLOCK_TOKENS = 64, 1 << 19
@@ -60,7 +57,7 @@ def encode(text: Column | str, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Co
 
     Each match of ``pattern`` is encoded on its own, and no string is special.
     """
-    return per_text(TreeEncoder(ranks, pattern).encode_texts, "array<int>", text)
+    return per_text(partial(TreeEncoder(ranks).encode_texts, splitter(pattern)), "array<int>", text)
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -70,10 +67,10 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
 
 def round_trip(text: Column | str, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Column:
     """A struct of a text's ``ids`` and the bytes ``decoded`` from them, both from one worker."""
-    encoder, spellings = TreeEncoder(ranks, pattern), pa.array(_spellings(ranks))
+    encoder, split, spellings = TreeEncoder(ranks), splitter(pattern), pa.array(_spellings(ranks))
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = encoder.encode_texts(texts)
+        ids = encoder.encode_texts(split, texts)
         return arrays.as_structs(ids=ids, decoded=pa.concat_arrays(list(_decode(spellings, ids))))
 
     return per_text(there_and_back, "ids array<int>, decoded binary", text)
@@ -82,13 +79,12 @@ def round_trip(text: Column | str, ranks: Ranks, pattern: str = SPLIT_PATTERN) -
 class TreeEncoder:
     """Encodes by halving and joining. What it remembers is bounded, and local to a worker."""
 
-    def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Ranks):
         self._ranks, self._spelling = dict(ranks), _spellings(ranks)
-        self._pattern = regex.compile(pattern)
 
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        """No merge crosses from one match of the pattern to the next, so these just concatenate."""
-        pieces = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+    def encode_texts(self, split: Split, texts: pa.Array) -> pa.Array:
+        """No merge crosses from one pre-token to the next, so these just concatenate."""
+        pieces = map(split, texts.to_pylist())
         packed = [b"".join(map(self._pieces.__getitem__, own)) for own in pieces]
         bounds = arrays.bounds_of([len(own) // 4 for own in packed])
         return arrays.as_lists(np.frombuffer(b"".join(packed), np.int32), bounds)

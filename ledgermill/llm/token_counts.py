@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from ledgermill.llm import lexicon
-from ledgermill.llm.bpe import SPLIT_PATTERN
+from ledgermill.llm.pre_tokens import Split, splitter
 from ledgermill.llm.text import BLOCK_BYTES, block_slices
 from ledgermill.sources.scratch import Scratch
 from ledgermill.tasks import array_function
@@ -40,7 +40,7 @@ def count_tokens(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    split = PreTokenizer(json.loads(definition)).split
+    split = PreTokenizer(json.loads(definition), splitter()).split
     pieces = array_function(PieceCounter(definition).count, "bigint")
     with Scratch(docs.sparkSession) as work:
         distinct = lexicon.count_terms(docs, split)
@@ -54,7 +54,7 @@ def count_tokens(
 class PreTokenizer:
     """Cuts texts at added tokens, and the rest by the byte-level pattern."""
 
-    def __init__(self, definition: dict):
+    def __init__(self, definition: dict, by_pattern: Split):
         cutter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
         if (
             definition.get("normalizer")
@@ -67,7 +67,7 @@ class PreTokenizer:
             raise ValueError("Only plain byte-level BPE can be counted by pre-token")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._by_pattern = by_pattern
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The pre-tokens of each text."""
@@ -80,7 +80,7 @@ class PreTokenizer:
     def _pre_tokens(self, text: str) -> list[str]:
         found: list[str] = []
         for number, part in enumerate(self._added.split(text)):
-            found += [part] if number % 2 else self._pattern.findall(part, concurrent=False)
+            found += [part] if number % 2 else self._by_pattern(part)
         return found
 
 

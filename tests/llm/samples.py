@@ -43,6 +43,8 @@ ODD_TEXTS = [
     "Don't SHOUT, it's   we'll\n\n  they've 'quoted' ''s  ",
     "ÉCOLE Straße İstanbul K no break wide　space \x1c\x85 nul\x00byte",
     "漢字かな交じり文 😀👩‍👩‍👧 é ٣٤ ½",
+    # Letters and a digit that only recent versions of Unicode know.
+    "new\u088f's \U000323b0're 7\U00011de0'll \ua7ce'd",
     "before<|endoftext|> after <|endoftext|><|endoftext|> <|endoftext",
     "a" * 3001,
     "ab " * 700,
