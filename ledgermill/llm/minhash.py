@@ -13,6 +13,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ledgermill.llm import arrays
 from ledgermill.llm.text import SHINGLE_WORDS, Words, per_text
@@ -59,6 +60,14 @@ class MinHash:
         """A struct: the set's ``n_shingles`` and ``digest``, its ``bands`` and its ``bits``."""
         return per_text(self._sketch_texts, _SKETCH, text)
 
+    def shingles(self, text: Column | str) -> Column:
+        """The hashes of a text's shingles, with repeats."""
+        return per_text(self._hash_texts, "array<bigint>", text)
+
+    def largest_partner(self, size: Column, shared: Column) -> Column:
+        """The largest set that ``shared`` common shingles link with a set of this ``size``."""
+        return F.floor(shared * (100 + self.percent) / self.percent) - size
+
     def estimate(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The similarities that one document's ``bits`` suggest with those of others."""
         planes = (own ^ others).view(np.uint64).reshape(-1, self.bits, self.minima // 64)
@@ -79,6 +88,10 @@ class MinHash:
         by_chance = 2.0**-self.bits
         return (equal / self.minima - by_chance) / (1 - by_chance)
 
+    def _hash_texts(self, texts: pa.Array) -> pa.Array:
+        shingles, bounds = Words(texts).shingle_hashes(self.width)
+        return arrays.as_lists(shingles.view(np.int64), bounds)
+
     def _sketch_texts(self, texts: pa.Array) -> pa.Array:
         shingles, bounds = Words(texts).shingle_hashes(self.width)
         sets = [arrays.distinct(shingles[start:end]) for start, end in pairwise(bounds)]

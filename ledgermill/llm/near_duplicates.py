@@ -1,39 +1,20 @@
 """Groups of near copies: the connected components of exactly confirmed MinHash links.
 
 Documents with equal shingle sets are first reduced to one. The others are candidates if they share
-*buckets*, that is band keys. A bucket's pairs are never listed:
-
-1. Each candidate is compared with its *hub*, the most central document in any of its buckets, and
-   joins it if they are linked. That is linear, and settles most of a group of copies of any size.
-2. In each bucket, the members left outside the most central one's group *visit* all the others, so
-   no link is lost that would join two components. For that, a hub's candidates are dealt into
-   *cells* of bounded size, and a visitor goes to each cell once.
-
-Every comparison estimates the similarity from b-bit signatures, and confirms it on full sets.
+enough band keys, and ``near_links`` compares those without listing their pairs.
 """
 
-from collections.abc import Iterator
-from functools import cache, partial
-from itertools import groupby
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.llm import near_links
 from ledgermill.llm.minhash import MinHash
 from ledgermill.llm.selection import without_ids
-from ledgermill.llm.text import blocks, shingle_set, whole_text
+from ledgermill.llm.text import whole_text
 from ledgermill.operators.components import with_components
 from ledgermill.relational import first_per_key, named, prefilter, splittable_join, stack
 from ledgermill.sources.scratch import Scratch
-from ledgermill.tasks import map_batches
-
-CELL_SHINGLES = 200_000
 
-# What a document weighs in a cell besides its shingles; it bounds the documents per cell.
-_DOCUMENT_SHINGLES = 200
 _LINKS_PER_TASK = 200_000
 _ROW = ["doc_id", "text_hash"]
 
@@ -42,7 +23,7 @@ def group_near_copies(
     docs: DataFrame,
     scratch: Scratch,
     minhash: MinHash = MinHash(),
-    cell_shingles: int = CELL_SHINGLES,
+    cell_shingles: int = near_links.CELL_SHINGLES,
 ) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept``.
 
@@ -61,8 +42,9 @@ def group_near_copies(
         originals = sketches.join(stand_ins.where("doc_id = stand_in"), _ROW, "left_semi")
         candidates = _candidates(originals, texts, minhash, work)
 
-        placed = work.stage(_join_hubs(candidates, minhash))
-        visited = _visit_cells(candidates, placed, minhash, cell_shingles)
+        placed = near_links.place_candidates(candidates, minhash, cell_shingles, work)
+        meetings = near_links.plan_meetings(candidates, placed, cell_shingles, work)
+        visited = near_links.links_between_groups(candidates, meetings, minhash)
         links = stack(visited, placed.selectExpr("doc_id AS node", "group AS neighbour"))
         grouped = with_components(placed.select("doc_id"), "doc_id", links, work, _LINKS_PER_TASK)
         names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -102,98 +84,3 @@ def _candidates(
     described = crowded.join(originals.drop("bands", "digest"), "doc_id")
     with_texts = described.join(prefilter(texts, crowded, ["doc_id"]).dropDuplicates(_ROW), _ROW)
     return work.stage(with_texts.dropDuplicates(_ROW).withColumn("text", whole_text()))
-
-
-def _members(candidates: DataFrame, *columns: str) -> DataFrame:
-    """A row for each of a candidate's buckets. The greatest ``standing`` is the most central."""
-    standing = F.struct("centrality", F.bitwise_not("doc_id"), "doc_id", *columns).alias("standing")
-    return candidates.select("doc_id", *columns, standing, F.explode("buckets").alias("bucket"))
-
-
-def _join_hubs(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each candidate's ``hub``, and its ``group``: the hub if they are linked, else itself."""
-    members = _members(candidates)
-    centres = members.groupBy("bucket").agg(F.max("standing").alias("centre"))
-    hub = F.max("centre")["doc_id"].alias("hub")
-    hubs = splittable_join(members, centres, ["bucket"]).groupBy("doc_id").agg(hub)
-    of_hub = candidates.selectExpr("doc_id AS hub", "bits AS hub_bits", "text AS hub_text")
-    pairs = candidates.select("doc_id", "bits", "text").join(hubs, "doc_id").join(of_hub, "hub")
-    compare = partial(_compare_with_hubs, minhash)
-    return map_batches(pairs, compare, "doc_id bigint, hub bigint, group bigint")
-
-
-def _compare_with_hubs(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    shingles = partial(shingle_set, width=minhash.width)
-    for row in _rows(batches):
-        is_linked = (
-            row["hub"] != row["doc_id"]
-            and minhash.may_link(np.array(row["bits"]), np.array(row["hub_bits"]))
-            and minhash.links(shingles(row["text"]), shingles(row["hub_text"]))
-        )
-        yield row["doc_id"], row["hub"], row["hub" if is_linked else "doc_id"]
-
-
-def _visit_cells(
-    candidates: DataFrame, placed: DataFrame, minhash: MinHash, cell_shingles: int
-) -> DataFrame:
-    """Links between groups: at most one for each visit and group that it reaches."""
-    candidates = candidates.join(placed, "doc_id")
-    members = _members(candidates, "hub", "group")
-    figures = named(centre=F.max("standing"), is_mixed=F.min("group") < F.max("group"))
-    mixed = members.groupBy("bucket").agg(*figures).where("is_mixed")
-    contested = splittable_join(members, mixed, ["bucket"])
-
-    # Alike documents meet in many buckets, so a visitor's trips are put together from all of them.
-    outsiders = contested.where("group != centre.group").withColumnRenamed("hub", "home")
-    hubs = contested.select("bucket", "hub").distinct()
-    away = outsiders.join(hubs, "bucket").where("hub != home")
-    trips = away.select("doc_id", "hub").union(outsiders.select("doc_id", "home")).distinct()
-
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_SHINGLES)
-    cells = candidates.groupBy("hub").agg(F.ceil(weight / cell_shingles).alias("cells"))
-    carried = candidates.select("doc_id", "hub", "group", "bits", "text")
-    everyone = stack(
-        carried.withColumn("visits", F.lit(False)),
-        carried.drop("hub").join(trips, "doc_id").withColumn("visits", F.lit(True)),
-    )
-    own_cell = F.array(F.pmod(F.xxhash64("doc_id"), "cells"))
-    places = F.when(F.col("visits"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(own_cell)
-    meetings = (
-        splittable_join(everyone, cells, ["hub"])
-        .withColumn("cell", F.explode(places))
-        .repartition("hub", "cell")
-        .sortWithinPartitions("hub", "cell", "visits")
-    )
-    return map_batches(meetings, partial(_meet, minhash), "node bigint, neighbour bigint")
-
-
-def _meet(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-    """Hold one cell's residents at a time, and let its visitors stream past."""
-    for _, everyone in groupby(_rows(batches), itemgetter("hub", "cell")):
-        residents = []
-        for visits, rows in groupby(everyone, itemgetter("visits")):
-            if not visits:
-                residents = list(rows)
-            elif residents:
-                yield from _links_in_cell(minhash, residents, rows)
-
-
-def _links_in_cell(
-    minhash: MinHash, residents: list[dict], visitors: Iterator[dict]
-) -> Iterator[tuple[int, int]]:
-    bits, groups = (np.array([row[name] for row in residents]) for name in ("bits", "group"))
-    shingles_of = cache(lambda place: shingle_set(residents[place]["text"], minhash.width))
-    for visitor in visitors:
-        resembles = minhash.may_link(np.array(visitor["bits"]), bits)
-        is_partner = resembles & (groups != visitor["group"])
-        if not is_partner.any():
-            continue
-        own, reached = shingle_set(visitor["text"], minhash.width), set()
-        for place, group in zip(np.flatnonzero(is_partner).tolist(), groups[is_partner].tolist()):
-            if group not in reached and minhash.links(own, shingles_of(place)):
-                reached.add(group)
-                yield visitor["group"], group
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for block in blocks(batches) for row in block.to_pylist())

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgermill.llm import near_duplicates, queries
+from ledgermill.llm import near_duplicates, near_links, queries
 from ledgermill.llm.minhash import MinHash
 from tests.brute_force import connected_groups
 from tests.llm.samples import documents, edited, in_order, odd_rows, prose
@@ -56,6 +56,31 @@ def test_groups_equal_brute_force_when_buckets_span_many_cells(spark, scratch):
     assert tuples(kept, "doc_id") == [row[:1] for row in expected if row[3]]
 
 
+@pytest.fixture
+def effort(monkeypatch):
+    """Fills with the numbers of visits and of links that a run needed after its hubs."""
+    counts, find_links = {}, near_links.links_between_groups
+
+    def counting(candidates, meetings, minhash):
+        links = find_links(candidates, meetings, minhash)
+        counts.update(visits=meetings.where("visits").count(), links=links.count())
+        return links
+
+    monkeypatch.setattr(near_links, "links_between_groups", counting)
+    return counts
+
+
+def test_a_second_edition_and_worn_copies_do_not_cost_their_pairs(spark, scratch, effort):
+    first = numbered("w", 0, 150)
+    second = f"{numbered('w', 0, 120)} {numbered('v', 0, 30)}"
+    rows = [(seed, edited(first, seed, 1)) for seed in range(200)]
+    rows += [(seed, edited(second, seed, 1)) for seed in range(200, 350)]
+    rows += [(seed, edited(first, seed, 7)) for seed in range(350, 750)]
+    groups = near_duplicates.group_near_copies(documents(spark, rows), scratch, cell_shingles=9000)
+    assert tuples(groups) == brute_force(rows)
+    assert effort["links"] < 50 and effort["visits"] < 400
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_from_low_bits_are_corrected_for_chance_agreement(spark, bits):
     minhash = MinHash(bits=bits)
