@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.text import literal
 from ledgermill.llm import (
     bpe,
     class_model,
@@ -10,10 +11,12 @@ from ledgermill.llm import (
     language,
     licenses,
     near_duplicates,
+    packing,
     quality,
     repeats,
     token_counts,
     top_k,
+    whitening,
 )
 from ledgermill.llm.selection import held_out
 from ledgermill.llm.tables import read_corpus_table
@@ -113,6 +116,34 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 32 leading whitened components, one per row, and how well they are whitened.
+
+    ``deviation`` grows with the square of the number of vectors, and is null beyond 64 bits.
+    """
+    embeddings = ready_for_python(read_corpus_table(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(embeddings, whitening.Grid(scale=64, offset=1_000_000))
+    whitened = whitening.whiten(embeddings, model)
+    figures = named(
+        component=F.col("pos") + 1,
+        n=F.lit(model.count).cast("bigint"),
+        deviation=F.col("deviation").try_cast("bigint"),
+        whitened=F.col("col"),
+        explained=F.get(literal(model.explained.tolist(), "array<double>"), "pos"),
+        identity_error=F.lit(whitening.identity_error(whitened)),
+    )
+    components = whitened.select("vec_id", "deviation", F.posexplode("whitened"))
+    return components.select("vec_id", *figures)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document, or piece of a long one, in sequences of 2,048 tokens."""
+    tokenizer = bpe.tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.cut_into_pieces(_documents(spark, data_dir), tokenizer)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digested, Scratch(spark))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ready_for_python(read_corpus_table(spark, data_dir, "documents"))
 
