@@ -1,5 +1,8 @@
 """Keyword classifiers. They take upper-cased text and match without word boundaries."""
 
+from itertools import groupby
+from operator import attrgetter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +32,12 @@ def category_of_rule(number: Column, settings: Settings) -> Column:
 
 def category(text: Column, settings: Settings) -> Column:
     """The first category with a keyword in the text; order of rules beats place in the text."""
-    first_rule = F.array_min(matching_rules(text, settings))
-    return F.coalesce(category_of_rule(first_rule, settings), F.lit(OTHER))
+    lists = groupby(settings.category_rules, attrgetter("category", "is_prefix"))
+    cases = (
+        (has_keyword(text, [rule.keyword for rule in rules], is_prefix), label)
+        for (label, is_prefix), rules in lists
+    )
+    return first_match(cases, OTHER)
 
 
 def is_recurring(text: Column, settings: Settings) -> Column:

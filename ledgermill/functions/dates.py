@@ -1,7 +1,7 @@
 """Statement dates and the calendar labels that reports group by."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ MONTH_NAMES = (
     "july", "august", "september", "october", "november", "december",
 )
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+SECONDS_PER_DAY = 86_400
 
 # A month's name in lower case: in full, as "sept", or by its first three letters.
 MONTH_PATTERN = "|".join((*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)))
@@ -20,26 +21,41 @@ MONTH_PATTERN = "|".join((*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAM
 # The date forms that statements use unless others are asked for.
 STANDARD_DATE_FORMATS = ("%d/%m/%Y", "%d-%m-%Y")
 
-# The strptime directives that name a part of a day: the text that each accepts, with one group,
-# and the Spark datetime pattern of that group.
+_WEEK = "(5[0-3]|[0-4]?[0-9])"
+_DAY_PATTERN = "|".join((*DAY_NAMES, *(name[:3] for name in DAY_NAMES)))
+
+# The strptime directives that help to name a day, and the text that each accepts, with one group.
 _DIRECTIVES = {
-    "%d": ("(3[01]|[12][0-9]|0?[1-9])", "d"),
-    "%j": ("([0-9]{1,3})", "D"),
-    "%m": ("(1[0-2]|0?[1-9])", "M"),
-    "%b": (f"(?=([A-Za-z]{{3}}))(?i:{MONTH_PATTERN})", "MMM"),
-    "%y": ("([0-9]{2})", "yy"),
-    "%Y": ("(?!0000)([0-9]{4})", "yyyy"),
+    "%d": "(3[01]|[12][0-9]|0?[1-9])",
+    "%j": "([0-9]{1,3})",
+    "%m": "(1[0-2]|0?[1-9])",
+    "%b": f"(?=([A-Za-z]{{3}}))(?i:{MONTH_PATTERN})",
+    "%y": "([0-9]{2})",
+    "%Y": "(?!0000)([0-9]{4})",
+    "%C": "([0-9]{1,2})",
+    "%g": "([0-9]{2})",
+    "%G": "([0-9]{4})",
+    "%U": _WEEK,
+    "%W": _WEEK,
+    "%V": _WEEK,
+    "%a": f"(?=([A-Za-z]{{3}}))(?i:{_DAY_PATTERN})",
+    "%w": "([0-6])",
+    "%u": "([1-7])",
+    "%s": "([0-9]{1,11})",
 }
+# Those that Spark's own parser can read, with its symbols.
+_SYMBOLS = {"%d": "d", "%j": "D", "%m": "M", "%b": "MMM", "%Y": "yyyy"}
+# Those that number weeks: each week 1 starts on the first such weekday after this day of December.
+_WEEK_STARTS = {"%U": ("Sunday", 31), "%W": ("Monday", 31), "%V": ("Monday", 28)}
 # Those whose text must be there but does not change the day.
 _PASSED_OVER = {
-    "%a": f"(?i:{'|'.join((*DAY_NAMES, *(name[:3] for name in DAY_NAMES)))})",
-    "%w": "[0-6]",
     "%H": "2[0-3]|[01]?[0-9]",
     "%I": "1[0-2]|0?[1-9]",
     "%M": "[0-5]?[0-9]",
     "%S": "60|[0-5]?[0-9]",
     "%p": "(?i:am|pm)",
     "%z": "Z|[+-][0-9]{2}:?[0-9]{2}",
+    "%Z": "[A-Za-z]+",
     "%%": "%",
     " ": r"\s*",
 }
@@ -49,11 +65,18 @@ _SHORTHANDS = {
     "%x": "%m/%d/%y", "%F": "%Y-%m-%d", "%R": "%H:%M", "%T": "%H:%M:%S", "%X": "%H:%M:%S",
     "%r": "%I:%M:%S %p", "%c": "%a %b %d %H:%M:%S %Y",
 }
+# Flags, widths and the modifiers E and O change nothing in the POSIX locale.
+_DIRECTIVE = re.compile("%[0+]?[0-9]*[EO]?(.)")
 _LAST_TWO_DIGIT_YEAR = 2068
+_YEAR_IF_NONE = 1970
 
 
 def parse_date(text: Column, formats: Sequence[str] = STANDARD_DATE_FORMATS) -> Column:
-    """The day that the text names in the first strptime format that fits, else null."""
+    """The day that the text names in the first strptime format that fits, else null.
+
+    A week number counts where no day of the month or year is given; without a weekday it names the
+    week's first day. A directive that POSIX does not have raises ``ValueError``.
+    """
     return F.coalesce(*(_parse_as(text, date_format) for date_format in formats))
 
 
@@ -99,23 +122,67 @@ def month_name(number: Column) -> Column:
 
 
 def _parse_as(text: Column, date_format: str) -> Column:
-    """Match the whole format, then hand only the parts of the day to Spark's parser."""
-    spelled_out = re.sub("%.", lambda found: _SHORTHANDS.get(found[0], found[0]), date_format)
-    shape, symbols = "", []
+    """Match the whole format, then work out the day from the parts that name it."""
+    shape, groups = _shape_of(date_format)
+    whole, fits = rf"\A{shape}\z", matches_wholly(text, shape)
+    if "%Y" in groups and groups.keys() <= _SYMBOLS.keys():
+        # The usual formats have their parts taken out in a single further match.
+        listed = F.regexp_replace(text, whole, " ".join(f"${own}" for own in groups.values()))
+        return F.try_to_date(F.when(fits, listed), " ".join(map(_SYMBOLS.get, groups)))
+    parts = {directive: F.regexp_extract(text, whole, own) for directive, own in groups.items()}
+    return F.when(fits, _day_of(parts))
+
+
+def _shape_of(date_format: str) -> tuple[str, dict[str, int]]:
+    """A regular expression for the format, and the number of each directive's group in it."""
+    plain = _DIRECTIVE.sub(r"%\1", date_format)
+    spelled_out = re.sub("%.", lambda found: _SHORTHANDS.get(found[0], found[0]), plain)
+    shape, directives = "", []
     for piece in re.findall(r"%.?|[^%]", spelled_out):
         if piece in _DIRECTIVES:
-            accepted, symbol = _DIRECTIVES[piece]
-            shape += accepted
-            symbols.append(symbol)
+            shape += _DIRECTIVES[piece]
+            directives.append(piece)
         elif piece in _PASSED_OVER:
             shape += f"(?:{_PASSED_OVER[piece]})"
         elif piece.startswith("%"):
             raise ValueError(f"Unsupported directive {piece!r} in date format {date_format!r}")
         else:
             shape += re.escape(piece)
-    groups = " ".join(f"${number + 1}" for number in range(len(symbols)))
-    parts = F.when(matches_wholly(text, shape), F.regexp_replace(text, rf"\A{shape}\z", groups))
-    day = F.try_to_date(parts, " ".join(symbols))
-    if "yy" in symbols:
-        return F.when(F.year(day) > _LAST_TWO_DIGIT_YEAR, F.add_months(day, -1200)).otherwise(day)
-    return day
+    return shape, {directive: number for number, directive in enumerate(directives, start=1)}
+
+
+def _day_of(parts: Mapping[str, Column]) -> Column:
+    if "%s" in parts:
+        return F.date_from_unix_date((parts["%s"].try_cast("bigint") / SECONDS_PER_DAY).cast("int"))
+    year = F.nullifzero(_year_of(parts))
+    weeks = [directive for directive in _WEEK_STARTS if directive in parts]
+    if weeks and not parts.keys() & {"%d", "%j"}:
+        return _day_in_week(year, weeks[0], parts)
+    within = [directive for directive in ("%m", "%b", "%d", "%j") if directive in parts]
+    written = F.concat_ws(" ", F.format_string("%04d", year), *map(parts.get, within))
+    return F.try_to_date(written, " ".join(map(_SYMBOLS.get, ["%Y", *within])))
+
+
+def _year_of(parts: Mapping[str, Column]) -> Column:
+    numbers = {directive: part.try_cast("int") for directive, part in parts.items()}
+    if (in_full := numbers.get("%Y", numbers.get("%G"))) is not None:
+        return in_full
+    short = numbers.get("%y", numbers.get("%g"))
+    if "%C" in numbers:
+        return numbers["%C"] * 100 + (0 if short is None else short)
+    if short is None:
+        return F.lit(_YEAR_IF_NONE)
+    return _LAST_TWO_DIGIT_YEAR - F.pmod(_LAST_TWO_DIGIT_YEAR - short, F.lit(100))
+
+
+def _day_in_week(year: Column, directive: str, parts: Mapping[str, Column]) -> Column:
+    """Null if the year has no such day, as in most weeks 0 and 53."""
+    (first_weekday, december_day), week = _WEEK_STARTS[directive], parts[directive].try_cast("int")
+    start_no = DAY_NAMES.index(first_weekday) + 1
+    if "%a" in parts:
+        weekday = F.array_position(literal([own[:3] for own in DAY_NAMES]), F.initcap(parts["%a"]))
+    else:
+        weekday = parts.get("%w", parts.get("%u", F.lit(start_no)))
+    week_one = F.next_day(F.make_date(year - 1, F.lit(12), F.lit(december_day)), first_weekday)
+    day = F.date_add(week_one, 7 * (week - 1) + F.pmod(weekday.try_cast("int") - start_no, 7))
+    return F.when(F.weekofyear(day) == week if directive == "%V" else F.year(day) == year, day)

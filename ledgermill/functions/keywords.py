@@ -1,9 +1,10 @@
 """Matching configured keyword lists of any length.
 
-A list becomes one regular expression in the shape of a prefix tree. So the plan has the same few
-expressions however many keywords there are, and a text is read once whatever their number.
+Keywords become regular expressions in the shape of a prefix tree. So the plan has only a few
+expressions however many keywords there are, and a text is read a few times whatever their number.
 """
 
+import math
 import os.path
 import re
 import zlib
@@ -16,10 +17,23 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.text import literal
 
+_TREES = 8
 
-def has_keyword(text: Column, keywords: Collection[str]) -> Column:
-    """Whether the text contains one of the keywords as plain text."""
-    return text.rlike(_prefix_tree(keywords)) if keywords else F.lit(False)
+
+def has_keyword(text: Column, keywords: Collection[str], at_start: bool = False) -> Column:
+    """Whether the text contains one of the keywords as plain text, or starts with one.
+
+    The sorted keywords are cut into a few trees. The stem of each is sought as plain bytes, which
+    is far cheaper than a pattern, and settles the matter where it is a keyword itself.
+    """
+    ordered, found = sorted(keywords), F.lit(False)
+    has, anchor = (text.startswith, r"\A") if at_start else (text.contains, "")
+    size = max(1, math.ceil(len(ordered) / _TREES))
+    for start in range(0, len(ordered), size):
+        own = ordered[start : start + size]
+        stem = os.path.commonprefix(own)
+        found |= has(stem) if stem == own[0] else has(stem) & text.rlike(anchor + _prefix_tree(own))
+    return found
 
 
 def found_keywords(text: Column, keywords: Mapping[int, str], at_start: bool = False) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.functions import classify, dates, file_names, money, text
-from ledgermill.functions.keywords import found_keywords
+from ledgermill.functions.keywords import found_keywords, has_keyword
 from ledgermill.operators.enrich import enrich
 from ledgermill.operators.headers import normalize_header
 from ledgermill.rules import Settings
@@ -98,6 +98,29 @@ def test_dates_in_other_formats(check):
         dates.parse_date(F.lit(""), ["%d %Q"])
 
 
+@pytest.mark.parametrize(
+    "date_format, days",
+    [
+        ("%d/%m/%C%y", {"01/04/2025": "2025-04-01", "1/4/1999": "1999-04-01", "1/4/0000": None}),
+        ("%y %C %j", {"70 20 060": "2070-03-01", "70 20 366": None}),
+        ("%Od/%Om/%EY", {"29/02/2024": "2024-02-29", "29/02/2025": None}),
+        ("%Ex", {"04/01/68": "2068-04-01", "04/01/69": "1969-04-01"}),
+        ("%+4Y-%02m-%Oe %Z", {"2025-04-1 IST": "2025-04-01"}),
+        # 2025 began on a Wednesday, so its week 1 began on Sunday the 5th or Monday the 6th.
+        ("%Y %U %w", {"2025 0 3": "2025-01-01", "2025 01 0": "2025-01-05", "2025 00 2": None}),
+        ("%Y %W %a", {"2025 00 sun": "2025-01-05", "2025 52 Wednesday": "2025-12-31"}),
+        ("%C%y/%OW/%u", {"2025/13/2": "2025-04-01", "2025/52/4": None, "2025/54/1": None}),
+        ("%Y week %W", {"2025 week 1": "2025-01-06"}),
+        ("%G-W%V-%u", {"2025-W01-1": "2024-12-30", "2020-W53-7": "2021-01-03", "2025-W53-1": None}),
+        ("%F, week %U", {"2025-04-01, week 40": "2025-04-01"}),
+        ("%s", {"1743551999": "2025-04-01"}),
+    ],
+)
+def test_centuries_weeks_and_modified_directives(check, date_format, days):
+    expected = {given: day and date.fromisoformat(day) for given, day in days.items()}
+    check(lambda given: dates.parse_date(given, [date_format]), expected | {"x": None, None: None})
+
+
 @pytest.mark.parametrize("at_start", [False, True])
 def test_all_keywords_are_found_even_where_they_overlap(check, at_start):
     listed = dict(enumerate(filter(None, (word[:3] for word in random_texts("ab.\\😀 ", 40)))))
@@ -111,6 +134,17 @@ def test_all_keywords_are_found_even_where_they_overlap(check, at_start):
     )
 
 
+@pytest.mark.parametrize("count", [0, 3, 200])
+@pytest.mark.parametrize("at_start", [False, True])
+def test_any_keyword_is_found_in_lists_of_any_length(check, at_start, count):
+    listed = [word[:5] for word in random_texts("ab.\\😀 ", count) if len(word) > 2]
+    found = str.startswith if at_start else str.__contains__
+    check(
+        lambda given: has_keyword(given, listed, at_start),
+        {own: any(found(own, keyword) for keyword in listed) for own in random_texts("ab.\\😀 ")},
+    )
+
+
 def test_header_cells(check):
     check(
         normalize_header,
