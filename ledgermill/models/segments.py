@@ -5,76 +5,94 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill.functions.money import ratio, total
-from ledgermill.functions.text import literal
-from ledgermill.relational import named
-from ledgermill.rules import OTHER
+from ledgermill.keys import ACCOUNT, WHOLE_BOOK
+from ledgermill.relational import named, record, splittable_join, top_per_group
 from ledgermill.sources.scratch import Scratch
 
+# Squares of shares add up exactly in this type, so equal sums cancel.
+_SQUARE = "decimal(28,26)"
+
 
 class Segmentation(NamedTuple):
-    """Each account's segment and distance from its centre; each segment's size and mean profile."""
+    """Each account's segment and distance from its centre; each segment's size and mean shares."""
 
     accounts: DataFrame
     segments: DataFrame
 
 
 def segment_accounts(
-    ledger: DataFrame, scratch: Scratch, count: int = 5, starts: int = 4, max_categories: int = 1000
+    ledger: DataFrame, scratch: Scratch, count: int = 5, starts: int = 4, dimensions: int = 1 << 16
 ) -> Segmentation:
     """Put the accounts that spend anything into at most ``count`` segments.
 
-    An account's profile is each category's fraction of its positive debits. K-means runs from
-    several seeded starts, and the tightest result is kept. A profile has a place for each of the
-    ``max_categories`` with the most spending; any further labels share that of ``OTHER``.
+    An account's profile is each category's fraction of its positive debits, kept as one row per
+    category. K-means runs on sparse vectors from several seeded starts, and the tightest result is
+    kept. With more categories than ``dimensions``, the smallest are hashed onto those for the
+    clustering alone; means and distances are always those of the true profiles.
     """
-    debits = ledger.where("debit > 0")
-    spending = debits.groupBy("category").agg(F.sum("debit").alias("spent"))
-    labels = spending.orderBy(F.desc("spent"), "category").take(max_categories + 1)
-    categories = sorted(
-        {row.category if place < max_categories else OTHER for place, row in enumerate(labels)}
-    )
-    placed = F.when(F.col("category").isin(categories), F.col("category")).otherwise(OTHER)
-    profiles = scratch.stage(_profiles(debits.withColumn("category", placed), categories))
-    members = _cluster(profiles, count, starts) if categories else _one_segment(profiles)
-
-    centre = F.array(*(F.avg(F.get("profile", index)) for index in range(len(categories))))
-    figures = named(account_count=F.count("*"), centre=centre.cast("array<double>"))
-    segments = scratch.stage(members.groupBy("segment_no").agg(*figures))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    # There are at most ``count`` segments, so they are safe to broadcast.
-    accounts = members.join(F.broadcast(segments), "segment_no").select(
-        "account_id", "total_spent", "segment_no", distance.alias("centre_distance")
+    shares = scratch.stage(_shares(ledger.where("debit > 0")))
+    points = scratch.stage(_points(shares, dimensions))
+    members = scratch.stage(_cluster(points, count, starts).select(*ACCOUNT, "segment_no"))
+
+    # There are at most ``count`` segments, so figures per segment are safe to broadcast.
+    sizes = F.broadcast(members.groupBy("segment_no").agg(F.count("*").alias("account_count")))
+    placed, key = shares.join(members, list(ACCOUNT)), ["segment_no", "category"]
+    mean = (F.sum("share") / F.col("account_count")).alias("mean_share")
+    centres = scratch.stage(placed.join(sizes, key[0]).groupBy(*key, "account_count").agg(mean))
+
+    square = F.pow("mean_share", 2).cast(_SQUARE)
+    norms = F.broadcast(centres.groupBy("segment_no").agg(F.sum(square).alias("norm")))
+    sums = named(own=F.sum(F.expr("pow(share - mean_share, 2)")), covered=F.sum(square))
+    accounts = (
+        splittable_join(placed, centres, key)
+        .groupBy(*ACCOUNT, "total_spent", "segment_no")
+        .agg(*sums)
+        .join(norms, "segment_no")
+        .withColumn("centre_distance", F.expr("sqrt(own + (norm - covered))"))
     )
-    mean_profile = F.map_from_arrays(literal(categories), "centre")
-    return Segmentation(accounts, segments.withColumn("mean_profile", mean_profile).drop("centre"))
+    columns = (*ACCOUNT, "total_spent", "segment_no", "centre_distance")
+    return Segmentation(accounts.select(*columns), centres)
 
 
-def _profiles(debits: DataFrame, categories: list[str]) -> DataFrame:
-    spent = F.map_from_entries(F.collect_list(F.struct("category", "spent")))
-    accounts = (
-        debits.groupBy("account_id", "category")
-        .agg(F.sum("debit").alias("spent"))
-        .groupBy("account_id")
-        .agg(*named(total_spent=total("spent"), spent=spent))
-    )
+def _shares(debits: DataFrame) -> DataFrame:
+    spent = debits.groupBy(*ACCOUNT, "category").agg(F.sum("debit").alias("spent"))
+    totals = spent.groupBy(*ACCOUNT).agg(total("spent").alias("total_spent"))
     # Whole cents are exact as doubles, so equal fractions give identical profiles.
-    by_name, all_cents = F.col("spent"), F.col("total_spent") * 100
-    profile = F.transform(
-        literal(categories), lambda name: ratio(F.zeroifnull(by_name[name]) * 100, all_cents)
+    share = ratio(F.col("spent") * 100, F.col("total_spent") * 100)
+    return spent.join(totals, list(ACCOUNT)).withColumn("share", share)
+
+
+def _points(shares: DataFrame, dimensions: int) -> DataFrame:
+    weights = shares.groupBy("category").agg(F.sum("spent").alias("weight"))
+    size = max(1, min(weights.count(), dimensions))
+    ranks = top_per_group(weights, WHOLE_BOOK, [F.desc("weight"), "category"], size)
+    place = F.coalesce(F.col("rank_no") - 1, F.pmod(F.hash("category"), size)).alias("place")
+    entries = F.sort_array(F.collect_list(F.struct("place", "share"))).alias("entries")
+    profiles = (
+        splittable_join(shares, ranks, ["category"], "left")
+        .groupBy(*ACCOUNT, place)
+        .agg(F.sum("share").alias("share"))
+        .groupBy(*ACCOUNT)
+        .agg(entries)
     )
-    return accounts.select("account_id", "total_spent", profile.alias("profile"))
+    # JSON is the one way to build a sparse vector without a Python worker.
+    places, values = F.col("entries.place"), F.col("entries.share")
+    sparse = record(type=0, size=size, indices=places, values=values)
+    holder = F.from_json(F.to_json(record(own=sparse)), StructType().add("own", VectorUDT()))
+    return profiles.select(*ACCOUNT, holder["own"].alias("features"))
 
 
-def _cluster(profiles: DataFrame, count: int, starts: int) -> DataFrame:
-    points = profiles.withColumn("features", array_to_vector("profile"))
+def _cluster(points: DataFrame, count: int, starts: int) -> DataFrame:
+    if points.isEmpty():
+        return points.withColumn("segment_no", F.lit(0))
 
-    @inheritable_thread_target(profiles.sparkSession)
+    @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment_no")
         return k_means.fit(points)
@@ -82,7 +100,3 @@ def _cluster(profiles: DataFrame, count: int, starts: int) -> DataFrame:
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points)
-
-
-def _one_segment(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("segment_no", F.lit(0))

@@ -126,4 +126,18 @@ def test_equal_profiles_share_a_segment(spark, scratch):
     rows = [entry(n, debit=n, account_id=n) for n in (1, 2, 3)]
     found = segments.segment_accounts(frame(spark, "ledger_entries", rows), scratch)
     assert tuples(found.accounts, "segment_no", "centre_distance") == [(0, 0)] * 3
-    assert tuples(found.segments) == [(0, 3, {"OTHER": 1})]
+    assert tuples(found.segments) == [(0, "OTHER", 3, 1)]
+
+
+@pytest.mark.parametrize("dimensions", [2, 1 << 16])
+def test_distances_are_true_however_many_categories_there_are(spark, scratch, dimensions):
+    rows = [entry(n, debit=1 + n % 5, account_id=n % 12, category=f"C{n}") for n in range(1100)]
+    ledger = frame(spark, "ledger_entries", rows)
+    found = segments.segment_accounts(ledger, scratch, starts=1, dimensions=dimensions)
+    result = pd.DataFrame(rows_of(found.accounts)).set_index("account_id").sort_index()
+    debits = pd.DataFrame(rows).astype({"debit": float})
+    sums = debits.pivot_table("debit", "account_id", "category", "sum", 0)
+    profiles = sums.div(sums.sum(axis=1), axis=0)
+    apart = profiles - profiles.groupby(result.segment_no).transform("mean")
+    assert list(result.centre_distance) == pytest.approx(np.linalg.norm(apart, axis=1), abs=1e-9)
+    assert found.segments.count() == 1100
