@@ -21,12 +21,13 @@ from ledgermill.plans import (
     maintenance,
     outputs,
     searches,
+    sync,
     totals,
     workflow,
 )
 from ledgermill.queries.catalog import all_queries
 from ledgermill.relational import stack
-from ledgermill.rules import IngestRules, MailRoute, Settings
+from ledgermill.rules import IngestRules, Settings
 from ledgermill.session import build_session
 from ledgermill.sources import config
 from ledgermill.sources.drop_folders import DropFolders
@@ -82,7 +83,7 @@ class Run:
         return DropFolders(root, self.options.account)
 
     @cached_property
-    def routes(self) -> list[MailRoute]:
+    def routes(self) -> DataFrame:
         """The mail routes of the bank chosen with ``--bank``."""
         return config.load_routes(self.spark, self.options.data, self.options.bank)
 
@@ -120,7 +121,7 @@ def unlock(run: Run) -> None:
 
 
 def ingest_statements(run: Run) -> None:
-    """Turn statements into enriched transactions."""
+    """Turn statements into enriched transactions; from folders, take in what is new or changed."""
     source, reading = run.options.source, (run.rules, run.warehouse, run.file_format)
     if source == "cells":
         counts = ingest.ingest_cell_rows(run.table("raw_rows"), run.rules, run.warehouse)
@@ -130,7 +131,7 @@ def ingest_statements(run: Run) -> None:
         statements = files.statements_in(run.table("statement_files"), files.UNLOCKED)
         counts = ingest.ingest_files(statements, *reading)
     else:
-        counts = folder_workflow.ingest_folders(run.folders(source), *reading)
+        counts = sync.sync_folders(run.folders(source), *reading, run.options.reread)
     print(counts)
 
 
@@ -175,6 +176,9 @@ def answer(run: Run) -> None:
     if kind == "questions":
         asked = run.table("expense_questions")
         searches.answer_questions(asked, ledger, run.settings, run.warehouse, run.options.today)
+    elif kind == "breakdown":
+        saved = run.table("search_requests")
+        searches.break_down_requests(saved, ledger, run.settings, run.warehouse)
     else:
         searches.answer_requests(run.table("search_requests"), kind, ledger, run.warehouse)
 
@@ -184,7 +188,8 @@ def search(run: Run) -> None:
     fields = {"question_id": "bigint", "account_id": "bigint", **criteria.CRITERIA}
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     wanted = run.spark.read.json(run.options.file, schema, mode="FAILFAST")
-    searches.run_searches(wanted, run.ledger(), run.settings, run.warehouse).show(_SHOWN_ROWS)
+    job = searches.total_searches if run.options.totals else searches.run_searches
+    job(wanted, run.ledger(), run.settings, run.warehouse).show(_SHOWN_ROWS)
 
 
 def export(run: Run) -> None:
@@ -237,7 +242,13 @@ def _new_lines(run: Run) -> DataFrame:
     return maintenance.prepare_lines(run.table("raw_rows"), run.rules, run.scratch)
 
 
+def _bring_up_to_date(run: Run) -> None:
+    edits = run.table("category_edits")
+    print(maintenance.bring_up_to_date(_new_lines(run), edits, run.settings, run.warehouse))
+
+
 _MAINTENANCE = {
+    "all": _bring_up_to_date,
     "import": lambda run: maintenance.import_entries(run.table("ledger_entries"), run.warehouse),
     "post": lambda run: maintenance.append_lines(
         ingest.read_as_ledger(run.warehouse, run.settings), run.warehouse
@@ -289,6 +300,8 @@ _OPTIONS = {
     "--account": {"type": int, "help": "the folders are plain ones with this account's files"},
     "--locked": {"metavar": "FOLDER", "help": "where the files lie as they were downloaded"},
     "--unlocked": {"metavar": "FOLDER", "help": "where to save the renamed, open files"},
+    "--reread": {"action": "store_true", "help": "also open files of unchanged size and time"},
+    "--totals": {"action": "store_true", "help": "total each search by its group_field"},
     "--whole-book": {"action": "store_true", "help": "take all accounts as one"},
     "--layouts": {"metavar": "FILE", "help": "JSON layouts by bank, in place of bank_layouts"},
     "--ledger": {"choices": ("input", "ingested", "maintained"), "default": "input"},
@@ -299,7 +312,7 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder with one folder of Parquet files per table"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'"},
     "--max-batch-bytes": {"type": int, "help": "the most input for one micro-batch"},
-    "kind": {"choices": (requests.FIND, requests.AGGREGATE, "questions")},
+    "kind": {"choices": (requests.FIND, requests.AGGREGATE, "breakdown", "questions")},
     "input": {"choices": ("attachments", "cells")},
     "file": {"help": "the searches"},
     "task": {"choices": _MAINTENANCE},
@@ -314,12 +327,12 @@ _READING = ("--pdf", "--layouts", "--keep-broken-atm")
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "download": (download, ["--bank", "--only-pdfs", "--locked", "--account"]),
     "unlock": (unlock, ["--pdf", "--locked", "--unlocked", "--account"]),
-    "ingest": (ingest_statements, ["--source", "--account", *_READING]),
+    "ingest": (ingest_statements, ["--source", "--account", "--reread", *_READING]),
     "run": (mail_to_ledger, ["--bank", *_READING]),
     "failures": (failures, []),
     "inspect": (inspect_input, ["input", *_READING]),
     "report": (report, ["--ledger", "--from", "--to", "--run-time", "--whole-book"]),
-    "search": (search, ["file", "--ledger"]),
+    "search": (search, ["file", "--ledger", "--totals"]),
     "answer": (answer, ["kind", "--ledger", "--today"]),
     "export": (export, ["--ledger"]),
     "maintain": (maintain, ["task", *_READING]),

@@ -19,7 +19,7 @@ _NUMBER_WORDS = (
 _COUNT = f"(?:{'|'.join(_NUMBER_WORDS)}|[1-9][0-9]{{0,2}})"
 _DAY = r"\b[0-9]{1,2}(?:st|nd|rd|th)?\b"
 _MONTH = rf"\b(?:{dates.MONTH_PATTERN})\b"
-_YEAR = "(?:(?:19|20)[0-9]{2}|(?:last|this) year)"
+_YEAR = "(?:(?!0000)[0-9]{4}|(?:last|this) year)"
 # A day, a month or a year.
 _MENTION = f"(?:(?:{_DAY} {_MONTH}|{_MONTH}(?: {_DAY})?)(?:,? {_YEAR})?|{_YEAR})"
 _TWO_DAYS = f"(?:{_MONTH} {_DAY} (?:and|to) {_DAY}|{_DAY} (?:and|to) {_DAY} {_MONTH})"
@@ -32,7 +32,7 @@ PERIOD = "|".join(
         f"(?:(?:in|during|for|over) )?the {_COUNT} months to {_MENTION}",
         f"(?:since the end of|since|back through|after|before|up to|until) {_MENTION}",
         f"(?:(?:in|during|for|of|on|from|between) )?(?:{_TWO_DAYS}(?:,? {_YEAR})?"
-        f"|{_MENTION}(?: (?:to|until) {_MENTION}|(?: and {_MENTION}){{0,30}}))",
+        f"|{_MENTION}(?: (?:to|until) {_MENTION}|(?: and {_MENTION})*+))",
     )
 )
 
@@ -85,7 +85,7 @@ def _span(parts: Column, today: Column) -> Column:
     last_year = F.coalesce(closing.year, opening.year + wraps, F.year(today) - not_begun)
     year = F.coalesce(parts.year, F.when(parts == closing, last_year), last_year - wraps)
 
-    first = F.concat_ws("-", year, parts.month, parts.day).try_cast("date")
+    first = F.concat_ws("-", F.lpad(year, 4, "0"), parts.month, parts.day).try_cast("date")
     last = F.last_day(F.add_months(first, F.when(parts.month.isNull(), 11).otherwise(0)))
     return record(first=first, last=F.when(parts.day.isNull(), last).otherwise(first))
 

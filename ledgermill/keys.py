@@ -1,10 +1,12 @@
-"""The columns that identify an account, a statement and a line of a statement."""
+"""The columns that identify an account, a statement, a line, and a MIME message's content."""
 
 ACCOUNT = ("account_id",)
 STATEMENT = (*ACCOUNT, "document_id")
 STATEMENT_FILE = (*STATEMENT, "file_id", "content_sha256")
 POSITION = ("page_no", "table_no", "row_no")
 LINE = (*STATEMENT, *POSITION)
+MESSAGE = (*ACCOUNT, "message_id")
+BODY = (*MESSAGE, "attachment_id")
 
 # Pass as ``by`` to an analytic to treat all accounts as one book.
 WHOLE_BOOK = ()

@@ -3,44 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import dates
 from ledgermill.functions.money import TOTAL, ratio, total
-from ledgermill.functions.text import first_match, literal, or_empty
+from ledgermill.functions.text import literal
 from ledgermill.operators.questions import MONTHLY_AVERAGE
-from ledgermill.relational import named, side_by_side, top_per_group
+from ledgermill.relational import named, splittable_join, stack
 
 CURRENCY = "₹"
-SPOKEN_GROUPS = 24
 
 _VERBS = {"debit": "spent", "credit": "received", "turnover": "moved"}
 
 
-def group_totals(found: DataFrame) -> DataFrame:
-    """Count and total of each question's rows, for each value of its ``group_field``."""
-    values = {
-        "category": F.col("category"),
-        "month_year": dates.month_label("txn_date"),
-        "day_of_week": dates.day_name("txn_date"),
-        "recipient_name": or_empty(F.col("recipient_name")),
-    }
-    group = first_match(((F.col("group_field") == name, values[name]) for name in values), "all")
-    figures = named(transaction_count=F.count("*"), total_amount=total("amount"))
-    return found.groupBy("question_id", group.alias("group_value")).agg(*figures)
-
-
 def answer(interpreted: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per question: how it was read, its ``status``, its figures and the ``answer``.
+    """How each question was read, its ``status``, its figures and the ``answer``.
 
-    The sentence names the largest of the ``group_totals``, and says how many more there are.
+    A question has a row for each of its ``groups``, however many, and one without a group if it has
+    none. All its rows have its whole count and total; ``group_answer`` words the row's own part.
     """
-    figures = named(
-        transaction_count=F.sum("transaction_count"),
-        total_amount=total("total_amount"),
-        group_count=F.count("*"),
-    )
-    key, order = ["question_id"], [F.desc("total_amount"), "group_value"]
-    parts = F.sort_array(F.collect_list(F.struct("rank_no", "group_value", "total_amount")))
-    spoken = top_per_group(groups, key, order, SPOKEN_GROUPS).groupBy(key).agg(parts.alias("parts"))
+    key, count, amount = ["question_id"], F.col("transaction_count"), F.col("total_amount")
+    figures = named(transaction_count=F.sum(count), total_amount=total(amount))
+    sums = groups.groupBy(key).agg(*figures)
     status = (
         F.when(F.isnotnull("doubt"), "not_understood")
         .when(F.isnull("transaction_count"), "no_match")
@@ -54,9 +35,17 @@ def answer(interpreted: DataFrame, groups: DataFrame) -> DataFrame:
         total_amount=F.coalesce("total_amount", nothing).cast(TOTAL),
         answer=F.coalesce("doubt", _sentence()),
     )
-    summed = side_by_side(key, groups.groupBy(key).agg(*figures), spoken)
     reading = ("account_id", "question", "purpose", "measure_name", "group_field")
-    return interpreted.join(summed, key, "left").select(*key, *reading, *outcome)
+    answered = interpreted.join(sums, key, "left").select(*key, *reading, *outcome)
+
+    name = F.when(F.col("group_value") != "", F.col("group_value")).otherwise("unnamed")
+    part = named(
+        group_count=count,
+        group_amount=amount,
+        group_answer=_said(name, ": ", _money(amount), " in ", _transactions(count)),
+    )
+    parts = splittable_join(groups.select(*key, "group_value", *part), answered, key)
+    return stack(answered.where("status != 'answered'"), parts)
 
 
 def _sentence() -> Column:
@@ -70,19 +59,9 @@ def _sentence() -> Column:
     mean = F.when(
         F.col("purpose") == MONTHLY_AVERAGE, _said(_money(ratio(amount, months)), " a month")
     ).otherwise(_said(_money(ratio(amount, count)), " each"))
-    parts = F.transform("parts", lambda own: _said(own.group_value, " ", _money(own.total_amount)))
-    unspoken = _said("; and ", F.nullifzero(F.col("group_count") - F.size("parts")), " more")
-    breakdown = _said(" Largest first: ", F.array_join(parts, "; "), or_empty(unspoken), ".")
-    found = F.format_string(
-        "You %s %s in %d %s%s, %s on average.%s",
-        literal(_VERBS, "map<string,string>")[F.col("measure_name")],
-        _money(amount),
-        count,
-        F.when(count == 1, "transaction").otherwise("transactions"),
-        _conditions(),
-        mean,
-        F.when(F.isnotnull("group_field"), breakdown).otherwise(""),
-    )
+    verb = literal(_VERBS, "map<string,string>")[F.col("measure_name")]
+    figures = (verb, _money(amount), _transactions(count), _conditions(), mean)
+    found = F.format_string("You %s %s in %s%s, %s on average.", *figures)
     return F.when(count > 0, found).otherwise(_said("No transactions found", _conditions(), "."))
 
 
@@ -102,9 +81,14 @@ def _conditions() -> Column:
         _said(" paid to ", F.col("recipient_name")),
         _said(" of ", in_words("amount_range"), " amounts"),
         _said(" of ", _money(F.col("min_amount")), " or more"),
+        _said(" of ", _money(F.col("max_amount")), " or less"),
+        _said(" to a ", in_words("send_to")),
+        _said(" on a ", F.col("day_of_week")),
         F.when(F.col("is_weekend"), " on weekends").when(~F.col("is_weekend"), " on weekdays"),
         F.array_join(F.transform("spans", days), " and"),
         F.when(F.col("is_recurring"), " (recurring only)"),
+        F.when(~F.col("is_recurring"), " (not recurring)"),
+        F.when(F.col("is_debit"), " (debits only)"),
         F.when(F.col("is_credit"), " (credits only)"),
         _said(" (the ", F.col("row_limit"), " ", F.col("sort_order"), ")"),
     )
@@ -115,5 +99,9 @@ def _said(*parts: Column | str) -> Column:
     return F.concat(*(F.lit(part).cast("string") for part in parts))
 
 
+def _transactions(count: Column) -> Column:
+    return _said(count, F.when(count == 1, " transaction").otherwise(" transactions"))
+
+
 def _money(amount: Column) -> Column:
     return _said(CURRENCY, F.format_number(amount, 2))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from ledgermill.functions import classify
 from ledgermill.functions.money import total
 from ledgermill.functions.text import first_match, strip
-from ledgermill.keys import LINE
-from ledgermill.relational import first_per_key, named, splittable_join
+from ledgermill.keys import LINE, STATEMENT
+from ledgermill.relational import first_per_key, named, prefilter, splittable_join, stack
 from ledgermill.rules import CATEGORIES, OTHER, Settings
 
+# Why an edit is set aside; the last is also why a row left the ledger.
+UNKNOWN_LABEL, UNKNOWN_ROW, REPLACED = "unknown_label", "unknown_transaction", "replaced_line"
+
 
 def original_lines(ledger: DataFrame) -> DataFrame:
     """The first stored copy of each statement line. Equal charges at different positions stay."""
@@ -39,11 +42,37 @@ def check_edits(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     # Narrowing the ledger first lets a small batch of edits be broadcast against it.
     edited = ledger.join(edits.select("txn_id").distinct(), "txn_id", "left_semi")
     known = edited.select("txn_id", F.lit(True).alias("is_known"))
-    reasons = ((F.isnull("label"), "unknown_label"), (F.isnull("is_known"), "unknown_transaction"))
+    reasons = ((F.isnull("label"), UNKNOWN_LABEL), (F.isnull("is_known"), UNKNOWN_ROW))
     checked = splittable_join(label_edits(edits), known, ["txn_id"], "left")
     return checked.withColumn("reason", first_match(reasons)).drop("is_known")
 
 
+def route_edits(
+    labelled: DataFrame, ledger: DataFrame, removed: DataFrame, reissued: DataFrame
+) -> DataFrame:
+    """Add the ``target_id`` of the row that each edit now concerns, or a ``reason`` against it.
+
+    The edit of a ``removed`` copy goes to the copy that stays. That of a line which was replaced,
+    or whose statement is among the ``reissued`` ones, has nothing left to correct.
+    """
+    rows = stack(ledger.select("txn_id", *STATEMENT), removed)
+    replaced = removed.where(F.col("reason") == REPLACED)
+    fates = (
+        prefilter(rows, labelled, ["txn_id"])
+        .groupBy("txn_id", *STATEMENT)
+        .agg(F.coalesce(F.max("kept_txn_id"), "txn_id").alias("target_id"))
+        .join(replaced.selectExpr("txn_id AS target_id", "true AS is_gone"), "target_id", "left")
+    )
+    fates = splittable_join(fates, reissued.withColumn("is_new", F.lit(True)), STATEMENT, "left")
+    reasons = (
+        (F.isnull("label"), UNKNOWN_LABEL),
+        (F.isnull("target_id"), UNKNOWN_ROW),
+        (F.col("is_gone") | F.col("is_new"), REPLACED),
+    )
+    routed = splittable_join(labelled, fates, ["txn_id"], "left")
+    return routed.select(*labelled.columns, "target_id", first_match(reasons).alias("reason"))
+
+
 def winning_edits(valid_edits: DataFrame) -> DataFrame:
     """The latest edit of each ledger row; the higher ``edit_id`` wins at equal times."""
     latest = F.max(F.struct("edited_at", "edit_id", "label"))

@@ -1,127 +1,154 @@
-"""Searches on any field of the transaction record, each with its own order and limit.
+"""Searches on any field of the transaction record.
 
-A search is a row of data with a ``question_id``, an ``account_id`` and any of the ``CRITERIA``. One
-that is null or left out does not narrow the search. All searches are answered by one join.
+A search is a row of data with its own ``question_id``, an ``account_id`` and any of the
+``CRITERIA``. One that is null or left out does not narrow the search.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import classify, dates
-from ledgermill.functions.money import TOTAL, size_band, turnover
-from ledgermill.functions.text import first_match
-from ledgermill.keys import ACCOUNT
-from ledgermill.operators import enrich
-from ledgermill.operators.pairing import day_number, pair_with_rows
-from ledgermill.relational import named, prefilter, rank_in_blocks, record
-from ledgermill.rules import Settings
+from ledgermill.functions.money import TOTAL, turnover
+from ledgermill.functions.text import first_match, literal, matches_wholly
+from ledgermill.operators.pairing import LAST_DAY, Zones, day_number, pair_with_rows
+from ledgermill.operators.records import ALL, FIELDS
+from ledgermill.operators.search import DATE_BOUND
+from ledgermill.relational import named, record
 
+_BOUNDED = ("amount", "debit", "credit", "balance")
+CONDITIONS = {
+    # Text that the description must contain, in any case.
+    "keyword": "string",
+    # Fields of the record that must have this value; texts compare in any case.
+    **FIELDS,
+    # Inclusive bounds.
+    **{f"{end}_{name}": TOTAL for name in _BOUNDED for end in ("min", "max")},
+}
 CRITERIA = {
     # The days to search; a null end is open.
     "spans": "array<struct<first: date, last: date>>",
-    # The stored category, and text that the description must contain, both in any case.
-    "category": "string",
-    "keyword": "string",
-    # Fields of the record that must have this value.
-    "payment_method": "string",
-    "recipient_name": "string",
-    "amount_range": "string",
-    "is_weekend": "boolean",
-    "is_recurring": "boolean",
-    "is_credit": "boolean",
+    # Inclusive bounds, written YYYY-MM-DD. They need not be real days.
+    "date_from": "string",
+    "date_to": "string",
+    **CONDITIONS,
     # A row's amount is its debit (the default), its credit, or their sum (turnover).
     "measure_name": "string",
-    "min_amount": TOTAL,
     "sort_order": "string",
     "row_limit": "bigint",
-    # What totals are split by; lists ignore it.
+    # The field of the record that totals are split by; lists ignore it.
     "group_field": "string",
 }
 MEASURES = ("debit", "credit", "turnover")
 SORT_ORDERS = ("earliest", "latest", "smallest", "largest")
-FOUND = (
-    "txn_id", "account_id", "txn_date", "description", "category", "amount", "payment_method",
-    "recipient_name",
-)
 
-_TEXT_FIELDS = ("payment_method", "recipient_name", "amount_range")
-_FLAGS = ("is_weekend", "is_recurring", "is_credit")
+# In a prepared search, conditions carry this prefix, which keeps them apart from a record's fields.
+WANTED = "wanted_"
+# Joins and totals narrow by these themselves, so they are always there.
+_KEPT_CONDITIONS = ("category", "min_debit", "min_amount", "max_amount")
+
+
+class Prepared(NamedTuple):
+    """Searches as the operators take them, and the fields of the record that they need."""
+
+    searches: DataFrame
+    fields: list[str]
 
 
 def check_searches(searches: DataFrame) -> DataFrame:
     """Fill in the criteria that are left out, and say in ``doubt`` why a search cannot be run."""
+    kinds = CRITERIA | {"doubt": "string"}
+    given = {name: name if name in searches.columns else "NULL" for name in kinds}
     complete = searches.withColumns(
-        {
-            name: (F.col(name) if name in searches.columns else F.lit(None)).cast(kind)
-            for name, kind in (CRITERIA | {"doubt": "string"}).items()
-        }
+        {name: F.expr(f"CAST({given[name]} AS {kind})") for name, kind in kinds.items()}
     )
+    is_date = [matches_wholly(F.col(end), DATE_BOUND) for end in ("date_from", "date_to")]
     doubts = (
+        (~reduce(and_, is_date), "A date bound must be written YYYY-MM-DD."),
         (~F.col("measure_name").isin(*MEASURES), "There is no such measure."),
         (~F.col("sort_order").isin(*SORT_ORDERS), "There is no such order."),
         (F.col("row_limit") < 0, "A limit cannot be negative."),
+        (~F.array_contains(literal(list(FIELDS)), F.col("group_field")), "There is no such field."),
     )
     return complete.withColumn("doubt", F.coalesce("doubt", first_match(doubts)))
 
 
-def searched_records(ledger: DataFrame, searches: DataFrame, settings: Settings) -> DataFrame:
-    """Ledger rows with the fields that searches test. They are read twice, so worth staging."""
-    text = F.upper("description")
-    derived = named(
-        payment_method=classify.payment_method(text),
-        is_recurring=classify.is_recurring(text, settings),
-        is_weekend=dates.is_weekend("txn_date"),
-        **enrich.amount_columns(),
-    )
-    own = ("txn_id", "account_id", "txn_date", "description", "debit", "credit", "category")
-    searched = prefilter(ledger, searches, ACCOUNT)
-    rows = enrich.with_counterparty(searched, settings.personal_keywords)
-    return rows.select(*own, "counterparty.recipient_name", *derived)
-
-
-def matching_rows(searches: DataFrame, records: DataFrame) -> DataFrame:
-    """One row for each checked search and record that meets all of its criteria."""
-    spans = F.coalesce("spans", F.array(record(first=None, last=None)))
-    per_span = (
-        searches.select("question_id", "account_id", *CRITERIA)
-        .select("*", F.posexplode(spans).alias("span_no", "span"))
-        .withColumns({f"{end}_day": day_number(F.col("span")[end]) for end in ("first", "last")})
-        .withColumnsRenamed({own: f"wanted_{own}" for own in ("category", *_TEXT_FIELDS, *_FLAGS)})
-    )
-    measure = F.col("measure_name")
-    amounts = ((measure == "credit", F.col("credit")), (measure == "turnover", turnover()))
-    tests = {
-        "keyword": F.contains(F.upper("description"), F.upper("keyword")),
-        "min_amount": F.col("amount") >= F.col("min_amount"),
-        **{f"wanted_{name}": F.upper(name) == F.upper(f"wanted_{name}") for name in _TEXT_FIELDS},
-        **{f"wanted_{name}": F.col(name) == F.col(f"wanted_{name}") for name in _FLAGS},
-        # Where spans overlap, a row belongs to the first that holds it.
-        "spans": ~F.exists(F.slice("spans", 1, F.col("span_no")), _holds_row),
-    }
-    return (
-        pair_with_rows(per_span, records)
-        .withColumn("amount", first_match(amounts, F.col("debit")).cast(TOTAL))
-        .where(reduce(and_, (F.isnull(given) | met for given, met in tests.items())))
-        .select("question_id", *FOUND, "sort_order", "row_limit", "group_field")
+def prepare(checked: DataFrame, group_fields: Sequence[str] = ()) -> Prepared:
+    """The searches without a doubt, with only the conditions that any of them uses.
+
+    Their ``days`` are ranges of day numbers that do not overlap. Their ``splits`` are the fields to
+    total by, each on its own: all of ``group_fields``, or else the search's ``group_field``.
+    """
+    if unknown := set(group_fields) - FIELDS.keys():
+        raise ValueError(f"The record has no field {', '.join(sorted(unknown))}")
+    accepted = checked.where("doubt IS NULL")
+    usage = ("collect_set(group_field)", *(f"count({name})" for name in CONDITIONS))
+    grouped, *uses = accepted.selectExpr(*usage).first()
+    used = [name for name, count in zip(CONDITIONS, uses) if count or name in _KEPT_CONDITIONS]
+    own_field = F.array(F.coalesce("group_field", F.lit(ALL)))
+    shape = named(
+        days=_days(),
+        measure_name=F.coalesce("measure_name", F.lit("debit")),
+        sort_order=F.coalesce("sort_order", F.lit("earliest")),
+        splits=literal(list(dict.fromkeys(group_fields))) if group_fields else own_field,
+        **{WANTED + name: F.col(name) for name in used},
     )
+    needed = {*map(_tested_field, used), *(group_fields or grouped)} & FIELDS.keys()
+    searches = accepted.select("question_id", "account_id", "row_limit", *shape)
+    return Prepared(searches, sorted(needed))
 
 
-def rank_matches(matches: DataFrame) -> DataFrame:
-    """Number each search's rows in its order, earliest first by default, and apply its limit.
+def measures() -> dict[str, Column]:
+    """The amount of a record by each of the ``MEASURES``."""
+    return {"debit": F.col("debit"), "credit": F.col("credit"), "turnover": turnover()}
 
-    Ties go to the lowest ``txn_id``. The matches are read twice.
-    """
-    order, amount, day = F.col("sort_order"), F.col("amount"), F.unix_date("txn_date")
-    sign = F.when(order.isin("latest", "largest"), -1).otherwise(1)
-    by_amount = order.isin("smallest", "largest")
-    block = sign * F.when(by_amount, size_band(amount, 16)).otherwise(day)
-    place = sign * F.when(by_amount, amount).otherwise(day)
-    return rank_in_blocks(matches, ["question_id"], block, [place, "txn_id"], "row_limit")
 
+def matching_rows(ranges: DataFrame, records: DataFrame, zones: Zones | None = None) -> DataFrame:
+    """Each search with the records that meet its conditions, and their ``amount``.
 
-def _holds_row(span: Column) -> Column:
-    day = F.col("txn_date")
-    return (day >= F.coalesce(span.first, day)) & (day <= F.coalesce(span.last, day))
+    ``ranges`` are prepared searches with one ``first_day`` and ``last_day`` in place of ``days``.
+    """
+    amount = first_match((F.col("measure_name") == name, own) for name, own in measures().items())
+    wanted = [name for name in CONDITIONS if WANTED + name in ranges.columns and name != "category"]
+    pairs = pair_with_rows(ranges, records, zones).withColumn("amount", amount.cast(TOTAL))
+    return pairs.where(reduce(and_, (F.isnull(WANTED + name) | _meets(name) for name in wanted)))
+
+
+def _tested_field(condition: str) -> str:
+    if condition == "keyword":
+        return "description"
+    return condition.removeprefix("min_").removeprefix("max_")
+
+
+def _meets(condition: str) -> Column:
+    value, wanted = F.col(_tested_field(condition)), F.col(WANTED + condition)
+    if CONDITIONS[condition] == "string":
+        value, wanted = F.upper(value), F.upper(wanted)
+    if condition in FIELDS:
+        return value == wanted
+    if condition == "keyword":
+        return value.contains(wanted)
+    return value >= wanted if condition.startswith("min_") else value <= wanted
+
+
+def _days() -> Column:
+    def bound(name: str, if_open: int) -> Column:
+        return F.coalesce(F.replace(name, F.lit("-")).try_cast("int"), F.lit(if_open))
+
+    def within_bounds(span: Column) -> Column:
+        return record(
+            first_day=F.greatest(day_number(span.first), bound("date_from", 0)),
+            last_day=F.least(day_number(span.last), bound("date_to", LAST_DAY)),
+        )
+
+    def add_new_days(so_far: Column, own: Column) -> Column:
+        first = F.greatest(own.first_day, F.try_element_at(so_far, F.lit(-1)).last_day + 1)
+        longer = F.array_append(so_far, record(first_day=first, last_day=own.last_day))
+        return F.when(first <= own.last_day, longer).otherwise(so_far)
+
+    spans = F.coalesce("spans", literal([{}], CRITERIA["spans"]))
+    none = literal([], "array<struct<first_day: int, last_day: int>>")
+    return F.aggregate(F.sort_array(F.transform(spans, within_bounds)), none, add_new_days)

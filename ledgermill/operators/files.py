@@ -104,9 +104,13 @@ def flag_name_clashes(attempts: DataFrame, taken_names: DataFrame) -> DataFrame:
 
 
 def with_identity(statements: DataFrame) -> DataFrame:
-    """Add what tells files of one name apart: ``content_sha256``, and ``file_id`` (0 if none)."""
-    file_id = F.col("file_id") if "file_id" in statements.columns else F.lit(0).cast("bigint")
-    return statements.withColumns({"file_id": file_id, "content_sha256": F.sha2("file_bytes", 256)})
+    """Add what tells files of one name apart, unless it is stored with them already.
+
+    That is ``content_sha256``, and a ``file_id`` of 0.
+    """
+    marks = {"file_id": F.lit(0).cast("bigint"), "content_sha256": F.sha2("file_bytes", 256)}
+    lacking = {name: mark for name, mark in marks.items() if name not in statements.columns}
+    return statements.withColumns(lacking)
 
 
 def settle_names(arrived: DataFrame, logged: DataFrame | None = None) -> DataFrame:

@@ -1,16 +1,15 @@
 """From exported mail to named statement attachments."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import file_names
 from ledgermill.functions.text import decode_base64, or_empty
+from ledgermill.keys import BODY
 from ledgermill.operators import mime
+from ledgermill.operators.bodies import of_messages
 from ledgermill.operators.files import is_pdf
-from ledgermill.relational import missing_from, prefilter, splittable_join, stack
-from ledgermill.rules import MailRoute
+from ledgermill.relational import missing_from, named, splittable_join, stack
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import Mail
 
@@ -23,10 +22,9 @@ FILE_ATTACHMENT = "#microsoft.graph.fileAttachment"
 
 LANDED_FILE = ("account_id", "file_name")
 ATTACHMENT = ("provider", "message_seq", "attachment_no", "bank")
-_BODY = ("account_id", "message_id", "attachment_id")
 
 
-def routed_messages(mail: Mail, routes: Sequence[MailRoute]) -> DataFrame:
+def routed_messages(mail: Mail, routes: DataFrame) -> DataFrame:
     """One row per distinct message and route that it matches, with its subject and file name."""
     columns = ("provider", "message_seq", "bank", "account_id", "subject", "file_name")
     flat = _route_flat(mail.flat, routes).select(*columns).distinct()
@@ -48,7 +46,7 @@ def flat_attachments(messages: DataFrame) -> DataFrame:
 
 def decoded_bodies(bodies: DataFrame) -> DataFrame:
     """The MIME bodies that are not empty, copies included, with ``file_bytes`` or a ``problem``."""
-    contents = bodies.where("body_data != ''").select(*_BODY, F.col("body_data").alias("encoded"))
+    contents = bodies.where("body_data != ''").select(*BODY, F.col("body_data").alias("encoded"))
     return _decode(contents, url_safe=True)
 
 
@@ -58,14 +56,14 @@ def mime_attachments(outlines: DataFrame, contents: DataFrame) -> DataFrame:
     ``contents`` are ``decoded_bodies``, with a summary or an id in place of the bytes.
     """
     parts = outlines.select("*", F.inline("attachments")).drop("attachments")
-    known = contents.dropDuplicates(list(_BODY)).withColumn("is_known", F.lit(True))
+    known = contents.dropDuplicates(list(BODY)).withColumn("is_known", F.lit(True))
     problem = F.when(F.col("is_known"), F.col("problem")).otherwise("no_content")
-    attachments = splittable_join(parts, known, _BODY, "left")
+    attachments = splittable_join(parts, known, BODY, "left")
     return attachments.withColumn("problem", problem).drop("is_known")
 
 
 def statement_attachments(
-    mail: Mail, routes: Sequence[MailRoute], scratch: Scratch, only_pdfs: bool = False
+    mail: Mail, routes: DataFrame, scratch: Scratch, only_pdfs: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Every attachment of every routed message, and apart from them their contents.
 
@@ -74,7 +72,7 @@ def statement_attachments(
     file name; with ``only_pdfs`` all but PDFs get a ``problem``, so a logo cannot take that name.
     """
     outlines = scratch.stage(_route_mime(mail.mime, routes))
-    bodies = decoded_bodies(prefilter(mail.bodies, outlines, ["account_id", "message_id"]))
+    bodies = decoded_bodies(of_messages(mail.bodies, outlines))
     described = (*LANDED_FILE, *ATTACHMENT, "problem")
     flat = flat_attachments(_route_flat(mail.flat, routes)).select(*described, "file_bytes")
     problem = F.coalesce("problem", F.when(F.lit(only_pdfs) & ~is_pdf(), "not_pdf"))
@@ -83,7 +81,7 @@ def statement_attachments(
 
     is_flat = F.isnotnull("provider")
     attached = contents.where(is_flat).select(*described, "content_id")
-    nested = mime_attachments(outlines, contents.where(~is_flat).select(*_BODY, *marks))
+    nested = mime_attachments(outlines, contents.where(~is_flat).select(*BODY, *marks))
     attachments = stack(attached.dropDuplicates(list(ATTACHMENT)), nested.select(*attached.columns))
     return attachments, contents.select("content_id", "file_bytes")
 
@@ -104,40 +102,37 @@ def claim_file_names(attachments: DataFrame, taken_names: DataFrame) -> DataFram
     return claimed.withColumn("problem", F.coalesce("problem", skipped)).drop("winner")
 
 
-def _route_flat(messages: DataFrame, routes: Sequence[MailRoute]) -> DataFrame:
-    stamp = file_names.iso_date_stamp(F.col("received_text"))
-    return _route(messages.where(_from_any(routes, FLAT)), routes, FLAT, stamp)
+def _route_flat(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    return _route(messages, routes, FLAT, file_names.iso_date_stamp(F.col("received_text")))
 
 
-def _route_mime(messages: DataFrame, routes: Sequence[MailRoute]) -> DataFrame:
+def _route_mime(messages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Only the payloads of known senders are walked."""
+    from_banks = messages.join(_routes_of(routes, MIME), _is_from_route(), "left_semi")
     stamp = file_names.header_date_stamp(F.col("date_header"))
-    return _route(mime.outline(messages.where(_from_any(routes, MIME))), routes, MIME, stamp)
+    return _route(mime.outline(from_banks), routes, MIME, stamp)
+
+
+def _routes_of(routes: DataFrame, provider: str) -> DataFrame:
+    lowered = named(
+        route_sender=F.lower("sender"), subject_query=F.lower(or_empty(F.col("subject_query")))
+    )
+    return routes.where(F.col("provider") == provider).select("bank", "provider", *lowered)
 
 
-def _from_any(routes: Sequence[MailRoute], provider: str) -> Column:
-    senders = [F.lower(F.lit(route.sender)) for route in routes if route.provider == provider]
-    return F.lower("sender").isin(senders)
+def _is_from_route() -> Column:
+    return F.lower("sender") == F.col("route_sender")
 
 
-def _route(
-    messages: DataFrame, routes: Sequence[MailRoute], provider: str, date_stamp: Column
-) -> DataFrame:
+def _route(messages: DataFrame, routes: DataFrame, provider: str, date_stamp: Column) -> DataFrame:
     subject = or_empty(F.col("subject"))
-    banks = [
-        F.when(
-            (F.lower("sender") == F.lower(F.lit(route.sender)))
-            & F.contains(F.lower(subject), F.lower(F.lit(route.subject_query or ""))),
-            route.bank,
-        )
-        for route in routes
-        if route.provider == provider
-    ]
-    matching = F.array_compact(F.array(*banks).cast("array<string>"))
+    matches = _is_from_route() & F.contains(F.lower(subject), "subject_query")
     file_name = file_names.attachment_name(F.col("bank"), subject, date_stamp)
     return (
         messages.where("size(attachments) > 0")
-        .withColumn("bank", F.explode(matching))
-        .withColumns({"provider": F.lit(provider), "subject": subject, "file_name": file_name})
+        .join(_routes_of(routes, provider), matches)
+        .withColumns({"subject": subject, "file_name": file_name})
+        .drop("route_sender", "subject_query")
     )
 
 

@@ -5,6 +5,9 @@ category. A search is copied only to the cells that it touches. A large cell is
 the searches of a very busy account, whose work is their number times its rows, spread over tasks.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,18 @@ from ledgermill.functions.text import or_empty
 from ledgermill.relational import splittable_join
 
 SLICE_ROWS = 512
+LAST_DAY = 99_999_999
 
 _OWNER = ("account_id", "shelf")
-_CELL = (*_OWNER, "month_no")
+_CELL = (*_OWNER, "month_no", "zone")
+
+
+class Zones(NamedTuple):
+    """A finer cut of the cells: a row's zone, figures of a cell, and a search's test of those."""
+
+    zone: Column
+    figures: Sequence[Column]
+    may_match: Column
 
 
 def day_number(day: Column) -> Column:
@@ -22,28 +34,32 @@ def day_number(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def pair_with_rows(searches: DataFrame, rows: DataFrame) -> DataFrame:
+def pair_with_rows(searches: DataFrame, rows: DataFrame, zones: Zones | None = None) -> DataFrame:
     """Each search with the rows of its account that lie in its days and have its category.
 
     A search has ``account_id``, the day numbers ``first_day`` and ``last_day``, and a
     ``wanted_category`` that matches in any case; a null does not narrow it.
     """
-    first_day, last_day = F.zeroifnull("first_day"), F.coalesce("last_day", F.lit(99_999_999))
+    first_day, last_day = F.zeroifnull("first_day"), F.coalesce("last_day", F.lit(LAST_DAY))
+    zone, figures, may_match = zones or Zones(F.lit(0), (), F.lit(True))
     day = day_number(F.col("txn_date"))
     shelves = F.array_distinct(F.array(_shelf("category"), F.lit("")))
-    filed = rows.withColumn("month_no", F.floor(day / 100)).withColumn("shelf", F.explode(shelves))
-    cells = filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
+    filed = rows.withColumns({"month_no": F.floor(day / 100), "zone": zone})
+    filed = filed.withColumn("shelf", F.explode(shelves))
+    cells = filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"), *figures)
 
     copies = (
         splittable_join(searches.withColumn("shelf", _shelf("wanted_category")), cells, _OWNER)
         .where(F.col("month_no").between(F.floor(first_day / 100), F.floor(last_day / 100)))
+        .where(may_match)
+        .select(*searches.columns, *_CELL[1:], "slices")
         .hint("rebalance")
         .withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
     slice_no = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "slices"))
     sliced = splittable_join(filed, cells.where("slices > 1"), _CELL, "left")
     pairs = sliced.withColumn("slice_no", slice_no).join(copies, [*_CELL, "slice_no"])
-    return pairs.where(day.between(first_day, last_day)).drop("shelf", "slices", "slice_no")
+    return pairs.where(day.between(first_day, last_day)).drop(*_CELL[1:], "slices", "slice_no")
 
 
 def _shelf(category: str) -> Column:

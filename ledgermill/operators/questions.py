@@ -5,53 +5,52 @@ largest". The clauses are picked out first, and what is left must be wholly unde
 the question is refused, since a word left over could be a condition that changes the figure.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import dates, periods
+from ledgermill.functions import dates, periods, subjects
 from ledgermill.functions.money import AMOUNT_RANGES, LARGEST_RANGE, TOTAL
 from ledgermill.functions.text import SPACE, first_match, literal, or_empty
-from ledgermill.operators.criteria import CRITERIA, SORT_ORDERS
-from ledgermill.rules import CATEGORIES, EARNED_CATEGORIES, OTHER, PAYMENT_METHODS
+from ledgermill.operators.criteria import SORT_ORDERS
+from ledgermill.operators.records import FIELDS
+from ledgermill.relational import record
+from ledgermill.rules import EARNED_CATEGORIES, OTHER, PAYMENT_METHODS
 
 LIST, SUM, MONTHLY_AVERAGE = "list", "sum", "monthly_average"
 
 # What a question can ask for, and the openings that ask for it.
 _OPENINGS = {
-    LIST: ("list", "list all", "pull up", "show", "show me", "get", "find"),
+    LIST: ("list", "list all", "pull up", "show", "show me", "show my", "get", "find"),
     SUM: (
         "how much", "how much went on", "how much did i spend on", "how much did i spend", "add up",
         "total", "total for", "total spent on", "sum of", "average", "what did i spend",
         "what did i spend on", "what is the total spending on", "what was my total for",
+        "total spending on", "total spend on", "total expenses on", "total amount spent on",
+        "what is the total", "what is my total", "what was my total",
     ),
     MONTHLY_AVERAGE: ("average monthly", "monthly average", "monthly average of"),
 }
 _PURPOSES = {opening: purpose for purpose, openings in _OPENINGS.items() for opening in openings}
 
-# Everyday words for a category, besides its own name.
-_SYNONYMS = {
-    "GROCERY": ("groceries",),
-    "TRANSPORT": ("transportation",),
-    "HEALTHCARE": ("health care",),
-    "RESTAURANTS": ("eating out",),
-    "FRUITS_VEGETABLES": ("fruits and vegetables",),
-    "INTEREST_INCOME": ("interest",),
-    "LOAN_PAYMENT": ("loans",),
-    "SUBSCRIPTION_SERVICES": ("subscriptions",),
-    "UTILITY_BILLS": ("utilities",),
-    "FOODS_DRINKS": ("food and drink", "food and drinks"),
-}
-_CATEGORY_NAMES = {
-    name.upper(): label
-    for label in CATEGORIES
-    for name in (label, label.replace("_", " "), *_SYNONYMS.get(label, ()))
-}
-_CATEGORY = "|".join(_CATEGORY_NAMES)
+# What totals can be split by, under the words that people use.
 _GROUP_FIELDS = {
-    "CATEGORY": "category", "MONTH": "month_year", "DAY": "day_of_week", "SHOP": "recipient_name",
+    "CATEGORY": "category",
+    "MONTH": "month_year",
+    "QUARTER": "quarter",
+    "DAY": "day_of_week",
+    "DATE": "txn_date",
+    "SHOP": "recipient_name",
+    "RECIPIENT": "recipient_name",
+    "BANK": "bank_name",
+    "PAYMENT METHOD": "payment_method",
+    "METHOD": "payment_method",
+    "SIZE": "amount_range",
 }
 _METHODS = "|".join([*dict(PAYMENT_METHODS), OTHER]).replace("_", " ")
 _SIZES = "|".join([*dict(AMOUNT_RANGES), LARGEST_RANGE]).replace("_", " ")
+_NUMBER = "([0-9]++(?:[,.][0-9]++)*+)"
 
 # Each clause's first group is its value. A name runs to the next comma, so it is taken out first.
 _RECIPIENT = r"(?i),? ?\bpaid to ([^,]*[^, ])"
@@ -60,35 +59,34 @@ _CLAUSES = {
     "days": "on (weekends|weekdays)",
     "sizes": f"({_SIZES}) amounts",
     "marks": "(recurring only|credits only|money in as well|did i (?:get|receive|earn))",
-    "minimums": r"(?:from ₹(?=\S+ up)|at least ₹?)([0-9]++(?:[,.][0-9]++)*+)(?: up(?! to))?",
+    "minimums": rf"(?:from ₹(?=\S+ up)|at least ₹?){_NUMBER}(?: up(?! to))?",
+    "maximums": f"(?:up to ₹|at most ₹?){_NUMBER}",
     "rankings": f"(?:the|my) ([0-9]+ (?:{'|'.join(SORT_ORDERS)}))",
     "groupings": f"(?:by|per) ({'|'.join(_GROUP_FIELDS)})",
 }
+# A clause ends where a period or another clause begins; else it is part of a name, as in "Day By
+# Day Mart".
+_CLAUSE_END = (
+    r"(?= ?,|$| [0-9]| (?:ever|lately|recently|in|on|of|for|from|during|over|between|since|back"
+    "|after|before|up|until|last|past|this|the|my|by|per|paid|at|did|recurring|credits|money"
+    rf"|payments|transactions|expenses|{_SIZES}|{dates.MONTH_PATTERN})\b)"
+)
 _OPENING = "|".join(sorted(_PURPOSES, key=len, reverse=True))
 _SENTENCE = f"(?i)^({_OPENING})?(?: |^|$)(.*?) ?((?<![^ ])(?:{periods.PERIOD}))?$"
-_AROUND_A_SUBJECT = r"(?i)^((all|my|the)( |$))+|(^| )(payments|spend|spendings?|expenses)$"
-_EVERYTHING = "(?i)^((any|every)thing|transactions?|records?|payments|expenses|(amount )?spent)?$"
-# A subject with one of these is more likely a condition that is not understood than a shop's name.
-_CONDITION = (
-    r"(?i)[,₹]|\b(except|excluding|without|not|but|or|above|below|over|under|than|by|per|since"
-    r"|last|past|next|ago|before|after|during|today|yesterday|(day|week|month|quarter|year)s?"
-    rf"|weekly|monthly|yearly|average|{'|'.join(SORT_ORDERS)}|{'|'.join(dates.MONTH_NAMES)}"
-    r"|(19|20)[0-9]{2}|q[1-4]|did)\b| (in|on|of|for|from|to)$"
-    rf"|^({_CATEGORY}) and | and ({_CATEGORY})$"
-)
 
 
 def interpret(questions: DataFrame) -> DataFrame:
     """Turn each ``question`` into a search with a ``purpose``, or say in ``doubt`` why not.
 
-    The day ``asked_on`` anchors phrases such as "last month". A subject is a category, or else
-    words to look for in the description. Amounts are debits; they are credits for salary, interest,
-    "credits only" and "did I get"; and both together with "money in as well".
+    The day ``asked_on`` anchors phrases such as "last month". A subject is read by ``subjects``.
+    Amounts are debits; they are credits for salary, interest, income, "credits only" and "did I
+    get"; and both together with "money in as well".
     """
     text, sentence, subject = F.col("text"), F.col("sentence"), F.col("subject")
     spaced = F.regexp_replace(F.upper(or_empty(F.col("question"))), f"{SPACE}+", " ")
-    found = {name: _values(text, rf"(?i)\b{pattern}\b") for name, pattern in _CLAUSES.items()}
-    rest = F.regexp_replace(text, rf"(?i),? ?\b(?:{'|'.join(_CLAUSES.values())})\b", "")
+    found = {name: _values(text, rf"(?i)\b{own}{_CLAUSE_END}") for name, own in _CLAUSES.items()}
+    rest = F.regexp_replace(text, rf"(?i),? ?\b(?:{'|'.join(_CLAUSES.values())}){_CLAUSE_END}", "")
+    fields, others = _fields(), _other_criteria()
     read = (
         questions.select("question_id", "account_id", "question", "asked_on")
         .withColumn("text", F.regexp_replace(spaced, "^ |[ ?]+$", ""))
@@ -97,15 +95,15 @@ def interpret(questions: DataFrame) -> DataFrame:
         .withColumns({**found, "sentence": F.btrim(rest, F.lit(" ,"))})
         .withColumn("opening", F.lower(F.regexp_extract(sentence, _SENTENCE, 1)))
         .withColumn("subject", F.regexp_extract(sentence, _SENTENCE, 2))
-        .withColumn("subject", F.regexp_replace(subject, _AROUND_A_SUBJECT, ""))
         .withColumn("period", F.lower(F.regexp_extract(sentence, _SENTENCE, 3)))
         .transform(periods.with_spans, F.col("period"), F.col("asked_on"))
-        .withColumn("category", _meaning(_CATEGORY_NAMES, subject))
         .withColumn("purpose", F.coalesce(_meaning(_PURPOSES, F.col("opening")), F.lit(SUM)))
-        .withColumns(_criteria())
+        .withColumn("said", F.array_union(subjects.meanings(subject), _said_in_clauses()))
+        .withColumns(fields)
+        .withColumns(others)
     )
-    own = ("question_id", "account_id", "question", "purpose")
-    return read.select(*own, *CRITERIA, _doubt().alias("doubt"))
+    own = ("question_id", "account_id", "question", "purpose", "spans")
+    return read.select(*own, *fields, *others, _doubt().alias("doubt"))
 
 
 def _values(text: Column, pattern: str) -> Column:
@@ -116,27 +114,44 @@ def _meaning(meanings: dict[str, str], words: Column) -> Column:
     return literal(meanings, "map<string,string>")[words]
 
 
-def _criteria() -> dict[str, Column]:
-    def label(clause: str) -> Column:
-        return F.translate(F.get(clause, 0), " ", "_")
+def _said_in_clauses() -> Column:
+    """The values that the clauses ask of fields, in the form of ``subjects.meanings``."""
+    values = {
+        "payment_method": F.translate(F.get("methods", 0), " ", "_"),
+        "amount_range": F.translate(F.get("sizes", 0), " ", "_"),
+        "is_weekend": (F.get("days", 0) == "WEEKENDS").cast("string"),
+        "is_recurring": F.when(F.array_contains("marks", "RECURRING ONLY"), "true"),
+        "is_credit": F.when(F.array_contains("marks", "CREDITS ONLY"), "true"),
+    }
+    said = F.array(*(record(field=field, value=value) for field, value in values.items()))
+    return F.filter(said, lambda own: own.value.isNotNull())
+
+
+def _fields() -> dict[str, Column]:
+    def value(field: str) -> Column:
+        return F.get("said.value", F.array_position("said.field", field).cast("int") - 1)
+
+    return {field: value(field).cast(FIELDS[field]) for field in subjects.SUBJECT_FIELDS}
+
+
+def _other_criteria() -> dict[str, Column]:
+    def strictest(clause: str, choose: Callable[[Column], Column]) -> Column:
+        amounts = F.transform(clause, lambda said: F.replace(said, F.lit(",")).try_cast(TOTAL))
+        return F.when(F.forall(amounts, F.isnotnull), choose(amounts))
 
-    subject, category = F.col("subject"), F.col("category")
     marks, ranking = F.array_join("marks", ","), F.split(F.lower(F.get("rankings", 0)), " ")
+    is_earned = F.col("is_credit") | F.col("category").isin(*EARNED_CATEGORIES)
     measures = (
         (marks.contains("MONEY IN"), "turnover"),
-        (marks.rlike("CREDITS|DID I") | category.isin(*EARNED_CATEGORIES), "credit"),
+        (F.col("is_debit"), "debit"),
+        (marks.contains("DID I") | is_earned, "credit"),
     )
-    minimums = F.transform("minimums", lambda said: F.replace(said, F.lit(",")).try_cast(TOTAL))
     return {
-        "keyword": F.when(category.isNull() & ~subject.rlike(_EVERYTHING), subject),
-        "payment_method": label("methods"),
+        "keyword": subjects.as_text(F.col("subject")),
         "recipient_name": F.get("recipients", 0),
-        "is_weekend": F.get("days", 0) == "WEEKENDS",
-        "amount_range": label("sizes"),
-        "is_recurring": F.when(marks.contains("RECURRING"), True),
-        "is_credit": F.when(marks.contains("CREDITS"), True),
         "measure_name": first_match(measures, "debit"),
-        "min_amount": F.when(F.forall(minimums, F.isnotnull), F.array_max(minimums)),
+        "min_amount": strictest("minimums", F.array_max),
+        "max_amount": strictest("maximums", F.array_min),
         "sort_order": F.get(ranking, 1),
         "row_limit": F.get(ranking, 0).try_cast("bigint"),
         "group_field": _meaning(_GROUP_FIELDS, F.get("groupings", 0)),
@@ -146,20 +161,25 @@ def _criteria() -> dict[str, Column]:
 def _doubt() -> Column:
     subject = F.col("subject")
     is_unclear = F.isnotnull("keyword") & (
-        (F.col("opening") == "") | (F.col("period") == "") | subject.rlike(_CONDITION)
+        (F.col("opening") == "") | (F.col("period") == "") | subjects.is_condition(subject)
     )
     name_has_period = (F.col("period") == "") & F.col("recipient_name").rlike(
         f"(?i) (?:{periods.PERIOD})$"
     )
     single = ("recipients", "methods", "days", "sizes", "rankings", "groupings")
+    is_repeated = F.greatest(*map(F.size, single)) > 1
+    is_contrary = F.size(F.array_distinct("said.field")) < F.size("said")
+    is_bad_amount = F.expr(
+        "size(minimums) > 0 AND min_amount IS NULL OR size(maximums) > 0 AND max_amount IS NULL"
+    )
     is_open = F.exists("spans", lambda span: span.first.isNull() | span.last.isNull())
     doubts = (
         (F.col("is_blank"), "There is no question to answer."),
         (is_unclear, F.format_string('I did not understand "%s".', F.lower(subject))),
         (name_has_period, "Please name the period before the recipient."),
-        (F.greatest(*map(F.size, single)) > 1, "Please give each kind of condition only once."),
+        (is_repeated | is_contrary, "Please give each kind of condition only once."),
         (F.isnotnull("period_doubt"), F.col("period_doubt")),
-        ((F.size("minimums") > 0) & F.isnull("min_amount"), "There is no such amount."),
+        (is_bad_amount, "There is no such amount."),
         ((F.col("purpose") == MONTHLY_AVERAGE) & is_open, "Please name the months to average."),
     )
     return first_match(doubts)

@@ -1,16 +1,14 @@
-"""Owners' saved searches, all answered together by one join with the ledger."""
+"""Owners' saved requests: checking them, and stating them as searches."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions import dates
-from ledgermill.functions.money import ratio, total
 from ledgermill.functions.text import first_match, matches_wholly
-from ledgermill.keys import ACCOUNT
 from ledgermill.operators.pairing import pair_with_rows
 from ledgermill.operators.search import DATE_BOUND
-from ledgermill.relational import named, prefilter, splittable_join
-from ledgermill.sources.scratch import Scratch
+from ledgermill.sources.layout import of_accounts
 
 FIND = "find"
 AGGREGATE = "aggregate"
@@ -19,15 +17,19 @@ GROUP_FIELDS = ("category", "month_year", "day_of_week")
 MEASURES = ("debit", "turnover")
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Add ``refusal``: why a request cannot be answered, or null if it can."""
+def check_requests(requests: DataFrame, totalled: Collection[str] = (AGGREGATE,)) -> DataFrame:
+    """Add ``refusal``: why a request cannot be answered, or null if it can.
+
+    Grouping and measure matter only for the kinds that are ``totalled``.
+    """
     kind = F.col("request_kind")
+    is_totalled = kind.isin(*totalled)
     reasons = (
         (kind.isNull() | ~kind.isin(FIND, AGGREGATE), UNKNOWN_KIND),
         (~matches_wholly(F.col("criteria.date_from"), DATE_BOUND), "bad_date_from"),
         (~matches_wholly(F.col("criteria.date_to"), DATE_BOUND), "bad_date_to"),
-        ((kind == AGGREGATE) & ~F.col("group_field").isin(*GROUP_FIELDS), "unknown_group_field"),
-        ((kind == AGGREGATE) & ~F.col("measure_name").isin(*MEASURES), "unknown_measure"),
+        (is_totalled & ~F.col("group_field").isin(*GROUP_FIELDS), "unknown_group_field"),
+        (is_totalled & ~F.col("measure_name").isin(*MEASURES), "unknown_measure"),
     )
     return requests.withColumn("refusal", first_match(reasons))
 
@@ -37,56 +39,25 @@ def accepted(checked: DataFrame, kind: str) -> DataFrame:
     return checked.where((F.col("request_kind") == kind) & F.isnull("refusal"))
 
 
-def find_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row for each request and ledger row that meets all of its criteria."""
-    values = ("txn_id", "account_id", "txn_date", "description", "debit", "credit", "category")
-    found = _matches(requests, prefilter(ledger, requests, ACCOUNT).select(*values))
-    return found.select("request_id", *values)
+def as_searches(requests: DataFrame) -> DataFrame:
+    """The requests in the general form of ``criteria``."""
+    own = ("request_id AS question_id", "account_id", "group_field", "measure_name")
+    return requests.selectExpr(*own, "criteria.*")
 
 
-def aggregate_results(requests: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame:
-    """Count, total and average for each request and value of its ``group_field``.
+def find_results(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row for each request and ledger row that meets all of its criteria.
 
-    An account's rows are first summed as far as none of its requests can tell them apart: by day,
-    category, and the highest of its minimums that the debit reaches. So the many requests of a
-    large account meet its daily subtotals instead of its rows.
+    A date bound need not be a real day.
     """
-    minimums = requests.groupBy(*ACCOUNT).agg(F.collect_set("criteria.min_debit").alias("minimums"))
-    level = F.array_max(F.filter("minimums", lambda minimum: minimum <= F.col("debit")))
-    subtotals = scratch.stage(
-        splittable_join(prefilter(ledger, requests, ACCOUNT), minimums, ACCOUNT)
-        .groupBy("account_id", "txn_date", "category", level.alias("level"))
-        .agg(*named(row_count=F.count("*"), debit_sum=F.sum("debit"), credit_sum=F.sum("credit")))
-    )
-    field = F.col("group_field")
-    group_value = (
-        F.when(field == "category", F.col("category"))
-        .when(field == "month_year", dates.month_label("txn_date"))
-        .when(field == "day_of_week", dates.day_name("txn_date"))
-        .otherwise("all")
-    )
-    count = F.sum("row_count")
-    amount = total(F.expr("debit_sum + IF(measure_name = 'turnover', credit_sum, 0)"))
-    return (
-        _matches(requests, subtotals.withColumnRenamed("level", "debit"))
-        .groupBy("request_id", group_value.alias("group_value"), "account_id")
-        .agg(
-            *named(transaction_count=count, total_amount=amount),
-            ratio(amount, count).alias("average_amount"),
-        )
-    )
-
-
-def _matches(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pair requests with the rows that they ask for. A date bound need not be a real day."""
+    values = ("txn_id", "account_id", "txn_date", "description", "debit", "credit", "category")
     searches = requests.selectExpr(
         "request_id",
         "account_id",
-        "group_field",
-        "measure_name",
         "criteria.min_debit",
         "try_cast(replace(criteria.date_from, '-') AS int) AS first_day",
         "try_cast(replace(criteria.date_to, '-') AS int) AS last_day",
         "criteria.category AS wanted_category",
     )
-    return pair_with_rows(searches, rows).where("min_debit IS NULL OR debit >= min_debit")
+    pairs = pair_with_rows(searches, of_accounts(ledger, requests).select(*values))
+    return pairs.where("min_debit IS NULL OR debit >= min_debit").select("request_id", *values)

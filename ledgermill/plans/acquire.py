@@ -1,21 +1,33 @@
 """Getting statements ready for ingest: download them from mail, then unlock them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from ledgermill.operators import files, mail
+from ledgermill.keys import BODY
+from ledgermill.operators import bodies, files, mail
 from ledgermill.relational import missing_from, stack
-from ledgermill.rules import MailRoute
 from ledgermill.sources.formats import CONTAINER, StatementFormat
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import Mail
 from ledgermill.sources.warehouse import Warehouse
 
 
+def file_bodies(
+    exported: DataFrame, warehouse: Warehouse, per_bucket: int = bodies.BODIES_PER_BUCKET
+) -> DataFrame:
+    """File the MIME bodies that are not filed yet, and return all that are.
+
+    Downloads of small batches then read only a few buckets. Where no body is new, this compares
+    keys alone and reads no content.
+    """
+    new = missing_from(warehouse.filed_bodies.read(), exported, BODY)
+    if count := new.count():
+        warehouse.filed_bodies.append(bodies.with_buckets(new, count, per_bucket))
+    return warehouse.filed_bodies.read()
+
+
 def download_attachments(
     messages: Mail,
-    routes: Sequence[MailRoute],
+    routes: DataFrame,
     warehouse: Warehouse,
     existing: DataFrame | None = None,
     only_pdfs: bool = False,
@@ -57,7 +69,7 @@ def unlock_statements(
         pending = missing_from(done, locked.select(*files.SOURCE_FILE), files.SOURCE_FILE)
         attempts = scratch.stage(files.unlock(locked, pending, passwords, file_format))
         opened = attempts.where("document_id IS NOT NULL")
-        warehouse.unlocked_files.append_new(opened, files.SOURCE_FILE)
+        warehouse.unlocked_files.append_new(files.with_identity(opened), files.SOURCE_FILE)
         # A newcomer makes a clash for the earlier holder of its name too.
         holders = done.where("NOT name_clash").join(opened, ["account_id", "new_name"], "left_semi")
         changed = stack(attempts.drop("file_bytes"), holders.drop("name_clash"))

@@ -1,11 +1,9 @@
-"""Download, unlock and ingest on owners' real folders.
+"""Download and unlock on owners' real folders; ``sync`` takes the files on into the ledger.
 
 Each stage first records in the warehouse what it is going to save, and then saves the recorded
 files that the folders lack. So it can run alone, and a stopped run is resumed by starting it again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from ledgermill.functions.money import total
 from ledgermill.keys import STATEMENT
 from ledgermill.operators import files
 from ledgermill.operators.mail import LANDED_FILE
-from ledgermill.plans import acquire, ingest
+from ledgermill.plans import acquire
 from ledgermill.relational import first_per_key, missing_from, named, stack
-from ledgermill.rules import IngestRules, MailRoute, Settings
+from ledgermill.rules import Settings
 from ledgermill.sources.drop_folders import DropFolders
 from ledgermill.sources.formats import CONTAINER, StatementFormat
 from ledgermill.sources.scratch import Scratch
@@ -29,14 +27,14 @@ def lay_out(table: DataFrame, folder: str, target: DropFolders, warehouse: Wareh
     own = files.in_folder(table, folder)
     firsts = first_per_key(own.select(*files.SOURCE_FILE), LANDED_FILE, ["file_id"])
     others = own.select(*files.SOURCE_FILE).join(firsts, "file_id", "left_anti")
-    refused = stack(_impossible(firsts), others.withColumn("reason", F.lit("repeated_name")))
-    _set_aside(refused, f"lay_out_{folder}", warehouse)
+    refused = stack(impossible(firsts), others.withColumn("reason", F.lit("repeated_name")))
+    set_aside(refused, f"lay_out_{folder}", warehouse)
     target.save(own.join(firsts, "file_id", "left_semi"))
 
 
 def download(
     messages: Mail,
-    routes: Sequence[MailRoute],
+    routes: DataFrame,
     locked: DropFolders,
     warehouse: Warehouse,
     only_pdfs: bool = False,
@@ -48,7 +46,7 @@ def download(
         acquire.download_attachments(own_mail, routes, warehouse, present, only_pdfs)
         landed = warehouse.landed_files.read()
         lacking = scratch.stage(missing_from(present, landed.select(*LANDED_FILE), LANDED_FILE))
-        _set_aside(_impossible(lacking), "download", warehouse)
+        set_aside(impossible(lacking), "download", warehouse)
         return locked.save(landed.join(lacking, list(LANDED_FILE), "left_semi"))
 
 
@@ -74,27 +72,15 @@ def unlock(
         opened = attempts.where("document_id IS NOT NULL")
         promised = warehouse.saved_files.read().selectExpr("account_id", "saved_name AS file_name")
         chosen = scratch.stage(_with_saved_names(opened, stack(present, promised)))
-        _set_aside(_impossible(chosen, "saved_name"), "unlock", warehouse)
+        set_aside(impossible(chosen, "saved_name"), "unlock", warehouse)
         warehouse.saved_files.append(chosen.where(file_names.is_possible(F.col("saved_name"))))
 
-        held = present.withColumnRenamed("file_name", "saved_name")
+        held = present.selectExpr("account_id", "file_name AS saved_name")
         lacking = missing_from(held, warehouse.saved_files.read(), held.columns)
         copies = warehouse.unlocked_files.read().join(lacking, list(files.SOURCE_FILE))
         return unlocked.save(copies.withColumn("file_name", F.col("saved_name")))
 
 
-def ingest_folders(
-    unlocked: DropFolders,
-    rules: IngestRules,
-    warehouse: Warehouse,
-    file_format: StatementFormat = CONTAINER,
-) -> ingest.RowCounts:
-    """Add the statements in the folders to the ledger. They are read once, as they are now."""
-    with Scratch(warehouse.spark) as scratch:
-        statements = scratch.stage(unlocked.statements(unlocked.names(warehouse.spark)))
-        return ingest.ingest_files(statements, rules, warehouse, file_format)
-
-
 def trace_files(unlocked: DropFolders, settings: Settings, warehouse: Warehouse) -> DataFrame:
     """Each statement in the unlocked folders: where it came from, and what it gave the ledger."""
     statements = unlocked.statements(unlocked.names(warehouse.spark))
@@ -136,12 +122,14 @@ def _with_saved_names(opened: DataFrame, taken_names: DataFrame) -> DataFrame:
     return named_files.withColumn("saved_name", F.coalesce("saved_name", other_name))
 
 
-def _impossible(rows: DataFrame, name: str = "file_name") -> DataFrame:
+def impossible(rows: DataFrame, name: str = "file_name") -> DataFrame:
+    """The rows whose name no file can have, with that as their ``reason``."""
     refused = rows.where(~file_names.is_possible(F.col(name)))
     return refused.withColumn("reason", F.lit("impossible_name"))
 
 
-def _set_aside(refused: DataFrame, stage: str, warehouse: Warehouse) -> None:
+def set_aside(refused: DataFrame, stage: str, warehouse: Warehouse) -> None:
+    """Record, once, that this stage could not save these files, each for its ``reason``."""
     if not refused.isEmpty():
         rows = refused.select(*LANDED_FILE, F.lit(stage).alias("stage"), "reason")
         warehouse.set_aside_files.append_new(rows, rows.columns)

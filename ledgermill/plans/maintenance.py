@@ -1,29 +1,83 @@
 """Changes to the maintained ledger.
 
-Each job rewrites only the months that it touches and publishes them in one step, after its audit
-trail is written. A stopped job leaves the ledger as it was, and a repeated one changes nothing.
+Each job rewrites only the months and buckets of accounts that it touches, and publishes them in one
+step after its audit trail is written. A stopped job leaves the ledger as it was, and a repeated one
+changes nothing.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions import classify, dates
+from ledgermill.functions import classify
 from ledgermill.keys import LINE, STATEMENT
 from ledgermill.operators import corrections, parsing
-from ledgermill.relational import missing_from, splittable_join, stack
+from ledgermill.relational import keep_where, missing_from, splittable_join, stack
 from ledgermill.rules import IngestRules, Settings
+from ledgermill.sources.layout import LEDGER_LAYOUT, with_ledger_partition
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 
 _CONTENT = (*LINE, *parsing.VALUES, "category")
+_PARTITION = LEDGER_LAYOUT.partition_by
+_CHANGE = ("txn_id", "old_category", "new_category")
 _ID_BUCKETS = 65_536
 
 
+class LedgerCounts(NamedTuple):
+    """The rows of the ledger before a run, what the run did, and the rows after it."""
+
+    before: int
+    copies: int
+    replaced: int
+    added: int
+    relabelled: int
+    after: int
+
+
+def bring_up_to_date(
+    lines: DataFrame, edits: DataFrame, settings: Settings, warehouse: Warehouse
+) -> LedgerCounts:
+    """Drop reloaded copies, take in whole statements, apply edits, then apply the keywords.
+
+    The four stages are decided on keys and labels, and the ledger is rewritten once. The edits of
+    all copies of a line compete for the copy that stays, also with the winners of earlier runs.
+    Edits of lines that are replaced are set aside. Nothing is published unless the rows add up.
+    """
+    entries, removed = warehouse.entries.read(), warehouse.removed_entries
+    with Scratch(warehouse.spark) as scratch:
+        copies = scratch.stage(_copies(entries))
+        outgoing, added = _reissue(_without(entries, copies), lines, warehouse, scratch)
+        gone = stack(copies, outgoing)
+        removed.append_new(gone, ["txn_id"])
+
+        arrived = lines.select(*STATEMENT).distinct()
+        editable = splittable_join(_without(entries, copies), arrived, STATEMENT, "left_anti")
+        winners = _settle_edits(edits, entries, arrived, warehouse, scratch)
+        decided = corrections.decide_categories(editable, winners, settings)
+        is_change = F.expr("new_category != old_category")
+        changes = scratch.stage(keep_where(_decisions(decided), is_change))
+        warehouse.category_changes.append_new(changes, _CHANGE)
+
+        partitions = LEDGER_LAYOUT.partitions_of(stack(gone, changes))
+        is_touched = LEDGER_LAYOUT.is_in(partitions)
+        labels = changes.withColumnRenamed("new_category", "label")
+        staying = corrections.with_edits(_without(entries.where(is_touched), gone), labels)
+        rewritten = scratch.stage(stack(staying, added))
+        after = entries.where(~is_touched).count() + rewritten.count()
+        parts = (entries, copies, outgoing, added, changes)
+        counts = LedgerCounts(*(part.count() for part in parts), after)
+        if counts.before - counts.copies - counts.replaced + counts.added != counts.after:
+            raise ValueError(f"The rows do not add up: {counts}")
+        warehouse.entries.replace_partitions(rewritten, partitions)
+    return counts
+
+
 def import_entries(entries: DataFrame, warehouse: Warehouse) -> None:
     """Take over rows that already have their ids, such as an existing ledger."""
-    warehouse.entries.append_new(_with_month(entries), ["txn_id"])
+    warehouse.entries.append_new(with_ledger_partition(entries), ["txn_id"])
 
 
 def prepare_lines(rows: DataFrame, rules: IngestRules, scratch: Scratch) -> DataFrame:
@@ -47,26 +101,21 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> int:
 def replace_statements(lines: DataFrame, warehouse: Warehouse) -> None:
     """Make the labelled lines the whole content of their statements, new or stored.
 
-    The rows that go are kept in ``replaced_entries``. A statement that is already stored exactly as
+    The rows that go are kept in ``removed_entries``. A statement that is already stored exactly as
     given keeps its rows and their ids.
     """
-    entries = warehouse.entries.read()
     with Scratch(warehouse.spark) as scratch:
-        changed = scratch.stage(_changed_statements(entries, lines))
-        outgoing = scratch.stage(splittable_join(entries, changed, STATEMENT, "left_semi"))
-        incoming = splittable_join(lines, changed, STATEMENT, "left_semi")
-        added = _as_entries(incoming, _highest_id(warehouse))
-        warehouse.replaced_entries.append_new(outgoing, ["txn_id"])
-        _rewrite_months(warehouse, outgoing, lambda rows: stack(_without(rows, outgoing), added))
+        outgoing, added = _reissue(warehouse.entries.read(), lines, warehouse, scratch)
+        warehouse.removed_entries.append_new(outgoing, ["txn_id"])
+        _rewrite(warehouse, outgoing, lambda rows: stack(_without(rows, outgoing), added))
 
 
 def remove_reloaded_copies(warehouse: Warehouse) -> None:
-    """Keep the first copy of every line; ``removed_copies`` maps each removed id to it."""
-    copies = corrections.reloaded_copies(warehouse.entries.read())
+    """Keep the first copy of every line; ``removed_entries`` has the others, each with its id."""
     with Scratch(warehouse.spark) as scratch:
-        copies = scratch.stage(copies.select("txn_id", "kept_txn_id", "month_year"))
-        warehouse.removed_copies.append_new(copies, ["txn_id"])
-        _rewrite_months(warehouse, copies, lambda rows: _without(rows, copies))
+        copies = scratch.stage(_copies(warehouse.entries.read()))
+        warehouse.removed_entries.append_new(copies, ["txn_id"])
+        _rewrite(warehouse, copies, lambda rows: _without(rows, copies))
 
 
 def apply_edits(edits: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
@@ -78,7 +127,7 @@ def apply_edits(edits: DataFrame, warehouse: Warehouse, scratch: Scratch) -> Dat
     entries = warehouse.entries.read()
     checked = scratch.stage(corrections.check_edits(edits, entries))
     warehouse.rejected_edits.append_new(checked.where("reason IS NOT NULL"), ["edit_id"])
-    stored = entries.selectExpr("txn_id", "month_year", "category AS old_category")
+    stored = entries.selectExpr("txn_id", *_PARTITION, "category AS old_category")
     winners = corrections.winning_edits(checked.where("reason IS NULL"))
     winners = scratch.stage(winners.join(stored, "txn_id"))
     _relabel(warehouse, winners.where("label != old_category"))
@@ -94,25 +143,56 @@ def recategorize(
     """
     entries = warehouse.entries.read()
     winners = corrections.winning_edits(corrections.label_edits(edits).where("label IS NOT NULL"))
-    decided = corrections.decide_categories(entries, winners, settings)
-    decisions = scratch.stage(
-        decided.withColumnRenamed("category", "old_category").select(
-            *warehouse.category_changes.schema.names, "account_id", "month_year", "debit"
-        )
-    )
+    decisions = scratch.stage(_decisions(corrections.decide_categories(entries, winners, settings)))
     changes = decisions.where("new_category != old_category")
-    warehouse.category_changes.append_new(changes, ["txn_id", "old_category", "new_category"])
+    warehouse.category_changes.append_new(changes, _CHANGE)
     _relabel(warehouse, changes.withColumnRenamed("new_category", "label"))
     return decisions
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_year", dates.month_label("txn_date"))
+def _copies(entries: DataFrame) -> DataFrame:
+    return corrections.reloaded_copies(entries).withColumn("reason", F.lit("reloaded_copy"))
+
+
+def _reissue(
+    entries: DataFrame, lines: DataFrame, warehouse: Warehouse, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the lines' statements lose, and the numbered rows that they gain."""
+    changed = scratch.stage(_changed_statements(entries, lines))
+    outgoing, incoming = (
+        splittable_join(rows, changed, STATEMENT, "left_semi") for rows in (entries, lines)
+    )
+    why = {"reason": F.lit(corrections.REPLACED), "kept_txn_id": F.lit(None).cast("bigint")}
+    return scratch.stage(outgoing.withColumns(why)), _as_entries(incoming, _highest_id(warehouse))
+
+
+def _settle_edits(
+    edits: DataFrame, entries: DataFrame, arrived: DataFrame, warehouse: Warehouse, scratch: Scratch
+) -> DataFrame:
+    """Store the winning and the refused edits, and return the former.
+
+    An id that once named no row may since have gone to a new line, so such edits stay refused.
+    """
+    strays = warehouse.rejected_edits.read().where(F.col("reason") == corrections.UNKNOWN_ROW)
+    fresh = corrections.label_edits(missing_from(strays, edits, ["edit_id"]))
+    earlier = missing_from(fresh, warehouse.winning_edits.read(), ["edit_id"])
+    contenders = stack(fresh, earlier.withColumn("new_category", F.col("label")))
+    removed = warehouse.removed_entries.read()
+    routed = scratch.stage(corrections.route_edits(contenders, entries, removed, arrived))
+    warehouse.rejected_edits.append_new(routed.where("reason IS NOT NULL"), ["edit_id"])
+    valid = routed.where("reason IS NULL").withColumn("txn_id", F.col("target_id"))
+    warehouse.winning_edits.replace(corrections.winning_edits(valid))
+    return warehouse.winning_edits.read()
+
+
+def _decisions(decided: DataFrame) -> DataFrame:
+    renamed = decided.withColumnRenamed("category", "old_category")
+    return renamed.select(*_CHANGE, "decided_by", "account_id", "debit", *_PARTITION)
 
 
 def _highest_id(warehouse: Warehouse) -> int:
     """The highest ``txn_id`` given out so far. Ids of removed rows are not used again."""
-    tables = (warehouse.entries, warehouse.removed_copies)
+    tables = (warehouse.entries, warehouse.removed_entries)
     ids = stack(*(table.read().select("txn_id") for table in tables))
     return ids.agg(F.max("txn_id")).first()[0] or 0
 
@@ -125,7 +205,7 @@ def _as_entries(lines: DataFrame, after_id: int) -> DataFrame:
         "txn_id": depth * _ID_BUCKETS + bucket + (after_id + 1),
         "loaded_at": F.current_timestamp(),
     }
-    return _with_month(lines.select(*_CONTENT)).withColumns(stamps)
+    return with_ledger_partition(lines.select(*_CONTENT)).withColumns(stamps)
 
 
 def _changed_statements(entries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -144,13 +224,13 @@ def _without(rows: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def _relabel(warehouse: Warehouse, changes: DataFrame) -> None:
-    _rewrite_months(warehouse, changes, lambda rows: corrections.with_edits(rows, changes))
+    _rewrite(warehouse, changes, lambda rows: corrections.with_edits(rows, changes))
 
 
-def _rewrite_months(
+def _rewrite(
     warehouse: Warehouse, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Pass the months that have a touched row through ``change``; other months keep their files."""
-    months = [row.month_year for row in touched.select("month_year").distinct().collect()]
-    rows = warehouse.entries.read().where(F.col("month_year").isin(months))
-    warehouse.entries.replace_partitions(change(rows), months)
+    """Pass the partitions that have a touched row through ``change``; others keep their files."""
+    partitions = LEDGER_LAYOUT.partitions_of(touched)
+    rows = warehouse.entries.read().where(LEDGER_LAYOUT.is_in(partitions))
+    warehouse.entries.replace_partitions(change(rows), partitions)

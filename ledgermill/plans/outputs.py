@@ -9,6 +9,7 @@ from ledgermill.functions import dates
 from ledgermill.keys import ACCOUNT
 from ledgermill.operators import report, search
 from ledgermill.rules import Settings
+from ledgermill.sources.layout import BUCKET
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 
@@ -35,6 +36,7 @@ def write_reports(
 
 def export_json(ledger: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Export the ledger, once with a folder per month and once combined, and read both back."""
+    ledger = ledger.drop(BUCKET)
     by_month = ledger.withColumn("month_year", dates.month_label("txn_date"))
     return {
         "monthly": warehouse.export("monthly", by_month, "month_year"),

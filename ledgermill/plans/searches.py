@@ -1,19 +1,68 @@
 """Answering all owners' saved requests, searches and questions in one run."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import SECONDS_PER_DAY
 from ledgermill.keys import ACCOUNT
 from ledgermill.operators import answers, criteria, questions, requests
-from ledgermill.relational import prefilter, splittable_join, stack, use_all_cores
+from ledgermill.operators.range_totals import range_totals, row_totals
+from ledgermill.operators.ranking import ranked_rows
+from ledgermill.operators.records import value_of, with_fields
+from ledgermill.relational import splittable_join, stack, use_all_cores
 from ledgermill.rules import Settings
+from ledgermill.sources.layout import of_accounts
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 
-_LISTED = ("question_id", "rank_no", *criteria.FOUND)
-_SECONDS_PER_DAY = 86_400
+# The group of the rows that lack a field.
+NO_VALUE = "(none)"
+BREAKDOWN_FIELDS = (
+    "category", "bank_name", "month_year", "quarter", "day_of_week", "is_weekend", "is_debit",
+    "is_credit", "amount_range", "is_recurring", "payment_method", "details_source", "send_to",
+    "recipient_name", "recipient_bank",
+)
+
+_LISTED_FIELDS = ("description", "payment_method", "recipient_name")
+_LISTED = (
+    "question_id", "rank_no", "txn_id", "account_id", "txn_date", "description", "category",
+    "amount", "payment_method", "recipient_name",
+)
+_FIGURES = ("account_id", "transaction_count", "total_amount", "average_amount")
+_BY_FIELD = ("split AS field_name", "group_value AS field_value", *_FIGURES)
+
+
+class _Run:
+    """Checked searches, with the fields that they need of their accounts' records."""
+
+    def __init__(
+        self,
+        checked: DataFrame,
+        ledger: DataFrame,
+        settings: Settings,
+        scratch: Scratch,
+        group_fields: Sequence[str] = (),
+        shown_fields: Sequence[str] = (),
+    ):
+        self.searches, fields = criteria.prepare(checked, group_fields)
+        searched = of_accounts(ledger, self.searches)
+        self._records = with_fields(searched, [*fields, *shown_fields], settings, scratch)
+        self._scratch = scratch
+
+    def ranked(self, searches: DataFrame) -> DataFrame:
+        return ranked_rows(searches, self._records, self._scratch)
+
+    def totals(self, no_value: str = NO_VALUE, ranked: DataFrame | None = None) -> DataFrame:
+        """Searches with a limit are added up from their ``ranked`` rows, others by prefix sums."""
+        value = value_of(F.col("split"), self._records, no_value)
+        unlimited = self.searches.where("row_limit IS NULL")
+        totals = range_totals(unlimited, self._records, value, self._scratch)
+        if ranked is None:
+            return totals
+        return stack(totals, row_totals(ranked.where("row_limit IS NOT NULL"), value))
 
 
 def answer_requests(
@@ -31,10 +80,48 @@ def answer_requests(
         if kind == requests.FIND:
             results = requests.find_results(accepted, ledger)
         else:
-            results = requests.aggregate_results(accepted, ledger, scratch)
+            searches = criteria.check_searches(requests.as_searches(accepted))
+            totals = _Run(searches, ledger, Settings(), scratch).totals()
+            results = totals.selectExpr("question_id AS request_id", "group_value", *_FIGURES)
         return warehouse.publish(f"{kind}_results", _clustered(results, "request_id"))
 
 
+def break_down_requests(
+    saved: DataFrame,
+    ledger: DataFrame,
+    settings: Settings,
+    warehouse: Warehouse,
+    fields: Sequence[str] = BREAKDOWN_FIELDS,
+) -> DataFrame:
+    """Publish what each saved request finds, totalled by each of these fields, and read it back.
+
+    A request's own grouping plays no part. The refused ones go to ``refused_breakdowns``.
+    """
+    ungrouped = saved.withColumn("group_field", F.lit(None).cast("string"))
+    checked = requests.check_requests(ungrouped, (requests.FIND, requests.AGGREGATE))
+    warehouse.publish("refused_breakdowns", checked.where("refusal IS NOT NULL"))
+    searches = criteria.check_searches(requests.as_searches(checked.where("refusal IS NULL")))
+    with Scratch(warehouse.spark) as scratch:
+        totals = _Run(searches, ledger, settings, scratch, fields).totals()
+        results = totals.selectExpr("question_id AS request_id", *_BY_FIELD)
+        return warehouse.publish("breakdowns", _clustered(results, "request_id", "field_name"))
+
+
+def total_searches(
+    searches: DataFrame, ledger: DataFrame, settings: Settings, warehouse: Warehouse
+) -> DataFrame:
+    """Publish count, total and average of searches that are given as data, and read them back.
+
+    ``criteria.CRITERIA`` lists the columns. Each search is split by its own ``group_field``, which
+    may be any field of the record. Searches with a ``doubt`` go to ``refused_searches``.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        run = _Run(_checked(searches, warehouse), ledger, settings, scratch)
+        totals = run.totals(ranked=run.ranked(run.searches.where("row_limit IS NOT NULL")))
+        results = totals.selectExpr("question_id", *_BY_FIELD)
+        return warehouse.publish("search_totals", _clustered(results, "question_id"))
+
+
 def run_searches(
     searches: DataFrame, ledger: DataFrame, settings: Settings, warehouse: Warehouse
 ) -> DataFrame:
@@ -43,11 +130,9 @@ def run_searches(
     ``criteria.CRITERIA`` lists the columns. Searches with a ``doubt`` go to ``refused_searches``.
     """
     with Scratch(warehouse.spark) as scratch:
-        checked = criteria.check_searches(searches)
-        warehouse.publish("refused_searches", checked.where("doubt IS NOT NULL"))
-        ranked = criteria.rank_matches(_matches(checked, ledger, settings, scratch))
-        listed = _clustered(ranked.select(*_LISTED), "question_id", "rank_no")
-        return warehouse.publish("search_results", listed)
+        checked = _checked(searches, warehouse)
+        run = _Run(checked, ledger, settings, scratch, shown_fields=_LISTED_FIELDS)
+        return warehouse.publish("search_results", _listing(run.ranked(run.searches)))
 
 
 def run_listing_questions(
@@ -71,44 +156,44 @@ def answer_questions(
     warehouse: Warehouse,
     today: date | None = None,
 ) -> DataFrame:
-    """Publish a worded answer to each question, and read the answers back.
+    """Publish a worded answer to each question, one row for each group, and read the answers back.
 
     A question is taken as of the UTC day of its ``asked_at``; without one as of ``today``, or else
     of its account's last ledger row. The rows of questions that ask for a list are published as
-    ``question_listings``, and all figures by group as ``question_totals``.
+    ``question_listings``.
     """
     with Scratch(warehouse.spark) as scratch:
         read = scratch.stage(_interpreted(asked, ledger, today))
-        matches = _matches(read, ledger, settings, scratch)
+        checked = criteria.check_searches(read)
+        run = _Run(checked, ledger, settings, scratch, shown_fields=_LISTED_FIELDS)
         is_list = F.col("purpose") == questions.LIST
-        with_purpose = matches.join(read.select("question_id", "purpose"), "question_id")
-        needs_order = is_list | F.isnotnull("row_limit")
-        ranked = scratch.stage(criteria.rank_matches(with_purpose.where(needs_order)))
-
-        listed = _clustered(ranked.where(is_list).select(*_LISTED), "question_id", "rank_no")
-        warehouse.publish("question_listings", listed)
-        totals = answers.group_totals(stack(ranked, with_purpose.where(~needs_order)))
-        groups = warehouse.publish("question_totals", totals)
+        ordered = read.where(is_list | F.isnotnull("row_limit"))
+        ranked = scratch.stage(run.ranked(run.searches.join(ordered, "question_id", "left_semi")))
+        listed = ranked.join(read.where(is_list), "question_id", "left_semi")
+        warehouse.publish("question_listings", _listing(listed))
+        groups = scratch.stage(run.totals(no_value="", ranked=ranked))
         return warehouse.publish("question_answers", answers.answer(read, groups))
 
 
+def _checked(searches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    checked = criteria.check_searches(searches)
+    warehouse.publish("refused_searches", checked.where("doubt IS NOT NULL"))
+    return checked
+
+
 def _interpreted(asked: DataFrame, ledger: DataFrame, today: date | None) -> DataFrame:
     time = F.col("asked_at") if "asked_at" in asked.columns else F.lit(None).cast("timestamp")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
     dated = asked.withColumn("asked_on", F.coalesce(day, F.lit(today)))
-    own_rows = prefilter(ledger, dated.where("asked_on IS NULL"), ACCOUNT)
+    own_rows = of_accounts(ledger, dated.where("asked_on IS NULL"))
     last_days = own_rows.groupBy(*ACCOUNT).agg(F.max("txn_date").alias("last_day"))
     anchored = splittable_join(use_all_cores(dated), last_days, ACCOUNT, "left")
     asked_on = F.coalesce("asked_on", "last_day", F.current_date())
     return questions.interpret(anchored.withColumn("asked_on", asked_on))
 
 
-def _matches(
-    searches: DataFrame, ledger: DataFrame, settings: Settings, scratch: Scratch
-) -> DataFrame:
-    accepted = searches.where("doubt IS NULL")
-    records = scratch.stage(criteria.searched_records(use_all_cores(ledger), accepted, settings))
-    return scratch.stage(criteria.matching_rows(accepted, records))
+def _listing(ranked: DataFrame) -> DataFrame:
+    return _clustered(ranked.select(*_LISTED), "question_id", "rank_no")
 
 
 def _clustered(results: DataFrame, key: str, *order: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The whole way from exported mail to the ledger."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from ledgermill.operators.mail import LANDED_FILE
 from ledgermill.plans.acquire import download_attachments, unlock_statements
 from ledgermill.plans.ingest import RowCounts, ingest_files
 from ledgermill.relational import stack
-from ledgermill.rules import IngestRules, MailRoute, Settings
+from ledgermill.rules import IngestRules, Settings
 from ledgermill.sources.formats import CONTAINER, StatementFormat
 from ledgermill.sources.tables import Mail
 from ledgermill.sources.warehouse import Warehouse
@@ -17,7 +15,7 @@ from ledgermill.sources.warehouse import Warehouse
 
 def mail_to_ledger(
     messages: Mail,
-    routes: Sequence[MailRoute],
+    routes: DataFrame,
     passwords: DataFrame,
     rules: IngestRules,
     warehouse: Warehouse,
@@ -48,15 +46,17 @@ def failed_files(warehouse: Warehouse, settings: Settings) -> DataFrame:
         .where("document_id IS NULL")
         .selectExpr("account_id", "file_name", "'unlock' AS stage", "status AS reason")
     )
+    target = warehouse.ingest_target(settings)
+    problem = "IF(lost_name, 'lost_name', IF(is_bad_file, 'bad_file', 'no_transactions'))"
+    logged = target.ingest_log.read().where("transaction_count = 0")
     ingests = (
-        warehouse.ingest_target(settings)
-        .ingest_log.read()
-        .where("transaction_count = 0")
+        stack(logged.withColumn("problem", F.expr(problem)), target.synced_files.read())
+        .where("problem IS NOT NULL")
         .selectExpr(
             "account_id",
             "concat(document_id, '.pdf') AS file_name",
             "'ingest' AS stage",
-            "IF(lost_name, 'lost_name', IF(is_bad_file, 'bad_file', 'no_transactions')) AS reason",
+            "problem AS reason",
         )
     )
     return stack(downloads, unlocks, ingests, warehouse.set_aside_files.read())

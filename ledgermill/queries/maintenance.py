@@ -10,7 +10,7 @@ from ledgermill.functions.money import total
 from ledgermill.keys import STATEMENT
 from ledgermill.operators import corrections
 from ledgermill.plans import maintenance, totals
-from ledgermill.relational import named, side_by_side
+from ledgermill.relational import named, side_by_side, splittable_join
 from ledgermill.sources.config import load_ingest_rules, load_settings
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_ledger, read_table
@@ -61,7 +61,7 @@ def dedupe_reloaded_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove reloaded copies, and list the remaining rows with the number of copies each had."""
     warehouse = _with_ledger(spark, data_dir)
     maintenance.remove_reloaded_copies(warehouse)
-    removed = warehouse.removed_copies.read().groupBy(F.col("kept_txn_id").alias("txn_id")).count()
+    removed = warehouse.removed_entries.read().groupBy(F.col("kept_txn_id").alias("txn_id")).count()
     own = ("txn_id", "account_id", "txn_date", "debit", "credit", "category")
     cleaned = warehouse.entries.read().join(removed, "txn_id", "left")
     return cleaned.selectExpr(*own, "1 + coalesce(count, 0) AS copy_count")
@@ -85,6 +85,24 @@ def recategorize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.category_moves(decisions)
 
 
+def maintain_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop copies, take in statements, apply edits and keywords; total by month and category."""
+    warehouse, lines = _with_ledger(spark, data_dir), _new_lines(spark, data_dir)
+    edits, settings = read_table(spark, data_dir, "category_edits"), load_settings(spark, data_dir)
+    maintenance.bring_up_to_date(lines, edits, settings, warehouse)
+    arrived = lines.select(*STATEMENT, F.lit(True).alias("is_new")).distinct()
+    marked = warehouse.entries.read().join(warehouse.winning_edits.read(), "txn_id", "left")
+    figures = named(
+        transaction_count=F.count("*"),
+        new_count=F.count("is_new"),
+        edited_count=F.count("edit_id"),
+        debit_sum=total("debit"),
+        credit_sum=total("credit"),
+    )
+    rows = splittable_join(marked, arrived, STATEMENT, "left")
+    return rows.groupBy("account_id", "month_year", "category").agg(*figures)
+
+
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly totals from three batches of the ledger, in the order they were loaded."""
     ledger, warehouse = read_ledger(spark, data_dir), Warehouse.temporary(spark)

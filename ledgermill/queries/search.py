@@ -103,6 +103,12 @@ def run_aggregate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer_requests(spark, data_dir, requests.AGGREGATE)
 
 
+def break_down_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each saved search finds, totalled by each of fifteen fields such as bank and method."""
+    saved = read_table(spark, data_dir, "search_requests")
+    return searches.break_down_requests(saved, *_job_inputs(spark, data_dir))
+
+
 def run_ranked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that owners' questions ask to list, each in its own order, to its limit."""
     asked = read_table(spark, data_dir, "expense_questions")

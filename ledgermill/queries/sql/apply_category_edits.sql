@@ -1,13 +1,5 @@
-WITH labelled AS (
-  SELECT DISTINCT edit_id, txn_id, edited_at,
-         upper(regexp_replace(new_category, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS label
-  FROM category_edits
-)
+-- uses: labelled_edits
 SELECT txn_id, account_id, l.category AS old_category, label AS category, edit_id,
        count(*) OVER (PARTITION BY txn_id) AS valid_edit_count
-FROM labelled JOIN ledger_entries l USING (txn_id)
-WHERE label IN ('FOOD_DELIVERY', 'GROCERY', 'SHOPPING', 'TRANSPORT', 'HEALTHCARE', 'RESTAURANTS',
-                'FRUITS_VEGETABLES', 'INTEREST_INCOME', 'RENT', 'SALARY', 'RECHARGE',
-                'LOAN_PAYMENT', 'CREDIT_CARD_PAYMENT', 'SUBSCRIPTION_SERVICES', 'UTILITY_BILLS',
-                'FOODS_DRINKS', 'ENTERTAINMENT', 'EDUCATION', 'PERSONAL', 'OTHER')
+FROM labelled_edits JOIN ledger_entries l USING (txn_id)
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY edited_at DESC, edit_id DESC) = 1

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.text import literal
+
 MAX_BROADCAST_KEYS = 2_000_000
 
+_LANES = 4096
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
@@ -102,6 +107,23 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def deal_by_weight(rows: DataFrame, key: Sequence[str], weight: Column, per_task: int) -> DataFrame:
+    """Deal rows into tasks of even weight, about ``per_task`` at most, and use all cores.
+
+    A task takes one stretch of the running weight. That runs through a fixed number of hash lanes,
+    whose totals are taken at once, so no task has to see all rows.
+    """
+    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES)).cast("int")
+    totals = dict(rows.groupBy(lane).agg(F.sum(weight)).collect())
+    *starts, whole = accumulate((totals.get(own, 0) for own in range(_LANES)), initial=0)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-whole // per_task), min(cores, len(totals)), 1)
+    in_lane = F.sum(weight).over(Window.partitionBy(lane).orderBy(*key))
+    middle = F.get(literal(starts, "array<bigint>"), lane) + in_lane - weight / 2
+    numbered = rows.withColumn("_task", (middle * tasks / max(whole, 1)).cast("int"))
+    return numbered.repartitionById(tasks, "_task").drop("_task")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

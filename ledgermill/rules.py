@@ -1,5 +1,7 @@
 """The vocabulary of the ledger, and the owner's configuration as plain values."""
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -125,11 +127,12 @@ class IngestRules:
     layouts: Mapping[str, Mapping[str, Sequence[str]]]
     keep_broken_atm: bool = False
 
-
-class MailRoute(NamedTuple):
-    """Where one bank's statements come from."""
-
-    bank: str
-    provider: str
-    sender: str
-    subject_query: str | None = None
+    @property
+    def digest(self) -> str:
+        """Changes with any rule that decides which rows of a statement are accepted."""
+        aliases = {
+            bank: {name: sorted(spellings) for name, spellings in layout.items()}
+            for bank, layout in self.layouts.items()
+        }
+        deciding = [self.settings.banks, self.settings.date_formats, aliases, self.keep_broken_atm]
+        return hashlib.sha256(json.dumps(deciding, sort_keys=True).encode()).hexdigest()

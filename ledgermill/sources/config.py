@@ -1,8 +1,8 @@
 """Settings, bank layouts and mail routes.
 
 These tables describe the installation and do not grow with the accounts. Only some of their rows
-are loaded: the 25 settings that the library knows, the layouts of the banks that those name, and a
-checked number of routes. They become constants in the plan, so rules apply without any join.
+are loaded: the 25 settings that the library knows, and the layouts of the banks that those name.
+They become constants in the plan, so rules apply without any join. Routes stay a table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +15,12 @@ from ledgermill.rules import (
     SETTING_NAMES,
     UNKNOWN_BANK,
     IngestRules,
-    MailRoute,
     Settings,
 )
 from ledgermill.sources.tables import read_table
 
 ALL_BANKS = "all"
-MAX_ROUTES = 50_000
+MAX_BROADCAST_ROUTE_BYTES = 32 << 20
 
 # Settings that hold a single value, and lists that keep their case.
 SINGLE_VALUE_SETTINGS = ("ENV", "COLLECTION_NAME", "COMBINED_FILE")
@@ -91,17 +90,23 @@ def load_ingest_rules(
     return IngestRules(settings, layouts)
 
 
-def load_routes(spark: SparkSession, data_dir: str, bank: str = ALL_BANKS) -> list[MailRoute]:
-    """Load the mail routes of one bank, named in any case, or of all."""
-    table = read_table(spark, data_dir, "mail_routes")
+def load_routes(
+    spark: SparkSession,
+    data_dir: str,
+    bank: str = ALL_BANKS,
+    max_broadcast_bytes: int = MAX_BROADCAST_ROUTE_BYTES,
+) -> DataFrame:
+    """The mail routes of one bank, named in any case, or of all.
+
+    They are measured, and marked for broadcast if they are small enough; else joins shuffle them.
+    """
+    routes = read_table(spark, data_dir, "mail_routes")
     if bank.lower() != ALL_BANKS:
-        table = table.where(F.lower("bank") == bank.lower())
-    routes = [MailRoute(*row) for row in table.take(MAX_ROUTES + 1)]
-    if len(routes) > MAX_ROUTES:
-        raise ValueError(f"mail_routes has more than {MAX_ROUTES} banks; download bank by bank")
-    if not routes and bank.lower() != ALL_BANKS:
+        routes = routes.where(F.lower("bank") == bank.lower())
+    size = routes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if not size and bank.lower() != ALL_BANKS:
         raise ValueError(f"No mail route for bank {bank!r}")
-    return routes
+    return F.broadcast(routes) if size <= max_broadcast_bytes else routes
 
 
 def _entries() -> Column:

@@ -5,6 +5,7 @@ open names with a colon, all of which owners' files have. So tasks list and read
 themselves, through Arrow's file systems.
 """
 
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -13,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions import file_names
+from ledgermill.relational import deal_by_weight
 from ledgermill.sources.folders import task_file_system
 from ledgermill.tasks import FILES_PER_BATCH, flat_map
 
 SHARDS = 1024
+TASK_BYTES = 128 << 20
+# Opening a file costs about as much as reading so many bytes.
+OPENING_BYTES = 64 << 10
 
 _NAMES = "account_id bigint, file_name string"
+_LISTING = f"{_NAMES}, modified_ns bigint, size_bytes bigint"
+# How long a file system's clock stands still, in seconds: one with fractions, and one without.
+_FINE_TICK, _COARSE_TICK = 0.02, 2.0
 
 
 class DropFolders:
@@ -27,9 +35,9 @@ class DropFolders:
     With an ``owner``, the root itself is that one account's folder.
     """
 
-    def __init__(self, root: str, owner: int | None = None):
+    def __init__(self, root: str, owner: int | None = None, task_bytes: int = TASK_BYTES):
         self._system, self._root = task_file_system(str(root))
-        self._owner = owner
+        self._owner, self._task_bytes = owner, task_bytes
 
     def folder_of(self, account_id: int) -> str:
         """Where an account's files lie."""
@@ -42,18 +50,22 @@ class DropFolders:
         return rows if self._owner is None else rows.where(F.col("account_id") == self._owner)
 
     def names(self, spark: SparkSession) -> DataFrame:
-        """The ``account_id`` and ``file_name`` of every file, as of when it is computed."""
-        return flat_map(spark.range(SHARDS if self._owner is None else 1), self._list, _NAMES)
+        """Every file's ``account_id, file_name, modified_ns, size_bytes``; none is opened."""
+        return flat_map(spark.range(SHARDS if self._owner is None else 1), self._list, _LISTING)
 
-    def statements(self, names: DataFrame) -> DataFrame:
-        """The listed files with the statement ending, with their bytes and ``document_id``.
+    def statements(self, listing: DataFrame) -> DataFrame:
+        """The listed files with the statement ending, with their bytes and ``document_id`` added.
 
-        Only names are dealt out, so that many tasks read a large account.
+        Names are packed into tasks by their listed sizes, so the number of tasks follows the bytes
+        and many share a large account. A file that has gone since the listing gives no row.
         """
-        name, cores = F.col("file_name"), names.sparkSession.sparkContext.defaultParallelism
-        wanted = names.where(file_names.is_statement(name)).select("account_id", name)
-        dealt = wanted.repartition(cores, "account_id", name)
-        files = flat_map(dealt, self._read, f"{_NAMES}, file_bytes binary", FILES_PER_BATCH)
+        name, place = F.col("file_name"), ["account_id", "file_name", "modified_ns"]
+        wanted = listing.where(file_names.is_statement(name))
+        ordered = wanted.select(*place, *wanted.drop(*place).columns)
+        cost = F.col("size_bytes") + OPENING_BYTES
+        dealt = deal_by_weight(ordered, place, cost, self._task_bytes)
+        schema = f"{ordered.schema.toDDL()}, file_bytes binary"
+        files = flat_map(dealt, self._read, schema, FILES_PER_BATCH)
         return files.withColumn("document_id", file_names.stem(name))
 
     def save(self, files: DataFrame) -> int:
@@ -70,7 +82,7 @@ class DropFolders:
         for account_id in self._accounts(shard):
             for entry in self._entries(self.folder_of(account_id)):
                 if entry.is_file:
-                    yield account_id, entry.base_name
+                    yield account_id, entry.base_name, entry.mtime_ns, entry.size
 
     def _accounts(self, shard: int) -> list[int]:
         if self._owner is not None:
@@ -81,9 +93,14 @@ class DropFolders:
     def _entries(self, folder: str) -> list[fs.FileInfo]:
         return self._system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
 
-    def _read(self, account_id: int, name: str) -> Iterator[tuple]:
-        with self._system.open_input_file(f"{self.folder_of(account_id)}/{name}") as stream:
-            yield account_id, name, stream.read()
+    def _read(self, account_id: int, name: str, modified_ns: int, *others) -> Iterator[tuple]:
+        _outwait_tick(modified_ns)
+        try:
+            stream = self._system.open_input_file(f"{self.folder_of(account_id)}/{name}")
+        except FileNotFoundError:
+            return
+        with stream:
+            yield account_id, name, modified_ns, *others, stream.read()
 
     def _write(self, account_id: int, name: str, content: bytes) -> Iterator[tuple]:
         folder = self.folder_of(account_id)
@@ -95,3 +112,10 @@ class DropFolders:
             stream.write(content)
         self._system.move(draft, path)
         yield account_id, name
+
+
+def _outwait_tick(modified_ns: int) -> None:
+    """Let the clock leave a brand-new file's time, so that a change after the reading shows."""
+    tick = _FINE_TICK if modified_ns % 10**9 else _COARSE_TICK
+    if 0 < (left := modified_ns / 1e9 + tick - time.time()) <= 2 * tick:
+        time.sleep(left)

@@ -10,12 +10,16 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, where it has none, a folder in its SQL warehouse."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
-    )
+    """The session's checkpoint folder or, where it has none, a folder in its SQL warehouse.
+
+    On a cluster, a warehouse on the driver's own disk is refused.
+    """
+    context, warehouse = spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir")
+    if chosen := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return chosen
+    if warehouse.startswith(("file:", "/")) and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/scratch"
 
 
 class Scratch(Folder):
@@ -27,6 +31,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/ledgermill-{uuid.uuid4().hex}")
+        self._spark = spark
         self.create()
         self._files.deleteOnExit(self._at())
 
@@ -51,4 +56,5 @@ class Scratch(Folder):
             rows.write.parquet(path, compression="zstd")
         finally:
             spark.conf.set(_RELEASE_SHUFFLES, before)
-        return spark.read.schema(rows.schema).parquet(path)
+        # A micro-batch comes in a copy of the session, which may not plan adaptively.
+        return self._spark.read.schema(rows.schema).parquet(path)

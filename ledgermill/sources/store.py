@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ledgermill.relational import first_per_key, missing_from, splittable_join, stack
 from ledgermill.sources.folders import Folder
+from ledgermill.sources.layout import Layout, Partition
 
 _log = logging.getLogger(__name__)
 
@@ -35,19 +36,15 @@ class _Contents(NamedTuple):
 
 
 class StoredTable:
-    """A Parquet table with a declared schema, optionally partitioned by one column."""
+    """A Parquet table with a declared schema and layout."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        partition_by: str | None = None,
+        self, spark: SparkSession, path: str, schema: str | StructType, layout: Layout = Layout()
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = partition_by
+        self.layout = layout
         self._seen_version = 0
 
     @classmethod
@@ -57,7 +54,7 @@ class StoredTable:
         if not layout:
             raise FileNotFoundError(f"Nothing has been published at {path}")
         schema = StructType.fromJson(layout["schema"])
-        return cls(spark, path, schema, layout["partition_by"])
+        return cls(spark, path, schema, Layout(*layout["arrangement"]))
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change this DataFrame."""
@@ -71,12 +68,13 @@ class StoredTable:
         """Whether a write with this batch label has completed."""
         return batch in self._contents().batches
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, is_dealt: bool = False) -> None:
         """Add rows. Once many writes have piled up, the latest are rewritten together with them."""
-        folders = self._contents().folders
+        rows, folders = self._conform(rows), self._contents().folders
         if folded := _latest_small_writes(folders):
-            rows = stack(self._conform(rows), self._scan(folded))
-        self._publish(rows, [name for name in folders if name not in folded])
+            rows = stack(rows, self._scan(folded))
+        kept = [name for name in folders if name not in folded]
+        self._publish(rows if is_dealt and not folded else self.layout.deal(rows), kept)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, which makes a rerun harmless.
@@ -90,13 +88,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
-        self._publish(rows, kept=[])
+        self._publish(self.layout.deal(rows), kept=[])
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
-        """Drop the partitions with these values and add the rows, in one step."""
-        dropped = tuple(f"/{self._partition_by}={value}" for value in values)
-        folders = self._contents().folders
-        self._publish(rows, [name for name in folders if not name.endswith(dropped)])
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Drop these partitions and add the rows, in one step."""
+        dropped = tuple(map(self.layout.folder_of, partitions))
+        kept = [name for name in self._contents().folders if not name.endswith(dropped)]
+        self._publish(self.layout.deal(rows), kept)
 
     def compact(self) -> None:
         """Rewrite the rows of many small writes as one."""
@@ -114,24 +112,13 @@ class StoredTable:
         before = self._contents()
         version = f"{_VERSION}={self._last_version() + 1}"
         after = _Contents(
-            folders=kept + self._write(rows, version),
+            folders=kept + self.layout.write(rows, self.folder, version),
             batches=before.batches if batch is None else [*before.batches, batch],
-            layout={"partition_by": self._partition_by, "schema": self.schema.jsonValue()},
+            layout={"arrangement": self.layout, "schema": self.schema.jsonValue()},
         )
         self.folder.write_text(f"{version}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
         _log.info("Published %s/%s", self.folder.path, version)
 
-    def _write(self, rows: DataFrame, version: str) -> list[str]:
-        path, column = f"{self.folder.path}/{version}", self._partition_by
-        if column is None:
-            rows.write.parquet(path)
-            return [version]
-        # Rebalancing gathers a partition's rows into few files, yet splits a large partition.
-        rows = rows.hint("rebalance", column)
-        rows.write.parquet(path, partitionBy=column)
-        names = self.folder.names(version)
-        return [f"{version}/{name}" for name in names if name.startswith(f"{column}=")]
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = dict(rows.dtypes)
         for column in self.schema:

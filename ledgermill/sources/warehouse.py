@@ -7,9 +7,17 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.keys import STATEMENT_FILE
+from ledgermill.keys import STATEMENT, STATEMENT_FILE
 from ledgermill.rules import Settings
 from ledgermill.sources.folders import Folder
+from ledgermill.sources.layout import (
+    BODIES_LAYOUT,
+    BODY_BUCKET,
+    BUCKET,
+    LEDGER_LAYOUT,
+    REJECTS_LAYOUT,
+    Layout,
+)
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.store import KeyedTable, StoredTable
 from ledgermill.sources.tables import LINE_COLUMNS, SCHEMAS, VALUE_COLUMNS
@@ -38,12 +46,15 @@ class IngestTarget(NamedTuple):
     """What ingest writes under one ledger name.
 
     ``statement_months`` notes where a statement's rows are about to be stored, before they are.
+    ``ingest_log`` is about files from tables and streams, ``synced_files`` about those in folders.
     """
 
     transactions: StoredTable
     rejected_rows: StoredTable
     statement_months: StoredTable
     ingest_log: KeyedTable
+    synced_files: KeyedTable
+    sync_runs: StoredTable
 
 
 class Warehouse:
@@ -63,6 +74,12 @@ class Warehouse:
         """Statement attachments as they came, one for each account and file name."""
         return self._table("landed_files", f"{_ATTACHMENT}, file_bytes binary")
 
+    @cached_property
+    def filed_bodies(self) -> StoredTable:
+        """The contents of MIME attachments, laid out for looking up a few at a time."""
+        schema = f"{SCHEMAS['mail_bodies']}, {BODY_BUCKET} int"
+        return self._table("filed_bodies", schema, BODIES_LAYOUT)
+
     @cached_property
     def skipped_attachments(self) -> StoredTable:
         """Attachments that were not landed, and why."""
@@ -71,7 +88,8 @@ class Warehouse:
     @cached_property
     def unlocked_files(self) -> StoredTable:
         """Statements that need no password any more."""
-        return self._table("unlocked_files", f"{_UNLOCKED}, file_bytes binary")
+        schema = f"{_UNLOCKED}, content_sha256 string, file_bytes binary"
+        return self._table("unlocked_files", schema)
 
     @cached_property
     def unlock_log(self) -> KeyedTable:
@@ -100,28 +118,30 @@ class Warehouse:
         months = "account_id bigint, document_id string, month_year string"
         log = """account_id bigint, document_id string, file_id bigint, content_sha256 string,
             lost_name boolean, is_bad_file boolean, failed_pages bigint, transaction_count bigint"""
+        synced = """account_id bigint, document_id string, size_bytes bigint, modified_ns bigint,
+            content_sha256 string, read_with string, version_count int, loaded_run int,
+            line_count bigint, removed_count bigint, problem string"""
+        runs = "run_no int, listed_files bigint, opened_files bigint, ingested_files bigint"
         return IngestTarget(
-            self._table(f"{folder}/transactions", _TRANSACTION, "month_year"),
-            self._table(f"{folder}/rejected_rows", rejected),
+            self._table(f"{folder}/transactions", f"{_TRANSACTION}, {BUCKET} int", LEDGER_LAYOUT),
+            self._table(f"{folder}/rejected_rows", f"{rejected}, {BUCKET} int", REJECTS_LAYOUT),
             self._table(f"{folder}/statement_months", months),
             self._keyed(f"{folder}/ingest_log", log, *STATEMENT_FILE),
+            self._keyed(f"{folder}/synced_files", synced, *STATEMENT),
+            self._table(f"{folder}/sync_runs", runs),
         )
 
     @cached_property
     def entries(self) -> StoredTable:
         """The maintained ledger: numbered lines whose categories owners can correct."""
-        schema = f"{SCHEMAS['ledger_entries']}, month_year string"
-        return self._table("entries", schema, "month_year")
-
-    @cached_property
-    def replaced_entries(self) -> StoredTable:
-        """Ledger rows that a reissued statement took the place of."""
-        return self._table("replaced_entries", SCHEMAS["ledger_entries"])
+        schema = f"{SCHEMAS['ledger_entries']}, month_year string, {BUCKET} int"
+        return self._table("entries", schema, LEDGER_LAYOUT)
 
     @cached_property
-    def removed_copies(self) -> StoredTable:
-        """The ids of reloaded copies that were removed, each with the id that stays."""
-        return self._table("removed_copies", "txn_id bigint, kept_txn_id bigint")
+    def removed_entries(self) -> StoredTable:
+        """Rows that left the maintained ledger, and why; a reloaded copy has the id that stays."""
+        schema = f"{SCHEMAS['ledger_entries']}, reason string, kept_txn_id bigint"
+        return self._table("removed_entries", schema)
 
     @cached_property
     def rejected_edits(self) -> StoredTable:
@@ -200,8 +220,8 @@ class Warehouse:
     def _result_path(self, name: str) -> str:
         return f"{self.root}/results/{name}"
 
-    def _table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: str, layout: Layout = Layout()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", schema, layout)
 
     def _keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)

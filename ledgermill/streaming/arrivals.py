@@ -1,46 +1,47 @@
 """Mail, statement files and edits, handled as they arrive.
 
-Each micro-batch runs a job that checks the warehouse for what it already has. The tables are the
-state, so nothing is forgotten, no watermark drops old input, and a replayed batch changes nothing.
+Each micro-batch runs a job that checks the warehouse for what it already has. No state expires, so
+nothing is forgotten, no watermark drops old input, and a replayed batch changes nothing.
 Each function returns the prepared writer, for the caller to start with any trigger.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermill.operators import corrections, files
 from ledgermill.operators.mail import FLAT, MIME
-from ledgermill.plans.acquire import download_attachments
+from ledgermill.plans.acquire import download_attachments, file_bodies
 from ledgermill.plans.ingest import ingest_files
 from ledgermill.relational import stack
-from ledgermill.rules import IngestRules, MailRoute
+from ledgermill.rules import IngestRules
 from ledgermill.sources.formats import CONTAINER, StatementFormat
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import Mail
 from ledgermill.sources.warehouse import Warehouse
-from ledgermill.streaming.inbox import for_each_batch
+from ledgermill.streaming.inbox import for_each_batch, for_each_numbered_batch
+from ledgermill.streaming.known_statements import KnownStatements
 
 
 def land_attachments(
     messages: Mail,
-    routes: Sequence[MailRoute],
+    routes: DataFrame,
     warehouse: Warehouse,
     existing: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Land attachments from both providers' streams; the bodies are a static table.
 
-    Both streams run as one query, so they cannot race for a file name.
+    Both streams run as one query, so they cannot race for a file name. New bodies are filed by key
+    now, once, and each batch reads only the buckets of its own messages.
     """
+    bodies = file_bodies(messages.bodies, warehouse)
 
     def land(batch: DataFrame) -> None:
         flat, mime = (
             batch.where(F.col("export") == provider).select(*stream.columns)
             for provider, stream in streams.items()
         )
-        download_attachments(Mail(flat, mime, messages.bodies), routes, warehouse, existing)
+        download_attachments(Mail(flat, mime, bodies), routes, warehouse, existing)
 
     streams = {FLAT: messages.flat, MIME: messages.mime}
     both = stack(*(rows.withColumn("export", F.lit(name)) for name, rows in streams.items()))
@@ -53,13 +54,21 @@ def ingest_statements(
     warehouse: Warehouse,
     file_format: StatementFormat = CONTAINER,
 ) -> DataStreamWriter:
-    """Add unlocked statement files to the ledger."""
-
-    def ingest(batch: DataFrame) -> None:
-        ingest_files(batch, rules, warehouse, file_format)
+    """Add unlocked statement files to the ledger.
 
+    Keyed state tells which statements are new, so a batch of those reads none of the ledger's logs.
+    """
     progress = warehouse.progress_path(f"ingest_{rules.settings.ledger_name}")
-    return for_each_batch(files.statements_in(arriving, files.UNLOCKED), ingest, progress)
+    known = KnownStatements(warehouse.ingest_target(rules.settings).statement_months, progress)
+
+    def ingest(batch: DataFrame, batch_no: int) -> None:
+        with Scratch(warehouse.spark) as scratch, known.storing(batch_no):
+            flagged = scratch.stage(batch)
+            are_new = known.are_new(flagged, batch_no)
+            ingest_files(flagged.where("NOT is_seed"), rules, warehouse, file_format, are_new)
+
+    stream = known.flag(files.statements_in(arriving, files.UNLOCKED))
+    return for_each_numbered_batch(stream, ingest, progress)
 
 
 def track_edits(edits: DataFrame, ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

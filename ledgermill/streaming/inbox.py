@@ -16,7 +16,14 @@ def read_inbox(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of an input table as they appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    return read_arrivals(spark, folder, SCHEMAS[table], max_bytes_per_batch)
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The same for files of any schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if max_bytes_per_batch:
@@ -28,8 +35,14 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], progress_path: str
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``handle``, which must tolerate a repeat."""
-    writer = stream.writeStream.option("checkpointLocation", progress_path)
-    return writer.foreachBatch(lambda batch, _: handle(batch))
+    return for_each_numbered_batch(stream, lambda batch, _: handle(batch), progress_path)
+
+
+def for_each_numbered_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_path: str
+) -> DataStreamWriter:
+    """The same with the batch's number, which a repeat has again."""
+    return stream.writeStream.option("checkpointLocation", progress_path).foreachBatch(handle)
 
 
 def drain(job: DataStreamWriter) -> None:

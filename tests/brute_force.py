@@ -23,6 +23,7 @@ from tests.support import Rows, arrow_table, pick, run_sql, stored_rows
 
 MONTHS = [name.lower() for name in calendar.month_name[1:]]
 CONTENT = ("size_bytes", "content_sha256")
+ANSWER_FIGURES = ("transaction_count", "total_amount", "group_value", "group_count", "group_amount")
 ZERO = Decimal("0.00")
 MESSAGE = ("provider", "message_seq", "bank", "account_id")
 
@@ -226,13 +227,15 @@ def connected_groups(nodes, links) -> dict:
 
 
 def _answers(folder: str, table: str, key: str) -> Rows:
+    def figures(rows: Rows | None) -> tuple:
+        if rows is None:
+            return None, None
+        return len(rows), sum((row["amount"] for row in rows), ZERO)
+
     return [
-        {
-            key: question[key],
-            "transaction_count": None if rows is None else len(rows),
-            "total_amount": None if rows is None else sum((row["amount"] for row in rows), ZERO),
-        }
+        {key: question[key], **dict(zip(ANSWER_FIGURES, (*figures(rows), value, *figures(own))))}
         for question, _, rows in plain_answers.found_rows(folder, stored_rows(folder, table))
+        for value, own in (plain_answers.grouped(question, rows) if rows else {None: None}).items()
     ]
 
 

@@ -43,6 +43,15 @@ def found_rows(folder: str, questions: Rows) -> Iterator[tuple[dict, bool, Rows
         yield question, opening in LISTING, _narrowed(rows, subject, bool(received), clauses)
 
 
+def grouped(question: dict, rows: Rows) -> dict[str, Rows]:
+    """A question's rows under the values of the field that it groups by."""
+    fields = {"MONTH": "month_year", "DAY": "day_of_week", "SHOP": "recipient_name"}
+    said, groups = re.search(r",\s*BY\s+(\w+)", question["question"].upper()), defaultdict(list)
+    for row in rows:
+        groups[(row[fields.get(said[1], "category")] or "") if said else "all"].append(row)
+    return groups
+
+
 def _month(year: int, month: int) -> tuple[date, date]:
     year, month = year + (month - 1) // 12, (month - 1) % 12 + 1
     return date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1])

@@ -71,6 +71,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scan_metric(collected: DataFrame, metric: str, table: str = "") -> int:
+    """The sum of a metric over the file scans that ran, or over those of one table."""
+    pending, total = [collected._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            is_wanted = table in node.relation().location().rootPaths().head().toString()
+            total += is_wanted * node.metrics().apply(metric).value()
+        pending += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def _sort_key(row: Mapping) -> list[str]:
     return [str(row[name]) for name in sorted(row) if not isinstance(row[name], float)]
 

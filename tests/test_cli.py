@@ -66,11 +66,10 @@ def test_from_a_folder_of_locked_files_to_the_ledger(command, tmp_path, warehous
     standard.write_bytes(statement("99"))
     command(f"ingest --source {unlocked} --account 1")
     stored = warehouse.ingest_target(rules.settings).transactions.read()
-    assert tuples(stored, "bank_name", "debit") == [("NORTH BANK", 4), ("NORTH BANK", 6)]
+    assert tuples(stored, "bank_name", "debit") == [("NORTH BANK", 6), ("NORTH BANK", 99)]
     command("failures")
     assert tuples(warehouse.result("failed_files")) == [
         (1, "north_June 2025.pdf", "unlock", "no_password"),
-        (1, standard.name, "ingest", "lost_name"),
     ]
 
 

@@ -1,5 +1,7 @@
 """Changes to the maintained ledger and its totals: audit trails, stops and repeats."""
 
+from datetime import timedelta
+
 import pytest
 
 from ledgermill.plans import maintenance, totals
@@ -27,7 +29,7 @@ def lines(spark, *rows):
 def run_with_a_stop_and_a_repeat(job, book, stop_at):
     """A stopped run must leave the ledger as it was, and a repeat as the completed run did."""
     before = rows_of(book.entries.read())
-    june = [path for path in book.entries.paths() if path.endswith("2025-06")]
+    june = [path for path in book.entries.paths() if "=2025-06/" in path]
     with stop_at("entries"):
         job()
     assert_same_rows(book.entries.read(), before)
@@ -54,13 +56,13 @@ def test_a_reissue_replaces_its_lines_in_all_months(spark, book, stop_at):
         ("2025-04", 8),
         ("2025-06", 30),
     ]
-    assert tuples(book.replaced_entries.read(), "txn_id") == [(1,), (2,), (4,)]
+    assert tuples(book.removed_entries.read(), "txn_id") == [(1,), (2,), (4,)]
 
 
 def test_removed_copies_point_to_the_row_that_stays(book, stop_at):
     run_with_a_stop_and_a_repeat(lambda: maintenance.remove_reloaded_copies(book), book, stop_at)
     assert tuples(book.entries.read(), "txn_id") == [(1,), (2,), (3,)]
-    assert tuples(book.removed_copies.read()) == [(4, 2)]
+    assert tuples(book.removed_entries.read(), "txn_id", "kept_txn_id") == [(4, 2)]
 
 
 def test_invalid_edits_are_set_aside(spark, book, stop_at, scratch):
@@ -90,6 +92,32 @@ def test_a_backfill_logs_what_it_changed(spark, rules, book, stop_at, scratch):
     ]
 
 
+def test_all_stages_in_one_run(spark, rules, book, stop_at):
+    batch = lines(spark, entry(1, "2025-06-02", 31, document_id="june", category="SHOPPING"))
+    rows = [(1, 2, "SHOPPING", NOON), (2, 4, "rent", NOON), (3, 3, "SALARY", NOON)]
+    edits = frame(spark, "category_edits", [*rows, (4, 1, "FUEL", NOON), (5, 99, "RENT", NOON)])
+    before = rows_of(book.entries.read())
+    with stop_at("entries"):
+        maintenance.bring_up_to_date(batch, edits, rules.settings, book)
+    assert_same_rows(book.entries.read(), before)
+    assert maintenance.bring_up_to_date(batch, edits, rules.settings, book) == (4, 1, 1, 1, 2, 3)
+
+    # A later run has only a new, older edit of the removed copy; the earlier winner holds.
+    late = frame(spark, "category_edits", [(6, 4, "EDUCATION", NOON - timedelta(days=1))])
+    assert maintenance.bring_up_to_date(batch, late, rules.settings, book) == (3, 0, 0, 0, 0, 3)
+    labels = tuples(book.entries.read(), "debit", "category")
+    assert labels == [(10, "GROCERY"), (20, "RENT"), (31, "SHOPPING")]
+    assert tuples(book.removed_entries.read(), "txn_id", "debit", "reason", "kept_txn_id") == [
+        (3, 30, "replaced_line", None),
+        (4, 20, "reloaded_copy", 2),
+    ]
+    assert tuples(book.rejected_edits.read(), "edit_id", "reason") == [
+        (3, "replaced_line"),
+        (4, "unknown_label"),
+        (5, "unknown_transaction"),
+    ]
+
+
 def test_a_late_batch_corrects_later_months_exactly_once(spark, warehouse, stop_at):
     first = frame(spark, "ledger_entries", [entry(1, "2025-05-01", credit=100)])
     late = frame(spark, "ledger_entries", [entry(2, "2024-01-01", debit=30)])

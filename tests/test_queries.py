@@ -70,7 +70,7 @@ def test_query_equals_brute_force(request, results, name, tables):
     if name == "statement_folders_to_ledger":
         take_out_saved_names(rows)
     if name.startswith("answer_"):
-        rows = pick(rows, next(iter(rows[0])), "transaction_count", "total_amount")
+        rows = pick(rows, next(iter(rows[0])), *brute_force.ANSWER_FIGURES)
     assert_same_rows(rows, getattr(brute_force, name)(request.getfixturevalue(tables)))
 
 

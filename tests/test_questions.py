@@ -68,6 +68,10 @@ def test_periods(spark):
         "Total from November 2023 to February": "2023-11-01..2024-02-29",
         "List anything on 3 and 9 May 2024": "2024-05-03..2024-05-03 2024-05-09..2024-05-09",
         "List anything from May 3 to 9": "2025-05-03..2025-05-09",
+        "Total from May 1850 to June 2150": "1850-05-01..2150-06-30",
+        f"Total in {' and '.join(map(str, range(1700, 2200)))}": " ".join(
+            f"{year}-01-01..{year}-12-31" for year in range(1700, 2200)
+        ),
     }
 
     def days(row):
@@ -86,6 +90,10 @@ def test_what_is_not_understood_is_refused(spark):
         "Total grocery last week": 'I did not understand "grocery last week".',
         "List rent ever, in euros": 'I did not understand "rent ever, in euros".',
         "hello": 'I did not understand "hello".',
+        "Total groceries over 500 in 2024": 'I did not understand "groceries over 500".',
+        "Total spending at Fresh Mart ever": 'I did not understand "spending at fresh mart".',
+        "List largest payments in 2024": 'I did not understand "largest payments".',
+        "Total weekend spending ever, on weekdays": "Please give each kind of condition only once.",
         "Total paid to Fresh Mart in April": "Please name the period before the recipient.",
         "List rent ever, on weekends, on weekdays": "Please give each kind of condition only once.",
         "on 31 June 2025": "There is no such day.",
@@ -98,6 +106,16 @@ def test_what_is_not_understood_is_refused(spark):
     assert dict(read.select("question", "doubt").collect()) == expected
 
 
+def test_the_name_of_a_shop_is_taken_as_it_stands(spark):
+    shops = (
+        "Food By Nature", "Day To Day Mart", "Day By Day Mart", "May Flower Cafe", "Studio 2000",
+        "The Body Shop", "Rent A Car", "Card Gallery", "Lal And Sons", "Income Tax",
+    )
+    read = questions.interpret(asked(spark, (f"List {shop} in 2024, by day" for shop in shops)))
+    found = tuples(read, "question_id", "keyword", "doubt", "category", "payment_method")
+    assert found == [(number, shop.upper(), None, None, None) for number, shop in enumerate(shops)]
+
+
 def test_answers(spark, ledger, rules, warehouse):
     figures = {
         "Total grocery from January to March 2024": (2, 300),
@@ -112,6 +130,14 @@ def test_answers(spark, ledger, rules, warehouse):
         "Add up anything in 2025, credits only": (1, 3),
         "Add up anything ever, medium amounts, from ₹200 up": (2, 1100),
         "total for 18% lately": (1, 50),
+        "Total spending on groceries in 2024 by payment method": (3, 1200),
+        "Total debits in 2024": (4, 1300),
+        "Total income in 2024": (1, 5000),
+        "Total card payments in 2025": (1, 50),
+        "Total weekend spending": (2, 250),
+        "Total recurring payments": (1, 7),
+        "Total weekend UPI grocery spending in 2024": (1, 200),
+        "Total groceries ever, at least 20, up to ₹100": (3, 160),
     }
     sentences = {
         "How much salary did I get in 2024?": "You received ₹5,000.00 in 1 transaction for salary "
@@ -119,8 +145,7 @@ def test_answers(spark, ledger, rules, warehouse):
         "average monthly grocery spending in 2024": "You spent ₹1,200.00 in 3 transactions for "
         "grocery from 2024-01-01 up to 2024-12-31, ₹100.00 a month on average.",
         "Add up anything since March, money in as well, by month": "You moved ₹107.00 in 4 "
-        "transactions from 2025-03-01, ₹26.75 each on average. "
-        "Largest first: 2025-05 ₹67.00; 2025-03 ₹40.00.",
+        "transactions from 2025-03-01, ₹26.75 each on average.",
         "rent this year": "No transactions found for rent from 2025-01-01 up to 2025-05-20.",
     }
     typed = asked(spark, figures | sentences)
@@ -129,6 +154,12 @@ def test_answers(spark, ledger, rules, warehouse):
     for question, expected in figures.items():
         assert (found[question].transaction_count, found[question].total_amount) == expected
     assert {key: found[key].answer for key in sentences} == sentences
+    assert tuples(answers.where("group_field IS NOT NULL"), "group_answer") == [
+        ("2025-03: ₹40.00 in 1 transaction",),
+        ("2025-05: ₹67.00 in 3 transactions",),
+        ("OTHER: ₹900.00 in 1 transaction",),
+        ("UPI: ₹300.00 in 2 transactions",),
+    ]
     listed = warehouse.result("question_listings")
     assert tuples(listed, "question_id", "rank_no", "txn_id") == [(3, 1, 8), (3, 2, 9)]
 
@@ -153,7 +184,7 @@ def test_searches_given_as_data(spark, ledger, rules, warehouse):
 def test_the_text_alone_finds_what_the_saved_criteria_find(spark, shared_dir):
     matches = run_sql(sql_for("request_matches"), shared_dir)
     expected = Counter(row["request_id"] for row in matches)
-    answers = rows_of(answer_expense_questions(spark, shared_dir))
+    answers = rows_of(answer_expense_questions(spark, shared_dir).dropDuplicates(["request_id"]))
     assert len(answers) == len(stored_rows(shared_dir, "search_requests"))
     judged = [row for row in answers if row["question"] and row["request_id"] in expected]
     understood = [row for row in judged if row["status"] != "not_understood"]

@@ -9,13 +9,22 @@ from decimal import Decimal
 from itertools import pairwise, product
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgermill.operators import enrich, files, market, parsing, requests, search, summaries, trends
+from ledgermill.operators import (
+    enrich,
+    files,
+    mail,
+    market,
+    parsing,
+    requests,
+    search,
+    summaries,
+    trends,
+)
 from ledgermill.operators.components import with_components
 from ledgermill.operators.medians import aggregate_with_medians
-from ledgermill.plans import acquire, ingest, maintenance, outputs, workflow
+from ledgermill.plans import acquire, ingest, maintenance, outputs, searches, workflow
 from ledgermill.queries.catalog import all_queries, sql_for
 from ledgermill.relational import missing_from, prefilter, splittable_join
 from ledgermill.sources.config import load_routes
@@ -23,47 +32,11 @@ from ledgermill.sources.folders import Folder
 from ledgermill.sources.scratch import shared_folder
 from ledgermill.sources.store import KeyedTable
 from ledgermill.sources.tables import read_ledger, read_mail, read_table
-from tests.awkward_tables import HEADER, NOON, cell_rows, entry, statement
-from tests.brute_force import connected_groups
+from tests.awkward_tables import HEADER, NOON, cell_rows, entry, statement, write
+from tests.brute_force import connected_groups, route_statement_mail
 from tests.support import assert_same_rows, frame, plan_of, run_sql, stored_rows, tuples
 
 
-@pytest.fixture
-def large_data_settings(spark):
-    """Settings under which a few thousand rows are planned as if they were very many."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def written(monkeypatch):
-    """The DataFrames that are written during the test, as a list that the test may clear."""
-    frames = []
-
-    def noting(write):
-        def note_and_write(writer, *arguments, **options):
-            frames.append(writer._df)
-            write(writer, *arguments, **options)
-
-        return note_and_write
-
-    for name in ("parquet", "save"):
-        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
-    return frames
-
-
 def shuffles(frames):
     """The keys and the columns of each planned shuffle, as text."""
     pending = [rows._jdf.queryExecution().executedPlan() for rows in frames]
@@ -117,12 +90,12 @@ def test_long_names_are_linked_wherever_the_edit_lies(spark, scratch):
     assert dict(tuples(groups, "merchant_name", "canonical_name")) == names
 
 
-def test_requests_with_very_many_minimums_stay_exact(spark, awkward_dir, scratch):
+def test_requests_with_very_many_minimums_stay_exact(spark, awkward_dir, warehouse):
     common = {"account_id": 1, "request_kind": "aggregate"}
     rows = [common | {"request_id": n, "criteria": {"min_debit": Decimal(n)}} for n in range(200)]
     saved = frame(spark, "search_requests", rows)
     assert_same_rows(
-        requests.aggregate_results(saved, read_ledger(spark, awkward_dir), scratch),
+        searches.answer_requests(saved, "aggregate", read_ledger(spark, awkward_dir), warehouse),
         run_sql(sql_for("run_aggregate_requests"), awkward_dir, search_requests=saved.toArrow()),
     )
 
@@ -159,6 +132,32 @@ def test_one_long_statement_is_parsed_by_many_tasks(spark, rules, large_data_set
     assert sum(counts) == 20_000 and max(counts) < 6_000
 
 
+def test_cell_rows_are_scanned_once_and_their_cells_are_never_a_key(
+    spark, awkward_dir, rules, large_data_settings
+):
+    judged = parsing.judge_rows(read_table(spark, awkward_dir, "raw_rows"), rules)
+    for result in (judged, parsing.accepted_lines(judged)):
+        result.collect()
+        plan = plan_of(result)
+        assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+        assert len(re.findall(r"(?<!\], )Exchange hashpartitioning", plan)) == 3
+    assert not any("cells#" in keys for keys, _ in shuffles([judged]))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes, join", [(10**8, "BroadcastHash"), (9, "SortMerge")])
+def test_any_number_of_routes_is_joined(
+    spark, awkward_dir, tmp_path, large_data_settings, max_broadcast_bytes, join
+):
+    # The addresses are made up for the test.
+    others = [(f"bank{n}", "flat", f"post@bank{n}.example", None) for n in range(60_000)]
+    known = [tuple(row.values()) for row in stored_rows(awkward_dir, "mail_routes")]
+    folder = write(tmp_path, {"mail_routes": others + known})
+    routes = load_routes(spark, folder, max_broadcast_bytes=max_broadcast_bytes)
+    routed = mail.routed_messages(read_mail(spark, awkward_dir), routes).drop("file_name")
+    assert_same_rows(routed, route_statement_mail(awkward_dir))
+    assert set(re.findall(r"(\w+)Join ", plan_of(routed))) == {join}
+
+
 def test_a_range_search_skips_months_and_columns(spark, awkward_dir, warehouse):
     maintenance.import_entries(read_ledger(spark, awkward_dir), warehouse)
     found = search.find_in_range(warehouse.entries.read(), "2025-04-01", "2025-04-31")

@@ -13,6 +13,7 @@ import pytest
 from ledgermill.operators.enrich import enrich
 from ledgermill.sources import config
 from ledgermill.sources.formats import CONTAINER, Page, PdfFormat
+from ledgermill.sources.layout import Layout
 from ledgermill.sources.scratch import Scratch, shared_folder
 from ledgermill.sources.store import MAX_LAYERS, KeyedTable, StoredTable
 from ledgermill.sources.tables import read_table
@@ -20,11 +21,12 @@ from tests.awkward_tables import DESCRIPTIONS, container, entry, write
 from tests.support import assert_same_rows, frame, tuples
 
 SCHEMA = "id int, part string"
+BY_PART = Layout(["part"])
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "table"), SCHEMA, partition_by="part")
+    stored = StoredTable(spark, str(tmp_path / "table"), SCHEMA, BY_PART)
     stored.append(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
     return stored
 
@@ -36,7 +38,7 @@ def test_append_new_skips_stored_keys(spark, table):
 
 def test_replacing_a_partition_leaves_other_files_and_earlier_readers_alone(spark, table):
     before, untouched = table.read(), table.paths()[1]
-    table.replace_partitions(frame(spark, SCHEMA, []), ["a"])
+    table.replace_partitions(frame(spark, SCHEMA, []), [("a",)])
     assert table.paths() == [untouched]
     assert tuples(table.read()) == [(2, "b")]
     assert tuples(before) == [(1, "a"), (2, "b")]
@@ -52,7 +54,7 @@ def test_the_folder_list_stays_short_over_many_appends(spark, table):
 def test_a_failed_write_changes_nothing(spark, table):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(table.read().selectExpr("int(1 / (id - 2)) AS id", "part"))
-    reopened = StoredTable(spark, table.folder.path, SCHEMA, partition_by="part")
+    reopened = StoredTable(spark, table.folder.path, SCHEMA, BY_PART)
     reopened.replace(reopened.read().selectExpr("id + 1 AS id", "part"))
     assert tuples(table.read()) == [(2, "a"), (3, "b")]
 
@@ -92,10 +94,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 
 def test_without_a_checkpoint_folder_scratch_lies_in_the_sql_warehouse():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
     session = SimpleNamespace(sparkContext=context, conf=settings)
     assert shared_folder(session) == "hdfs:///warehouse/scratch"
+    settings["spark.sql.warehouse.dir"] = "file:/home/me/warehouse"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
     settings["spark.checkpoint.dir"] = "hdfs:///shared"
     assert shared_folder(session) == "hdfs:///shared"
 
@@ -115,7 +120,7 @@ def test_layout_problems(spark, awkward_dir):
 
 
 def test_routes_of_one_bank(spark, awkward_dir):
-    assert [route.bank for route in config.load_routes(spark, awkward_dir, "EAST")] == ["east"]
+    assert tuples(config.load_routes(spark, awkward_dir, "EAST"), "bank") == [("east",)]
     with pytest.raises(ValueError, match="nowhere"):
         config.load_routes(spark, awkward_dir, "nowhere")
 

@@ -6,11 +6,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
+from ledgermill.operators import files
+from ledgermill.plans import ingest
 from ledgermill.sources.config import load_routes
+from ledgermill.sources.store import StoredTable
 from ledgermill.sources.tables import SCHEMAS, Mail, read_table
 from ledgermill.streaming import arrivals, running_totals
-from ledgermill.streaming.inbox import drain, for_each_batch, read_inbox
+from ledgermill.streaming.inbox import drain, read_inbox
 from tests.awkward_tables import NOON, entry, statement
 from tests.support import arrow_table, frame, stored_rows, tuples
 
@@ -29,18 +33,18 @@ class Inbox:
 @pytest.fixture
 def replayed(monkeypatch):
     """Run a job so that it dies after storing a batch but before saving its progress; resume it."""
+    attach = DataStreamWriter.foreachBatch
 
-    def dying_writer(stream, handle, progress_path):
-        def handle_and_stop(batch):
-            handle(batch)
+    def attach_dying(writer, handle):
+        def handle_and_stop(batch, batch_no):
+            handle(batch, batch_no)
             raise OSError("stopped for the test")
 
-        return for_each_batch(stream, handle_and_stop, progress_path)
+        return attach(writer, handle_and_stop)
 
     def run(make_job):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            for module in (arrivals, running_totals):
-                patch.setattr(module, "for_each_batch", dying_writer)
+            patch.setattr(DataStreamWriter, "foreachBatch", attach_dying)
             drain(make_job())
         drain(make_job())
 
@@ -87,6 +91,36 @@ def test_a_replayed_file_adds_nothing(spark, tmp_path, rules, warehouse, replaye
     assert warehouse.ingest_target(rules.settings).transactions.read().count() == 2
 
 
+def test_state_spares_new_files_the_logs_and_knows_what_batch_jobs_stored(
+    spark, tmp_path, rules, warehouse, monkeypatch
+):
+    def file(file_id, name, debit):
+        return file_id, 1, "unlocked", f"north_{name}.pdf", statement(debit), NOON
+
+    def tables_read_for(*rows):
+        names, read = set(), StoredTable._scan
+
+        def noting(table, folders):
+            names.add(Path(table.folder.path).name)
+            return read(table, folders)
+
+        inbox.deliver(*rows)
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "_scan", noting)
+            drain(arrivals.ingest_statements(inbox.stream, rules, warehouse))
+        return names
+
+    inbox, backlog = Inbox(spark, tmp_path, "statement_files"), [file(5, "a", "1")]
+    stored = files.statements_in(frame(spark, "statement_files", backlog), "unlocked")
+    ingest.ingest_files(stored, rules, warehouse)
+    assert "statement_months" in tables_read_for(file(6, "b", "2"))
+    assert tables_read_for(file(7, "c", "3"), file(8, "c", "30")) == set()
+    assert "ingest_log" in tables_read_for(file(9, "a", "10"))
+    assert "ingest_log" in tables_read_for(file(1, "c", "4"))
+    transactions = warehouse.ingest_target(rules.settings).transactions.read()
+    assert tuples(transactions, "debit") == [(1,), (2,), (4,)]
+
+
 def test_a_name_is_remembered_across_runs(spark, tmp_path, awkward_dir, warehouse, replayed):
     flat, mime = Inbox(spark, tmp_path, "mail_flat"), Inbox(spark, tmp_path, "mail_mime")
     messages = Mail(flat.stream, mime.stream, read_table(spark, awkward_dir, "mail_bodies"))
