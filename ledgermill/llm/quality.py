@@ -62,12 +62,12 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_passages: int = 64
+    docs: DataFrame, labels: DataFrame, max_documents: int = 6000
 ) -> QualityModel:
     """Learn ``labels.quality`` (1 is good, 0 is not) from the texts with the same ``doc_id``.
 
     The network is fitted on a bounded sample: the ``max_documents`` labelled documents with the
-    lowest hash of their id, each with at most ``max_passages`` passages from all over its text.
+    lowest hash of their id, each with all its passages, which take about as much room as its text.
     Rows with a null id or label are left out; a repeated id counts once, with its lowest label and
     text. Without any labelled document, the model scores everything 0.5.
     """
@@ -79,7 +79,7 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    bag = per_text(partial(_training_bags, max_passages), "array<float>", "text")
+    bag = per_text(_training_bags, "array<float>", "text")
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -104,7 +104,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Beside ``doc_id`` come ``score`` (the probability of good quality), ``predicted`` (1 from 0.5
     up), ``n_passages``, and the passage that got most attention: ``key_passage`` (from 0; the first
-    on a tie) and its ``key_weight``. A text without words is one empty passage.
+    on a tie) and its ``key_weight``. A null text, or one without words, is one empty passage.
+    A task holds all passages of one text at once, however long. No documents give no rows.
     """
     judged = docs.select("doc_id", _judgement(model).alias("judged")).select("doc_id", "judged.*")
     predicted = (F.col("score") >= ACCEPTED_FROM).cast("int").alias("predicted")
@@ -223,13 +224,9 @@ def _fit(features: np.ndarray, bounds: np.ndarray, good: np.ndarray) -> Weights:
     return weights
 
 
-def _training_bags(max_passages: int, texts: pa.Array) -> pa.Array:
+def _training_bags(texts: pa.Array) -> pa.Array:
     features, bounds = passage_features(texts)
-    sizes = np.diff(bounds)
-    kept = np.minimum(sizes, max_passages)
-    text = arrays.owners(arrays.bounds_of(kept))
-    spread_out = bounds[text] + arrays.ranges(0, kept) * sizes[text] // kept[text]
-    return arrays.as_lists(features[spread_out].ravel(), arrays.bounds_of(kept * FEATURES))
+    return arrays.as_lists(features.ravel(), bounds * FEATURES)
 
 
 def _judgement(model: QualityModel) -> Column:

@@ -54,6 +54,30 @@ def test_attention_finds_the_one_bad_passage_of_an_unseen_text(spark, model):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,)]
 
 
+def test_training_sees_every_passage_of_a_long_text(spark):
+    text = spoiled(1, 300 * quality.PASSAGE_WORDS, 32)
+    docs, labels = documents(spark, [(1, text)]), frame(spark, LABELS, [(1, 0)])
+    trained = quality.train_quality_model(docs, labels)
+    features, _ = quality.passage_features(pa.array([text]))
+    assert len(features) == 300 and trained.mean == pytest.approx(features.mean(axis=0))
+
+
+def test_scores_equal_the_network_applied_passage_by_passage(spark, model):
+    def plain_score(text: str | None) -> float:
+        weights, pooled, mass = model.weights, 0, 0
+        for passage in quality.passage_features(pa.array([text or ""]))[0]:
+            scaled = (passage - model.mean) / model.spread
+            encoded = np.tanh(scaled @ weights.encoder + weights.encoder_bias)
+            gated = np.tanh(encoded @ weights.content) / (1 + np.exp(-encoded @ weights.gate))
+            attention = np.exp(gated @ weights.attention)
+            pooled, mass = pooled + attention * encoded, mass + attention
+        return 1 / (1 + np.exp(-(pooled / mass @ weights.output + weights.output_bias[0])))
+
+    texts = [*ODD_TEXTS, prose(1, 500), spoiled(2, 500, 77)]
+    scored = tuples(quality.score_quality(documents(spark, list(enumerate(texts))), model))
+    assert [row[1] for row in scored] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_features_do_not_depend_on_the_neighbouring_texts():
     texts = pa.array([text or "" for text in ODD_TEXTS])
     alone = [quality.passage_features(texts[at : at + 1])[0] for at in range(len(texts))]
