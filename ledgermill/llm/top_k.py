@@ -10,11 +10,13 @@ Spark pairs each block of queries with each shard of candidates, and merges the
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermill.llm import arrays
 from ledgermill.relational import top_per_group
@@ -22,19 +24,26 @@ from ledgermill.relational import top_per_group
 _QUERIES_AT_ONCE = 128
 # Bounds are checked whenever the unread part of the lists has halved, this many times.
 _CHECKS = 7
+# Vectors with a larger component may need Python's integers, so they are searched apart.
+_ORDINARY = 1 << 17
+_WINNERS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score", "overflow"), pa.int64()))
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    A row is left out if its id or embedding is null, if a component is null or not finite, or if
-    its product with itself would not fit 64 bits; all scores among the others then do.
+    The whole numbers are held as doubles, which is exact at any size. A row is left out if its id
+    or embedding is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null makes this sum null, and NaN counts as greater than any number.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (square < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
+
+    # NaN counts as greater than any number.
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", floored)
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
@@ -49,19 +58,22 @@ def top_inner_products(
 
     Both inputs come from ``quantize``. A query never finds its own id, and ties go to the smaller
     ``vec_id``. A repeated id counts once, with its least vector. Shorter vectors are filled up with
-    zeros. Rows are dealt by id, so equal vectors make no task larger.
+    zeros. Rows are dealt by id, so equal vectors make no task larger. No queries or candidates
+    give no rows. Vectors of any size are ranked exactly; only a score that is to be returned and
+    does not fit 64 bits is an error.
     """
     blocks = max(1, math.ceil(queries.count() / block_queries))
     shards = max(1, math.ceil(candidates.count() / shard_candidates))
     query_tiles = _tiles(queries, "block", blocks, "shard", shards)
     candidate_tiles = _tiles(candidates, "shard", shards, "block", blocks)
     winners = query_tiles.cogroup(candidate_tiles).applyInArrow(
-        lambda block, shard: _search_tile(block, shard, k + 1),
-        "query_id bigint, vec_id bigint, score bigint",
+        lambda block, shard: _search_tile(block, shard, k + 1), from_arrow_schema(_WINNERS)
     )
     others = winners.where("query_id != vec_id")
-    ranked = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+    ranked = top_per_group(others, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
+    complaint = F.format_string("The score of %d and %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", score.alias("score"))
 
 
 class SortedLists:
@@ -77,17 +89,17 @@ class SortedLists:
         # Bounds count in 1/size of a score, and the remainder lets earlier rows win ties.
         tie_break = np.arange(size)[::-1]
         largest = int(np.abs(queries).sum(axis=1).max()) * int(np.abs(self.values).max(initial=0))
-        exact = np.float64 if (largest + 1) * size < 2**53 else object
-        weights = queries.astype(exact) * size
-        known, unread = np.zeros((size, dimensions), exact), np.ones((size, dimensions), exact)
+        exact = _as_doubles if (largest + 1) * size < 2**53 else np.frompyfunc(int, 1, 1)
+        weights = exact(queries) * size
+        known, unread = exact(np.zeros((size, dimensions))), exact(np.ones((size, dimensions)))
         winners, stopped = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
 
         for top, depth in self._strides():
             cells = self.rows[top:depth], np.arange(dimensions)
-            known[cells], unread[cells] = self.values[top:depth], 0
+            known[cells], unread[cells] = exact(self.values[top:depth]), 0
             if not len(running := np.flatnonzero(stopped == 0)):
                 continue
-            frontier = np.abs(self.values[depth - 1]).astype(exact)
+            frontier = exact(np.abs(self.values[depth - 1]))
             seen = weights[running] @ known.T + tie_break
             slack = (np.abs(weights[running]) * frontier) @ unread.T
             to_beat = np.partition(seen - slack, -k, axis=1)[:, [-k]]
@@ -96,7 +108,7 @@ class SortedLists:
             winners[running[settled]] = np.nonzero(contenders[settled])[1].reshape(-1, k)
             stopped[running[settled]] = depth
 
-        scores = (known[winners].astype(np.int64) * queries[:, None]).sum(axis=2)
+        scores = (known[winners] * exact(queries)[:, None]).sum(axis=2)
         return winners, scores, stopped
 
     def _strides(self) -> Iterator[tuple[int, int]]:
@@ -113,28 +125,38 @@ def _tiles(vectors: DataFrame, own: str, parts: int, other: str, copies: int) ->
     return repeated.groupBy("block", "shard")
 
 
+def _as_doubles(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.float64)
+
+
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard, k = shard.sort_by("vec_id"), min(k, shard.num_rows)
-    winners, scores = (np.zeros((block.num_rows, k), np.int64) for _ in range(2))
-    if winners.size:
-        queries, candidates = _matrix(block), _matrix(shard)
-        shared = min(queries.shape[1], candidates.shape[1])
+    found = [_WINNERS.empty_table()]
+    for (query_ids, queries), (ids, candidates) in product(_by_size(block), _by_size(shard)):
+        shared, count = min(queries.shape[1], candidates.shape[1]), min(k, len(ids))
         lists = SortedLists(candidates[:, :shared])
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            winners[some], scores[some], _ = lists.search(queries[some, :shared], k)
-    return pa.table(
-        {
-            "query_id": np.repeat(block["vec_id"].to_numpy(), k),
-            "vec_id": shard["vec_id"].to_numpy()[winners.ravel()],
-            "score": scores.ravel(),
-        }
-    )
+            winners, scores, _ = lists.search(queries[some, :shared], count)
+            overflow = (scores >= 2**63).astype(int) - (scores < -(2**63))
+            fitting = np.where(overflow, 0, scores).astype(np.int64)
+            columns = (np.repeat(query_ids[some], count), ids[winners], fitting, overflow)
+            found.append(pa.table(list(map(np.ravel, columns)), _WINNERS))
+    return pa.concat_tables(found)
+
+
+def _by_size(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ids, in order, and the matrix of the ordinary vectors and of the others, if any."""
+    if not rows.num_rows:
+        return []
+    rows = rows.sort_by("vec_id")
+    ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows)
+    is_ordinary = np.abs(matrix).max(axis=1, initial=0) <= _ORDINARY
+    return [(ids[own], matrix[own]) for own in (is_ordinary, ~is_ordinary) if own.any()]
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks()
     lengths = np.diff(arrays.list_bounds(vectors))
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max()))
     matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix

@@ -4,16 +4,17 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from ledgermill.llm import queries, top_k
-from tests.support import assert_same_rows, frame, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, frame, plan_of, run_sql, stored_rows, tuples
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, vector string, block string, score string"
 
 
-def brute_force(vectors: dict[int, list[int]], k: int) -> list[tuple]:
+def brute_force(vectors: dict[int, list[int]], k: int, every: int = 1) -> list[tuple]:
     results = []
-    for query_id, query in sorted(vectors.items()):
+    for query_id, query in sorted(own for own in vectors.items() if own[0] % every == 0):
         scores = [
             (-sum(a * b for a, b in zip(query, vector)), vec_id)
             for vec_id, vector in vectors.items()
@@ -33,7 +34,7 @@ def test_tiles_give_the_exact_answer_with_ties_and_odd_vectors(spark):
     usable = dict(enumerate((random.integers(-4, 5, (90, 5)) / 4096 * 3).tolist()))
     usable |= {vec_id: usable[0] for vec_id in range(100, 130)}
     usable |= {200: [0.0] * 5, 201: [], 202: [0.5], 203: [2.0**20, -(2.0**19), 1, 1, 1, 1]}
-    unusable = [None, [None, 1.0], [math.nan], [1.0, math.inf], [-math.inf], [3e38]]
+    unusable = [None, [None, 1.0], [math.nan], [1.0, math.inf], [-math.inf]]
     rows = [*usable.items(), (5, usable[5]), *enumerate(unusable, 300), (None, [1.0])]
     vectors = quantized(spark, rows)
     found = top_k.top_inner_products(vectors, vectors, 7, block_queries=50, shard_candidates=30)
@@ -49,6 +50,15 @@ def test_fewer_candidates_than_k_and_none(spark):
     assert top_k.top_inner_products(vectors, vectors.limit(0)).isEmpty()
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    vectors = quantized(spark, [(1, [1.0, 0.0]), (2, [4e6, 0.0]), (3, [0.5, 3e38]), (4, [-3e38])])
+    best = top_k.top_inner_products(vectors.where("vec_id < 3"), vectors, 2)
+    scores = [(2, 4e6), (3, 0.5), (1, 4e6), (3, 2e6)]
+    assert [row[2:] for row in tuples(best)] == [(key, own * 2**20) for key, own in scores]
+    with pytest.raises(Exception, match="score of 1 and 4 does not fit"):
+        top_k.top_inner_products(vectors.where("vec_id = 1"), vectors, 3).collect()
+
+
 def test_reading_stops_once_outsiders_cannot_qualify_and_scores_are_still_exact():
     vectors = np.random.default_rng(2).integers(-9, 10, (1000, 4))
     vectors[[3, 500, 900], :3], vectors[[3, 500, 900], 3] = 1000, [1, -1, 0]
@@ -57,7 +67,13 @@ def test_reading_stops_once_outsiders_cannot_qualify_and_scores_are_still_exact(
     assert depths[0] <= 500
 
 
-def test_the_query_equals_its_sql(spark, shared_dir):
+def test_the_query_equals_brute_force_and_its_sql(spark, shared_dir):
     embeddings = pq.read_table(f"{shared_dir}/embeddings.parquet")
     expected = run_sql(queries.NEAREST_VECTORS_SQL, shared_dir, embeddings=embeddings)
-    assert_same_rows(queries.nearest_vectors(spark, shared_dir), expected)
+    found = queries.nearest_vectors(spark, shared_dir)
+    assert_same_rows(found, expected)
+    floors = {
+        row["vec_id"]: [math.floor(1024 * x) for x in row["embedding"]]
+        for row in stored_rows(shared_dir, "embeddings")
+    }
+    assert tuples(found) == brute_force(floors, 10, every=100)
