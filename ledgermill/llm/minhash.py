@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermill.llm import arrays
-from ledgermill.llm.text import SHINGLE_WORDS, Words, per_text
+from ledgermill.llm.text import SHINGLE_WORDS, Words, per_text, shingle_set
 
 _SKETCH = "n_shingles bigint, digest binary, bands array<bigint>, bits array<bigint>"
 
@@ -57,7 +57,10 @@ class MinHash:
         return self._corrected(_lower_quantile(self.minima, agreement, self.miss_chance) - 0.5)
 
     def sketch(self, text: Column | str) -> Column:
-        """A struct: the set's ``n_shingles`` and ``digest``, its ``bands`` and its ``bits``."""
+        """A struct: the set's ``n_shingles``, the ``digest`` of the words, ``bands`` and ``bits``.
+
+        The first two rest on the words themselves, since their fast hashes can be made to collide.
+        """
         return per_text(self._sketch_texts, _SKETCH, text)
 
     def shingles(self, text: Column | str) -> Column:
@@ -93,10 +96,14 @@ class MinHash:
         return arrays.as_lists(shingles.view(np.int64), bounds)
 
     def _sketch_texts(self, texts: pa.Array) -> pa.Array:
-        shingles, bounds = Words(texts).shingle_hashes(self.width)
+        words = Words(texts)
+        shingles, bounds = words.shingle_hashes(self.width)
         sets = [arrays.distinct(shingles[start:end]) for start, end in pairwise(bounds)]
         sizes = np.array([len(own) for own in sets])
         minima = self._minima(np.concatenate(sets), arrays.bounds_of(sizes[sizes > 0]))
+        for row in np.flatnonzero(sizes < np.diff(bounds)):
+            sizes[row] = len(shingle_set(texts[row].as_py(), self.width))
+        digests = [hashlib.blake2b(own, digest_size=24).digest() for own in words.sequences()]
 
         bands = minima.reshape(-1, self.band_rows).sum(axis=1)
         planes = np.stack([minima >> bit & 1 for bit in range(self.bits)], axis=1)
@@ -104,7 +111,7 @@ class MinHash:
         sketched = arrays.bounds_of(sizes > 0)
         return arrays.as_structs(
             n_shingles=sizes,
-            digest=pa.array([hashlib.blake2b(own, digest_size=16).digest() for own in sets]),
+            digest=pa.array(digests),
             bands=arrays.as_lists(bands.view(np.int64), sketched * (self.minima // self.band_rows)),
             bits=arrays.as_lists(packed.view(np.int64), sketched * (self.minima * self.bits // 64)),
         )

@@ -1,6 +1,6 @@
 """Groups of near copies: the connected components of exactly confirmed MinHash links.
 
-Documents with equal shingle sets are first reduced to one. The others are candidates if they share
+Documents with the same words are first reduced to one. The others are candidates if they share
 enough band keys, and ``near_links`` compares those without listing their pairs.
 """
 
@@ -30,7 +30,8 @@ def group_near_copies(
     ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` marks the
     document that has it. A text without words is linked with nothing. Rows that share an id are one
     document, which the text with the most shingles stands for. A row with a null id takes no part:
-    it has no component and is kept.
+    it has no component and is kept. A task holds the shingles of a whole text, however long. No
+    documents give no rows.
     """
     with Scratch(docs.sparkSession) as work:
         texts = docs.select(
@@ -64,7 +65,7 @@ def drop_near_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _stand_ins(sketches: DataFrame) -> DataFrame:
-    """For each document with words, the first document that has the same shingle set."""
+    """For each document with words, the first document that has the same words."""
     worded = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").drop("bands", "bits")
     documents = first_per_key(worded, ["doc_id"], [F.desc("n_shingles"), "text_hash"])
     firsts = documents.groupBy("digest").agg(F.min("doc_id").alias("stand_in"))

@@ -89,6 +89,11 @@ class Words:
         self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
 
+    def sequences(self) -> list[np.ndarray]:
+        """The bytes of each text's words, each followed by one space."""
+        spaced = self.data[self.in_word | np.roll(self.in_word, 1)]
+        return np.split(spaced, arrays.bounds_of(self.lengths + 1)[self.bounds[1:-1]])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         parts = (self.lengths + 7) >> 3

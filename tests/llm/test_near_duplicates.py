@@ -4,10 +4,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgermill.llm import near_duplicates, near_links, queries
 from ledgermill.llm.minhash import MinHash
+from ledgermill.llm.text import Words
 from tests.brute_force import connected_groups
 from tests.llm.samples import documents, edited, in_order, odd_rows, prose
 from tests.support import frame, stored_rows, tuples
@@ -56,6 +58,18 @@ def test_groups_equal_brute_force_when_buckets_span_many_cells(spark, scratch):
     assert tuples(kept, "doc_id") == [row[:1] for row in expected if row[3]]
 
 
+def test_colliding_word_hashes_link_nothing_and_a_chain_is_contracted(spark, scratch, monkeypatch):
+    # These two words are made up to have the same fast hash.
+    twins = ['z[%.lktq"<}"584!', 'z[)(ijx/"<y(890c']
+    assert len(set(Words(pa.array(twins)).hashes())) == 1
+    rows = [*enumerate(twins), (2, " ".join(f"a b c d {twin}" for twin in twins))]
+    rows += [(3, "x " * 9), (4, "x " * 7)]
+    rows += [(20 - step, numbered("c", 10 * step, 10 * step + 100)) for step in range(6)]
+    monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 0)
+    groups = near_duplicates.group_near_copies(documents(spark, rows), scratch)
+    assert tuples(groups) == brute_force(rows)
+
+
 @pytest.fixture
 def effort(monkeypatch):
     """Fills with the numbers of visits and of links that a run needed after its hubs."""
