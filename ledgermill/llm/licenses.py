@@ -21,18 +21,28 @@ from ledgermill.relational import named
 CONFIDENCE = {"denial": 0.0, "text": 1.0, "link": 0.95, "name": 0.85, "family": 0.6, "hint": 0.3}
 # Runs of ASCII letters and digits, and of anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# One licence or exception in an SPDX expression, and all that can stand before one.
+_OPERAND = (
+    r"(?:licenseref(?: \S+){1,4}"
+    r"|\S+(?: (?:\d+|only|or later|clause|clear|patent|by|nc|nd|sa|exception|syscall|note)){0,8})"
+)
+_CONTEXTS = {"@spdx": f"spdx license identifier(?: {_OPERAND} (?:or|and|with)){{0,99}}"}
 
 _DOCUMENT = ["doc_id", "text_hash", "n_words", "copies"]
 
 
 class Rule(NamedTuple):
-    """A signature. A ``base`` rule's places are counted and labelled even if suppressed."""
+    """A signature. A ``base`` rule's places are counted and labelled even if suppressed.
+
+    With ``after``, a pattern without capturing groups, it counts only right behind such words.
+    """
 
     kind: str
     label: str
     keyword: str
     pattern: str
     base: bool = False
+    after: str = ""
 
 
 def standard_rules() -> list[Rule]:
@@ -44,7 +54,10 @@ def standard_rules() -> list[Rule]:
             kind = line.strip("[]")
         elif line and not line.startswith("#"):
             label, keyword, pattern = line.split(maxsplit=2)
-            rules.append(Rule(kind, label.rstrip("*"), keyword, pattern, label.endswith("*")))
+            rule = Rule(kind, label.rstrip("*"), keyword, pattern, label.endswith("*"))
+            first, _, rest = pattern.partition(" ")
+            after = _CONTEXTS.get(first)
+            rules.append(rule._replace(pattern=rest, after=after) if after else rule)
     return rules
 
 
@@ -65,6 +78,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     last of their starts, else null; ``base_labels`` names them. ``labels`` adds those of all other
     detections that are not suppressed; both are sorted and joined by commas. ``score`` is the
     highest confidence among those. A null or empty text has no words, no labels and a score of 0.
+    A task holds the words of one whole text, however long. No documents give no rows.
     """
     is_base = F.col("base") & F.col("first_word").isNotNull()
     stands = ~F.col("suppressed") & (F.col("confidence") > 0)
@@ -95,14 +109,18 @@ def _detections(docs: DataFrame, rules: Sequence[Rule] | None) -> DataFrame:
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
+        "text",
     )
     rules = standard_rules() if rules is None else rules
     keywords = literal(sorted({rule.keyword for rule in rules}))
     gated = worded.withColumn("keywords", F.array_intersect("words", keywords))
 
-    # As "<0>all<1>rights<2>reserved<3>", a match begins and ends with its own place.
+    # As "<0>all<1>rights<2>reserved<3>", a match begins and ends with its own place. Here a word
+    # keeps a plus that follows it.
     has_keyword = F.size("keywords") > 0
-    marked = F.transform("words", lambda word, at: F.concat(word, F.lit("<"), at + 1, F.lit(">")))
+    with_signs = F.regexp_extract_all(lowered, F.lit(rf"{WORD}\+?"), 0)
+    signed = F.when(F.col("text").contains("+"), with_signs).otherwise(F.col("words"))
+    marked = F.transform(signed, lambda word, at: F.concat(word, F.lit("<"), at + 1, F.lit(">")))
     numbered = F.when(has_keyword, F.concat(F.lit("<0>"), F.array_join(marked, "")))
     opened = F.filter(_rule_table(rules), lambda rule: F.array_contains("keywords", rule.keyword))
     matches = (
@@ -141,9 +159,13 @@ def _rule_table(rules: Sequence[Rule]) -> Column:
     """The rules by priority, with patterns rewritten for numbered words. Matches may overlap."""
     kinds, table = list(CONFIDENCE), []
     for number, rule in enumerate(sorted(rules, key=lambda rule: kinds.index(rule.kind))):
-        between_marks = rule.pattern.replace(r"\S", "[^<>]").replace(" ", r"(?:<\d+>)")
-        pattern = rf"<(?=(\d+>(?:{between_marks})<\d+)>)"
+        context = rf"\d+>(?:{_between_marks(rule.after)})\+?<" if rule.after else ""
+        pattern = rf"<(?={context}(\d+>(?:{_between_marks(rule.pattern)})\+?<\d+)>)"
         derived = {"number": number, "pattern": pattern, "confidence": CONFIDENCE[rule.kind]}
         table.append(rule._asdict() | derived)
     fields = "kind: string, label: string, keyword: string, pattern: string, base: boolean"
     return literal(table, f"array<struct<{fields}, number: int, confidence: double>>")
+
+
+def _between_marks(pattern: str) -> str:
+    return pattern.replace(r"\S", "[^<>+]").replace(" ", r"(?:\+?<\d+>)")

@@ -18,6 +18,28 @@ NOTICES = {
     "Copyright (c) 2020 Nobody. ALL RIGHTS RESERVED. cc_by": "cc-by,copyright,reserved",
     "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0-or-later",
     "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: GPL-2.0+": "gpl-2.0-or-later",
+    "SPDX-License-Identifier: GPL-2.0": "gpl-2.0-only",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": "apache-2.0,llvm-exception",
+    "SPDX-License-Identifier: (LGPL-2.1+ OR MIT) AND Zlib": "lgpl-2.1-or-later,mit,zlib",
+    "SPDX-License-Identifier: GPL-3.0-or-later OR BSD-3-Clause": "bsd-3-clause,gpl-3.0-or-later",
+    "SPDX-License-Identifier: LicenseRef-Our-Own OR AGPL-3.0-only": "agpl-3.0-only",
+    "SPDX-License-Identifier: ISC\nNeeds C++ and zlib.": "isc",
+    "Code: GPLv3+. Pictures: cc+by": "cc-by,gpl-3.0-or-later",
+    "Use it under the GNU GPL version 2 or later.": "gpl-2.0-or-later",
+    "The server is AGPL; the client has the 2-clause BSD license.": "agpl,bsd-2-clause",
+    "GNU Free Documentation License, Version 1.3": "gfdl-1.3",
+    "Mozilla Public License, v. 2.0, or Eclipse Public License 1.0": "epl-1.0,mpl-2.0",
+    "Choose the EUPL-1.2, CDDL 1.1 or CeCILL-B.": "cddl,cecill,eupl-1.2",
+    "The Artistic License 2.0 and the Boost Software License apply.": "artistic-2.0,bsl-1.0",
+    "Fonts: SIL Open Font License. Data: Open Database License.": "odbl,ofl-1.1",
+    "Moved from the Server Side Public License to the Business Source License": "busl-1.1,sspl-1.0",
+    "CC0 1.0 Universal, or The Unlicense": "cc0-1.0,unlicense",
+    "This photograph is in the public domain.": "public-domain",
+    "Open Government Licence v3.0": "ogl-uk",
+    "Python Software Foundation License; Microsoft Public License": "ms-pl,psf-2.0",
+    "No part of this book may be reproduced. For personal use only.": "personal-use,proprietary",
     "see https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd",
     "Released under the MIT License, or the Apache License, Version 2.0": "apache-2.0,mit",
     "This is not licensed under the MIT License.": "",
@@ -30,14 +52,15 @@ NOTICES = {
 def brute_force(rows: list[tuple]) -> list[tuple]:
     """Try every rule without its keyword, and every detection against every other."""
     kinds, results = list(CONFIDENCE), []
-    patterns = [re.compile(f" (?=({rule.pattern}) )", re.ASCII) for rule in RULES]
+    spaced = (f" (?={rule.after and f'(?:{rule.after}) '}({rule.pattern}) )" for rule in RULES)
+    patterns = [re.compile(" " + own[1:].replace(" ", r"(?:\+? )"), re.ASCII) for own in spaced]
     for doc_id, text in rows:
-        words = re.findall(licenses.WORD, (text or "").encode().lower().decode())
+        words = re.findall(rf"{licenses.WORD}\+?", (text or "").encode().lower().decode())
         line = f" {' '.join(words)} "
         found = []
         for number, (rule, pattern) in enumerate(zip(RULES, patterns)):
             for match in pattern.finditer(line):
-                start, order = line.count(" ", 0, match.start()), (kinds.index(rule.kind), number)
+                start, order = line.count(" ", 1, match.start(1)), (kinds.index(rule.kind), number)
                 found.append((start, start + len(match[1].split(" ")), order, rule))
         standing = [
             rule
@@ -91,7 +114,7 @@ def test_each_rule_can_match_and_then_has_its_keyword():
     for rule in RULES:
         pattern = re.compile(re.sub(r"\(\?!.*?\)", "", rule.pattern), re.ASCII)
         example = find(st.from_regex(pattern, fullmatch=True), bool, settings=quickly)
-        assert rule.keyword in example.split(" "), rule
+        assert rule.keyword in re.split("[ +]", f"{rule.after} {example}"), rule
 
 
 def test_the_query_runs_no_python_and_equals_brute_force(spark, shared_dir):
