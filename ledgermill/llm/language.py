@@ -10,6 +10,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from ledgermill.llm.text import SPACE, Words, blocks, per_text, whole_text, word
 
 UNDETERMINED = "und"
 PHRASE_WORDS = 3
-EM_STEPS = 12
+# A document's shares are final once a step moves them by no more than this in all.
+EM_TOLERANCE = 1e-4
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _SMOOTHING = 0.01
+_COUNTED_AT_ONCE = 128
 # No single phrase, such as a name, makes a language less likely than this against the best one.
 _LEAST_ODDS = 1e-4
 _LETTER_RUNS = word_rule(string.whitespace + string.punctuation + string.digits)
@@ -35,33 +38,40 @@ _ANSWER = "lang_pred string, score double, mixture array<struct<lang: string, sh
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language, the log probability of every hashed byte trigram."""
+    """For each language, the hashed byte trigrams that it has, cut apart by ``bounds``.
+
+    ``log_odds`` says how much likelier each is there than a trigram that the language lacks.
+    """
 
     languages: tuple[str, ...]
-    log_probability: np.ndarray
+    bounds: np.ndarray
+    buckets: np.ndarray
+    log_odds: np.ndarray
 
+    def tables(self) -> Iterator[np.ndarray]:
+        """One language at a time, the log odds of all buckets."""
+        for start, end in pairwise(self.bounds):
+            table = np.zeros(_BUCKETS, np.float32)
+            table[self.buckets[start:end]] = self.log_odds[start:end]
+            yield table
 
-def learn_languages(docs: DataFrame, max_languages: int = 512) -> LanguageProfiles:
+
+def learn_languages(docs: DataFrame) -> LanguageProfiles:
     """Count the trigrams of all rows that have a ``lang``; repeated rows count each time.
 
-    Tasks add up their own counts before the shuffle, so a dominant language is no hot key. The
-    profiles take 256 KB a language. More than ``max_languages`` labels raise ``ValueError``.
+    Tasks add up their own counts before the shuffle, so a dominant language is no hot key. There
+    may be any number of languages. However many rows one has, its profile takes 384 KB at most.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    labels = labelled.select("lang").distinct().limit(max_languages + 1).collect()
-    if len(labels) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} different values")
-    languages = tuple(sorted(row.lang for row in labels))
-
-    partial_counts = labelled.mapInArrow(
-        partial(_count_trigrams, languages), "cell bigint, n bigint"
-    )
-    totals = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), _BUCKETS))
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING / _BUCKETS
-    return LanguageProfiles(languages, np.log(smoothed).astype(np.float32))
+    counts = labelled.mapInArrow(_count_trigrams, "lang string, bucket bigint, n bigint")
+    totals = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().sort_by("lang")
+    labels = totals["lang"].combine_chunks().dictionary_encode()
+    language, seen = labels.indices.to_numpy(), totals["n"].to_numpy()
+    bounds = language.searchsorted(np.arange(len(labels.dictionary) + 1))
+    shares = seen / np.maximum(arrays.segment_sums(seen, bounds), 1)[language]
+    log_odds = np.log1p(shares * (1 - _SMOOTHING) * _BUCKETS / _SMOOTHING).astype(np.float32)
+    buckets = totals["bucket"].to_numpy().astype(np.uint16)
+    return LanguageProfiles(tuple(labels.dictionary.to_pylist()), bounds, buckets, log_odds)
 
 
 def identify_languages(
@@ -73,7 +83,8 @@ def identify_languages(
     ``lang_pred``, and ties go to the first in the alphabet. A further language must gain
     ``penalty`` times the log of the number of phrases. ``score`` is the main language's share among
     all languages, drawn towards even odds for short texts. A text without a letter, or any text
-    when no language was learned, gets ``und``, a score of 0 and an empty mixture.
+    when no language was learned, gets ``und``, a score of 0 and an empty mixture. A task holds a
+    whole text's phrases for all languages at once. No documents give no rows.
     """
     answer = per_text(partial(_identify, profiles, penalty), _ANSWER, "text")
     return docs.select("doc_id", answer.alias("answer")).select("doc_id", "answer.*")
@@ -86,10 +97,15 @@ def fit_mixtures(likelihood: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     """
     phrases = np.diff(bounds)
     shares = np.full((len(likelihood), len(phrases)), 1 / len(likelihood))
-    for _ in range(EM_STEPS if len(likelihood) > 1 else 0):
-        joint = likelihood * np.repeat(shares, phrases, axis=1)
+    moving, own, sizes = np.arange(len(phrases)), likelihood, phrases
+    while len(moving) and len(likelihood) > 1:
+        joint = own * np.repeat(shares[:, moving], sizes, axis=1)
         joint /= joint.sum(axis=0)
-        shares = np.add.reduceat(joint, bounds[:-1], axis=1) / phrases
+        better = np.add.reduceat(joint, arrays.bounds_of(sizes)[:-1], axis=1) / sizes
+        goes_on = np.abs(better - shares[:, moving]).sum(axis=0) > EM_TOLERANCE
+        shares[:, moving] = better
+        if not goes_on.all():
+            moving, own, sizes = moving[goes_on], own[:, np.repeat(goes_on, sizes)], sizes[goes_on]
     explained = (likelihood * np.repeat(shares, phrases, axis=1)).sum(axis=0)
     return shares, np.add.reduceat(np.log(explained), bounds[:-1])
 
@@ -101,17 +117,24 @@ def _trigrams(words: Words) -> np.ndarray:
     return (packed * 0x9E3779B1 >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
-def _count_trigrams(
-    languages: tuple[str, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(languages) * _BUCKETS, np.int64)
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task keeps counts for the languages that it met last, and sends the others on early."""
+    counts: dict[str, np.ndarray] = {}
+
+    def take_oldest() -> pa.RecordBatch:
+        own = counts.pop(name := next(iter(counts)))
+        # A language without any trigram still needs a row.
+        seen = np.union1d(np.flatnonzero(own), [0])
+        return pa.record_batch({"lang": pa.repeat(name, len(seen)), "bucket": seen, "n": own[seen]})
+
     for block in blocks(batches):
-        words = Words(block["text"], _LETTER_RUNS)
-        language = pc.index_in(block["lang"], pa.array(languages)).to_numpy().astype(np.intp)
-        trigrams_per_text = arrays.segment_sums(words.lengths, words.bounds)
-        np.add.at(counts, np.repeat(language * _BUCKETS, trigrams_per_text) + _trigrams(words), 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts[cells]})
+        for name in block["lang"].unique().to_pylist():
+            words = Words(block["text"].filter(pc.equal(block["lang"], name)), _LETTER_RUNS)
+            counts[name] = counts.pop(name, 0) + np.bincount(_trigrams(words), minlength=_BUCKETS)
+            if len(counts) > _COUNTED_AT_ONCE:
+                yield take_oldest()
+    while counts:
+        yield take_oldest()
 
 
 def _identify(profiles: LanguageProfiles, penalty: float, texts: pa.Array) -> pa.Array:
@@ -148,7 +171,7 @@ def _phrase_likelihoods(
     words = Words(texts, _LETTER_RUNS)
     first_words, bounds = arrays.subdivide(words.bounds, PHRASE_WORDS)
     trigrams, starts = _trigrams(words), arrays.bounds_of(words.lengths)[first_words]
-    logs = np.array([np.add.reduceat(row[trigrams], starts) for row in profiles.log_probability])
+    logs = np.array([np.add.reduceat(row[trigrams], starts) for row in profiles.tables()])
     # Every byte lies in three trigrams, which would otherwise count its evidence three times.
     odds = np.exp((logs - logs.max(axis=0)).astype(np.float64) / 3)
     return np.maximum(odds, _LEAST_ODDS), bounds

@@ -1,11 +1,13 @@
 """Language mixtures."""
 
+import math
+
 import numpy as np
 import pytest
 
 from ledgermill.llm import language, queries
 from tests.llm.samples import SYLLABLES, documents, odd_rows, prose
-from tests.support import frame, plan_of, rows_of, stored_rows
+from tests.support import frame, plan_of, rows_of, stored_rows, tuples
 
 LABELLED = "text string, lang string"
 
@@ -46,6 +48,37 @@ def test_expectation_maximisation_finds_the_best_shares_of_a_grid_search():
     assert fitted[0] == pytest.approx(logs.max(), abs=1e-3)
 
 
+def test_mixtures_equal_a_plain_loop_over_phrases(spark, profiles):
+    tables = dict(zip(profiles.languages, profiles.tables()))
+
+    def odds(words: list[bytes]) -> dict[str, float]:
+        trigrams = [(b" %s " % word)[at : at + 3] for word in words for at in range(len(word))]
+        buckets = [int.from_bytes(own) * 0x9E3779B1 % 2**32 >> 16 for own in trigrams]
+        logs = {name: float(table[buckets].sum()) / 3 for name, table in tables.items()}
+        return {name: max(math.exp(own - max(logs.values())), 1e-4) for name, own in logs.items()}
+
+    def fit(phrases: list[dict], names: list[str]) -> tuple[dict, float]:
+        shares = dict.fromkeys(names, 1 / len(names))
+        for _ in range(100):
+            totals = [sum(shares[name] * own[name] for name in names) for own in phrases]
+            for name in names:
+                shares[name] *= np.mean([own[name] / total for own, total in zip(phrases, totals)])
+        return shares, sum(map(math.log, totals))
+
+    def mixture(text: str) -> dict[str, float]:
+        words = text.encode().split()
+        phrases = [odds(words[at : at + 3]) for at in range(0, len(words), 3)]
+        ranking = sorted(tables, key=fit(phrases, list(tables))[0].get, reverse=True)
+        fits = [fit(phrases, ranking[:size]) for size in range(1, len(ranking) + 1)]
+        while len(fits) > 1 and fits[1][1] - fits[0][1] > 2 * math.log1p(len(phrases)):
+            del fits[0]
+        return fits[0][0]
+
+    texts = [f"{prose(n, 40, 'aa')} {prose(n, 3 * n, 'bb')} {prose(n, n, 'cc')}" for n in range(12)]
+    found = tuples(language.identify_languages(documents(spark, list(enumerate(texts))), profiles))
+    assert [dict(row[3]) for row in found] == [pytest.approx(mixture(t), abs=1e-3) for t in texts]
+
+
 def test_every_odd_row_has_an_answer(spark, profiles):
     rows = odd_rows()
     found = rows_of(language.identify_languages(documents(spark, rows), profiles))
@@ -56,11 +89,13 @@ def test_every_odd_row_has_an_answer(spark, profiles):
     assert all(row["score"] == 0 and row["mixture"] == [] for row in undetermined)
 
 
-def test_ties_missing_labels_and_too_many_labels(spark):
+def test_ties_missing_labels_and_very_many_labels(spark):
     docs = documents(spark, [(1, "tako")])
     twins = frame(spark, LABELLED, [("tako", "zz"), ("tako", "yy")])
     assert language.identify_languages(docs, language.learn_languages(twins)).first()[1] == "yy"
     untrained = language.learn_languages(twins.limit(0))
     assert language.identify_languages(docs, untrained).first().lang_pred == "und"
-    with pytest.raises(ValueError, match="more than 1"):
-        language.learn_languages(twins, max_languages=1)
+    rows = [("".join(chr(0x4E00 + 7 * n + step) for step in range(7)), f"l{n}") for n in range(600)]
+    many = language.learn_languages(frame(spark, LABELLED, rows * 2).coalesce(1))
+    found = language.identify_languages(documents(spark, [(1, rows[599][0] * 3)]), many)
+    assert len(many.languages) == 600 and found.first().lang_pred == "l599"
