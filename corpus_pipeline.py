@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared scratch
 folder and read back, so a lost executor never costs more than the stage at hand.
+
+All stages read whole texts of any length, are not disturbed by further columns, and give no rows
+for no rows. Rows that are equal in id and text stay or go together.
 """
 
 import argparse
@@ -19,7 +22,10 @@ from ledgermill.sources.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without any labelled document, all stay."""
+    """Drop what the quality classifier rejects; a null text is judged as an empty one.
+
+    Without any labelled document, all stay.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out(3))
     docs = ready_for_python(docs)
     return quality.keep_good(docs, quality.train_quality_model(docs, labels))
@@ -32,15 +38,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has, and recount ``n_chars``. One that loses all goes."""
+    """Cut out what an earlier document has, and recount any ``n_chars``.
+
+    A document that loses all goes; a null or empty text stays as it is.
+    """
     trimmed = repeats.trim_documents(docs, repeats.find_repeats(docs, Scratch(spark)))
+    if "n_chars" not in docs.columns:
+        return trimmed
     return trimmed.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. With an empty benchmark, all stay."""
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    leaks = decontamination.find_leaks(docs, benchmark, Scratch(spark))
+    """Drop the documents that contain a benchmark item, or the part of one that cutting has left.
+
+    A null or empty text stays, and with an empty benchmark all do.
+    """
+    uncut, benchmark = (read_corpus_table(spark, sf_dir, own) for own in ("documents", "benchmark"))
+    leaks = decontamination.find_leaks_despite_cuts(docs, uncut, benchmark, Scratch(spark))
     return decontamination.drop_contaminated(docs, leaks)
 
 

@@ -6,12 +6,15 @@ So items are partitioned by size (as in Zhu et al., VLDB 2016), and each partiti
 windows of its own size. That turns the containment threshold into a least chance of equal minima,
 from which the partition's number of hash functions follows. Every candidate is then checked on real
 shingles.
+
+Items that share a stock phrase would all collide with every document that has it. Each of those is
+filed instead under just enough of its rarest shingles that a leak must hold one of them.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,14 +32,17 @@ from ledgermill.llm.text import (
     shingle_set,
     whole_text,
 )
-from ledgermill.relational import named, stack
+from ledgermill.relational import named, prefilter, stack
 from ledgermill.sources.scratch import Scratch
-from ledgermill.tasks import map_batches
+from ledgermill.tasks import flat_map, map_batches
 
 _LEAKS = "doc_id bigint, item_id bigint, n_shared bigint, containment double"
 _FILTER_MASK = (1 << 22) - 1
 # Besides its text, an item takes about this much of an index.
 _ITEM_BYTES = 1024
+# A shingle that more items have is a stock phrase.
+_CROWD = 8
+_REMEMBERED_ITEMS = 1024
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,8 @@ class Containment:
         One collides if the item's least shingle is in the document, and also the least of its
         window there. The shared shingles need not stand together for that.
         """
+        if window == 1:
+            return 1
         collision = self.threshold * least_shingles / (least_shingles + window)
         return math.ceil(math.log(self.miss_chance) / math.log1p(-collision))
 
@@ -72,9 +80,9 @@ def find_leaks(
     The index travels to the documents, which are never shuffled. It is measured first: a benchmark
     that needs more than ``index_bytes`` is split evenly, with one scan of the documents per part.
 
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document
-    of just those words; a text without words matches nothing. Rows that share an id, null included,
-    give one result with their best figures.
+    An item with fewer words than a shingle is found wherever they all stand in a row. A null text,
+    or one without words, matches nothing, and an empty table gives no rows. Rows that share an id,
+    null included, give one result with their best figures. A task holds one whole text's shingles.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
@@ -84,10 +92,29 @@ def find_leaks(
     found = []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        search = partial(_search, ItemIndex(own, rule))
+        search = partial(_search, _indexes_by_width(own, rule))
         found.append(scratch.stage(map_batches(texts, search, _LEAKS)))
-    best = named(n_shared=F.max("n_shared"), containment=F.max("containment"))
-    return stack(*found).groupBy("doc_id", "item_id").agg(*best)
+    return _best_figures(stack(*found))
+
+
+def find_leaks_despite_cuts(
+    docs: DataFrame,
+    uncut: DataFrame,
+    benchmark: DataFrame,
+    scratch: Scratch,
+    rule: Containment = Containment(),
+) -> DataFrame:
+    """``find_leaks`` for texts that passages were cut from, which can hide most of an item.
+
+    An item also counts if the ``uncut`` text of that id held it, and any shingle of it is left.
+    """
+    before = find_leaks(uncut, benchmark, scratch, rule).select("doc_id", "item_id")
+    texts = prefilter(docs.select(F.col("doc_id").cast("bigint"), "text"), before, ["doc_id"])
+    items = benchmark.select(F.col("item_id").alias("id"), whole_text().alias("item"))
+    suspects = texts.join(before.join(items, F.expr("item_id <=> id")), "doc_id")
+    pairs = suspects.select("doc_id", "item_id", whole_text().alias("text"), "item")
+    remains = scratch.stage(flat_map(pairs, partial(_remains, rule.width), _LEAKS))
+    return _best_figures(stack(find_leaks(docs, benchmark, scratch, rule), remains))
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -112,13 +139,14 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 class SizePartition:
     """The minima of the items that have up to ``window`` shingles, and more than half as many."""
 
-    def __init__(self, window: int, shingles_of: dict[int, np.ndarray], rule: Containment):
-        sizes = [len(own) for own in shingles_of.values()]
-        shingles, starts = np.concatenate(list(shingles_of.values())), arrays.bounds_of(sizes)[:-1]
+    def __init__(self, window: int, entries: list[tuple[int, np.ndarray]], rule: Containment):
+        items, sets = zip(*entries)
+        sizes = [len(own) for own in sets]
+        shingles, starts = np.concatenate(sets), arrays.bounds_of(sizes)[:-1]
         self.window, self.functions = window, rule.hash_functions(min(sizes), window)
         factors = arrays.odd_constants(self.functions)
         minima = np.array([np.minimum.reduceat(shingles * factor, starts) for factor in factors])
-        self.items = np.array(list(shingles_of), np.int32)[np.argsort(minima, axis=1)]
+        self.items = np.array(items, np.int32)[np.argsort(minima, axis=1)]
         self.minima = np.sort(minima, axis=1)
 
     def collisions(self, function: int, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,15 +158,14 @@ class SizePartition:
 
 
 class ItemIndex:
-    """Benchmark items, in partitions whose sizes double."""
+    """Benchmark items with at least the words of a shingle, in partitions whose sizes double."""
 
     def __init__(self, items: pa.Table, rule: Containment):
         self.rule = rule
         self.ids, self.texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
-        by_window: dict[int, dict[int, np.ndarray]] = {}
-        for item, own in enumerate(_hashed_sets(items, rule.width)):
-            if len(own):
-                by_window.setdefault(1 << (len(own) - 1).bit_length(), {})[item] = own
+        by_window: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, own in _entries(list(_hashed_sets(items, rule.width)), rule.threshold):
+            by_window.setdefault(1 << (len(own) - 1).bit_length(), []).append((item, own))
         self.partitions = [SizePartition(size, by_window[size], rule) for size in sorted(by_window)]
 
         # Nearly all windows miss; one look at this table spares them the binary search.
@@ -170,19 +197,59 @@ class ItemIndex:
         return found
 
 
+def _best_figures(leaks: DataFrame) -> DataFrame:
+    best = named(n_shared=F.max("n_shared"), containment=F.max("containment"))
+    return leaks.groupBy("doc_id", "item_id").agg(*best)
+
+
 def _hashed_sets(items: pa.Table, width: int) -> Iterator[np.ndarray]:
     for block in blocks(items.to_batches()):
         shingles, bounds = Words(block["text"], BETWEEN_PUNCTUATION).shingle_hashes(width)
         yield from (arrays.distinct(shingles[start:end]) for start, end in pairwise(bounds))
 
 
-def _search(index: ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    shingles = partial(shingle_set, width=index.rule.width, rule=BETWEEN_PUNCTUATION)
+def _entries(sets: list[np.ndarray], threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each item with its shingles; one with a stock phrase once for each of its rarest instead."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    for item, own in enumerate(sets):
+        crowds = holders[shingles.searchsorted(own)]
+        if crowds.max() <= _CROWD:
+            yield item, own
+        else:
+            may_lack = np.count_nonzero(np.arange(len(own)) / len(own) >= threshold)
+            rarest = np.argsort(crowds, kind="stable")[: may_lack + 1]
+            yield from ((item, own[[place]]) for place in rarest)
+
+
+def _width_for(item: str, width: int) -> int:
+    return min(width, len(item.encode().translate(BETWEEN_PUNCTUATION).split(maxsplit=width)))
+
+
+def _indexes_by_width(items: pa.Table, rule: Containment) -> list[ItemIndex]:
+    widths = np.array([_width_for(text, rule.width) for text in items["text"].to_pylist()])
+    in_use = sorted(set(widths.tolist()) - {0})
+    return [ItemIndex(items.filter(widths == own), replace(rule, width=own)) for own in in_use]
+
+
+def _search(indexes: list[ItemIndex], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    @lru_cache(_REMEMBERED_ITEMS)
+    def shingles_of(index: ItemIndex, item: int) -> set[bytes]:
+        return shingle_set(index.texts[item].as_py(), index.rule.width, BETWEEN_PUNCTUATION)
+
     for block in blocks(batches):
-        for row, items in index.candidates(block["text"]).items():
-            doc_id, in_document = block["doc_id"][row].as_py(), shingles(block["text"][row].as_py())
-            for item in items:
-                in_item = shingles(index.texts[item].as_py())
-                shared = len(in_item & in_document)
-                if (containment := shared / len(in_item)) >= index.rule.threshold:
-                    yield doc_id, index.ids[item].as_py(), shared, containment
+        for index in indexes:
+            for row, items in index.candidates(block["text"]).items():
+                doc_id, text = block["doc_id"][row].as_py(), block["text"][row].as_py()
+                in_document = shingle_set(text, index.rule.width, BETWEEN_PUNCTUATION)
+                for item in items:
+                    in_item = shingles_of(index, item)
+                    shared = len(in_item & in_document)
+                    if (containment := shared / len(in_item)) >= index.rule.threshold:
+                        yield doc_id, index.ids[item].as_py(), shared, containment
+
+
+def _remains(width: int, doc_id: int, item_id: int, text: str, item: str) -> Iterator[tuple]:
+    width = _width_for(item, width)
+    in_document, in_item = (shingle_set(own, width, BETWEEN_PUNCTUATION) for own in (text, item))
+    if shared := len(in_item & in_document):
+        yield doc_id, item_id, shared, shared / len(in_item)

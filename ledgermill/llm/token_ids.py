@@ -1,8 +1,8 @@
 """The token ids that a ``tokenizers`` file gives to whole texts, at the speed of ``tiktoken``.
 
 ``tokenizers`` also works out offsets and token strings, which makes it several times slower. The
-two agree on a plain byte-level vocabulary whose merges come in the order of their ids, if each token
-is what its own bytes merge to. That is checked; any other file is left to ``tokenizers``.
+two agree on a plain byte-level vocabulary whose merges come in the order of their ids, if each
+token is what its own bytes merge to. That is checked; any other file is left to ``tokenizers``.
 """
 
 import json

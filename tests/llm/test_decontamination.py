@@ -4,6 +4,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 
 from ledgermill.llm import decontamination, queries
@@ -14,17 +15,19 @@ ITEMS = "item_id bigint, text string, doc_id string"
 WORD = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}]+".encode())
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, widths=(5,)) -> set[tuple]:
     words = WORD.findall((text or "").encode().lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    starts = ((at, width) for width in widths for at in range(max(len(words) - width, 0) + 1))
+    return {tuple(words[at : at + width]) for at, width in starts if words}
 
 
 def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     item_sets = [(item_id, own) for item_id, text in items if (own := shingles(text))]
+    widths = {len(shingle) for _, own in item_sets for shingle in own}
     return in_order(
         {
             (doc_id, item_id, shared, shared / len(own))
-            for doc_id, found in ((doc_id, shingles(text)) for doc_id, text in rows)
+            for doc_id, found in ((doc_id, shingles(text, widths)) for doc_id, text in rows)
             for item_id, own in item_sets
             if 4 * (shared := len(own & found)) >= 3 * len(own)
         }
@@ -72,6 +75,23 @@ def test_the_threshold_is_inclusive_and_parts_may_lie_far_apart(spark, scratch):
     assert decontamination.find_leaks(documents(spark, rows), items.limit(0), scratch).isEmpty()
 
 
+def test_short_items_and_items_with_a_stock_phrase(spark, scratch):
+    opening = "which of the following statements is true about the"
+    items = [(seed, f"{opening} {prose(seed, 2 + seed % 20, 'bb')}") for seed in range(2000)]
+    rows = [(1, f"{prose(1, 300)} {opening} {prose(2, 300)}")]
+    index = decontamination.ItemIndex(
+        pa.table(list(zip(*items)), ["item_id", "text"]), decontamination.Containment()
+    )
+    assert index.candidates(pa.array([rows[0][1]])) == {}
+
+    rows += [(seed, f"{prose(seed, 50)} {edited(own, seed, 1)}") for seed, own in items[2:99]]
+    rows += [(100, f"{prose(3, 5000)} Four short words, together! {prose(4, 5000)}")]
+    items += [(-1, "four short words together"), (-2, "short together")]
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items), scratch)
+    expected = brute_force(rows, items)
+    assert tuples(leaks) == expected and len(expected) > 20 and (100, -1, 1, 1.0) in expected
+
+
 def test_the_query_equals_brute_force(spark, shared_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(shared_dir, "documents")]
     items = [tuple(row.values()) for row in stored_rows(shared_dir, "benchmark")]

@@ -1,5 +1,7 @@
 """The corpus pipeline as a whole, and every query on empty tables."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -20,8 +22,9 @@ def junk(seed: int) -> str:
 
 
 def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):
-    passage, item = prose(900, 60), prose(901, 30)
+    passage, item, split_item = prose(900, 60), prose(901, 30), prose(902, 40)
     clean = {seed: prose(seed, 200) for seed in range(40)} | {40: f"{prose(40, 200)} {passage}"}
+    clean[41] = f"{prose(41, 200)} {' '.join(split_item.split()[:14])} {prose(42, 20)}"
     bad = {100 + seed: junk(seed) for seed in range(20)}
     planted = {
         200: junk(77),
@@ -29,18 +32,20 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_p
         202: edited(clean[4], 0, 2),
         203: f"{prose(203, 200)}.{passage}",
         204: f"{prose(204, 100)} {item} {prose(205, 100)}",
+        205: f"{prose(206, 200)}!{item}",
+        206: f"{prose(207, 100)} {split_item} {prose(208, 100)}",
     }
     given = clean | bad | planted
     folder = write_corpus(
         tmp_path,
         documents=[(key, text, "aa", None, len(text)) for key, text in given.items()],
         labels=[(key, int(key in clean), 0) for key in clean | bad],
-        benchmark=[(1, item)],
+        benchmark=[(1, item), (2, split_item)],
     )
     ranks = bpe.read_ranks(bpe.tokenizer_file("byte_bpe_50k.tiktoken"))
     result = corpus_pipeline.run(spark, folder)
     texts = result.select("doc_id", bpe.decode("token_ids", ranks).cast("string"), "round_trip")
-    expected = clean | {203: f"{prose(203, 200)}."}
+    expected = clean | {203: f"{prose(203, 200)}.", 205: f"{prose(206, 200)}!"}
     assert tuples(texts) == [(key, text, True) for key, text in expected.items()]
 
 
@@ -57,6 +62,33 @@ def test_stages_pass_odd_rows_and_foreign_columns_through(spark, scratch, tmp_pa
     assert tuples(encode(spark, docs, folder), "round_trip") == [(True,)] * len(rows)
 
 
+def test_odd_rows_are_judged_by_real_labels_and_items(spark, scratch, tmp_path):
+    good = [(seed, prose(seed, 200)) for seed in range(10, 40)]
+    labelled = good + [(seed, junk(seed)) for seed in range(100, 120)]
+    labels = [(key, int(key < 100), 0) for key, _ in labelled]
+    folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, prose(2, 40))])
+    docs = documents(spark, [*labelled, *odd_rows(long_words=900), (None, junk(5))])
+    kept = tuples(corpus_pipeline.keep_good_quality(spark, docs, folder), "doc_id", "text")
+    assert kept[:30] == good and (None, prose(2, 40)) in kept and (None, junk(5)) not in kept
+
+    cut = scratch.stage(corpus_pipeline.cut_repeated_passages(spark, docs, folder))
+    clean = tuples(corpus_pipeline.drop_benchmark_leaks(spark, cut, folder), "doc_id", "text")
+    before = tuples(cut, "doc_id", "text")
+    assert clean == [row for row in before if row[1] != prose(2, 40)] != before
+
+
+@pytest.mark.parametrize("query", [queries.document_languages, queries.quality_scores])
+def test_held_out_labels_change_no_prediction(spark, tmp_path, query):
+    texts = {key: prose(key, 60, "bb") if key % 2 else junk(key) for key in range(30)}
+    results = []
+    for flipped in (set(), {key for key in texts if zlib.crc32(str(key).encode()) % 3 == 1}):
+        kinds = {key: key % 2 ^ (key in flipped) for key in texts}
+        rows = [(key, text, f"l{kinds[key]}", None, 0) for key, text in texts.items()]
+        folder = write_corpus(tmp_path, documents=rows, labels=[(*own, 0) for own in kinds.items()])
+        results.append(tuples(query(spark, folder)))
+    assert results[0] == results[1]
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
