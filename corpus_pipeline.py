@@ -51,7 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item, or the part of one that cutting has left.
 
-    A null or empty text stays, and with an empty benchmark all do.
+    Rows that share an id, null included, go together. Otherwise a null or empty text stays, and
+    with an empty benchmark all do.
     """
     uncut, benchmark = (read_corpus_table(spark, sf_dir, own) for own in ("documents", "benchmark"))
     leaks = decontamination.find_leaks_despite_cuts(docs, uncut, benchmark, Scratch(spark))

@@ -74,7 +74,8 @@ def test_odd_rows_are_judged_by_real_labels_and_items(spark, scratch, tmp_path):
     cut = scratch.stage(corpus_pipeline.cut_repeated_passages(spark, docs, folder))
     clean = tuples(corpus_pipeline.drop_benchmark_leaks(spark, cut, folder), "doc_id", "text")
     before = tuples(cut, "doc_id", "text")
-    assert clean == [row for row in before if row[1] != prose(2, 40)] != before
+    leaking = {doc_id for doc_id, text in before if text == prose(2, 40)}
+    assert leaking == {999, None} and clean == [row for row in before if row[0] not in leaking]
 
 
 @pytest.mark.parametrize("query", [queries.document_languages, queries.quality_scores])
