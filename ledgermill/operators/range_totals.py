@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio, total
-from ledgermill.functions.text import literal
 from ledgermill.operators.criteria import WANTED, matching_rows
 from ledgermill.operators.pairing import day_number
 from ledgermill.relational import keep_where, named
@@ -27,7 +26,6 @@ RUNG_BITS = 10
 LOOKUPS_PER_COPY = 256
 
 _FLOOR = f"{WANTED}min_debit"
-_LISTS = "array<array<int>>"
 _GROUP = ("split", "group_value")
 _RESULT = ("question_id", "account_id", *_GROUP)
 
@@ -73,13 +71,13 @@ def row_totals(found: DataFrame, group_value: Column) -> DataFrame:
 
 def count_leading(ordered: str, holds: Callable[[Column], Column]) -> Column:
     """By bisection, the number of an array's first elements that ``holds`` is true for."""
-    strides = literal([[1 << bit for bit in range(steps)][::-1] for steps in range(32)], _LISTS)
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(holds(F.get(ordered, count + stride - 1)), count + stride).otherwise(count)
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(holds(F.get(ordered, further - 1)), further).otherwise(count)
 
-    steps = F.ceil(F.log2(F.size(ordered) + 1)).cast("int")
-    return F.aggregate(F.get(strides, steps), F.lit(0), advance)
+    highest = F.ceil(F.log2(F.size(ordered) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), advance)
 
 
 def ranges_of(searches: DataFrame) -> DataFrame:
@@ -109,16 +107,13 @@ def histories(
 ) -> DataFrame:
     """Each node's running totals for each group. The calendar bounds the length of a history."""
     root, node = 1 << rung_bits, F.col("node")
-    fed = [
-        [((above >> bit) + 1) << bit for bit in range(rung_bits + 1) if not above >> bit & 1]
-        for above in range(root)
-    ]
     rungs_above = count_leading("rungs", lambda rung: rung > F.col("debit"))
     series = ["ladder_id", "copies", "node", *_GROUP]
     daily = (
         matching_rows(ladders.select("*", "shared.*").drop("shared"), records)
-        .withColumn("nodes", F.get(literal(fed, _LISTS), rungs_above))
-        .withColumn("node", F.explode_outer("nodes"))
+        .withColumn("above", rungs_above)
+        .transform(_for_each_bit, "above", 0, rung_bits)
+        .withColumn("node", F.expr("((above >> bit) + 1) << bit"))
         .where((node <= F.size("rungs")) | (node == root) & F.col("has_root"))
         .withColumn("split", F.explode("splits"))
         .withColumn("group_value", group_value)
@@ -134,21 +129,22 @@ def histories(
 
 def lookups(ranges: DataFrame, ladders: DataFrame, rung_bits: int) -> DataFrame:
     """Each range with the nodes that together hold just the rows down to its least debit."""
-    root = 1 << rung_bits
-    read = [
-        [reach >> bit << bit for bit in range(rung_bits + 1) if reach >> bit & 1]
-        for reach in range(root + 1)
-    ]
     floors = F.when(F.col("has_root"), F.array_append("rungs", None)).otherwise(F.col("rungs"))
     rungs = ladders.select("*", F.posexplode(floors).alias("rung_no", "floor"))
-    reach = F.when(F.isnull("floor"), root).otherwise(F.col("rung_no") + 1)
+    reach = F.when(F.isnull("floor"), 1 << rung_bits).otherwise(F.col("rung_no") + 1)
     # Within a struct, a null equals a null.
     key = F.struct("shared", "floor").alias("key")
-    nodes = F.get(literal(read, _LISTS), reach).alias("nodes")
-    placed = ranges.select("*", key).join(rungs.select(key, "ladder_id", "copies", nodes), "key")
-    where = named(node=F.explode("nodes"), copy=F.pmod(F.xxhash64("question_id"), "copies"))
+    known = rungs.select(key, "ladder_id", "copies", reach.alias("reach"))
+    placed = _for_each_bit(ranges.select("*", key).join(known, "key"), "reach", 1, rung_bits)
+    where = ("(reach >> bit) << bit AS node", "pmod(xxhash64(question_id), copies) AS copy")
     own = ("question_id", "shared.account_id", "first_day", "last_day", "ladder_id")
-    return placed.select(*own, *where)
+    return placed.selectExpr(*own, *where)
+
+
+def _for_each_bit(rows: DataFrame, number: str, value: int, highest: int) -> DataFrame:
+    """Repeat each row for every ``bit`` of its ``number`` that has this value."""
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(highest))))
+    return bits.where(F.getbit(number, "bit") == value)
 
 
 def _add_up(parts: DataFrame, count: Column) -> DataFrame:

@@ -20,7 +20,8 @@ from ledgermill.sources.folders import Folder
 BUCKET = "account_bucket"
 BODY_BUCKET = "body_bucket"
 BUCKETS = 64
-MAX_PUSHED_ACCOUNTS = 2000
+# With many more, nearly every Bloom filter would take one of them for present.
+MAX_PUSHED_ACCOUNTS = 256
 
 # 2**12 neighbouring accounts share a bucket, so a small book is not cut into tiny files.
 _RUN_BITS = 12
