@@ -108,19 +108,17 @@ def _detections(docs: DataFrame, rules: Sequence[Rule] | None) -> DataFrame:
     worded = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
-        F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
-        "text",
+        # A word keeps a plus that follows it, for the rules that ask for one.
+        F.regexp_extract_all(lowered, F.lit(rf"{WORD}\+?"), 0).alias("words"),
     )
     rules = standard_rules() if rules is None else rules
-    keywords = literal(sorted({rule.keyword for rule in rules}))
-    gated = worded.withColumn("keywords", F.array_intersect("words", keywords))
+    keywords = literal(sorted({rule.keyword + sign for rule in rules for sign in ("", "+")}))
+    found = F.array_intersect("words", keywords)
+    gated = worded.withColumn("keywords", F.transform(found, lambda own: F.btrim(own, F.lit("+"))))
 
-    # As "<0>all<1>rights<2>reserved<3>", a match begins and ends with its own place. Here a word
-    # keeps a plus that follows it.
+    # As "<0>all<1>rights<2>reserved<3>", a match begins and ends with its own place.
     has_keyword = F.size("keywords") > 0
-    with_signs = F.regexp_extract_all(lowered, F.lit(rf"{WORD}\+?"), 0)
-    signed = F.when(F.col("text").contains("+"), with_signs).otherwise(F.col("words"))
-    marked = F.transform(signed, lambda word, at: F.concat(word, F.lit("<"), at + 1, F.lit(">")))
+    marked = F.transform("words", lambda word, at: F.concat(word, F.lit("<"), at + 1, F.lit(">")))
     numbered = F.when(has_keyword, F.concat(F.lit("<0>"), F.array_join(marked, "")))
     opened = F.filter(_rule_table(rules), lambda rule: F.array_contains("keywords", rule.keyword))
     matches = (
