@@ -2,10 +2,10 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Classes come from exchange clustering (Martin, Liermann and Ney, 1998). It moves *units* between
-classes: each frequent word is a unit, and rarer words, whose own neighbours say too little, move
-together with the words that end like them. That gives unseen words a class too. Spark counts all
-words and all neighbouring units; only the unit-by-unit table, whose size is fixed, is collected.
+Classes come from exchange clustering (Martin, Liermann and Ney, 1998), first coarse and then fine.
+The coarse exchange moves *units*: single frequent words, and groups of words that end alike. Its
+table has a fixed size and is collected. It gives every word a first class, and unseen words their
+only one. The fine exchange, ``word_exchange``, then moves any word of the vocabulary, in Spark.
 """
 
 import math
@@ -19,17 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm import arrays, lexicon
+from ledgermill.llm import arrays, lexicon, word_exchange
+from ledgermill.llm.class_moves import n_log_n
 from ledgermill.llm.text import Words, blocks, whole_text
+from ledgermill.llm.word_exchange import CLASS_BITS
 from ledgermill.sources.scratch import Scratch
-from ledgermill.tasks import array_function
 
 # The token that closes every text. No word is empty.
 END = ""
 PSEUDO_COUNT = 0.5
 
 _ENDING_BYTES = 3
-_SWEEPS = 8
+_COARSE_TOLERANCE = 1e-4
+_SCORED_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,10 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. The ``vocabulary`` of terms and counts stays a table, however large."""
+    """A trained model. The ``vocabulary`` stays a table, however large.
+
+    It has each ``term`` with its ``count``, its ``word_class``, and the class of its unit, ``seed``.
+    """
 
     vocabulary: DataFrame
     units: Units
@@ -78,23 +83,34 @@ def train_class_model(
     classes: int = 48,
     frequent_words: int = 1024,
     endings: int = 1024,
+    tolerance: float = word_exchange.TOLERANCE,
+    block_words: int = word_exchange.BLOCK_WORDS,
 ) -> ClassModel:
     """Learn from all tokens of all rows; repeated rows count each time.
 
     Tokens are the words between ASCII white space, with A-Z made small, and then one end token,
-    which has a class to itself. Without rows, every class and word is equally likely.
+    which has a class to itself. ``frequent_words`` and ``endings`` only shape the first classes.
+    Words are then exchanged until that promises less than the share ``tolerance`` of perplexity; in
+    a tie a word stays. Without rows, every class and word is equally likely.
     """
-    vocabulary = scratch.stage(lexicon.count_terms(docs, tokens_of))
-    frequent = lexicon.most_frequent(vocabulary.where(F.col("term") != END), frequent_words)
-    units = Units(pa.array([END, *frequent["term"].to_pylist()]), endings)
-    bigrams = _unit_bigrams(docs, units)
-    class_of_unit = exchange_clustering(bigrams, classes)
-
-    class_of = array_function(lambda terms: [pa.array(class_of_unit[units.of(terms)])], "bigint")
-    classified = vocabulary.select(class_of("term").alias("kind"))
-    sizes = dict(classified.groupBy("kind").count().collect())
+    if not 2 <= classes <= 1 << CLASS_BITS or tolerance <= 0:
+        raise ValueError(f"Need 2 to {1 << CLASS_BITS} classes and a positive tolerance")
+    with Scratch(docs.sparkSession) as work:
+        counted = work.stage(lexicon.count_terms(docs, tokens_of))
+        frequent = lexicon.most_frequent(counted.where(F.col("term") != END), frequent_words)
+        units = Units(pa.array([END, *frequent["term"].to_pylist()]), endings)
+        class_of_unit = exchange_clustering(_unit_bigrams(docs, units), classes)
+
+        seeded = counted.mapInArrow(
+            partial(_seed_words, units, class_of_unit),
+            "term string, count bigint, key bigint, seed bigint",
+        )
+        assigned, class_bigrams = word_exchange.exchange_words(
+            docs, tokens_of, seeded, classes, work, tolerance, block_words
+        )
+        vocabulary = scratch.stage(seeded.join(assigned.hint("merge"), "key").drop("key"))
+    sizes = dict(vocabulary.groupBy("word_class").count().collect())
     words_in_class = np.array([sizes.get(kind, 0) for kind in range(classes)])
-    class_bigrams = by_class(bigrams, class_of_unit, classes)
     return ClassModel(vocabulary, units, class_of_unit, class_bigrams, words_in_class)
 
 
@@ -108,21 +124,29 @@ def score_documents(
 
     ``perplexity`` is that per token. ``base_score`` is the same sum under smoothed word frequencies
     alone, the yardstick for what the classes add. ``n_known`` of the ``n_tokens`` occur among the
-    ``train_tokens``. A null or empty text is just the end token.
+    ``train_tokens``. A null or empty text is just the end token. Rows with a null or repeated id
+    stay apart, and no rows give none. A task holds a very long text whole, some 20 times over.
+
+    The ``frequent_terms`` commonest words travel to the tasks. The others meet the vocabulary in a
+    join, where none of them is a hot key; the result does not depend on that number.
     """
     # A word seen c times is (c + a) / a times as likely as an unseen one, in either model.
-    gains = model.vocabulary.withColumns(
-        {"n_known": F.lit(1).cast("bigint"), "gain": F.log10(F.col("count") / PSEUDO_COUNT + 1)}
-    )
-    describe = partial(_score_as_unseen, model.units, model.class_of_unit, model.log_steps())
+    known = model.vocabulary.withColumn("gain", F.log10(F.col("count") / PSEUDO_COUNT + 1))
+    frequent = lexicon.most_frequent(known.drop("seed"), frequent_terms).drop_columns("count")
     tokens, words = int(model.class_bigrams.sum()), int(model.words_in_class.sum())
     unseen = math.log10(PSEUDO_COUNT / (tokens + PSEUDO_COUNT * (words + 1)))
     score = F.col("as_unseen") + F.col("gain")
 
     with Scratch(docs.sparkSession) as work:
-        described = "n_tokens bigint, as_unseen double"
-        sums = lexicon.sum_over_terms(
-            docs, tokens_of, gains, describe, described, work, frequent_terms
+        read = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(
+            partial(_classify_tokens, model.units, model.class_of_unit, frequent),
+            "doc_id bigint, n_known bigint, gain double, classes binary, "
+            "rare array<struct<term: string, place: bigint>>",
+        )
+        rows = work.stage(read.withColumn("row_key", F.monotonically_increasing_id()))
+        sums = _with_rare_words(rows, known).mapInArrow(
+            partial(_score_as_unseen, model.log_steps()),
+            "doc_id bigint, n_known bigint, gain double, n_tokens bigint, as_unseen double",
         )
         scores = sums.select(
             "doc_id",
@@ -155,8 +179,9 @@ def exchange_clustering(bigrams: np.ndarray, classes: int) -> np.ndarray:
     assigned[order] = 1 + np.arange(len(order)) % (classes - 1)
     pairs = by_class(bigrams, assigned, classes)
 
-    for _ in range(_SWEEPS):
-        before = assigned.copy()
+    gained = math.inf
+    while gained > _COARSE_TOLERANCE * frequency.sum():
+        gained = 0.0
         for unit in order[frequency[order] > 0]:
             old, repeats = assigned[unit], bigrams[unit, unit]
             following = np.bincount(assigned, bigrams[unit], classes)
@@ -167,9 +192,8 @@ def exchange_clustering(bigrams: np.ndarray, classes: int) -> np.ndarray:
             gains = _gains(pairs, following, preceding, repeats, frequency[unit])
             best = 1 + np.argmax(gains[1:])
             assigned[unit] = best if gains[best] > gains[old] else old
+            gained += gains[assigned[unit]] - gains[old]
             _add_unit(pairs, assigned[unit], following, preceding, repeats)
-        if (assigned == before).all():
-            break
     return assigned
 
 
@@ -191,16 +215,12 @@ def _gains(
     pairs: np.ndarray, following: np.ndarray, preceding: np.ndarray, repeats: float, count: float
 ) -> np.ndarray:
     """What each class would add to the log likelihood by taking a unit that is now in none."""
-    now = _n_log_n(pairs)
-    cells = _n_log_n(pairs + following) + _n_log_n(pairs.T + preceding) - now - now.T
+    now = n_log_n(pairs)
+    cells = n_log_n(pairs + following) + n_log_n(pairs.T + preceding) - now - now.T
     within = pairs.diagonal() + following + preceding + repeats
-    np.fill_diagonal(cells, _n_log_n(within) - now.diagonal())
+    np.fill_diagonal(cells, n_log_n(within) - now.diagonal())
     sizes = pairs.sum(axis=0) + following
-    return cells.sum(axis=1) - 2 * (_n_log_n(sizes + count) - _n_log_n(sizes))
-
-
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    return cells.sum(axis=1) - 2 * (n_log_n(sizes + count) - n_log_n(sizes))
 
 
 def _token_units(units: Units, token_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,14 +275,70 @@ def _row_adder(size: int) -> Callable:
     return add
 
 
+def _seed_words(
+    units: Units, class_of_unit: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keyed = batch.append_column("key", pa.array(word_exchange.word_keys(batch["term"])))
+        yield keyed.append_column("seed", pa.array(class_of_unit[units.of(batch["term"])]))
+
+
+def _classify_tokens(
+    units: Units, class_of_unit: np.ndarray, frequent: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's classes, a byte a token. Rare words are listed, and taken as unseen for now."""
+    absent = frequent.num_rows
+    gains, kinds = (np.append(frequent[name], 0) for name in ("gain", "word_class"))
+    for block in blocks(batches, _SCORED_BYTES):
+        token_lists = tokens_of(block["text"])
+        tokens, bounds = token_lists.flatten(), arrays.list_bounds(token_lists)
+        slots = pc.index_in(tokens, frequent["term"]).fill_null(absent).to_numpy()
+        rare = np.flatnonzero(slots == absent)
+        terms, rare_bounds = tokens.take(rare), rare.searchsorted(bounds)
+        classes = kinds[slots].astype(np.uint8)
+        classes[rare] = class_of_unit[units.of(terms)]
+        places = rare - bounds[arrays.owners(rare_bounds)]
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_id"],
+                "n_known": np.diff(bounds) - np.diff(rare_bounds),
+                "gain": arrays.segment_sums(gains[slots], bounds),
+                "classes": arrays.as_binaries(classes, bounds),
+                "rare": arrays.as_lists(arrays.as_structs(term=terms, place=places), rare_bounds),
+            }
+        )
+
+
+def _with_rare_words(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add what the vocabulary knows of rare words; ``moved`` has the places of exchanged ones."""
+    placed = F.shiftleft("place", CLASS_BITS) + F.col("word_class")
+    found = (
+        rows.select("row_key", F.inline("rare"))
+        .join(known, "term")
+        .groupBy("row_key")
+        .agg(
+            F.count("*").alias("rare_known"),
+            F.sum("gain").alias("rare_gain"),
+            F.collect_list(F.when(F.col("word_class") != F.col("seed"), placed)).alias("moved"),
+        )
+    )
+    return rows.join(found, "row_key", "left").select(
+        "doc_id",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("gain") + F.zeroifnull("rare_gain")).alias("gain"),
+        "classes",
+        "moved",
+    )
+
+
 def _score_as_unseen(
-    units: Units,
-    class_of_unit: np.ndarray,
-    log_steps: np.ndarray,
-    _: pa.Array,
-    token_lists: pa.ListArray,
-) -> dict[str, np.ndarray]:
-    previous, own = _token_units(units, token_lists)
-    steps = log_steps[class_of_unit[previous], class_of_unit[own]]
-    bounds = arrays.list_bounds(token_lists)
-    return {"n_tokens": np.diff(bounds), "as_unseen": arrays.segment_sums(steps, bounds)}
+    log_steps: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        classes, bounds = arrays.flat_bytes(batch["classes"])
+        classes, rows = classes.copy(), arrays.owners(arrays.list_bounds(batch["moved"]))
+        places, kinds = np.divmod(batch["moved"].flatten().to_numpy(), 1 << CLASS_BITS)
+        classes[bounds[rows] + places] = kinds
+        sums = arrays.segment_sums(log_steps[np.roll(classes, 1), classes], bounds)
+        kept = {name: batch[name] for name in ("doc_id", "n_known", "gain")}
+        yield pa.record_batch({**kept, "n_tokens": np.diff(bounds), "as_unseen": sums})

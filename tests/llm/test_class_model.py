@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import class_model, queries
+from ledgermill.llm import class_model, class_moves, queries
 from tests.llm.samples import documents, odd_rows, prose
 from tests.support import assert_same_rows, pick, rows_of, stored_rows
 
@@ -48,13 +48,52 @@ def test_exchange_finds_planted_classes_and_no_single_move_improves_them():
             assert log_likelihood(bigrams, moved, 4) <= best + 1e-6
 
 
+def test_a_proposed_move_gains_exactly_what_recounting_gives():
+    random, words, classes = np.random.default_rng(3), 30, 5
+    stream = np.repeat(random.integers(0, words, 300), random.integers(1, 4, 300))
+    bigrams = np.zeros((words, words))
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 7)
+    assigned, seeds = np.insert(random.integers(1, classes, (2, words - 1)), 0, 0, axis=1)
+    others, membership = bigrams - np.diag(bigrams.diagonal()), np.eye(classes)[assigned]
+    counts = np.stack([others, others.T, bigrams - others], axis=1) @ membership
+    contexts = class_moves.Contexts(*counts.nonzero(), counts[counts > 0])
+    pairs = contexts.class_bigrams(assigned, classes)
+    assert (pairs == class_model.by_class(bigrams, assigned, classes)).all()
+
+    def objective(kinds: np.ndarray) -> float:
+        return log_likelihood(bigrams, kinds, classes) - math.log(classes) * sum(kinds != seeds)
+
+    proposed, gains = class_moves.propose(pairs, contexts, assigned, seeds)
+    alone = [np.where(np.arange(words) == word, proposed, assigned) for word in range(words)]
+    assert gains == pytest.approx([objective(kinds) - objective(assigned) for kinds in alone])
+    assert sum(gains > 0) > 5 and proposed[0] == 0 and proposed[1:].all()
+
+
+def test_words_that_are_rare_long_or_end_alike_find_their_own_classes(spark, scratch):
+    random = np.random.default_rng(4)
+    planted = [[f"{stem}{number}ing" for number in range(700)] for stem in ("n", "v" * 70)]
+    texts = [
+        " ".join(f"the {noun} will {verb}" for noun, verb in zip(*map(random.permutation, planted)))
+        for _ in range(8)
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    model = class_model.train_class_model(docs, scratch, 5, 3, 1, block_words=300)
+    words = {row["term"]: row for row in model.vocabulary.collect()}
+    assert len({words[word]["seed"] for group in planted for word in group}) == 1
+    found = [{words[word]["word_class"] for word in own} for own in (*planted, ["the"], ["will"])]
+    assert sorted(found, key=min) == [{1}, {2}, {3}, {4}]
+
+
 def test_scores_of_odd_rows_follow_the_definition(spark, scratch):
     training = [*enumerate(prose(seed, 80) for seed in range(10, 40)), *odd_rows(long_words=9)[::2]]
-    model = class_model.train_class_model(documents(spark, training), scratch, 6, 20, 16)
+    training.append((99, f"{prose(10, 80)} " * 6000))
+    model = class_model.train_class_model(documents(spark, training), scratch, 6, 20, 16, 0.05, 200)
+    assert not model.vocabulary.where("word_class != seed").isEmpty()
     counts = Counter(token for _, text in training for token in tokens(text))
-    rows = odd_rows()
+    rows = [*odd_rows(), training[0]]
     words = sorted({token for _, text in [*rows, *training] for token in tokens(text)})
     kind = dict(zip(words, model.class_of_unit[model.units.of(pa.array(words))]))
+    kind |= dict(model.vocabulary.select("term", "word_class").collect())
     steps = Counter(
         (kind[a], kind[b]) for _, text in training for a, b in pairwise(["", *tokens(text)])
     )
@@ -78,6 +117,7 @@ def test_without_training_rows_nothing_is_known(spark, scratch):
     model = class_model.train_class_model(documents(spark, []), scratch, 10, 4, 4)
     (row,) = class_model.score_documents(documents(spark, [(1, "a b")]), model, scratch).collect()
     assert tuple(row) == pytest.approx((1, 3, 0, 0, 0.0, -3.0, 10.0))
+    assert class_model.score_documents(documents(spark, []), model, scratch).isEmpty()
 
 
 def test_the_query_has_exact_counts_and_classes_help_on_held_out_texts(spark, shared_dir):
