@@ -2,19 +2,24 @@
 
 Each dimension is a list of the candidates, sorted by falling magnitude. The lists are read from the
 top, all to the same depth. What has been read of a candidate, plus or minus the most that the
-unread entries could add, bounds its score. A query stops once no outsider's upper bound reaches the
-k-th best lower bound; the rest of the lists then only completes the winners' scores.
+unread entries could add, bounds its score. A candidate is dropped once its upper bound falls short
+of the k-th best lower bound, and a query stops when no outsider is left; the rest of the lists then
+only completes the winners' scores.
 
-Spark pairs each block of queries with each shard of candidates, and merges the shards' winners.
+Spark deals the candidates once into *lanes* of bounded size, and every query visits every lane. A
+lane sorts its lists once, in *shards*. A query takes its k-th best score from shard to shard, so
+that later shards rule out more, and sooner. Spark then merges the lanes' winners.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import product
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -52,7 +57,8 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 10,
     block_queries: int = 4096,
-    shard_candidates: int = 8192,
+    shard_candidates: int = 4096,
+    lane_entries: int = 1 << 23,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id, rank, vec_id, score``.
 
@@ -61,13 +67,29 @@ def top_inner_products(
     zeros. Rows are dealt by id, so equal vectors make no task larger. No queries or candidates
     give no rows. Vectors of any size are ranked exactly; only a score that is to be returned and
     does not fit 64 bits is an error.
+
+    A task holds about ``lane_entries`` components of candidates, and ``block_queries`` queries.
     """
-    blocks = max(1, math.ceil(queries.count() / block_queries))
-    shards = max(1, math.ceil(candidates.count() / shard_candidates))
-    query_tiles = _tiles(queries, "block", blocks, "shard", shards)
-    candidate_tiles = _tiles(candidates, "shard", shards, "block", blocks)
-    winners = query_tiles.cogroup(candidate_tiles).applyInArrow(
-        lambda block, shard: _search_tile(block, shard, k + 1), from_arrow_schema(_WINNERS)
+    count, longest = candidates.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    lanes = max(1, math.ceil(count * longest / lane_entries), min(cores, count // shard_candidates))
+    residents = candidates.select(
+        F.pmod(F.xxhash64("vec_id"), F.lit(lanes)).cast("int").alias("lane"),
+        F.lit(False).alias("is_query"),
+        "vec_id",
+        "vector",
+    )
+    visitors = (
+        queries.groupBy("vec_id")
+        .agg(F.min("vector").alias("vector"))
+        .select(F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), F.lit(True), "vec_id", "vector")
+    )
+    search = partial(_search_lane, k + 1, block_queries, shard_candidates)
+    winners = (
+        residents.union(visitors)
+        .repartitionById(lanes, "lane")
+        .sortWithinPartitions("is_query", "vec_id", "vector")
+        .mapInArrow(search, from_arrow_schema(_WINNERS))
     )
     others = winners.where("query_id != vec_id")
     ranked = top_per_group(others, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
@@ -80,11 +102,16 @@ class SortedLists:
     """One list per dimension of a matrix of integer vectors, with entries of row and value."""
 
     def __init__(self, vectors: np.ndarray):
-        self.rows = np.argsort(-np.abs(vectors), axis=0)
+        self.rows = np.argsort(-np.abs(vectors), axis=0).astype(np.min_scalar_type(len(vectors)))
         self.values = np.take_along_axis(vectors, self.rows, axis=0)
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each query: its ``k`` best rows, their scores, and the depth at which it stopped."""
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query: its ``k`` best rows, their scores, and the depth at which it stopped.
+
+        Rows that score below a query's floor are of no interest, so any such rows fill it up.
+        """
         size, dimensions = self.values.shape
         # Bounds count in 1/size of a score, and the remainder lets earlier rows win ties.
         tie_break = np.arange(size)[::-1]
@@ -93,6 +120,8 @@ class SortedLists:
         weights = exact(queries) * size
         known, unread = exact(np.zeros((size, dimensions))), exact(np.ones((size, dimensions)))
         winners, stopped = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
+        floors = np.nextafter(np.broadcast_to(floors, len(queries)) * size, -math.inf)
+        live = np.arange(size)
 
         for top, depth in self._strides():
             cells = self.rows[top:depth], np.arange(dimensions)
@@ -100,13 +129,14 @@ class SortedLists:
             if not len(running := np.flatnonzero(stopped == 0)):
                 continue
             frontier = exact(np.abs(self.values[depth - 1]))
-            seen = weights[running] @ known.T + tie_break
-            slack = (np.abs(weights[running]) * frontier) @ unread.T
-            to_beat = np.partition(seen - slack, -k, axis=1)[:, [-k]]
-            contenders = seen + slack >= to_beat
-            settled = contenders.sum(axis=1) == k
-            winners[running[settled]] = np.nonzero(contenders[settled])[1].reshape(-1, k)
-            stopped[running[settled]] = depth
+            seen = weights[running] @ known[live].T + tie_break[live]
+            slack = (np.abs(weights[running]) * frontier) @ unread[live].T
+            upper, kth_lower = seen + slack, np.partition(seen - slack, -k, axis=1)[:, -k]
+            contenders = upper >= np.maximum(kth_lower, floors[running])[:, None]
+            settled = contenders.sum(axis=1) <= k
+            best = np.argpartition(upper[settled], -k, axis=1)[:, -k:]
+            winners[running[settled]], stopped[running[settled]] = live[np.sort(best)], depth
+            live = live[contenders[~settled].any(axis=0) | (live < k)]
 
         scores = (known[winners] * exact(queries)[:, None]).sum(axis=2)
         return winners, scores, stopped
@@ -117,38 +147,71 @@ class SortedLists:
         return zip(depths, depths[1:])
 
 
-def _tiles(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-    """Deal vectors into ``parts`` along their own axis, and repeat each along the other."""
-    unique = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    dealt = unique.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return repeated.groupBy("block", "shard")
-
-
 def _as_doubles(values: np.ndarray) -> np.ndarray:
     return values.astype(np.float64)
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [_WINNERS.empty_table()]
-    for (query_ids, queries), (ids, candidates) in product(_by_size(block), _by_size(shard)):
-        shared, count = min(queries.shape[1], candidates.shape[1]), min(k, len(ids))
-        lists = SortedLists(candidates[:, :shared])
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            winners, scores, _ = lists.search(queries[some, :shared], count)
-            overflow = (scores >= 2**63).astype(int) - (scores < -(2**63))
-            fitting = np.where(overflow, 0, scores).astype(np.int64)
-            columns = (np.repeat(query_ids[some], count), ids[winners], fitting, overflow)
-            found.append(pa.table(list(map(np.ravel, columns)), _WINNERS))
-    return pa.concat_tables(found)
+def _search_lane(
+    k: int, block_queries: int, shard_candidates: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The candidates come first and become sorted lists; then the queries stream past them."""
+    shards = []
+    for is_query, parts in groupby(_first_of_each_id(batches), itemgetter(0)):
+        size = block_queries if is_query else shard_candidates
+        for rows in _in_tables(map(itemgetter(1), parts), size):
+            for ids, matrix in _by_size(rows):
+                if not is_query:
+                    shards.append((ids, SortedLists(matrix)))
+                    continue
+                for start in range(0, len(ids), _QUERIES_AT_ONCE):
+                    some = slice(start, start + _QUERIES_AT_ONCE)
+                    yield _search_shards(ids[some], matrix[some], shards, k)
+
+
+def _search_shards(
+    query_ids: np.ndarray, queries: np.ndarray, shards: list[tuple[np.ndarray, SortedLists]], k: int
+) -> pa.RecordBatch:
+    best, floors = np.zeros((3, len(queries), 0), np.int64), -math.inf
+    for ids, lists in shards:
+        width = lists.values.shape[1]
+        fitted = np.pad(queries[:, :width], ((0, 0), (0, max(0, width - queries.shape[1]))))
+        winners, scores, _ = lists.search(fitted, min(k, len(ids)), floors)
+        overflow = (scores >= 2**63).astype(int) - (scores < -(2**63))
+        found = ids[winners], np.where(overflow, 0, scores).astype(np.int64), overflow
+        ids, scores, overflow = best = np.concatenate([best, found], axis=2)
+        order = np.lexsort((ids, ~scores, -overflow))[None, :, :k]
+        ids, scores, overflow = best = np.take_along_axis(best, order, axis=2)
+        if ids.shape[1] == k:
+            floors = np.where(overflow[:, -1], -math.inf, np.nextafter(scores[:, -1], -math.inf))
+    return pa.record_batch([np.repeat(query_ids, best.shape[2]), *map(np.ravel, best)], _WINNERS)
+
+
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Sorted rows without repeated ids, in parts that are all candidates or all queries."""
+    last = {}
+    for batch in batches:
+        for is_query in batch["is_query"].unique().to_pylist():
+            part = batch.filter(np.asarray(batch["is_query"]) == is_query)
+            ids = part["vec_id"].to_numpy()
+            is_new = arrays.run_starts(ids)
+            is_new[0], last[is_query] = ids[0] != last.get(is_query), ids[-1]
+            yield is_query, part.filter(is_new)
+
+
+def _in_tables(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size``; the last may be smaller."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        whole = rows.num_rows - rows.num_rows % size
+        yield from (rows.slice(start, size) for start in range(0, whole, size))
+        held = rows.slice(whole).to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
 
 
 def _by_size(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The ids, in order, and the matrix of the ordinary vectors and of the others, if any."""
-    if not rows.num_rows:
-        return []
-    rows = rows.sort_by("vec_id")
+    """The ids and the matrix of the ordinary vectors and of the others, if any."""
     ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows)
     is_ordinary = np.abs(matrix).max(axis=1, initial=0) <= _ORDINARY
     return [(ids[own], matrix[own]) for own in (is_ordinary, ~is_ordinary) if own.any()]

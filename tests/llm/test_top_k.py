@@ -29,7 +29,8 @@ def quantized(spark, rows):
     return top_k.quantize(frame(spark, EMBEDDINGS, [(*row, "a", "b", "c") for row in rows]))
 
 
-def test_tiles_give_the_exact_answer_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("shard", [30, 3])
+def test_lanes_give_the_exact_answer_with_ties_and_odd_vectors(spark, shard):
     random = np.random.default_rng(1)
     usable = dict(enumerate((random.integers(-4, 5, (90, 5)) / 4096 * 3).tolist()))
     usable |= {vec_id: usable[0] for vec_id in range(100, 130)}
@@ -37,7 +38,7 @@ def test_tiles_give_the_exact_answer_with_ties_and_odd_vectors(spark):
     unusable = [None, [None, 1.0], [math.nan], [1.0, math.inf], [-math.inf]]
     rows = [*usable.items(), (5, usable[5]), *enumerate(unusable, 300), (None, [1.0])]
     vectors = quantized(spark, rows)
-    found = top_k.top_inner_products(vectors, vectors, 7, block_queries=50, shard_candidates=30)
+    found = top_k.top_inner_products(vectors, vectors, 7, block_queries=50, shard_candidates=shard)
     floors = {key: [math.floor(1024 * x) for x in vector] for key, vector in usable.items()}
     assert tuples(found) == brute_force(floors, 7)
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
@@ -67,10 +68,23 @@ def test_reading_stops_once_outsiders_cannot_qualify_and_scores_are_still_exact(
     assert depths[0] <= 500
 
 
+def test_the_score_carried_from_earlier_shards_ends_reading_sooner_and_loses_nothing():
+    earlier, later, asked = np.random.default_rng(3).integers(-99, 100, (3, 2000, 16))
+    asked, lists = asked[:50], top_k.SortedLists(later[:200])
+    floors = np.sort(asked @ earlier.T)[:, -5]
+    winners, scores, depths = lists.search(asked, 5, floors)
+    assert depths.mean() < 0.9 * lists.search(asked, 5)[2].mean()
+    for truth, floor, rows, own in zip(asked @ later[:200].T, floors, winners, scores):
+        assert (truth[rows] == own).all()
+        assert {row for row in np.argsort(-truth)[:5] if truth[row] >= floor} <= set(rows)
+
+
 def test_the_query_equals_brute_force_and_its_sql(spark, shared_dir):
     embeddings = pq.read_table(f"{shared_dir}/embeddings.parquet")
     expected = run_sql(queries.NEAREST_VECTORS_SQL, shared_dir, embeddings=embeddings)
     found = queries.nearest_vectors(spark, shared_dir)
+    # One shuffle each for the queries, the lanes and the winners.
+    assert plan_of(found).count("Exchange") <= 3
     assert_same_rows(found, expected)
     floors = {
         row["vec_id"]: [math.floor(1024 * x) for x in row["embedding"]]
