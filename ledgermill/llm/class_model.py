@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgermill.llm import arrays, lexicon, word_exchange
 from ledgermill.llm.class_moves import n_log_n
 from ledgermill.llm.text import Words, blocks, whole_text
-from ledgermill.llm.word_exchange import CLASS_BITS
+from ledgermill.llm.word_exchange import CLASS_BITS, Keys
 from ledgermill.sources.scratch import Scratch
 
 # The token that closes every text. No word is empty.
@@ -60,7 +60,7 @@ class Units:
 class ClassModel:
     """A trained model. The ``vocabulary`` stays a table, however large.
 
-    It has each ``term`` with its ``count``, its ``word_class``, and the class of its unit, ``seed``.
+    It has each ``term`` with its ``count``, its ``word_class``, and its unit's class, ``seed``.
     """
 
     vocabulary: DataFrame
@@ -101,12 +101,13 @@ def train_class_model(
         units = Units(pa.array([END, *frequent["term"].to_pylist()]), endings)
         class_of_unit = exchange_clustering(_unit_bigrams(docs, units), classes)
 
+        keys = Keys.for_vocabulary(counted.count(), block_words)
         seeded = counted.mapInArrow(
-            partial(_seed_words, units, class_of_unit),
+            partial(_seed_words, keys, units, class_of_unit),
             "term string, count bigint, key bigint, seed bigint",
         )
         assigned, class_bigrams = word_exchange.exchange_words(
-            docs, tokens_of, seeded, classes, work, tolerance, block_words
+            docs, tokens_of, seeded, keys, classes, work, tolerance
         )
         vocabulary = scratch.stage(seeded.join(assigned.hint("merge"), "key").drop("key"))
     sizes = dict(vocabulary.groupBy("word_class").count().collect())
@@ -125,7 +126,7 @@ def score_documents(
     ``perplexity`` is that per token. ``base_score`` is the same sum under smoothed word frequencies
     alone, the yardstick for what the classes add. ``n_known`` of the ``n_tokens`` occur among the
     ``train_tokens``. A null or empty text is just the end token. Rows with a null or repeated id
-    stay apart, and no rows give none. A task holds a very long text whole, some 20 times over.
+    stay apart, and no rows give none. A task holds a very long text whole, many times over.
 
     The ``frequent_terms`` commonest words travel to the tasks. The others meet the vocabulary in a
     join, where none of them is a hot key; the result does not depend on that number.
@@ -276,10 +277,10 @@ def _row_adder(size: int) -> Callable:
 
 
 def _seed_words(
-    units: Units, class_of_unit: np.ndarray, batches: Iterator[pa.RecordBatch]
+    keys: Keys, units: Units, class_of_unit: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keyed = batch.append_column("key", pa.array(word_exchange.word_keys(batch["term"])))
+        keyed = batch.append_column("key", pa.array(keys.of(batch["term"])))
         yield keyed.append_column("seed", pa.array(class_of_unit[units.of(batch["term"])]))
 
 

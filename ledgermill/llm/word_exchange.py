@@ -1,6 +1,6 @@
 """Exchange clustering of a whole vocabulary in Spark (after Uszkoreit and Brants, 2008).
 
-Words are dealt into *blocks* by a 53-bit key; two words with one key move together. The bigram
+Words are dealt into *blocks* by a hashed key; two words with one key move together. The bigram
 counts are filed once, in *strips* of bounded size, under the block of the neighbour. A sweep joins
 the strips with the neighbours' classes, adds up each word's counts by class, and lets every word
 propose a move. Only the class-by-class table reaches the driver.
@@ -17,6 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,14 @@ TOLERANCE = 0.01
 CLASS_BITS = 8
 
 # A *cell* is one number: a word's key, the side on which a neighbour stands, and its class.
-_KEY_BITS, _SIDE_BITS = 53, 2
-_TEXT_BYTES = 1 << 21
+_SIDE_BITS, _MOST_KEY_BITS = 2, 53
+# Keys are this much longer than the vocabulary needs, so fewer than 1 word in 65,536 shares its key.
+_SPARE_KEY_BITS = 16
+_TEXT_BYTES = 1 << 22
 _MERGED_CELLS = 1 << 20
 _STRIP_CELLS = 1 << 17
 _TOKENS_PER_SALT = 1 << 21
+_HEAVY_BLOCKS = 4096
 _STATE = "block bigint, seeds binary, assigned binary"
 
 Arrays = dict[str, np.ndarray]
@@ -60,21 +64,34 @@ class _Sweep:
         return np.clip(share * np.count_nonzero(self.gains) - ranks, 0, 1)
 
 
-def word_keys(tokens: pa.Array) -> np.ndarray:
-    """The key of each token; that of the empty token is 0."""
-    words, keys = Words(tokens), np.zeros(len(tokens), np.int64)
-    keys[np.diff(words.bounds) > 0] = words.hashes() >> (64 - _KEY_BITS)
-    return keys
+@dataclass(frozen=True)
+class Keys:
+    """Word keys of so many ``bits``. A block is a range of ``block_width`` keys."""
+
+    bits: int
+    block_width: int
+
+    @classmethod
+    def for_vocabulary(cls, words: int, block_words: int = BLOCK_WORDS) -> "Keys":
+        """Keys for so many words, about ``block_words`` of them in a block."""
+        bits = min(words.bit_length() + _SPARE_KEY_BITS, _MOST_KEY_BITS)
+        return cls(bits, -(-(1 << bits) // max(1, math.ceil(words / block_words))))
+
+    def of(self, tokens: pa.Array) -> np.ndarray:
+        """The key of each token. Only the empty token has key 0."""
+        words, keys = Words(tokens), np.zeros(len(tokens), np.int64)
+        keys[np.diff(words.bounds) > 0] = np.maximum(words.hashes() >> (64 - self.bits), 1)
+        return keys
 
 
 def exchange_words(
     docs: DataFrame,
     split: Splitter,
     vocabulary: DataFrame,
+    keys: Keys,
     classes: int,
     scratch: Scratch,
     tolerance: float = TOLERANCE,
-    block_words: int = BLOCK_WORDS,
 ) -> tuple[DataFrame, np.ndarray]:
     """The ``word_class`` of each ``key``, and the bigram counts of those classes.
 
@@ -83,23 +100,24 @@ def exchange_words(
     risen, and after a poor one only half as many cohorts move. The exchange ends when the moves on
     offer promise no more than ``tolerance`` nats a token, which is about that share of perplexity.
     """
-    words, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    block_width = -(-(1 << _KEY_BITS) // max(1, math.ceil(words / block_words)))
+    block = F.expr(f"key div {keys.block_width}").alias("block")
     members = scratch.stage(
-        vocabulary.select(F.expr(f"key div {block_width}").alias("block"), "key", "seed", "count")
+        vocabulary.select(block, "key", "seed", "count")
         .groupBy("block")
-        .applyInArrow(_list_members, "block bigint, keys binary, seeds binary, salts bigint")
+        .applyInArrow(_list_members, "block bigint, keys binary, seeds binary, tokens bigint")
     )
 
     with Scratch(docs.sparkSession) as work:
-        strips = work.stage(_strips(docs, split, members, block_width))
-        sweep = partial(_sweep, strips, block_width, classes, scratch)
+        strips = work.stage(_strips(docs, split, members, keys))
+        sweep = partial(_sweep, strips, keys.block_width, classes, scratch)
         best, share = sweep(members.select("block", "seeds", F.col("seeds").alias("assigned"))), 1.0
+        enough = tolerance * best.pairs.sum()
         for attempt in count():
-            if (chances := best.chances(share)) @ best.gains <= tolerance * tokens:
+            if (chances := best.chances(share)) @ best.gains <= enough:
                 break
-            trial = sweep(_map(best.proposals, partial(_make_moves, chances, attempt), _STATE))
-            if trial.objective - best.objective <= tolerance * tokens:
+            moved = _map(best.proposals, partial(_make_moves, chances, attempt), _STATE)
+            trial = sweep(work.stage(moved))
+            if trial.objective - best.objective <= enough:
                 share /= 2
             if trial.objective > best.objective:
                 best = trial
@@ -108,18 +126,20 @@ def exchange_words(
     return final.mapInArrow(_list_classes, "key bigint, word_class bigint"), best.pairs
 
 
-def _strips(docs: DataFrame, split: Splitter, members: DataFrame, block_width: int) -> DataFrame:
-    """Each bigram from both ends. A block is salted by its tokens, so a frequent word is spread."""
-    counted = docs.select(whole_text().alias("text")).mapInArrow(
-        partial(_count_neighbours, split, block_width),
-        "block bigint, neighbours binary, runs binary, cells binary, counts binary",
-    )
-    salted = (
-        counted.withColumn("task", F.spark_partition_id())
-        .join(members.select("block", "salts"), "block")
-        .select(*counted.columns, (F.col("task") % F.col("salts")).alias("salt"))
+def _strips(docs: DataFrame, split: Splitter, members: DataFrame, keys: Keys) -> DataFrame:
+    """Each bigram from both ends. A block is salted by its tokens, so a frequent word is spread.
+
+    The salts of the heaviest blocks are collected; all others take that of the lightest of these.
+    """
+    needed = F.ceil(F.col("tokens") / _TOKENS_PER_SALT)
+    salts = dict(members.orderBy(F.desc("tokens")).select("block", needed).take(_HEAVY_BLOCKS))
+    least = min(salts.values(), default=1)
+    salted = docs.select(whole_text().alias("text")).mapInArrow(
+        partial(_count_neighbours, split, keys, lambda block: salts.get(block, least)),
+        "block bigint, salt bigint, neighbours binary, runs binary, cells binary, counts binary",
     )
-    heads = members.select("block", "keys", F.expr("explode(sequence(0, salts - 1)) AS salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.greatest(needed, F.lit(least)) - 1))
+    heads = members.select("block", every_salt.alias("salt"), "keys")
     filed = (
         heads.unionByName(salted, allowMissingColumns=True)
         .repartition("block", "salt")
@@ -141,7 +161,7 @@ def _sweep(
         summed = parts.groupBy("block").applyInArrow(
             _sum_contexts, "block bigint, runs binary, slots binary, counts binary"
         )
-        contexts = work.stage(summed).join(state, "block")
+        contexts = work.stage(summed.join(state, "block"))
 
         cells = contexts.mapInArrow(partial(_count_pairs, classes), "pos bigint, col bigint")
         pairs = _summed(cells, classes**2).reshape(classes, classes)
@@ -160,17 +180,19 @@ def _summed(entries: DataFrame, size: int) -> np.ndarray:
 def _list_members(words: pa.Table) -> pa.Table:
     words = words.sort_by([("key", "ascending"), ("seed", "ascending")])
     keys, seeds, counts = (words[name].to_numpy() for name in ("key", "seed", "count"))
-    first, salts = arrays.run_starts(keys), math.ceil(counts.sum() / _TOKENS_PER_SALT)
-    row = dict(block=words["block"][0].as_py(), keys=keys[first], seeds=seeds[first], salts=salts)
+    first, block = arrays.run_starts(keys), words["block"][0].as_py()
+    row = dict(block=block, keys=keys[first], seeds=seeds[first], tokens=int(counts.sum()))
     return pa.table(_packed([row]))
 
 
 def _count_neighbours(
-    split: Splitter, block_width: int, batches: Iterator[pa.RecordBatch]
+    split: Splitter, keyed: Keys, salts: Callable[[int], int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Cells still lack the class of their neighbour, here and in the strips."""
+    task = TaskContext.get().partitionId()
     for texts in blocks(batches, _TEXT_BYTES):
         tokens = split(texts["text"]).flatten().dictionary_encode()
-        keys, ranks = np.unique(word_keys(tokens.dictionary), return_inverse=True)
+        keys, ranks = np.unique(keyed.of(tokens.dictionary), return_inverse=True)
         own = ranks[tokens.indices.to_numpy()]
         previous = np.roll(own, 1)
         differs = previous != own
@@ -178,18 +200,19 @@ def _count_neighbours(
         after = (own << 32 | previous << _SIDE_BITS | FOLLOWING)[differs]
         bigrams, counts = _runs(np.sort(np.concatenate([before, after])))
         word, side = _split_bits(bigrams & 0xFFFFFFFF, _SIDE_BITS)
-        cells = (keys[word] << _SIDE_BITS | side) << CLASS_BITS
+        cells = keys[word] << _SIDE_BITS | side
         runs = np.bincount(bigrams >> 32)
         bounds = arrays.bounds_of(runs)
         yield _packed(
             dict(
                 block=block,
+                salt=task % salts(block),
                 neighbours=keys[some],
                 runs=runs[some],
                 cells=cells[bounds[some.start] : bounds[some.stop]],
                 counts=counts[bounds[some.start] : bounds[some.stop]],
             )
-            for block, some in _by_block(keys, block_width)
+            for block, some in _by_block(keys, keyed.block_width)
         )
 
 
@@ -212,8 +235,8 @@ def _cut_strips(rows: Iterator[Arrays]) -> Iterator[Arrays]:
 
 def _count_by_class(block_width: int, strips: Iterator[Arrays]) -> Iterator[Arrays]:
     for strip in strips:
-        classified = np.repeat(strip["cells"], strip["runs"]) | strip["assigned"][strip["places"]]
-        cells, counts = _tally(classified, strip["counts"])
+        cells = np.repeat(strip["cells"] << CLASS_BITS, strip["runs"])
+        cells, counts = _tally(cells | strip["assigned"][strip["places"]], strip["counts"])
         for block, some in _by_block(cells >> (_SIDE_BITS + CLASS_BITS), block_width):
             yield dict(block=block, cells=cells[some], counts=counts[some])
 
@@ -273,9 +296,16 @@ def _runs(ordered: np.ndarray) -> Tally:
 
 
 def _tally(values: np.ndarray, counts: np.ndarray) -> Tally:
-    order = np.argsort(values)
-    distinct, runs = _runs(values[order])
-    return distinct, np.diff(np.cumsum(counts[order])[np.cumsum(runs) - 1], prepend=0)
+    """The distinct values in order, each with the sum of its counts."""
+    low, bits = values.min(), int(counts.max()).bit_length()
+    # Sorting plain numbers is several times faster than sorting their places.
+    if int(values.max() - low).bit_length() + bits < 64:
+        ordered, counts = _split_bits(np.sort((values - low) << bits | counts), bits)
+    else:
+        order = np.argsort(values)
+        ordered, counts = values[order] - low, counts[order]
+    last = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]), -1)
+    return ordered[last] + low, np.diff(np.cumsum(counts)[last], prepend=0)
 
 
 def _by_block(keys: np.ndarray, block_width: int) -> Iterator[tuple[int, slice]]:
@@ -318,15 +348,18 @@ def _packed(rows: Iterable[Arrays]) -> pa.RecordBatch:
     def pack(values: object) -> object:
         if not isinstance(values, np.ndarray):
             return values
-        narrow = values.astype(np.min_scalar_type(values.max()))
-        return narrow.tobytes() + bytes([narrow.itemsize])
+        width = max(1, -(-int(values.max()).bit_length() // 8))
+        low_bytes = np.ndarray(len(values), f"V{width}", values.astype("<i8"), strides=(8,))
+        return np.ascontiguousarray(low_bytes).tobytes() + width.to_bytes(8, "big")
 
     return pa.RecordBatch.from_pylist([{name: pack(row[name]) for name in row} for row in rows])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     def unpack(data: bytes) -> np.ndarray:
-        return np.frombuffer(memoryview(data)[:-1], f"u{data[-1]}").astype(np.int64)
+        width = data[-1]
+        overlapping = np.ndarray((len(data) - 8) // width, "<i8", data, strides=(width,))
+        return overlapping & ((1 << min(8 * width, 63)) - 1)
 
     for batch in batches:
         for row in batch.to_pylist():
