@@ -55,7 +55,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(text: Column | str, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Column:
     """The token ids of each whole text; none for a null or empty one.
 
-    Each match of ``pattern`` is encoded on its own, and no string is special.
+    Each match of ``pattern`` is encoded on its own, and no string is special. Repeated rows each get
+    their ids, and no rows give none. A task holds a very long text whole, with all its ids.
     """
     return per_text(partial(TreeEncoder(ranks).encode_texts, splitter(pattern)), "array<int>", text)
 

@@ -72,6 +72,8 @@ def find_repeats(
 
     Windows are judged on the input, and never cross documents. Repeats within one document, or
     between rows with the same id, stay. A row with a null id neither loses nor claims anything.
+    Nor does a null or empty text, and no documents give no rows. The task that cuts a very long
+    text into pieces holds it whole, many times over.
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(
@@ -102,7 +104,8 @@ def find_repeats(
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
-    A null text is empty. A span may begin or end inside a character.
+    A null text is empty. A span may begin or end inside a character. Repeated rows each get the
+    same result, and no rows give none.
     """
     joined, spans = _with_spans(docs, repeats)
     text = whole_text(docs["text"]).cast("binary")

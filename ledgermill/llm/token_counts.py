@@ -37,6 +37,8 @@ def count_tokens(
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library with a byte-level pre-tokenizer
     and no normalizer; other kinds raise ``ValueError``. Nothing is added, padded or truncated. A
     special token's string in a text is one token. A null or empty text has no bytes and no tokens.
+    Rows with a null or repeated id stay apart, and no rows give none. A task holds the pre-tokens
+    of a whole text, however long.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()

@@ -33,7 +33,7 @@ CLASS_BITS = 8
 
 # A *cell* is one number: a word's key, the side on which a neighbour stands, and its class.
 _SIDE_BITS, _MOST_KEY_BITS = 2, 53
-# Keys are this much longer than the vocabulary needs, so fewer than 1 word in 65,536 shares its key.
+# Keys are this much longer than the vocabulary needs, so under 1 word in 65,536 shares its key.
 _SPARE_KEY_BITS = 16
 _TEXT_BYTES = 1 << 22
 _MERGED_CELLS = 1 << 20

@@ -73,3 +73,8 @@ def test_the_query_encodes_once_and_equals_tiktoken(spark, shared_dir):
     result = queries.token_round_trip(spark, shared_dir)
     assert tuples(result) == in_order(expected)
     assert plan_of(result).count("makeValid") == 1
+
+
+def test_no_documents_give_no_ids(spark):
+    ranks, _ = vocabulary("byte_bpe_50k.tiktoken")
+    assert documents(spark, []).select(bpe.round_trip("text", ranks)).collect() == []

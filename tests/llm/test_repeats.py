@@ -104,3 +104,9 @@ def test_the_query_equals_brute_force(spark, shared_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 50)
     ]
+
+
+def test_no_documents_lose_nothing(spark, scratch):
+    docs = documents(spark, [])
+    found = repeats.find_repeats(docs, scratch)
+    assert found.isEmpty() and repeats.remove_repeats(docs, found).isEmpty()

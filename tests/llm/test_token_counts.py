@@ -37,3 +37,7 @@ def test_the_query_equals_the_library(spark, shared_dir):
 def test_a_tokenizer_that_splits_differently_is_refused(spark, scratch):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"), scratch)
+
+
+def test_no_documents_give_no_counts(spark, scratch):
+    assert count_tokens(documents(spark, []), tokenizer_file(NAME), scratch).isEmpty()
