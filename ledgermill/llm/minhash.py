@@ -7,7 +7,7 @@ few numbers, so a similarity can be estimated with bit counts from 64 bytes a do
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -81,12 +81,20 @@ class MinHash:
         """Whether those estimates are high enough to be worth an exact check."""
         return self.estimate(own, others) > self.least_estimate
 
+    def resembles(self, own: Column, other: Column) -> Column:
+        """``may_link`` for two columns of ``bits``, counted in the JVM."""
+        words = self.minima // 64
+        differences = [own[at].bitwiseXOR(other[at]) for at in range(self.bits * words)]
+        in_any_plane = (reduce(Column.bitwiseOR, differences[at::words]) for at in range(words))
+        unequal = sum(map(F.bit_count, in_any_plane))
+        return self._corrected(self.minima - unequal) > self.least_estimate
+
     def links(self, left: set, right: set) -> bool:
         """Whether two full shingle sets are near copies."""
         shared = len(left & right)
         return shared > 0 and 100 * shared >= self.percent * (len(left) + len(right) - shared)
 
-    def _corrected(self, equal: float | np.ndarray) -> float | np.ndarray:
+    def _corrected(self, equal: float | np.ndarray | Column) -> float | np.ndarray | Column:
         """Different minima also agree in their low bits now and then; take that share out."""
         by_chance = 2.0**-self.bits
         return (equal / self.minima - by_chance) / (1 - by_chance)

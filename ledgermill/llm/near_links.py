@@ -2,21 +2,24 @@
 
 Candidates share *buckets*, that is band keys. A bucket's pairs are never listed:
 
-1. Shingles that no other candidate has limit a document's *reach*, the size of the largest set that
-   it could be linked with. That rules out most texts that merely share a long passage.
-2. Each candidate is compared with its *hub*, the most central document in any of its buckets, and
-   joins its *group* if they are linked. That is linear, and settles most copies of a text. A crowd
-   that a hub turns away, such as the copies of a second edition, chooses hubs again.
-3. In each bucket, the members left outside the most central one's group *visit* the hubs of all
+1. Each candidate is compared with its *hub*, the most central document in any of its buckets, and
+   joins its *group* if they are linked. That is linear, and settles most copies of a text. A hub's
+   candidates are dealt into *cells*, each with its own copy of the hub, so no hub is a hot key.
+2. Only the members of *contested* buckets, which hold several groups, go on. Shingles that none of
+   the others has limit a document's *reach*, the size of the largest set that it could still be
+   linked with. That rules out most texts that merely share a long passage.
+3. A crowd that a hub turns away, such as the copies of a second edition, chooses hubs again.
+4. In each bucket, the members left outside the most central one's group *visit* the hubs of all
    the others, so no link is lost that would join two components.
-4. A hub's candidates stand on *shelves* by size, and a visitor passes over those out of reach. A
-   shelf is dealt into *cells* and its visitors into *batches*, both of bounded size.
+5. A hub's candidates stand on *shelves* by size, and a visitor passes over those out of reach. A
+   shelf is dealt into cells and its visitors into *batches*, both of bounded size.
 
-Every comparison estimates the similarity from b-bit signatures, and confirms it on full sets.
+Every comparison first estimates the similarity from b-bit signatures alone. Texts are fetched only
+for what passes, and the link is confirmed on their full sets.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.minhash import MinHash
 from ledgermill.llm.text import blocks, shingle_set
-from ledgermill.relational import named, splittable_join, stack
+from ledgermill.relational import named, record, splittable_join, stack
 from ledgermill.sources.scratch import Scratch
 from ledgermill.tasks import map_batches
 
@@ -37,7 +40,10 @@ CELL_SHINGLES = 200_000
 _DOCUMENT_SHINGLES = 200
 # The sizes on one shelf differ by less than this factor.
 _SHELF_RATIO = 1.03
+# Little work is cut finer to occupy all tasks, but a cell into no more than so many parts.
+_FINEST_CUT = 16
 _SHELF = ["hub", "shelf"]
+_HUB_CELL = ["hub", "cell"]
 _MEETING = [*_SHELF, "cell", "batch"]
 _PLACED = "doc_id bigint, n_shingles bigint, reach bigint, hub bigint, group bigint"
 
@@ -45,17 +51,20 @@ _PLACED = "doc_id bigint, n_shingles bigint, reach bigint, hub bigint, group big
 def place_candidates(
     candidates: DataFrame, minhash: MinHash, cell_shingles: int, work: Scratch
 ) -> DataFrame:
-    """The ``reach``, ``hub`` and ``group`` of each candidate that could have a link.
+    """The ``hub``, ``group`` and ``reach`` of each candidate; no reach if it needs no more links.
 
     Its group is the hub if they are linked, else itself. Those that a hub refuses, but that reach
     their own size, try again if they overfill a cell and are at most nine tenths of all who came.
     So the rounds shrink geometrically.
     """
-    has_hope = F.expr("group != hub AND reach >= n_shingles")
+    has_hope = F.expr("group != hub AND reach IS NOT NULL AND reach >= n_shingles")
     figures = named(crowd=F.sum(F.when(has_hope, _weight())), share=F.avg(has_hope.cast("int")))
-    done, loose, reaches = [], candidates, _reaches(candidates, minhash)
+    by_size = minhash.largest_partner(F.col("n_shingles"), F.col("n_shingles"))
+    first = _join_hubs(candidates.withColumn("reach", by_size), minhash, cell_shingles, work)
+    open_ids = work.stage(_contested(candidates, first).select("doc_id").distinct())
+    reaches = _reaches(candidates.join(open_ids, "doc_id"), minhash)
+    done, placed = [], work.stage(first.drop("reach").join(reaches, "doc_id", "left"))
     while True:
-        placed = work.stage(_join_hubs(loose, reaches, minhash))
         hubs = placed.groupBy("hub").agg(*figures)
         overrun = hubs.where((F.col("crowd") > cell_shingles) & (F.col("share") <= 0.9))
         if not overrun.count():
@@ -64,69 +73,121 @@ def place_candidates(
         again = (has_hope & F.isnotnull("crowd")).alias("again")
         judged = work.stage(marked.select(*placed.columns, again))
         done.append(judged.where("NOT again").drop("again"))
-        reaches = judged.where("again").select(reaches.columns)
-        loose = candidates.join(reaches, "doc_id", "left_semi")
+        loose = candidates.join(judged.where("again").select("doc_id", "reach"), "doc_id")
+        placed = _join_hubs(loose, minhash, cell_shingles, work)
+
+
+def screen_hubs(
+    candidates: DataFrame, minhash: MinHash, cell_shingles: int, work: Scratch
+) -> DataFrame:
+    """Each candidate's ``hub`` and ``cell``, and whether by their bits a link ``is_likely``.
+
+    A linked candidate adds at least ``least_bands`` to its hub's centrality. So each knows how many
+    cells the hub needs, without any shuffle by the hub alone.
+    """
+    members = _members(candidates, "n_shingles")
+    centres = members.groupBy("bucket").agg(F.max("standing").alias("centre"))
+    offers = splittable_join(members, centres, ["bucket"])
+    chosen = offers.groupBy("doc_id").agg(F.max("centre").alias("centre"))
+    crowd = F.col("centre.centrality") / minhash.least_bands * _weight("centre.n_shingles")
+    place = named(hub=F.col("centre.doc_id"), cell=_own_part(F.ceil(crowd / cell_shingles)))
+    own = ["doc_id", "n_shingles", "reach"]
+    seats = work.stage(candidates.join(chosen, "doc_id").select(*own, "bits", *place))
+
+    of_hub = candidates.selectExpr("doc_id AS hub", "bits AS hub_bits", "n_shingles AS hub_size")
+    pairs = seats.join(seats.select(_HUB_CELL).distinct().join(of_hub, "hub"), _HUB_CELL)
+    in_reach = F.expr("hub != doc_id AND hub_size <= reach")
+    is_likely = in_reach & minhash.resembles(F.col("bits"), F.col("hub_bits"))
+    return work.stage(pairs.select(*own, *_HUB_CELL, is_likely.alias("is_likely")))
 
 
 def plan_meetings(
     candidates: DataFrame, placed: DataFrame, cell_shingles: int, work: Scratch
 ) -> DataFrame:
     """Who ``visits`` or stands on each visited shelf, and its numbers of cells and batches."""
-    contested = work.stage(_contested(candidates.join(placed, "doc_id")))
+    placed = placed.where("reach IS NOT NULL")
+    contested = work.stage(_contested(candidates, placed))
     size_class, has_joined = F.floor(F.log(_SHELF_RATIO, "n_shingles")), F.expr("int(group = hub)")
     residents = placed.withColumn("shelf", 2 * size_class + has_joined)
 
-    parts = F.ceil(F.sum(_weight()) / cell_shingles)
+    load = record(documents=F.count("*"), weight=F.sum(_weight()))
     figures = named(
         smallest=F.min("n_shingles"),
         furthest=F.max("reach"),
         only_group=F.when(F.min("group") == F.max("group"), F.min("group")),
-        cells=parts,
+        at_home=load,
     )
     travellers = residents.drop(*_SHELF).join(_trips(contested), "doc_id")
     offers = splittable_join(travellers, residents.groupBy(_SHELF).agg(*figures), ["hub"])
     visitors = work.stage(
         offers.where("smallest <= reach AND n_shingles <= furthest AND NOT only_group <=> group")
     )
-    visited = visitors.groupBy(_SHELF).agg(*named(cells=F.max("cells"), batches=parts))
+    visited = visitors.groupBy(*_SHELF, "at_home").agg(load.alias("visiting"))
     everyone = stack(
         residents.withColumn("visits", F.lit(False)),
         visitors.select(residents.columns).withColumn("visits", F.lit(True)),
     )
-    return splittable_join(everyone, visited, _SHELF)
+    return splittable_join(everyone, _cut_shelves(visited, cell_shingles), _SHELF)
 
 
 def links_between_groups(candidates: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFrame:
     """Let each batch meet each cell of its shelf. They give fewer links than they have rows."""
+    likely = screen_meetings(candidates, meetings, minhash)
+    seated = _in_cells(likely.join(candidates.select("doc_id", "text"), "doc_id"), _MEETING)
+    return map_batches(seated, partial(_confirm_visits, minhash), "node bigint, neighbour bigint")
+
+
+def screen_meetings(candidates: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFrame:
+    """A row for each document and meeting in which its bits resemble those of another group."""
 
     def places(count: str, goes_to_all: Column) -> Column:
-        every, own = F.sequence(F.lit(0), F.col(count) - 1), F.pmod(F.xxhash64("doc_id"), count)
-        return F.explode(F.when(goes_to_all, every).otherwise(F.array(own)))
+        every = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(goes_to_all, every).otherwise(F.array(_own_part(F.col(count)))))
 
-    seated = (
-        meetings.join(candidates.select("doc_id", "bits", "text"), "doc_id")
+    seats = (
+        meetings.join(candidates.select("doc_id", "bits"), "doc_id")
         .withColumn("cell", places("cells", F.col("visits")))
         .withColumn("batch", places("batches", ~F.col("visits")))
-        .select(*_MEETING, "visits", "group", "n_shingles", "reach", "bits", "text")
-        .repartition(*_MEETING)
-        .sortWithinPartitions(*_MEETING, "visits")
+        .select(*_MEETING, "visits", "doc_id", "group", "n_shingles", "reach", "bits")
     )
-    return map_batches(seated, partial(_meet, minhash), "node bigint, neighbour bigint")
+    screen = partial(_screen_visits, minhash)
+    return map_batches(_in_cells(seats, _MEETING), screen, seats.schema.toDDL())
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + _DOCUMENT_SHINGLES
+def _weight(size: str = "n_shingles") -> Column:
+    return F.col(size) + _DOCUMENT_SHINGLES
+
+
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
+
+
+def _in_cells(seats: DataFrame, cell: list[str]) -> DataFrame:
+    """Bring each cell's rows together, those that it holds before those that visit it."""
+    return seats.repartition(*cell).sortWithinPartitions(*cell, "visits")
+
+
+def _cut_shelves(visited: DataFrame, cell_shingles: int) -> DataFrame:
+    """Each shelf's ``cells`` and ``batches``, such that no meeting outweighs a task's share."""
+    tasks = int(visited.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = visited.agg(F.expr("zeroifnull(sum(at_home.weight + visiting.weight))")).first()[0]
+    size = min(cell_shingles, max(whole / tasks / 2, cell_shingles / _FINEST_CUT))
+
+    def parts(side: str) -> Column:
+        return F.least(F.ceil(F.col(f"{side}.weight") / size), f"{side}.documents")
+
+    return visited.select(*_SHELF, *named(cells=parts("at_home"), batches=parts("visiting")))
 
 
 def _reaches(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """``doc_id, n_shingles, reach`` of those that share enough shingles to have a link."""
+    """``doc_id`` and ``reach`` of those that share enough shingles to have a link."""
     shingles = candidates.select("doc_id", F.explode(minhash.shingles("text")).alias("shingle"))
     owners = shingles.groupBy("shingle").agg(*named(doc_id=F.min("doc_id"), last=F.max("doc_id")))
     private = owners.where("doc_id = last").groupBy("doc_id").count()
     shared = F.col("n_shingles") - F.zeroifnull("count")
     reach = minhash.largest_partner(F.col("n_shingles"), shared)
     counted = candidates.join(private, "doc_id", "left")
-    return counted.where(reach >= shared).select("doc_id", "n_shingles", reach.alias("reach"))
+    return counted.where(reach >= shared).select("doc_id", reach.alias("reach"))
 
 
 def _members(candidates: DataFrame, *columns: str) -> DataFrame:
@@ -135,32 +196,32 @@ def _members(candidates: DataFrame, *columns: str) -> DataFrame:
     return candidates.select("doc_id", *columns, standing, F.explode("buckets").alias("bucket"))
 
 
-def _join_hubs(candidates: DataFrame, reaches: DataFrame, minhash: MinHash) -> DataFrame:
-    members = _members(candidates)
-    centres = members.groupBy("bucket").agg(F.max("standing").alias("centre"))
-    hub = F.max("centre")["doc_id"].alias("hub")
-    hubs = splittable_join(members, centres, ["bucket"]).groupBy("doc_id").agg(hub)
-    own = candidates.select("doc_id", "bits", "text").join(reaches, "doc_id")
-    of_hub = candidates.selectExpr("doc_id AS hub", "bits AS hub_bits", "text AS hub_text")
-    pairs = own.join(hubs, "doc_id").join(of_hub, "hub")
-    return map_batches(pairs, partial(_compare_with_hubs, minhash), _PLACED)
-
-
-def _compare_with_hubs(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    shingles = partial(shingle_set, width=minhash.width)
-    for row in _rows(batches):
-        is_linked = (
-            row["hub"] != row["doc_id"]
-            and minhash.may_link(np.array(row["bits"]), np.array(row["hub_bits"]))
-            and minhash.links(shingles(row["text"]), shingles(row["hub_text"]))
-        )
-        group = row["hub" if is_linked else "doc_id"]
-        yield row["doc_id"], row["n_shingles"], row["reach"], row["hub"], group
-
-
-def _contested(candidates: DataFrame) -> DataFrame:
+def _join_hubs(
+    candidates: DataFrame, minhash: MinHash, cell_shingles: int, work: Scratch
+) -> DataFrame:
+    screened = screen_hubs(candidates, minhash, cell_shingles, work)
+    likely = screened.where("is_likely").withColumnRenamed("is_likely", "visits")
+    hubs = likely.select(_HUB_CELL).distinct().selectExpr("*", "hub AS doc_id", "false AS visits")
+    seats = stack(likely, hubs).join(candidates.select("doc_id", "text"), "doc_id")
+    compared = map_batches(_in_cells(seats, _HUB_CELL), partial(_confirm_hubs, minhash), _PLACED)
+    alone = screened.where("NOT is_likely").withColumn("group", F.col("doc_id"))
+    return work.stage(stack(compared, alone.select(compared.columns)))
+
+
+def _confirm_hubs(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A hub opens each of its cells, and is shingled once for all who follow."""
+    for _, rows in groupby(_rows(blocks(batches)), itemgetter(*_HUB_CELL)):
+        of_hub = shingle_set(next(rows)["text"], minhash.width)
+        for row in rows:
+            is_linked = minhash.links(shingle_set(row["text"], minhash.width), of_hub)
+            group = row["hub" if is_linked else "doc_id"]
+            yield row["doc_id"], row["n_shingles"], row["reach"], row["hub"], group
+
+
+def _contested(candidates: DataFrame, placed: DataFrame) -> DataFrame:
     """The members of the buckets that hold several groups."""
-    members = _members(candidates, "hub", "group")
+    grouped = candidates.join(placed.select("doc_id", "hub", "group"), "doc_id")
+    members = _members(grouped, "hub", "group")
     figures = named(centre=F.max("standing"), is_mixed=F.min("group") < F.max("group"))
     mixed = members.groupBy("bucket").agg(*figures).where("is_mixed")
     is_outside = F.expr("group != centre.group").alias("is_outside")
@@ -175,35 +236,63 @@ def _trips(contested: DataFrame) -> DataFrame:
     return away.select("doc_id", "hub").union(outsiders.select("doc_id", "home")).distinct()
 
 
-def _meet(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-    """Hold one cell's residents at a time, and let a batch of visitors stream past."""
-    for _, everyone in groupby(_rows(batches), itemgetter(*_MEETING)):
+class _Cell:
+    """The residents of one cell, which a task holds while a batch of visitors streams past."""
+
+    def __init__(self, minhash: MinHash, residents: list[dict]):
+        self.residents, self._minhash, self._shingles = residents, minhash, {}
+        self._bits, self._groups, self._sizes, self._reaches = (
+            np.array([row[name] for row in residents])
+            for name in ("bits", "group", "n_shingles", "reach")
+        )
+
+    def partners(self, visitor: dict) -> list[int]:
+        """The places of the residents of other groups whose size and bits allow a link."""
+        in_reach = (self._sizes <= visitor["reach"]) & (visitor["n_shingles"] <= self._reaches)
+        resembles = self._minhash.may_link(np.array(visitor["bits"]), self._bits)
+        return np.flatnonzero(in_reach & resembles & (self._groups != visitor["group"])).tolist()
+
+    def link(self, visitor: dict) -> Iterator[tuple[int, int]]:
+        """Groups that a visitor links become one, so the next needs one link for them all."""
+        partners = self.partners(visitor)
+        own = shingle_set(visitor["text"], self._minhash.width) if partners else set()
+        for place in partners:
+            group = int(self._groups[place])
+            if group != visitor["group"] and self._minhash.links(own, self._shingles_at(place)):
+                self._groups[self._groups == group] = visitor["group"]
+                yield visitor["group"], group
+
+    def _shingles_at(self, place: int) -> set[bytes]:
+        if place not in self._shingles:
+            self._shingles[place] = shingle_set(self.residents[place]["text"], self._minhash.width)
+        return self._shingles[place]
+
+
+def _meetings(minhash: MinHash, seats: Iterator[dict]) -> Iterator[tuple[_Cell, Iterator[dict]]]:
+    for _, everyone in groupby(seats, itemgetter(*_MEETING)):
         residents = []
         for visits, rows in groupby(everyone, itemgetter("visits")):
             if not visits:
                 residents = list(rows)
             elif residents:
-                yield from _links_in_cell(minhash, residents, rows)
-
-
-def _links_in_cell(
-    minhash: MinHash, residents: list[dict], visitors: Iterator[dict]
-) -> Iterator[tuple[int, int]]:
-    """Groups that a visitor links become one, so the next visitor needs one link for them all."""
-    columns = ("bits", "group", "n_shingles", "reach")
-    bits, groups, sizes, reaches = (np.array([row[name] for row in residents]) for name in columns)
-    shingles_of = cache(lambda place: shingle_set(residents[place]["text"], minhash.width))
-    for visitor in visitors:
-        in_reach = (sizes <= visitor["reach"]) & (visitor["n_shingles"] <= reaches)
-        resembles = minhash.may_link(np.array(visitor["bits"]), bits)
-        partners = np.flatnonzero(in_reach & resembles & (groups != visitor["group"])).tolist()
-        own = shingle_set(visitor["text"], minhash.width) if partners else set()
-        for place in partners:
-            group = int(groups[place])
-            if group != visitor["group"] and minhash.links(own, shingles_of(place)):
-                groups[groups == group] = visitor["group"]
-                yield visitor["group"], group
+                yield _Cell(minhash, residents), rows
+
+
+def _screen_visits(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for cell, visitors in _meetings(minhash, _rows(batches)):
+        sought = set()
+        for visitor in visitors:
+            if partners := cell.partners(visitor):
+                sought.update(partners)
+                yield tuple(visitor.values())
+        yield from (tuple(cell.residents[place].values()) for place in sought)
+
+
+def _confirm_visits(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for cell, visitors in _meetings(minhash, _rows(blocks(batches))):
+        for visitor in visitors:
+            yield from cell.link(visitor)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for block in blocks(batches) for row in block.to_pylist())
+    return (row for batch in batches for row in batch.to_pylist())

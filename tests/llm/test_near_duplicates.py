@@ -1,6 +1,7 @@
 """Groups of near copies against a comparison of all pairs."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -95,6 +96,35 @@ def test_a_second_edition_and_worn_copies_do_not_cost_their_pairs(spark, scratch
     assert effort["links"] < 50 and effort["visits"] < 400
 
 
+def test_a_hub_is_spread_over_cells_and_settled_copies_share_no_shingles(
+    spark, scratch, monkeypatch
+):
+    seen, screen, reaches = {}, near_links.screen_hubs, near_links._reaches
+
+    def noting_seats(*arguments):
+        screened = screen(*arguments)
+        seen.setdefault("seats", screened.collect())
+        return screened
+
+    def noting_ids(candidates, minhash):
+        seen["shingled"] = {row.doc_id for row in candidates.select("doc_id").collect()}
+        return reaches(candidates, minhash)
+
+    monkeypatch.setattr(near_links, "screen_hubs", noting_seats)
+    monkeypatch.setattr(near_links, "_reaches", noting_ids)
+    copies = [(copy, f"{numbered('w', 0, 100)} end{copy}") for copy in range(300)]
+    passage = numbered("p", 0, 64)
+    quoting = [(own, f"{passage} {numbered(f'{own}q', 0, 40)}") for own in range(300, 400)]
+    docs = documents(spark, copies + quoting)
+    groups = near_duplicates.group_near_copies(docs, scratch, cell_shingles=30_000)
+    assert tuples(groups) == brute_force(copies + quoting)
+
+    likely = [seat for seat in seen["seats"] if seat.is_likely]
+    assert len(seen["seats"]) > 350 and len(likely) == len(copies) - 1
+    assert max(Counter((seat.hub, seat.cell) for seat in likely).values()) <= 30
+    assert seen["shingled"] and min(seen["shingled"]) >= len(copies)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_from_low_bits_are_corrected_for_chance_agreement(spark, bits):
     minhash = MinHash(bits=bits)
@@ -109,6 +139,9 @@ def test_estimates_from_low_bits_are_corrected_for_chance_agreement(spark, bits)
     means = np.reshape(estimates, (3, 40)).mean(axis=1)
     assert means == pytest.approx([1.0, 0.5, 0.0], abs=0.03)
 
+    judged = sketched.select("a", "b", minhash.resembles(sketched.a, sketched.b)).collect()
+    assert all(minhash.may_link(np.array(a), np.array(b)) == verdict for a, b, verdict in judged)
+
 
 def test_bands_that_would_lose_links_are_refused():
     with pytest.raises(ValueError, match="miss too many"):
