@@ -11,8 +11,9 @@ match:
 2. Only pieces whose anchor occurs in two documents can match. They are shuffled by anchor.
 3. A task sorts the suffixes of its distinct pieces, and reads off each window's first document.
 
-The pieces of a *hot* anchor, one in very many documents, are cut into single windows that are dealt
-by their own hash; and a task sends such a window only for the first of its documents that has it.
+An anchor with very many pieces is *hot*, whether many documents have it or a few repeat it. Its
+pieces are cut into single windows that are dealt by their own hash; and a task sends such a window
+only for the first of its documents that has it.
 """
 
 from collections.abc import Iterator
@@ -52,7 +53,7 @@ class RepeatSearch:
     """The length of a window in bytes, and two sizes that shape the work but never the result."""
 
     window: int = 50
-    hot_documents: int = 2000
+    hot_pieces: int = 2000
     collection_pieces: int = 50_000
 
     def __post_init__(self):
@@ -204,17 +205,19 @@ def _later_copies(texts: DataFrame, window: int) -> DataFrame:
 def _shared_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Each ``doc_id`` and ``anchor`` that another document has too.
 
-    ``documents`` is the number that have it, or 0 where the row's own block already showed that
-    there are several. Those rows need not meet the others, so a frequent anchor is no hot key.
+    One row carries the number of the anchor's ``pieces`` in each block of texts, and gets their
+    ``total``. The others have 0: their own block already showed that the anchor is shared. They
+    need not meet the rest, so a frequent anchor is no hot key.
     """
-    schema = "anchor bigint, doc_id bigint, documents bigint"
+    schema = "anchor bigint, doc_id bigint, documents bigint, pieces bigint"
     counts = texts.select("doc_id", "text").mapInArrow(partial(_count_anchors, search), schema)
     salted = F.expr("if(documents = 0, anchor ^ doc_id, anchor)")
+    owners, total = (F.sum(own).over(Window.partitionBy("anchor")) for own in counts.columns[2:])
     return (
         counts.withColumn("anchor", salted)
-        .withColumn("total", F.sum("documents").over(Window.partitionBy("anchor")))
-        .where("documents = 0 OR total > 1")
-        .select("doc_id", salted.alias("anchor"), F.col("total").alias("documents"))
+        .withColumns({"owners": owners, "total": total})
+        .where("documents = 0 OR owners > 1")
+        .select("doc_id", salted.alias("anchor"), "pieces", "total")
     )
 
 
@@ -223,19 +226,20 @@ def _count_anchors(
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, _COUNTING_BLOCK_BYTES):
         pieces = cut_pieces(*arrays.flat_bytes(block["text"]), search)
-        anchors, numbers = np.unique(pieces.anchors, return_inverse=True)
+        anchors, numbers, uses = np.unique(pieces.anchors, return_inverse=True, return_counts=True)
         numbers, rows = np.divmod(arrays.distinct(numbers * len(block) + pieces.rows), len(block))
-        documents = np.zeros(len(numbers), np.int64)
-        documents[arrays.run_starts(numbers)] = np.bincount(numbers)
-        ids = block["doc_id"].take(rows)
-        yield pa.record_batch({"anchor": anchors[numbers], "doc_id": ids, "documents": documents})
+        tallies = np.zeros((2, len(numbers)), np.int64)
+        tallies[:, arrays.run_starts(numbers)] = np.bincount(numbers), uses
+        columns = [anchors[numbers], block["doc_id"].take(rows), *tallies]
+        yield pa.record_batch(columns, names=["anchor", "doc_id", "documents", "pieces"])
 
 
 def _shared_pieces(texts: DataFrame, shared: DataFrame, search: RepeatSearch) -> DataFrame:
     """Pieces to compare. A null ``piece`` surely repeats; a null ``anchor`` is a lone window."""
-    # An anchor has a row for each of its documents, which bounds how many can pass this mark.
-    hot_from = max(search.hot_documents, shared.count() // MAX_HOT_ANCHORS + 1)
-    hot = shared.where(F.col("documents") >= hot_from).select("anchor").distinct().toArrow()
+    # The totals of all anchors add up to this, which bounds how many can pass the mark.
+    all_pieces = shared.agg(F.zeroifnull(F.sum("pieces"))).first()[0]
+    hot_from = max(search.hot_pieces, all_pieces // MAX_HOT_ANCHORS + 1)
+    hot = shared.where(F.col("total") >= hot_from).select("anchor").distinct().toArrow()
     wanted = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     cut = partial(_cut_shared, search, np.sort(hot["anchor"].to_numpy()))
     return texts.join(wanted, "doc_id").sortWithinPartitions("doc_id").mapInArrow(cut, _PIECES)

@@ -86,6 +86,24 @@ def test_removal_equals_brute_force_with_and_without_hot_anchors(spark, scratch,
     assert tuples(remains) == brute_force(rows, search.window)
 
 
+def test_an_anchor_that_a_few_documents_repeat_is_split_too(spark, scratch, monkeypatch):
+    search, refrain = repeats.RepeatSearch(hot_pieces=200), prose(14, 30)[:46]
+    rows = [(own, "".join(f"{refrain}{own * at:08}" for at in range(500))) for own in (1, 2, 3)]
+    docs = documents(spark, rows)
+    sizes, cut = [], repeats._shared_pieces
+
+    def noting_sizes(*arguments):
+        pieces = cut(*arguments)
+        keyed = pieces.where("piece IS NOT NULL").selectExpr("nvl(anchor, xxhash64(piece)) AS key")
+        sizes.extend(size for _, size in keyed.groupBy("key").count().collect())
+        return pieces
+
+    monkeypatch.setattr(repeats, "_shared_pieces", noting_sizes)
+    remains = repeats.remove_repeats(docs, repeats.find_repeats(docs, scratch, search))
+    assert tuples(remains) == brute_force(rows, search.window)
+    assert max(sizes) < search.hot_pieces
+
+
 def test_trimming_keeps_columns_and_whole_characters(spark, scratch):
     passage, long_text = prose(1, 30, "bb"), prose(2, 110_000)
     # The letters before the passage end in the same byte, and those after it start with one.
