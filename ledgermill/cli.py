@@ -109,7 +109,8 @@ def unlock(run: Run) -> None:
     """Unlock the landed files and the table's; or real files, from --locked into --unlocked."""
     passwords, roots = run.table("account_passwords"), (run.options.locked, run.options.unlocked)
     if all(roots):
-        folder_workflow.unlock(*map(run.folders, roots), passwords, run.warehouse, run.file_format)
+        reading = (run.warehouse, run.file_format, run.options.reread)
+        folder_workflow.unlock(*map(run.folders, roots), passwords, *reading)
     elif any(roots):
         raise SystemExit("Give both --locked and --unlocked, or neither")
     else:
@@ -326,7 +327,7 @@ _READING = ("--pdf", "--layouts", "--keep-broken-atm")
 
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {
     "download": (download, ["--bank", "--only-pdfs", "--locked", "--account"]),
-    "unlock": (unlock, ["--pdf", "--locked", "--unlocked", "--account"]),
+    "unlock": (unlock, ["--pdf", "--locked", "--unlocked", "--account", "--reread"]),
     "ingest": (ingest_statements, ["--source", "--account", "--reread", *_READING]),
     "run": (mail_to_ledger, ["--bank", *_READING]),
     "failures": (failures, []),

@@ -13,6 +13,7 @@ from ledgermill.keys import STATEMENT
 from ledgermill.operators import files
 from ledgermill.operators.mail import LANDED_FILE
 from ledgermill.plans import acquire
+from ledgermill.plans.failed_unlocks import FailedUnlocks
 from ledgermill.relational import first_per_key, missing_from, named, stack
 from ledgermill.rules import Settings
 from ledgermill.sources.drop_folders import DropFolders
@@ -56,20 +57,26 @@ def unlock(
     passwords: DataFrame,
     warehouse: Warehouse,
     file_format: StatementFormat = CONTAINER,
+    reread: bool = False,
 ) -> int:
     """Save an open copy of each locked statement under its standard name; return their number.
 
-    If that name is taken, the file gets a longer one. ``saved_files`` is the log of renames.
+    If that name is taken, the file gets a longer one. ``saved_files`` is the log of renames. A file
+    that did not open is read again only once its size, its time or its owner's passwords have
+    changed, or with ``reread``.
     """
+    failures = FailedUnlocks(warehouse, passwords, file_format)
     with Scratch(warehouse.spark) as scratch:
         waiting, present = (scratch.stage(own.names(warehouse.spark)) for own in (locked, unlocked))
         unsaved = missing_from(warehouse.saved_files.read(), waiting, LANDED_FILE)
-        read = locked.statements(unsaved).withColumn("file_id", F.xxhash64(*LANDED_FILE))
+        due = unsaved if reread else failures.worth_trying(unsaved, scratch)
+        read = locked.statements(due).withColumn("file_id", F.xxhash64(*LANDED_FILE))
         contents = scratch.stage(read)
         acquire.unlock_statements(contents, passwords, warehouse, present, file_format)
 
         attempts = warehouse.unlock_log.read(only=contents.select(*files.SOURCE_FILE))
         opened = attempts.where("document_id IS NOT NULL")
+        failures.record(contents.join(opened, list(files.SOURCE_FILE), "left_anti"), scratch)
         promised = warehouse.saved_files.read().selectExpr("account_id", "saved_name AS file_name")
         chosen = scratch.stage(_with_saved_names(opened, stack(present, promised)))
         set_aside(impossible(chosen, "saved_name"), "unlock", warehouse)

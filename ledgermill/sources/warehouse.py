@@ -98,6 +98,13 @@ class Warehouse:
             renamed string, body_sha256 string, name_clash boolean"""
         return self._keyed("unlock_log", schema, "file_id", "account_id", "file_name")
 
+    @cached_property
+    def failed_unlocks(self) -> KeyedTable:
+        """Each real file's state when it last failed to open, and a digest of what was tried."""
+        schema = """account_id bigint, file_name string,
+            size_bytes bigint, modified_ns bigint, tried_with binary"""
+        return self._keyed("failed_unlocks", schema, "account_id", "file_name")
+
     @cached_property
     def saved_files(self) -> StoredTable:
         """The rename log of real folders: a locked file's old, standard and saved name."""

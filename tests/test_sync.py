@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.plans import sync, workflow
+from ledgermill.plans import folder_workflow, sync, workflow
 from ledgermill.sources.drop_folders import OPENING_BYTES, DropFolders
 from tests.awkward_tables import HEADER, container, statement
-from tests.support import tuples
+from tests.support import frame, tuples
 
 HISTORY = ("document_id", "version_count", "loaded_run", "removed_count", "debit_sum")
 
@@ -74,6 +74,32 @@ def test_a_stop_never_leaves_a_statement_half_replaced(run, folder, rules, wareh
     assert tuples(target.rejected_rows.read(), "reason") == [("before_header",)]
 
 
+def test_a_file_that_did_not_open_waits_for_a_change(spark, folder, warehouse, monkeypatch):
+    opened, read = [], DropFolders.statements
+
+    def noting_names(folders, listing):
+        opened.append(sorted(name[0] for (name,) in tuples(listing, "file_name")))
+        return read(folders, listing)
+
+    def unlock(*lists, **options):
+        passwords = frame(spark, "account_id bigint, pdf_passwords string", lists)
+        roots = (DropFolders(own, owner=1) for own in (folder, folder.parent / "unlocked"))
+        return folder_workflow.unlock(*roots, passwords, warehouse, **options), opened.pop()
+
+    monkeypatch.setattr(DropFolders, "statements", noting_names)
+    # The passwords and the damage are made up for the test.
+    (folder / "a.pdf").write_bytes(statement("1"))
+    (folder / "b.pdf").write_bytes(statement("2", password="right"))
+    (folder / "c.pdf").write_bytes(b"<html>")
+    assert unlock() == (1, ["a", "b", "c"])
+    assert unlock((1, None), (2, "right")) == (0, [])
+    assert unlock((1, "wrong,right")) == (1, ["b", "c"])
+    assert unlock((1, "wrong,right"), reread=True) == (0, ["c"])
+    (folder / "c.pdf").write_bytes(statement("3", password="right"))
+    assert unlock((1, "wrong,right")) == (1, ["c"])
+    assert "right" not in str(warehouse.failed_unlocks.read().collect())
+
+
 def test_the_number_of_reading_tasks_follows_the_bytes(spark, folder, scratch):
     sizes = [3 * OPENING_BYTES] * 100 + [0] * 2000
     for number, size in enumerate(sizes):
