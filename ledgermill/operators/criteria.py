@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import TOTAL, turnover
 from ledgermill.functions.text import first_match, literal, matches_wholly
-from ledgermill.operators.pairing import LAST_DAY, Zones, day_number, pair_with_rows
+from ledgermill.operators.pairing import LAST_DAY, SearchStep, day_number
 from ledgermill.operators.records import ALL, FIELDS
 from ledgermill.operators.search import DATE_BOUND
 from ledgermill.relational import named, record
@@ -106,14 +106,20 @@ def measures() -> dict[str, Column]:
     return {"debit": F.col("debit"), "credit": F.col("credit"), "turnover": turnover()}
 
 
-def matching_rows(ranges: DataFrame, records: DataFrame, zones: Zones | None = None) -> DataFrame:
+def day_ranges(searches: DataFrame) -> DataFrame:
+    """Each prepared search once for every range of its ``days``."""
+    return searches.select("*", F.inline("days")).drop("days")
+
+
+def matching_rows(ranges: DataFrame, records: DataFrame, pair: SearchStep) -> DataFrame:
     """Each search with the records that meet its conditions, and their ``amount``.
 
     ``ranges`` are prepared searches with one ``first_day`` and ``last_day`` in place of ``days``.
+    ``pair`` is one of the joins of ``pairing``.
     """
     amount = first_match((F.col("measure_name") == name, own) for name, own in measures().items())
     wanted = [name for name in CONDITIONS if WANTED + name in ranges.columns and name != "category"]
-    pairs = pair_with_rows(ranges, records, zones).withColumn("amount", amount.cast(TOTAL))
+    pairs = pair(ranges, records).withColumn("amount", amount.cast(TOTAL))
     return pairs.where(reduce(and_, (F.isnull(WANTED + name) | _meets(name) for name in wanted)))
 
 

@@ -1,22 +1,31 @@
-"""Pairing many searches with the ledger rows of their accounts, in one balanced join.
+"""Pairing many searches with the ledger rows of their accounts. The rows cross one shuffle.
 
-Rows are filed in *cells* by account, month and shelf: that of their category, and that of any
-category. A search is copied only to the cells that it touches. A large cell is cut into slices, so
-the searches of a very busy account, whose work is their number times its rows, spread over tasks.
+A *small* account meets all its searches in one task. The rows of a *busy* one are filed in *cells*
+by month and shelf: that of their category, and that of any category. A search is copied only to the
+cells that it touches. A large cell is cut into slices, so the searches of a very busy account,
+whose work is their number times its rows, spread over tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.text import or_empty
-from ledgermill.relational import splittable_join
+from ledgermill.keys import ACCOUNT
+from ledgermill.relational import named, sift, splittable_join, stack
 
+# An account is small up to so many rows and searches together.
+SMALL_ACCOUNT = 2048
 SLICE_ROWS = 512
+# Only the largest so many are cut up. Any other is a tiny share of the data, and is joined whole.
+MAX_BUSY_ACCOUNTS, MAX_SLICED_CELLS = 10_000, 100_000
 LAST_DAY = 99_999_999
 
+# A step that takes searches and ledger rows.
+SearchStep = Callable[[DataFrame, DataFrame], DataFrame]
+
 _OWNER = ("account_id", "shelf")
 _CELL = (*_OWNER, "month_no", "zone")
 
@@ -34,33 +43,80 @@ def day_number(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def pair_with_rows(searches: DataFrame, rows: DataFrame, zones: Zones | None = None) -> DataFrame:
+def by_account_size(
+    searches: DataFrame, rows: DataFrame, if_small: SearchStep, if_busy: SearchStep
+) -> DataFrame:
+    """The results of one step for the small accounts, and of another for the busy ones.
+
+    The accounts are counted at once.
+    """
+    both = stack(rows.select(*ACCOUNT), searches.select(*ACCOUNT, F.lit(True).alias("is_search")))
+    figures = named(size=F.count("*"), searches=F.count("is_search"))
+    sizes = both.dropna(subset=ACCOUNT).groupBy(*ACCOUNT).agg(*figures)
+    largest_first = sizes.where(F.col("size") > SMALL_ACCOUNT).orderBy(F.desc("size"), *ACCOUNT)
+    busy = largest_first.take(MAX_BUSY_ACCOUNTS)
+
+    is_small = ~_is_among([own.account_id for own in busy])
+    results = if_small(searches.where(is_small), rows.where(is_small))
+    if searched := [own.account_id for own in busy if own.searches]:
+        is_busy = _is_among(searched)
+        results = stack(results, if_busy(searches.where(is_busy), rows.where(is_busy)))
+    return results
+
+
+def pair_with_rows(searches: DataFrame, rows: DataFrame) -> DataFrame:
     """Each search with the rows of its account that lie in its days and have its category.
 
     A search has ``account_id``, the day numbers ``first_day`` and ``last_day``, and a
     ``wanted_category`` that matches in any case; a null does not narrow it.
     """
-    first_day, last_day = F.zeroifnull("first_day"), F.coalesce("last_day", F.lit(LAST_DAY))
+    return by_account_size(searches, rows, pair_by_account, pair_by_cell)
+
+
+def pair_by_account(searches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs of small accounts, by account, so that ranking or adding them takes no shuffle."""
+    searched, _ = sift(rows, searches, ACCOUNT)
+    pairs = searches.hint("merge").join(searched, list(ACCOUNT))
+    has_category = F.isnull("wanted_category") | (F.upper("category") == F.upper("wanted_category"))
+    return pairs.where(day_number(F.col("txn_date")).between(*_days()) & has_category)
+
+
+def pair_by_cell(searches: DataFrame, rows: DataFrame, zones: Zones | None = None) -> DataFrame:
+    """The pairs of busy accounts, spread over tasks."""
+    first_day, last_day = _days()
     zone, figures, may_match = zones or Zones(F.lit(0), (), F.lit(True))
     day = day_number(F.col("txn_date"))
+    shelved = searches.withColumn("shelf", _shelf("wanted_category"))
     shelves = F.array_distinct(F.array(_shelf("category"), F.lit("")))
     filed = rows.withColumns({"month_no": F.floor(day / 100), "zone": zone})
-    filed = filed.withColumn("shelf", F.explode(shelves))
+    filed, _ = sift(filed.withColumn("shelf", F.explode(shelves)), shelved, _OWNER)
     cells = filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"), *figures)
+    large = cells.where("slices > 1").select(*_CELL, "slices").orderBy(F.desc("slices"), *_CELL)
+    cuts = F.broadcast(large.limit(MAX_SLICED_CELLS))
+    slices = F.coalesce("slices", F.lit(1))
 
     copies = (
-        splittable_join(searches.withColumn("shelf", _shelf("wanted_category")), cells, _OWNER)
+        splittable_join(shelved, cells, _OWNER)
         .where(F.col("month_no").between(F.floor(first_day / 100), F.floor(last_day / 100)))
         .where(may_match)
-        .select(*searches.columns, *_CELL[1:], "slices")
+        .select(*searches.columns, *_CELL[1:])
         .hint("rebalance")
-        .withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .join(cuts, list(_CELL), "left")
+        .withColumn("slice_no", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
-    slice_no = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "slices"))
-    sliced = splittable_join(filed, cells.where("slices > 1"), _CELL, "left")
-    pairs = sliced.withColumn("slice_no", slice_no).join(copies, [*_CELL, "slice_no"])
+    slice_no = F.pmod(F.xxhash64("txn_id"), slices)
+    sliced = filed.join(cuts, list(_CELL), "left").withColumn("slice_no", slice_no)
+    pairs = sliced.join(copies, [*_CELL, "slice_no"])
     return pairs.where(day.between(first_day, last_day)).drop(*_CELL[1:], "slices", "slice_no")
 
 
+def _days() -> tuple[Column, Column]:
+    return F.zeroifnull("first_day"), F.coalesce("last_day", F.lit(LAST_DAY))
+
+
+def _is_among(ids: list[int]) -> Column:
+    return F.expr(f"account_id IN ({', '.join(f'{own:d}L' for own in ids)})" if ids else "false")
+
+
 def _shelf(category: str) -> Column:
     return or_empty(F.concat(F.lit("="), F.upper(category)))

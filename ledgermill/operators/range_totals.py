@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio, total
 from ledgermill.operators.criteria import WANTED, matching_rows
-from ledgermill.operators.pairing import day_number
+from ledgermill.operators.pairing import day_number, pair_with_rows
 from ledgermill.relational import keep_where, named
 from ledgermill.sources.scratch import Scratch
 
@@ -110,7 +110,7 @@ def histories(
     rungs_above = count_leading("rungs", lambda rung: rung > F.col("debit"))
     series = ["ladder_id", "copies", "node", *_GROUP]
     daily = (
-        matching_rows(ladders.select("*", "shared.*").drop("shared"), records)
+        matching_rows(ladders.select("*", "shared.*").drop("shared"), records, pair_with_rows)
         .withColumn("above", rungs_above)
         .transform(_for_each_bit, "above", 0, rung_bits)
         .withColumn("node", F.expr("((above >> bit) + 1) << bit"))

@@ -5,13 +5,15 @@ A search with a limit is first only counted, by day or by size of amount. The co
 rows that it meets and keeps follow its limit, not the size of its account.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import TOTAL, size_band
 from ledgermill.functions.text import first_match
 from ledgermill.operators.criteria import WANTED, matching_rows, measures
-from ledgermill.operators.pairing import Zones, day_number
+from ledgermill.operators.pairing import Zones, day_number, pair_by_cell
 from ledgermill.operators.range_totals import range_totals
 from ledgermill.relational import named, rank_in_blocks, record, stack, top_per_group
 from ledgermill.sources.scratch import Scratch
@@ -42,7 +44,8 @@ def ranked_rows(
 
     def found(chosen: Column, zones: Zones | None = None) -> DataFrame:
         own = ("question_id", "sort_order", "row_limit", "splits", "amount")
-        return matching_rows(ranges.where(chosen), records, zones).select(*own, *records.columns)
+        pair = partial(pair_by_cell, zones=zones)
+        return matching_rows(ranges.where(chosen), records, pair).select(*own, *records.columns)
 
     key, ordering = ["question_id"], [_place(order), "txn_id"]
     short = found(is_short & (limit > 0), _size_zones())

@@ -1,7 +1,8 @@
 """Building small tables, comparing results, and running SQL in DuckDB over the input tables."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 
 import duckdb
 import pyarrow as pa
@@ -87,6 +88,29 @@ def scan_metric(collected: DataFrame, metric: str, table: str = "") -> int:
     return total
 
 
+def executed_nodes(result: DataFrame) -> Iterator:
+    """Run a DataFrame, and yield the nodes of the plan that really ran."""
+    result.collect()
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(node.children().apply, range(node.children().size()))
+
+
+def shuffled_rows(result: DataFrame) -> Counter:
+    """Run a DataFrame, and count for each column the rows that took it through a shuffle."""
+    counts = Counter()
+    for node in executed_nodes(result):
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            counts.update(dict.fromkeys(node.schema().fieldNames(), rows))
+    return counts
+
+
 def _sort_key(row: Mapping) -> list[str]:
     return [str(row[name]) for name in sorted(row) if not isinstance(row[name], float)]
 

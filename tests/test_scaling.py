@@ -26,7 +26,7 @@ from ledgermill.operators.components import with_components
 from ledgermill.operators.medians import aggregate_with_medians
 from ledgermill.plans import acquire, ingest, maintenance, outputs, searches, workflow
 from ledgermill.queries.catalog import all_queries, sql_for
-from ledgermill.relational import missing_from, prefilter, splittable_join
+from ledgermill.relational import missing_from, prefilter, sift, sparse_join, splittable_join
 from ledgermill.sources.config import load_routes
 from ledgermill.sources.folders import Folder
 from ledgermill.sources.scratch import shared_folder
@@ -34,7 +34,15 @@ from ledgermill.sources.store import KeyedTable
 from ledgermill.sources.tables import read_ledger, read_mail, read_table
 from tests.awkward_tables import HEADER, NOON, cell_rows, entry, statement, write
 from tests.brute_force import connected_groups, route_statement_mail
-from tests.support import assert_same_rows, frame, plan_of, run_sql, stored_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    run_sql,
+    shuffled_rows,
+    stored_rows,
+    tuples,
+)
 
 
 def shuffles(frames):
@@ -253,3 +261,30 @@ def test_the_many_requests_of_one_account_spread_over_tasks(spark, large_data_se
     sizes = requests.find_results(saved, ledger).groupBy(F.spark_partition_id()).count()
     counts = [count for _, count in sizes.collect()]
     assert sum(counts) == 2000 * 16_000 and max(counts) < sum(counts) / 3
+
+
+def test_searched_rows_cross_one_shuffle_and_others_none(spark, large_data_settings):
+    rows = [{"request_id": number, "account_id": number % 5} for number in range(10)]
+    ledger = (
+        frame(spark, "ledger_entries", [entry(0)])
+        .withColumn("txn_id", F.expr("explode(sequence(1L, 4000L))"))
+        .withColumn("account_id", F.expr("IF(txn_id <= 3000, 0, 1 + txn_id % 10)"))
+    )
+    found = requests.find_results(frame(spark, "search_requests", rows), ledger)
+    assert shuffled_rows(found)["txn_id"] == 3400
+    assert found.count() == 2 * 3400
+
+
+@pytest.mark.parametrize("words, most_candidates", [(1, 9000), (256, 1000)])
+def test_sifting_loses_no_row_however_full_the_filter(spark, words, most_candidates):
+    wanted = spark.range(0, 9000, 10).selectExpr("int(id) AS id")
+    candidates, others = map(tuples, sift(spark.range(9000), wanted, ["id"], words))
+    assert sorted(candidates + others) == tuples(spark.range(9000))
+    assert set(tuples(wanted)) <= set(candidates) and len(candidates) <= most_candidates
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_join_with_null_and_repeated_keys(spark, how):
+    rows = frame(spark, "key int, own int", [(1, 1), (1, 1), (2, 2), (None, 3)])
+    lookup = frame(spark, "key int, other int", [(1, 4), (1, 5), (3, 6), (None, 7)])
+    assert tuples(sparse_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
