@@ -1,8 +1,10 @@
 """Remembering the locked files that did not open, so that later runs need not read them again.
 
 A second try can only end differently if the file, its owner's passwords or the reader has changed.
-The file is known by its listed size and time. Passwords are never stored: a list is known by its
-salted scrypt digest, worked out once for each account that has such files.
+The file is known by its listed size and time. Passwords are never stored: they are known by a
+salted scrypt digest. That is slow by design, so the owners whose files fail in one run are dealt
+into a bounded number of *cohorts*, and one digest covers all password lists of a cohort. A change
+to any of them has the failed files of that cohort tried again.
 """
 
 import hashlib
@@ -10,14 +12,18 @@ from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgermill.functions.text import or_empty
 from ledgermill.operators.mail import LANDED_FILE
-from ledgermill.relational import splittable_join
+from ledgermill.relational import named, splittable_join
 from ledgermill.sources.formats import StatementFormat
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 from ledgermill.tasks import flat_map
 
+COHORTS = 256
+
 _LISTED_FILE = [*LANDED_FILE, "size_bytes", "modified_ns"]
 # The costs that the scrypt paper gives for interactive logins; a digest takes 16 MB.
 _SCRYPT = {"n": 1 << 14, "r": 8, "p": 1, "dklen": 16}
@@ -35,9 +41,10 @@ class FailedUnlocks:
         """The listed files, less those that have failed just as they would be tried now."""
         if not self._table.paths():
             return listing
-        failed = self._table.read(only=listing.select(*LANDED_FILE))
+        failed = self._table.read().withColumn("cohort", F.xxhash64("tried_with"))
         unchanged = scratch.stage(failed.join(listing, _LISTED_FILE, "left_semi"))
-        digests = self._digests(unchanged)
+        members = splittable_join(failed, unchanged.select("cohort").distinct(), ["cohort"])
+        digests = scratch.stage(self._digests(members))
         hopeless = splittable_join(unchanged, digests, digests.columns, "left_semi")
         return scratch.stage(listing.join(hopeless, list(LANDED_FILE), "left_anti"))
 
@@ -45,15 +52,21 @@ class FailedUnlocks:
         """Note that these files, as they were listed before being read, did not open."""
         failed = scratch.stage(listing.select(_LISTED_FILE))
         if not failed.isEmpty():
-            self._table.upsert(splittable_join(failed, self._digests(failed), ["account_id"]))
+            members = failed.withColumn("cohort", F.pmod(F.xxhash64("account_id"), F.lit(COHORTS)))
+            digests = scratch.stage(self._digests(members))
+            self._table.upsert(members.join(F.broadcast(digests), "cohort"))
 
-    def _digests(self, files: DataFrame) -> DataFrame:
-        """The rows are small but slow to digest, so they are dealt to all cores."""
-        owners = files.select("account_id").distinct().join(self._passwords, "account_id", "left")
-        dealt = owners.repartition(files.sparkSession.sparkContext.defaultParallelism, "account_id")
-        return flat_map(dealt, partial(_digest, self._salt), "account_id bigint, tried_with binary")
+    def _digests(self, members: DataFrame) -> DataFrame:
+        """One row per ``cohort``. These are small but slow to digest, so they go to all cores."""
+        owners = members.select("cohort", "account_id").distinct()
+        lists = owners.join(self._passwords, "account_id", "left")
+        list_hash = F.xxhash64("account_id", or_empty(F.col("pdf_passwords"))).cast("decimal(38,0)")
+        figures = named(first_owner=F.min("account_id"), lists=F.sum(list_hash).cast("string"))
+        sums = lists.groupBy("cohort").agg(*figures)
+        dealt = sums.repartition(members.sparkSession.sparkContext.defaultParallelism)
+        return flat_map(dealt, partial(_digest, self._salt), "cohort bigint, tried_with binary")
 
 
-def _digest(salt: str, account_id: int, passwords: str | None) -> Iterator[tuple]:
-    own_salt = f"{salt} {account_id}".encode()
-    yield account_id, hashlib.scrypt((passwords or "").encode(), salt=own_salt, **_SCRYPT)
+def _digest(salt: str, cohort: int, first_owner: int, lists: str) -> Iterator[tuple]:
+    own_salt = f"{salt} {first_owner}".encode()
+    yield cohort, hashlib.scrypt(lists.encode(), salt=own_salt, **_SCRYPT)

@@ -62,8 +62,8 @@ def unlock(
     """Save an open copy of each locked statement under its standard name; return their number.
 
     If that name is taken, the file gets a longer one. ``saved_files`` is the log of renames. A file
-    that did not open is read again only once its size, its time or its owner's passwords have
-    changed, or with ``reread``.
+    that did not open is read again only once its size, its time or the passwords of its owner's
+    cohort have changed (see ``failed_unlocks``), or with ``reread``.
     """
     failures = FailedUnlocks(warehouse, passwords, file_format)
     with Scratch(warehouse.spark) as scratch:

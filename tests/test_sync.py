@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.plans import folder_workflow, sync, workflow
+from ledgermill.plans import failed_unlocks, folder_workflow, sync, workflow
 from ledgermill.sources.drop_folders import OPENING_BYTES, DropFolders
+from ledgermill.sources.formats import CONTAINER
 from tests.awkward_tables import HEADER, container, statement
 from tests.support import frame, tuples
 
@@ -111,3 +112,23 @@ def test_the_number_of_reading_tasks_follows_the_bytes(spark, folder, scratch):
     cost = F.sum(F.octet_length("file_bytes") / OPENING_BYTES + 1)
     costs = [cost for _, cost in read.groupBy(F.spark_partition_id()).agg(cost).collect()]
     assert sum(costs) == 2400 and len(costs) >= 150 and max(costs) <= 16 + 4
+
+
+def test_many_owners_share_a_bounded_number_of_slow_digests(spark, warehouse, scratch):
+    owners = spark.range(600).withColumnRenamed("id", "account_id")
+    one_file = ("'a.pdf' AS file_name", "9L AS size_bytes", "1L AS modified_ns")
+    listing = owners.selectExpr("*", *one_file)
+
+    def with_new_password(account_id):
+        # The passwords are made up for the test.
+        lists = owners.selectExpr("*", f"IF(account_id = {account_id}, 'b', 'a') AS pdf_passwords")
+        return failed_unlocks.FailedUnlocks(warehouse, lists, CONTAINER)
+
+    with_new_password(-1).record(listing, scratch)
+    digests = dict(tuples(warehouse.failed_unlocks.read(), "account_id", "tried_with"))
+    assert len(digests) == 600 and len(set(digests.values())) <= 256
+
+    due = with_new_password(7).worth_trying(listing, scratch)
+    assert tuples(due, "account_id") == [(own,) for own in digests if digests[own] == digests[7]]
+    with_new_password(7).record(due, scratch)
+    assert with_new_password(7).worth_trying(listing, scratch).isEmpty()
