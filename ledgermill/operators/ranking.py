@@ -1,8 +1,9 @@
 """The rows of many searches, each in its own order and up to its own limit.
 
-A search with a limit is first only counted, by day or by size of amount. The counts give a
-*cut-off* that its rows cannot lie beyond, and that narrows the search before it is joined. So the
-rows that it meets and keeps follow its limit, not the size of its account.
+The searches of a small account are ranked in the task that finds their rows. In a busy account, a
+search with a limit is first only counted, by day or by size of amount. The counts give a *cut-off*
+that its rows cannot lie beyond, and that narrows the search before it is joined. So the rows that
+it meets and keeps follow its limit, not the size of its account.
 """
 
 from functools import partial
@@ -12,8 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import TOTAL, size_band
 from ledgermill.functions.text import first_match
-from ledgermill.operators.criteria import WANTED, matching_rows, measures
-from ledgermill.operators.pairing import Zones, day_number, pair_by_cell
+from ledgermill.operators.criteria import WANTED, day_ranges, matching_rows, measures
+from ledgermill.operators.pairing import (
+    SearchStep,
+    Zones,
+    by_account_size,
+    day_number,
+    pair_by_account,
+    pair_by_cell,
+)
 from ledgermill.operators.range_totals import range_totals
 from ledgermill.relational import named, rank_in_blocks, record, stack, top_per_group
 from ledgermill.sources.scratch import Scratch
@@ -28,7 +36,23 @@ _LEADING_BITS = 5
 def ranked_rows(
     searches: DataFrame, records: DataFrame, scratch: Scratch, short_list: int = SHORT_LIST
 ) -> DataFrame:
-    """Each prepared search's records, numbered in ``rank_no``. Ties go to the lowest ``txn_id``.
+    """Each prepared search's records, numbered in ``rank_no``. Ties go to the lowest ``txn_id``."""
+    if_busy = partial(_ranked_across_tasks, scratch=scratch, short_list=short_list)
+    ranked = by_account_size(searches, records, _ranked_in_place, if_busy)
+    return ranked.withColumn("rank_no", F.col("rank_no").cast("bigint"))
+
+
+def _ranked_in_place(searches: DataFrame, records: DataFrame) -> DataFrame:
+    search = Window.partitionBy("account_id", "question_id")
+    rank = F.row_number().over(search.orderBy(_place(F.col("sort_order")), "txn_id"))
+    ranked = _found(day_ranges(searches), records, pair_by_account).withColumn("rank_no", rank)
+    return ranked.where("row_limit IS NULL OR rank_no <= row_limit")
+
+
+def _ranked_across_tasks(
+    searches: DataFrame, records: DataFrame, scratch: Scratch, short_list: int
+) -> DataFrame:
+    """The lists of busy accounts.
 
     A short list is cut to its limit in the tasks of the join, however many rows tie at its cut-off.
     The rows of the other searches are staged, and ranked in blocks so that none meet in one task.
@@ -37,23 +61,19 @@ def ranked_rows(
     is_short = (limit <= short_list).eqNullSafe(True)
     figures = F.count(limit), F.max(F.when(is_short, limit)), F.count_if(~is_short)
     limited, longest_short, long_lists = searches.agg(*figures).first()
-    ranges = searches.select("*", F.inline("days")).drop("days")
+    ranges = day_ranges(searches)
     if limited:
         cut = cut_offs(searches.where(limit > 0), records, scratch)
         ranges = scratch.stage(_narrowed(ranges.join(cut, "question_id", "left")))
 
-    def found(chosen: Column, zones: Zones | None = None) -> DataFrame:
-        own = ("question_id", "sort_order", "row_limit", "splits", "amount")
-        pair = partial(pair_by_cell, zones=zones)
-        return matching_rows(ranges.where(chosen), records, pair).select(*own, *records.columns)
-
     key, ordering = ["question_id"], [_place(order), "txn_id"]
-    short = found(is_short & (limit > 0), _size_zones())
+    pair_by_size = partial(pair_by_cell, zones=_size_zones())
+    short = _found(ranges.where(is_short & (limit > 0)), records, pair_by_size)
     ranked = top_per_group(short, key, ordering, longest_short or 0).where("rank_no <= row_limit")
     if long_lists:
-        staged = scratch.stage(found(~is_short))
+        staged = scratch.stage(_found(ranges.where(~is_short), records, pair_by_cell))
         ranked = stack(ranked, rank_in_blocks(staged, key, _block(order), ordering, "row_limit"))
-    return ranked.withColumn("rank_no", F.col("rank_no").cast("bigint"))
+    return ranked
 
 
 def cut_offs(searches: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
@@ -69,6 +89,11 @@ def cut_offs(searches: DataFrame, records: DataFrame, scratch: Scratch) -> DataF
     )
 
 
+def _found(ranges: DataFrame, records: DataFrame, pair: SearchStep) -> DataFrame:
+    own = ("question_id", "sort_order", "row_limit", "splits", "amount")
+    return matching_rows(ranges, records, pair).select(*own, *records.columns)
+
+
 def _by_amount(order: Column) -> Column:
     return order.isin("smallest", "largest")
 

@@ -8,12 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.operators import criteria, range_totals, ranking
+from ledgermill.operators import criteria, pairing, range_totals, ranking
 from ledgermill.operators.records import FIELDS
 from ledgermill.plans import searches
 from ledgermill.queries.catalog import sql_for
 from ledgermill.sources.tables import read_ledger
-from tests.support import assert_same_rows, frame, run_sql, stored_rows, tuples
+from tests.support import assert_same_rows, frame, run_sql, shuffled_rows, stored_rows, tuples
 
 SEARCH = ", ".join(
     f"{name} {kind}"
@@ -177,3 +177,22 @@ def test_the_rows_staged_for_a_limit_do_not_follow_the_account(
         for rank_no, row in enumerate(ledger.orderBy(keys[order], "txn_id").take(5), start=1)
     ]
     assert sum(spark.read.parquet(f"{scratch.path}/{own}").count() for own in scratch.names()) < 150
+
+
+def test_lists_of_busy_accounts_on_any_criteria(
+    spark, awkward_dir, rules, warehouse, records, wanted, monkeypatch
+):
+    monkeypatch.setattr(pairing, "SMALL_ACCOUNT", 20)
+    test_lists_on_any_criteria(spark, awkward_dir, rules, warehouse, records, wanted)
+
+
+def test_all_lists_of_small_accounts_take_one_shuffle(spark, scratch, large_data_settings):
+    ledger = busy_account(spark, 2000).withColumn("account_id", F.col("txn_id") % 10)
+    limits = [3] * 10 + [None] * 10
+    rows = [
+        {"question_id": number, "account_id": number % 10, "row_limit": limit}
+        for number, limit in enumerate(limits)
+    ]
+    ranked = ranking.ranked_rows(prepared(spark, rows), ledger, scratch)
+    assert shuffled_rows(ranked)["txn_id"] == 2000 and not scratch.names()
+    assert ranked.count() == 10 * 3 + 2000
