@@ -1,4 +1,7 @@
-"""Totals of many searches from prefix sums, without pairing each search with its rows.
+"""Totals of many searches, at a cost per search that does not follow the size of its account.
+
+The searches of a small account are added up in the task that finds their rows. Those of a busy one
+are answered from prefix sums, without pairing each search with its rows.
 
 Searches that differ only in their days and their least debit share a *ladder*. A ladder meets its
 account's rows once, and keeps for each group a *history* of running totals by day. The total of a
@@ -15,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio, total
-from ledgermill.operators.criteria import WANTED, matching_rows
-from ledgermill.operators.pairing import day_number, pair_with_rows
+from ledgermill.operators.criteria import WANTED, day_ranges, matching_rows
+from ledgermill.operators.pairing import by_account_size, day_number, pair_by_account, pair_by_cell
 from ledgermill.relational import keep_where, named
 from ledgermill.sources.scratch import Scratch
 
@@ -42,6 +45,19 @@ def range_totals(
     ``group_value`` is worked out from a record, its ``amount``, and one of the search's ``splits``
     as ``split``. Groups without a matching row are left out. Limits play no part.
     """
+
+    def if_small(own: DataFrame, rows: DataFrame) -> DataFrame:
+        return row_totals(matching_rows(day_ranges(own), rows, pair_by_account), group_value)
+
+    def if_busy(own: DataFrame, rows: DataFrame) -> DataFrame:
+        return _from_prefix_sums(own, rows, group_value, scratch, rung_bits)
+
+    return by_account_size(searches, records, if_small, if_busy)
+
+
+def _from_prefix_sums(
+    searches: DataFrame, records: DataFrame, group_value: Column, scratch: Scratch, rung_bits: int
+) -> DataFrame:
     ranges = ranges_of(searches)
     ladders = scratch.stage(ladders_of(ranges, rung_bits))
     found = lookups(ranges, ladders, rung_bits).join(
@@ -110,7 +126,7 @@ def histories(
     rungs_above = count_leading("rungs", lambda rung: rung > F.col("debit"))
     series = ["ladder_id", "copies", "node", *_GROUP]
     daily = (
-        matching_rows(ladders.select("*", "shared.*").drop("shared"), records, pair_with_rows)
+        matching_rows(ladders.select("*", "shared.*").drop("shared"), records, pair_by_cell)
         .withColumn("above", rungs_above)
         .transform(_for_each_bit, "above", 0, rung_bits)
         .withColumn("node", F.expr("((above >> bit) + 1) << bit"))

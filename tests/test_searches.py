@@ -196,3 +196,19 @@ def test_all_lists_of_small_accounts_take_one_shuffle(spark, scratch, large_data
     ranked = ranking.ranked_rows(prepared(spark, rows), ledger, scratch)
     assert shuffled_rows(ranked)["txn_id"] == 2000 and not scratch.names()
     assert ranked.count() == 10 * 3 + 2000
+
+
+def test_totals_of_busy_accounts_on_any_criteria(
+    spark, awkward_dir, rules, warehouse, records, wanted, monkeypatch
+):
+    monkeypatch.setattr(pairing, "SMALL_ACCOUNT", 20)
+    test_totals_by_any_field_on_any_criteria(spark, awkward_dir, rules, warehouse, records, wanted)
+
+
+def test_totals_of_small_accounts_shuffle_no_groups(spark, scratch, large_data_settings):
+    ledger = busy_account(spark, 2000).withColumn("account_id", F.col("txn_id") % 5)
+    asked = prepared(spark, [{"question_id": own, "account_id": own} for own in range(5)])
+    totals = range_totals.range_totals(asked, ledger, F.col("category"), scratch)
+    shuffled = shuffled_rows(totals)
+    assert (shuffled["txn_date"], shuffled["group_value"]) == (2000, 0)
+    assert tuples(totals, "transaction_count") == [(200,)] * 10
