@@ -1,6 +1,7 @@
 """One Spark session for all tests, the shared tables, and a small set of awkward ones."""
 
 import os
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -12,6 +13,7 @@ from ledgermill.sources.folders import Folder
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.warehouse import Warehouse
 from tests import awkward_tables
+from tests.support import shuffled_rows
 
 
 @pytest.fixture(scope="session")
@@ -116,3 +118,22 @@ def written(monkeypatch):
     for name in ("parquet", "save"):
         monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
     return frames
+
+
+@pytest.fixture
+def count_shuffled(monkeypatch, large_data_settings):
+    """A context that counts, for each column, the rows that are shuffled for any written table."""
+
+    @contextmanager
+    def counting():
+        counts, write = Counter(), DataFrameWriter.parquet
+
+        def count_and_write(writer, *arguments, **options):
+            counts.update(shuffled_rows(writer._df))
+            write(writer, *arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", count_and_write)
+            yield counts
+
+    return counting
