@@ -7,7 +7,14 @@ from ledgermill.functions import classify
 from ledgermill.functions.money import total
 from ledgermill.functions.text import first_match, strip
 from ledgermill.keys import LINE, STATEMENT
-from ledgermill.relational import first_per_key, named, prefilter, splittable_join, stack
+from ledgermill.relational import (
+    first_per_key,
+    named,
+    sift,
+    sparse_join,
+    splittable_join,
+    stack,
+)
 from ledgermill.rules import CATEGORIES, OTHER, Settings
 
 # Why an edit is set aside; the last is also why a row left the ledger.
@@ -21,13 +28,9 @@ def original_lines(ledger: DataFrame) -> DataFrame:
 
 def reloaded_copies(ledger: DataFrame) -> DataFrame:
     """The later copies of lines that were loaded more than once, each with ``kept_txn_id``."""
-    repeated = (
-        ledger.groupBy(*LINE)
-        .agg(*named(kept_txn_id=F.min("txn_id"), copies=F.count("*")))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    return splittable_join(ledger, repeated, LINE).where("txn_id != kept_txn_id")
+    suspects, _ = sift(ledger, ledger.groupBy(*LINE).count().where("count > 1"), LINE)
+    firsts = suspects.groupBy(*LINE).agg(F.min("txn_id").alias("kept_txn_id"))
+    return splittable_join(suspects, firsts, LINE).where("txn_id != kept_txn_id")
 
 
 def label_edits(edits: DataFrame) -> DataFrame:
@@ -57,9 +60,9 @@ def route_edits(
     """
     rows = stack(ledger.select("txn_id", *STATEMENT), removed)
     replaced = removed.where(F.col("reason") == REPLACED)
+    edited, _ = sift(rows, labelled, ["txn_id"])
     fates = (
-        prefilter(rows, labelled, ["txn_id"])
-        .groupBy("txn_id", *STATEMENT)
+        edited.groupBy("txn_id", *STATEMENT)
         .agg(F.coalesce(F.max("kept_txn_id"), "txn_id").alias("target_id"))
         .join(replaced.selectExpr("txn_id AS target_id", "true AS is_gone"), "target_id", "left")
     )
@@ -82,17 +85,14 @@ def winning_edits(valid_edits: DataFrame) -> DataFrame:
 
 def with_edits(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     """The ledger with the winning labels in place, and ``is_edited`` for the rows that have one."""
-    labelled = ledger.join(winners.select("txn_id", "label"), "txn_id", "left")
     changes = {"category": F.coalesce("label", "category"), "is_edited": F.isnotnull("label")}
-    return labelled.withColumns(changes).drop("label")
+    return _with_labels(ledger, winners).withColumns(changes).drop("label")
 
 
 def decide_categories(ledger: DataFrame, winners: DataFrame, settings: Settings) -> DataFrame:
     """Add ``new_category`` and ``decided_by``: an edit, else a rule, else what is stored."""
     by_rule = classify.category(F.upper("description"), settings)
-    options = ledger.join(winners.select("txn_id", "label"), "txn_id", "left").withColumn(
-        "by_rule", by_rule
-    )
+    options = _with_labels(ledger, winners).withColumn("by_rule", by_rule)
     has_rule = F.col("by_rule") != OTHER
     decision = {
         "new_category": F.coalesce("label", F.when(has_rule, F.col("by_rule")), "category"),
@@ -111,3 +111,7 @@ def category_moves(decisions: DataFrame) -> DataFrame:
         debit_sum=total("debit"),
     )
     return decisions.groupBy("old_category", "new_category", "decided_by").agg(*figures)
+
+
+def _with_labels(ledger: DataFrame, winners: DataFrame) -> DataFrame:
+    return sparse_join(ledger, winners.select("txn_id", "label"), ["txn_id"], "left")

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from ledgermill.functions import classify
 from ledgermill.keys import LINE, STATEMENT
 from ledgermill.operators import corrections, parsing
-from ledgermill.relational import keep_where, missing_from, splittable_join, stack
+from ledgermill.relational import (
+    keep_where,
+    missing_from,
+    sift,
+    sparse_join,
+    splittable_join,
+    stack,
+)
 from ledgermill.rules import IngestRules, Settings
 from ledgermill.sources.layout import LEDGER_LAYOUT, with_ledger_partition
 from ledgermill.sources.scratch import Scratch
@@ -54,18 +61,21 @@ def bring_up_to_date(
         removed.append_new(gone, ["txn_id"])
 
         arrived = lines.select(*STATEMENT).distinct()
-        editable = splittable_join(_without(entries, copies), arrived, STATEMENT, "left_anti")
         winners = _settle_edits(edits, entries, arrived, warehouse, scratch)
-        decided = corrections.decide_categories(editable, winners, settings)
-        is_change = F.expr("new_category != old_category")
-        changes = scratch.stage(keep_where(_decisions(decided), is_change))
+        decided = corrections.decide_categories(entries, winners, settings)
+        # Unless these few rows are staged, Spark applies the anti joins first, to the whole ledger.
+        moved = scratch.stage(keep_where(decided, F.expr("new_category != category")))
+        originals = moved.join(copies, "txn_id", "left_anti")
+        editable = splittable_join(originals, arrived, STATEMENT, "left_anti")
+        changes = scratch.stage(_decisions(editable))
         warehouse.category_changes.append_new(changes, _CHANGE)
 
         partitions = LEDGER_LAYOUT.partitions_of(stack(gone, changes))
         is_touched = LEDGER_LAYOUT.is_in(partitions)
         labels = changes.withColumnRenamed("new_category", "label")
-        staying = corrections.with_edits(_without(entries.where(is_touched), gone), labels)
-        rewritten = scratch.stage(stack(staying, added))
+        affected, others = sift(entries.where(is_touched), stack(gone, changes), ["txn_id"])
+        staying = corrections.with_edits(affected, labels).join(gone, "txn_id", "left_anti")
+        rewritten = stack(others, scratch.stage(stack(staying, added)))
         after = entries.where(~is_touched).count() + rewritten.count()
         parts = (entries, copies, outgoing, added, changes)
         counts = LedgerCounts(*(part.count() for part in parts), after)
@@ -159,9 +169,8 @@ def _reissue(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows that the lines' statements lose, and the numbered rows that they gain."""
     changed = scratch.stage(_changed_statements(entries, lines))
-    outgoing, incoming = (
-        splittable_join(rows, changed, STATEMENT, "left_semi") for rows in (entries, lines)
-    )
+    outgoing = sparse_join(entries, changed, STATEMENT, "left_semi")
+    incoming = splittable_join(lines, changed, STATEMENT, "left_semi")
     why = {"reason": F.lit(corrections.REPLACED), "kept_txn_id": F.lit(None).cast("bigint")}
     return scratch.stage(outgoing.withColumns(why)), _as_entries(incoming, _highest_id(warehouse))
 
@@ -210,7 +219,7 @@ def _as_entries(lines: DataFrame, after_id: int) -> DataFrame:
 
 def _changed_statements(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """The statements among the lines that are not stored with exactly these lines."""
-    stored = splittable_join(entries, lines.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
+    stored = sparse_join(entries, lines.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
     both = stack(
         stored.select(*_CONTENT, F.lit(-1).alias("weight")),
         lines.select(*_CONTENT, F.lit(1).alias("weight")),
@@ -220,7 +229,7 @@ def _changed_statements(entries: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    return rows.join(removed.select("txn_id"), "txn_id", "left_anti")
+    return sparse_join(rows, removed.select("txn_id"), ["txn_id"], "left_anti")
 
 
 def _relabel(warehouse: Warehouse, changes: DataFrame) -> None:

@@ -10,7 +10,7 @@ from ledgermill.functions.money import total
 from ledgermill.keys import STATEMENT
 from ledgermill.operators import corrections
 from ledgermill.plans import maintenance, totals
-from ledgermill.relational import named, side_by_side, splittable_join
+from ledgermill.relational import named, side_by_side, sparse_join
 from ledgermill.sources.config import load_ingest_rules, load_settings
 from ledgermill.sources.scratch import Scratch
 from ledgermill.sources.tables import read_ledger, read_table
@@ -91,7 +91,8 @@ def maintain_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     edits, settings = read_table(spark, data_dir, "category_edits"), load_settings(spark, data_dir)
     maintenance.bring_up_to_date(lines, edits, settings, warehouse)
     arrived = lines.select(*STATEMENT, F.lit(True).alias("is_new")).distinct()
-    marked = warehouse.entries.read().join(warehouse.winning_edits.read(), "txn_id", "left")
+    winners = warehouse.winning_edits.read()
+    marked = sparse_join(warehouse.entries.read(), winners, ["txn_id"], "left")
     figures = named(
         transaction_count=F.count("*"),
         new_count=F.count("is_new"),
@@ -99,7 +100,7 @@ def maintain_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         debit_sum=total("debit"),
         credit_sum=total("credit"),
     )
-    rows = splittable_join(marked, arrived, STATEMENT, "left")
+    rows = sparse_join(marked, arrived, STATEMENT, "left")
     return rows.groupBy("account_id", "month_year", "category").agg(*figures)
 
 

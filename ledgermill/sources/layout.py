@@ -49,7 +49,7 @@ class Layout(NamedTuple):
             dealt = dealt.sortWithinPartitions(*self.partition_by, *self.cluster_by)
             options = self._index_options(self.cluster_by[0])
         writer = dealt.write.options(**options).partitionBy(*self.partition_by)
-        writer.parquet(f"{parent.path}/{name}")
+        writer.parquet(f"{parent.path}/{name}", compression="zstd")
         folders = [name]
         for column in self.partition_by:
             inner = ((outer, own) for outer in folders for own in parent.names(outer))

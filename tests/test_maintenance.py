@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.plans import maintenance, totals
 from tests.awkward_tables import NOON, entry
@@ -131,3 +132,19 @@ def test_a_late_batch_corrects_later_months_exactly_once(spark, warehouse, stop_
         ("2024-01", -30, 2),
         ("2025-05", 70, 1),
     ]
+
+
+def test_unchanged_rows_are_shuffled_only_to_be_written(spark, rules, warehouse, count_shuffled):
+    ledger = (
+        frame(spark, "ledger_entries", [entry(0)])
+        .withColumn("txn_id", F.expr("explode(sequence(0L, 2000L))"))
+        .withColumn("row_no", F.col("txn_id") % 2000)
+        .withColumn("document_id", F.expr("string(row_no div 10)"))
+    )
+    maintenance.import_entries(ledger, warehouse)
+    batch = lines(spark, entry(1, document_id="7"))
+    edits = frame(spark, "category_edits", [(1, 2000, "RENT", NOON)])
+    with count_shuffled() as shuffled:
+        counts = maintenance.bring_up_to_date(batch, edits, rules.settings, warehouse)
+    assert counts == (2001, 1, 10, 1, 1, 1991)
+    assert max(shuffled["txn_id"], shuffled["description"]) < 2200
