@@ -35,10 +35,13 @@ def write_reports(
 
 
 def export_json(ledger: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Export the ledger, once with a folder per month and once combined, and read both back."""
+    """Export the ledger, once with a folder per month and once combined, and read both back.
+
+    JSON repeats every field's name in every record, so the files are compressed with gzip.
+    """
     ledger = ledger.drop(BUCKET)
     by_month = ledger.withColumn("month_year", dates.month_label("txn_date"))
     return {
-        "monthly": warehouse.export("monthly", by_month, "month_year"),
-        "combined": warehouse.export("combined", ledger),
+        "monthly": warehouse.export("monthly", by_month, "month_year", compress=True),
+        "combined": warehouse.export("combined", ledger, compress=True),
     }

@@ -23,6 +23,8 @@ from ledgermill.sources.store import KeyedTable, StoredTable
 from ledgermill.sources.tables import LINE_COLUMNS, SCHEMAS, VALUE_COLUMNS
 
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+# One task reads a whole gzip file, so none may grow with the data.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 _ATTACHMENT = """
     account_id bigint, file_name string,
@@ -200,16 +202,19 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def export(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, compress: bool = False
+    ) -> DataFrame:
         """Make ``exports/<name>`` a plain JSON folder of just these rows, and read it back.
 
         The rows are written beside it first, so a failed write changes nothing. The previous export
-        is not deleted but kept in ``export_history``.
+        is not deleted but kept in ``export_history``. With ``compress`` the files are ``.json.gz``.
         """
         folder, current = Folder(self.spark, self.root), f"exports/{name}"
         run = f"export_history/{name}/{uuid.uuid4().hex}"
         spread = rows.hint("rebalance", partition_by) if partition_by else rows
-        spread.write.save(f"{self.root}/{run}/draft", "json", partitionBy=partition_by, **_JSON)
+        options = _JSON | _GZIP if compress else _JSON
+        spread.write.save(f"{self.root}/{run}/draft", "json", partitionBy=partition_by, **options)
         folder.create("exports")
         if folder.holds(current):
             folder.rename(current, f"{run}/replaced")

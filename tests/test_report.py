@@ -1,5 +1,6 @@
 """The spending report against its sections' SQL, and a ledger worked out by hand."""
 
+import gzip
 import json
 import re
 from datetime import date, datetime
@@ -143,3 +144,14 @@ def test_refused_requests_are_published_with_reasons(spark, awkward_dir, warehou
         "unknown_group_field",
         "unknown_measure",
     }
+
+
+def test_exports_are_whole_json_records_in_a_fraction_of_the_space(spark, awkward_dir, warehouse):
+    outputs.export_json(read_ledger(spark, awkward_dir), warehouse)
+    expected = pick(stored_rows(awkward_dir, "ledger_entries"), "txn_id", "description")
+    for kind in ("monthly", "combined"):
+        parts = [own.read_bytes() for own in Path(warehouse.root, "exports", kind).rglob("part-*")]
+        text = b"".join(map(gzip.decompress, parts))
+        records = map(json.loads, text.splitlines())
+        assert_same_rows(pick(records, "txn_id", "description"), expected)
+        assert sum(map(len, parts)) < len(text) / 4
