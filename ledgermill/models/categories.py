@@ -5,7 +5,7 @@ decides rather than a sum over all. The model is a table of clues that a person
 trained by counting and applied by a join, so its vocabulary can be of any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ratio
@@ -21,6 +21,9 @@ _ANY_ROW = "*"
 # So many of the most frequent clues, such as "UPI", are broadcast instead of being join keys.
 _FREQUENT_CLUES, _FREQUENT_CLUE_BYTES = 20_000, 128
 
+# Wordings grow many times over as clues, so the bytes of their shuffle are no guide to task sizes.
+ROWS_PER_TASK = 250_000
+
 
 def train(labelled: DataFrame) -> DataFrame:
     """One row per clue: its usual ``category``, the ``confidence`` in that, and its ``support``."""
@@ -43,11 +46,13 @@ def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
     """
     worded = rows.select("txn_id", F.col("category").alias("stored_category"), _wording())
     best = F.max(F.struct("confidence", F.col("category").alias("suggested_category")))
-    clues = worded.select("wording").distinct().withColumn("clue", F.explode(_clues()))
-    short = model.where(F.octet_length("clue") <= _FREQUENT_CLUE_BYTES)
-    frequent = F.broadcast(short.orderBy(F.desc("support"), "clue").limit(_FREQUENT_CLUES))
+    tasks = rows.count() // ROWS_PER_TASK + rows.sparkSession.sparkContext.defaultParallelism
+    wordings = worded.select("wording").distinct().repartition(tasks, "wording")
+    clues = wordings.withColumn("clue", F.explode(_clues()))
+    frequent = _frequent_clues(model)
+    hits = clues.join(frequent, "clue").groupBy("wording").agg(F.max("strength").alias("strength"))
     rare = clues.join(frequent, "clue", "left_anti")
-    known = stack(clues.join(frequent, "clue"), rare.join(model, "clue"))
+    known = stack(hits.join(frequent, "strength"), rare.join(model, "clue"))
     scores = known.groupBy("wording").agg(best.alias("best"))
 
     commonest = model.where(F.col("clue") == _ANY_ROW).select("category", "confidence").first()
@@ -68,6 +73,18 @@ def accuracy(suggestions: DataFrame) -> DataFrame:
     return labelled.rollup("stored_category").agg(*figures)
 
 
+def _frequent_clues(model: DataFrame) -> DataFrame:
+    """The clues to broadcast, numbered by rising reliability in ``strength``.
+
+    A task keeps just the highest number for each wording. To find the best confidence together
+    with its category, Spark would hold and sort all clues of all the task's wordings.
+    """
+    short = model.where(F.octet_length("clue") <= _FREQUENT_CLUE_BYTES)
+    frequent = short.orderBy(F.desc("support"), "clue").limit(_FREQUENT_CLUES)
+    strength = F.row_number().over(Window.orderBy("confidence", "category", "clue"))
+    return F.broadcast(frequent.withColumn("strength", strength))
+
+
 def _wording() -> Column:
     """The letters and slashes of a description; its digits are mostly serial numbers."""
     return F.regexp_replace(F.upper("description"), r"[^\p{L}\p{M}/]+", " ").alias("wording")

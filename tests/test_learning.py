@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.models import categories, segments
 from ledgermill.plans import learning
@@ -14,7 +15,7 @@ from ledgermill.queries.catalog import sql_for
 from ledgermill.queries.merchants import approx_distinct_merchants
 from ledgermill.queries.summaries import approx_debit_quantiles
 from tests.awkward_tables import entry
-from tests.support import frame, rows_of, run_sql, stored_rows, tuples
+from tests.support import executed_nodes, frame, rows_of, run_sql, stored_rows, tuples
 
 CUTOFF = date(2025, 7, 1)
 
@@ -141,3 +142,26 @@ def test_distances_are_true_however_many_categories_there_are(spark, scratch, di
     apart = profiles - profiles.groupby(result.segment_no).transform("mean")
     assert list(result.centre_distance) == pytest.approx(np.linalg.norm(apart, axis=1), abs=1e-9)
     assert found.segments.count() == 1100
+
+
+def test_scoring_sorts_no_frequent_clues_and_its_tasks_follow_the_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(categories, "ROWS_PER_TASK", 10, raising=False)
+    known = [entry(1, description="A B C D", category="RENT")]
+    known += [entry(2, description="E F G H", category="GROCERY")]
+    model = scratch.stage(categories.train(frame(spark, "ledger_entries", known)))
+    name = F.translate(F.col("txn_id").cast("string"), "0123456789", "QRSTUVWXYZ")
+    rows = spark.range(500).selectExpr("id AS txn_id", "'OTHER' AS category")
+    described = rows.withColumn("description", F.concat(F.lit("A B C D E F G H "), name))
+    found = categories.suggest(described, model)
+    nodes = defaultdict(list)
+    for node in executed_nodes(found):
+        nodes[node.nodeName()].append(node)
+    assert tuples(found, "suggested_category") == [("RENT",)] * 500
+    assert max(own.numPartitions() for own in nodes["Exchange"]) >= 50
+
+    def rows_from(node):
+        if node.metrics().contains("numOutputRows"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(rows_from(node.children().apply(n)) for n in range(node.children().size()))
+
+    assert max(map(rows_from, nodes["Sort"])) <= 500
