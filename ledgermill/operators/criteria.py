@@ -6,7 +6,7 @@ A search is a row of data with its own ``question_id``, an ``account_id`` and an
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +52,11 @@ _KEPT_CONDITIONS = ("category", "min_debit", "min_amount", "max_amount")
 
 
 class Prepared(NamedTuple):
-    """Searches as the operators take them, and the fields of the record that they need."""
+    """Searches as the operators take them, the fields that they need, and those they total by."""
 
     searches: DataFrame
     fields: list[str]
+    split_fields: list[str]
 
 
 def check_searches(searches: DataFrame) -> DataFrame:
@@ -96,9 +97,10 @@ def prepare(checked: DataFrame, group_fields: Sequence[str] = ()) -> Prepared:
         splits=literal(list(dict.fromkeys(group_fields))) if group_fields else own_field,
         **{WANTED + name: F.col(name) for name in used},
     )
-    needed = {*map(_tested_field, used), *(group_fields or grouped)} & FIELDS.keys()
+    split_fields = set(group_fields or grouped)
+    needed = {*map(_tested_field, used), *split_fields} & FIELDS.keys()
     searches = accepted.select("question_id", "account_id", "row_limit", *shape)
-    return Prepared(searches, sorted(needed))
+    return Prepared(searches, sorted(needed), sorted(split_fields))
 
 
 def measures() -> dict[str, Column]:
@@ -111,6 +113,13 @@ def day_ranges(searches: DataFrame) -> DataFrame:
     return searches.select("*", F.inline("days")).drop("days")
 
 
+def readers_of(field: str, searches: DataFrame) -> DataFrame:
+    """The prepared searches that have a condition on this field or total by it."""
+    conditions = (WANTED + name for name in CONDITIONS if _tested_field(name) == field)
+    is_tested = (F.isnotnull(name) for name in conditions if name in searches.columns)
+    return searches.where(reduce(or_, is_tested, F.array_contains("splits", field)))
+
+
 def matching_rows(ranges: DataFrame, records: DataFrame, pair: SearchStep) -> DataFrame:
     """Each search with the records that meet its conditions, and their ``amount``.
 

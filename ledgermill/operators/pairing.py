@@ -1,4 +1,6 @@
-"""Pairing many searches with the ledger rows of their accounts. The rows cross one shuffle.
+"""Pairing many searches with the ledger rows of their accounts.
+
+Only the rows within *reach* of the searches, by their days and categories, cross the one shuffle.
 
 A *small* account meets all its searches in one task. The rows of a *busy* one are filed in *cells*
 by month and shelf: that of their category, and that of any category. A search is copied only to the
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.text import or_empty
 from ledgermill.keys import ACCOUNT
-from ledgermill.relational import named, sift, splittable_join, stack
+from ledgermill.relational import bloom_bits, named, sift, splittable_join, stack
 
 # An account is small up to so many rows and searches together.
 SMALL_ACCOUNT = 2048
@@ -22,6 +24,8 @@ SLICE_ROWS = 512
 # Only the largest so many are cut up. Any other is a tiny share of the data, and is joined whole.
 MAX_BUSY_ACCOUNTS, MAX_SLICED_CELLS = 10_000, 100_000
 LAST_DAY = 99_999_999
+# A prime, so that ids that rise in even steps spread over all slots.
+REACH_SLOTS = 1_048_573
 
 # A step that takes searches and ledger rows.
 SearchStep = Callable[[DataFrame, DataFrame], DataFrame]
@@ -64,6 +68,21 @@ def by_account_size(
     return results
 
 
+def within_reach(searches: DataFrame, rows: DataFrame, slots: int = REACH_SLOTS) -> DataFrame:
+    """Without shuffling them, the rows that ``pair_with_rows`` may pair with any of the searches.
+
+    At most so many ``slots`` are broadcast. Accounts that share one only let more rows through; the
+    later join decides the result.
+    """
+    return rows.join(*_reach(searches, slots), "left_semi")
+
+
+def blank_beyond_reach(searches: DataFrame, rows: DataFrame, field: str) -> DataFrame:
+    """All rows, but with a ``field`` that only these searches read left null beyond their reach."""
+    marked = rows.join(*_reach(searches, REACH_SLOTS), "left")
+    return marked.withColumn(field, F.when(F.isnotnull("_slot"), F.col(field))).select(rows.columns)
+
+
 def pair_with_rows(searches: DataFrame, rows: DataFrame) -> DataFrame:
     """Each search with the rows of its account that lie in its days and have its category.
 
@@ -75,8 +94,7 @@ def pair_with_rows(searches: DataFrame, rows: DataFrame) -> DataFrame:
 
 def pair_by_account(searches: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs of small accounts, by account, so that ranking or adding them takes no shuffle."""
-    searched, _ = sift(rows, searches, ACCOUNT)
-    pairs = searches.hint("merge").join(searched, list(ACCOUNT))
+    pairs = searches.hint("merge").join(within_reach(searches, rows), list(ACCOUNT))
     has_category = F.isnull("wanted_category") | (F.upper("category") == F.upper("wanted_category"))
     return pairs.where(day_number(F.col("txn_date")).between(*_days()) & has_category)
 
@@ -88,7 +106,7 @@ def pair_by_cell(searches: DataFrame, rows: DataFrame, zones: Zones | None = Non
     day = day_number(F.col("txn_date"))
     shelved = searches.withColumn("shelf", _shelf("wanted_category"))
     shelves = F.array_distinct(F.array(_shelf("category"), F.lit("")))
-    filed = rows.withColumns({"month_no": F.floor(day / 100), "zone": zone})
+    filed = within_reach(searches, rows).withColumns({"month_no": F.floor(day / 100), "zone": zone})
     filed, _ = sift(filed.withColumn("shelf", F.explode(shelves)), shelved, _OWNER)
     cells = filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"), *figures)
     large = cells.where("slices > 1").select(*_CELL, "slices").orderBy(F.desc("slices"), *_CELL)
@@ -110,6 +128,35 @@ def pair_by_cell(searches: DataFrame, rows: DataFrame, zones: Zones | None = Non
     return pairs.where(day.between(first_day, last_day)).drop(*_CELL[1:], "slices", "slice_no")
 
 
+def _reach(searches: DataFrame, slots: int) -> tuple[DataFrame, Column]:
+    """One row for each slot in use, and the condition that joins it to the rows within its reach.
+
+    An account's slot holds a Bloom filter of the searched shelves, and the first and last day of
+    the searches with a category and of those without.
+    """
+    account, day = F.col("account_id").cast("bigint"), day_number(F.col("txn_date"))
+    slot, (first_day, last_day) = F.pmod(account, F.lit(slots)), _days()
+
+    def bits(shelf: Column) -> Column:
+        return bloom_bits(F.xxhash64(account, shelf))
+
+    def ends(kind: str, is_of_kind: Column) -> tuple[Column, Column]:
+        first, last = F.min(F.when(is_of_kind, first_day)), F.max(F.when(is_of_kind, last_day))
+        return first.alias(f"_first_{kind}"), last.alias(f"_last_{kind}")
+
+    def reaches(kind: str, shelf: Column) -> Column:
+        is_searched = bits(shelf).bitwiseAND(F.bitwise_not("_shelves")) == 0
+        return day.between(F.col(f"_first_{kind}"), F.col(f"_last_{kind}")) & is_searched
+
+    reach = searches.groupBy(slot.alias("_slot")).agg(
+        F.bit_or(bits(_shelf("wanted_category"))).alias("_shelves"),
+        *ends("any", F.isnull("wanted_category")),
+        *ends("own", F.isnotnull("wanted_category")),
+    )
+    by_category = F.isnotnull("category") & reaches("own", _shelf("category"))
+    return F.broadcast(reach), (slot == F.col("_slot")) & (reaches("any", F.lit("")) | by_category)
+
+
 def _days() -> tuple[Column, Column]:
     return F.zeroifnull("first_day"), F.coalesce("last_day", F.lit(LAST_DAY))
 

@@ -37,6 +37,11 @@ FIELDS = _STORED | _FROM_DATE_AND_AMOUNTS | _FROM_TEXT
 _ALWAYS = ("txn_id", "account_id", "txn_date", "category", "debit", "credit")
 
 
+def any_costly(names: Collection[str]) -> bool:
+    """Whether any of these fields has to be worked out from text."""
+    return not _FROM_TEXT.keys().isdisjoint(names)
+
+
 def with_fields(
     ledger: DataFrame, names: Collection[str], settings: Settings, scratch: Scratch
 ) -> DataFrame:
@@ -46,14 +51,17 @@ def with_fields(
     """
     rows = ledger.select("txn_id", "account_id", *_STORED)
     wanted = dict.fromkeys((*_ALWAYS, *names))
-    if _FROM_TEXT.keys().isdisjoint(names):
+    if not any_costly(names):
         return rows.withColumns(enrich.calendar_columns() | enrich.amount_columns()).select(*wanted)
     bank = classify.bank_name("document_id", settings).alias("bank_name")
     whole = enrich.enrich(use_all_cores(rows), settings).select("*", "counterparty.*", bank)
     return scratch.stage(whole.select(*wanted))
 
 
-def value_of(name: Column, records: DataFrame, no_value: str) -> Column:
-    """The text of the field with this name, or ``no_value`` where that field is null."""
-    cases = ((name == own, F.col(own).cast("string")) for own in records.columns if own in FIELDS)
+def value_of(name: Column, fields: Collection[str], no_value: str) -> Column:
+    """The text of the one of ``fields`` with this name, or ``no_value`` where it is null.
+
+    All of ``fields`` travel with the rows up to here, so give only those that can be named.
+    """
+    cases = ((name == own, F.col(own).cast("string")) for own in fields)
     return F.coalesce(first_match(cases, ALL), F.lit(no_value))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import SECONDS_PER_DAY
 from ledgermill.keys import ACCOUNT
-from ledgermill.operators import answers, criteria, questions, requests
+from ledgermill.operators import answers, criteria, enrich, questions, requests
+from ledgermill.operators.pairing import blank_beyond_reach, within_reach
 from ledgermill.operators.range_totals import range_totals, row_totals
 from ledgermill.operators.ranking import ranked_rows
-from ledgermill.operators.records import value_of, with_fields
-from ledgermill.relational import splittable_join, stack, use_all_cores
+from ledgermill.operators.records import any_costly, value_of, with_fields
+from ledgermill.relational import sparse_join, splittable_join, stack, use_all_cores
 from ledgermill.rules import Settings
 from ledgermill.sources.layout import of_accounts
 from ledgermill.sources.scratch import Scratch
@@ -26,7 +27,8 @@ BREAKDOWN_FIELDS = (
     "recipient_name", "recipient_bank",
 )
 
-_LISTED_FIELDS = ("description", "payment_method", "recipient_name")
+# A list's method and recipient are read from the description, and only for the rows that it shows.
+_LISTED_FIELDS = ("description",)
 _LISTED = (
     "question_id", "rank_no", "txn_id", "account_id", "txn_date", "description", "category",
     "amount", "payment_method", "recipient_name",
@@ -47,9 +49,12 @@ class _Run:
         group_fields: Sequence[str] = (),
         shown_fields: Sequence[str] = (),
     ):
-        self.searches, fields = criteria.prepare(checked, group_fields)
+        self.searches, fields, self._split_fields = criteria.prepare(checked, group_fields)
         searched = of_accounts(ledger, self.searches)
+        if any_costly(fields):
+            searched = within_reach(criteria.day_ranges(self.searches), searched)
         self._records = with_fields(searched, [*fields, *shown_fields], settings, scratch)
+        self._reads_description = "description" in fields
         self._scratch = scratch
 
     def ranked(self, searches: DataFrame) -> DataFrame:
@@ -57,9 +62,12 @@ class _Run:
 
     def totals(self, no_value: str = NO_VALUE, ranked: DataFrame | None = None) -> DataFrame:
         """Searches with a limit are added up from their ``ranked`` rows, others by prefix sums."""
-        value = value_of(F.col("split"), self._records, no_value)
-        unlimited = self.searches.where("row_limit IS NULL")
-        totals = range_totals(unlimited, self._records, value, self._scratch)
+        value = value_of(F.col("split"), self._split_fields, no_value)
+        unlimited, records = self.searches.where("row_limit IS NULL"), self._records
+        if self._reads_description:
+            readers = criteria.day_ranges(criteria.readers_of("description", unlimited))
+            records = blank_beyond_reach(readers, records, "description")
+        totals = range_totals(unlimited, records, value, self._scratch)
         if ranked is None:
             return totals
         return stack(totals, row_totals(ranked.where("row_limit IS NOT NULL"), value))
@@ -132,7 +140,7 @@ def run_searches(
     with Scratch(warehouse.spark) as scratch:
         checked = _checked(searches, warehouse)
         run = _Run(checked, ledger, settings, scratch, shown_fields=_LISTED_FIELDS)
-        return warehouse.publish("search_results", _listing(run.ranked(run.searches)))
+        return warehouse.publish("search_results", _listing(run.ranked(run.searches), settings))
 
 
 def run_listing_questions(
@@ -169,8 +177,9 @@ def answer_questions(
         is_list = F.col("purpose") == questions.LIST
         ordered = read.where(is_list | F.isnotnull("row_limit"))
         ranked = scratch.stage(run.ranked(run.searches.join(ordered, "question_id", "left_semi")))
-        listed = ranked.join(read.where(is_list), "question_id", "left_semi")
-        warehouse.publish("question_listings", _listing(listed))
+        only_totalled = ordered.join(read.where(is_list), "question_id", "left_anti")
+        listed = sparse_join(ranked, only_totalled, ["question_id"], "left_anti")
+        warehouse.publish("question_listings", _listing(listed, settings))
         groups = scratch.stage(run.totals(no_value="", ranked=ranked))
         return warehouse.publish("question_answers", answers.answer(read, groups))
 
@@ -192,8 +201,10 @@ def _interpreted(asked: DataFrame, ledger: DataFrame, today: date | None) -> Dat
     return questions.interpret(anchored.withColumn("asked_on", asked_on))
 
 
-def _listing(ranked: DataFrame) -> DataFrame:
-    return _clustered(ranked.select(*_LISTED), "question_id", "rank_no")
+def _listing(ranked: DataFrame, settings: Settings) -> DataFrame:
+    described = enrich.enrich(_clustered(ranked, "question_id", "rank_no"), settings)
+    recipient = F.col("counterparty.recipient_name")
+    return described.withColumn("recipient_name", recipient).select(*_LISTED)
 
 
 def _clustered(results: DataFrame, key: str, *order: str) -> DataFrame:

@@ -1,11 +1,36 @@
-"""How much of the ledger a run of questions moves."""
+"""How much of the ledger a run of questions moves.
 
+The questions and statement lines written here are made up for the tests.
+"""
+
+from datetime import date
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
+from ledgermill.operators import criteria, pairing
 from ledgermill.plans import searches
 from tests.awkward_tables import entry
 from tests.support import frame, tuples
 
+ASKED = "question_id bigint, account_id bigint, question string"
+
+
+@pytest.fixture
+def year(spark):
+    """One account with ten grocery payments and ten rents in each month of 2024."""
+    kinds = (("GROCERY", "UPI/P2M/1/FRESH MART/pay/NORTH BANK"), ("RENT", "FLAT RENT"))
+    rows = [
+        entry(number, f"2024-{month:02}-{day:02}", 2, category=category, description=text)
+        for number, (month, day, (category, text)) in enumerate(
+            product(range(1, 13), range(1, 11), kinds)
+        )
+    ]
+    # Like a large ledger, this one needs no dealing out to the cores.
+    cores = spark.sparkContext.defaultParallelism
+    return frame(spark, "ledger_entries", rows).repartition(cores).localCheckpoint()
+
 
 def test_a_row_is_shuffled_only_for_the_kind_of_question_that_its_owner_asks(
     spark, rules, warehouse, count_shuffled
@@ -23,3 +48,71 @@ def test_a_row_is_shuffled_only_for_the_kind_of_question_that_its_owner_asks(
         answers = searches.answer_questions(asked, spread, rules.settings, warehouse)
     assert tuples(answers, "question_id", "total_amount") == [(1, 4), (2, 600)]
     assert shuffled["debit"] == 600
+
+
+def test_only_the_days_and_categories_asked_for_are_shuffled_or_written(
+    spark, year, rules, warehouse, written, count_shuffled
+):
+    rows = [(1, 1, "list grocery in April 2024"), (2, 1, "Add up anything in June 2024")]
+    with count_shuffled() as shuffled:
+        asked = frame(spark, ASKED, rows)
+        answers = searches.answer_questions(asked, year, rules.settings, warehouse)
+    assert tuples(answers, "question_id", "total_amount") == [(1, 20), (2, 40)]
+    listed = tuples(warehouse.result("question_listings"), "payment_method", "recipient_name")
+    assert listed == [("UPI", "Fresh Mart")] * 10
+    # April's groceries are listed and totalled; June's rows are only totalled.
+    assert shuffled["debit"] == 10 + 10 + 20
+    # The listed rows alone take their description along, to be ranked and to be put together.
+    assert shuffled["description"] == 10 + 10
+    assert all("question_id" in table.columns for table in written)
+
+
+def test_fields_are_worked_out_from_text_only_for_rows_within_reach(spark, year, rules, scratch):
+    schema = "question_id bigint, account_id bigint, date_from string, payment_method string"
+    checked = criteria.check_searches(frame(spark, schema, [(1, 1, "2024-12-01", "UPI")]))
+    totals = searches._Run(checked, year, rules.settings, scratch).totals()
+    assert tuples(totals, "transaction_count") == [(10,)]
+    assert [spark.read.parquet(f"{scratch.path}/{own}").count() for own in scratch.names()] == [20]
+
+
+def test_a_description_stays_only_where_a_search_reads_it(spark, year):
+    schema = """question_id bigint, account_id bigint, date_from string, date_to string,
+        keyword string, description string, group_field string"""
+    rows = [
+        (1, 1, None, None, None, None, "category"),
+        (2, 1, "2024-03-01", "2024-03-31", "mart", None, None),
+        (3, 1, "2024-04-01", "2024-04-30", None, "flat rent", None),
+        (4, 1, "2024-05-01", "2024-05-31", None, None, "description"),
+    ]
+    asked = criteria.prepare(criteria.check_searches(frame(spark, schema, rows))).searches
+    readers = criteria.readers_of("description", asked)
+    assert tuples(readers, "question_id") == [(2,), (3,), (4,)]
+    blanked = pairing.blank_beyond_reach(criteria.day_ranges(readers), year, "description")
+    in_spring = F.when(F.month("txn_date").between(3, 5), F.col("description"))
+    assert tuples(blanked) == tuples(year.withColumn("description", in_spring))
+
+
+@pytest.mark.parametrize("slots", [1, 3, 1009])
+def test_no_row_is_lost_however_many_accounts_share_a_slot(spark, slots):
+    days = (None, date(2024, 1, 31), date(2024, 6, 30), date(2025, 1, 1))
+    lines = list(product((None, -7, 0, 3, 4, 2**62), days, (None, "", "Rent", "CAFÉ")))
+    wanted = [
+        (-7, None, None, None),
+        (0, 20240601, 20240631, None),
+        (0, 20250101, None, "café"),
+        (3, None, 20240131, "RENT"),
+        (2**62, 20240131, 20240630, ""),
+        (None, None, None, None),
+    ]
+    expected = {
+        (account, day, category)
+        for (account, day, category), (owner, first, last, name) in product(lines, wanted)
+        if account is not None and account == owner and day
+        and (first or 0) <= int(f"{day:%Y%m%d}") <= (last or pairing.LAST_DAY)
+        and (name is None or category is not None and category.upper() == name.upper())
+    }
+    schema = "account_id bigint, first_day int, last_day int, wanted_category string"
+    rows = frame(spark, "account_id bigint, txn_date date, category string", lines)
+    reached = tuples(pairing.within_reach(frame(spark, schema, wanted), rows, slots))
+    assert expected <= set(reached) and len(reached) == len(set(reached))
+    assert slots < len(wanted) or set(reached) == expected
